@@ -1,0 +1,231 @@
+"""Training rows packed into cached blocks, and sums over them.
+
+A fit reads its rows tens of times. Packing them once into numpy arrays, a few thousand rows to a
+DataFrame row, makes each later pass a copy of bytes.
+"""
+
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
+from typing import Any, NamedTuple, Protocol
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tonewheel.functions.expressions import draw
+from tonewheel.learning.sparse import SparseRows
+from tonewheel.runtime import core_count, materialize
+
+# Holding out NO_FOLD trains on all rows. Validation rows are marked by a fold of their own.
+NO_FOLD = -1
+VALIDATION = -2
+
+MIN_PARTITION_ROWS = 1_000
+MAX_PARTITION_ROWS = 2_000_000
+FAN_IN = 16
+SHUFFLE_SEED = 7
+PACKED_SCHEMA = "partition int, packed binary"
+
+Sums = list[np.ndarray]
+
+
+class Features(Protocol):
+    """Turns a column into matrices: a vectorizer, or :class:`StoredVectors`."""
+
+    width: int
+
+    def prepare(self, column: Column) -> Column: ...
+
+    def matrices(self, prepared: pa.Array) -> Iterator[SparseRows]: ...
+
+
+@dataclass(frozen=True)
+class StoredVectors:
+    """Features that are already a column of MLlib vectors."""
+
+    width: int
+
+    def prepare(self, column: Column) -> Column:
+        return F.unwrap_udt(column)
+
+    def matrices(self, prepared: pa.Array) -> Iterator[SparseRows]:
+        yield SparseRows.from_vectors(prepared)
+
+
+class Block(NamedTuple):
+    """Some rows, as a task sees them. ``draws`` are fixed random bits for each row."""
+
+    matrix: SparseRows | np.ndarray
+    labels: np.ndarray
+    folds: np.ndarray
+    draws: np.ndarray
+    margins: np.ndarray | None = None
+
+    def trains(self, held_out: int | np.ndarray) -> np.ndarray:
+        """Mark the rows outside a held-out fold; an array of folds gives a column for each."""
+        return np.not_equal.outer(self.folds, held_out)
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """A distributed training set, perhaps with a validation set. ``with`` caches both."""
+
+    table: DataFrame
+    partitions: int
+    row_count: int
+    width: int
+    class_count: int
+    validation: "Blocks | None" = None
+
+    @classmethod
+    def pack(
+        cls, rows: DataFrame, column: str, id_column: str, features: Features, class_count: int
+    ) -> "Blocks":
+        """Shuffle rows that have a ``label_index``, and perhaps a ``fold``, evenly into blocks.
+
+        Rows are placed and ordered by a hash of their id. Partitions are therefore balanced and
+        mixed however the input is sorted, and a lost one is rebuilt exactly.
+        """
+        row_count = rows.count()
+        useful = min(core_count(rows.sparkSession), math.ceil(row_count / MIN_PARTITION_ROWS))
+        partitions = max(2, useful, math.ceil(row_count / MAX_PARTITION_ROWS))
+
+        def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rest = [batch[name].to_numpy() for name in ("label_index", "fold", "draw")]
+                for matrix in features.matrices(batch["prepared"]):
+                    single = matrix.with_values(matrix.values.astype(np.float32))
+                    yield _encode(Block(single, *(values[: len(matrix)] for values in rest)))
+                    rest = [values[len(matrix) :] for values in rest]
+
+        shuffled = (
+            rows.select(
+                features.prepare(F.col(column)).alias("prepared"),
+                "label_index",
+                (F.col("fold") if "fold" in rows.columns else F.lit(0)).alias("fold"),
+                draw(SHUFFLE_SEED, id_column).alias("draw"),
+            )
+            .repartition(partitions, "draw")
+            .sortWithinPartitions("draw")
+        )
+        table = shuffled.mapInArrow(build, PACKED_SCHEMA)
+        return cls(table, partitions, row_count, features.width, class_count)
+
+    def __enter__(self) -> "Blocks":
+        if self.validation:
+            self.validation.cache()
+        return self.cache()
+
+    def __exit__(self, *_) -> None:
+        if self.validation:
+            self.validation.release()
+        self.release()
+
+    def cache(self) -> "Blocks":
+        self.table.persist()
+        return self
+
+    def release(self) -> None:
+        self.table.unpersist()
+
+    def checkpoint(self) -> "Blocks":
+        """Write the blocks to the shared folder, so that recovery starts from there."""
+        return replace(self, table=materialize(self.table))
+
+    def map(self, change: Callable[[Block], Block], width: int | None = None) -> "Blocks":
+        """Return new blocks, made one by one from these and from the validation blocks."""
+        return replace(
+            self,
+            table=self.emit(lambda block: _encode(change(block)), PACKED_SCHEMA),
+            width=self.width if width is None else width,
+            validation=self.validation and self.validation.map(change, width),
+        )
+
+    def with_validation_rows(self) -> "Blocks":
+        """Return the training and the validation blocks as one set."""
+        if not self.validation:
+            return self
+        return replace(
+            self,
+            table=self.table.union(self.validation.table),
+            partitions=self.partitions + self.validation.partitions,
+            row_count=self.row_count + self.validation.row_count,
+            validation=None,
+        )
+
+    def emit(self, rows_of: Callable[[Block], pa.RecordBatch], schema: Any) -> DataFrame:
+        """Turn each block into rows of a DataFrame."""
+        return self.table.mapInArrow(lambda batches: map(rows_of, _decode(batches)), schema)
+
+    def total(self, compute: Callable[[Block, Any], Sums], shared: Any = None) -> Sums:
+        """Add up the arrays ``compute(block, shared)`` over all blocks."""
+        return self.total_by_partition(
+            lambda blocks, value: _add(compute(block, value) for block in blocks), shared
+        )
+
+    def total_by_partition(
+        self, compute: Callable[[Iterator[Block], Any], Sums], shared: Any = None
+    ) -> Sums:
+        """Add up the arrays ``compute(blocks, shared)`` over all partitions.
+
+        ``shared`` is broadcast, and like the sums it must be of model size. Sums are merged in a
+        tree and in a fixed order, so no process holds more than a few and reruns agree exactly.
+        """
+        broadcast = self.table.sparkSession.sparkContext.broadcast(shared)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _packed(compute(_decode(batches), broadcast.value))
+
+        def merge(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+            return pa.Table.from_batches([_packed(_add_packed(group), key[0].as_py())])
+
+        sums, count = self.table.mapInArrow(run, PACKED_SCHEMA), self.partitions
+        while count > FAN_IN:
+            count = math.ceil(count / FAN_IN)
+            grouped = sums.withColumn("merger", F.col("partition") % count)
+            grouped = grouped.repartition(count, "merger").groupBy("merger")
+            sums = grouped.applyInArrow(merge, PACKED_SCHEMA)
+        try:
+            return _add_packed(sums.toArrow())
+        finally:
+            broadcast.destroy()
+
+
+def _packed(value: Any, partition: int | None = None) -> pa.RecordBatch:
+    number = TaskContext.get().partitionId() if partition is None else partition
+    packed = pa.array([pickle.dumps(value, pickle.HIGHEST_PROTOCOL)], pa.binary())
+    return pa.record_batch({"partition": pa.array([number], pa.int32()), "packed": packed})
+
+
+def _encode(block: Block) -> pa.RecordBatch:
+    matrix = block.matrix
+    if not isinstance(matrix, np.ndarray):
+        indices = matrix.indices.astype(np.min_scalar_type(matrix.width))
+        matrix = (matrix.offsets, indices, matrix.values, matrix.width)
+    return _packed((matrix, *block[1:]))
+
+
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    for batch in batches:
+        for packed in batch["packed"]:
+            matrix, *rest = pickle.loads(packed.as_buffer())
+            if not isinstance(matrix, np.ndarray):
+                offsets, indices, values, width = matrix
+                matrix = SparseRows(offsets, indices.astype(np.intp), values, width)
+            yield Block(matrix, *rest)
+
+
+def _add(terms: Iterable[Sums]) -> Sums:
+    total: Sums = []
+    for term in filter(None, terms):
+        total = [left + right for left, right in zip(total, term)] if total else term
+    return total
+
+
+def _add_packed(rows: pa.Table) -> Sums:
+    order = np.argsort(rows["partition"].to_numpy())
+    return _add(pickle.loads(rows["packed"][row].as_buffer()) for row in order)
