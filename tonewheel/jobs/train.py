@@ -16,7 +16,7 @@ from tonewheel.learning.blocks import VALIDATION, Blocks, StoredVectors
 from tonewheel.learning.network import best_epoch
 from tonewheel.learning.parameters import FeedForward, Parameters
 from tonewheel.learning.selection import Fit, fit_all, score_candidates
-from tonewheel.learning.spaces import Trial, apply_trial
+from tonewheel.learning.spaces import Search, apply_trial
 from tonewheel.operators import labels, metrics
 from tonewheel.operators.classify import Classifier
 from tonewheel.operators.folds import stratified_folds
@@ -106,7 +106,12 @@ def train_together(
     return concurrently(experiment.corpus.sparkSession, finishes)
 
 
-def train_on_balanced(experiment: Experiment, parameters: Parameters, output: str) -> Trained:
+def train_on_balanced(
+    experiment: Experiment,
+    parameters: Parameters,
+    output: str,
+    config: Mapping[str, Any] | None = None,
+) -> Trained:
     """Oversample the training classes, fit on the result and report on untouched val and test."""
     vectorizer, classes = experiment.vectorizer, experiment.classes
     points = features.training_points(
@@ -118,7 +123,7 @@ def train_on_balanced(experiment: Experiment, parameters: Parameters, output: st
     stored = StoredVectors(vectorizer.width)
     with Blocks.pack(rows, "features", "point_id", stored, len(classes)) as blocks:
         ((fit,),) = fit_all(blocks, [parameters])
-    trained = _finish(experiment, parameters, fit, output, HELD_OUT_SPLITS)
+    trained = _finish(experiment, parameters, fit, output, HELD_OUT_SPLITS, config=config)
     return trained._replace(tables=trained.tables | tables)
 
 
@@ -148,26 +153,18 @@ def cross_validate(
     return {"predictions": predictions, "fold_scores": store(scores, output, "fold_scores")}
 
 
-def tune(
-    experiment: Experiment,
-    base: Parameters,
-    trials: Sequence[Trial],
-    output: str,
-    fold_count: int | None = 5,
-    time_budget: float | None = None,
-) -> Trained:
-    """Score ``trials``, refit the best on all training rows, report on val and test, and save it.
+def tune(experiment: Experiment, search: Search, output: str) -> Trained:
+    """Run a search, refit its best trial on all training rows, report on val and test, and save it.
 
-    A trial's ``score`` is its mean macro F1 over stratified folds or, if ``fold_count`` is
-    ``None``, its macro F1 on the split ``val``. Ties go to the earliest trial. The table ``trials``
-    lists those that finished within ``time_budget`` seconds.
+    The table ``trials`` lists every finished trial with its ``score``. Ties go to the earliest.
     """
-    candidates = [apply_trial(base, trial) for trial in trials]
-    rows, folds = experiment.labelled("train"), None
-    if fold_count:
-        rows, folds = stratified_folds(rows, experiment.id_column, fold_count), range(fold_count)
+    trials = search.trials()
+    candidates = [apply_trial(search.base, trial) for trial in trials]
+    rows, folds = experiment.labelled("train"), range(search.folds or 0)
+    if folds:
+        rows = stratified_folds(rows, experiment.id_column, search.folds, search.seed)
     with experiment.blocks(rows, validate=not folds or _stops_early(candidates)) as blocks:
-        scores = score_candidates(blocks, candidates, folds, time_budget)
+        scores = score_candidates(blocks, candidates, folds, search.time_budget)
         best = scores.index(max(scores))
         ((fit,),) = fit_all(blocks, [candidates[best]])
     trained = _finish(

@@ -24,8 +24,8 @@ from tonewheel.runtime import core_count
 
 PANEL_SIZE = 16
 SHORTLIST_SIZE = 256
-# Grams of one word mark nearly the same rows. A panel takes only one of any two splits this alike.
-MAX_LIKENESS = 0.6
+# Grams of one word mark nearly the same rows. A panel takes one of any two splits this correlated.
+MAX_CORRELATION = 0.6
 SKETCH_BITS = 40
 # Rows of one pattern are dealt into this many cells, and each tree samples whole cells.
 CELLS_PER_PATTERN = 8
@@ -109,10 +109,13 @@ def _tested_blocks(blocks: Blocks, model_count: int) -> tuple[Splits, Blocks]:
 
     def sketch(block: Block, _) -> list[np.ndarray]:
         signs = (block.draws[:, None] >> np.arange(SKETCH_BITS) & 1) * 2 - 1
-        return [passing(block, np.arange(len(terms))) @ signs.astype(np.float32)]
+        marks = np.column_stack([np.ones(len(signs)), signs])
+        return [passing(block, np.arange(len(terms))) @ marks, marks.sum(axis=0)]
 
-    (sketches,) = blocks.total(sketch)
-    fingerprints = np.einsum("ij,j", sketches, np.random.default_rng(0).random(SKETCH_BITS))
+    # Sums of random signs, less their expected value: the cosine of two estimates the correlation.
+    marked, overall = blocks.total(sketch)
+    sketches = (marked - marked[:, :1] * overall / overall[0]).astype(np.float32)
+    fingerprints = np.einsum("ij,j", marked, np.random.default_rng(0).random(SKETCH_BITS + 1))
     kept = np.sort(np.unique(fingerprints, return_index=True)[1])
     lengths = np.maximum(np.linalg.norm(sketches[kept], axis=1, keepdims=True), 1)
 
@@ -169,7 +172,7 @@ def _pick_panel(gains: np.ndarray, sketches: np.ndarray) -> np.ndarray:
     while len(remaining) and len(panel) < PANEL_SIZE:
         leader, rest = remaining[0], remaining[1:]
         panel.append(leader)
-        remaining = rest[np.einsum("ij,j", sketches[rest], sketches[leader]) < MAX_LIKENESS]
+        remaining = rest[np.einsum("ij,j", sketches[rest], sketches[leader]) < MAX_CORRELATION]
     return np.array(panel)
 
 

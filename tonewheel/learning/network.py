@@ -104,7 +104,7 @@ def _train_leg(
                 batch = rows[start : start + parameters.batch_size]
                 local = Network.from_arrays(optimiser.arrays)
                 inputs, labels = block.matrix[batch], block.labels[batch]
-                optimiser.step(*_gradients(local, inputs, labels, parameters.dropout, random))
+                optimiser.step(*backpropagate(local, inputs, labels, parameters.dropout, random))
             seen += len(rows)
         return [np.array(seen), *(seen * array for array in optimiser.arrays)]
 
@@ -112,7 +112,7 @@ def _train_leg(
     return Network.from_arrays([array / int(seen) for array in sums]) if seen else network
 
 
-def _gradients(
+def backpropagate(
     network: Network,
     inputs: SparseRows,
     labels: np.ndarray,

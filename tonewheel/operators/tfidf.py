@@ -1,9 +1,10 @@
 """Fitting a TF-IDF vocabulary and turning texts into unit-length vectors."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,11 @@ class TfidfSettings:
     max_terms: int | None = 30_000
     sublinear: bool = True
 
+    @classmethod
+    def from_config(cls, config: Mapping[str, Any]) -> "TfidfSettings":
+        """Build settings from plain values, in which ``grams`` is a mapping too."""
+        return cls(**{**config, "grams": Grams(**config.get("grams", {}))})
+
 
 # The settings that the searches, the network search and oversampling start from.
 PLAIN_COUNTS = TfidfSettings(sublinear=False)

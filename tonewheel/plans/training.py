@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tonewheel.functions.scores import SENTIMENTS
 from tonewheel.jobs import train
-from tonewheel.learning import spaces
 from tonewheel.learning.models import KERNELS
 from tonewheel.learning.parameters import (
     PENALTIES,
@@ -20,8 +19,10 @@ from tonewheel.learning.parameters import (
     Svm,
 )
 from tonewheel.learning.selection import fit_all
+from tonewheel.learning.spaces import SEARCHES
 from tonewheel.operators import labels, metrics, tfidf
 from tonewheel.operators.profile import ALL
+from tonewheel.operators.tfidf import TfidfSettings
 from tonewheel.plans import inputs
 from tonewheel.runtime import new_folder
 from tonewheel.sources.model_store import load_classifier
@@ -141,32 +142,25 @@ def raw_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_svm_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate a grid of costs, gamma rules and kernels, and save the best model."""
-    trials = _tune(spark, data_dir, Svm(), spaces.grid(spaces.SVM_GRID))
+    trials = _tune(spark, data_dir, "svm")
     return trials.toDF("candidate_no", "c_value", "gamma_rule", "kernel", "mean_f1", "is_best")
 
 
 def tune_logistic_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate a grid of costs and penalties, and save the best model."""
-    base = Logistic(max_iterations=1_500)
-    trials = _tune(spark, data_dir, base, spaces.grid(spaces.LOGISTIC_GRID))
+    trials = _tune(spark, data_dir, "logistic")
     return trials.toDF("candidate_no", "c_value", "penalty", "mean_f1", "is_best")
 
 
 def tune_boosted_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate 20 random settings of the boosted trees, and save the best model."""
-    trials = _tune(spark, data_dir, Boosted(), spaces.draw_trials(spaces.BOOSTED_SPACE, 20))
+    trials = _tune(spark, data_dir, "boosted")
     return _as_int(trials, "max_depth", "rounds").withColumnRenamed("score", "mean_f1")
 
 
 def tune_feedforward_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try 20 random network shapes and rates on the validation split, and save the best model."""
-    trials = train.tune(
-        inputs.experiment(spark, data_dir, tfidf.NETWORK_SEARCH),
-        FeedForward(patience=3, plateau_patience=None),
-        spaces.draw_trials(spaces.NETWORK_SPACE, 20),
-        new_folder(spark, "search"),
-        fold_count=None,
-    ).tables["trials"]
+    trials = _tune(spark, data_dir, "fnn", tfidf.NETWORK_SEARCH)
     whole_numbers = ("trial_no", "layer_count", "width_1", "width_2", "width_3", "width_4")
     return _as_int(trials, *whole_numbers).withColumnRenamed("score", "val_f1")
 
@@ -176,10 +170,10 @@ def _train(spark: SparkSession, data_dir: str, parameters: Parameters) -> train.
 
 
 def _tune(
-    spark: SparkSession, data_dir: str, base: Parameters, trials: list[spaces.Trial]
+    spark: SparkSession, data_dir: str, family: str, settings: TfidfSettings = tfidf.PLAIN_COUNTS
 ) -> DataFrame:
-    experiment = inputs.experiment(spark, data_dir, tfidf.PLAIN_COUNTS)
-    tuned = train.tune(experiment, base, trials, new_folder(spark, "search"))
+    experiment = inputs.experiment(spark, data_dir, settings)
+    tuned = train.tune(experiment, SEARCHES[family], new_folder(spark, "search"))
     return _as_int(tuned.tables["trials"], "trial_no")
 
 

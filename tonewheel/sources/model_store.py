@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tonewheel.learning.models import BoostedTrees, KernelVoting, Network, PairVoting
 from tonewheel.learning.parameters import parameters_from
 from tonewheel.operators.classify import Classifier
-from tonewheel.operators.ngrams import Grams
 from tonewheel.operators.tfidf import TfidfSettings, Vectorizer
 from tonewheel.runtime import collect_bounded, concurrently
 from tonewheel.sources.tables import read_document, store, store_rows, write_document
@@ -58,9 +57,9 @@ def save_vectorizer(spark: SparkSession, vectorizer: Vectorizer, folder: str) ->
 def load_vectorizer(spark: SparkSession, folder: str) -> Vectorizer:
     """Load the vectorizer of a features or model folder."""
     summary = read_document(spark, folder, "vectorizer")
-    settings = summary["settings"] | {"grams": Grams(**summary["settings"]["grams"])}
+    settings = TfidfSettings.from_config(summary["settings"])
     terms = spark.read.parquet(f"{folder}/terms").drop("term_index")
-    return Vectorizer.from_terms(terms, TfidfSettings(**settings), summary["training_rows"])
+    return Vectorizer.from_terms(terms, settings, summary["training_rows"])
 
 
 def save_classifier(spark: SparkSession, classifier: Classifier, folder: str) -> None:
