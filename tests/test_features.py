@@ -101,11 +101,13 @@ def test_grams_are_all_substrings_however_the_batch_is_cut(rows, shortest):
     assert list(map(sorted, found)) == list(map(sorted, expected))
 
 
-def test_joining_the_vocabulary_equals_shipping_it(spark, data_dir):
+def test_joining_the_vocabulary_equals_shipping_it(spark, data_dir, monkeypatch):
     corpus, capped = read_table(spark, data_dir, "segmented_comments"), TfidfSettings(max_terms=500)
     table = tfidf.fit_vocabulary_table(corpus, "comment", capped)
     vectorizer = tfidf.fit_vectorizer(corpus, "comment", capped)
-    joined = tfidf.weights_by_join(corpus, "comment", "row_id", table, capped)
+    monkeypatch.setattr(tfidf, "MAX_TERMS", 499)
+    joined = tfidf.weights_from_table(corpus, "comment", "row_id", table, capped)
+    assert "Join" in plan_of(joined)
     assert_same_rows(joined, tfidf.weights(corpus, "comment", "row_id", vectorizer))
 
 

@@ -11,11 +11,12 @@ from tests.brute_force import softmax
 from tests.test_features import as_sparse
 from tonewheel.learning import blocks as blocks_module
 from tonewheel.learning import kernels, linear, network, spaces
-from tonewheel.learning.blocks import VALIDATION, Blocks, StoredVectors
+from tonewheel.learning.blocks import VALIDATION, Blocks
 from tonewheel.learning.models import Network, PairVoting
 from tonewheel.learning.parameters import Boosted, FeedForward, Logistic, Svm, parameters_from
 from tonewheel.learning.selection import fit_all, score_candidates
 from tonewheel.learning.trees import grow_trees
+from tonewheel.operators.vectors import StoredVectors
 
 
 def frame(spark, matrix, labels, folds=0):

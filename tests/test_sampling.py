@@ -1,6 +1,7 @@
 """Stratified folds, nearest neighbours and oversampling."""
 
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -9,15 +10,21 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.helpers import assert_same_rows, rows_of
-from tonewheel.jobs.features import training_points
 from tonewheel.operators import neighbours, oversampling, tfidf
 from tonewheel.operators.folds import stratified_folds
+from tonewheel.operators.neighbours import Points
+from tonewheel.operators.vectors import StoredVectors
 from tonewheel.plans import features, inputs
 
 
 def points_of(spark, *classes):
     rows = [(label, Vectors.dense(vector)) for label, vectors in classes for vector in vectors]
-    return spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], ["row_id", "label", "features"])
+    table = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], ["id", "label", "at"])
+    return Points.of(table, "at", "id", StoredVectors(2))
+
+
+def reshuffled(points):
+    return replace(points, rows=points.rows.repartition(3))
 
 
 @pytest.fixture(scope="module")
@@ -31,11 +38,10 @@ def training_rows(tables):
 
 
 @pytest.fixture(scope="module")
-def medium_points(spark, medium_dir, tmp_path_factory):
-    corpus = inputs.segmented_comments(spark, medium_dir)
+def medium_points(spark, medium_dir):
+    corpus = inputs.segmented_comments(spark, medium_dir).where("split = 'train'")
     vectorizer = tfidf.fit_vectorizer(corpus, "comment", tfidf.OVERSAMPLING)
-    points = training_points(corpus, vectorizer, str(tmp_path_factory.mktemp("points")))
-    return oversampling.minority_points(points)
+    return Points.of(corpus.dropna(subset="label"), "comment", "row_id", vectorizer).minorities()
 
 
 def test_folds_are_balanced_within_each_class(spark, data_dir, training_rows):
@@ -82,7 +88,7 @@ def test_short_runs_still_find_near_neighbours_and_repeat(medium_points):
     near = neighbours.approx_neighbours(medium_points, run_rows=24)
     for found, exact in zip(summary(near), summary(neighbours.exact_neighbours(medium_points))):
         assert found[:2] == exact[:2] and found[2] >= 0.8 * exact[2]
-    assert_same_rows(neighbours.approx_neighbours(medium_points.repartition(3), run_rows=24), near)
+    assert_same_rows(neighbours.approx_neighbours(reshuffled(medium_points), run_rows=24), near)
 
 
 @pytest.mark.parametrize("search", [neighbours.exact_neighbours, neighbours.approx_neighbours])
@@ -129,11 +135,11 @@ def test_oversampling_draws_evenly_and_repeats(spark):
     draws = rows_of(pairs.agg(F.count("*"), F.avg("gap")))
     assert len(draws) == 6
     assert all(400 < count < 600 and 0.44 < gap < 0.56 for *_, count, gap in draws)
-    assert_same_rows(oversampling.oversample(points.repartition(3)).drop("features"), balanced)
+    assert_same_rows(oversampling.oversample(reshuffled(points)).drop("features"), balanced)
 
 
 def test_balanced_classes_are_left_alone(spark):
     points = points_of(spark, ("a", [[1, 0], [0, 1]]), ("b", [[1, 0], [0, 1]]))
     assert oversampling.oversample(points).where("is_synthetic").isEmpty()
-    assert neighbours.exact_neighbours(oversampling.minority_points(points)).isEmpty()
-    assert neighbours.approx_neighbours(oversampling.minority_points(points)).isEmpty()
+    assert neighbours.exact_neighbours(points.minorities()).isEmpty()
+    assert neighbours.approx_neighbours(points.minorities()).isEmpty()

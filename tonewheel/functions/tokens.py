@@ -44,6 +44,10 @@ def join_runs(text: Column, entries: Column, joiner: str = "_", fold_case: bool
 
 def drop_tokens(text: Column, entries: Column) -> Column:
     """Drop the tokens whose lower-case form is in ``entries``, keeping order, case and repeats."""
-    listed = F.concat(F.lit(r"\A"), entries, F.lit(r"\z"))
-    kept = F.filter(tokens(text), lambda token: ~F.rlike(F.lower(token), listed))
-    return trim(F.array_join(kept, " "))
+    listed = F.concat(F.lit(" "), entries, F.lit("(?![^ ])"))
+
+    def kept(padded: Column) -> Column:
+        blanked = F.split(F.regexp_replace(F.lower(padded), listed, F.lit(" ")), " ")
+        return F.zip_with(F.split(padded, " "), blanked, lambda own, left: F.when(left != "", own))
+
+    return trim(F.array_join(let(F.concat(F.lit(" "), text), kept), " "))

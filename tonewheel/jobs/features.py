@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tonewheel.functions.scores import SENTIMENTS
 from tonewheel.operators import labels, oversampling, tfidf
+from tonewheel.operators.neighbours import Points
 from tonewheel.operators.tfidf import TfidfSettings, Vectorizer
 from tonewheel.runtime import concurrently
 from tonewheel.sources.model_store import save_classes, save_vectorizer
@@ -71,24 +72,7 @@ def dense_checksums(exported: DataFrame, id_column: str) -> DataFrame:
     return described.select(id_column, "sums.*")
 
 
-def training_points(
-    corpus: DataFrame,
-    vectorizer: Vectorizer,
-    output: str,
-    column: str = "comment",
-    id_column: str = "row_id",
-    classes: Sequence[str] = SENTIMENTS,
-) -> DataFrame:
-    """Store ``points``: the ``row_id``, ``label`` and ``features`` of labelled training rows."""
-    points = labels.labelled(corpus.where("split = 'train'"), classes).select(
-        F.col(id_column).alias("row_id"),
-        "label",
-        vectorizer.features(F.col(column)).alias("features"),
-    )
-    return store(points, output, "points")
-
-
-def balance(points: DataFrame, output: str, seed: int = 42) -> dict[str, DataFrame]:
+def balance(points: Points, output: str, seed: int = 42) -> dict[str, DataFrame]:
     """Store the oversampled points as ``balanced``, and their ``class_counts`` before and after.
 
     The vectors are MLlib's, so any MLlib estimator can train on them too.

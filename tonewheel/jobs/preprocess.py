@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tonewheel.operators import labels
 from tonewheel.operators.preprocessing import Preprocessor
-from tonewheel.runtime import concurrently
+from tonewheel.runtime import concurrently, spread
 from tonewheel.sources import deliveries
 from tonewheel.sources.csv_files import store_csv
 from tonewheel.sources.model_store import save_classes
@@ -37,7 +37,7 @@ def preprocess_deliveries(
     the classes of the training split.
     """
     columns = list(dict.fromkeys([column, "label", *deliveries.delivered_columns(files, column)]))
-    records = deliveries.accepted_records(files, columns, column)
+    records = spread(deliveries.accepted_records(files, columns, column))
     spark = files.sparkSession
 
     def fit_classes() -> DataFrame:

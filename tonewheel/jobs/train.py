@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tonewheel.jobs import features
 from tonewheel.jobs.evaluate import store_reports
 from tonewheel.jobs.preprocess import preprocess_table
-from tonewheel.learning.blocks import VALIDATION, Blocks, StoredVectors
+from tonewheel.learning.blocks import VALIDATION, Blocks
 from tonewheel.learning.network import best_epoch
 from tonewheel.learning.parameters import FeedForward, Parameters
 from tonewheel.learning.selection import Fit, fit_all, score_candidates
@@ -20,9 +20,11 @@ from tonewheel.learning.spaces import Search, apply_trial
 from tonewheel.operators import labels, metrics
 from tonewheel.operators.classify import Classifier
 from tonewheel.operators.folds import stratified_folds
+from tonewheel.operators.neighbours import Points
 from tonewheel.operators.preprocessing import Preprocessor
 from tonewheel.operators.profile import ALL
 from tonewheel.operators.tfidf import TfidfSettings, Vectorizer
+from tonewheel.operators.vectors import StoredVectors
 from tonewheel.runtime import concurrently, materialize
 from tonewheel.sources import model_store
 from tonewheel.sources.tables import store, store_rows
@@ -114,9 +116,8 @@ def train_on_balanced(
 ) -> Trained:
     """Oversample the training classes, fit on the result and report on untouched val and test."""
     vectorizer, classes = experiment.vectorizer, experiment.classes
-    points = features.training_points(
-        experiment.corpus, vectorizer, output, experiment.column, experiment.id_column, classes
-    )
+    rows = experiment.labelled("train")
+    points = Points.of(rows, experiment.column, experiment.id_column, vectorizer)
     tables = features.balance(points, output)
     point_id = F.xxhash64("base_row_id", "neighbour_row_id", "gap")
     rows = labels.labelled(tables["balanced"], classes).withColumn("point_id", point_id)

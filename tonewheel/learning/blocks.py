@@ -8,16 +8,17 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from typing import Any, NamedTuple, Protocol
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewheel.functions.expressions import draw
 from tonewheel.learning.sparse import SparseRows
+from tonewheel.operators.vectors import Features
 from tonewheel.runtime import core_count, materialize
 
 # Holding out NO_FOLD trains on all rows. Validation rows are marked by a fold of their own.
@@ -33,29 +34,6 @@ PACKED_SCHEMA = "partition int, packed binary"
 Sums = list[np.ndarray]
 
 
-class Features(Protocol):
-    """Turns a column into matrices: a vectorizer, or :class:`StoredVectors`."""
-
-    width: int
-
-    def prepare(self, column: Column) -> Column: ...
-
-    def matrices(self, prepared: pa.Array) -> Iterator[SparseRows]: ...
-
-
-@dataclass(frozen=True)
-class StoredVectors:
-    """Features that are already a column of MLlib vectors."""
-
-    width: int
-
-    def prepare(self, column: Column) -> Column:
-        return F.unwrap_udt(column)
-
-    def matrices(self, prepared: pa.Array) -> Iterator[SparseRows]:
-        yield SparseRows.from_vectors(prepared)
-
-
 class Block(NamedTuple):
     """Some rows, as a task sees them. ``draws`` are fixed random bits for each row."""
 

@@ -41,6 +41,13 @@ class SparseRows:
         width = vectors.field("size")[0].as_py() if is_sparse[0] else int(lengths[0])
         return cls(_offsets(lengths), indices, vectors.field("values").flatten().to_numpy(), width)
 
+    @classmethod
+    def stack(cls, parts: list["SparseRows"]) -> "SparseRows":
+        """Put matrices of one width on top of each other."""
+        lengths, indices, values = zip(*((p.lengths, p.indices, p.values) for p in parts))
+        offsets = _offsets(np.concatenate(lengths))
+        return cls(offsets, np.concatenate(indices), np.concatenate(values), parts[0].width)
+
     def to_vectors(self) -> pa.StructArray:
         """Return the rows as sparse MLlib vectors."""
         offsets = self.offsets.astype(np.int32)
@@ -111,7 +118,8 @@ class SparseRows:
 
         Frequent columns go through BLAS. The rest pair up only the rows that share them.
         """
-        mine, theirs = self.transposed(), other.transposed()
+        mine = self.transposed()
+        theirs = mine if other is self else other.transposed()
         is_frequent = mine.lengths * theirs.lengths > DENSE_PAIR_SHARE * len(self) * len(other)
         products = np.zeros((len(self), len(other)))
         frequent = np.flatnonzero(is_frequent)

@@ -9,16 +9,16 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonewheel.learning.sparse import SparseRows
 from tonewheel.operators.ngrams import Grams, gram_counts
 from tonewheel.operators.ranking import number_rows, top_rows
-from tonewheel.runtime import collect_bounded
+from tonewheel.operators.vectors import Features
+from tonewheel.runtime import collect_bounded, collect_within, materialize
 
-# A vectorizer travels to every task. Larger vocabularies stay tables, for weights_by_join.
+# A vectorizer travels to every task. Larger vocabularies stay tables and are joined.
 MAX_TERMS = 1_000_000
 SUMMARY_GRAMS_PER_TERM = 16
 CANDIDATES_PER_TERM = 3
@@ -53,7 +53,7 @@ OVERSAMPLING = TfidfSettings(sublinear=False, max_terms=35_000)
 
 
 @dataclass(frozen=True, eq=False)
-class Vectorizer:
+class Vectorizer(Features):
     """A fitted vocabulary: a table with ``term`` and ``idf``, in code-point order of the terms."""
 
     vocabulary: pa.Table
@@ -74,12 +74,10 @@ class Vectorizer:
     def width(self) -> int:
         return len(self.vocabulary)
 
-    def prepare(self, text: Column) -> Column:
-        """Return the column that :meth:`matrices` reads."""
-        return self.settings.grams.pieces(text)
+    def prepare(self, column: Column) -> Column:
+        return self.settings.grams.pieces(column)
 
     def matrices(self, prepared: pa.Array) -> Iterator[SparseRows]:
-        """Yield the vectors of successive runs of a batch. No known term gives a zero vector."""
         terms = self.vocabulary["term"].combine_chunks().cast(pa.string())
         idf = self.vocabulary["idf"].to_numpy()
         for counts in self.settings.grams.count_terms(prepared, terms):
@@ -89,13 +87,8 @@ class Vectorizer:
             yield weighted.with_values(weighted.values / np.repeat(norms, counts.lengths))
 
     def features(self, text: Column) -> Column:
-        """Vectorize text into sparse MLlib vectors, without a shuffle."""
-
-        @F.arrow_udf(VectorUDT())
-        def tfidf(prepared: pa.Array) -> pa.Array:
-            return pa.concat_arrays([matrix.to_vectors() for matrix in self.matrices(prepared)])
-
-        return tfidf(self.prepare(text))
+        """Turn text into sparse MLlib vectors. No known term gives a zero vector."""
+        return self.vectors(self.prepare(text))
 
 
 def fit_vectorizer(
@@ -130,9 +123,9 @@ def fit_approx_vectorizer(
 
 
 def fit_vocabulary_table(train: DataFrame, column: str, settings: TfidfSettings) -> DataFrame:
-    """Fit a vocabulary of any size and leave it on the cluster, numbered by ``term_index``."""
-    terms = _choose_terms(_frequencies(train, column, settings.grams), settings, train.count())
-    return number_rows(terms, ["term"]).withColumnRenamed("position", "term_index")
+    """Fit a vocabulary of any size and leave it on the cluster."""
+    frequencies = _frequencies(train, column, settings.grams)
+    return materialize(_choose_terms(frequencies, settings, train.count()))
 
 
 def weights(df: DataFrame, column: str, id_column: str, vectorizer: Vectorizer) -> DataFrame:
@@ -143,17 +136,20 @@ def weights(df: DataFrame, column: str, id_column: str, vectorizer: Vectorizer)
     return listed.fillna({"term_index": -1, "weight": 0.0})
 
 
-def weights_by_join(
+def weights_from_table(
     df: DataFrame, column: str, id_column: str, vocabulary: DataFrame, settings: TfidfSettings
 ) -> DataFrame:
-    """Compute :func:`weights` for a :func:`fit_vocabulary_table`, which is joined, not shipped."""
+    """Compute :func:`weights` for a vocabulary table, joining it if it is too large to ship."""
+    if few := collect_within(vocabulary.select("term", "idf"), MAX_TERMS):
+        return weights(df, column, id_column, Vectorizer(few.sort_by("term"), settings))
+    term_index = F.col("position").cast("int").alias("term_index")
     count = F.col("gram_count")
     value = (1 + F.log(count) if settings.sublinear else count) * F.col("idf")
     norm = F.sqrt(F.sum(value * value).over(Window.partitionBy(id_column)))
     known = (
         gram_counts(df, column, id_column, settings.grams)
-        .join(vocabulary, F.col("gram") == F.col("term"))
-        .select(id_column, "term_index", (value / norm).alias("weight"))
+        .join(number_rows(vocabulary, ["term"]), F.col("gram") == F.col("term"))
+        .select(id_column, term_index, (value / norm).alias("weight"))
     )
     listed = df.select(id_column).join(known, id_column, "left")
     return listed.fillna({"term_index": -1, "weight": 0.0})
@@ -161,12 +157,7 @@ def weights_by_join(
 
 def matrix_stats(df: DataFrame, column: str, vectorizer: Vectorizer) -> DataFrame:
     """Give the shape, non-zeros, zero rows and density of each split's feature matrix."""
-
-    @F.arrow_udf("bigint")
-    def known_terms(prepared: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([m.lengths for m in vectorizer.matrices(prepared)]))
-
-    rows = df.select("split", known_terms(vectorizer.prepare(F.col(column))).alias("known"))
+    rows = df.select("split", vectorizer.nonzeros(vectorizer.prepare(F.col(column))).alias("known"))
     return rows.groupBy("split").agg(
         F.count("*").alias("row_count"),
         F.lit(vectorizer.width).cast("bigint").alias("term_count"),

@@ -42,7 +42,7 @@ def rejected_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocess_csv_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the delivered files into processed CSV splits and classes, and read them back."""
     written = preprocess.preprocess_deliveries(
-        read_texts(spark, data_dir, "comment_files"),
+        read_table(spark, data_dir, "comment_files"),
         inputs.preprocessor(spark, data_dir),
         new_folder(spark, "csv-splits"),
     )

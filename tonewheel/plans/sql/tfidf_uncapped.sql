@@ -1,6 +1,7 @@
 -- Unit-length TF-IDF weights from logarithmic counts, without a cap on the terms.
 WITH vocabulary AS (
-    SELECT term, idf, row_number() OVER (ORDER BY term) - 1 AS term_index FROM {{training_terms}}
+    SELECT term, idf, (row_number() OVER (ORDER BY term) - 1)::INT AS term_index
+    FROM {{training_terms}}
 ), known AS (
     SELECT row_id, term_index, (1 + ln(gram_count)) * idf AS value
     FROM {{char_ngrams}} JOIN vocabulary ON gram = term

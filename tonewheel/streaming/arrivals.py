@@ -1,6 +1,5 @@
 """Reading files as they arrive, and running a job on each batch of them."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +24,9 @@ def read_arrivals(
 def replay(table: DataFrame, schema: str, output: str, batches: int = 3) -> DataFrame:
     """Stream a stored table in several batches, to backfill a streaming job or rehearse it."""
     if table.rdd.getNumPartitions() < batches:
-        table = table.repartition(2 * batches)
+        table = table.repartition(batches)
     file_count = len(store(table, output, "inbox").inputFiles())
-    per_batch = max(1, math.ceil(file_count / batches))
+    per_batch = max(1, file_count // batches)
     return read_arrivals(table.sparkSession, f"{output}/inbox", schema, per_batch)
 
 

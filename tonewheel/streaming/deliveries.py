@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tonewheel.jobs.explore import CAR_COLUMNS
 from tonewheel.operators.preprocessing import Preprocessor
-from tonewheel.runtime import concurrently
+from tonewheel.runtime import concurrently, spread
 from tonewheel.sources import deliveries
 from tonewheel.sources.tables import read_or_empty
 from tonewheel.streaming.arrivals import for_each_batch, replace_partitions
@@ -29,7 +29,7 @@ def preprocess_arrivals(
     """
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        records = deliveries.accepted_records(batch, ["comment", *carried])
+        records = spread(deliveries.accepted_records(batch, ["comment", *carried]))
         processed = preprocessor.transform(records, "comment").replace("", None, "comment")
 
         def write(df: DataFrame, name: str) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tonewheel.operators.classify import REQUEST_RESULT_COLUMNS, Classifier, score_requests
 from tonewheel.operators.preprocessing import Preprocessor
+from tonewheel.runtime import core_count, spread
 from tonewheel.sources.tables import read_or_empty
 from tonewheel.streaming.arrivals import for_each_batch, replace_partitions
 
@@ -42,7 +43,7 @@ class RequestScorer:
         """Add a row to :meth:`results` for every delivery, redeliveries included."""
 
         def handle(batch: DataFrame, batch_no: int) -> None:
-            numbered = self._score(batch).withColumn("batch_no", F.lit(batch_no))
+            numbered = self._score(spread(batch)).withColumn("batch_no", F.lit(batch_no))
             replace_partitions(numbered, self.output, "results", "batch_no")
 
         return for_each_batch(requests, handle, self.output, interval)
@@ -79,7 +80,8 @@ class RequestScorer:
         stored = self._results_in(batch.sparkSession, periods).select("request_id")
         nearby = stored.where(F.col("request_id").between(min(lowest), max(highest)))
         fresh = batch.dropDuplicates(["request_id"]).join(nearby, "request_id", "left_anti")
-        results = self._with_period(self._score(fresh)).withColumn("load", F.lit(uuid.uuid4().hex))
+        scored = self._score(fresh.repartition(core_count(batch.sparkSession)))
+        results = self._with_period(scored).withColumn("load", F.lit(uuid.uuid4().hex))
         replace_partitions(results, self.output, "results", "period", "load")
         return list(periods)
 
