@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, rows_of
-from tonewheel.operators import curves, metrics, score_logs
+from tests.helpers import assert_same_rows, plan_of, rows_of
+from tonewheel.operators import curves, lookups, metrics, score_logs
 from tonewheel.plans import score_logs as queries
 from tonewheel.sources.tables import read_table
 
@@ -98,7 +98,9 @@ def test_plain_class_numbers_pass_through(spark):
     assert_same_rows(labelled, [("ok", 2), ("malformed", None)])
 
 
-def test_too_many_failed_runs_are_joined_instead_of_broadcast(spark, data_dir):
-    log = read_table(spark, data_dir, "class_scores")
-    joined, broadcast = (score_logs.scores_to_labels(log, 3, limit) for limit in (0, 100))
-    assert_same_rows(joined.drop("scores"), broadcast.drop("scores"))
+def test_too_many_failed_runs_are_salted_instead_of_broadcast(spark, data_dir, monkeypatch):
+    broadcast = queries.scores_to_labels(spark, data_dir)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 1)
+    salted = queries.scores_to_labels(spark, data_dir)
+    assert "_salt" in plan_of(salted) and "hashpartitioning" not in plan_of(broadcast)
+    assert_same_rows(salted, broadcast)

@@ -29,7 +29,8 @@ MIN_PARTITION_ROWS = 1_000
 MAX_PARTITION_ROWS = 2_000_000
 FAN_IN = 16
 SHUFFLE_SEED = 7
-PACKED_SCHEMA = "partition int, packed binary"
+FRAGMENT_BYTES = 128 * 1024
+PACKED_SCHEMA = "partition int, remaining int, fragment binary"
 
 Sums = list[np.ndarray]
 
@@ -174,9 +175,26 @@ class Blocks:
 
 
 def _packed(value: Any, partition: int | None = None) -> pa.RecordBatch:
+    """Pickle a value into short rows, since the JVM keeps several buffers of the longest row."""
+    data = pa.py_buffer(pickle.dumps(value, pickle.HIGHEST_PROTOCOL))
+    bounds = np.append(np.arange(0, len(data), FRAGMENT_BYTES), len(data)).astype(np.int32)
+    count = len(bounds) - 1
     number = TaskContext.get().partitionId() if partition is None else partition
-    packed = pa.array([pickle.dumps(value, pickle.HIGHEST_PROTOCOL)], pa.binary())
-    return pa.record_batch({"partition": pa.array([number], pa.int32()), "packed": packed})
+    columns = {
+        "partition": np.full(count, number, np.int32),
+        "remaining": np.arange(count, dtype=np.int32)[::-1],
+        "fragment": pa.Array.from_buffers(pa.binary(), count, [None, pa.py_buffer(bounds), data]),
+    }
+    return pa.record_batch(columns)
+
+
+def _unpacked(rows: Iterable[tuple[pa.Scalar, pa.Scalar]]) -> Iterator[Any]:
+    fragments = []
+    for remaining, fragment in rows:
+        fragments.append(fragment.as_buffer())
+        if not remaining.as_py():
+            yield pickle.loads(b"".join(fragments))
+            fragments = []
 
 
 def _encode(block: Block) -> pa.RecordBatch:
@@ -188,13 +206,12 @@ def _encode(block: Block) -> pa.RecordBatch:
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    for batch in batches:
-        for packed in batch["packed"]:
-            matrix, *rest = pickle.loads(packed.as_buffer())
-            if not isinstance(matrix, np.ndarray):
-                offsets, indices, values, width = matrix
-                matrix = SparseRows(offsets, indices.astype(np.intp), values, width)
-            yield Block(matrix, *rest)
+    rows = (row for batch in batches for row in zip(batch["remaining"], batch["fragment"]))
+    for matrix, *rest in _unpacked(rows):
+        if not isinstance(matrix, np.ndarray):
+            offsets, indices, values, width = matrix
+            matrix = SparseRows(offsets, indices.astype(np.intp), values, width)
+        yield Block(matrix, *rest)
 
 
 def _add(terms: Iterable[Sums]) -> Sums:
@@ -205,5 +222,5 @@ def _add(terms: Iterable[Sums]) -> Sums:
 
 
 def _add_packed(rows: pa.Table) -> Sums:
-    order = np.argsort(rows["partition"].to_numpy())
-    return _add(pickle.loads(rows["packed"][row].as_buffer()) for row in order)
+    order = np.lexsort((-rows["remaining"].to_numpy(), rows["partition"].to_numpy()))
+    return _add(_unpacked((rows["remaining"][row], rows["fragment"][row]) for row in order))

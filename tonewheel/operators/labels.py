@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewheel.functions.scores import class_index
+from tonewheel.operators.lookups import look_up
 from tonewheel.operators.ranking import number_rows
 from tonewheel.runtime import collect_bounded
 
@@ -31,7 +32,7 @@ def encode(df: DataFrame, classes: DataFrame, strict: bool = False) -> DataFrame
     In ``strict`` mode an unseen label fails the job instead.
     """
     unseen = F.col("label").isNotNull() & F.col("label_index").isNull()
-    encoded = df.join(classes, "label", "left")
+    encoded = look_up(df, classes, "label")
     if strict:
         message = F.concat(F.lit("unseen label: "), "label")
         encoded = encoded.where(F.assert_true(~unseen, message).isNull())
@@ -41,7 +42,7 @@ def encode(df: DataFrame, classes: DataFrame, strict: bool = False) -> DataFrame
 
 def decode(df: DataFrame, classes: DataFrame) -> DataFrame:
     """Add the ``decoded_label`` that each ``label_index`` stands for."""
-    return df.join(classes.withColumnRenamed("label", "decoded_label"), "label_index", "left")
+    return look_up(df, classes.withColumnRenamed("label", "decoded_label"), "label_index")
 
 
 def labelled(df: DataFrame, classes: Sequence[str]) -> DataFrame:

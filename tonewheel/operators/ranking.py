@@ -1,12 +1,10 @@
 """Ranks, running totals and top rows that never send a whole group through one task."""
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tonewheel.functions.expressions import constant
 from tonewheel.runtime import materialize, shuffle_width
 
 # monotonically_increasing_id holds the partition above this bit and the row's offset below it.
@@ -15,30 +13,24 @@ SLICES_PER_PARTITION = 4
 MAX_MERGED_ROWS = 4_000_000
 
 
-def number_rows(
-    df: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()
-) -> DataFrame:
+def number_rows(df: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
     """Add a ``position`` that counts from 0 along ``order`` within each group of ``by``.
 
     The rows are range-sorted and checkpointed, which pins them to their partitions. A position is
-    then a row's offset in its partition plus the rows of the partitions before it. ``order`` must
-    leave no ties, and the ``by`` columns no nulls.
+    then a row's offset in its partition's part of the group, plus the sizes of the parts before.
+    ``order`` must leave no ties.
     """
-    ordered = materialize(
-        df.orderBy(*by, *order).withColumn("position", F.monotonically_increasing_id())
-    )
-    partition = F.shiftright("position", PARTITION_SHIFT).cast("int")
-    sizes = dict(ordered.groupBy(partition).count().collect())
-    before = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=0)
-    numbered = ordered.withColumn(
-        "position",
-        constant(list(before), "array<bigint>")[partition] + F.col("position") % 2**PARTITION_SHIFT,
+    row = F.col("_row")
+    pinned = materialize(df.orderBy(*by, *order).withColumn("_row", F.monotonically_increasing_id()))
+    part = F.struct(F.shiftright(row, PARTITION_SHIFT).alias("_partition"), *by)
+    rows = pinned.withColumn("_part", part)
+    parts = Window.partitionBy(*(F.col("_part")[name] for name in by)).orderBy("_part._partition")
+    shifts = (
+        rows.groupBy("_part")
+        .agg(F.count("*").alias("size"), F.max(row).alias("last"))
+        .select("_part", (F.sum("size").over(parts) - 1 - F.col("last")).alias("_shift"))
     )
-    if not by:
-        return numbered
-    starts = numbered.groupBy(*by).agg(F.min("position").alias("_start"))
-    within = numbered.join(starts, list(by))
-    return within.withColumn("position", F.col("position") - F.col("_start")).drop("_start")
+    return rows.join(shifts, "_part").select(*df.columns, (row + F.col("_shift")).alias("position"))
 
 
 def slice_count(spark: SparkSession) -> int:

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tonewheel.functions.scores import class_name, first_largest, is_well_formed
-from tonewheel.runtime import collect_within
+from tonewheel.operators.lookups import look_up
 
 SUM_TOLERANCE = 0.00002
-MAX_BROADCAST_RUNS = 100_000
 
 
 def usable(log: DataFrame, class_count: int) -> DataFrame:
@@ -28,9 +27,7 @@ def predictions(log: DataFrame, class_count: int) -> DataFrame:
     return usable(log, class_count).withColumn("predicted_label", first_largest(F.col("scores")))
 
 
-def scores_to_labels(
-    log: DataFrame, class_count: int, broadcast_limit: int = MAX_BROADCAST_RUNS
-) -> DataFrame:
+def scores_to_labels(log: DataFrame, class_count: int) -> DataFrame:
     """Add a ``predicted_index`` to the rows of runs that logged probabilities or one-hot rows.
 
     A run is judged as a whole, on its well-formed rows. ``status`` is ``ok``, ``malformed`` or
@@ -52,15 +49,11 @@ def scores_to_labels(
         .agg((~(in_range & (sum_to_one | zero_or_one))).alias("failed"))
         .where("failed")
     )
-    # Runs are few and huge, so the log is shuffled by run only if too many have failed.
-    few = collect_within(failed, broadcast_limit)
-    if few is not None:
-        failed = F.broadcast(log.sparkSession.createDataFrame(few))
     status = (
         F.when(~well_formed, "malformed").when(F.col("failed"), "not_probabilities").otherwise("ok")
     )
     return (
-        log.join(failed, "run_name", "left")
+        look_up(log, failed, "run_name")
         .select(*log.columns, status.alias("status"))
         .withColumn("predicted_index", F.when(F.col("status") == "ok", first_largest(scores)))
     )

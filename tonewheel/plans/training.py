@@ -21,6 +21,7 @@ from tonewheel.learning.parameters import (
 from tonewheel.learning.selection import fit_all
 from tonewheel.learning.spaces import SEARCHES
 from tonewheel.operators import labels, metrics, tfidf
+from tonewheel.operators.lookups import look_up
 from tonewheel.operators.profile import ALL
 from tonewheel.operators.tfidf import TfidfSettings
 from tonewheel.plans import inputs
@@ -114,7 +115,7 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every training row its held-out logistic prediction and the five-fold macro F1."""
     experiment = inputs.experiment(spark, data_dir)
     tables = train.cross_validate(experiment, Logistic(), new_folder(spark, "folds"))
-    scored = tables["predictions"].join(tables["fold_scores"], "fold")
+    scored = look_up(tables["predictions"], tables["fold_scores"], "fold")
     return scored.select("row_id", "label", "fold", "predicted_label", "fold_f1", "mean_f1")
 
 
