@@ -89,11 +89,14 @@ def unless_null(step, text, *arguments):
 
 class WordLists:
     def __init__(self, tables):
-        self.compounds = {" ".join(r["line_text"].lower().split()) for r in tables["compound_lines"]}
-        self.stopwords = {"_".join(r["line_text"].lower().split()) for r in tables["stopword_lines"]}
+        def entries(table, joiner):
+            return {joiner.join(row["line_text"].lower().split()) for row in tables[table]}
+
+        self.compounds = entries("compound_lines", " ")
+        self.stopwords = entries("stopword_lines", "_")
         ordered = sorted(tables["slang_lines"], key=lambda row: row["line_no"])
         main = [row["line_text"].strip() for row in ordered if row["list_name"] == "main"]
-        halves = [re.split(r"\s*:\s*" if ":" in line else r"\s+", line, maxsplit=1) for line in main]
+        halves = [re.split(r"\s*:\s*" if ":" in s else r"\s+", s, maxsplit=1) for s in main]
         complete = [pair for pair in halves if len(pair) == 2 and all(pair) and pair[0][0] != "#"]
         self.rules = list(dict(complete).items())
 

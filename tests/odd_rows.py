@@ -1,4 +1,4 @@
-"""Awkward rows to append to the standard tables. All texts and addresses are made up for the tests."""
+"""Awkward rows to append to the standard tables. All texts and addresses are made up for tests."""
 
 import datetime as dt
 from itertools import cycle
@@ -109,7 +109,7 @@ ODD_ROWS = {
     ],
     "slang_lines": [
         {"line_no": BIG + number, "list_name": "main", "line_text": line}
-        for number, line in enumerate(["\xa0zz\u2003:\x1c z z", "nhấtb: hay", "&: và", "a b c", ":"])
+        for number, line in enumerate(["\xa0zz\x85:\x1c z z", "nhấtb: hay", "&: và", "a b c", ":"])
     ],
     "stopword_lines": [{"line_no": BIG, "line_text": "#\u2003(A|B)"}],
     "compound_lines": [{"line_no": BIG, "line_text": "A+B \u2003a+"}],

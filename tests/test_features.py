@@ -97,7 +97,10 @@ def test_grams_are_all_substrings_however_the_batch_is_cut(rows, shortest):
         for counts, grams in Grams("char", shortest, 4).count(batch):
             found += [np.repeat(grams.to_pylist(), row).tolist() for row in counts.to_dense(int)]
     lengths = range(shortest, 5)
-    expected = [[p[i : i + n] for p in row for n in lengths for i in range(len(p) - n + 1)] for row in rows]
+    expected = [
+        [piece[at : at + n] for piece in row for n in lengths for at in range(len(piece) - n + 1)]
+        for row in rows
+    ]
     assert list(map(sorted, found)) == list(map(sorted, expected))
 
 

@@ -76,7 +76,8 @@ def test_logistic_regression_finds_mllibs_optimum(spark, problem, blocks):
 
 def hinge_optimum(matrix, signs, c):
     """Bound the least hinge objective from below, by pairwise ascent on its dual."""
-    alphas, weights, random = np.zeros(len(signs)), np.zeros(matrix.shape[1]), np.random.default_rng(0)
+    alphas, weights = np.zeros(len(signs)), np.zeros(matrix.shape[1])
+    random = np.random.default_rng(0)
     for i, j in random.integers(len(signs), size=(150_000, 2)):
         direction = matrix[i] - matrix[j]
         if direction.any():
@@ -127,7 +128,8 @@ def test_with_every_row_a_landmark_the_kernel_is_exact(problem, blocks, kernel):
     matrix = problem[0]
     distances = ((matrix[:, None] - matrix) ** 2).sum(axis=2)
     exact = np.exp(-0.5 * distances) if kernel == "rbf" else (0.5 * matrix @ matrix.T) ** 3
-    mapped = kernels.fit_kernel_map(blocks, Svm(kernel=kernel, gamma=0.5)).features(as_sparse(matrix))
+    mapping = kernels.fit_kernel_map(blocks, Svm(kernel=kernel, gamma=0.5))
+    mapped = mapping.features(as_sparse(matrix))
     np.testing.assert_allclose(mapped @ mapped.T, exact, atol=0.001)
 
 

@@ -22,7 +22,7 @@ def test_written_dates(spark):
 
 
 def test_sampled_date_detection_agrees_with_the_full_count(spark, medium_dir):
-    whole = {row.column_name: row for row in profiling.date_match_rates(spark, medium_dir).collect()}
+    whole = {row[0]: row for row in profiling.date_match_rates(spark, medium_dir).collect()}
     sampled = profiling.detect_date_columns(spark, medium_dir).collect()
     assert {row.column_name for row in sampled} == set(whole)
     for row in sampled:
@@ -42,7 +42,7 @@ def test_date_samples_have_the_exact_size_whatever_the_partitioning(spark):
         "id",
         F.lit("1/2/2024").alias("always"),
         F.when(F.col("id") < 2_000, "2024/3").otherwise("soon").alias("early"),
-        F.when(F.col("id") < 4, F.lit(["11/2024", "x"])[(F.col("id") % 2).cast("int")]).alias("half"),
+        F.when(F.col("id") < 2, "11/2024").when(F.col("id") < 4, "x").alias("half"),
     )
     found = date_columns.detect_date_columns(table, "id")
     by_name = {row[0]: row[1:] for row in rows_of(found)}
@@ -54,7 +54,8 @@ def test_date_samples_have_the_exact_size_whatever_the_partitioning(spark):
 
 def test_a_table_without_text_columns_has_no_written_dates(spark):
     assert rows_of(date_columns.date_match_rates(spark.range(3))) == [("id", 3, 0, 0.0, False)]
-    assert rows_of(date_columns.detect_date_columns(spark.range(3), "id")) == [("id", 3, 0.0, False)]
+    sampled = date_columns.detect_date_columns(spark.range(3), "id")
+    assert rows_of(sampled) == [("id", 3, 0.0, False)]
 
 
 def test_columns_are_grouped_by_declared_type(spark):
@@ -78,8 +79,8 @@ def test_distinct_estimates_are_within_five_percent(spark, data_dir, tables):
 
 def test_distinct_estimates_of_many_values_and_of_none(spark):
     table = spark.range(300_000).selectExpr("'train' AS split", "id", "string(null) AS text")
-    estimates = profile.approx_distinct_counts(table, ["id", "text"], "text").where("split = '(all)'")
-    by_measure = dict(rows_of(estimates.drop("split")))
+    estimates = profile.approx_distinct_counts(table, ["id", "text"], "text")
+    by_measure = dict(rows_of(estimates.where("split = '(all)'").drop("split")))
     assert by_measure == {"id": pytest.approx(300_000, rel=0.05), "text": 0, "words": 0}
 
 

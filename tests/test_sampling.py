@@ -46,7 +46,7 @@ def medium_points(spark, medium_dir):
 
 def test_folds_are_balanced_within_each_class(spark, data_dir, training_rows):
     folds = rows_of(features.stratified_folds(spark, data_dir))
-    assert sorted(row[:2] for row in folds) == [(i, row[0]) for i, row in sorted(training_rows.items())]
+    assert_same_rows([row[:2] for row in folds], [(i, row[0]) for i, row in training_rows.items()])
     sizes = Counter(row[1:] for row in folds)
     for label in brute_force.CLASSES:
         assert np.ptp([sizes[label, fold] for fold in range(5)]) <= 1
@@ -72,7 +72,7 @@ def test_neighbours_match_comparing_all_pairs(spark, data_dir, training_rows, qu
         assert similarity == pytest.approx(rows[row_id][1] @ rows[neighbour][1], abs=1e-12)
         found[row_id][neighbour] = similarity
     for row_id, (label, vector) in rows.items():
-        others = [vector @ v for other, (name, v) in rows.items() if name == label and other != row_id]
+        others = [vector @ v for i, (name, v) in rows.items() if name == label and i != row_id]
         assert list(found[row_id].values()) == pytest.approx(sorted(others, reverse=True)[:5])
 
 
@@ -94,7 +94,10 @@ def test_short_runs_still_find_near_neighbours_and_repeat(medium_points):
 @pytest.mark.parametrize("search", [neighbours.exact_neighbours, neighbours.approx_neighbours])
 def test_tiny_classes_and_a_flood_of_copies(spark, search):
     points = points_of(
-        spark, ("alone", [[1, 0]]), ("pair", [[1, 0], [0, 1]]), ("flood", [[0.6, 0.8]] + [[1, 0]] * 3_000)
+        spark,
+        ("alone", [[1, 0]]),
+        ("pair", [[1, 0], [0, 1]]),
+        ("flood", [[0.6, 0.8]] + [[1, 0]] * 3_000),
     )
     found = search(points).cache()
     assert found.where("row_id = neighbour_row_id").isEmpty()
@@ -108,7 +111,7 @@ def test_tiny_classes_and_a_flood_of_copies(spark, search):
 
 def test_oversampling_fills_classes_with_points_between_neighbours(spark, data_dir, training_rows):
     points = features.smote_oversample(spark, data_dir).collect()
-    nearest = set(rows_of(features.smote_neighbours(spark, data_dir).select("row_id", "similarity")))
+    nearest = rows_of(features.smote_neighbours(spark, data_dir).select("row_id", "similarity"))
     before = Counter(label for label, _ in training_rows.values())
     assert Counter(point.label for point in points) == dict.fromkeys(before, max(before.values()))
     assert sorted(p.base_row_id for p in points if not p.is_synthetic) == sorted(training_rows)

@@ -117,4 +117,5 @@ def test_streamed_metrics_survive_a_crash(spark, data_dir, tmp_path, run_with_a_
     run_with_a_crash(
         "class_scores", SCORE_SCHEMA, scores, lambda log: scores.track_metrics(log, 3, output)
     )
-    assert_same_rows(scores.current_metrics(spark, output), score_logs.macro_metrics(spark, data_dir))
+    batch = score_logs.macro_metrics(spark, data_dir)
+    assert_same_rows(scores.current_metrics(spark, output), batch)

@@ -1,4 +1,4 @@
-"""Cleaning, slang, segmentation and stopwords. All addresses and links are made up for the tests."""
+"""Cleaning, slang, segmentation and stopwords. Addresses and links are made up for the tests."""
 
 import random
 import unicodedata
@@ -118,7 +118,8 @@ def test_slang_and_cleaning_on_the_comments(spark, data_dir, tables, word_lists,
 
 @pytest.mark.parametrize("inline_limit", [0, 100])
 def test_segmentation_takes_the_longest_match_from_the_left(spark, inline_limit):
-    dictionary = lines(spark, "nội thất", "Ô  tô", "ô tô điện", "điện có", "xe", "a b c d e", "(a .")
+    entries = ["nội thất", "Ô  tô", "ô tô điện", "điện có", "xe", "a b c d e", "(a ."]
+    dictionary = lines(spark, *entries)
     cases = {
         "ô tô điện có nội thất đẹp": "ô_tô_điện có nội_thất đẹp",
         "Ô TÔ điện, điện có": "Ô_TÔ điện, điện_có",

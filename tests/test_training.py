@@ -111,7 +111,8 @@ def test_listed_weights_minimise_each_penalised_objective(spark, data_dir, table
 
 def test_cross_validation_predicts_every_row_from_its_own_fold(spark, medium_dir):
     result = training.cross_validate(spark, medium_dir)
-    assert_same_rows(result.select(result.columns[:3]), features.stratified_folds(spark, medium_dir))
+    folds = features.stratified_folds(spark, medium_dir)
+    assert_same_rows(result.select(folds.columns), folds)
     rows = result.collect()
     scores = [f1_of(row for row in rows if row.fold == fold) for fold in range(5)]
     assert [row.fold_f1 for row in rows] == pytest.approx([scores[row.fold] for row in rows])
@@ -147,9 +148,10 @@ def test_every_family_is_cross_validated(experiment, tmp_path, parameters):
     assert stored["fold_scores"].count() == 2
 
 
-@pytest.mark.parametrize("parameters", [QUICK[0], QUICK[3]], ids=lambda parameters: parameters.family)
+@pytest.mark.parametrize("parameters", [QUICK[0], QUICK[3]], ids=["logistic", "boosted"])
 def test_neither_other_splits_nor_storage_change_a_fit(experiment, tmp_path, parameters):
-    only_train = replace(experiment, corpus=experiment.corpus.where("split = 'train'").repartition(3))
+    reshuffled = experiment.corpus.where("split = 'train'").repartition(3)
+    only_train = replace(experiment, corpus=reshuffled)
     first = train.train(experiment, parameters, str(tmp_path / "a")).classifier
     second = train.train(only_train, parameters, str(tmp_path / "b")).classifier
     assert second.score is None
@@ -191,4 +193,5 @@ def test_a_search_saves_its_best_trial(spark, medium_dir, tmp_path, base, space,
     assert saved.parameters == spaces.apply_trial(base, trials[best.trial_no])
     assert saved.score == best.score
     sizes = dict(rows_of(stored["summary"].select("split", "row_count")))
-    assert sizes["(all)"] == sizes["val"] + sizes["test"] == experiment.labelled("val", "test").count()
+    held_out = experiment.labelled("val", "test").count()
+    assert sizes["(all)"] == sizes["val"] + sizes["test"] == held_out

@@ -50,7 +50,8 @@ def run_mine_compounds(spark: SparkSession, args: Arguments) -> Tables:
 def run_preprocess(spark: SparkSession, args: Arguments) -> Tables:
     """Clean, segment and strip stopwords from raw comments, and write Parquet splits."""
     comments, steps = _comments(spark, args), _preprocessor(spark, args)
-    return {"processed": preprocess.preprocess_table(comments, steps, args.output, args.text_column)}
+    processed = preprocess.preprocess_table(comments, steps, args.output, args.text_column)
+    return {"processed": processed}
 
 
 def run_preprocess_deliveries(spark: SparkSession, args: Arguments) -> Tables:
@@ -86,7 +87,8 @@ def run_train(spark: SparkSession, args: Arguments) -> Tables:
 def run_cross_validate(spark: SparkSession, args: Arguments) -> Tables:
     """Estimate a model's macro F1 over stratified folds of the training split."""
     fold_count = _config(args).get("folds", 5)
-    return train.cross_validate(_experiment(spark, args), _parameters(args), args.output, fold_count)
+    experiment, parameters = _experiment(spark, args), _parameters(args)
+    return train.cross_validate(experiment, parameters, args.output, fold_count)
 
 
 def run_tune(spark: SparkSession, args: Arguments) -> Tables:
@@ -125,7 +127,8 @@ def run_score(spark: SparkSession, args: Arguments) -> Tables:
     """Label a table of requests, each with the model that it names."""
     requests = spread(spark.read.parquet(*args.input))
     scored = classify.score_requests(requests, _preprocessor(spark, args), _models(spark, args))
-    return {"results": store(scored.select(*classify.REQUEST_RESULT_COLUMNS), args.output, "results")}
+    results = scored.select(*classify.REQUEST_RESULT_COLUMNS)
+    return {"results": store(results, args.output, "results")}
 
 
 def run_score_stream(spark: SparkSession, args: Arguments) -> Tables:
@@ -145,7 +148,7 @@ OPTIONS = {
     "output": {"required": True, "help": "the folder for this job's tables"},
     "text-column": {"default": "comment", "help": "default: %(default)s"},
     "id-column": {"default": "row_id", "help": "a unique id, made up if absent (%(default)s)"},
-    "slang": {"help": "slang rules: a text file, or a Parquet table of lines"},
+    "slang": {"help": "slang rules: a .txt file, or a Parquet table of lines"},
     "compounds": {"help": "the compound dictionary, likewise"},
     "stopwords": {"help": "the stopword list, likewise"},
     "features": {"required": True, "help": "the output folder of 'vectorize'"},
@@ -189,6 +192,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for option in ("input", "output", *options):
             command.add_argument(f"--{option}", **OPTIONS[option])
     args = parser.parse_args(argv)
+    if any(_lies_in(_split_and_path(entry)[1], args.output) for entry in args.input):
+        parser.error("an input lies inside the output folder, whose tables a job replaces")
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tonewheel").setLevel(logging.INFO)
@@ -204,10 +209,19 @@ def _pairs(entries: Sequence[str]) -> dict[str, str]:
     return dict(entry.split("=", 1) for entry in entries)
 
 
+def _split_and_path(entry: str) -> tuple[str | None, str]:
+    """Tell ``SPLIT=PATH`` from a plain path, which may hold ``=`` in a partition's name."""
+    name, is_named, path = entry.partition("=")
+    return (name, path) if is_named and name.isidentifier() else (None, entry)
+
+
+def _lies_in(path: str, folder: str) -> bool:
+    return Path(path).absolute().is_relative_to(Path(folder).absolute())
+
+
 def _comments(spark: SparkSession, args: Arguments) -> DataFrame:
     """Read the input with normalised column names, and with row ids if the job needs them."""
-    name, is_named, _ = args.input[0].partition("=")
-    if is_named and name.isidentifier():
+    if _split_and_path(args.input[0])[0]:
         splits = {split: read_csv(spark, path) for split, path in _pairs(args.input).items()}
         table = columns.stack_splits({s: columns.normalize_column_names(splits[s]) for s in splits})
     else:
@@ -220,7 +234,7 @@ def _comments(spark: SparkSession, args: Arguments) -> DataFrame:
 def _lines(spark: SparkSession, path: str | None) -> DataFrame:
     if not path:
         raise SystemExit("raw text needs the word lists --slang, --compounds and --stopwords")
-    return word_lists.read_lines(spark, path) if path.endswith(".txt") else spark.read.parquet(path)
+    return word_lists.read_lines(spark, path)
 
 
 def _preprocessor(spark: SparkSession, args: Arguments) -> Preprocessor:

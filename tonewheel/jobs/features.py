@@ -40,8 +40,10 @@ def vectorize(
         log.info("fitted %d terms on %d rows", vectorizer.width, vectorizer.training_rows)
         return save_vectorizer(spark, vectorizer, output)
 
-    steps = [fit_and_save, lambda: save_classes(spark, classes or labels.fit_classes(train), output)]
-    return concurrently(spark, steps)[0]
+    def save_labels() -> DataFrame:
+        return save_classes(spark, classes or labels.fit_classes(train), output)
+
+    return concurrently(spark, [fit_and_save, save_labels])[0]
 
 
 def export_dense(

@@ -146,7 +146,8 @@ def cross_validate(
     )
     columns = (experiment.id_column, "label", "fold", "predicted_label")
     predictions = store(reduce(DataFrame.union, held_out).select(*columns), output, "predictions")
-    scores = metrics.macro_metrics(metrics.confusion_counts(predictions, ["fold"]), ["fold"]).select(
+    counts = metrics.confusion_counts(predictions, ["fold"])
+    scores = metrics.macro_metrics(counts, ["fold"]).select(
         "fold",
         F.col("macro_f1").alias("fold_f1"),
         F.avg("macro_f1").over(Window.partitionBy()).alias("mean_f1"),

@@ -121,7 +121,7 @@ def backpropagate(
 ) -> tuple[np.ndarray, list[np.ndarray]]:
     """Backpropagate a mini-batch; return its terms and the gradients of the network's arrays."""
     terms, columns = np.unique(inputs.indices, return_inverse=True)
-    weights = [network.weights[0][terms], *network.weights[1:]]
+    weights = [network.weights[0].take(terms, axis=0), *network.weights[1:]]
     signals = [SparseRows(inputs.offsets, columns, inputs.values, len(terms)).to_dense(np.float32)]
     gates = []
     for layer, biases, dropped in zip(weights[:-1], network.biases, dropout):
@@ -138,23 +138,35 @@ def backpropagate(
 
 
 class _Adam:
-    """Adam with decoupled weight decay, on a private copy of a network's arrays."""
+    """Adam with decoupled weight decay, on a private copy of a network's arrays.
+
+    The first layer holds nearly all weights and is touched sparsely, so it goes without momentum
+    and keeps one mean square per term instead of one per weight.
+    """
 
     def __init__(self, arrays: list[np.ndarray], rate: float, weight_decay: float):
         self.arrays = [array.copy() for array in arrays]
-        self._means = [np.zeros_like(array) for array in arrays]
-        self._squares = [np.zeros_like(array) for array in arrays]
+        self._term_squares = np.zeros(len(arrays[0]), np.float32)
+        self._moments = [(np.zeros_like(array), np.zeros_like(array)) for array in arrays[1:]]
         self._rate, self._kept, self._steps = rate, 1 - rate * weight_decay, 0
 
     def step(self, terms: np.ndarray, gradients: list[np.ndarray]) -> None:
         self._steps += 1
-        size = self._rate * math.sqrt(1 - SQUARE_DECAY**self._steps) / (1 - MEAN_DECAY**self._steps)
-        for number, gradient in enumerate(gradients):
-            rows = terms if number == 0 else slice(None)
-            array, means, squares = self.arrays[number], self._means[number], self._squares[number]
-            means[rows] = mean = MEAN_DECAY * means[rows] + (1 - MEAN_DECAY) * gradient
-            squares[rows] = square = SQUARE_DECAY * squares[rows] + (1 - SQUARE_DECAY) * gradient**2
-            array[rows] = self._kept * array[rows] - size * mean / (np.sqrt(square) + EPSILON)
+        size = self._rate * math.sqrt(1 - SQUARE_DECAY**self._steps)
+        first, *later = self.arrays
+
+        by_term = gradients[0]
+        squares = np.einsum("ij,ij->i", by_term, by_term) / by_term.shape[1]
+        squares = SQUARE_DECAY * self._term_squares[terms] + (1 - SQUARE_DECAY) * squares
+        self._term_squares[terms] = squares
+        strides = size / (np.sqrt(squares) + EPSILON)
+        first[terms] = self._kept * first.take(terms, axis=0) - strides[:, None] * by_term
+
+        size /= 1 - MEAN_DECAY**self._steps
+        for array, (mean, square), gradient in zip(later, self._moments, gradients[1:]):
+            mean += (1 - MEAN_DECAY) * (gradient - mean)
+            square += (1 - SQUARE_DECAY) * (gradient**2 - square)
+            array[:] = self._kept * array - size * mean / (np.sqrt(square) + EPSILON)
 
 
 def _measure(blocks: Blocks, network: Network, held_out: int) -> list[float]:

@@ -106,7 +106,7 @@ def predict_with_each(
 def score_requests(
     requests: DataFrame, preprocessor: Preprocessor, classifiers: Mapping[str, Classifier]
 ) -> DataFrame:
-    """Label each raw ``request_text`` with the classifier that its ``model_name`` names in any case.
+    """Label each raw ``request_text`` with the classifier of its ``model_name``, in any case.
 
     Adds ``model_key``, ``status``, ``predicted_label`` and a ``preview`` of the text. A bad request
     gets the status ``no_model``, ``blank_text`` or ``model_not_found`` and no label.
@@ -135,10 +135,13 @@ def score_requests(
 
     labels = [label_from(*entry) for entry in by_key.items()]
     label = F.coalesce(*labels, F.lit(None).cast("string"))
-    return preprocessor.transform(checked, "_text").withColumn("predicted_label", label).drop("_text")
+    processed = preprocessor.transform(checked, "_text")
+    return processed.withColumn("predicted_label", label).drop("_text")
 
 
-def sentiment_summary(predictions: DataFrame, classes: Sequence[str], by: Sequence[str]) -> DataFrame:
+def sentiment_summary(
+    predictions: DataFrame, classes: Sequence[str], by: Sequence[str]
+) -> DataFrame:
     """Count each group's comments, in all and per predicted class, with their mean confidence."""
     return predictions.groupBy(*by).agg(
         F.count("*").alias("comment_count"),

@@ -21,7 +21,8 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], by: Sequence[str]
     ``order`` must leave no ties.
     """
     row = F.col("_row")
-    pinned = materialize(df.orderBy(*by, *order).withColumn("_row", F.monotonically_increasing_id()))
+    ordered = df.orderBy(*by, *order)
+    pinned = materialize(ordered.withColumn("_row", F.monotonically_increasing_id()))
     part = F.struct(F.shiftright(row, PARTITION_SHIFT).alias("_partition"), *by)
     rows = pinned.withColumn("_part", part)
     parts = Window.partitionBy(*(F.col("_part")[name] for name in by)).orderBy("_part._partition")

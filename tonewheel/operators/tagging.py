@@ -65,7 +65,8 @@ class GapTagger:
         for kind, (start, length) in enumerate(CONTEXTS):
             unknown = self.weights.get(str(kind), 0.0)
             runs = map(" ".join, zip(*(padded[start + step :] for step in range(length))))
-            odds = [so_far + self.weights.get(f"{kind} {run}", unknown) for so_far, run in zip(odds, runs)]
+            weights = (self.weights.get(f"{kind} {run}", unknown) for run in runs)
+            odds = [so_far + weight for so_far, weight in zip(odds, weights)]
         for end in range(MAX_SYLLABLES, len(odds) + 1):
             if (weakest := min(odds[end - MAX_SYLLABLES : end])) > 0:
                 odds[odds.index(weakest, end - MAX_SYLLABLES)] = 0
@@ -79,12 +80,15 @@ def fit_tagger(segmented: DataFrame, column: str, min_count: int = 2) -> GapTagg
     Contexts seen fewer than ``min_count`` times are pooled, and stand in for unseen ones. That is
     how two syllables that never met can still be found to form a word.
     """
-    padded = F.concat(F.array(F.lit("")), _syllables(F.col(column)), F.array(F.lit("")))
-    gaps = segmented.select(padded.alias("padded"), column).select(
-        "padded", F.posexplode(_joins(F.col(column))).alias("gap", "joined")
-    )
+    text, edge = F.col(column), F.array(F.lit(""))
+    around = ["before", "left", "right", "after"]
+    gap_count = F.size("joined")
+    shifted = (F.slice("padded", n, gap_count).alias(name) for n, name in enumerate(around, 1))
+    gaps = segmented.select(
+        F.concat(edge, _syllables(text), edge).alias("padded"), _joins(text).alias("joined")
+    ).select(F.inline(F.arrays_zip("joined", *shifted)))
     contexts = [
-        F.concat_ws(" ", F.lit(str(kind)), F.slice("padded", F.col("gap") + start + 1, length))
+        F.concat_ws(" ", F.lit(str(kind)), *around[start : start + length])
         for kind, (start, length) in enumerate(CONTEXTS)
     ]
     kind = F.substring_index("context", " ", 1)

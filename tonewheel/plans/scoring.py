@@ -18,7 +18,7 @@ def predict_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every segmented comment the class probabilities of the logistic model and the network."""
+    """Give every segmented comment the probabilities of the logistic model and the network."""
     predicted = classify.predict_with_each(
         inputs.segmented_comments(spark, data_dir),
         "comment",

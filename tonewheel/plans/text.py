@@ -61,7 +61,7 @@ def segment_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_words_learned(
     spark: SparkSession, data_dir: str, load_tagger: Callable[[], tagging.Tagger] | None = None
 ) -> DataFrame:
-    """Segment the cleaned comments with your tagger, or else one learned from the training split."""
+    """Segment the cleaned comments with your tagger, or one learned from the training split."""
     cleaned = inputs.cleaner(spark, data_dir).transform(_texts(spark, data_dir, "split"), "text")
     if load_tagger is None:
         cleaned = store(cleaned, new_folder(spark, "tagging"), "cleaned")
@@ -74,7 +74,7 @@ def segment_words_learned(
 
 
 def compare_segmenters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the dictionary and a tagger learned from the training split on held-out segmented text."""
+    """Score the dictionary and a learned tagger against the words of held-out segmented text."""
     corpus = inputs.segmented_comments(spark, data_dir)
     tagger = tagging.fit_tagger(corpus.where("split = 'train'"), "comment")
 

@@ -15,7 +15,9 @@ MAX_SYLLABLES = 4
 
 
 def read_lines(spark: SparkSession, path: str, list_name: str = "main") -> DataFrame:
-    """Read one UTF-8 text file as a table of lines. A missing file is an error."""
+    """Read one UTF-8 ``.txt`` file, or else a Parquet table of lines. A missing one is an error."""
+    if not path.lower().endswith(".txt"):
+        return spark.read.parquet(path)
     content = F.regexp_replace("value", r"\A\ufeff", "")
     lines = spark.read.text(path, wholetext=True).select(
         F.posexplode(F.split(content, r"\r\n|\r|\n"))

@@ -10,7 +10,9 @@ from tonewheel.sources.tables import store
 REQUEST_SCHEMA = (
     "request_id bigint, submitted_at timestamp_ntz, model_name string, request_text string"
 )
-SCORE_SCHEMA = "score_id bigint, run_name string, comment_id bigint, label int, scores array<double>"
+SCORE_SCHEMA = (
+    "score_id bigint, run_name string, comment_id bigint, label int, scores array<double>"
+)
 
 
 def read_arrivals(

@@ -70,7 +70,7 @@ class RequestScorer:
         """Score and store the requests that are not stored yet; return the batch's periods.
 
         A redelivery equals the first delivery, so there is never a row to update. Each attempt
-        writes to a folder of its own, and a repeated or half-written batch adds just what is missing.
+        writes to a folder of its own, and a repeated or half-written batch adds what is missing.
         """
         spans = self._with_period(batch, "submitted_at").groupBy("period")
         extents = spans.agg(F.min("request_id"), F.max("request_id")).collect()
@@ -100,7 +100,7 @@ class RequestScorer:
 
     def _with_period(self, df: DataFrame, column: str = "submitted_on") -> DataFrame:
         start = F.date_trunc(self.period, F.col(column).cast("date"))
-        return df.withColumn("period", F.coalesce(F.date_format(start, "yyyy-MM-dd"), F.lit("none")))
+        return df.withColumn("period", F.nvl(F.date_format(start, "yyyy-MM-dd"), F.lit("undated")))
 
     def _results_in(self, spark: SparkSession, periods: list[str]) -> DataFrame:
         folders = "period={" + ",".join(periods) + "}"
