@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import brute_force
+from tests.helpers import setting
 from tests.odd_rows import ODD_ROWS
 
 
@@ -64,6 +65,5 @@ def release(tables) -> brute_force.Release:
 @pytest.fixture
 def uncoalesced(spark):
     """Keep small shuffles in many partitions, as large ones would be."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        yield

@@ -1,10 +1,14 @@
-"""Comparing results and reading plans."""
+"""Building small inputs, comparing results and reading plans."""
 
 import math
 from collections.abc import Iterable
+from contextlib import contextmanager
 
+import numpy as np
 from pyspark.sql import DataFrame
 
+from tonewheel.learning.sparse import SparseRows
+
 
 def rows_of(df: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in df.toArrow().columns)))
@@ -33,6 +37,15 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def setting(spark, key: str, value):
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def lines(spark, *texts: str) -> DataFrame:
     rows = [(number, "main", text) for number, text in enumerate(texts)]
     return spark.createDataFrame(rows, "line_no bigint, list_name string, line_text string")
@@ -42,5 +55,10 @@ def texts(spark, values: Iterable[str | None]) -> DataFrame:
     return spark.createDataFrame(list(enumerate(values)), "id bigint, text string").coalesce(2)
 
 
+def as_sparse(dense: np.ndarray) -> SparseRows:
+    rows, columns = np.nonzero(dense)
+    return SparseRows.from_entries(rows, columns, dense[rows, columns], *dense.shape)
+
+
 def in_order(df: DataFrame, column: str = "text") -> list:
     return [value for _, value in sorted(rows_of(df.select("id", column)))]

@@ -12,10 +12,9 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, in_order, plan_of, rows_of, texts
+from tests.helpers import as_sparse, assert_same_rows, in_order, plan_of, rows_of, texts
 from tonewheel.jobs import features
 from tonewheel.learning import sparse
-from tonewheel.learning.sparse import SparseRows
 from tonewheel.operators import labels, ngrams, tfidf
 from tonewheel.operators.ngrams import Grams
 from tonewheel.operators.tfidf import TfidfSettings
@@ -147,11 +146,6 @@ def test_classes_reload_and_strict_encoding_refuses_unseen_labels(spark, tmp_pat
         rows_of(labels.encode(train.replace("b", "b "), classes, strict=True))
 
 
-def as_sparse(dense):
-    rows, columns = np.nonzero(dense)
-    return SparseRows.from_entries(rows, columns, dense[rows, columns], *dense.shape)
-
-
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)
 @given(
     *2 * [arrays(float, st.tuples(st.integers(0, 6), st.just(5)), elements=st.integers(-1, 2))],

@@ -8,7 +8,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
 
 from tests.brute_force import softmax
-from tests.test_features import as_sparse
+from tests.helpers import as_sparse, setting
 from tonewheel.learning import blocks as blocks_module
 from tonewheel.learning import kernels, linear, network, spaces
 from tonewheel.learning.blocks import VALIDATION, Blocks
@@ -117,6 +117,26 @@ def test_shared_passes_give_the_models_of_separate_fits(spark, problem, blocks,
     assert np.trace(shared.confusion) / 100 == pytest.approx(held_out_accuracy)
 
 
+def test_a_pilot_fit_saves_full_passes_and_leads_to_the_same_model(spark, monkeypatch):
+    matrix, labels = noisy_problem(40_000, seed=5)
+    matrix = matrix.cumsum(axis=1)
+    sum_losses, pass_sizes = linear._sum_losses, []
+
+    def counted(rows, *rest):
+        pass_sizes.append(rows.row_count)
+        return sum_losses(rows, *rest)
+
+    monkeypatch.setattr(linear, "_sum_losses", counted)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 300):
+        with packed(spark, matrix, labels) as rows:
+            ((direct,),) = fit_all(rows, [Logistic()])
+            direct_passes = len(pass_sizes)
+            monkeypatch.setattr(linear, "PILOT_ROWS_PER_PARTITION", 10)
+            ((piloted,),) = fit_all(rows, [Logistic()])
+    assert 0 < pass_sizes[direct_passes:].count(40_000) < direct_passes
+    assert np.abs(piloted.model.scores(matrix) - direct.model.scores(matrix)).mean() < 0.002
+
+
 def test_gamma_rules(problem, blocks):
     assert kernels.resolve_gamma(blocks, "scale") == pytest.approx(1 / (12 * problem[0].var()))
     assert kernels.resolve_gamma(blocks, "auto") == 1 / 12

@@ -25,6 +25,12 @@ def test_macro_metrics_by_hand(counts):
     assert_same_rows(metrics.macro_metrics(counts), [(6, 1 / 2, 1 / 3, 7 / 18, 5 / 14)])
 
 
+def test_one_hot_truths_and_probabilities_count_as_their_class(spark):
+    rows = [([0, 1], [0.5, 0.5]), ([0, 1], [0.1, 0.9]), ([0, 1], [0.4, 0.6])]
+    pairs = spark.createDataFrame(rows, ["label", "predicted_label"])
+    assert_same_rows(metrics.confusion_counts(pairs), [(1, 0, 1), (1, 1, 2)])
+
+
 def test_report_by_hand(counts):
     expected = [
         ("a", 1 / 2, 1 / 2, 1 / 2, 2),

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, setting
 from tonewheel.operators.classify import REQUEST_RESULT_COLUMNS
 from tonewheel.plans import files, inputs, score_logs, streams
 from tonewheel.sources.deliveries import DELIVERY_SCHEMA
@@ -64,11 +64,10 @@ def test_replayed_requests(spark, data_dir, answers, daily_counts):
 
 
 def test_days_are_utc_in_any_session_time_zone(spark, data_dir, daily_counts):
-    spark.conf.set("spark.sql.session.timeZone", "Asia/Ho_Chi_Minh")
-    try:
+    with setting(spark, "spark.sql.session.timeZone", "Asia/Ho_Chi_Minh"):
         assert_same_rows(streams.stream_daily_sentiment(spark, data_dir), daily_counts)
-    finally:
-        spark.conf.unset("spark.sql.session.timeZone")
+        with setting(spark, "spark.sql.parquet.inferTimestampNTZ.enabled", False):
+            assert_same_rows(streams.stream_daily_sentiment(spark, data_dir), daily_counts)
 
 
 def test_appending_survives_a_crash(spark, data_dir, tmp_path, answers, run_with_a_crash):

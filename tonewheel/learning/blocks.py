@@ -8,6 +8,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import islice
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -124,6 +125,17 @@ class Blocks:
             validation=self.validation and self.validation.map(change, width),
         )
 
+    def thinned(self, factor: int) -> "Blocks":
+        """Return every ``factor``-th block of each partition: a random share of the rows."""
+
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return map(_encode, islice(_decode(batches), 0, None, factor))
+
+        share = replace(self, table=self.table.mapInArrow(keep, PACKED_SCHEMA), validation=None)
+        share = share.checkpoint()
+        (row_count,) = share.total(lambda block, _: [np.array(len(block.labels))])
+        return replace(share, row_count=int(row_count))
+
     def with_validation_rows(self) -> "Blocks":
         """Return the training and the validation blocks as one set."""
         if not self.validation:

@@ -16,12 +16,16 @@ import numpy as np
 from tonewheel.learning.blocks import Block, Blocks
 from tonewheel.learning.models import Network, PairVoting, class_pairs
 from tonewheel.learning.parameters import Logistic, Svm
-from tonewheel.learning.quasi_newton import minimise
+from tonewheel.learning.quasi_newton import Estimate, minimise
 
 WEIGHTS_PER_PASS = 6_000_000
 # The hinge's corner is rounded over this width of margin, which gives it a gradient.
 HINGE_SMOOTHING = 0.05
 TYPICAL_CURVATURE = 0.15
+# A pilot fit pays off once its share of the rows fills the partitions and settles the weights.
+PILOT_FACTOR = 16
+PILOT_ROWS_PER_PARTITION = 10_000
+PILOT_ROWS_PER_FEATURE = 100
 
 
 class Problem(NamedTuple):
@@ -39,6 +43,7 @@ class Moments(NamedTuple):
     mean_squares: np.ndarray
 
 
+Estimates = dict[Problem, Estimate]
 # Takes labels, margins shaped (output, row, problem) and class pairs; gives losses and slopes.
 Loss = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -95,7 +100,7 @@ def _transposed_times(matrix, dense: np.ndarray) -> np.ndarray:
 
 def _solve_along_paths(
     blocks: Blocks, problems: Sequence[Problem], loss: Loss, outputs: int
-) -> dict[Problem, np.ndarray]:
+) -> Estimates:
     """Return each problem's weights: a row per output, whose last element is the intercept.
 
     Of problems that differ only in ``c``, the lowest and highest are solved first. The others
@@ -106,54 +111,67 @@ def _solve_along_paths(
     for problem in sorted(dict.fromkeys(problems), key=lambda problem: problem.parameters.c):
         paths[problem._replace(parameters=replace(problem.parameters, c=1.0))].append(problem)
 
-    origin = np.zeros((outputs, blocks.width + 1), np.float32)
+    origin = Estimate(np.zeros(outputs * (blocks.width + 1), np.float32))
     ends = {problem: origin for path in paths.values() for problem in (path[0], path[-1])}
-    solved = _solve(blocks, ends, loss, moments)
+    solved = _solve_after_pilot(blocks, ends, loss, moments, blocks.row_count)
     between = {}
     for low, *inner, high in (path for path in paths.values() if len(path) > 2):
         for problem in inner:
             share = np.interp(problem.parameters.c, [low.parameters.c, high.parameters.c], [0, 1])
-            between[problem] = solved[low] + np.float32(share) * (solved[high] - solved[low])
-    solved |= _solve(blocks, between, loss, moments)
-    return {problem: _uncentred(weights, moments.means) for problem, weights in solved.items()}
+            point = solved[low].point + np.float32(share) * (solved[high].point - solved[low].point)
+            between[problem] = Estimate(point)
+    solved |= _solve(blocks, between, loss, moments, blocks.row_count)
+    return {p: _uncentred(solved[p].point.reshape(outputs, -1), moments.means) for p in problems}
+
+
+def _solve_after_pilot(
+    blocks: Blocks, starts: Estimates, loss: Loss, moments: Moments, all_rows: int
+) -> Estimates:
+    """Solve a large problem from the solution for a share of its rows, so it needs few passes."""
+    needed = PILOT_ROWS_PER_PARTITION * blocks.partitions, PILOT_ROWS_PER_FEATURE * blocks.width
+    if blocks.row_count >= PILOT_FACTOR * max(needed):
+        with blocks.thinned(PILOT_FACTOR) as pilot:
+            if 2 * pilot.row_count < blocks.row_count:
+                starts = _solve_after_pilot(pilot, starts, loss, moments, all_rows)
+    return _solve(blocks, starts, loss, moments, all_rows)
 
 
 def _solve(
-    blocks: Blocks, starts: dict[Problem, np.ndarray], loss: Loss, moments: Moments
-) -> dict[Problem, np.ndarray]:
+    blocks: Blocks, starts: Estimates, loss: Loss, moments: Moments, all_rows: int
+) -> Estimates:
     """Run one minimiser per problem, answering as many as fit in memory with each Spark job."""
     means = moments.means.astype(np.float32)
-    spread = blocks.row_count * np.append(np.abs(moments.mean_squares - moments.means**2), 1)
+    spread = all_rows * np.append(np.abs(moments.mean_squares - moments.means**2), 1)
     penalised = np.append(np.ones_like(means), np.float32(0))
 
     minimisers, asked, solved = {}, {}, {}
     for problem, start in starts.items():
-        settings = problem.parameters
+        settings, size = problem.parameters, len(start.point)
         scale = 1 / (1 + TYPICAL_CURVATURE * settings.c * spread)
         minimisers[problem] = minimise(
-            start.ravel(),
-            np.tile(settings.l1_share * penalised, len(start)),
-            np.tile(scale.astype(np.float32), len(start)),
+            start,
+            np.resize(settings.l1_share * penalised, size),
+            np.resize(scale.astype(np.float32), size),
             settings.tolerance,
             settings.max_iterations,
         )
-        asked[problem] = next(minimisers[problem]).reshape(start.shape)
+        asked[problem] = next(minimisers[problem])
 
     while asked:
-        size = next(iter(asked.values())).size
         batch = list(islice(asked, max(1, WEIGHTS_PER_PASS // size)))
-        points = np.stack([asked[problem] for problem in batch])
+        points = np.stack([asked[problem].reshape(-1, len(penalised)) for problem in batch])
         losses, gradients = _sum_losses(blocks, batch, _uncentred(points, means), loss)
         for problem, point, summed, gradient in zip(batch, points, losses, gradients):
-            settings = problem.parameters
+            cost = problem.parameters.c * all_rows / blocks.row_count
             gradient[:, :-1] -= gradient[:, -1:] * means
-            ridge = (1 - settings.l1_share) * penalised * point
-            value = settings.c * summed + np.sum(ridge * point, dtype=float) / 2
+            ridge = (1 - problem.parameters.l1_share) * penalised * point
+            value = cost * summed + np.sum(ridge * point, dtype=float) / 2
             try:
-                answer = (value, (np.float32(settings.c) * gradient + ridge).ravel())
-                asked[problem] = minimisers[problem].send(answer).reshape(point.shape)
+                answer = (value, (np.float32(cost) * gradient + ridge).ravel())
+                asked[problem] = minimisers[problem].send(answer)
             except StopIteration as finished:
-                solved[problem] = finished.value.reshape(point.shape)
+                is_pilot = blocks.row_count < all_rows
+                solved[problem] = finished.value if is_pilot else Estimate(finished.value.point)
                 del asked[problem]
     return solved
 

@@ -9,15 +9,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tonewheel.functions.scores import class_name, ratio
+from tonewheel.functions.scores import class_name, first_largest, ratio
 
 MEASURES = ("precision", "recall", "f1")
 
 
 def confusion_counts(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Count each pair of ``label`` and ``predicted_label`` that occurs."""
-    pairs = predictions.groupBy(*by, "label", "predicted_label")
+    """Count each pair of ``label`` and ``predicted_label`` that occurs.
+
+    Either may be an array of one-hot values or probabilities, which stands for its first largest.
+    """
+
+    def as_class(name: str) -> Column:
+        is_array = isinstance(predictions.schema[name].dataType, ArrayType)
+        return first_largest(F.col(name)).alias(name) if is_array else F.col(name)
+
+    pairs = predictions.groupBy(*by, as_class("label"), as_class("predicted_label"))
     return pairs.agg(F.count("*").alias("row_count"))
 
 
