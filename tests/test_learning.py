@@ -27,7 +27,8 @@ def frame(spark, matrix, labels, folds=0):
 
 def packed(spark, matrix, labels, folds=0, class_count=3):
     rows = frame(spark, matrix, labels, folds)
-    return Blocks.pack(rows, "features", "id", StoredVectors(matrix.shape[1]), class_count)
+    features = StoredVectors(matrix.shape[1])
+    return Blocks.pack(rows, "features", "id", features, class_count, rows["fold"])
 
 
 def noisy_problem(rows, seed):

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, in_order, plan_of, rows_of, texts
+from tests.helpers import assert_same_rows, in_order, rows_of, texts
 from tonewheel.functions.dates import is_date_text
 from tonewheel.functions.expressions import bin_of
 from tonewheel.operators import date_columns, profile, ranking, word_counts

@@ -25,7 +25,7 @@ from tonewheel.operators.preprocessing import Preprocessor
 from tonewheel.operators.profile import ALL
 from tonewheel.operators.tfidf import TfidfSettings, Vectorizer
 from tonewheel.operators.vectors import StoredVectors
-from tonewheel.runtime import concurrently, materialize
+from tonewheel.runtime import concurrently
 from tonewheel.sources import model_store
 from tonewheel.sources.tables import store, store_rows
 
@@ -66,8 +66,13 @@ class Experiment:
         """Return the rows of these splits whose label is one of the classes."""
         return labels.labelled(self.corpus.where(F.col("split").isin(*splits)), self.classes)
 
-    def blocks(self, rows: DataFrame | None = None, validate: bool = False) -> Blocks:
-        """Pack the training rows and, if asked to ``validate``, those of the split ``val``."""
+    def folds(self, fold_count: int, seed: int = 42) -> DataFrame:
+        """Return the labelled training rows, each with its stratified ``fold``."""
+        rows = self.labelled("train").select(self.id_column, self.column, "label", "label_index")
+        return stratified_folds(rows, self.id_column, fold_count, seed)
+
+    def blocks(self, folded: DataFrame | None = None, validate: bool = False) -> Blocks:
+        """Pack the training rows, plain or from :meth:`folds`, and if asked the split ``val``."""
         pack = partial(
             Blocks.pack,
             column=self.column,
@@ -75,10 +80,11 @@ class Experiment:
             features=self.vectorizer,
             class_count=len(self.classes),
         )
-        blocks = pack(self.labelled("train") if rows is None else rows)
-        if not validate:
-            return blocks
-        validation = pack(self.labelled("val").withColumn("fold", F.lit(VALIDATION)))
+        if folded is None:
+            blocks = pack(self.labelled("train"))
+        else:
+            blocks = pack(folded, fold=F.col("fold"))
+        validation = pack(self.labelled("val"), fold=VALIDATION) if validate else None
         return replace(blocks, validation=validation)
 
 
@@ -132,10 +138,7 @@ def cross_validate(
     experiment: Experiment, parameters: Parameters, output: str, fold_count: int = 5
 ) -> dict[str, DataFrame]:
     """Store each training row's held-out prediction (``predictions``) and the ``fold_scores``."""
-    rows = experiment.labelled("train").select(
-        experiment.id_column, experiment.column, "label", "label_index"
-    )
-    folded = materialize(stratified_folds(rows, experiment.id_column, fold_count))
+    folded = store(experiment.folds(fold_count), output, "folds", "fold")
     with experiment.blocks(folded, _stops_early([parameters])) as blocks:
         (fits,) = fit_all(blocks, [parameters], range(fold_count))
     held_out = (
@@ -162,10 +165,9 @@ def tune(experiment: Experiment, search: Search, output: str) -> Trained:
     """
     trials = search.trials()
     candidates = [apply_trial(search.base, trial) for trial in trials]
-    rows, folds = experiment.labelled("train"), range(search.folds or 0)
-    if folds:
-        rows = stratified_folds(rows, experiment.id_column, search.folds, search.seed)
-    with experiment.blocks(rows, validate=not folds or _stops_early(candidates)) as blocks:
+    folds = range(search.folds or 0)
+    folded = experiment.folds(search.folds, search.seed) if folds else None
+    with experiment.blocks(folded, validate=not folds or _stops_early(candidates)) as blocks:
         scores = score_candidates(blocks, candidates, folds, search.time_budget)
         best = scores.index(max(scores))
         ((fit,),) = fit_all(blocks, [candidates[best]])
@@ -176,7 +178,7 @@ def tune(experiment: Experiment, search: Search, output: str) -> Trained:
         {"trial_no": number, **trial, "score": score, "is_best": number == best}
         for number, (trial, score) in enumerate(zip(trials, scores))
     ]
-    table = store_rows(rows.sparkSession, _without_untyped(outcomes), output, "trials")
+    table = store_rows(experiment.corpus.sparkSession, _trial_table(outcomes), output, "trials")
     return trained._replace(tables=trained.tables | {"trials": table})
 
 
@@ -208,11 +210,15 @@ def _stops_early(candidates: Sequence[Parameters]) -> bool:
     return any(isinstance(candidate, FeedForward) for candidate in candidates)
 
 
-def _without_untyped(rows: list[dict]) -> pa.Table:
-    """Make a table in which a setting that no trial used is a column of null numbers."""
-    table = pa.Table.from_pylist(rows)
-    typed = [f.with_type(pa.float64()) if pa.types.is_null(f.type) else f for f in table.schema]
-    return table.cast(pa.schema(typed))
+def _trial_table(outcomes: list[dict]) -> pa.Table:
+    """Tabulate trials. A setting that mixes words and numbers, as ``gamma`` may, becomes text."""
+
+    def column(values: list) -> pa.Array:
+        if any(isinstance(value, str) for value in values):
+            return pa.array([None if value is None else str(value) for value in values])
+        return pa.array(values, pa.float64() if values.count(None) == len(values) else None)
+
+    return pa.table({name: column([row[name] for row in outcomes]) for name in outcomes[0]})
 
 
 def _predict(

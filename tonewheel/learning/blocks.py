@@ -1,7 +1,7 @@
 """Training rows packed into cached blocks, and sums over them.
 
 A fit reads its rows tens of times. Packing them once into numpy arrays, a few thousand rows to a
-DataFrame row, makes each later pass a copy of bytes.
+block, makes each later pass a copy of bytes.
 """
 
 import math
@@ -14,7 +14,7 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewheel.functions.expressions import draw
@@ -63,9 +63,15 @@ class Blocks:
 
     @classmethod
     def pack(
-        cls, rows: DataFrame, column: str, id_column: str, features: Features, class_count: int
+        cls,
+        rows: DataFrame,
+        column: str,
+        id_column: str,
+        features: Features,
+        class_count: int,
+        fold: Column | int = 0,
     ) -> "Blocks":
-        """Shuffle rows that have a ``label_index``, and perhaps a ``fold``, evenly into blocks.
+        """Shuffle rows that have a ``label_index`` evenly into blocks.
 
         Rows are placed and ordered by a hash of their id. Partitions are therefore balanced and
         mixed however the input is sorted, and a lost one is rebuilt exactly.
@@ -86,7 +92,7 @@ class Blocks:
             rows.select(
                 features.prepare(F.col(column)).alias("prepared"),
                 "label_index",
-                (F.col("fold") if "fold" in rows.columns else F.lit(0)).alias("fold"),
+                F.lit(fold).alias("fold"),
                 draw(SHUFFLE_SEED, id_column).alias("draw"),
             )
             .repartition(partitions, "draw")

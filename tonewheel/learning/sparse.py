@@ -10,9 +10,9 @@ import pyarrow.compute as pc
 NARROW_PRODUCT = 8
 GATHERED_VALUES = 200_000
 # A column is multiplied densely once it links this share of all pairs of rows.
-DENSE_PAIR_SHARE = 0.001
+DENSE_PAIR_SHARE = 0.003
 DENSE_COLUMNS = 2_048
-EXPANDED_PAIRS = 1_000_000
+EXPANDED_PAIRS = 100_000
 
 
 @dataclass(frozen=True)

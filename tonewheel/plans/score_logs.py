@@ -1,7 +1,6 @@
 """Queries that measure the runs whose class scores were logged."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tonewheel.functions.scores import SENTIMENTS
 from tonewheel.operators import curves, metrics, score_logs

@@ -1,12 +1,11 @@
 """Reading files as they arrive, and running a job on each batch of them."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tonewheel.sources.tables import store
-
 REQUEST_SCHEMA = (
     "request_id bigint, submitted_at timestamp_ntz, model_name string, request_text string"
 )
@@ -25,11 +24,10 @@ def read_arrivals(
 
 def replay(table: DataFrame, schema: str, output: str, batches: int = 3) -> DataFrame:
     """Stream a stored table in several batches, to backfill a streaming job or rehearse it."""
-    if table.rdd.getNumPartitions() < batches:
-        table = table.repartition(batches)
-    file_count = len(store(table, output, "inbox").inputFiles())
-    per_batch = max(1, file_count // batches)
-    return read_arrivals(table.sparkSession, f"{output}/inbox", schema, per_batch)
+    inbox, rows_per_file = f"{output}/inbox", max(1, math.ceil(table.count() / batches))
+    table.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
+    file_count = len(table.sparkSession.read.schema(schema).parquet(inbox).inputFiles())
+    return read_arrivals(table.sparkSession, inbox, schema, max(1, file_count // batches))
 
 
 def for_each_batch(
