@@ -65,6 +65,15 @@ def test_columns_are_grouped_by_declared_type(spark):
     assert rows_of(profile.profile_columns(table).select("distinct_count")) == [(0,)] * 5
 
 
+def test_an_empty_table_still_has_totals(spark):
+    empty = spark.createDataFrame([], "split string, label string, text string")
+    assert rows_of(profile.label_distribution(empty)) == [("total", None, None, 0)]
+    estimates = profile.approx_distinct_counts(empty, ["label"], "text")
+    assert_same_rows(estimates, [("(all)", "label", 0), ("(all)", "words", 0)])
+    sizes = word_counts.corpus_sizes(word_counts.split_word_counts(empty, "text", F.lit(False)))
+    assert rows_of(sizes) == [("(all)", 0, 0, 0, 0)]
+
+
 def test_distinct_estimates_are_within_five_percent(spark, data_dir, tables):
     estimates = rows_of(profiling.approx_distinct_counts(spark, data_dir))
     assert len(estimates) == 4 * 8

@@ -90,7 +90,7 @@ def test_a_half_written_batch_is_completed(spark, data_dir, tmp_path, answers):
     scorer = RequestScorer(*inputs.scoring_kit(spark, data_dir), str(tmp_path), period="month")
     batch = read_table(spark, data_dir, "score_requests")
     for delivered in (batch.limit(0), batch.where(F.col("request_id") % 2 == 0), batch):
-        scorer.merge(delivered)
+        scorer.merge(delivered, batch_no=0)
     assert_same_rows(scorer.results(spark).select(*REQUEST_RESULT_COLUMNS), set(answers))
 
 

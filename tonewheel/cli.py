@@ -197,7 +197,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tonewheel").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"tonewheel {args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"tonewheel {args.job}")
+    spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True).getOrCreate()
     for name, table in JOBS[args.job][0](spark, args).items():
         print(name)
         table.show(truncate=40)

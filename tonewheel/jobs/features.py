@@ -19,6 +19,8 @@ from tonewheel.sources.tables import store
 
 log = logging.getLogger(__name__)
 
+DENSE_VALUES_PER_GROUP = 1_000_000
+
 
 def vectorize(
     corpus: DataFrame,
@@ -51,7 +53,13 @@ def export_dense(
 ) -> DataFrame:
     """Store ``dense``: the rows with single-precision ``features`` arrays in place of the text."""
     dense = vector_to_array(vectorizer.features(F.col(column)), "float32")
-    return store(corpus.withColumn("features", dense).drop(column), output, "dense")
+    # Readers unpack thousands of rows at once unless the row group ends first.
+    options = {
+        "parquet.block.row.count.limit": max(1, DENSE_VALUES_PER_GROUP // vectorizer.width),
+        "parquet.enable.dictionary": False,
+    }
+    exported = corpus.withColumn("features", dense).drop(column)
+    return store(exported, output, "dense", options=options)
 
 
 def dense_checksums(exported: DataFrame, id_column: str) -> DataFrame:

@@ -22,7 +22,7 @@ from tonewheel.operators.classify import Classifier
 from tonewheel.operators.folds import stratified_folds
 from tonewheel.operators.neighbours import Points
 from tonewheel.operators.preprocessing import Preprocessor
-from tonewheel.operators.profile import ALL
+from tonewheel.operators.profile import also_overall
 from tonewheel.operators.tfidf import TfidfSettings, Vectorizer
 from tonewheel.operators.vectors import StoredVectors
 from tonewheel.runtime import concurrently
@@ -229,7 +229,7 @@ def _predict(
     predictions = store(classifier.predict(rows, experiment.column), output, "predictions")
     known = labels.labelled(predictions, classifier.classes)
     if len(splits) > 1:
-        known = known.withColumn("split", F.explode(F.array("split", F.lit(ALL))))
+        known = also_overall(known)
     counts = store(metrics.confusion_counts(known, ["split"]), output, "label_pairs")
     return {"predictions": predictions, "label_pairs": counts}
 

@@ -82,18 +82,21 @@ def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def label_distribution(df: DataFrame) -> DataFrame:
     """Count rows per split and label, per split, per label and in total, as named by ``grain``."""
-    grain = F.lit(["split_label", "split", "label", "total"])[F.grouping_id().cast("int")]
     pairs = df.groupBy("split", "label").count()
-    return (
-        pairs.cube("split", "label")
-        .agg(grain.alias("grain"), F.sum("count").alias("row_count"))
-        .select("grain", "split", "label", "row_count")
-    )
+    rows = F.zeroifnull(F.sum("count")).alias("row_count")
+    grain = F.lit(["split_label", "split", "label"])[F.grouping_id().cast("int")].alias("grain")
+    parts = pairs.groupingSets([["split", "label"], ["split"], ["label"]], "split", "label")
+    # A cube would give an empty table no total.
+    total = pairs.agg(F.lit("total").alias("grain"), rows)
+    counted = parts.agg(grain, rows).unionByName(total, allowMissingColumns=True)
+    return counted.select("grain", "split", "label", "row_count")
 
 
 def preview(df: DataFrame, id_column: str, count: int = 5) -> DataFrame:
-    """Return the rows with the lowest ids."""
-    return df.orderBy(id_column).limit(count)
+    """Return the rows with the lowest ids. Only the id column is read in full."""
+    lowest = df.select(id_column).dropna().orderBy(id_column).take(count)
+    last = F.lit(lowest[-1][0] if lowest else None)
+    return df.where(F.col(id_column) <= last).orderBy(id_column).limit(count)
 
 
 def approx_distinct_counts(df: DataFrame, columns: Sequence[str], text_column: str) -> DataFrame:
@@ -116,12 +119,21 @@ def approx_distinct_counts(df: DataFrame, columns: Sequence[str], text_column: s
     sketches = values.groupBy("split", "measure").agg(
         F.hll_sketch_agg(hashed, SKETCH_BITS).alias("sketch")
     )
-    merged = sketches.groupingSets([["split", "measure"], ["measure"]], "split", "measure").agg(
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
-        F.grouping("split").alias("overall"),
+    # Listing the overall measures keeps them in the result of an empty table.
+    overall = df.sparkSession.range(1, numPartitions=1).select(
+        F.lit(ALL).alias("split"), F.explode(F.lit([*columns, "words"])).alias("measure")
+    )
+    return (
+        also_overall(sketches)
+        .unionByName(overall, allowMissingColumns=True)
+        .groupBy("split", "measure")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("distinct_estimate"))
     )
-    split = F.when(F.col("overall") == 1, ALL).otherwise(F.col("split")).alias("split")
-    return merged.select(split, "measure", "distinct_estimate")
+
+
+def also_overall(df: DataFrame) -> DataFrame:
+    """Repeat each row under the split ``(all)``, so that grouping by split gives a total too."""
+    return df.withColumn("split", F.explode(F.array("split", F.lit(ALL))))
 
 
 def _cells(df: DataFrame, columns: Sequence[str], *carried: str) -> DataFrame:

@@ -44,8 +44,11 @@ class Features(ABC):
 
         @F.arrow_udf("bigint")
         def count_nonzeros(batch: pa.Array) -> pa.Array:
-            matrix = self.matrix(batch)
-            return pa.array(np.bincount(matrix.entry_rows[matrix.values != 0], None, len(matrix)))
+            counts = [
+                np.bincount(matrix.entry_rows[matrix.values != 0], minlength=len(matrix))
+                for matrix in self.matrices(batch)
+            ]
+            return pa.array(np.concatenate(counts))
 
         return count_nonzeros(prepared)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonewheel.functions.characters import words
-from tonewheel.operators.profile import ALL
+from tonewheel.operators.profile import ALL, also_overall
 from tonewheel.operators.ranking import top_per_group
 
 # A sketch of this size errs by less than 0.0002 of all word occurrences.
@@ -82,8 +82,12 @@ def split_word_counts(df: DataFrame, column: str, emptied: Column) -> DataFrame:
 
 def corpus_sizes(counts: DataFrame) -> DataFrame:
     """Sum :func:`split_word_counts` up to rows and words per split, and for ``(all)`` splits."""
-    scoped = counts.withColumn("split", F.explode(F.array("split", F.lit(ALL))))
     amounts = ("row_count", "emptied_count", "word_count")
+    # A row of zeros gives an empty table its total.
+    zeros = counts.sparkSession.range(1, numPartitions=1).select(
+        F.lit(ALL).alias("split"), *(F.lit(0).alias(name) for name in amounts)
+    )
+    scoped = also_overall(counts).unionByName(zeros, allowMissingColumns=True)
     per_word = scoped.groupBy("split", "word").agg(*(F.sum(name).alias(name) for name in amounts))
     return per_word.groupBy("split").agg(
         F.sum("row_count").alias("row_count"),

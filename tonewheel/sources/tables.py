@@ -38,15 +38,16 @@ def read_or_empty(spark: SparkSession, path: str, schema: str, partitions: str =
         return spark.createDataFrame([], schema).limit(0)
 
 
-def store(df: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
+def store(
+    df: DataFrame, folder: str, name: str, *partition_by: str, options: Mapping | None = None
+) -> DataFrame:
     """Write ``df`` as the table ``name`` of an output folder and return the stored table.
 
     A rerun replaces that table and leaves the rest of the folder alone.
     """
     path = f"{folder}/{name}"
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-        path, partitionBy=list(partition_by)
-    )
+    writer = df.write.mode("overwrite").partitionBy(*partition_by)
+    writer.options(partitionOverwriteMode="static", **options or {}).parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return stored.to(df.schema.toNullable()) if partition_by else stored
 

@@ -32,7 +32,7 @@ def replay(table: DataFrame, schema: str, output: str, batches: int = 3) -> Data
 
 def for_each_batch(
     stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
+    handle: Callable[[DataFrame, int], object],
     output: str,
     interval: str | None,
     mode: str = "append",

@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,6 +23,7 @@ RESULT_SCHEMA = (
     "request_id bigint, model_key string, status string, predicted_label string, preview string, "
     "submitted_on date"
 )
+DAILY_KEYS = ("submitted_on", "model_key", "predicted_label")
 DAILY_SCHEMA = "submitted_on date, model_key string, predicted_label string, request_count bigint"
 
 
@@ -50,40 +51,46 @@ class RequestScorer:
 
     def upsert(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Keep exactly one row in :meth:`results` for each ``request_id``."""
-        return for_each_batch(requests, lambda batch, _: self.merge(batch), self.output, interval)
+        return for_each_batch(requests, self.merge, self.output, interval)
 
     def count_daily(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Run :meth:`upsert` and also keep :meth:`daily_counts` current."""
+        """Run :meth:`upsert` and also keep :meth:`daily_counts` current.
 
-        def handle(batch: DataFrame, _: int) -> None:
-            counts = (
-                self._results_in(batch.sparkSession, self.merge(batch))
-                .where("status = 'ok'")
-                .groupBy("submitted_on", "model_key", "predicted_label")
-                .agg(F.count("*").alias("request_count"))
-            )
-            replace_partitions(self._with_period(counts), self.output, "daily_counts", "period")
+        A batch counts only the rows that it added, and the totals are the sums of those counts.
+        """
+
+        def handle(batch: DataFrame, batch_no: int) -> None:
+            spark, periods = batch.sparkSession, self.merge(batch, batch_no)
+            added = self._read(spark, "results", RESULT_SCHEMA, periods, f"load={batch_no}-*")
+            counts = added.where("status = 'ok'").groupBy(*DAILY_KEYS).count()
+            own = counts.toDF(*DAILY_KEYS, "request_count").withColumn("batch_no", F.lit(batch_no))
+            self._write(own, "batch_counts", "batch_no")
+
+            so_far = self._read(spark, "batch_counts", DAILY_SCHEMA, periods)
+            totals = so_far.groupBy(*DAILY_KEYS).agg(F.sum("request_count").alias("request_count"))
+            self._write(totals, "daily_counts")
 
         return for_each_batch(requests, handle, self.output, interval)
 
-    def merge(self, batch: DataFrame) -> list[str]:
+    def merge(self, batch: DataFrame, batch_no: int) -> list[str]:
         """Score and store the requests that are not stored yet; return the batch's periods.
 
         A redelivery equals the first delivery, so there is never a row to update. Each attempt
         writes to a folder of its own, and a repeated or half-written batch adds what is missing.
         """
-        spans = self._with_period(batch, "submitted_at").groupBy("period")
-        extents = spans.agg(F.min("request_id"), F.max("request_id")).collect()
+        spark, request_id = batch.sparkSession, F.col("request_id")
+        by_period = batch.groupBy(self._period_of("submitted_at"))
+        extents = by_period.agg(F.min(request_id), F.max(request_id)).collect()
         if not extents:
             return []
-        periods, lowest, highest = zip(*extents)
-        stored = self._results_in(batch.sparkSession, periods).select("request_id")
-        nearby = stored.where(F.col("request_id").between(min(lowest), max(highest)))
+        periods, lowest, highest = map(list, zip(*extents))
+        stored = self._read(spark, "results", RESULT_SCHEMA, periods).select(request_id)
+        nearby = stored.where(request_id.between(min(lowest), max(highest)))
         fresh = batch.dropDuplicates(["request_id"]).join(nearby, "request_id", "left_anti")
-        scored = self._score(fresh.repartition(core_count(batch.sparkSession)))
-        results = self._with_period(scored).withColumn("load", F.lit(uuid.uuid4().hex))
-        replace_partitions(results, self.output, "results", "period", "load")
-        return list(periods)
+        scored = self._score(fresh.repartition(core_count(spark)))
+        load = F.lit(f"{batch_no}-{uuid.uuid4().hex}")
+        self._write(scored.withColumn("load", load), "results", "load")
+        return periods
 
     def results(self, spark: SparkSession) -> DataFrame:
         """Return the labelled requests stored so far."""
@@ -98,10 +105,16 @@ class RequestScorer:
         day = F.col("submitted_at").cast("date").alias("submitted_on")
         return scored.select(*REQUEST_RESULT_COLUMNS, day)
 
-    def _with_period(self, df: DataFrame, column: str = "submitted_on") -> DataFrame:
+    def _period_of(self, column: str) -> Column:
         start = F.date_trunc(self.period, F.col(column).cast("date"))
-        return df.withColumn("period", F.nvl(F.date_format(start, "yyyy-MM-dd"), F.lit("undated")))
+        return F.coalesce(F.date_format(start, "yyyy-MM-dd"), F.lit("undated"))
+
+    def _write(self, df: DataFrame, name: str, *within_period: str) -> None:
+        dated = df.withColumn("period", self._period_of("submitted_on"))
+        replace_partitions(dated, self.output, name, "period", *within_period)
 
-    def _results_in(self, spark: SparkSession, periods: list[str]) -> DataFrame:
-        folders = "period={" + ",".join(periods) + "}"
-        return read_or_empty(spark, f"{self.output}/results", RESULT_SCHEMA, folders)
+    def _read(
+        self, spark: SparkSession, name: str, schema: str, periods: list[str], within: str = ""
+    ) -> DataFrame:
+        folders = "period={" + ",".join(periods) + "}/" + within
+        return read_or_empty(spark, f"{self.output}/{name}", schema, folders)
