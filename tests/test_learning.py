@@ -53,10 +53,11 @@ def blocks(spark, problem):
 
 
 def test_sums_merge_in_a_tree_and_survive_empty_partitions(spark, problem, monkeypatch):
-    monkeypatch.setattr(blocks_module, "MAX_PARTITION_ROWS", 1)
+    monkeypatch.setattr(blocks_module, "LARGE_PARTITION_ROWS", 1)
     monkeypatch.setattr(blocks_module, "FAN_IN", 3)
     matrix, labels = (part[:20] for part in problem)
-    many = packed(spark, matrix, labels)
+    with setting(spark, "spark.sql.shuffle.partitions", 20):
+        many = packed(spark, matrix, labels)
     assert many.partitions == 20
     np.testing.assert_allclose(linear.feature_moments(many).means, matrix.mean(axis=0), atol=1e-6)
 

@@ -14,20 +14,20 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewheel.functions.expressions import draw
 from tonewheel.learning.sparse import SparseRows
 from tonewheel.operators.vectors import Features
-from tonewheel.runtime import core_count, materialize
+from tonewheel.runtime import core_count, materialize, task_count
 
 # Holding out NO_FOLD trains on all rows. Validation rows are marked by a fold of their own.
 NO_FOLD = -1
 VALIDATION = -2
 
 MIN_PARTITION_ROWS = 1_000
-MAX_PARTITION_ROWS = 2_000_000
+LARGE_PARTITION_ROWS = 2_000_000
 FAN_IN = 16
 SHUFFLE_SEED = 7
 FRAGMENT_BYTES = 128 * 1024
@@ -77,8 +77,7 @@ class Blocks:
         mixed however the input is sorted, and a lost one is rebuilt exactly.
         """
         row_count = rows.count()
-        useful = min(core_count(rows.sparkSession), math.ceil(row_count / MIN_PARTITION_ROWS))
-        partitions = max(2, useful, math.ceil(row_count / MAX_PARTITION_ROWS))
+        partitions = _partition_count(rows.sparkSession, row_count)
 
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -192,6 +191,13 @@ class Blocks:
             broadcast.destroy()
 
 
+def _partition_count(spark: SparkSession, row_count: int) -> int:
+    """Use few partitions, as each one sends back sums of model size in every pass."""
+    one_per_core = min(core_count(spark), math.ceil(row_count / MIN_PARTITION_ROWS))
+    several_per_core = min(task_count(spark), math.ceil(row_count / LARGE_PARTITION_ROWS))
+    return max(2, one_per_core, several_per_core)
+
+
 def _packed(value: Any, partition: int | None = None) -> pa.RecordBatch:
     """Pickle a value into short rows, since the JVM keeps several buffers of the longest row."""
     data = pa.py_buffer(pickle.dumps(value, pickle.HIGHEST_PROTOCOL))

@@ -10,13 +10,13 @@ quantiles, each slice is totalled by its own task, and the slices before it are
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tonewheel.functions.expressions import bin_of, constant
 from tonewheel.operators.ranking import slice_count, slice_offsets
-from tonewheel.runtime import collect_within
+from tonewheel.runtime import collect_within, for_sketching
 
 QUANTILES_PER_CURVE = 2_000
 MAX_EDGES = 200_000
@@ -67,7 +67,7 @@ def approx_curve_areas(
     """
     scored = _one_against_rest(df, by)
     cuts = F.percentile_approx("threshold", _levels(quantiles), 10 * quantiles)
-    per_curve = scored.where("hit = 1").groupBy("curve").agg(cuts.alias("edges"))
+    per_curve = for_sketching(scored.where("hit = 1")).groupBy("curve").agg(cuts.alias("edges"))
     found = collect_within(per_curve.select(F.explode("edges")).distinct(), MAX_EDGES)
     if found is None:
         return curve_areas(df, by)
@@ -102,7 +102,7 @@ def _one_against_rest(df: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _levels(steps: int):
+def _levels(steps: int) -> Column:
     return constant([step / steps for step in range(steps + 1)], "array<double>")
 
 
@@ -115,7 +115,8 @@ def _tally(scored: DataFrame, *keys: str) -> DataFrame:
 def _exact_points(df: DataFrame, by: Sequence[str]) -> DataFrame:
     scored = _one_against_rest(df, by)
     slices = slice_count(df.sparkSession)
-    edges = scored.agg(F.percentile_approx("threshold", _levels(slices), 10 * slices)).first()[0]
+    cuts = F.percentile_approx("threshold", _levels(slices), max(slices, 1_000))
+    edges = for_sketching(scored).agg(cuts).first()[0]
     sliced = scored.withColumn("slice", -bin_of(F.col("threshold"), sorted(set(edges or ()))))
     offsets = slice_offsets(sliced, ["curve"], {"hits": F.col("hit"), "misses": 1 - F.col("hit")})
     falling = Window.partitionBy("curve", "slice").orderBy(F.desc("threshold"))

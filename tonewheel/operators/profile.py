@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from tonewheel.functions.characters import words
 from tonewheel.functions.expressions import named
 from tonewheel.operators.ranking import number_rows
+from tonewheel.runtime import for_sketching
 
 ALL = "(all)"
 DATETIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
@@ -111,9 +112,8 @@ def approx_distinct_counts(df: DataFrame, columns: Sequence[str], text_column: s
 
     measures = [measure(name, F.array(named(name).cast("string"))) for name in columns]
     measures.append(measure("words", words(F.col(text_column))))
-    values = df.select("split", F.inline(F.array(*measures))).select(
-        "split", "measure", F.explode_outer("values").alias("value")
-    )
+    listed = for_sketching(df).select("split", F.inline(F.array(*measures)))
+    values = listed.select("split", "measure", F.explode_outer("values").alias("value"))
     # Sketches skip the empty string, so they are fed hashes.
     hashed = F.when(F.col("value").isNotNull(), F.xxhash64("value"))
     sketches = values.groupBy("split", "measure").agg(

@@ -16,7 +16,7 @@ from tonewheel.learning.sparse import SparseRows
 from tonewheel.operators.ngrams import Grams, gram_counts
 from tonewheel.operators.ranking import number_rows, top_rows
 from tonewheel.operators.vectors import Features
-from tonewheel.runtime import collect_bounded, collect_within, materialize
+from tonewheel.runtime import collect_bounded, collect_within, for_sketching, materialize
 
 # A vectorizer travels to every task. Larger vocabularies stay tables and are joined.
 MAX_TERMS = 1_000_000
@@ -110,7 +110,7 @@ def fit_approx_vectorizer(
     """
     if settings.max_terms is None:
         raise ValueError("an approximate vocabulary needs max_terms")
-    row_count = train.count()
+    row_count, train = train.count(), for_sketching(train)
     summary = _frequencies(
         train, column, settings.grams, capacity=SUMMARY_GRAMS_PER_TERM * settings.max_terms
     )

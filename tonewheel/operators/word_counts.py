@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tonewheel.functions.characters import words
 from tonewheel.operators.profile import ALL, also_overall
 from tonewheel.operators.ranking import top_per_group
+from tonewheel.runtime import for_sketching
 
 # A sketch of this size errs by less than 0.0002 of all word occurrences.
 TRACKED_WORDS = 20_000
@@ -42,7 +43,7 @@ def approx_top_words(
     The tasks' sketches are merged in two steps. A sketch reports only words that stand out from
     its error; if too few do, the words are counted exactly instead.
     """
-    occurrences = df.select(F.explode(words(F.col(column))).alias("word"))
+    occurrences = for_sketching(df).select(F.explode(words(F.col(column))).alias("word"))
     size = F.lit(tracked)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), size)
     leaders = (

@@ -61,6 +61,21 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def task_count(spark: SparkSession) -> int:
+    """Return a number of tasks that keeps the cluster busy but does not grow with the data."""
+    return max(2 * core_count(spark), shuffle_width(spark))
+
+
+def over_all_cores(df: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are small but costly into partitions that Spark will not merge again."""
+    return df.repartition(task_count(df.sparkSession), *keys)
+
+
+def for_sketching(df: DataFrame) -> DataFrame:
+    """Let each task read many files, since every task leaves a large sketch to be merged."""
+    return df.coalesce(task_count(df.sparkSession))
+
+
 def collect_within(df: DataFrame, limit: int) -> pa.Table | None:
     """Return all rows of ``df`` if it has at most ``limit``, and otherwise ``None``."""
     rows = df.limit(limit + 1).toArrow()
