@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import CLASSES, class_measures, macro_measures
-from tests.helpers import assert_same_rows, plan_of, rows_of
+from tests.helpers import assert_same_rows, plan_of, rows_of, texts
 from tonewheel.jobs.evaluate import evaluate
 from tonewheel.operators import classify
 from tonewheel.plans import inputs, scoring
@@ -32,6 +32,12 @@ def test_probabilities(spark, data_dir, tables, release):
     assert_same_rows(scoring.predict_probabilities(spark, data_dir), expected)
 
 
+def test_equal_texts_get_identical_scores(spark, data_dir):
+    copies = texts(spark, ["nội_thất đẹp nhưng hơi ồn"] * 75)
+    for classifier in inputs.release(spark, data_dir).values():
+        assert classifier.predict(copies, "text").drop("id").distinct().count() == 1
+
+
 def test_requests_get_a_label_or_a_reason(spark, data_dir, tables, word_lists, release):
     expected = [release.answer(request, word_lists) for request in tables["score_requests"]]
     assert {row[2] for row in expected} == {"ok", "no_model", "blank_text", "model_not_found"}

@@ -172,7 +172,11 @@ def test_an_unfitted_classifier_is_refused(spark, experiment, tmp_path):
     "base, space, fold_count",
     [
         (Logistic(), {"c": [0.001, 5.0], "penalty": ["l2", "elasticnet"]}, 3),
-        (Svm(), {"c": [0.001, 2.0], "gamma": ["scale", "auto", 0.5], "kernel": ["linear", "rbf"]}, 3),
+        (
+            Svm(),
+            {"c": [0.001, 2.0], "gamma": ["scale", "auto", 0.5], "kernel": ["linear", "rbf"]},
+            3,
+        ),
         (Boosted(rounds=20), {"min_gain": [1e9, 0.0], "max_depth": [2, 3]}, 3),
         (
             FeedForward(max_epochs=4),

@@ -183,7 +183,7 @@ class Blocks:
         while count > FAN_IN:
             count = math.ceil(count / FAN_IN)
             grouped = sums.withColumn("merger", F.col("partition") % count)
-            grouped = grouped.repartition(count, "merger").groupBy("merger")
+            grouped = grouped.repartitionById(count, "merger").groupBy("merger")
             sums = grouped.applyInArrow(merge, PACKED_SCHEMA)
         try:
             return _add_packed(sums.toArrow())

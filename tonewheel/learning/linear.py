@@ -1,8 +1,9 @@
 """Logistic regression and linear support vector models, any number of them in the same passes.
 
 Each pass broadcasts the current weights of all unfinished problems and sums their losses and
-gradients. Features are centred but keep their scale: standardising TF-IDF features, as MLlib always
-does internally, makes the penalty so ill-conditioned that a fit takes ten times the passes.
+gradients, where MLlib would read the rows again for every candidate, fold and class pair. Features
+are centred but keep their scale: MLlib always standardises them, and with many rare terms that
+makes the penalty so ill-conditioned that a fit takes ten times the passes.
 """
 
 from collections import defaultdict
@@ -100,7 +101,7 @@ def _transposed_times(matrix, dense: np.ndarray) -> np.ndarray:
 
 def _solve_along_paths(
     blocks: Blocks, problems: Sequence[Problem], loss: Loss, outputs: int
-) -> Estimates:
+) -> dict[Problem, np.ndarray]:
     """Return each problem's weights: a row per output, whose last element is the intercept.
 
     Of problems that differ only in ``c``, the lowest and highest are solved first. The others
@@ -139,7 +140,10 @@ def _solve_after_pilot(
 def _solve(
     blocks: Blocks, starts: Estimates, loss: Loss, moments: Moments, all_rows: int
 ) -> Estimates:
-    """Run one minimiser per problem, answering as many as fit in memory with each Spark job."""
+    """Run one minimiser per problem, answering as many as fit in memory with each Spark job.
+
+    A pilot's losses are scaled up to ``all_rows``, and it hands on its estimate of the curvature.
+    """
     means = moments.means.astype(np.float32)
     spread = all_rows * np.append(np.abs(moments.mean_squares - moments.means**2), 1)
     penalised = np.append(np.ones_like(means), np.float32(0))
@@ -158,6 +162,7 @@ def _solve(
         asked[problem] = next(minimisers[problem])
 
     while asked:
+        size = len(next(iter(asked.values())))
         batch = list(islice(asked, max(1, WEIGHTS_PER_PASS // size)))
         points = np.stack([asked[problem].reshape(-1, len(penalised)) for problem in batch])
         losses, gradients = _sum_losses(blocks, batch, _uncentred(points, means), loss)

@@ -58,7 +58,8 @@ class Network(Model):
     def scores(self, matrix):
         margins = matrix @ self.weights[0] + self.biases[0]
         for weights, biases in zip(self.weights[1:], self.biases[1:]):
-            margins = np.maximum(margins, 0) @ weights + biases
+            # One product per row, so that not even the last digit depends on a row's position.
+            margins = (np.maximum(margins, 0)[:, None] @ weights)[:, 0] + biases
         return softmax(margins.astype(float))
 
     def fits(self, width, class_count):
