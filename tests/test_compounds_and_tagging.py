@@ -112,6 +112,11 @@ def test_learned_segmentation_only_joins_syllables(spark, data_dir):
     assert_same_rows(learned.select("comment_id", undone), cleaned.select("comment_id", undone))
 
 
+def test_learned_segmentation_takes_a_supplied_tagger(spark, data_dir):
+    segmented = text.segment_words_learned(spark, data_dir, lambda: lambda whole: [whole])
+    assert set(rows_of(segmented.select("word_count"))) == {(None,), (0,), (1,)}
+
+
 def test_both_segmenters_recover_held_out_words(spark, medium_dir):
     scores = rows_of(text.compare_segmenters(spark, medium_dir).select("f1"))
     assert len(scores) == 4 and min(scores) > (0.9,)

@@ -44,12 +44,29 @@ def test_requests_get_a_label_or_a_reason(spark, data_dir, tables, word_lists, r
     assert_same_rows(scoring.score_texts(spark, data_dir), expected)
 
 
+def test_a_batch_of_only_bad_requests_is_answered(spark, data_dir):
+    requests = spark.createDataFrame([("svm", " "), ("x", "xe")], ["model_name", "request_text"])
+    scored = classify.score_requests(requests, *inputs.scoring_kit(spark, data_dir))
+    expected = [("blank_text", None), ("model_not_found", None)]
+    assert_same_rows(scored.select("status", "predicted_label"), expected)
+
+
 def test_scoring_requests_crosses_into_python_once_and_never_shuffles(spark, data_dir):
     requests = read_table(spark, data_dir, "score_requests")
     plan = plan_of(classify.score_requests(requests, *inputs.scoring_kit(spark, data_dir)))
     assert "Exchange" not in plan and plan.count("EvalPython") == 1
 
 
+def test_a_release_too_large_to_ship_is_joined_with_the_same_results(spark, data_dir, monkeypatch):
+    queries = (scoring.predict_labels, scoring.predict_probabilities, scoring.score_texts)
+    shipped = [rows_of(query(spark, data_dir)) for query in queries]
+    monkeypatch.setattr("tonewheel.sources.release.MAX_TERMS", 100)
+    joined = [query(spark, data_dir) for query in queries]
+    assert "_salt" in plan_of(joined[0])
+    for result, expected in zip(joined, shipped):
+        assert_same_rows(result, expected)
+
+
 def test_sentiment_by_car(spark, data_dir, tables, word_lists, release):
     groups = defaultdict(list)
     for row in tables["car_comments"]:

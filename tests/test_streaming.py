@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, setting
 from tonewheel.operators.classify import REQUEST_RESULT_COLUMNS
 from tonewheel.plans import files, inputs, score_logs, streams
-from tonewheel.sources.deliveries import DELIVERY_SCHEMA
+from tonewheel.sources.deliveries import DELIVERY_SCHEMA, read_deliveries
 from tonewheel.sources.tables import read_table
 from tonewheel.streaming import deliveries, requests, scores
 from tonewheel.streaming.arrivals import REQUEST_SCHEMA, SCORE_SCHEMA, read_arrivals
@@ -111,6 +111,26 @@ def test_streamed_deliveries_equal_the_batch_job(spark, data_dir, tmp_path, run_
     assert len(list(Path(output).glob("processed/split=*"))) == 3
 
 
+def test_a_running_stream_picks_up_new_csv_files(spark, data_dir, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "out")
+    inbox.mkdir()
+    arriving = read_deliveries(spark, str(inbox), "train", stream=True)
+    preprocessor = inputs.preprocessor(spark, data_dir)
+    query = deliveries.preprocess_arrivals(arriving, preprocessor, output, interval="0 seconds")
+    try:
+        for name, content in {"a.csv": "Text\nNội thất!!!\n123", "b.csv": "comment\nồn"}.items():
+            (tmp_path / name).write_text(content, encoding="utf-8")
+            # A link makes the file appear whole, as a delivery must.
+            (inbox / name).hardlink_to(tmp_path / name)
+            # The first call may be answered by a look at the folder that began before the link.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    stored = deliveries.processed_records(spark, output).select("record_no", "comment")
+    assert_same_rows(stored, [(1, "nội_thất"), (2, None), (1, "ồn")])
+
+
 def test_streamed_metrics_survive_a_crash(spark, data_dir, tmp_path, run_with_a_crash):
     output = str(tmp_path)
     run_with_a_crash(

@@ -50,7 +50,9 @@ def _step(rule: SlangRule) -> list[str]:
     """Return the key, the pattern that finds it between boundaries, and the replacement."""
     before = "<!" if re.match(r"\w", rule.key[0]) else "<="
     after = "!" if re.match(r"\w", rule.key[-1]) else "="
-    pattern = f"(?{before}{WORD}){re.escape(rule.key)}(?{after}{WORD})"
+    # With the key in front, the boundaries are tested only where it occurs.
+    key = re.escape(rule.key)
+    pattern = f"{key}(?{before}{WORD}{key})(?{after}{WORD})"
     return [rule.key, pattern, re.sub(r"[\\$]", r"\\\g<0>", rule.expansion)]
 
 

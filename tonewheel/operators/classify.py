@@ -1,7 +1,7 @@
 """Scoring processed text with fitted classifiers.
 
-Text is vectorized and scored in the same Arrow batch, so feature vectors never reach the JVM and
-nothing is shuffled. Everything here works on streams too.
+Text is vectorized and scored in the same Arrow batch, so feature vectors never reach the JVM.
+Nothing is shuffled unless the vocabulary is so large that it has to be joined.
 """
 
 from collections import defaultdict
@@ -19,9 +19,10 @@ from tonewheel.functions.scores import SENTIMENTS, class_name
 from tonewheel.learning.models import Model, class_pairs
 from tonewheel.learning.parameters import Parameters
 from tonewheel.operators.preprocessing import Preprocessor
-from tonewheel.operators.tfidf import Vectorizer
+from tonewheel.operators.tfidf import JoinedProjection, Vectorizer
 
 PREVIEW_LENGTH = 100
+OUTCOME = pa.struct({"index": pa.int32(), "scores": pa.list_(pa.float64())})
 REQUEST_RESULT_COLUMNS = ("request_id", "model_key", "status", "predicted_label", "preview")
 
 
@@ -29,7 +30,7 @@ REQUEST_RESULT_COLUMNS = ("request_id", "model_key", "status", "predicted_label"
 class Classifier:
     """A model with all it needs to label processed text, and a record of how it was made."""
 
-    vectorizer: Vectorizer
+    vectorizer: Vectorizer | JoinedProjection
     model: Model | None = None
     classes: tuple[str, ...] = SENTIMENTS
     parameters: Parameters | None = None
@@ -52,9 +53,9 @@ class Classifier:
         The scores are ``p_<class>`` and ``confidence`` or, from a support vector model, a
         ``margin_<lower><higher>`` for each pair of class numbers.
         """
-        model = self.fitted_model()
-        outcomes = _outcomes(self.vectorizer, [model], self.vectorizer.prepare(F.col(column)))
-        scored = df.withColumn("_outcome", outcomes[0])
+        outcome = _outcomes([self], F.col("_prepared"))[0]
+        prepared = self.vectorizer.with_prepared(df, column, "_prepared")
+        scored = prepared.withColumn("_outcome", outcome).drop("_prepared")
         return scored.withColumns(self._result_columns(F.col("_outcome"))).drop("_outcome")
 
     def predict_probabilities(self, df: DataFrame, column: str) -> DataFrame:
@@ -84,19 +85,15 @@ def predict_with_each(
     Classifiers that share a vectorizer share the work of vectorizing. With ``probabilities`` they
     must all have some, over the same classes.
     """
-    sharing = defaultdict(dict)
-    for name, classifier in classifiers.items():
-        sharing[classifier.vectorizer][name] = classifier
-        if probabilities:
-            classifier._require_probabilities()
-
     scored, results = df, []
-    for group, (vectorizer, members) in enumerate(sharing.items()):
-        models = [classifier.fitted_model() for classifier in members.values()]
-        outcomes = _outcomes(vectorizer, models, vectorizer.prepare(F.col(column)))
-        scored = scored.withColumn(f"_outcomes_{group}", outcomes)
+    for group, (vectorizer, members) in enumerate(_by_vectorizer(classifiers).items()):
+        slot = f"_outcomes_{group}"
+        scored = vectorizer.with_prepared(scored, column, slot)
+        scored = scored.withColumn(slot, _outcomes(list(members.values()), F.col(slot)))
         for number, (name, classifier) in enumerate(members.items()):
-            columns = classifier._result_columns(F.col(f"_outcomes_{group}")[number])
+            if probabilities:
+                classifier._require_probabilities()
+            columns = classifier._result_columns(F.col(slot)[number])
             wanted = columns if probabilities else ["predicted_label"]
             fields = (columns[key].alias(key) for key in wanted)
             results.append(F.struct(F.lit(name).alias("model_name"), *fields))
@@ -127,16 +124,15 @@ def score_requests(
         .withColumns({"status": status, "preview": preview})
         .withColumn("_text", F.when(accepted, text))
     )
-
-    def label_from(name: str, classifier: Classifier) -> Column:
-        own = F.when(accepted & (key == name), classifier.vectorizer.prepare(F.col("_text")))
-        outcome = _outcomes(classifier.vectorizer, [classifier.fitted_model()], own)[0]
-        return class_name(outcome["index"], classifier.classes)
-
-    labels = [label_from(*entry) for entry in by_key.items()]
-    label = F.coalesce(*labels, F.lit(None).cast("string"))
-    processed = preprocessor.transform(checked, "_text")
-    return processed.withColumn("predicted_label", label).drop("_text")
+    prepared, labels = preprocessor.transform(checked, "_text"), []
+    for group, (vectorizer, members) in enumerate(_by_vectorizer(by_key).items()):
+        slot = f"_prepared_{group}"
+        prepared = vectorizer.with_prepared(prepared, "_text", slot)
+        for name, classifier in members.items():
+            outcome = _outcomes([classifier], F.when(accepted & (key == name), F.col(slot)))[0]
+            labels.append(class_name(outcome["index"], classifier.classes))
+    label = F.coalesce(*labels, F.lit(None).cast("string")).alias("predicted_label")
+    return prepared.select(*checked.drop("_text").columns, label)
 
 
 def sentiment_summary(
@@ -150,19 +146,33 @@ def sentiment_summary(
     )
 
 
-def _outcomes(vectorizer: Vectorizer, models: Sequence[Model], prepared: Column) -> Column:
-    """Return an array with each model's class ``index`` and ``scores``; null for a null input."""
+def _by_vectorizer(classifiers: Mapping[str, Classifier]) -> dict[Any, dict[str, Classifier]]:
+    sharing = defaultdict(dict)
+    for name, classifier in classifiers.items():
+        sharing[classifier.vectorizer][name] = classifier
+    return sharing
+
+
+def _outcomes(classifiers: Sequence[Classifier], prepared: Column) -> Column:
+    """Score with classifiers of one vectorizer: an array of each one's ``index`` and ``scores``.
+
+    Rows whose input is null are skipped and give null.
+    """
+    models = [classifier.fitted_model() for classifier in classifiers]
+    matrices = classifiers[0].vectorizer.matrices
 
     @F.arrow_udf("array<struct<index: int, scores: array<double>>>")
     def classify(pieces: pa.Array) -> pa.Array:
+        if pieces.null_count == len(pieces):
+            return pa.nulls(len(pieces), pa.list_(OUTCOME))
         found = [[] for _ in models]
-        for matrix in vectorizer.matrices(pieces.drop_null()):
+        for matrix in matrices(pieces.drop_null()):
             for model, own in zip(models, found):
                 scores = model.scores(matrix).astype(float)
                 starts = np.arange(len(scores) + 1, dtype=np.int32) * scores.shape[1]
                 index = model.choose(scores).astype(np.int32)
                 listed = pa.ListArray.from_arrays(starts, scores.ravel())
-                own.append(pa.StructArray.from_arrays([index, listed], ["index", "scores"]))
+                own.append(pa.StructArray.from_arrays([index, listed], OUTCOME.names))
         by_model = pa.concat_arrays([part for own in found for part in own])
         by_row = by_model.take(np.arange(len(by_model)).reshape(len(models), -1).T.ravel())
         ends = len(models) * np.cumsum(pieces.is_valid().to_numpy(zero_copy_only=False))

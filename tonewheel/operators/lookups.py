@@ -1,6 +1,6 @@
 """Joining a large table to a lookup table whose keys are few and hot."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewheel.functions.expressions import named
@@ -11,16 +11,18 @@ MAX_SALTS = 64
 
 
 def look_up(df: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Left-join ``table``, which has one row per ``key``.
-
-    The table is broadcast if it proves small. Otherwise its rows are repeated under several salts,
-    so that the rows of a hot key still spread over many tasks.
-    """
-    spark = df.sparkSession
+    """Left-join a ``table`` with one row per ``key``: broadcast if it proves small, else salted."""
     few = collect_within(table, MAX_BROADCAST_ROWS)
-    if few is not None:
-        return df.join(F.broadcast(spark.createDataFrame(few)), key, "left")
-    salts = min(MAX_SALTS, shuffle_width(spark))
-    salted = df.withColumn("_salt", F.pmod(F.hash(*map(named, df.columns)), salts))
+    if few is None:
+        return salted_join(df, table, key, F.struct(*map(named, df.columns)), "left")
+    return df.join(F.broadcast(df.sparkSession.createDataFrame(few)), key, "left")
+
+
+def salted_join(
+    df: DataFrame, table: DataFrame, key: str, row: Column, how: str = "inner"
+) -> DataFrame:
+    """Join ``table``, repeating it so that a hot key spreads over many tasks by its ``row``."""
+    salts = min(MAX_SALTS, shuffle_width(df.sparkSession))
+    salted = df.withColumn("_salt", F.pmod(F.hash(row), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(repeated, [key, "_salt"], "left").drop("_salt")
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")

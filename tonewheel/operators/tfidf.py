@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonewheel.learning.sparse import SparseRows
+from tonewheel.operators.lookups import salted_join
 from tonewheel.operators.ngrams import Grams, gram_counts
 from tonewheel.operators.ranking import number_rows, top_rows
 from tonewheel.operators.vectors import Features
@@ -60,14 +61,16 @@ class Vectorizer(Features):
     settings: TfidfSettings = TfidfSettings()
     training_rows: int | None = None
 
+    def __post_init__(self):
+        if not len(self.vocabulary):
+            raise ValueError("the vocabulary is empty")
+
     @classmethod
     def from_terms(
         cls, terms: DataFrame, settings: TfidfSettings, training_rows: int | None = None
     ) -> "Vectorizer":
         """Collect a table of terms, which must be neither empty nor too large."""
         vocabulary = collect_bounded(terms, MAX_TERMS, "terms for one vectorizer")
-        if not len(vocabulary):
-            raise ValueError("the vocabulary is empty")
         return cls(vocabulary.sort_by("term"), settings, training_rows)
 
     @property
@@ -86,11 +89,41 @@ class Vectorizer(Features):
             norms = np.sqrt(weighted.squared_norms())
             yield weighted.with_values(weighted.values / np.repeat(norms, counts.lengths))
 
+    def with_prepared(self, df: DataFrame, column: str, name: str) -> DataFrame:
+        """Add the column ``name`` that :meth:`matrices` reads."""
+        return df.withColumn(name, self.prepare(F.col(column)))
+
     def features(self, text: Column) -> Column:
         """Turn text into sparse MLlib vectors. No known term gives a zero vector."""
         return self.vectors(self.prepare(text))
 
 
+@dataclass(frozen=True, eq=False)
+class JoinedProjection:
+    """Scores with a vocabulary too large to ship: a table of ``term``, ``idf`` and ``weights``.
+
+    A row's ``width`` features are its TF-IDF vector times the weights, summed up after a join.
+    """
+
+    terms: DataFrame
+    width: int
+    settings: TfidfSettings = TfidfSettings()
+
+    def with_prepared(self, df: DataFrame, column: str, name: str) -> DataFrame:
+        """Add the column ``name`` that :meth:`matrices` reads."""
+        rows = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
+        value, norm = F.col("value"), F.sqrt(F.sum(F.col("value") * F.col("value")))
+        sums = (F.sum(value * F.col("weights")[unit]) / norm for unit in range(self.width))
+        known = _joined_values(rows, column, "_row", self.terms, self.settings)
+        projected = rows.join(known.groupBy("_row").agg(F.array(*sums).alias(name)), "_row", "left")
+        zeros = F.array_repeat(F.lit(0.0), self.width)
+        return projected.withColumn(name, F.coalesce(name, zeros)).drop("_row")
+
+    @staticmethod
+    def matrices(prepared: pa.Array) -> Iterator[np.ndarray]:
+        yield prepared.flatten().to_numpy().reshape(len(prepared), -1)
+
+
 def fit_vectorizer(
     train: DataFrame, column: str, settings: TfidfSettings = TfidfSettings()
 ) -> Vectorizer:
@@ -142,15 +175,10 @@ def weights_from_table(
     """Compute :func:`weights` for a vocabulary table, joining it if it is too large to ship."""
     if few := collect_within(vocabulary.select("term", "idf"), MAX_TERMS):
         return weights(df, column, id_column, Vectorizer(few.sort_by("term"), settings))
-    term_index = F.col("position").cast("int").alias("term_index")
-    count = F.col("gram_count")
-    value = (1 + F.log(count) if settings.sublinear else count) * F.col("idf")
+    term_index, value = F.col("position").cast("int").alias("term_index"), F.col("value")
     norm = F.sqrt(F.sum(value * value).over(Window.partitionBy(id_column)))
-    known = (
-        gram_counts(df, column, id_column, settings.grams)
-        .join(number_rows(vocabulary, ["term"]), F.col("gram") == F.col("term"))
-        .select(id_column, term_index, (value / norm).alias("weight"))
-    )
+    values = _joined_values(df, column, id_column, number_rows(vocabulary, ["term"]), settings)
+    known = values.select(id_column, term_index, (value / norm).alias("weight"))
     listed = df.select(id_column).join(known, id_column, "left")
     return listed.fillna({"term_index": -1, "weight": 0.0})
 
@@ -167,6 +195,16 @@ def matrix_stats(df: DataFrame, column: str, vectorizer: Vectorizer) -> DataFram
     )
 
 
+def _joined_values(
+    df: DataFrame, column: str, id_column: str, terms: DataFrame, settings: TfidfSettings
+) -> DataFrame:
+    """Join each row's grams to ``terms``, and add their TF-IDF ``value`` before scaling."""
+    count = F.col("gram_count")
+    counts = gram_counts(df, column, id_column, settings.grams).withColumnRenamed("gram", "term")
+    value = (1 + F.log(count) if settings.sublinear else count) * F.col("idf")
+    return salted_join(counts, terms, "term", F.col(id_column)).withColumn("value", value)
+
+
 def _frequencies(
     df: DataFrame,
     column: str,

@@ -65,6 +65,8 @@ def load_vectorizer(spark: SparkSession, folder: str) -> Vectorizer:
 def save_classifier(spark: SparkSession, classifier: Classifier, folder: str) -> None:
     """Save a fitted classifier with its vectorizer, classes, parameters, score and config."""
     model, parameters = classifier.fitted_model(), classifier.parameters
+    if not isinstance(classifier.vectorizer, Vectorizer):
+        raise ValueError("a model whose terms are joined from a table cannot be saved again")
     description = {
         "kind": type(model).__name__,
         "classes": classifier.classes,

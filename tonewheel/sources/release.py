@@ -13,11 +13,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tonewheel.learning.models import Model, Network, PairVoting
 from tonewheel.operators.classify import Classifier
-from tonewheel.operators.tfidf import TfidfSettings, Vectorizer
-from tonewheel.runtime import collect_bounded, concurrently
+from tonewheel.operators.tfidf import MAX_TERMS, JoinedProjection, TfidfSettings, Vectorizer
+from tonewheel.runtime import collect_bounded, collect_within, concurrently
 
 MAX_UNITS = 20_000
 
@@ -30,9 +31,12 @@ def import_vectorizer(terms: DataFrame) -> Vectorizer:
 def import_release(
     terms: DataFrame, units: DataFrame, names: Sequence[str] | None = None
 ) -> dict[str, Classifier]:
-    """Load the named models, or all of them. An unknown name or a misfit shape is an error."""
+    """Load the named models, or all of them. An unknown name or a misfit shape is an error.
+
+    Terms that are too many to send to every task stay a table, which is joined to the texts.
+    """
     reads = [
-        lambda: Vectorizer.from_terms(terms, TfidfSettings()).vocabulary,
+        lambda: collect_within(terms, MAX_TERMS),
         lambda: collect_bounded(units, MAX_UNITS, "saved units").to_pylist(),
     ]
     term_rows, unit_rows = concurrently(terms.sparkSession, reads)
@@ -41,21 +45,38 @@ def import_release(
         layers[unit["model_name"]][unit["layer_no"]][unit["unit_no"]] = unit
 
     names = sorted(layers) if names is None else names
-    known = [name for name in layers if f"{name}_weights" in term_rows.column_names]
+    known = [name for name in layers if f"{name}_weights" in terms.columns]
     if unknown := sorted(set(names) - set(known)):
         raise ValueError(f"the release has no weights for {unknown}; it has {sorted(known)}")
-    vectorizer = Vectorizer(term_rows.select(["term", "idf"]))
+    columns = [f"{name}_weights" for name in names]
+    vectorizer, firsts = _joined(terms, columns) if term_rows is None else _held(term_rows, columns)
     return {
-        name: Classifier(vectorizer, _model(name, term_rows[f"{name}_weights"], layers[name]))
-        for name in names
+        name: Classifier(vectorizer, _model(name, first, layers[name]))
+        for name, first in zip(names, firsts)
     }
 
 
-def _model(name: str, first_layer: pa.ChunkedArray, layers: dict[int, dict[int, dict]]) -> Model:
+def _held(terms: pa.Table, columns: list[str]) -> tuple[Vectorizer, list[np.ndarray]]:
+    """Return the vectorizer and each model's first-layer weights."""
+    terms = terms.sort_by("term")
+    return Vectorizer(terms.select(["term", "idf"])), [_matrix(terms[name]) for name in columns]
+
+
+def _joined(terms: DataFrame, columns: list[str]) -> tuple[JoinedProjection, list[np.ndarray]]:
+    """Let one join work out the first layers of all models, each of which then picks its own."""
+    sizes = terms.select(*map(F.size, columns)).distinct().take(2)
+    if len(sizes) != 1:
+        raise ValueError("the shapes do not fit: the weights of a layer differ in length")
+    side_by_side = terms.select("term", "idf", F.concat(*columns).alias("weights"))
+    picks = np.split(np.eye(sum(sizes[0])), np.cumsum(sizes[0])[:-1], axis=1)
+    return JoinedProjection(side_by_side, sum(sizes[0])), picks
+
+
+def _model(name: str, first_layer: np.ndarray, layers: dict[int, dict[int, dict]]) -> Model:
     ordered = [_without_gaps(layer, 0, name) for layer in _without_gaps(layers, 1, name)]
     biases = [np.array([unit["bias"] for unit in layer]) for layer in ordered]
     later = (pa.array([unit["weights"] for unit in layer]) for layer in ordered[1:])
-    weights = [_matrix(first_layer, name), *(_matrix(lists, name).T for lists in later)]
+    weights = [first_layer, *(_matrix(lists).T for lists in later)]
     if name != "svm":
         return Network(weights, biases)
     if len(weights) > 1:
@@ -69,7 +90,7 @@ def _without_gaps(numbered: dict, first: int, name: str) -> list:
     return [numbered[number] for number in sorted(numbered)]
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray, name: str) -> np.ndarray:
+def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if len(pc.list_value_length(lists).unique()) != 1:
-        raise ValueError(f"the shapes of {name!r} do not fit: its weights differ in length")
+        raise ValueError("the shapes do not fit: the weights of a layer differ in length")
     return np.array(pc.list_flatten(lists), float).reshape(len(lists), -1)
