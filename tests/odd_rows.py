@@ -115,4 +115,6 @@ ODD_ROWS = {
     "compound_lines": [{"line_no": BIG, "line_text": "A+B \u2003a+"}],
     "saved_terms": [],
     "saved_units": [],
+    "tagger_features": [],
+    "tagger_transitions": [],
 }

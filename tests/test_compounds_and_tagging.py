@@ -1,13 +1,16 @@
 """Learning words from text: mined compounds and statistical taggers."""
 
 import math
+import random
+import re
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.helpers import assert_same_rows, in_order, plan_of, rows_of, texts
+from tests.helpers import assert_same_rows, in_order, plan_of, rows_of, setting, texts
 from tonewheel.operators import compounds, tagging
 from tonewheel.operators.preprocessing import DictionarySegmenter
 from tonewheel.plans import text
@@ -94,14 +97,60 @@ def test_a_learned_tagger_uses_context_and_finds_unseen_words(spark):
     examples = ["học_sinh đi", "môn sinh_học"] * 20
     examples += [f"xe a{number}_hóa b{number} c{number}" for number in range(30)]
     tagger = tagging.fit_tagger(texts(spark, [*examples, None, "", "_"]), "text")
-    assert tagger("học sinh đi") == "học_sinh đi"
-    assert tagger("môn sinh học") == "môn sinh_học"
-    assert tagger("xe điện hóa") == "xe điện_hóa"
-
-
-def test_a_tagger_makes_no_word_longer_than_four_syllables():
-    words = tagging.GapTagger(prior=1.0, weights={})(" ".join("abcdefghijk")).split()
-    assert max(len(word.split("_")) for word in words) == 4
+    plain = texts(spark, ["học sinh đi", "môn SINH học", "xe điện hóa", "xe", "", None])
+    segmented = tagger.transform(plain, "text")
+    assert in_order(segmented) == ["học_sinh đi", "môn SINH_học", "xe điện_hóa", "xe", "", None]
+    assert not re.search("Python|Arrow", plan_of(segmented))
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 1_000])
+def test_a_table_tagger_finds_the_best_of_all_taggings(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(tagging, "MAX_BROADCAST_WEIGHTS", broadcast_limit)
+    draws = random.Random(0)
+    runs = [run for length in (1, 2, 3) for run in product("abc", repeat=length)]
+    weights = {(run, o): draws.randint(-10**6, 10**6) for run in runs[1:] for o in range(-2, 3)}
+    transitions = {a + b: draws.randint(-10**6, 10**6) for a in "BI" for b in "BI"}
+    sentences = [tuple(draws.choices("abcd", k=1 + n % 8)) for n in range(40)]
+
+    def best(syllables):
+        def weight(tags):
+            inside = (at for at, tag in enumerate(tags) if tag == "I")
+            found = (
+                value
+                for at, ((run, offset), value) in product(inside, weights.items())
+                if at + offset >= 0 and syllables[at + offset :][: len(run)] == run
+            )
+            return sum(found) + sum(transitions[a + b] for a, b in zip(tags, tags[1:]))
+
+        tags = max(product("B", *["BI"] * (len(syllables) - 1)), key=weight)
+        return "".join(" _"[tag == "I"] + own for tag, own in zip(tags, syllables))[1:]
+
+    rows = [(" ".join(run), offset, value) for (run, offset), value in weights.items()]
+    table = spark.createDataFrame(rows, "context string, start_offset int, weight bigint")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        tagger = tagging.TableTagger(table, transitions)
+        segmented = tagger.transform(texts(spark, map(" ".join, sentences)), "text")
+        assert ("Broadcast" in plan_of(segmented)) == bool(broadcast_limit)
+        assert in_order(segmented) == list(map(best, sentences))
+
+
+def test_the_reloaded_tagger_keeps_syllables_counts_joins_and_is_accurate(spark, medium_dir):
+    def parsed(comment):
+        words = [[part for part in word.split("_") if part] for word in (comment or "").split()]
+        return sum(words, []), [place > 0 for word in words for place in range(len(word))]
+
+    corpus = spark.read.parquet(f"{medium_dir}/segmented_comments.parquet")
+    held_out, result = corpus.where("split != 'train'"), text.train_segmenter(spark, medium_dir)
+    fitted = tagging.fit_tagger(corpus.where("split = 'train'"), "comment")
+    redone = tagging.resegment(held_out, "comment", fitted)
+    assert_same_rows(result.select("row_id", "text"), redone.select("row_id", "comment"))
+
+    rows = result.join(held_out.select("row_id", "comment"), "row_id").collect()
+    for row in rows:
+        (syllables, true), (kept, found) = parsed(row.comment), parsed(row.text)
+        assert kept == syllables and (row.text is None) == (row.comment is None)
+        assert row[3:6] == (sum(true), sum(found), sum(map(min, true, found)))
+    assert 2 * sum(row[5] for row in rows) / sum(row[3] + row[4] for row in rows) > 0.96
 
 
 def test_learned_segmentation_only_joins_syllables(spark, data_dir):

@@ -6,7 +6,7 @@ Nothing is shuffled unless the vocabulary is so large that it has to be joined.
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 import numpy as np
@@ -19,6 +19,7 @@ from tonewheel.functions.scores import SENTIMENTS, class_name
 from tonewheel.learning.models import Model, class_pairs
 from tonewheel.learning.parameters import Parameters
 from tonewheel.operators.preprocessing import Preprocessor
+from tonewheel.operators.tagging import TableTagger
 from tonewheel.operators.tfidf import JoinedProjection, Vectorizer
 
 PREVIEW_LENGTH = 100
@@ -28,7 +29,10 @@ REQUEST_RESULT_COLUMNS = ("request_id", "model_key", "status", "predicted_label"
 
 @dataclass(frozen=True, eq=False)
 class Classifier:
-    """A model with all it needs to label processed text, and a record of how it was made."""
+    """A model with all it needs to label processed text, and a record of how it was made.
+
+    ``segmenter`` is the tagger that segmented its training text, if one did.
+    """
 
     vectorizer: Vectorizer | JoinedProjection
     model: Model | None = None
@@ -36,6 +40,7 @@ class Classifier:
     parameters: Parameters | None = None
     score: float | None = None
     config: Mapping[str, Any] = field(default_factory=dict)
+    segmenter: TableTagger | None = None
 
     def __post_init__(self):
         if self.model and not self.model.fits(self.vectorizer.width, len(self.classes)):
@@ -47,6 +52,10 @@ class Classifier:
             raise ValueError("the classifier is not fitted")
         return self.model
 
+    def own_steps(self, preprocessor: Preprocessor) -> Preprocessor:
+        """Return the preprocessor with this model's tagger, if it has one, as the segmenter."""
+        return replace(preprocessor, segmenter=self.segmenter or preprocessor.segmenter)
+
     def predict(self, df: DataFrame, column: str) -> DataFrame:
         """Add ``predicted_label`` and the model's scores. Null text is scored as a zero vector.
 
@@ -86,7 +95,7 @@ def predict_with_each(
     must all have some, over the same classes.
     """
     scored, results = df, []
-    for group, (vectorizer, members) in enumerate(_by_vectorizer(classifiers).items()):
+    for group, (vectorizer, members) in enumerate(_sharing("vectorizer", classifiers).items()):
         slot = f"_outcomes_{group}"
         scored = vectorizer.with_prepared(scored, column, slot)
         scored = scored.withColumn(slot, _outcomes(list(members.values()), F.col(slot)))
@@ -119,20 +128,21 @@ def score_requests(
     shortened = F.concat(F.substring(text, 1, PREVIEW_LENGTH), F.lit("..."))
     preview = F.when(F.length(text) > PREVIEW_LENGTH, shortened).otherwise(text)
     accepted = F.col("status") == "ok"
-    checked = (
-        requests.withColumn("model_key", F.lower("model_name"))
-        .withColumns({"status": status, "preview": preview})
-        .withColumn("_text", F.when(accepted, text))
-    )
-    prepared, labels = preprocessor.transform(checked, "_text"), []
-    for group, (vectorizer, members) in enumerate(_by_vectorizer(by_key).items()):
-        slot = f"_prepared_{group}"
-        prepared = vectorizer.with_prepared(prepared, "_text", slot)
-        for name, classifier in members.items():
-            outcome = _outcomes([classifier], F.when(accepted & (key == name), F.col(slot)))[0]
-            labels.append(class_name(outcome["index"], classifier.classes))
+    keyed = requests.withColumn("model_key", F.lower("model_name"))
+    checked = keyed.withColumns({"status": status, "preview": preview})
+    prepared, labels = checked, []
+    for alike in _sharing("segmenter", by_key).values():
+        steps = next(iter(alike.values())).own_steps(preprocessor)
+        raw = F.when(accepted & key.isin(list(alike)), text)
+        prepared = steps.transform(prepared.withColumn("_text", raw), "_text")
+        for vectorizer, members in _sharing("vectorizer", alike).items():
+            slot = f"_prepared_{len(labels)}"
+            prepared = vectorizer.with_prepared(prepared, "_text", slot)
+            for name, classifier in members.items():
+                outcome = _outcomes([classifier], F.when(accepted & (key == name), F.col(slot)))[0]
+                labels.append(class_name(outcome["index"], classifier.classes))
     label = F.coalesce(*labels, F.lit(None).cast("string")).alias("predicted_label")
-    return prepared.select(*checked.drop("_text").columns, label)
+    return prepared.select(*checked.columns, label)
 
 
 def sentiment_summary(
@@ -146,10 +156,11 @@ def sentiment_summary(
     )
 
 
-def _by_vectorizer(classifiers: Mapping[str, Classifier]) -> dict[Any, dict[str, Classifier]]:
+def _sharing(part: str, classifiers: Mapping[str, Classifier]) -> dict[Any, dict[str, Classifier]]:
+    """Group the classifiers by one of their parts."""
     sharing = defaultdict(dict)
     for name, classifier in classifiers.items():
-        sharing[classifier.vectorizer][name] = classifier
+        sharing[getattr(classifier, part)][name] = classifier
     return sharing
 
 

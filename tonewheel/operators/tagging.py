@@ -1,31 +1,33 @@
-"""Word segmentation by a statistical tagger: one that you bring, or one learned here.
+"""Word segmentation by a statistical tagger: a table of weights, or Python code that you bring.
 
-A tagger is a function from single-spaced syllables to the same text with ``_`` inside its words,
+Such code is a function from single-spaced syllables to the same text with ``_`` inside its words,
 or to the list of those words.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewheel.functions.characters import SPACE
+from tonewheel.functions.expressions import let
 from tonewheel.functions.scores import ratio
-from tonewheel.functions.tokens import join_runs, token_runs
 from tonewheel.operators.columns import require_columns
-from tonewheel.operators.compounds import associated_pairs
-from tonewheel.operators.preprocessing import WordList
-from tonewheel.operators.ranking import top_rows
-from tonewheel.sources.word_lists import MAX_SYLLABLES
+from tonewheel.runtime import collect_bounded, materialize
 
 Tagger = Callable[[str], str | Sequence[str]]
 
-# A gap is judged by these runs of the four syllables around it, given as (start, length).
-CONTEXTS = ((1, 2), (1, 1), (2, 1), (0, 2), (2, 2))
-MAX_CONTEXTS = 500_000
+# A syllable begins a word or stands inside one.
+TAGS = "BI"
+MAX_BROADCAST_WEIGHTS = 500_000
+# Learned log odds are stored as whole numbers, whose sums do not depend on their order.
+WEIGHT_SCALE = 1_000
+# Made-up counts that smooth a syllable's joined and split partners, and a pair's occurrences.
+PRIOR_JOINS, PRIOR_SPLITS, PRIOR_PAIRS = 0.3, 0.4, 0.5
 
 
 @dataclass(frozen=True)
@@ -51,86 +53,152 @@ class TaggerSegmenter:
         return df.withColumn(column, segment(column))
 
 
-@dataclass(frozen=True)
-class GapTagger:
-    """A naive Bayes tagger: each context of a gap adds to the log odds that a word spans it."""
-
-    prior: float
-    weights: dict[str, float]
-
-    def __call__(self, text: str) -> str:
-        syllables = text.split(" ")
-        padded = ["", *syllables, ""]
-        odds = [self.prior] * (len(syllables) - 1)
-        for kind, (start, length) in enumerate(CONTEXTS):
-            unknown = self.weights.get(str(kind), 0.0)
-            runs = map(" ".join, zip(*(padded[start + step :] for step in range(length))))
-            weights = (self.weights.get(f"{kind} {run}", unknown) for run in runs)
-            odds = [so_far + weight for so_far, weight in zip(odds, weights)]
-        for end in range(MAX_SYLLABLES, len(odds) + 1):
-            if (weakest := min(odds[end - MAX_SYLLABLES : end])) > 0:
-                odds[odds.index(weakest, end - MAX_SYLLABLES)] = 0
-        gaps = ["", *("_" if value > 0 else " " for value in odds)]
-        return "".join(gap + syllable for gap, syllable in zip(gaps, syllables))
-
-
-def fit_tagger(segmented: DataFrame, column: str, min_count: int = 2) -> GapTagger:
-    """Learn a tagger from segmented text, in one pass of counting.
-
-    Contexts seen fewer than ``min_count`` times are pooled, and stand in for unseen ones. That is
-    how two syllables that never met can still be found to form a word.
+@dataclass(frozen=True, eq=False)
+class TableTagger:
+    """A linear tagger whose weights are a table of any size.
+
+    A row of ``weights`` adds its whole-number ``weight`` to the tag I of a syllable if the
+    lower-case ``context`` starts ``start_offset`` syllables from it. ``transitions`` weigh two
+    neighbouring tags, such as ``BI``. The tags of highest total weight win, and B wins ties.
     """
-    text, edge = F.col(column), F.array(F.lit(""))
-    around = ["before", "left", "right", "after"]
-    gap_count = F.size("joined")
-    shifted = (F.slice("padded", n, gap_count).alias(name) for n, name in enumerate(around, 1))
-    gaps = segmented.select(
-        F.concat(edge, _syllables(text), edge).alias("padded"), _joins(text).alias("joined")
-    ).select(F.inline(F.arrays_zip("joined", *shifted)))
-    contexts = [
-        F.concat_ws(" ", F.lit(str(kind)), *around[start : start + length])
-        for kind, (start, length) in enumerate(CONTEXTS)
-    ]
-    kind = F.substring_index("context", " ", 1)
-    counts = (
-        gaps.select("joined", F.explode(F.array(*contexts)).alias("context"))
-        .groupBy("context")
-        .agg(F.count_if("joined").alias("joins"), F.count("*").alias("gaps"))
-        .groupBy(F.when(F.col("gaps") < min_count, kind).otherwise(F.col("context")).alias("key"))
-        .agg(F.sum("joins").alias("joins"), F.sum("gaps").alias("gaps"))
-    )
-    rows = top_rows(counts, MAX_CONTEXTS, F.desc("gaps"), "key").toArrow().to_pydict()
-    rate = (sum(rows["joins"]) + 1) / (sum(rows["gaps"]) + 2)
-    prior = math.log(rate / (1 - rate))
-    weights = {
-        key: math.log((joins + rate) / (seen - joins + 1 - rate)) - prior
-        for key, joins, seen in zip(rows["key"], rows["joins"], rows["gaps"])
-    }
-    return GapTagger(prior, weights)
 
+    weights: DataFrame
+    transitions: Mapping[str, int]
 
-def bootstrap_tagger(cleaned: DataFrame, column: str) -> GapTagger:
-    """Learn a tagger without any segmented text, taking mined compounds as its examples."""
-    text = F.col(column)
-    mined = WordList(associated_pairs(cleaned, column).select("compound"))
-    examples = mined.add_column(
-        cleaned, column, token_runs(text, 2), lambda found: join_runs(text, found, fold_case=False)
+    @classmethod
+    def from_tables(cls, features: DataFrame, transitions: DataFrame) -> "TableTagger":
+        """Import a tagger published with a weight for either tag, and for each two tags."""
+        weight = (F.col("inside_weight").cast("bigint") - F.col("begin_weight")).alias("weight")
+        pairs = collect_bounded(transitions, len(TAGS) ** 2, "transitions").to_pylist()
+        by_tags = {pair["from_tag"] + pair["to_tag"]: pair["weight"] for pair in pairs}
+        return cls(features.select("context", "start_offset", weight), by_tags)
+
+    def transform(self, df: DataFrame, column: str) -> DataFrame:
+        """Segment single-spaced text by joining its runs of syllables to the weights."""
+        require_columns(df, column)
+        size, longest = self._extent
+        weights = F.broadcast(self.weights) if size <= MAX_BROADCAST_WEIGHTS else self.weights
+        rows = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
+        syllables = rows.select("_row", F.split(F.lower(column), " ").alias("syllables"))
+        runs = syllables.select(
+            "_row", F.size("syllables").alias("size"), F.inline(_runs(F.col("syllables"), longest))
+        )
+        # Every syllable needs a score, so each run also adds nothing to its own first one.
+        votes = F.array(
+            F.struct(F.col("start").alias("place"), F.lit(0).cast("bigint").alias("score")),
+            F.expr("struct(start - start_offset AS place, weight AS score)"),
+        )
+        scores = (
+            runs.join(weights, "context", "left")
+            .select("_row", "size", F.inline(votes))
+            .where("place >= 0 AND place < size")
+            .groupBy("_row", "place")
+            .agg(F.sum("score").alias("score"))
+            .groupBy("_row")
+            .agg(F.sort_array(F.collect_list(F.struct("place", "score")))["score"].alias("_scores"))
+        )
+        gaps = F.split(self._best_gaps(F.col("_scores")), "")
+        pieces = F.zip_with(gaps, F.split(column, " "), lambda gap, own: F.concat(gap, own))
+        text = F.substr(F.array_join(pieces, ""), F.lit(2))
+        return rows.join(scores, "_row", "left").withColumn(column, text).drop("_row", "_scores")
+
+    @cached_property
+    def _extent(self) -> tuple[int, int]:
+        """The number of weights, and the most syllables in a context."""
+        syllables = F.size(F.split("context", " "))
+        size, longest = self.weights.agg(F.count("*"), F.max(syllables)).first()
+        return size, longest or 1
+
+    def _best_gaps(self, scores: Column) -> Column:
+        """Return the sign before each syllable on the best path, by the Viterbi recursion."""
+
+        def path(weight: Column, gaps: Column) -> Column:
+            return F.struct(weight.cast("double").alias("weight"), gaps.alias("gaps"))
+
+        def extended(paths: Column, tag: str, score: Column, gap: str) -> Column:
+            begun, inside = (paths[t]["weight"] + self.transitions.get(t + tag, 0) for t in TAGS)
+            gaps = F.when(inside > begun, paths["I"]["gaps"]).otherwise(paths["B"]["gaps"])
+            return path(F.greatest(begun, inside) + score, F.concat(gaps, F.lit(gap))).alias(tag)
+
+        def step(paths: Column, score: Column) -> Column:
+            return F.struct(extended(paths, "B", F.lit(0), " "), extended(paths, "I", score, "_"))
+
+        def better(paths: Column) -> Column:
+            ends_inside = paths["I"]["weight"] > paths["B"]["weight"]
+            return F.when(ends_inside, paths["I"]["gaps"]).otherwise(paths["B"]["gaps"])
+
+        first = (path(F.lit(w), F.lit(" ")).alias(tag) for tag, w in zip(TAGS, (0, -math.inf)))
+        return F.aggregate(F.slice(scores, 2, F.size(scores)), F.struct(*first), step, better)
+
+
+def fit_tagger(segmented: DataFrame, column: str) -> TableTagger:
+    """Learn a tagger from segmented text, in one pass of counting over all of it.
+
+    Two syllables are joined as often as they were in the text. The fewer times they met, the more
+    that gives way to how many different partners each was joined with and split from. That is how
+    two syllables that never met can still be found to form a word.
+    """
+    text, joins, splits = F.col(column), F.col("joins"), F.col("splits")
+    sides = (F.slice("all", n, F.size("joined")).alias(s) for n, s in ((1, "left"), (2, "right")))
+    pairs = materialize(
+        segmented.select(_syllables(F.lower(text)).alias("all"), _joins(text).alias("joined"))
+        .select(F.inline(F.arrays_zip("joined", *sides)))
+        .groupBy("left", "right")
+        .agg(F.count_if("joined").alias("joins"), F.count_if(~F.col("joined")).alias("splits"))
+    )
+    # Either syllable's odds hold the odds of a pair that is new, which must count only once.
+    new_joins, new_splits = pairs.agg(F.count_if(joins == 1), F.count_if(splits == 1)).first()
+    bias = math.log((new_splits + 1) / (new_joins + 1))
+    partners = (F.count_if(joins > 0) + PRIOR_JOINS) / (F.count_if(splits > 0) + PRIOR_SPLITS)
+    left, right = (
+        materialize(pairs.groupBy(side).agg(F.log(partners).alias(f"{side}_odds")))
+        for side in ("left", "right")
+    )
+    guess = F.col("left_odds") + F.col("right_odds") + bias
+    more_joins, more_splits = (PRIOR_PAIRS / (1 + F.exp(sign * guess)) for sign in (-1, 1))
+    smoothed = (joins + more_joins) / (splits + more_splits)
+
+    def weights(table: DataFrame, context: Column, offset: int, odds: Column) -> DataFrame:
+        columns = (context, F.lit(offset), F.round(odds * WEIGHT_SCALE).cast("bigint"))
+        return table.select(*columns).toDF("context", "start_offset", "weight")
+
+    both = pairs.join(left, "left").join(right, "right")
+    table = (
+        weights(both, F.concat_ws(" ", "left", "right"), -1, F.log(smoothed) - guess)
+        .union(weights(left, F.col("left"), -1, F.col("left_odds")))
+        .union(weights(right, F.col("right"), 0, F.col("right_odds")))
     )
-    return fit_tagger(examples, column)
+    return TableTagger(materialize(table), dict.fromkeys(("BI", "II"), round(bias * WEIGHT_SCALE)))
 
 
-def segmentation_scores(segmented: DataFrame, column: str, segmenter) -> DataFrame:
-    """Undo the segmentation, redo it with ``segmenter``, and score its joins for each split."""
+def resegment(segmented: DataFrame, column: str, segmenter) -> DataFrame:
+    """Undo the segmentation of ``column`` and redo it with ``segmenter``.
+
+    Adds the ``true_joins``, the ``predicted_joins`` and the ``correct_joins`` that are in both,
+    with the ``gap_count`` of all neighbouring syllables. Null stays null and counts nothing.
+    """
     text = F.col(column)
-    plain = segmented.select(
-        "split", _joins(text).alias("wanted"), F.array_join(_syllables(text), " ").alias(column)
+    plain = segmented.withColumns(
+        {"_wanted": _joins(text), column: F.array_join(_syllables(text), " ")}
     )
-    paired = F.arrays_zip("wanted", _joins(text).alias("found"))
-    gaps = segmenter.transform(plain, column).select("split", F.inline(paired))
-    wanted, found = F.count_if("wanted"), F.count_if("found")
-    correct = F.count_if(F.col("wanted") & F.col("found"))
-    return gaps.groupBy("split").agg(
-        F.count("*").alias("gap_count"),
+
+    def count(flags: Column) -> Column:
+        return F.coalesce(F.array_size(F.array_remove(flags, False)), F.lit(0))
+
+    counts = {
+        "true_joins": count(F.col("_wanted")),
+        "predicted_joins": count(_joins(text)),
+        "correct_joins": count(F.zip_with("_wanted", _joins(text), lambda a, b: a & b)),
+        "gap_count": F.coalesce(F.array_size("_wanted"), F.lit(0)),
+    }
+    return segmenter.transform(plain, column).withColumns(counts).drop("_wanted")
+
+
+def boundary_scores(resegmented: DataFrame) -> DataFrame:
+    """Give each split's precision, recall and F1 of the joins that :func:`resegment` counted."""
+    wanted, found, correct = (F.sum(f"{kind}_joins") for kind in ("true", "predicted", "correct"))
+    return resegmented.groupBy("split").agg(
+        F.sum("gap_count").alias("gap_count"),
         ratio(correct, found).alias("precision"),
         ratio(correct, wanted).alias("recall"),
         ratio(2 * correct, wanted + found).alias("f1"),
@@ -141,12 +209,27 @@ def _as_text(tagged: str | Sequence[str]) -> str:
     return tagged if isinstance(tagged, str) else " ".join(w.replace(" ", "_") for w in tagged)
 
 
+def _runs(syllables: Column, longest: int) -> Column:
+    """Return every run of up to ``longest`` syllables as (start, context)."""
+
+    def of_length(own: Column, length: int) -> Column:
+        firsts = F.slice(own, 1, F.greatest(F.size(own) - length + 1, F.lit(0)))
+        return F.transform(
+            firsts,
+            lambda _, n: F.struct(
+                n.alias("start"), F.concat_ws(" ", F.slice(own, n + 1, length)).alias("context")
+            ),
+        )
+
+    return let(syllables, lambda own: F.concat(*(of_length(own, n + 1) for n in range(longest))))
+
+
 def _syllables(segmented: Column) -> Column:
     return F.regexp_extract_all(segmented, F.lit(f"[^_{SPACE}]+"), 0)
 
 
 def _joins(segmented: Column) -> Column:
-    """Tell for each gap between two syllables whether an underscore joins them."""
+    """Tell for each gap between two syllables whether only underscores part them."""
     gap = f"[^_{SPACE}]++(?:([_{SPACE}]++)(?!\\z))?"
     gaps = F.array_remove(F.regexp_extract_all(segmented, F.lit(gap), 1), "")
-    return F.transform(gaps, lambda between: between == "_")
+    return F.transform(gaps, lambda between: F.btrim(between, F.lit("_")) == "")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tonewheel.functions import cleaning
 from tonewheel.functions.tokens import tokens
-from tonewheel.jobs import preprocess
+from tonewheel.jobs import preprocess, segment
 from tonewheel.operators import compounds, tagging
 from tonewheel.operators.preprocessing import (
     EMPTIED,
@@ -61,30 +61,35 @@ def segment_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_words_learned(
     spark: SparkSession, data_dir: str, load_tagger: Callable[[], tagging.Tagger] | None = None
 ) -> DataFrame:
-    """Segment the cleaned comments with your tagger, or one learned from the training split."""
-    cleaned = inputs.cleaner(spark, data_dir).transform(_texts(spark, data_dir, "split"), "text")
+    """Segment the cleaned comments with your tagger, or else with the one published as tables."""
     if load_tagger is None:
-        cleaned = store(cleaned, new_folder(spark, "tagging"), "cleaned")
-        tagger = tagging.bootstrap_tagger(cleaned.where("split = 'train'"), "text")
-        segmenter = tagging.TaggerSegmenter(lambda: tagger)
+        names = ("tagger_features", "tagger_transitions")
+        segmenter = tagging.TableTagger.from_tables(*(read_table(spark, data_dir, n) for n in names))
     else:
         segmenter = tagging.TaggerSegmenter(load_tagger)
-    segmented = segmenter.transform(cleaned.drop("split"), "text")
+    segmented = segmenter.transform(text_clean(spark, data_dir), "text")
     return segmented.withColumn("word_count", F.array_size(tokens(F.col("text"))))
 
 
+def train_segmenter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn and save a tagger, and segment the held-out comments afresh with the reloaded one."""
+    corpus = inputs.segmented_comments(spark, data_dir).withColumnRenamed("comment", "text")
+    tables = segment.train_segmenter(corpus, new_folder(spark, "segmenter"), "text")
+    joins = ("true_joins", "predicted_joins", "correct_joins")
+    return tables["resegmented"].select("row_id", "split", "text", *joins)
+
+
 def compare_segmenters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the dictionary and a learned tagger against the words of held-out segmented text."""
-    corpus = inputs.segmented_comments(spark, data_dir)
-    tagger = tagging.fit_tagger(corpus.where("split = 'train'"), "comment")
+    corpus = inputs.segmented_comments(spark, data_dir).select("split", "comment")
 
     def scores(name: str, segmenter) -> DataFrame:
-        found = tagging.segmentation_scores(corpus.where("split != 'train'"), "comment", segmenter)
-        return found.select(F.lit(name).alias("segmenter"), "*")
+        redone = tagging.resegment(corpus.where("split != 'train'"), "comment", segmenter)
+        return tagging.boundary_scores(redone).select(F.lit(name).alias("segmenter"), "*")
 
     dictionary = DictionarySegmenter(read_table(spark, data_dir, "compound_lines"))
-    learned = tagging.TaggerSegmenter(lambda: tagger)
-    return scores("dictionary", dictionary).union(scores("tagger", learned))
+    tagger = tagging.fit_tagger(corpus.where("split = 'train'"), "comment")
+    return scores("dictionary", dictionary).union(scores("tagger", tagger))
 
 
 def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Saving and loading label classes, vectorizers and classifiers as Parquet tables and JSON.
 
 A model folder holds ``terms`` and ``vectorizer`` (the features), and ``weights`` and ``model``.
-Nothing is pickled, so saved models are safe to load and can be inspected with SQL.
+A tagger, on its own or beside the model that was trained on its words, is ``tagger_weights`` and
+``tagger``. Nothing is pickled, so saved models are safe to load and can be inspected with SQL.
 """
 
 from collections import defaultdict
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tonewheel.learning.models import BoostedTrees, KernelVoting, Network, PairVoting
 from tonewheel.learning.parameters import parameters_from
 from tonewheel.operators.classify import Classifier
+from tonewheel.operators.tagging import TableTagger
 from tonewheel.operators.tfidf import TfidfSettings, Vectorizer
 from tonewheel.runtime import collect_bounded, concurrently
 from tonewheel.sources.tables import read_document, store, store_rows, write_document
@@ -62,6 +64,18 @@ def load_vectorizer(spark: SparkSession, folder: str) -> Vectorizer:
     return Vectorizer.from_terms(terms, settings, summary["training_rows"])
 
 
+def save_tagger(tagger: TableTagger, folder: str) -> None:
+    """Save all weights of a tagger."""
+    store(tagger.weights, folder, "tagger_weights")
+    write_document(tagger.weights.sparkSession, dict(tagger.transitions), folder, "tagger")
+
+
+def load_tagger(spark: SparkSession, folder: str) -> TableTagger:
+    """Open what :func:`save_tagger` wrote; the weights stay a table."""
+    weights = spark.read.parquet(f"{folder}/tagger_weights")
+    return TableTagger(weights, read_document(spark, folder, "tagger"))
+
+
 def save_classifier(spark: SparkSession, classifier: Classifier, folder: str) -> None:
     """Save a fitted classifier with its vectorizer, classes, parameters, score and config."""
     model, parameters = classifier.fitted_model(), classifier.parameters
@@ -74,12 +88,15 @@ def save_classifier(spark: SparkSession, classifier: Classifier, folder: str) ->
         "parameters": parameters and asdict(parameters),
         "score": classifier.score,
         "config": dict(classifier.config),
+        "has_tagger": classifier.segmenter is not None,
     }
     writes = [
         lambda: save_vectorizer(spark, classifier.vectorizer, folder),
         lambda: store_rows(spark, _weight_rows(model.arrays()), folder, "weights"),
         lambda: write_document(spark, description, folder, "model"),
     ]
+    if classifier.segmenter:
+        writes.append(lambda: save_tagger(classifier.segmenter, folder))
     concurrently(spark, writes)
 
 
@@ -98,6 +115,7 @@ def load_classifier(spark: SparkSession, folder: str) -> Classifier:
         saved["family"] and parameters_from(saved["family"], saved["parameters"]),
         saved["score"],
         saved["config"],
+        load_tagger(spark, folder) if saved.get("has_tagger") else None,
     )
 
 
