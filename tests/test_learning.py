@@ -8,14 +8,14 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
 
 from tests.brute_force import softmax
-from tests.helpers import as_sparse, setting
-from tonewheel.learning import blocks as blocks_module
-from tonewheel.learning import kernels, linear, network, spaces
-from tonewheel.learning.blocks import VALIDATION, Blocks
-from tonewheel.learning.models import Network, PairVoting
+from tests.helpers import as_sparse
+from tonewheel.learning import boosting, criteria, grids, kernels, network, spaces
+from tonewheel.learning import examples as examples_module
+from tonewheel.learning.examples import NO_FOLD, VALIDATION, Examples
+from tonewheel.learning.models import KernelMap, Network, PairVoting
 from tonewheel.learning.parameters import Boosted, FeedForward, Logistic, Svm, parameters_from
-from tonewheel.learning.selection import fit_all, score_candidates
-from tonewheel.learning.trees import grow_trees
+from tonewheel.learning.pattern_trees import grow_trees
+from tonewheel.learning.selection import fit_all, try_candidates
 from tonewheel.operators.vectors import StoredVectors
 
 
@@ -28,7 +28,7 @@ def frame(spark, matrix, labels, folds=0):
 def packed(spark, matrix, labels, folds=0, class_count=3):
     rows = frame(spark, matrix, labels, folds)
     features = StoredVectors(matrix.shape[1])
-    return Blocks.pack(rows, "features", "id", features, class_count, rows["fold"])
+    return Examples.of(rows, "features", "id", features, class_count, rows["fold"])
 
 
 def noisy_problem(rows, seed):
@@ -47,33 +47,34 @@ def problem():
 
 
 @pytest.fixture(scope="module")
-def blocks(spark, problem):
+def examples(spark, problem):
     with packed(spark, *problem, folds=np.arange(300) % 3) as cached:
         yield cached
 
 
 def test_sums_merge_in_a_tree_and_survive_empty_partitions(spark, problem, monkeypatch):
-    monkeypatch.setattr(blocks_module, "LARGE_PARTITION_ROWS", 1)
-    monkeypatch.setattr(blocks_module, "FAN_IN", 3)
+    monkeypatch.setattr(examples_module, "MAX_PARTITION_ROWS", 1)
     matrix, labels = (part[:20] for part in problem)
-    with setting(spark, "spark.sql.shuffle.partitions", 20):
-        many = packed(spark, matrix, labels)
-    assert many.partitions == 20
-    np.testing.assert_allclose(linear.feature_moments(many).means, matrix.mean(axis=0), atol=1e-6)
+    many = packed(spark, matrix, labels).batches
+    assert many.getNumPartitions() == 20
+    np.testing.assert_allclose(grids.feature_moments(many).means, matrix.mean(axis=0), atol=1e-6)
 
 
-def test_logistic_regression_finds_mllibs_optimum(spark, problem, blocks):
+def test_logistic_fits_and_trials_find_the_optimum(spark, problem, examples):
     candidates = [Logistic(c=0.5, penalty=name) for name in ("l1", "l2", "elasticnet")]
-    for parameters, (fit,) in zip(candidates, fit_all(blocks, candidates)):
+    tasks = [(candidate, NO_FOLD) for candidate in candidates]
+    trials = grids.logistic_trials(grids.Space(examples.batches, 3), tasks)
+    for parameters, (fit,), trial in zip(candidates, fit_all(examples, candidates), trials):
         exact = LogisticRegression(
             labelCol="label_index",
             regParam=1 / (parameters.c * 300),
             elasticNetParam=parameters.l1_share,
             standardization=False,
-        ).fit(frame(spark, *problem))
+        ).fit(frame(spark, *problem).coalesce(1))
         margins = problem[0] @ exact.coefficientMatrix.toArray().T + exact.interceptVector.toArray()
-        assert np.abs(fit.model.scores(problem[0]) - softmax(margins)).mean() < 0.002
-        assert (fit.model.weights[0] == 0).any() == (parameters.penalty != "l2")
+        for model in (fit.model, trial):
+            assert np.abs(model.scores(problem[0]) - softmax(margins)).mean() < 0.002
+            assert (model.weights[0] == 0).any() == (parameters.penalty != "l2")
 
 
 def hinge_optimum(matrix, signs, c):
@@ -91,13 +92,17 @@ def hinge_optimum(matrix, signs, c):
     return alphas.sum() - weights @ weights / 2
 
 
-def test_each_separator_is_within_one_percent_of_the_hinge_optimum(problem, blocks):
-    ((fit,),) = fit_all(blocks, [Svm()])
-    for pair, weights, bias in zip([(0, 1), (0, 2), (1, 2)], fit.model.weights.T, fit.model.biases):
+def test_each_separator_is_within_one_percent_of_the_hinge_optimum(problem, examples):
+    ((fit,),) = fit_all(examples, [Svm()])
+    (trial,) = grids.svm_trials(grids.Space(examples.batches, 3), [(Svm(), NO_FOLD)])
+    for number, pair in enumerate([(0, 1), (0, 2), (1, 2)]):
         own = np.isin(problem[1], pair)
         matrix, signs = problem[0][own], np.where(problem[1][own] == pair[0], 1, -1)
-        hinge = np.maximum(0, 1 - signs * (matrix @ weights + bias)).sum()
-        assert Svm.c * hinge + weights @ weights / 2 <= 1.01 * hinge_optimum(matrix, signs, Svm.c)
+        least = hinge_optimum(matrix, signs, Svm.c)
+        for model in (fit.model, trial):
+            weights, bias = model.weights[:, number], model.biases[number]
+            hinge = np.maximum(0, 1 - signs * (matrix @ weights + bias)).sum()
+            assert Svm.c * hinge + weights @ weights / 2 <= 1.01 * least
 
 
 def test_a_vote_tie_goes_to_the_lowest_class():
@@ -105,56 +110,49 @@ def test_a_vote_tie_goes_to_the_lowest_class():
     assert PairVoting(np.eye(3), np.zeros(3)).choose(margins).tolist() == [0, 0, 2, 1]
 
 
-def test_shared_passes_give_the_models_of_separate_fits(spark, problem, blocks, monkeypatch):
-    monkeypatch.setattr(linear, "WEIGHTS_PER_PASS", 160)
-    fits = fit_all(blocks, [Logistic(c=c) for c in (0.1, 1, 10)], range(3))
+def test_shared_passes_give_the_models_of_separate_fits(spark, problem, examples, monkeypatch):
+    monkeypatch.setattr(grids, "WEIGHTS_PER_PASS", 160)
+    tasks = [(Logistic(c=c), fold) for c in (0.1, 1, 10) for fold in range(3)]
+    shared = grids.logistic_trials(grids.Space(examples.batches, 3), tasks)[5]
     matrix, labels = problem
     kept = np.arange(300) % 3 != 2
     with packed(spark, matrix[kept], labels[kept]) as without_fold:
         ((alone,),) = fit_all(without_fold, [Logistic(c=1)])
-    shared = fits[1][2]
-    np.testing.assert_allclose(shared.model.scores(matrix), alone.model.scores(matrix), atol=0.005)
-    held_out_accuracy = accuracy(shared.model, matrix[~kept], labels[~kept])
-    assert shared.confusion.sum() == 100
-    assert np.trace(shared.confusion) / 100 == pytest.approx(held_out_accuracy)
+    np.testing.assert_allclose(shared.scores(matrix), alone.model.scores(matrix), atol=0.005)
+    ((confusion,),) = try_candidates(examples, [Logistic(c=1)], [2])
+    assert confusion.sum() == 100
+    assert np.trace(confusion) / 100 == accuracy(shared, matrix[~kept], labels[~kept])
 
 
-def test_a_pilot_fit_saves_full_passes_and_leads_to_the_same_model(spark, monkeypatch):
-    matrix, labels = noisy_problem(40_000, seed=5)
-    matrix = matrix.cumsum(axis=1)
-    sum_losses, pass_sizes = linear._sum_losses, []
-
-    def counted(rows, *rest):
-        pass_sizes.append(rows.row_count)
-        return sum_losses(rows, *rest)
-
-    monkeypatch.setattr(linear, "_sum_losses", counted)
-    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 300):
-        with packed(spark, matrix, labels) as rows:
-            ((direct,),) = fit_all(rows, [Logistic()])
-            direct_passes = len(pass_sizes)
-            monkeypatch.setattr(linear, "PILOT_ROWS_PER_PARTITION", 10)
-            ((piloted,),) = fit_all(rows, [Logistic()])
-    assert 0 < pass_sizes[direct_passes:].count(40_000) < direct_passes
-    assert np.abs(piloted.model.scores(matrix) - direct.model.scores(matrix)).mean() < 0.002
-
-
-def test_gamma_rules(problem, blocks):
-    assert kernels.resolve_gamma(blocks, "scale") == pytest.approx(1 / (12 * problem[0].var()))
-    assert kernels.resolve_gamma(blocks, "auto") == 1 / 12
-    assert kernels.resolve_gamma(blocks, 0.25) == 0.25
+def test_gamma_rules(problem, examples):
+    assert kernels.resolve_gamma(examples, "scale") == pytest.approx(1 / (12 * problem[0].var()))
+    assert kernels.resolve_gamma(examples, "auto") == 1 / 12
+    assert kernels.resolve_gamma(examples, 0.25) == 0.25
 
 
 @pytest.mark.parametrize("kernel", ["rbf", "poly"])
-def test_with_every_row_a_landmark_the_kernel_is_exact(problem, blocks, kernel):
+def test_with_every_row_a_landmark_the_kernel_is_exact(problem, examples, kernel):
     matrix = problem[0]
     distances = ((matrix[:, None] - matrix) ** 2).sum(axis=2)
     exact = np.exp(-0.5 * distances) if kernel == "rbf" else (0.5 * matrix @ matrix.T) ** 3
-    mapping = kernels.fit_kernel_map(blocks, Svm(kernel=kernel, gamma=0.5))
-    mapped = mapping.features(as_sparse(matrix))
+    landmarks = kernels.Landmarks.of(examples, Svm())
+    mapping = KernelMap(kernel, 0.5, landmarks.rows)
+    mapped = mapping.similarities(as_sparse(matrix)) @ landmarks.whitening(mapping)
     np.testing.assert_allclose(mapped @ mapped.T, exact, atol=0.001)
 
 
+def test_kernel_trials_agree_with_fits_and_use_no_held_out_landmark(problem, examples):
+    parameters = Svm(kernel="rbf", landmarks=60)
+    landmarks = kernels.Landmarks.of(examples, parameters)
+    compared = landmarks.compared_with(examples.batches)
+    (trial,) = kernels.kernel_trials(examples, landmarks, compared, [(parameters, 1)])
+    ((fit,),) = fit_all(examples, [parameters], [1])
+    for model in (trial, fit.model):
+        assert (model.voting.weights.any(axis=1) == (landmarks.folds != 1)).all()
+    margins = [model.scores(as_sparse(problem[0])) for model in (trial, fit.model)]
+    assert np.abs(margins[0] - margins[1]).mean() < 0.05
+
+
 def test_only_the_radial_kernel_separates_rings(spark):
     angles, labels = np.random.default_rng(1).uniform(0, 7, 600), np.arange(600) % 2
     matrix = np.stack([np.cos(angles), np.sin(angles)], axis=1) * (1 + labels[:, None])
@@ -170,7 +168,8 @@ def test_a_tree_takes_the_best_splits_and_newton_steps():
 
     def outputs(parameters):
         random = np.random.default_rng(0)
-        return grow_trees(cells, gradients, np.full(4, 3.0), 2, 1, parameters, random).total(cells)
+        forest = grow_trees(cells, gradients, np.full(4, 3.0), 2, 1, parameters, random)
+        return forest.margins(as_sparse(cells[:, None] >> np.arange(2) & 1), 1)[:, 0]
 
     stump = [4 / 7, 4 / 7, -5 / 7, -5 / 7]
     np.testing.assert_allclose(outputs(settings), [4 / 7, 4 / 7, -1 / 4, -1])
@@ -179,18 +178,72 @@ def test_a_tree_takes_the_best_splits_and_newton_steps():
     assert not outputs(replace(settings, leaf_l1=20)).any()
 
 
-def test_boosting_learns_interactions_and_thresholds_and_repeats(spark):
+def plain_tree(matrix, edges, slopes, rows, depth, parameters):
+    """Return the leaves, as masks of rows, that trying every split in every node gives."""
+
+    def worth(mask):
+        return slopes[mask].sum().real ** 2 / (slopes[mask].sum().imag + parameters.leaf_l2)
+
+    tests = [column > edge for column, own in zip(matrix.T, edges) for edge in own]
+    sides = [(rows & passes, rows & ~passes) for passes in tests]
+    sides = [pair for pair in sides if min(slopes[side].sum().imag for side in pair) >= 1]
+    best = max(sides, key=lambda pair: sum(map(worth, pair)), default=())
+    if not depth or sum(map(worth, best)) - worth(rows) <= parameters.min_gain:
+        return [rows]
+    below = (plain_tree(matrix, edges, slopes, side, depth - 1, parameters) for side in best)
+    return [leaf for leaves in below for leaf in leaves]
+
+
+def test_boosting_in_turn_equals_trying_every_split(problem, examples, monkeypatch):
+    monkeypatch.setattr(boosting, "ROUNDS_PER_REFRESH", 2)
+    parameters = Boosted(3, 5, 0.3, 1, 1, min_gain=0.5, overlapping_rounds=1)
+    ((fit,),) = fit_all(examples, [parameters])
+    matrix, edges = np.float32(problem[0]), boosting.quantile_edges(examples, 4, NO_FOLD)
+    assert np.abs(edges - [0, 0.25, 0.5, 0.75]).mean() < 0.05
+    margins, everything = np.zeros((300, 3)), np.ones(300, bool)
+    for _ in range(parameters.rounds):
+        for label, share in enumerate(softmax(margins).T):
+            slopes = share - (problem[1] == label) + 2j * share * (1 - share)
+            slopes = np.rint(slopes * boosting.FIXED_POINT) / boosting.FIXED_POINT
+            for leaf in plain_tree(matrix, edges, slopes, everything, 3, parameters):
+                margins[leaf, label] -= 0.3 * slopes[leaf].sum().real / (slopes[leaf].sum().imag + 1)
+    np.testing.assert_allclose(fit.model.scores(as_sparse(matrix)), softmax(margins), atol=1e-5)
+
+
+def test_boosting_uses_more_terms_than_a_shortlist_could_hold(spark):
+    terms = np.arange(3_000) % 300
+    matrix, labels = np.eye(300)[terms], terms % 3
+    parameters = Boosted(rounds=20, max_depth=8, learning_rate=0.5, overlapping_rounds=2)
+    with packed(spark, matrix, labels) as rows:
+        ((fit,),) = fit_all(rows, [parameters])
+    assert accuracy(fit.model, matrix, labels) > 0.99
+
+
+@pytest.mark.parametrize("screening", [None, 5])
+def test_boosting_learns_interactions_and_thresholds(spark, screening):
     random = np.random.default_rng(2)
     matrix = random.choice([0, 0.2, 0.9], size=(1_200, 30))
     labels = np.where(matrix[:, 0] > 0.5, 2, (matrix[:, 1] > 0) ^ (matrix[:, 2] > 0))
-    parameters = Boosted(rounds=45, rounds_per_stage=5, max_depth=4, learning_rate=0.2)
+    parameters = Boosted(rounds=45, max_depth=4, learning_rate=0.2, rounds_per_screening=screening)
     with packed(spark, matrix[:900], labels[:900]) as rows:
         (first,), (short,) = fit_all(rows, [parameters, replace(parameters, rounds=7)])
-        ((again,),) = fit_all(rows, [replace(parameters, rounds=7)])
     assert accuracy(first.model, matrix[900:], labels[900:]) > 0.98
-    assert sum(len(stage.trees.roots) for stage in first.model.stages) == 3 * 45
-    assert sum(len(stage.trees.roots) for stage in short.model.stages) == 3 * 7
-    np.testing.assert_allclose(*(fit.model.scores(as_sparse(matrix)) for fit in (short, again)))
+    assert [len(fit.model.forest.roots) for fit in (first, short)] == [3 * 45, 3 * 7]
+
+
+@pytest.mark.parametrize(
+    "parameters, tolerance",
+    [(Boosted(rounds=6), 0), (Boosted(rounds=6, rounds_per_screening=3), 1e-9)]
+    + [(FeedForward(max_epochs=3), 1e-4)],
+    ids=["boosted", "screened", "fnn"],
+)
+def test_the_number_of_partitions_changes_no_model(spark, problem, monkeypatch, parameters, tolerance):
+    def scores(partition_rows):
+        monkeypatch.setattr(examples_module, "MAX_PARTITION_ROWS", partition_rows)
+        with packed(spark, *problem) as rows:
+            return fit_all(rows, [parameters])[0][0].model.scores(as_sparse(problem[0]))
+
+    np.testing.assert_allclose(scores(300), scores(45), rtol=0, atol=tolerance)
 
 
 def test_backpropagation_matches_finite_differences(problem):
@@ -199,11 +252,10 @@ def test_backpropagation_matches_finite_differences(problem):
     matrix, labels = problem[0][:30], problem[1][:30]
 
     def loss(changed):
-        return -np.log(Network.from_arrays(changed).scores(matrix)[np.arange(30), labels]).mean()
+        return -np.log(Network.from_arrays(changed).scores(matrix)[np.arange(30), labels]).sum()
 
     model = Network.from_arrays(arrays)
-    terms, gradients = network.backpropagate(model, as_sparse(matrix), labels, (0, 0), random)
-    assert terms.tolist() == list(range(12))
+    gradients = network.gradients(model, as_sparse(matrix), labels)
     nudges = [1e-7 * random.normal(size=array.shape) for array in arrays]
     predicted = sum((gradient * nudge).sum() for gradient, nudge in zip(gradients, nudges))
     actual = loss([array + nudge for array, nudge in zip(arrays, nudges)]) - loss(arrays)
@@ -216,17 +268,18 @@ def test_the_rate_halves_after_every_three_epochs_without_a_clear_gain():
     assert rates == [6e-7] * 4 + [3e-7] * 4 + [1.5e-7] * 3 + [1e-7]
 
 
-def test_early_stopping_restores_the_best_epoch(spark, blocks, monkeypatch):
-    monkeypatch.setattr(network, "MAX_LOCAL_STEPS", 10)
+def test_early_stopping_restores_the_best_epoch(spark, problem):
     matrix, labels = noisy_problem(200, seed=4)
-    eager = FeedForward((64, 64), (0, 0), 0, 0.03, batch_size=8, max_epochs=60, patience=3)
-    validated = replace(blocks, validation=packed(spark, matrix, labels, VALIDATION))
-    ((fit,),) = fit_all(validated, [eager])
+    eager = FeedForward((64, 64), 0.03, max_epochs=60, patience=3)
+    validation = packed(spark, matrix, labels, VALIDATION)
+    with replace(packed(spark, *problem), validation=validation) as validated:
+        ((fit,),) = fit_all(validated, [eager])
+        ((confusion,),) = try_candidates(validated, [replace(eager, max_epochs=1)])
     losses = [epoch.val_loss for epoch in fit.history]
     assert len(losses) == np.argmin(losses) + 1 + 3 < 60
     restored = -np.log(fit.model.scores(matrix)[np.arange(200), labels]).mean()
     assert restored == pytest.approx(min(losses), rel=1e-4)
-    assert fit.confusion.sum() == 200
+    assert confusion.sum() == 200
 
 
 @pytest.mark.parametrize(
@@ -242,10 +295,26 @@ def test_a_class_without_rows_is_never_predicted(spark, parameters):
     assert accuracy(fit.model, matrix, labels) == 1
 
 
-def test_a_time_budget_ends_the_search_but_not_its_first_trials(blocks):
+def test_a_time_budget_ends_the_search_but_not_its_first_trials(examples):
     candidates = [Logistic(c=c) for c in range(1, 10)]
-    scores = score_candidates(blocks, candidates, range(3), time_budget=0)
-    assert 0 < len(scores) < len(candidates) and min(scores) > 0.4
+    tried = try_candidates(examples, candidates, range(3), time_budget=0)
+    assert 0 < len(tried) < len(candidates)
+    assert min(criteria.macro_f1(sum(folds)) for folds in tried) > 0.4
+
+
+def test_search_metrics_by_hand():
+    confusion = np.array([[3, 1, 0, 0], [0, 1, 1, 0], [0, 0, 0, 0], [0, 0, 0, 0]])
+    assert {name: metric(confusion) for name, metric in criteria.METRICS.items()} == pytest.approx(
+        {
+            "accuracy": 4 / 6,
+            "balanced_accuracy": (3 / 4 + 1 / 2) / 2,
+            "macro_precision": (1 + 1 / 2 + 0) / 3,
+            "macro_recall": (3 / 4 + 1 / 2 + 0) / 3,
+            "macro_f1": (6 / 7 + 1 / 2 + 0) / 3,
+        }
+    )
+    with pytest.raises(ValueError, match="unknown metric"):
+        spaces.search_from("svm", {"search": {"metric": "luck"}})
 
 
 def test_grids_and_draws():

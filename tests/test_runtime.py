@@ -4,13 +4,15 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from tonewheel import runtime
 from tonewheel.learning import boosting
-from tonewheel.learning.blocks import Blocks
+from tonewheel.learning.examples import Evolving
 from tonewheel.learning.parameters import Boosted, FeedForward, Logistic, Svm
-from tonewheel.learning.selection import fit_all
+from tonewheel.learning.selection import fit_all, try_candidates
 from tonewheel.plans import inputs
+from tonewheel.sources.tables import read_or_empty
 
 
 def session_on(master: str, settings: dict) -> Mock:
@@ -54,19 +56,22 @@ def forget_executor_data(spark) -> None:
     [
         Logistic(max_iterations=4),
         Svm(kernel="rbf", landmarks=30, max_iterations=3),
-        Boosted(rounds=4, rounds_per_stage=1),
-        FeedForward(max_epochs=2),
+        Boosted(rounds=6, max_depth=2),
+        Boosted(rounds=3, rounds_per_screening=1),
+        FeedForward(max_epochs=2, steps_per_epoch=1),
     ],
     ids=lambda parameters: parameters.family,
 )
 def test_losing_executors_after_every_pass_changes_no_weight(
     spark, data_dir, monkeypatch, parameters
 ):
-    experiment, run_pass = inputs.experiment(spark, data_dir), Blocks.total_by_partition
+    experiment, run_pass = inputs.experiment(spark, data_dir), RDD.treeAggregate
 
     def fitted_arrays():
-        with experiment.blocks() as blocks:
-            return fit_all(blocks, [parameters])[0][0].model.arrays()
+        with experiment.examples(experiment.folds(2)) as examples:
+            is_linear = parameters.family in ("logistic", "svm")
+            trials = try_candidates(examples, [parameters], [0])[0] if is_linear else []
+            return trials + fit_all(examples, [parameters])[0][0].model.arrays()
 
     def run_pass_and_forget(*arguments):
         sums = run_pass(*arguments)
@@ -74,7 +79,17 @@ def test_losing_executors_after_every_pass_changes_no_weight(
         return sums
 
     undisturbed = fitted_arrays()
-    monkeypatch.setattr(boosting, "STAGES_PER_CHECKPOINT", 3)
-    monkeypatch.setattr(Blocks, "total_by_partition", run_pass_and_forget)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_REFRESH", 1)
+    monkeypatch.setattr(Evolving, "CHANGES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(RDD, "treeAggregate", run_pass_and_forget)
     for left, right in zip(fitted_arrays(), undisturbed, strict=True):
         np.testing.assert_array_equal(left, right)
+
+
+def test_a_scratch_folder_goes_and_its_neighbours_stay(spark):
+    kept = runtime.new_folder(spark, "kept")
+    with runtime.scratch_folder(spark, "work") as folder:
+        for path in (kept, f"{folder}/table"):
+            spark.range(1).write.parquet(path)
+    assert read_or_empty(spark, f"{folder}/table", "id bigint").isEmpty()
+    assert spark.read.parquet(kept).count() == 1

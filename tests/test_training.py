@@ -1,9 +1,11 @@
 """The training jobs end to end: held-out accuracy, saved models and searches."""
 
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.brute_force import CLASSES, macro_f1
@@ -21,7 +23,7 @@ QUICK = [
     Logistic(penalty="elasticnet", max_iterations=10),
     Svm(max_iterations=10),
     Svm(kernel="sigmoid", landmarks=40, max_iterations=10),
-    Boosted(rounds=6, rounds_per_stage=4),
+    Boosted(rounds=4, max_depth=3),
     FeedForward(hidden=(8, 4), max_epochs=2),
 ]
 
@@ -31,6 +33,12 @@ def experiment(spark, data_dir):
     return inputs.experiment(spark, data_dir)
 
 
+@pytest.fixture(scope="module")
+def labelled_val(spark, medium_dir):
+    val = inputs.segmented_comments(spark, medium_dir).where("split = 'val'")
+    return rows_of(val.where(F.col("label").isin(*CLASSES)).select("row_id", "label"))
+
+
 def f1_of(rows):
     return macro_f1([(row.label, row.predicted_label) for row in rows])
 
@@ -38,8 +46,9 @@ def f1_of(rows):
 @pytest.mark.parametrize(
     "query", [training.train_logistic, training.train_boosted_trees, training.train_feedforward]
 )
-def test_probabilistic_models_generalise(spark, medium_dir, query):
+def test_probabilistic_models_generalise(spark, medium_dir, labelled_val, query):
     rows = query(spark, medium_dir).collect()
+    assert_same_rows((row[:2] for row in rows), labelled_val)
     shares = np.array([row[3:] for row in rows])
     np.testing.assert_allclose(shares.sum(axis=1), 1)
     assert shares.min() >= 0
@@ -47,8 +56,9 @@ def test_probabilistic_models_generalise(spark, medium_dir, query):
     assert f1_of(rows) > 0.65
 
 
-def test_the_linear_svm_generalises_and_votes(spark, medium_dir):
+def test_the_linear_svm_generalises_and_votes(spark, medium_dir, labelled_val):
     rows = training.train_linear_svm(spark, medium_dir).collect()
+    assert_same_rows((row[:2] for row in rows), labelled_val)
     assert all(row.predicted_label == brute_force.elect(row[3:]) for row in rows)
     assert f1_of(rows) > 0.65
 
@@ -177,7 +187,7 @@ def test_an_unfitted_classifier_is_refused(spark, experiment, tmp_path):
             {"c": [0.001, 2.0], "gamma": ["scale", "auto", 0.5], "kernel": ["linear", "rbf"]},
             3,
         ),
-        (Boosted(rounds=20), {"min_gain": [1e9, 0.0], "max_depth": [2, 3]}, 3),
+        (Boosted(rounds=20, rounds_per_screening=32), {"min_gain": [1e9, 0.0], "max_depth": [2, 3]}, 3),
         (
             FeedForward(max_epochs=4),
             {"learning_rate": [1e-7, 0.02], "layer_count": [1], "width_1": [16], "width_2": [None]},
@@ -198,3 +208,78 @@ def test_a_search_saves_its_best_trial(spark, medium_dir, tmp_path, base, space,
     sizes = dict(rows_of(stored["summary"].select("split", "row_count")))
     held_out = experiment.labelled("val", "test").count()
     assert sizes["(all)"] == sizes["val"] + sizes["test"] == held_out
+
+
+@pytest.mark.parametrize(
+    "query, family, base, schema",
+    [
+        (
+            training.tune_svm_grid,
+            "svm",
+            Svm(landmarks=20, max_iterations=2),
+            "candidate_no int, c_value double, gamma_rule string, kernel string, mean_f1 double",
+        ),
+        (
+            training.tune_logistic_grid,
+            "logistic",
+            Logistic(max_iterations=2),
+            "candidate_no int, c_value double, penalty string, mean_f1 double",
+        ),
+        (
+            training.tune_boosted_search,
+            "boosted",
+            Boosted(rounds_per_screening=800),
+            "trial_no int, max_depth int, learning_rate double, rounds int, row_share double, "
+            "feature_share double, min_gain double, mean_f1 double",
+        ),
+        (
+            training.tune_feedforward_search,
+            "fnn",
+            FeedForward(max_epochs=1),
+            "trial_no int, layer_count int, width_1 int, width_2 int, width_3 int, width_4 int, "
+            "learning_rate double, val_f1 double",
+        ),
+    ],
+    ids=["svm", "logistic", "boosted", "fnn"],
+)
+def test_the_standard_searches_list_their_candidates_in_order(
+    spark, data_dir, monkeypatch, query, family, base, schema
+):
+    standard = spaces.SEARCHES[family]
+    quick = replace(standard, base=base, trial_count=standard.trial_count and 3)
+    monkeypatch.setitem(spaces.SEARCHES, family, replace(quick, folds=standard.folds and 2))
+    result = query(spark, data_dir)
+    assert ", ".join(map(" ".join, result.dtypes)) == f"{schema}, is_best boolean"
+    rows = sorted(rows_of(result))
+    expected = [(number, *trial.values()) for number, trial in enumerate(quick.trials())]
+    assert [row[:-2] for row in rows] == expected
+    assert [row for row in rows if row[-1]] == [max(rows, key=lambda row: row[-2])]
+
+
+def test_own_folds_and_metric_by_hand(spark, experiment, tmp_path):
+    # Fold 7 holds the one row whose label contradicts its text, and the last rows have no fold.
+    good, bad = ("xe rất đẹp", "positive"), ("động cơ ồn", "negative")
+    rows = [(*good, 2), (*bad, 2), (*good, 7), (*bad, 7), (*bad, 7), (good[0], "negative", 7)]
+    rows += [(*good, None), (*bad, -1)] * 5
+    schema = "row_id bigint, split string, comment string, label string, mine int"
+    corpus = spark.createDataFrame([(n, "train", *row) for n, row in enumerate(rows)], schema)
+    search = Search(Svm(max_iterations=20), {"c": [5.0]}, folds="mine", metric="balanced_accuracy")
+    tables = train.tune(replace(experiment, corpus=corpus), search, str(tmp_path)).tables
+    clean = [(0, 2, "negative", 1, 1, 1.0), (0, 2, "positive", 1, 1, 1.0)]
+    noisy = [(0, 7, "negative", 3, 2, 5 / 6), (0, 7, "positive", 1, 1, 5 / 6)]
+    assert_same_rows(tables["trial_folds"], clean + noisy)
+    saved = load_classifier(spark, str(tmp_path))
+    assert (saved.score, saved.config["metric"]) == (pytest.approx(11 / 12), "balanced_accuracy")
+
+
+def test_tuning_on_held_out_car_segments(spark, medium_dir):
+    result = training.tune_on_given_folds(spark, medium_dir)
+    comments = inputs.raw_comments(spark, medium_dir).where("split = 'train'").collect()
+    folds = {"suv": 0, "sedan": 1, "mpv": 2, "crossover": 3}
+    labelled = (row for row in comments if row.label in CLASSES)
+    sizes = Counter((folds.get((row.segment or "").lower(), 4), row.label) for row in labelled)
+    expected = [(number, *key, size) for number in range(10) for key, size in sizes.items()]
+    assert_same_rows(result.select("candidate_no", "fold", "label", "support"), expected)
+    best = result.where("is_best").collect()
+    recalls = [row.correct_count / row.support for row in best]
+    assert len(best) == 15 and 0.6 < best[0].mean_score == pytest.approx(np.mean(recalls))

@@ -5,6 +5,7 @@ from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import Any, NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 from tonewheel.jobs import features
 from tonewheel.jobs.evaluate import store_reports
 from tonewheel.jobs.preprocess import preprocess_table
-from tonewheel.learning.blocks import VALIDATION, Blocks
+from tonewheel.learning.criteria import METRICS
+from tonewheel.learning.examples import NEVER_HELD_OUT, NO_FOLD, VALIDATION, Examples
 from tonewheel.learning.network import best_epoch
 from tonewheel.learning.parameters import FeedForward, Parameters
-from tonewheel.learning.selection import Fit, fit_all, score_candidates
+from tonewheel.learning.selection import Fit, fit_all, try_candidates
 from tonewheel.learning.spaces import Search, apply_trial
 from tonewheel.operators import labels, metrics
 from tonewheel.operators.classify import Classifier
@@ -23,13 +25,18 @@ from tonewheel.operators.folds import stratified_folds
 from tonewheel.operators.neighbours import Points
 from tonewheel.operators.preprocessing import Preprocessor
 from tonewheel.operators.profile import also_overall
+from tonewheel.operators.tagging import TableTagger
 from tonewheel.operators.tfidf import TfidfSettings, Vectorizer
 from tonewheel.operators.vectors import StoredVectors
-from tonewheel.runtime import concurrently
+from tonewheel.runtime import collect_bounded, concurrently
 from tonewheel.sources import model_store
 from tonewheel.sources.tables import store, store_rows
 
 HELD_OUT_SPLITS = ("val", "test")
+MAX_FOLDS = 100
+TRIAL_FOLDS_SCHEMA = (
+    "trial_no int, fold int, label string, support bigint, correct_count bigint, fold_score double"
+)
 
 
 class Trained(NamedTuple):
@@ -43,7 +50,8 @@ class Trained(NamedTuple):
 class Experiment:
     """A processed corpus with ``split`` and ``label``, and the features that models see it by.
 
-    Only the labelled rows of the split ``train`` are ever fitted on.
+    Only the labelled rows of the split ``train`` are ever fitted on. If a tagger segmented the
+    corpus, name it as ``segmenter``: it is saved with each model, which then segments alike.
     """
 
     corpus: DataFrame
@@ -51,41 +59,45 @@ class Experiment:
     classes: tuple[str, ...]
     column: str = "comment"
     id_column: str = "row_id"
+    segmenter: TableTagger | None = None
 
     @classmethod
-    def with_saved_features(cls, corpus: DataFrame, folder: str, **columns: str) -> "Experiment":
+    def with_saved_features(cls, corpus: DataFrame, folder: str, **others: Any) -> "Experiment":
         """Use the vectorizer and classes that :func:`~tonewheel.jobs.features.vectorize` saved."""
         spark = corpus.sparkSession
         loads = [
             lambda: model_store.load_vectorizer(spark, folder),
             lambda: labels.class_names(model_store.load_classes(spark, folder)),
         ]
-        return cls(corpus, *concurrently(spark, loads), **columns)
+        return cls(corpus, *concurrently(spark, loads), **others)
 
     def labelled(self, *splits: str) -> DataFrame:
         """Return the rows of these splits whose label is one of the classes."""
         return labels.labelled(self.corpus.where(F.col("split").isin(*splits)), self.classes)
 
-    def folds(self, fold_count: int, seed: int = 42) -> DataFrame:
-        """Return the labelled training rows, each with its stratified ``fold``."""
-        rows = self.labelled("train").select(self.id_column, self.column, "label", "label_index")
-        return stratified_folds(rows, self.id_column, fold_count, seed)
-
-    def blocks(self, folded: DataFrame | None = None, validate: bool = False) -> Blocks:
-        """Pack the training rows, plain or from :meth:`folds`, and if asked the split ``val``."""
-        pack = partial(
-            Blocks.pack,
+    def folds(self, folds: int | str, seed: int = 42) -> DataFrame:
+        """Return the labelled training rows with a ``fold``: stratified, or from a named column."""
+        rows, kept = self.labelled("train"), (self.id_column, self.column, "label", "label_index")
+        if isinstance(folds, int):
+            return stratified_folds(rows.select(*kept), self.id_column, folds, seed)
+        own = F.col(folds).cast("int")
+        return rows.select(*kept, F.when(own >= 0, own).otherwise(NEVER_HELD_OUT).alias("fold"))
+
+    def examples(self, folded: DataFrame | None = None, validate: bool = False) -> Examples:
+        """Vectorize the training rows, plain or from :meth:`folds`, and if asked the split val."""
+        vectorized = partial(
+            Examples.of,
             column=self.column,
             id_column=self.id_column,
             features=self.vectorizer,
             class_count=len(self.classes),
         )
         if folded is None:
-            blocks = pack(self.labelled("train"))
+            examples = vectorized(self.labelled("train"))
         else:
-            blocks = pack(folded, fold=F.col("fold"))
-        validation = pack(self.labelled("val"), fold=VALIDATION) if validate else None
-        return replace(blocks, validation=validation)
+            examples = vectorized(folded, fold=F.col("fold"))
+        validation = vectorized(self.labelled("val"), fold=VALIDATION) if validate else None
+        return replace(examples, validation=validation)
 
 
 def train(
@@ -105,8 +117,8 @@ def train_together(
 ) -> list[Trained]:
     """Run :func:`train` for several output folders, vectorizing the corpus only once."""
     candidates = list(by_output.values())
-    with experiment.blocks(validate=_stops_early(candidates)) as blocks:
-        fits = fit_all(blocks, candidates)
+    with experiment.examples(validate=_stops_early(candidates)) as examples:
+        fits = fit_all(examples, candidates)
     finishes = (
         partial(_finish, experiment, parameters, fit, output, ["val"], config=config)
         for (output, parameters), (fit,) in zip(by_output.items(), fits)
@@ -128,8 +140,8 @@ def train_on_balanced(
     point_id = F.xxhash64("base_row_id", "neighbour_row_id", "gap")
     rows = labels.labelled(tables["balanced"], classes).withColumn("point_id", point_id)
     stored = StoredVectors(vectorizer.width)
-    with Blocks.pack(rows, "features", "point_id", stored, len(classes)) as blocks:
-        ((fit,),) = fit_all(blocks, [parameters])
+    with Examples.of(rows, "features", "point_id", stored, len(classes)) as examples:
+        ((fit,),) = fit_all(examples, [parameters])
     trained = _finish(experiment, parameters, fit, output, HELD_OUT_SPLITS, config=config)
     return trained._replace(tables=trained.tables | tables)
 
@@ -139,8 +151,8 @@ def cross_validate(
 ) -> dict[str, DataFrame]:
     """Store each training row's held-out prediction (``predictions``) and the ``fold_scores``."""
     folded = store(experiment.folds(fold_count), output, "folds", "fold")
-    with experiment.blocks(folded, _stops_early([parameters])) as blocks:
-        (fits,) = fit_all(blocks, [parameters], range(fold_count))
+    with experiment.examples(folded, _stops_early([parameters])) as examples:
+        (fits,) = fit_all(examples, [parameters], range(fold_count))
     held_out = (
         Classifier(experiment.vectorizer, fit.model, experiment.classes).predict(
             folded.where(F.col("fold") == fold), experiment.column
@@ -161,25 +173,39 @@ def cross_validate(
 def tune(experiment: Experiment, search: Search, output: str) -> Trained:
     """Run a search, refit its best trial on all training rows, report on val and test, and save it.
 
-    The table ``trials`` lists every finished trial with its ``score``. Ties go to the earliest.
+    The table ``trials`` lists every finished trial with its ``score``, the mean over the folds that
+    have rows. Ties go to the earliest. ``trial_folds`` breaks that down by fold and true class.
     """
-    trials = search.trials()
+    spark, trials, metric = experiment.corpus.sparkSession, search.trials(), METRICS[search.metric]
     candidates = [apply_trial(search.base, trial) for trial in trials]
-    folds = range(search.folds or 0)
-    folded = experiment.folds(search.folds, search.seed) if folds else None
-    with experiment.blocks(folded, validate=not folds or _stops_early(candidates)) as blocks:
-        scores = score_candidates(blocks, candidates, folds, search.time_budget)
+    folded = experiment.folds(search.folds, search.seed) if search.folds else None
+    folds = _fold_numbers(search.folds, folded)
+    with experiment.examples(folded, not search.folds or _stops_early(candidates)) as examples:
+        counted = try_candidates(examples, candidates, folds, search.time_budget)
+        tested = [{fold: cells for fold, cells in zip(folds, own) if cells.any()} for own in counted]
+        scores = [sum(map(metric, own.values())) / max(len(own), 1) for own in tested]
         best = scores.index(max(scores))
-        ((fit,),) = fit_all(blocks, [candidates[best]])
-    trained = _finish(
-        experiment, candidates[best], fit, output, HELD_OUT_SPLITS, scores[best], trials[best]
-    )
+        ((fit,),) = fit_all(examples, [candidates[best]])
+    record = (scores[best], trials[best] | {"metric": search.metric})
+    trained = _finish(experiment, candidates[best], fit, output, HELD_OUT_SPLITS, *record)
+
     outcomes = [
         {"trial_no": number, **trial, "score": score, "is_best": number == best}
         for number, (trial, score) in enumerate(zip(trials, scores))
     ]
-    table = store_rows(experiment.corpus.sparkSession, _trial_table(outcomes), output, "trials")
-    return trained._replace(tables=trained.tables | {"trials": table})
+    details = [
+        (number, fold, label, int(support), int(correct), metric(cells))
+        for number, own in enumerate(tested)
+        for fold, cells in own.items()
+        for label, support, correct in zip(experiment.classes, cells.sum(axis=1), np.diag(cells))
+        if support
+    ]
+    by_fold = spark.createDataFrame(details, TRIAL_FOLDS_SCHEMA).coalesce(1)
+    tables = {
+        "trials": store_rows(spark, _trial_table(outcomes), output, "trials"),
+        "trial_folds": store(by_fold, output, "trial_folds"),
+    }
+    return trained._replace(tables=trained.tables | tables)
 
 
 def raw_to_report(
@@ -195,10 +221,12 @@ def raw_to_report(
 
     Each stage reads only what the one before it saved under ``output``.
     """
-    columns = {"column": column, "id_column": id_column}
+    others = {"column": column, "id_column": id_column}
+    if isinstance(preprocessor.segmenter, TableTagger):
+        others["segmenter"] = preprocessor.segmenter
     processed = preprocess_table(comments, preprocessor, output, column)
     features.vectorize(processed, f"{output}/features", settings, column)
-    experiment = Experiment.with_saved_features(processed, f"{output}/features", **columns)
+    experiment = Experiment.with_saved_features(processed, f"{output}/features", **others)
     train(experiment, parameters, f"{output}/model")
     reloaded = model_store.load_classifier(comments.sparkSession, f"{output}/model")
     tables = _predict(experiment, reloaded, f"{output}/evaluation", HELD_OUT_SPLITS)
@@ -210,6 +238,15 @@ def _stops_early(candidates: Sequence[Parameters]) -> bool:
     return any(isinstance(candidate, FeedForward) for candidate in candidates)
 
 
+def _fold_numbers(folds: int | str | None, folded: DataFrame | None) -> list[int]:
+    if not isinstance(folds, str):
+        return list(range(folds)) if folds else [NO_FOLD]
+    given = collect_bounded(folded.select("fold").where("fold >= 0").distinct(), MAX_FOLDS, "folds")
+    if not len(given):
+        raise ValueError(f"the column {folds!r} holds out no labelled training row")
+    return sorted(given["fold"].to_pylist())
+
+
 def _trial_table(outcomes: list[dict]) -> pa.Table:
     """Tabulate trials. A setting that mixes words and numbers, as ``gamma`` may, becomes text."""
 
@@ -245,9 +282,8 @@ def _finish(
 ) -> Trained:
     """Report on ``splits`` and save the model, by default with the macro F1 of the split val."""
     spark = experiment.corpus.sparkSession
-    classifier = Classifier(
-        experiment.vectorizer, fit.model, experiment.classes, parameters, score, config or {}
-    )
+    record = (parameters, score, config or {}, experiment.segmenter)
+    classifier = Classifier(experiment.vectorizer, fit.model, experiment.classes, *record)
     tables = _predict(experiment, classifier, output, splits)
     counts = tables["label_pairs"]
 

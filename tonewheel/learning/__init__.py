@@ -1,5 +1,6 @@
-"""Data-parallel training.
+"""Fitting and comparing models.
 
-Rows stay on the executors, packed into cached blocks. Every step of a fit is a Spark job that sums
-something of model size over them, and all candidates and folds of a search share those jobs.
+MLlib fits the logistic and support vector models. It would make the sparse features dense for
+trees and networks, and read the rows again for every candidate of a grid, so those three sum their
+histograms or gradients over batches of rows instead.
 """

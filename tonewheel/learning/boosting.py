@@ -1,236 +1,265 @@
-"""Gradient-boosted trees on sparse features, with two Spark jobs per stage of many trees.
+"""Gradient-boosted trees on sparse features, from histograms that Spark sums over all rows.
 
-Growing trees level by level costs a job per level, tree and class: ten thousand jobs for the
-default model. Here a stage first screens every split on all rows and keeps a panel of the best for
-each class. A row's answers to its panel form a bit pattern, and Spark sums gradients and curvatures
-by pattern. That table is the exact joint histogram of the panel, its size is bounded whatever the
-number of rows, and the stage's trees are all grown on it.
+Every node chooses its split among all quantile bins of all the features drawn for its tree. Only
+the lighter child of a split is summed, since the other is its parent less that child.
+
+A level takes a pass over the rows, so the rounds overlap: each pass adds a level to the trees of
+several rounds and finishes the oldest. A tree is shaped by the gradients at its start, and its
+leaves take their Newton steps from the gradients after all earlier trees.
+
+A gradient and its curvature travel as one complex number. Both are rounded to a binary grid, which
+makes their sums exact and the trees independent of the partitioning.
 """
 
-from collections.abc import Sequence
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import functions as F
 
-from tonewheel.learning.blocks import Block, Blocks
-from tonewheel.learning.models import BoostedTrees, Stage, Trees
+from tonewheel.learning.examples import Batch, Evolving, Examples, total
+from tonewheel.learning.models import BoostedTrees, Forest, softmax
 from tonewheel.learning.parameters import Boosted
-from tonewheel.learning.sparse import SparseRows
-from tonewheel.learning.trees import grow_trees, split_gains
-from tonewheel.runtime import core_count
-
-PANEL_SIZE = 16
-SHORTLIST_SIZE = 256
-# Grams of one word mark nearly the same rows. A panel takes one of any two splits this correlated.
-MAX_CORRELATION = 0.6
-SKETCH_BITS = 40
-# Rows of one pattern are dealt into this many cells, and each tree samples whole cells.
-CELLS_PER_PATTERN = 8
-# Cell sums are fixed-point numbers, so that they do not depend on the order of addition.
+
 FIXED_POINT = 2.0**20
-STAGES_PER_CHECKPOINT = 8
-CELL_SCHEMA = "ensemble int, cell int, gradient bigint, curvature bigint"
-TREES_SCHEMA = (
-    "ensemble int, roots array<int>, masks array<int>, children array<int>, values array<double>"
-)
+ROUNDS_PER_REFRESH = 12
+# Quantiles are read from counts in this many cells, of which a quarter lie below the mean value.
+QUANTILE_CELLS = 32
+# Smaller gains are noise of the arithmetic.
+MIN_GAIN = 1e-6
 
+# Cells and their sums. A cell may be listed more than once.
+Histogram = tuple[np.ndarray, np.ndarray]
 
-class Splits(NamedTuple):
-    """The tests ``row[term] > threshold``, each with a unit sketch of the rows that pass it."""
 
-    terms: np.ndarray
-    thresholds: np.ndarray
-    sketches: np.ndarray
+class Candidates(NamedTuple):
+    """A node's possible splits, the sums over the rows that pass each, and the node's own sum."""
 
+    splits: np.ndarray
+    passing: np.ndarray
+    total: complex
 
-class Ensemble(NamedTuple):
-    """The trees that one model grows for one class in the current stage."""
 
-    model: int
+class Request(NamedTuple):
+    """What a pass sums for a tree: the histograms of ``nodes``, or without any its leaves."""
+
+    round_no: int
     label: int
-    parameters: Boosted
-    panel: np.ndarray
-
-
-def fit_boosted(blocks: Blocks, tasks: Sequence[tuple[Boosted, int]]) -> list[BoostedTrees]:
-    """Fit a model for each pair of parameters and held-out fold, all in the same jobs."""
-    splits, state = _tested_blocks(blocks, len(tasks))
-    held_out = np.array([fold for _, fold in tasks])
-    models = [BoostedTrees(blocks.class_count, []) for _ in tasks]
-    cached: list[Blocks] = []
-    try:
-        for stage in count():
-            active = [n for n, (p, _) in enumerate(tasks) if stage * p.rounds_per_stage < p.rounds]
-            if not active:
-                return models
-            if stage % STAGES_PER_CHECKPOINT == 0:
-                state = state.checkpoint()
-            cached.append(state.cache())
-            ensembles = _screen(state, splits, tasks, active, held_out)
-            if len(cached) > 1:
-                cached.pop(0).release()
-            grown = _grow(state, ensembles, held_out, stage)
-            for (model, label, _, panel), trees in zip(ensembles, grown):
-                added = Stage(label, splits.terms[panel], splits.thresholds[panel], trees)
-                models[model].stages.append(added)
-            state = _with_trees(state, ensembles, grown)
-    finally:
-        for blocks_in_cache in cached:
-            blocks_in_cache.release()
-
-
-def _tested_blocks(blocks: Blocks, model_count: int) -> tuple[Splits, Blocks]:
-    """Choose the splits, and list in each block the rows that pass each of them.
-
-    A term is split at zero and at its mean non-zero value. Splits that mark the same training rows
-    are kept once.
-    """
-    width, class_count = blocks.width, blocks.class_count
-
-    def term_sums(block: Block, _) -> list[np.ndarray]:
-        rows = block.matrix
-        return [np.bincount(rows.indices, weights, width) for weights in (rows.values, None)]
-
-    totals, occurrences = blocks.total(term_sums)
-    terms = np.tile(np.arange(width), 2)
-    thresholds = np.append(np.zeros(width), totals / np.maximum(occurrences, 1)).astype(np.float32)
-
-    def passing(block: Block, chosen: np.ndarray) -> SparseRows:
-        tested = block.matrix.transposed()[terms[chosen]]
-        owners = tested.entry_rows
-        passes = tested.values > thresholds[chosen][owners]
-        ones = np.ones(passes.sum(), np.int8)
-        return SparseRows.from_entries(
-            owners[passes], tested.indices[passes], ones, len(chosen), tested.width
-        )
-
-    def sketch(block: Block, _) -> list[np.ndarray]:
-        signs = (block.draws[:, None] >> np.arange(SKETCH_BITS) & 1) * 2 - 1
-        marks = np.column_stack([np.ones(len(signs)), signs])
-        return [passing(block, np.arange(len(terms))) @ marks, marks.sum(axis=0)]
-
-    # Sums of random signs, less their expected value: the cosine of two estimates the correlation.
-    marked, overall = blocks.total(sketch)
-    sketches = (marked - marked[:, :1] * overall / overall[0]).astype(np.float32)
-    fingerprints = np.einsum("ij,j", marked, np.random.default_rng(0).random(SKETCH_BITS + 1))
-    kept = np.sort(np.unique(fingerprints, return_index=True)[1])
-    lengths = np.maximum(np.linalg.norm(sketches[kept], axis=1, keepdims=True), 1)
-
-    def change(block: Block) -> Block:
-        margins = np.zeros((model_count, class_count, len(block.labels)), np.float32)
-        return block._replace(matrix=passing(block, kept), margins=margins)
-
-    splits = Splits(terms[kept], thresholds[kept], sketches[kept] / lengths)
-    return splits, blocks.map(change, len(kept))
-
-
-def _derivatives(block: Block, held_out: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return the loss's gradient and curvature by model, class and row; zero for unseen rows."""
-    odds = np.exp(block.margins - block.margins.max(axis=1, keepdims=True))
-    shares = odds / odds.sum(axis=1, keepdims=True)
-    truth = np.arange(shares.shape[1])[:, None] == block.labels
-    trains = block.trains(held_out).T[:, None]
-    return (shares - truth) * trains, 2 * shares * (1 - shares) * trains
-
-
-def _patterns(block: Block, panel: np.ndarray) -> np.ndarray:
-    passing = block.matrix[panel]
-    return np.bincount(passing.indices, 1 << passing.entry_rows, passing.width).astype(np.int32)
-
-
-def _screen(
-    state: Blocks,
-    splits: Splits,
-    tasks: Sequence[tuple[Boosted, int]],
-    active: list[int],
-    held_out: np.ndarray,
-) -> list[Ensemble]:
-    """Rate every split as a root for each active model and class, and pick the panels."""
-
-    def sums(block: Block, _) -> list[np.ndarray]:
-        both = np.stack(_derivatives(block, held_out), axis=2)[active]
-        columns = both.reshape(-1, len(block.labels)).T
-        passing = block.matrix.with_values(block.matrix.values.astype(np.float32))
-        return [np.ascontiguousarray((passing @ columns).T), columns.sum(axis=0, dtype=float)]
-
-    passed, totals = state.total(sums)
-    owners = [(model, label) for model in active for label in range(state.class_count)]
-    ensembles = []
-    for number, (model, label) in enumerate(owners):
-        parameters, own = tasks[model][0], slice(2 * number, 2 * number + 2)
-        gains = split_gains(*passed[own], *totals[own].tolist(), parameters)
-        ensembles.append(Ensemble(model, label, parameters, _pick_panel(gains, splits.sketches)))
-    return ensembles
-
-
-def _pick_panel(gains: np.ndarray, sketches: np.ndarray) -> np.ndarray:
-    best = np.argpartition(-gains, min(SHORTLIST_SIZE, len(gains) - 1))[:SHORTLIST_SIZE]
-    remaining, panel = best[np.lexsort((best, -gains[best]))], []
-    while len(remaining) and len(panel) < PANEL_SIZE:
-        leader, rest = remaining[0], remaining[1:]
-        panel.append(leader)
-        remaining = rest[np.einsum("ij,j", sketches[rest], sketches[leader]) < MAX_CORRELATION]
-    return np.array(panel)
-
-
-def _grow(
-    state: Blocks, ensembles: list[Ensemble], held_out: np.ndarray, stage: int
-) -> list[Trees]:
-    """Sum the derivatives by cell, then grow each ensemble's trees in a task of its own."""
-
-    def cells_of(block: Block) -> pa.RecordBatch:
-        derivatives = _derivatives(block, held_out)
-        random = np.random.default_rng([stage, block.draws[0]])
-        lots = random.integers(CELLS_PER_PATTERN, size=len(block.labels), dtype=np.int32)
-        parts = []
-        for number, (model, label, _, panel) in enumerate(ensembles):
-            keys = lots << PANEL_SIZE | _patterns(block, panel)
-            cells, rows = np.unique(keys, return_inverse=True)
-            sums = (np.bincount(rows, values[model, label]) for values in derivatives)
-            fixed = (np.rint(FIXED_POINT * values).astype(np.int64) for values in sums)
-            parts.append((np.full_like(cells, number), cells, *fixed))
-        columns = [np.concatenate(column) for column in zip(*parts)]
-        return pa.record_batch(columns, names=["ensemble", "cell", "gradient", "curvature"])
-
-    def grow(cells: pa.Table) -> pa.Table:
-        cells = cells.sort_by("cell")
-        _, label, parameters, panel = ensembles[cells["ensemble"][0].as_py()]
-        rounds_left = parameters.rounds - stage * parameters.rounds_per_stage
-        trees = grow_trees(
-            cells["cell"].to_numpy(),
-            cells["gradient"].to_numpy() / FIXED_POINT,
-            cells["curvature"].to_numpy() / FIXED_POINT,
-            len(panel),
-            min(rounds_left, parameters.rounds_per_stage),
-            parameters,
-            np.random.default_rng([parameters.seed, label, stage]),
-        )
-        arrays = {name: [values] for name, values in trees._asdict().items()}
-        return pa.table({"ensemble": cells["ensemble"][:1], **arrays})
-
-    task_count = min(len(ensembles), core_count(state.table.sparkSession))
-    grown = (
-        state.emit(cells_of, CELL_SCHEMA)
-        .groupBy("ensemble", "cell")
-        .agg(F.sum("gradient").alias("gradient"), F.sum("curvature").alias("curvature"))
-        .repartitionById(task_count, "ensemble")
-        .groupBy("ensemble")
-        .applyInArrow(grow, TREES_SCHEMA)
-        .toArrow()
-        .sort_by("ensemble")
-    )
-    columns = [grown[name] for name in Trees._fields]
-    return [Trees(*(cell.values.to_numpy() for cell in row)) for row in zip(*columns)]
-
-
-def _with_trees(state: Blocks, ensembles: list[Ensemble], grown: list[Trees]) -> Blocks:
-    def change(block: Block) -> Block:
-        margins = block.margins.copy()
-        for (model, label, _, panel), trees in zip(ensembles, grown):
-            margins[model, label] += trees.total(_patterns(block, panel))
-        return block._replace(margins=margins)
-
-    return state.map(change)
+    rounds_known: int
+    nodes: list[int]
+
+
+class Sapling:
+    """A tree that is still growing. Split ``term * bins + n`` tests for a bin above ``n``."""
+
+    def __init__(self, round_no: int, label: int, rounds_known: int, parameters: Boosted):
+        self.request = Request(round_no, label, rounds_known, [0])
+        self.parameters, self.depth = parameters, 0
+        self.splits, self.children = [0], [0]
+        self.parents: list[Candidates] = []
+
+    def forest(self, values: np.ndarray | None = None) -> Forest:
+        """Return the tree as grown so far, with bin numbers for thresholds."""
+        terms, bins = np.divmod(self.splits, self.parameters.bins)
+        bins = np.where(self.children == np.arange(len(bins)), np.inf, bins)
+        values = np.zeros(len(terms)) if values is None else values
+        labels = np.array([self.request.label])
+        return Forest(labels, np.array([0]), terms, bins, np.array(self.children), values)
+
+    def add_level(self, histograms: list[Histogram], width: int) -> None:
+        """Split the deepest nodes, given the histograms that were requested."""
+        level = {}
+        for number, (node, histogram) in enumerate(zip(self.request.nodes, histograms)):
+            passing, own = _cumulated(histogram, width, self.parameters.bins)
+            if self.depth == 0:
+                splits = np.flatnonzero(self._drawn_splits(width) & (passing.imag > 0))
+            else:
+                splits, above, whole = self.parents[number]
+                sibling = node + 1 if node % 2 else node - 1
+                level[sibling] = Candidates(splits, above - passing[splits], whole - own)
+            level[node] = Candidates(splits, passing[splits], own)
+        self.depth += 1
+        self.request, self.parents = self.request._replace(nodes=[]), []
+        for node in sorted(level):
+            self._split(node, level[node])
+
+    def _drawn_splits(self, width: int) -> np.ndarray:
+        random = np.random.default_rng([self.parameters.seed, *self.request[:2]])
+        return np.repeat(random.random(width) < self.parameters.feature_share, self.parameters.bins)
+
+    def _split(self, node: int, candidates: Candidates) -> None:
+        (splits, passing, whole), settings = candidates, self.parameters
+        # A split that leaves too little on one side here does so in every node below as well.
+        lightest = np.minimum(passing.imag, whole.imag - passing.imag)
+        allowed = np.flatnonzero(lightest >= max(settings.min_child_weight, 1 / FIXED_POINT))
+        splits, passing = splits[allowed], passing[allowed]
+        gains = split_gains(passing.real, passing.imag, whole.real, whole.imag, settings)
+        if not len(gains) or gains.max() <= max(settings.min_gain, MIN_GAIN):
+            return
+        best, first = gains.argmax(), len(self.children)
+        self.splits[node], self.children[node] = splits[best], first
+        self.splits += [0, 0]
+        self.children += [first, first + 1]
+        if self.depth < settings.max_depth:
+            self.request.nodes.append(first + int(2 * passing[best].imag < whole.imag))
+            self.parents.append(Candidates(splits, passing, whole))
+
+
+def fit_boosted(examples: Examples, parameters: Boosted, held_out: int) -> BoostedTrees:
+    """Fit on the rows outside a fold, with about one Spark job per round."""
+    width, class_count = examples.width, examples.class_count
+    edges = quantile_edges(examples, parameters.bins, held_out)
+    shared_edges = examples.batches.context.broadcast(edges)
+
+    def binned(batch: Batch) -> Batch:
+        rows = np.flatnonzero(batch.trains(held_out))
+        matrix, *rest = (column[rows] for column in batch[:4])
+        bins = (matrix.values[:, None] > shared_edges.value[matrix.indices]).sum(1, np.uint8)
+        return Batch(matrix.with_values(bins), *rest, np.zeros((len(rows), class_count)))
+
+    finished: list[Forest] = []
+    growing: list[list[Sapling]] = []
+    applied = 0
+    with Evolving(examples, binned) as state:
+        while (done := len(finished)) < parameters.rounds:
+            round_no = done + len(growing)
+            if round_no < parameters.rounds and len(growing) < parameters.overlapping_rounds:
+                growing.append([Sapling(round_no, n, done, parameters) for n in range(class_count)])
+            if (oldest := growing[0][0].request.rounds_known) >= applied + ROUNDS_PER_REFRESH:
+                state.change(_adding(Forest.joined(finished[applied:oldest])))
+                applied = oldest
+
+            ripe = [] if any(tree.request.nodes for tree in growing[0]) else growing.pop(0)
+            unripe = [tree for trees in growing for tree in trees if tree.request.nodes]
+            sums = iter(_sum_requests(state, finished[applied:], applied, ripe + unripe, width))
+            if ripe:
+                finished.append(Forest.joined([_with_leaves(tree, next(sums)) for tree in ripe]))
+            for tree in unripe:
+                tree.add_level([next(sums) for _ in tree.request.nodes], width)
+
+    forest = Forest.joined(finished)
+    inner = np.isfinite(forest.thresholds)
+    forest.thresholds[inner] = edges[forest.terms[inner], forest.thresholds[inner].astype(int)]
+    return BoostedTrees(class_count, forest)
+
+
+def quantile_edges(examples: Examples, bins: int, held_out: int) -> np.ndarray:
+    """Return each feature's thresholds: zero, then quantiles of its positive training values."""
+    width = examples.width
+
+    def entries(batch: Batch) -> tuple[np.ndarray, np.ndarray]:
+        matrix = batch.matrix[np.flatnonzero(batch.trains(held_out))]
+        return matrix.indices[matrix.values > 0], matrix.values[matrix.values > 0]
+
+    def sums(batch: Batch) -> list[np.ndarray]:
+        terms, values = entries(batch)
+        return [np.bincount(terms, weights, width) for weights in (_rounded(values), None)]
+
+    totals, occurrences = total(examples.batches, sums)
+    steps = np.maximum(totals / np.maximum(occurrences, 1), 1 / FIXED_POINT) * 4 / QUANTILE_CELLS
+
+    def counts(batch: Batch) -> list[np.ndarray]:
+        terms, values = entries(batch)
+        cells = np.minimum(values / steps[terms], QUANTILE_CELLS - 1).astype(int)
+        return [np.bincount(terms * QUANTILE_CELLS + cells, None, width * QUANTILE_CELLS)]
+
+    below = total(examples.batches, counts)[0].reshape(width, -1).cumsum(axis=1)
+    wanted = (below[:, -1:] * level / bins for level in range(1, bins))
+    cells = [np.abs(below - count).argmin(axis=1) + 1 for count in wanted]
+    return np.float32(np.stack([np.zeros(width), *cells], axis=1) * steps[:, None])
+
+
+def split_gains(gradient, curvature, all_gradient, all_curvature, parameters: Boosted):
+    """Return how much each split lowers the penalised loss, given the sums on its passing side."""
+
+    def worth(gradients, curvatures):
+        return _shrunk(gradients, parameters) ** 2 / (curvatures + parameters.leaf_l2)
+
+    rest = (all_gradient - gradient, np.maximum(all_curvature - curvature, 0))
+    gains = worth(gradient, curvature) + worth(*rest) - worth(all_gradient, all_curvature)
+    return np.where(np.minimum(curvature, rest[1]) >= parameters.min_child_weight, gains, -np.inf)
+
+
+def leaf_values(gradients: np.ndarray, curvatures: np.ndarray, parameters: Boosted) -> np.ndarray:
+    """Return the damped Newton step of each leaf."""
+    steps = -_shrunk(gradients, parameters) / (curvatures + parameters.leaf_l2)
+    return parameters.learning_rate * steps
+
+
+def _shrunk(gradients, parameters: Boosted):
+    limit = parameters.leaf_l1
+    return gradients - np.clip(gradients, -limit, limit) if limit else gradients
+
+
+def _rounded(values: np.ndarray) -> np.ndarray:
+    return np.rint(values * FIXED_POINT) / FIXED_POINT
+
+
+def _dense(histogram: Histogram, size: int) -> np.ndarray:
+    sums = np.zeros(size, complex)
+    np.add.at(sums, *histogram)
+    return sums
+
+
+def _compacted(histogram: Histogram, size: int) -> Histogram:
+    """List each cell once if the list has grown long, which bounds it by the number of cells."""
+    if 4 * len(histogram[0]) < size:
+        return histogram
+    sums = _dense(histogram, size)
+    cells = np.flatnonzero(sums != 0)
+    return cells.astype(np.int32), sums[cells]
+
+
+def _cumulated(histogram: Histogram, width: int, bins: int) -> tuple[np.ndarray, complex]:
+    """Return the sums over the rows that pass each split, and over all rows: the last cell."""
+    sums = _dense(histogram, width * bins + 1)
+    by_term = sums[:-1].reshape(width, bins)
+    for number in range(bins - 1, 0, -1):
+        by_term[:, number - 1] += by_term[:, number]
+    return sums[:-1], sums[-1]
+
+
+def _with_leaves(tree: Sapling, histogram: Histogram) -> Forest:
+    sums = _dense(histogram, len(tree.children))
+    return tree.forest(_rounded(leaf_values(sums.real, sums.imag, tree.parameters)))
+
+
+def _adding(forest: Forest):
+    def update(batch: Batch) -> Batch:
+        added = forest.margins(batch.matrix, batch.margins.shape[1])
+        return batch._replace(margins=batch.margins + added)
+
+    return update
+
+
+def _sum_requests(
+    state: Evolving, recent: list[Forest], applied: int, trees: list[Sapling], width: int
+) -> list[Histogram]:
+    """Answer the trees' requests in one job. The cached margins lack the ``recent`` rounds."""
+    forest = Forest.joined([*recent, *(tree.forest() for tree in trees)])
+    requests, settings = [tuple(tree.request) for tree in trees], trees[0].parameters
+    bins, seed, row_share = settings.bins, settings.seed, settings.row_share
+    size = max(width * bins + 1, len(forest.children))
+
+    def answer(batch: Batch) -> list[Histogram]:
+        leaves, (rows, classes) = forest.leaves(batch.matrix), batch.margins.shape
+        first = len(leaves) - len(requests)
+        steps = forest.values[leaves[:first]].reshape(first // classes, classes, rows)
+        margins = np.cumsum([batch.margins, *steps.transpose(0, 2, 1)], axis=0)
+        places, histograms = leaves[first:] - forest.roots[first:, None], []
+        for (round_no, label, rounds_known, nodes), place in zip(requests, places):
+            share = softmax(margins[rounds_known - applied if nodes else -1])[:, label]
+            slopes = _rounded(share - (batch.labels == label) + 2j * share * (1 - share))
+            drawn = batch.lots(seed, round_no, label) < row_share
+            if not nodes:
+                histograms.append((place[drawn], slopes[drawn]))
+            for members in (np.flatnonzero(drawn & (place == node)) for node in nodes):
+                part, own = batch.matrix[members], slopes[members]
+                positive = part.values > 0
+                cells = np.append((part.indices * bins + part.values - 1)[positive], width * bins)
+                sums = np.append(np.repeat(own, part.lengths)[positive], own.sum())
+                histograms.append(_compacted((cells.astype(np.int32), sums), size))
+        return histograms
+
+    def add(left: Histogram, right: Histogram) -> Histogram:
+        return _compacted(tuple(map(np.concatenate, zip(left, right))), size)
+
+    return total(state.batches, answer, add)

@@ -4,65 +4,104 @@ An exact kernel machine compares all pairs of rows. Here every row is compared w
 of landmark rows, and a linear model is then trained on all rows in that space.
 """
 
+from collections.abc import Sequence
+from dataclasses import replace
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.linalg import VectorUDT
+from pyspark import RDD
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tonewheel.learning.blocks import Block, Blocks
-from tonewheel.learning.linear import feature_moments
+from tonewheel.functions.expressions import draw
+from tonewheel.learning.examples import NO_FOLD, Batch, Examples
+from tonewheel.learning.grids import Space, feature_moments, svm_trials
+from tonewheel.learning.linear import fit_linear_svm
 from tonewheel.learning.models import KernelMap, KernelVoting, PairVoting
 from tonewheel.learning.parameters import Svm
 from tonewheel.learning.sparse import SparseRows
 
 
-def resolve_gamma(blocks: Blocks, gamma: str | float) -> float:
-    """Turn the rule ``auto`` or ``scale`` into a number."""
-    if gamma == "auto":
-        return 1 / blocks.width
-    if gamma == "scale":
-        moments = feature_moments(blocks)
-        variance = float(moments.mean_squares.mean() - moments.means.mean() ** 2)
-        return 1 / (blocks.width * variance) if variance > 0 else 1.0
-    return float(gamma)
-
-
-def fit_kernel_map(blocks: Blocks, parameters: Svm) -> KernelMap:
-    """Draw landmarks and find the projection that whitens their kernel matrix."""
-    landmarks = _draw_rows(blocks, parameters.landmarks, parameters.seed)
-    mapping = KernelMap(parameters.kernel, resolve_gamma(blocks, parameters.gamma), landmarks)
-    spectrum, directions = np.linalg.eigh(mapping.similarities(landmarks))
-    # Repeated landmarks give zero eigenvalues, and the sigmoid kernel negative ones.
-    sizes = np.abs(spectrum)
-    ridge = max(-spectrum[0], 1e-3 * np.median(sizes), 1e-12 * sizes.max(), 1e-300)
-    return mapping._replace(projection=directions / np.sqrt(sizes + ridge))
-
+class Landmarks(NamedTuple):
+    """Training rows drawn by hash, and their folds."""
 
-def mapped_blocks(blocks: Blocks, mapping: KernelMap) -> Blocks:
-    """Replace every row's features with its mapped ones."""
+    rows: SparseRows
+    folds: np.ndarray
 
-    def change(block: Block) -> Block:
-        return block._replace(matrix=mapping.features(block.matrix).astype(np.float32))
+    @classmethod
+    def of(cls, examples: Examples, parameters: Svm) -> "Landmarks":
+        """Draw the rows by their ids first, so that only the chosen vectors travel."""
+        lots = examples.table.select("draw").orderBy(draw(parameters.seed, "draw"))
+        drawn = examples.table.join(F.broadcast(lots.limit(parameters.landmarks)), "draw", "semi")
+        found = drawn.withColumn("features", F.unwrap_udt("features")).toArrow().sort_by("draw")
+        vectors = SparseRows.from_vectors(found["features"].combine_chunks())
+        return cls(vectors, found["fold"].to_numpy())
 
-    return blocks.map(change, len(mapping.landmarks))
+    def compared_with(self, batches: RDD[Batch]) -> RDD[Batch]:
+        """Replace the features with all that any kernel needs to know of a row."""
+        return batches.map(lambda b: b._replace(matrix=np.float32(b.matrix.against(self.rows))))
 
+    def whitening(self, mapping: KernelMap, held_out: int = NO_FOLD) -> np.ndarray:
+        """Return the matrix that turns similarities into features whose products are the kernel.
 
-def with_kernel(voting: PairVoting, mapping: KernelMap) -> KernelVoting:
-    """Fold the projection into a model of mapped features, so that it scores plain ones."""
-    folded = PairVoting(mapping.projection @ voting.weights, voting.biases)
-    return KernelVoting(mapping._replace(projection=None), folded)
+        Landmarks of the held-out fold get no weight, so that fold shapes nothing.
+        """
+        used = np.flatnonzero(self.folds != held_out)
+        projection = np.zeros((len(self.rows), len(self.rows)))
+        if len(used):
+            spectrum, directions = np.linalg.eigh(mapping.similarities(self.rows[used])[:, used])
+            # Repeated landmarks give zero eigenvalues, and the sigmoid kernel negative ones.
+            sizes = np.abs(spectrum)
+            ridge = max(-spectrum[0], 1e-3 * np.median(sizes), 1e-12 * sizes.max(), 1e-300)
+            projection[used, : len(used)] = directions / np.sqrt(sizes + ridge)
+        return projection
 
 
-def _draw_rows(blocks: Blocks, count: int, seed: int) -> SparseRows:
-    """Draw ``count`` training rows uniformly; blocks offer only those with a low random key."""
-    cutoff = (2 * count + 100) / blocks.row_count
+def resolve_gamma(examples: Examples, gamma: str | float) -> float:
+    """Turn the rule ``auto`` or ``scale`` into a number."""
+    if gamma == "auto":
+        return 1 / examples.width
+    if gamma == "scale":
+        moments = feature_moments(examples.batches)
+        variance = float(moments.mean_squares.mean() - moments.means.mean() ** 2)
+        return 1 / (examples.width * variance) if variance > 0 else 1.0
+    return float(gamma)
 
-    def offer(block: Block) -> pa.RecordBatch:
-        keys = np.random.default_rng([seed, block.draws[0]]).random(len(block.draws))
-        rows = np.flatnonzero(keys < cutoff)
-        return pa.record_batch({"key": keys[rows], "row": block.matrix[rows].to_vectors()})
 
-    offered = blocks.emit(offer, StructType().add("key", "double").add("row", VectorUDT()))
-    drawn = offered.orderBy("key").limit(count).select(F.unwrap_udt("row").alias("row"))
-    return SparseRows.from_vectors(drawn.toArrow()["row"].combine_chunks())
+def fit_kernel_svm(examples: Examples, parameters: Svm, held_out: int) -> KernelVoting:
+    """Map the rows, let MLlib separate them, and fold the map into the weights."""
+    landmarks = Landmarks.of(examples, parameters)
+    mapping = _kernel_map(examples, parameters, landmarks)
+    projection = examples.batches.context.broadcast(landmarks.whitening(mapping, held_out))
+
+    @F.arrow_udf("array<float>")
+    def mapped(vectors: pa.Array) -> pa.Array:
+        rows = np.float32(mapping.similarities(SparseRows.from_vectors(vectors)) @ projection.value)
+        starts = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+        return pa.ListArray.from_arrays(starts, rows.ravel())
+
+    compact = examples.table.withColumn("features", mapped(F.unwrap_udt("features"))).persist()
+    try:
+        table = compact.withColumn("features", array_to_vector("features"))
+        dense = replace(examples, table=table, width=len(landmarks.rows))
+        voting = fit_linear_svm(dense, parameters, held_out)
+    finally:
+        compact.unpersist()
+    return KernelVoting(mapping, PairVoting(projection.value @ voting.weights, voting.biases))
+
+
+def kernel_trials(
+    examples: Examples, landmarks: Landmarks, compared: RDD[Batch], tasks: Sequence[tuple[Svm, int]]
+) -> list[KernelVoting]:
+    """Fit a grid's trials of one kernel and gamma on the ``compared`` rows that all kernels share."""
+    mapping = _kernel_map(examples, tasks[0][0], landmarks)
+    bases = {fold: landmarks.whitening(mapping, fold) for fold in {fold for _, fold in tasks}}
+    kernel = mapping.function()
+    similarities = compared.map(lambda batch: batch._replace(matrix=kernel(batch.matrix)))
+    votings = svm_trials(Space(similarities, examples.class_count, bases), tasks)
+    return [KernelVoting(mapping, voting) for voting in votings]
+
+
+def _kernel_map(examples: Examples, parameters: Svm, landmarks: Landmarks) -> KernelMap:
+    return KernelMap(parameters.kernel, resolve_gamma(examples, parameters.gamma), landmarks.rows)

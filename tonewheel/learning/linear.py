@@ -1,211 +1,88 @@
-"""Logistic regression and linear support vector models, any number of them in the same passes.
+"""Logistic regression and support vector separators, fitted by MLlib."""
 
-Each pass broadcasts the current weights of all unfinished problems and sums their losses and
-gradients, where MLlib would read the rows again for every candidate, fold and class pair. Features
-are centred but keep their scale: MLlib always standardises them, and with many rare terms that
-makes the penalty so ill-conditioned that a fit takes ten times the passes.
-"""
-
-from collections import defaultdict
-from collections.abc import Callable, Sequence
-from dataclasses import replace
-from itertools import islice
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
+from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tonewheel.learning.blocks import Block, Blocks
+from tonewheel.learning.examples import Examples
 from tonewheel.learning.models import Network, PairVoting, class_pairs
 from tonewheel.learning.parameters import Logistic, Svm
-from tonewheel.learning.quasi_newton import Estimate, minimise
+from tonewheel.runtime import concurrently
 
-WEIGHTS_PER_PASS = 6_000_000
-# The hinge's corner is rounded over this width of margin, which gives it a gradient.
-HINGE_SMOOTHING = 0.05
+ABSENT_CLASS_BIAS = -100.0
+# Roughly the second derivative of a row's loss, averaged over rows near the optimum.
 TYPICAL_CURVATURE = 0.15
-# A pilot fit pays off once its share of the rows fills the partitions and settles the weights.
-PILOT_FACTOR = 16
-PILOT_ROWS_PER_PARTITION = 10_000
-PILOT_ROWS_PER_FEATURE = 100
-
-
-class Problem(NamedTuple):
-    """One objective: the softmax over all classes or, given a ``pair``, that pair's hinge."""
-
-    parameters: Logistic | Svm
-    held_out: int
-    pair: tuple[int, int] = (0, 0)
-
-
-class Moments(NamedTuple):
-    """Each feature's mean and mean square over the training rows."""
-
-    means: np.ndarray
-    mean_squares: np.ndarray
-
-
-Estimates = dict[Problem, Estimate]
-# Takes labels, margins shaped (output, row, problem) and class pairs; gives losses and slopes.
-Loss = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
-
-
-def fit_logistic(blocks: Blocks, tasks: Sequence[tuple[Logistic, int]]) -> list[Network]:
-    """Fit a model for each pair of parameters and held-out fold."""
-    problems = [Problem(*task) for task in tasks]
-    solved = _solve_along_paths(blocks, problems, _log_loss, blocks.class_count)
-    return [Network([solved[p][:, :-1].T.copy()], [solved[p][:, -1].copy()]) for p in problems]
-
-
-def fit_linear_svm(blocks: Blocks, tasks: Sequence[tuple[Svm, int]]) -> list[PairVoting]:
-    """Fit the separators of all class pairs for each pair of parameters and held-out fold."""
-    groups = [[Problem(*task, pair) for pair in class_pairs(blocks.class_count)] for task in tasks]
-    solved = _solve_along_paths(blocks, [p for group in groups for p in group], _hinge_loss, 1)
-    stacked = (np.concatenate([solved[problem] for problem in group]) for group in groups)
-    return [PairVoting(rows[:, :-1].T.copy(), rows[:, -1].copy()) for rows in stacked]
-
-
-def feature_moments(blocks: Blocks) -> Moments:
-    """Summarise the training rows in one pass."""
-
-    def sums(block: Block, _) -> list[np.ndarray]:
-        matrix, ones = block.matrix, np.ones((len(block.labels), 1))
-        dense = isinstance(matrix, np.ndarray)
-        squares = matrix**2 if dense else matrix.with_values(matrix.values.astype(float) ** 2)
-        return [_transposed_times(matrix, ones), _transposed_times(squares, ones)]
-
-    return Moments(*(total[:, 0] / blocks.row_count for total in blocks.total(sums)))
-
+BALLAST_VALUE = 1e9
+
+
+def fit_logistic(examples: Examples, parameters: Logistic, held_out: int) -> Network:
+    """Fit on the rows outside a fold. A class without such rows is never predicted."""
+    rows, sizes = _training_rows(examples, held_out)
+    present = sorted(sizes)
+    weights = np.zeros((examples.width, examples.class_count))
+    biases = np.where(np.isin(range(examples.class_count), present), 0, ABSENT_CLASS_BIAS)
+    if len(present) > 1:
+        estimator = LogisticRegression(
+            family="multinomial",
+            elasticNetParam=parameters.l1_share,
+            **_solver_settings(parameters, sum(sizes.values())),
+        )
+        renumbered = F.array_position(F.lit(present), F.col("label")) - 1
+        fitted = estimator.fit(rows.withColumn("label", renumbered))
+        weights[:, present] = fitted.coefficientMatrix.toArray().T
+        biases[present] = fitted.interceptVector.toArray()
+    return Network([weights], [biases])
+
+
+def fit_linear_svm(examples: Examples, parameters: Svm, held_out: int) -> PairVoting:
+    """Fit the separators of all class pairs side by side, on the rows outside a fold."""
+    rows, sizes = _training_rows(examples, held_out)
+    partitions, label = rows.rdd.getNumPartitions(), F.col("label")
+
+    def separator(lower: int, higher: int) -> np.ndarray:
+        if lower not in sizes or higher not in sizes:
+            return np.append(np.zeros(examples.width), -1.0 if higher in sizes else 1.0)
+        pair = rows.where(label.isin(lower, higher)).select(
+            "features", (label == lower).cast("double").alias("label"), F.lit(1.0).alias("weight")
+        )
+        settings = _solver_settings(parameters, sizes[lower] + sizes[higher])
+        steadied = pair.union(_ballast(examples, parameters)).coalesce(partitions)
+        fitted = LinearSVC(weightCol="weight", **settings).fit(steadied)
+        return np.append(fitted.coefficients.toArray(), fitted.intercept)
 
-def _log_loss(labels: np.ndarray, margins: np.ndarray, _) -> tuple[np.ndarray, np.ndarray]:
-    truth = (labels, np.arange(len(labels)))
-    margins = margins - margins.max(axis=0)
-    odds = np.exp(margins)
-    totals = odds.sum(axis=0)
-    slopes = odds / totals
-    slopes[truth] -= 1
-    return np.log(totals) - margins[truth], slopes
+    fits = (partial(separator, *pair) for pair in class_pairs(examples.class_count))
+    separators = np.stack(concurrently(rows.sparkSession, fits), axis=1)
+    return PairVoting(separators[:-1], separators[-1])
 
 
-def _hinge_loss(
-    labels: np.ndarray, margins: np.ndarray, pairs: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    signs = (labels[:, None] == pairs[:, 0]).astype(np.float32) - (labels[:, None] == pairs[:, 1])
-    shortfall = 1 - signs * margins[0]
-    pull = np.clip(shortfall / HINGE_SMOOTHING + 0.5, 0, 1) * np.abs(signs)
-    return pull * (shortfall + HINGE_SMOOTHING / 2 * (1 - pull)), (-pull * signs)[None]
+def _training_rows(examples: Examples, held_out: int) -> tuple[DataFrame, dict[int, int]]:
+    rows = examples.table.where(F.col("fold") != held_out)
+    return rows, dict(rows.groupBy("label").count().collect())
 
 
-def _transposed_times(matrix, dense: np.ndarray) -> np.ndarray:
-    return matrix.T @ dense if isinstance(matrix, np.ndarray) else matrix.transposed_times(dense)
+def _solver_settings(parameters: Logistic | Svm, row_count: int) -> dict:
+    """Translate a cost on the summed loss into MLlib's penalty on the mean loss."""
+    return {
+        "regParam": 1 / (parameters.c * row_count),
+        "standardization": False,
+        "maxIter": parameters.max_iterations,
+        "tol": parameters.tolerance,
+    }
 
 
-def _solve_along_paths(
-    blocks: Blocks, problems: Sequence[Problem], loss: Loss, outputs: int
-) -> dict[Problem, np.ndarray]:
-    """Return each problem's weights: a row per output, whose last element is the intercept.
+def _ballast(examples: Examples, parameters: Svm) -> DataFrame:
+    """Return two opposite rows that add to every feature's variance but not to the loss.
 
-    Of problems that differ only in ``c``, the lowest and highest are solved first. The others
-    start between those two solutions, which leaves them a few steps.
+    MLlib always solves in units of a feature's deviation. For rare terms that is tiny, and the
+    penalty then makes the problem badly conditioned. These rows add the penalty's share of the
+    curvature. Variance grows with the square of a value and the hinge only in proportion, so with
+    huge values their weight can be too small to move the optimum.
     """
-    moments = feature_moments(blocks)
-    paths = defaultdict(list)
-    for problem in sorted(dict.fromkeys(problems), key=lambda problem: problem.parameters.c):
-        paths[problem._replace(parameters=replace(problem.parameters, c=1.0))].append(problem)
-
-    origin = Estimate(np.zeros(outputs * (blocks.width + 1), np.float32))
-    ends = {problem: origin for path in paths.values() for problem in (path[0], path[-1])}
-    solved = _solve_after_pilot(blocks, ends, loss, moments, blocks.row_count)
-    between = {}
-    for low, *inner, high in (path for path in paths.values() if len(path) > 2):
-        for problem in inner:
-            share = np.interp(problem.parameters.c, [low.parameters.c, high.parameters.c], [0, 1])
-            point = solved[low].point + np.float32(share) * (solved[high].point - solved[low].point)
-            between[problem] = Estimate(point)
-    solved |= _solve(blocks, between, loss, moments, blocks.row_count)
-    return {p: _uncentred(solved[p].point.reshape(outputs, -1), moments.means) for p in problems}
-
-
-def _solve_after_pilot(
-    blocks: Blocks, starts: Estimates, loss: Loss, moments: Moments, all_rows: int
-) -> Estimates:
-    """Solve a large problem from the solution for a share of its rows, so it needs few passes."""
-    needed = PILOT_ROWS_PER_PARTITION * blocks.partitions, PILOT_ROWS_PER_FEATURE * blocks.width
-    if blocks.row_count >= PILOT_FACTOR * max(needed):
-        with blocks.thinned(PILOT_FACTOR) as pilot:
-            if 2 * pilot.row_count < blocks.row_count:
-                starts = _solve_after_pilot(pilot, starts, loss, moments, all_rows)
-    return _solve(blocks, starts, loss, moments, all_rows)
-
-
-def _solve(
-    blocks: Blocks, starts: Estimates, loss: Loss, moments: Moments, all_rows: int
-) -> Estimates:
-    """Run one minimiser per problem, answering as many as fit in memory with each Spark job.
-
-    A pilot's losses are scaled up to ``all_rows``, and it hands on its estimate of the curvature.
-    """
-    means = moments.means.astype(np.float32)
-    spread = all_rows * np.append(np.abs(moments.mean_squares - moments.means**2), 1)
-    penalised = np.append(np.ones_like(means), np.float32(0))
-
-    minimisers, asked, solved = {}, {}, {}
-    for problem, start in starts.items():
-        settings, size = problem.parameters, len(start.point)
-        scale = 1 / (1 + TYPICAL_CURVATURE * settings.c * spread)
-        minimisers[problem] = minimise(
-            start,
-            np.resize(settings.l1_share * penalised, size),
-            np.resize(scale.astype(np.float32), size),
-            settings.tolerance,
-            settings.max_iterations,
-        )
-        asked[problem] = next(minimisers[problem])
-
-    while asked:
-        size = len(next(iter(asked.values())))
-        batch = list(islice(asked, max(1, WEIGHTS_PER_PASS // size)))
-        points = np.stack([asked[problem].reshape(-1, len(penalised)) for problem in batch])
-        losses, gradients = _sum_losses(blocks, batch, _uncentred(points, means), loss)
-        for problem, point, summed, gradient in zip(batch, points, losses, gradients):
-            cost = problem.parameters.c * all_rows / blocks.row_count
-            gradient[:, :-1] -= gradient[:, -1:] * means
-            ridge = (1 - problem.parameters.l1_share) * penalised * point
-            value = cost * summed + np.sum(ridge * point, dtype=float) / 2
-            try:
-                answer = (value, (np.float32(cost) * gradient + ridge).ravel())
-                asked[problem] = minimisers[problem].send(answer)
-            except StopIteration as finished:
-                is_pilot = blocks.row_count < all_rows
-                solved[problem] = finished.value if is_pilot else Estimate(finished.value.point)
-                del asked[problem]
-    return solved
-
-
-def _uncentred(weights: np.ndarray, means: np.ndarray) -> np.ndarray:
-    """Move the shift of centred features into the intercepts, so that rows can stay sparse."""
-    plain = weights.copy()
-    plain[..., -1] -= np.einsum("...i,i", weights[..., :-1], means)
-    return plain
-
-
-def _sum_losses(
-    blocks: Blocks, problems: Sequence[Problem], points: np.ndarray, loss: Loss
-) -> tuple[np.ndarray, np.ndarray]:
-    """Sum each problem's loss and gradient over its training rows, in one Spark job."""
-    count, outputs, _ = points.shape
-    held_out = np.array([problem.held_out for problem in problems])
-    pairs = np.array([problem.pair for problem in problems])
-
-    def sums(block: Block, weights: np.ndarray) -> list[np.ndarray]:
-        margins = (block.matrix @ weights[:-1] + weights[-1]).reshape(-1, count, outputs)
-        losses, slopes = loss(block.labels, margins.transpose(2, 0, 1).copy(), pairs)
-        trains = block.trains(held_out)
-        slopes = (slopes * trains).transpose(1, 2, 0).reshape(-1, count * outputs)
-        summed = np.sum(losses * trains, axis=0, dtype=float)
-        return [summed, _transposed_times(block.matrix, slopes), slopes.sum(axis=0, dtype=float)]
-
-    columns = np.ascontiguousarray(points.reshape(count * outputs, -1).T)
-    losses, by_feature, by_intercept = blocks.total(sums, columns)
-    gradients = np.empty_like(points).reshape(count * outputs, -1)
-    gradients[:, :-1], gradients[:, -1] = by_feature.T, by_intercept
-    return losses, gradients.reshape(points.shape)
+    weight = 1 / (2 * TYPICAL_CURVATURE * parameters.c * BALLAST_VALUE**2)
+    values = F.array_repeat((2 * F.col("id") - 1) * BALLAST_VALUE, examples.width)
+    signs = examples.table.sparkSession.range(2, numPartitions=1)
+    return signs.select(array_to_vector(values), F.lit(0.0), F.lit(weight))

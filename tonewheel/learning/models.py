@@ -1,5 +1,6 @@
 """Fitted models: a few arrays each, and the arithmetic that scores a batch of rows with them."""
 
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 from typing import NamedTuple
@@ -9,7 +10,7 @@ import numpy as np
 from tonewheel.learning.sparse import SparseRows
 
 KERNELS = ("rbf", "poly", "sigmoid")
-POLY_DEGREE = 3
+NODES_AT_ONCE = 2_048
 
 
 def softmax(margins: np.ndarray) -> np.ndarray:
@@ -107,24 +108,28 @@ class PairVoting(Model):
 
 
 class KernelMap(NamedTuple):
-    """Maps rows to dense features whose dot products approximate a kernel."""
+    """A kernel, and the landmark rows that other rows are compared with."""
 
     kernel: str
     gamma: float
     landmarks: SparseRows
-    projection: np.ndarray | None = None
+
+    def function(self) -> Callable[[np.ndarray], np.ndarray]:
+        """Return the kernel as a function of what :meth:`SparseRows.against` gives."""
+        kernel, gamma, squares = self.kernel, self.gamma, self.landmarks.squared_norms()
+
+        def evaluate(compared: np.ndarray) -> np.ndarray:
+            products = compared[:, :-1].astype(float)
+            if kernel == "rbf":
+                return np.exp(gamma * (2 * products - compared[:, -1:] - squares))
+            scaled = gamma * products
+            return scaled * scaled * scaled if kernel == "poly" else np.tanh(scaled)
+
+        return evaluate
 
     def similarities(self, matrix: SparseRows) -> np.ndarray:
         """Evaluate the kernel between every row and every landmark."""
-        products = matrix.dot_products(self.landmarks)
-        if self.kernel == "rbf":
-            squares = matrix.squared_norms()[:, None] + self.landmarks.squared_norms()
-            return np.exp(-self.gamma * (squares - 2 * products))
-        scaled = self.gamma * products
-        return scaled**POLY_DEGREE if self.kernel == "poly" else np.tanh(scaled)
-
-    def features(self, matrix: SparseRows) -> np.ndarray:
-        return self.similarities(matrix) @ self.projection
+        return self.function()(matrix.against(self.landmarks))
 
 
 @dataclass(frozen=True)
@@ -146,7 +151,7 @@ class KernelVoting(Model):
         return landmarks.width == width and self.voting.fits(len(landmarks), class_count)
 
     def arrays(self):
-        kernel, gamma, rows, _ = self.mapping
+        kernel, gamma, rows = self.mapping
         scalars = np.array([KERNELS.index(kernel), gamma, rows.width])
         return [scalars, rows.offsets, rows.indices, rows.values, *self.voting.arrays()]
 
@@ -157,34 +162,57 @@ class KernelVoting(Model):
         return cls(mapping, PairVoting(*arrays[4:]))
 
 
-class Trees(NamedTuple):
-    """Trees that test the bits of a pattern, with all their nodes in one set of arrays.
+class Forest(NamedTuple):
+    """Trees, each adding to the margin of one class, with all their nodes in one set of arrays.
 
-    A row moves from a node to ``children[node]``, plus one if its pattern has the bit
-    ``masks[node]``. A leaf has no mask and is its own child.
+    A row moves from a node to ``children[node]``, plus one if its value of ``terms[node]`` is
+    above ``thresholds[node]``. A leaf is its own child and has an infinite threshold.
     """
 
+    labels: np.ndarray
     roots: np.ndarray
-    masks: np.ndarray
+    terms: np.ndarray
+    thresholds: np.ndarray
     children: np.ndarray
     values: np.ndarray
 
-    def total(self, patterns: np.ndarray) -> np.ndarray:
-        """Sum the leaf values of all trees for each pattern."""
-        distinct, inverse = np.unique(patterns, return_inverse=True)
-        nodes = np.repeat(self.roots[:, None], len(distinct), axis=1)
-        while (masks := self.masks[nodes]).any():
-            nodes = self.children[nodes] + (distinct & masks != 0)
-        return self.values[nodes].sum(axis=0)[inverse]
-
-
-class Stage(NamedTuple):
-    """Some trees of one class. Bit ``i`` of a pattern is ``row[terms[i]] > thresholds[i]``."""
-
-    label: int
-    terms: np.ndarray
-    thresholds: np.ndarray
-    trees: Trees
+    @classmethod
+    def joined(cls, forests: Sequence["Forest"]) -> "Forest":
+        """Put the trees of several forests into one, in order."""
+        offsets = np.cumsum([0, *(len(forest.terms) for forest in forests)])
+        shifted = (
+            forest._replace(roots=forest.roots + offset, children=forest.children + offset)
+            for forest, offset in zip(forests, offsets)
+        )
+        return cls(*map(np.concatenate, zip(*shifted)))
+
+    def leaves(self, matrix: SparseRows) -> np.ndarray:
+        """Return the node that each tree leads each row to."""
+        return np.concatenate([nodes for _, nodes in self._walk(matrix)])
+
+    def margins(self, matrix: SparseRows, class_count: int) -> np.ndarray:
+        """Sum the leaf values for each row and class."""
+        margins = np.zeros((len(matrix), class_count))
+        for trees, nodes in self._walk(matrix):
+            for label, leaves in zip(self.labels[trees], nodes):
+                margins[:, label] += self.values[leaves]
+        return margins
+
+    def _walk(self, matrix: SparseRows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Route the rows through a few trees at a time, with only their terms made dense."""
+        ends, rows = np.append(self.roots[1:], len(self.terms)), np.arange(len(matrix))
+        cuts, entry_rows = np.flatnonzero(np.diff(self.roots // NODES_AT_ONCE)), matrix.entry_rows
+        for trees in np.split(np.arange(len(self.roots)), cuts + 1):
+            used = np.unique(self.terms[self.roots[trees[0]] : ends[trees[-1]]])
+            slots = np.full(matrix.width, -1)
+            slots[used] = np.arange(len(used))
+            found = np.flatnonzero(slots[matrix.indices] >= 0)
+            tested = np.zeros((len(used), len(matrix)), np.float32)
+            tested[slots[matrix.indices[found]], entry_rows[found]] = matrix.values[found]
+            nodes = np.repeat(self.roots[trees, None], len(matrix), axis=1)
+            while ((children := self.children[nodes]) != nodes).any():
+                nodes = children + (tested[slots[self.terms[nodes]], rows] > self.thresholds[nodes])
+            yield trees, nodes
 
 
 @dataclass(frozen=True)
@@ -192,31 +220,17 @@ class BoostedTrees(Model):
     """A softmax over each class's summed trees."""
 
     class_count: int
-    stages: list[Stage]
+    forest: Forest
 
     def scores(self, matrix):
-        by_term = matrix.with_values(matrix.values.astype(np.float32)).transposed()
-        margins = np.zeros((len(matrix), self.class_count))
-        for stage in self.stages:
-            tested = by_term[stage.terms]
-            slots = tested.entry_rows
-            bits = (tested.values > stage.thresholds[slots]) * (1 << slots)
-            patterns = np.bincount(tested.indices, bits, len(matrix)).astype(np.int32)
-            margins[:, stage.label] += stage.trees.total(patterns)
-        return softmax(margins)
+        return softmax(self.forest.margins(matrix, self.class_count))
 
     def fits(self, width, class_count):
-        known = all((stage.terms < width).all() for stage in self.stages)
-        return known and self.class_count == class_count
+        return (self.forest.terms < width).all() and self.class_count == class_count
 
     def arrays(self):
-        labels = np.array([self.class_count, *(stage.label for stage in self.stages)])
-        return [labels, *(a for s in self.stages for a in (s.terms, s.thresholds, *s.trees))]
+        return [np.array([self.class_count]), *self.forest]
 
     @classmethod
     def from_arrays(cls, arrays):
-        class_count, *labels = arrays[0].tolist()
-        size = 2 + len(Trees._fields)
-        groups = (arrays[start : start + size] for start in range(1, len(arrays), size))
-        stages = [Stage(label, *own[:2], Trees(*own[2:])) for label, own in zip(labels, groups)]
-        return cls(class_count, stages)
+        return cls(int(arrays[0][0]), Forest(*arrays[1:]))

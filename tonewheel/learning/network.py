@@ -1,26 +1,23 @@
-"""Training the feed-forward network by parameter averaging (McDonald, Hall and Mann, 2010).
+"""Training the feed-forward network by synchronous gradient steps.
 
-Every partition runs mini-batch Adam over its own rows from the shared weights, and the results are
-averaged. The input stays sparse: a step touches only the first-layer rows of its own terms.
+An epoch deals the rows by hash into a fixed number of steps, and each step is one Spark job that
+sums the gradient of its rows. The result therefore does not depend on the cluster. MLlib's
+perceptron is no option here: it makes every row dense, hundreds of times its size.
 """
 
 import math
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from tonewheel.learning.blocks import NO_FOLD, VALIDATION, Block, Blocks
+from tonewheel.learning.examples import NO_FOLD, VALIDATION, Batch, Examples, total_with
 from tonewheel.learning.models import Network, softmax
 from tonewheel.learning.parameters import FeedForward
 from tonewheel.learning.sparse import SparseRows
 
-# Copies that take more steps than this between averages drift too far apart.
-MAX_LOCAL_STEPS = 4_000
 MIN_RATE = 1e-7
 CLEAR_GAIN = 1e-4
-# Adam's decay rates for its two moments, and the floor under its divisor.
-MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.999, 1e-7
+MOMENTUM = 0.8
 
 
 class Epoch(NamedTuple):
@@ -35,27 +32,28 @@ class Epoch(NamedTuple):
 
 
 def fit_network(
-    blocks: Blocks, parameters: FeedForward, held_out: int = NO_FOLD
+    examples: Examples, parameters: FeedForward, held_out: int = NO_FOLD
 ) -> tuple[Network, list[Epoch]]:
     """Train with early stopping; return the best epoch's network and the history.
 
     Validation rows only steer stopping and the rate. Without any, the training rows do.
     """
-    network = best = _initial_network(blocks.width, blocks.class_count, parameters)
-    steps = blocks.row_count / blocks.partitions / parameters.batch_size
-    legs = math.ceil(steps / MAX_LOCAL_STEPS)
+    arrays = best = _initial_arrays(examples.width, examples.class_count, parameters)
+    velocities = [np.zeros_like(array) for array in arrays]
     history: list[Epoch] = []
     for epoch in range(1, parameters.max_epochs + 1):
         rate = next_rate([past.val_loss for past in history], parameters)
-        for leg in range(legs):
-            network = _train_leg(blocks, network, parameters, held_out, rate, (epoch, leg, legs))
-        history.append(Epoch(epoch, *_measure(blocks, network, held_out), rate))
+        for step in range(parameters.steps_per_epoch):
+            summed = _step_gradients(examples, arrays, parameters, held_out, epoch, step)
+            velocities = [MOMENTUM * old + new for old, new in zip(velocities, summed)]
+            arrays = [array - rate * _normalised(v) for array, v in zip(arrays, velocities)]
+        history.append(Epoch(epoch, *_measure(examples, arrays, held_out), rate))
         stale_epochs = epoch - best_epoch(history)
         if not stale_epochs:
-            best = network
+            best = arrays
         if stale_epochs >= parameters.patience:
             break
-    return best, history
+    return Network.from_arrays(best), history
 
 
 def best_epoch(history: list[Epoch]) -> int:
@@ -74,111 +72,61 @@ def next_rate(losses: list[float], parameters: FeedForward) -> float:
     return rate
 
 
-def _initial_network(width: int, class_count: int, parameters: FeedForward) -> Network:
+def gradients(network: Network, inputs: SparseRows, labels: np.ndarray) -> list[np.ndarray]:
+    """Return the gradient of the rows' summed log loss for each of the network's arrays."""
+    sums, hidden = inputs @ network.weights[0] + network.biases[0], []
+    for weights, biases in zip(network.weights[1:], network.biases[1:]):
+        hidden.append(np.maximum(sums, 0))
+        sums = hidden[-1] @ weights + biases
+    errors = [softmax(sums)]
+    errors[0][np.arange(len(labels)), labels] -= 1
+    for weights, signals in zip(network.weights[:0:-1], reversed(hidden)):
+        errors.insert(0, errors[0] @ weights.T * (signals > 0))
+    later = [signals.T @ error for signals, error in zip(hidden, errors[1:])]
+    return [inputs.transposed_times(errors[0]), *later, *(error.sum(axis=0) for error in errors)]
+
+
+def _initial_arrays(width: int, class_count: int, parameters: FeedForward) -> list[np.ndarray]:
     random = np.random.default_rng(parameters.seed)
     sizes = [width, *parameters.hidden, class_count]
     weights = [
         random.standard_normal(shape, np.float32) * math.sqrt(2 / shape[0])
         for shape in zip(sizes, sizes[1:])
     ]
-    return Network(weights, [np.zeros(size, np.float32) for size in sizes[1:]])
+    return [*weights, *(np.zeros(size, np.float32) for size in sizes[1:])]
 
 
-def _train_leg(
-    blocks: Blocks,
-    network: Network,
-    parameters: FeedForward,
-    held_out: int,
-    rate: float,
-    position: tuple[int, int, int],
-) -> Network:
-    """Train on one leg of an epoch, which is a share of every block, and average the copies."""
-    epoch, leg, legs = position
-
-    def train(own_blocks: Iterator[Block], shared: list[np.ndarray]) -> list[np.ndarray]:
-        optimiser, seen = _Adam(shared, rate, parameters.weight_decay), 0
-        for block in own_blocks:
-            random = np.random.default_rng([parameters.seed, epoch, leg, block.draws[0]])
-            rows = random.permutation(np.flatnonzero(block.trains(held_out))[leg::legs])
-            for start in range(0, len(rows), parameters.batch_size):
-                batch = rows[start : start + parameters.batch_size]
-                local = Network.from_arrays(optimiser.arrays)
-                inputs, labels = block.matrix[batch], block.labels[batch]
-                optimiser.step(*backpropagate(local, inputs, labels, parameters.dropout, random))
-            seen += len(rows)
-        return [np.array(seen), *(seen * array for array in optimiser.arrays)]
-
-    seen, *sums = blocks.total_by_partition(train, network.arrays())
-    return Network.from_arrays([array / int(seen) for array in sums]) if seen else network
-
-
-def backpropagate(
-    network: Network,
-    inputs: SparseRows,
-    labels: np.ndarray,
-    dropout: tuple[float, ...],
-    random: np.random.Generator,
-) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Backpropagate a mini-batch; return its terms and the gradients of the network's arrays."""
-    terms, columns = np.unique(inputs.indices, return_inverse=True)
-    weights = [network.weights[0].take(terms, axis=0), *network.weights[1:]]
-    signals = [SparseRows(inputs.offsets, columns, inputs.values, len(terms)).to_dense(np.float32)]
-    gates = []
-    for layer, biases, dropped in zip(weights[:-1], network.biases, dropout):
-        sums = signals[-1] @ layer + biases
-        passes = (sums > 0) & (random.random(sums.shape) >= dropped)
-        gates.append(passes / np.float32(1 - dropped))
-        signals.append(sums * gates[-1])
-    errors = [softmax(signals[-1] @ weights[-1] + network.biases[-1]) / len(labels)]
-    errors[0][np.arange(len(labels)), labels] -= 1 / len(labels)
-    for layer, gate in zip(weights[:0:-1], reversed(gates)):
-        errors.insert(0, errors[0] @ layer.T * gate)
-    by_weight = [signal.T @ error for signal, error in zip(signals, errors)]
-    return terms, [*by_weight, *(error.sum(axis=0) for error in errors)]
-
-
-class _Adam:
-    """Adam with decoupled weight decay, on a private copy of a network's arrays.
-
-    The first layer holds nearly all weights and is touched sparsely, so it goes without momentum
-    and keeps one mean square per term instead of one per weight.
-    """
-
-    def __init__(self, arrays: list[np.ndarray], rate: float, weight_decay: float):
-        self.arrays = [array.copy() for array in arrays]
-        self._term_squares = np.zeros(len(arrays[0]), np.float32)
-        self._moments = [(np.zeros_like(array), np.zeros_like(array)) for array in arrays[1:]]
-        self._rate, self._kept, self._steps = rate, 1 - rate * weight_decay, 0
+def _normalised(direction: np.ndarray) -> np.ndarray:
+    """Scale to a root mean square of 1, so that a rate means the same for any layer and corpus."""
+    return direction / (float(np.sqrt(np.mean(np.square(direction, dtype=float)))) or 1)
 
-    def step(self, terms: np.ndarray, gradients: list[np.ndarray]) -> None:
-        self._steps += 1
-        size = self._rate * math.sqrt(1 - SQUARE_DECAY**self._steps)
-        first, *later = self.arrays
 
-        by_term = gradients[0]
-        squares = np.einsum("ij,ij->i", by_term, by_term) / by_term.shape[1]
-        squares = SQUARE_DECAY * self._term_squares[terms] + (1 - SQUARE_DECAY) * squares
-        self._term_squares[terms] = squares
-        strides = size / (np.sqrt(squares) + EPSILON)
-        first[terms] = self._kept * first.take(terms, axis=0) - strides[:, None] * by_term
+def _step_gradients(
+    examples: Examples,
+    arrays: list[np.ndarray],
+    parameters: FeedForward,
+    held_out: int,
+    epoch: int,
+    step: int,
+) -> list[np.ndarray]:
+    def sums(batch: Batch, shared: list[np.ndarray]) -> list[np.ndarray]:
+        steps = np.floor(batch.lots(parameters.seed, epoch) * parameters.steps_per_epoch)
+        rows = np.flatnonzero(batch.trains(held_out) & (steps == step))
+        return gradients(Network.from_arrays(shared), batch.matrix[rows], batch.labels[rows])
 
-        size /= 1 - MEAN_DECAY**self._steps
-        for array, (mean, square), gradient in zip(later, self._moments, gradients[1:]):
-            mean += (1 - MEAN_DECAY) * (gradient - mean)
-            square += (1 - SQUARE_DECAY) * (gradient**2 - square)
-            array[:] = self._kept * array - size * mean / (np.sqrt(square) + EPSILON)
+    return total_with(examples.batches, arrays, sums)
 
 
-def _measure(blocks: Blocks, network: Network, held_out: int) -> list[float]:
+def _measure(examples: Examples, arrays: list[np.ndarray], held_out: int) -> list[float]:
     """Return the training and validation loss, then the two accuracies."""
 
-    def sums(block: Block, arrays: list[np.ndarray]) -> list[np.ndarray]:
-        shares = Network.from_arrays(arrays).scores(block.matrix)
-        losses = -np.log(np.maximum(shares[np.arange(len(shares)), block.labels], 1e-300))
-        validates = block.folds == VALIDATION
-        groups = np.stack([block.trains(held_out) & ~validates, validates]).astype(float)
-        return [groups.sum(axis=1), groups @ losses, groups @ (shares.argmax(1) == block.labels)]
+    def sums(batch: Batch, shared: list[np.ndarray]) -> list[np.ndarray]:
+        shares = Network.from_arrays(shared).scores(batch.matrix)
+        losses = -np.log(np.maximum(shares[np.arange(len(shares)), batch.labels], 1e-300))
+        validates = batch.folds == VALIDATION
+        groups = np.stack([batch.trains(held_out) & ~validates, validates]).astype(float)
+        return [groups.sum(axis=1), groups @ losses, groups @ (shares.argmax(1) == batch.labels)]
 
-    rows, losses, correct = blocks.with_validation_rows().total(sums, network.arrays())
+    rows, losses, correct = total_with(examples.all_batches(), arrays, sums)
     groups = [0, 1 if rows[1] else 0]
     return [float(total[g] / max(rows[g], 1)) for total in (losses, correct) for g in groups]

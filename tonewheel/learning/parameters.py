@@ -71,8 +71,12 @@ class Boosted:
     """Gradient-boosted trees for the softmax loss, with one tree per class and boosting round.
 
     Each tree sees a random ``row_share`` of the rows and ``feature_share`` of the terms. A split
-    must gain more than ``min_gain`` and leave ``min_child_weight`` of curvature on both sides.
-    Splits are screened afresh every ``rounds_per_stage`` rounds: fewer is finer and slower.
+    must gain more than ``min_gain`` and leave ``min_child_weight`` of curvature on both sides. A
+    term's positive values fall into ``bins`` quantile bins. Up to ``overlapping_rounds`` grow at a
+    time; 1 is strictly in turn, and takes a Spark job per level rather than per round.
+
+    ``rounds_per_screening`` asks for a much faster approximation, meant for searches: that many
+    rounds then choose among only the 16 splits that screened best (see :mod:`.screening`).
     """
 
     family: ClassVar[str] = "boosted"
@@ -85,13 +89,17 @@ class Boosted:
     min_child_weight: float = 1.0
     leaf_l1: float = 0.0
     leaf_l2: float = 1.0
-    rounds_per_stage: int = 32
+    bins: int = 4
+    overlapping_rounds: int = 12
+    rounds_per_screening: int | None = None
     seed: int = 42
 
     def __post_init__(self):
         _require(1 <= self.max_depth <= 16, "max_depth must lie between 1 and 16")
-        counts = (self.rounds, self.rounds_per_stage, self.learning_rate, self.leaf_l2)
-        _require(min(counts) > 0, "rounds, learning_rate and leaf_l2 must be positive")
+        _require(1 <= self.bins <= 32, "bins must lie between 1 and 32")
+        counts = (self.rounds, self.overlapping_rounds, self.rounds_per_screening)
+        _require(all(count is None or count > 0 for count in counts), "rounds must be positive")
+        _require(min(self.learning_rate, self.leaf_l2) > 0, "rate and leaf_l2 must be positive")
         shares = (self.row_share, self.feature_share)
         _require(0 < min(shares) and max(shares) <= 1, "shares must lie in (0, 1]")
         floors = (self.min_gain, self.min_child_weight, self.leaf_l1)
@@ -100,7 +108,7 @@ class Boosted:
 
 @dataclass(frozen=True)
 class FeedForward:
-    """A ReLU network trained with Adam, dropout after each hidden layer, and weight decay.
+    """A ReLU network. Each of an epoch's steps moves a layer's weights by about the rate.
 
     Training stops after ``patience`` epochs without a lower validation loss. The rate halves after
     every ``plateau_patience`` epochs without a clear gain, or never if that is ``None``.
@@ -108,10 +116,8 @@ class FeedForward:
 
     family: ClassVar[str] = "fnn"
     hidden: tuple[int, ...] = (32, 64, 96)
-    dropout: tuple[float, ...] = (0.2112, 0.4295, 0.2067, 0.3003)
-    weight_decay: float = 0.0976
-    learning_rate: float = 0.000472
-    batch_size: int = 32
+    learning_rate: float = 0.001
+    steps_per_epoch: int = 4
     max_epochs: int = 20
     patience: int = 5
     plateau_patience: int | None = 3
@@ -119,10 +125,8 @@ class FeedForward:
 
     def __post_init__(self):
         _require(bool(self.hidden) and min(self.hidden) > 0, "hidden needs positive layer widths")
-        _require(len(self.dropout) >= len(self.hidden), "dropout needs a rate per hidden layer")
-        _require(all(0 <= rate < 1 for rate in self.dropout), "dropout must lie in [0, 1)")
-        counts = (self.learning_rate, self.batch_size, self.max_epochs, self.patience)
-        _require(min(counts) > 0, "rate, batch size, epochs and patience must be positive")
+        counts = (self.learning_rate, self.steps_per_epoch, self.max_epochs, self.patience)
+        _require(min(counts) > 0, "rate, steps, epochs and patience must be positive")
 
 
 Parameters = Logistic | Svm | Boosted | FeedForward

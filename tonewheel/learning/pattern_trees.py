@@ -1,25 +1,11 @@
-"""Growing regression trees on summed gradients and curvatures (Chen and Guestrin, 2016)."""
+"""Growing regression trees on the gradients and curvatures summed for each pattern of bits."""
 
 import numpy as np
 
-from tonewheel.learning.models import Trees
+from tonewheel.learning.boosting import MIN_GAIN, leaf_values, split_gains
+from tonewheel.learning.models import Forest
 from tonewheel.learning.parameters import Boosted
 
-# Smaller gains are noise of the arithmetic.
-LEAST_GAIN = 1e-6
-
-
-def split_gains(gradient, curvature, node_gradient, node_curvature, parameters: Boosted):
-    """Rate splits by the sums of the rows that pass them and the sums of their node."""
-
-    def worth(summed_gradient, summed_curvature):
-        return _shrunk(summed_gradient, parameters) ** 2 / (summed_curvature + parameters.leaf_l2)
-
-    rest = np.maximum(node_curvature - curvature, 0)
-    gains = worth(gradient, curvature) + worth(node_gradient - gradient, rest)
-    gains -= worth(node_gradient, node_curvature)
-    return np.where(np.minimum(curvature, rest) >= parameters.min_child_weight, gains, -np.inf)
-
 
 def grow_trees(
     cells: np.ndarray,
@@ -29,28 +15,24 @@ def grow_trees(
     tree_count: int,
     parameters: Boosted,
     random: np.random.Generator,
-) -> Trees:
+) -> Forest:
     """Boost ``tree_count`` trees that split on the low ``bit_count`` bits of ``cells``.
 
     After each tree the gradients move by the curvature times its output, so that the next one
-    fits what is left.
+    fits what is left. The forest's terms are the numbers of bits, and its class is 0.
     """
     set_bits = np.nonzero(cells[:, None] >> np.arange(bit_count) & 1)
-    roots, masks, children, values = [0], [], [], []
+    zero, trees = np.array([0]), []
     for _ in range(tree_count):
         seen = random.random(len(cells)) < parameters.row_share
         allowed = random.random(bit_count) < parameters.feature_share
         sums = (gradients * seen, curvatures * seen)
-        leaves, tree_masks, tree_children = _grow(cells, set_bits, sums, allowed, parameters)
-        gradient, curvature = (np.bincount(leaves, part, len(tree_masks)) for part in sums)
-        newton_steps = -_shrunk(gradient, parameters) / (curvature + parameters.leaf_l2)
-        values.append(parameters.learning_rate * newton_steps)
-        gradients = gradients + curvatures * values[-1][leaves]
-        masks.append(tree_masks)
-        children.append(tree_children + roots[-1])
-        roots.append(roots[-1] + len(tree_masks))
-    nodes = (np.concatenate(arrays).astype(np.int32) for arrays in (masks, children))
-    return Trees(np.array(roots[:-1], np.int32), *nodes, np.concatenate(values))
+        leaves, masks, children = _grow(cells, set_bits, sums, allowed, parameters)
+        values = leaf_values(*(np.bincount(leaves, part, len(masks)) for part in sums), parameters)
+        gradients = gradients + curvatures * values[leaves]
+        bits = np.log2(np.maximum(masks, 1)).astype(int)
+        trees.append(Forest(zero, zero, bits, np.where(masks, 0, np.inf), children, values))
+    return Forest.joined(trees)
 
 
 def _grow(cells, set_bits, sums, allowed, parameters: Boosted):
@@ -67,7 +49,7 @@ def _grow(cells, set_bits, sums, allowed, parameters: Boosted):
         whole = (np.bincount(nodes, part, end)[first:, None] for part in sums)
         gains = split_gains(*(p.reshape(end, -1)[first:] for p in passed), *whole, parameters)
         gains = np.where(allowed, gains, -np.inf)
-        worthy = np.flatnonzero(gains.max(axis=1) > max(parameters.min_gain, LEAST_GAIN))
+        worthy = np.flatnonzero(gains.max(axis=1) > max(parameters.min_gain, MIN_GAIN))
         if not len(worthy):
             break
         masks[first + worthy] = 1 << gains[worthy].argmax(axis=1)
@@ -75,9 +57,3 @@ def _grow(cells, set_bits, sums, allowed, parameters: Boosted):
         nodes = children[nodes] + (cells & masks[nodes] != 0)
         first, end = end, end + 2 * len(worthy)
     return nodes, masks[:end], children[:end]
-
-
-def _shrunk(gradient, parameters: Boosted):
-    if not parameters.leaf_l1:
-        return gradient
-    return gradient - np.clip(gradient, -parameters.leaf_l1, parameters.leaf_l1)

@@ -5,8 +5,7 @@ minimisations with a single Spark job, which MLlib's optimisers cannot do.
 """
 
 from collections import deque
-from collections.abc import Generator, Sequence
-from typing import NamedTuple
+from collections.abc import Generator
 
 import numpy as np
 
@@ -15,28 +14,20 @@ PROGRESS_STEPS = 5
 SUFFICIENT_DECREASE = 1e-4
 SHORTEST_STEP = 1e-6
 
-
-class Estimate(NamedTuple):
-    """A point, and the recent steps that tell the curvature around it."""
-
-    point: np.ndarray
-    memory: Sequence[tuple[np.ndarray, np.ndarray, float]] = ()
-
-
-Minimiser = Generator[np.ndarray, tuple[float, np.ndarray], Estimate]
+Minimiser = Generator[np.ndarray, tuple[float, np.ndarray], np.ndarray]
 
 
 def minimise(
-    start: Estimate, l1: np.ndarray, scale: np.ndarray, tolerance: float, max_evaluations: int
+    start: np.ndarray, l1: np.ndarray, scale: np.ndarray, tolerance: float, max_evaluations: int
 ) -> Minimiser:
     """Minimise ``f(x) + l1 @ abs(x)`` for a smooth, convex, non-negative ``f``.
 
-    Yields points, is sent the value and gradient of ``f`` at each, and returns the best estimate.
+    Yields points, is sent the value and gradient of ``f`` at each, and returns the best point.
     ``scale`` estimates the inverse of the Hessian's diagonal. It stops once the last few steps
     together gained less than ``tolerance`` times the objective.
     """
     penalised = l1 > 0 if l1.any() else None
-    point, memory = start.point, deque(start.memory, maxlen=MEMORY)
+    point, memory = start, deque(maxlen=MEMORY)
     value, gradient = yield point
     values = deque([value + float(l1 @ np.abs(point))], maxlen=PROGRESS_STEPS + 1)
     step = 0.0
@@ -73,7 +64,7 @@ def minimise(
         values.append(value)
         if len(values) == values.maxlen and values[0] - value <= tolerance * value:
             break
-    return Estimate(point, memory)
+    return point
 
 
 def _steepest_slope(point: np.ndarray, gradient: np.ndarray, l1: np.ndarray) -> np.ndarray:

@@ -1,0 +1,210 @@
+"""A fast approximation of :mod:`.boosting`, for comparing the many candidates of a search.
+
+A stage of many rounds takes two Spark jobs, which all models share. It first screens every split on
+all rows and keeps a panel of the best for each class. A row's answers to its panel form a bit
+pattern, and Spark sums gradients and curvatures by pattern. That table is bounded whatever the
+number of rows, and one task grows the stage's trees of a class on it.
+
+The price: a tree sees only the panel, a term has two thresholds, rows are sampled in groups, and
+within a stage the loss is taken as quadratic. Where very many terms each matter a little, such
+models fall well short of exact ones.
+"""
+
+from collections.abc import Iterator, Sequence
+from itertools import count
+from typing import NamedTuple
+
+import numpy as np
+from pyspark import RDD
+
+from tonewheel.learning.boosting import FIXED_POINT, Histogram, split_gains
+from tonewheel.learning.examples import Batch, Evolving, Examples, total
+from tonewheel.learning.models import BoostedTrees, Forest
+from tonewheel.learning.parameters import Boosted
+from tonewheel.learning.pattern_trees import grow_trees
+from tonewheel.learning.sparse import SparseRows
+
+PANEL_SIZE = 16
+SHORTLIST_SIZE = 256
+# Grams of one word mark nearly the same rows. A panel takes one of any two splits this correlated.
+MAX_CORRELATION = 0.6
+SKETCH_BITS = 40
+# Rows of one pattern are dealt into this many cells, and each tree samples whole cells.
+CELLS_PER_PATTERN = 8
+
+
+class Splits(NamedTuple):
+    """The tests ``row[term] > threshold``, each with a unit sketch of the rows that pass it."""
+
+    terms: np.ndarray
+    thresholds: np.ndarray
+    sketches: np.ndarray
+
+
+class Ensemble(NamedTuple):
+    """The trees that one model grows for one class in the current stage."""
+
+    model: int
+    label: int
+    parameters: Boosted
+    panel: np.ndarray
+
+
+def fit_screened(examples: Examples, tasks: Sequence[tuple[Boosted, int]]) -> list[BoostedTrees]:
+    """Fit a model for each pair of parameters and held-out fold, all in the same jobs."""
+    splits, state = _tested_batches(examples, len(tasks))
+    held_out, stages = np.array([fold for _, fold in tasks]), [[] for _ in tasks]
+    with state:
+        for stage in count():
+            active = [n for n, (own, _) in enumerate(tasks) if _rounds_in(stage, own) > 0]
+            if not active:
+                return [BoostedTrees(examples.class_count, Forest.joined(own)) for own in stages]
+            ensembles = _screen(state.batches, splits, tasks, active, held_out)
+            grown = _grow(state.batches, ensembles, held_out, stage)
+            for (model, label, _, panel), forest in zip(ensembles, grown):
+                tested = panel[forest.terms]
+                thresholds = forest.thresholds + splits.thresholds[tested]
+                named = forest._replace(labels=forest.labels + label, terms=splits.terms[tested])
+                stages[model].append(named._replace(thresholds=thresholds))
+            state.change(_adding(ensembles, grown))
+
+
+def _rounds_in(stage: int, parameters: Boosted) -> int:
+    length = parameters.rounds_per_screening
+    return min(length, parameters.rounds - stage * length)
+
+
+def _tested_batches(examples: Examples, model_count: int) -> tuple[Splits, Evolving]:
+    """Choose the splits, and list in each batch the rows that pass each of them.
+
+    A term is split at zero and at its mean non-zero value. Splits that mark the same training rows
+    are kept once.
+    """
+    width, class_count = examples.width, examples.class_count
+
+    def term_sums(batch: Batch) -> list[np.ndarray]:
+        rows = batch.matrix
+        return [np.bincount(rows.indices, weights, width) for weights in (rows.values, None)]
+
+    totals, occurrences = total(examples.batches, term_sums)
+    terms = np.tile(np.arange(width), 2)
+    thresholds = np.append(np.zeros(width), totals / np.maximum(occurrences, 1)).astype(np.float32)
+
+    def passing(batch: Batch, chosen: np.ndarray) -> SparseRows:
+        tested = batch.matrix.transposed()[terms[chosen]]
+        owners = tested.entry_rows
+        passes = tested.values > thresholds[chosen][owners]
+        ones = np.ones(passes.sum(), np.int8)
+        return SparseRows.from_entries(
+            owners[passes], tested.indices[passes], ones, len(chosen), tested.width
+        )
+
+    def sketch(batch: Batch) -> list[np.ndarray]:
+        signs = (batch.draws[:, None] >> np.arange(SKETCH_BITS) & 1) * 2 - 1
+        marks = np.column_stack([np.ones(len(signs)), signs])
+        return [passing(batch, np.arange(len(terms))) @ marks, marks.sum(axis=0)]
+
+    # Sums of random signs, less their expected value: the cosine of two estimates the correlation.
+    marked, overall = total(examples.batches, sketch)
+    sketches = (marked - marked[:, :1] * overall / overall[0]).astype(np.float32)
+    fingerprints = np.einsum("ij,j", marked, np.random.default_rng(0).random(SKETCH_BITS + 1))
+    kept = np.sort(np.unique(fingerprints, return_index=True)[1])
+    lengths = np.maximum(np.linalg.norm(sketches[kept], axis=1, keepdims=True), 1)
+
+    def change(batch: Batch) -> Batch:
+        margins = np.zeros((model_count, class_count, len(batch.labels)), np.float32)
+        return batch._replace(matrix=passing(batch, kept), margins=margins)
+
+    splits = Splits(terms[kept], thresholds[kept], sketches[kept] / lengths)
+    return splits, Evolving(examples, change)
+
+
+def _derivatives(batch: Batch, held_out: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the loss's gradient and curvature by model, class and row; zero for unseen rows."""
+    odds = np.exp(batch.margins - batch.margins.max(axis=1, keepdims=True))
+    shares = odds / odds.sum(axis=1, keepdims=True)
+    truth = np.arange(shares.shape[1])[:, None] == batch.labels
+    trains = batch.trains(held_out).T[:, None]
+    return (shares - truth) * trains, 2 * shares * (1 - shares) * trains
+
+
+def _patterns(batch: Batch, panel: np.ndarray) -> np.ndarray:
+    passing = batch.matrix[panel]
+    return np.bincount(passing.indices, 1 << passing.entry_rows, passing.width).astype(np.int32)
+
+
+def _screen(
+    batches: RDD[Batch],
+    splits: Splits,
+    tasks: Sequence[tuple[Boosted, int]],
+    active: list[int],
+    held_out: np.ndarray,
+) -> list[Ensemble]:
+    """Rate every split as a root for each active model and class, and pick the panels."""
+
+    def sums(batch: Batch) -> list[np.ndarray]:
+        both = np.stack(_derivatives(batch, held_out), axis=2)[active]
+        columns = both.reshape(-1, len(batch.labels)).T
+        passing = batch.matrix.with_values(batch.matrix.values.astype(np.float32))
+        return [np.ascontiguousarray((passing @ columns).T), columns.sum(axis=0, dtype=float)]
+
+    passed, totals = total(batches, sums)
+    class_count = len(totals) // (2 * len(active))
+    owners = [(model, label) for model in active for label in range(class_count)]
+    ensembles = []
+    for number, (model, label) in enumerate(owners):
+        parameters, own = tasks[model][0], slice(2 * number, 2 * number + 2)
+        gains = split_gains(*passed[own], *totals[own].tolist(), parameters)
+        ensembles.append(Ensemble(model, label, parameters, _pick_panel(gains, splits.sketches)))
+    return ensembles
+
+
+def _pick_panel(gains: np.ndarray, sketches: np.ndarray) -> np.ndarray:
+    best = np.argpartition(-gains, min(SHORTLIST_SIZE, len(gains) - 1))[:SHORTLIST_SIZE]
+    remaining, panel = best[np.lexsort((best, -gains[best]))], []
+    while len(remaining) and len(panel) < PANEL_SIZE:
+        leader, rest = remaining[0], remaining[1:]
+        panel.append(leader)
+        remaining = rest[np.einsum("ij,j", sketches[rest], sketches[leader]) < MAX_CORRELATION]
+    return np.array(panel)
+
+
+def _grow(
+    batches: RDD[Batch], ensembles: list[Ensemble], held_out: np.ndarray, stage: int
+) -> list[Forest]:
+    """Sum the derivatives by cell, then grow each ensemble's trees on its sums."""
+
+    def cells_of(batch: Batch) -> Iterator[tuple[int, Histogram]]:
+        gradients, curvatures = _derivatives(batch, held_out)
+        lots = np.int32(batch.lots(stage) * CELLS_PER_PATTERN) << PANEL_SIZE
+        for number, (model, label, _, panel) in enumerate(ensembles):
+            slopes = gradients[model, label].astype(float) + 1j * curvatures[model, label]
+            yield number, _summed((lots | _patterns(batch, panel), np.rint(FIXED_POINT * slopes)))
+
+    def grow(summed: tuple[int, Histogram]) -> tuple[int, Forest]:
+        number, (cells, sums) = summed
+        _, label, parameters, panel = ensembles[number]
+        random = np.random.default_rng([parameters.seed, label, stage])
+        derivatives = (sums.real / FIXED_POINT, sums.imag / FIXED_POINT)
+        rounds = _rounds_in(stage, parameters)
+        return number, grow_trees(cells, *derivatives, len(panel), rounds, parameters, random)
+
+    partitions = min(len(ensembles), batches.context.defaultParallelism)
+    grown = batches.flatMap(cells_of).reduceByKey(_summed, partitions).map(grow).collectAsMap()
+    return [grown[number] for number in range(len(ensembles))]
+
+
+def _summed(*histograms: Histogram) -> Histogram:
+    listed, values = map(np.concatenate, zip(*histograms))
+    cells, places = np.unique(listed, return_inverse=True)
+    return cells, np.bincount(places, values.real) + 1j * np.bincount(places, values.imag)
+
+
+def _adding(ensembles: list[Ensemble], grown: list[Forest]):
+    def update(batch: Batch) -> Batch:
+        margins = batch.margins.copy()
+        for (model, label, _, panel), forest in zip(ensembles, grown):
+            margins[model, label] += forest.margins(batch.matrix[panel].transposed(), 1)[:, 0]
+        return batch._replace(margins=margins)
+
+    return update

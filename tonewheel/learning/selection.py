@@ -1,8 +1,8 @@
-"""Fitting candidates of any family, and scoring them on held-out rows."""
+"""Fitting candidates of any family, and counting their predictions on held-out rows."""
 
 import time
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 from itertools import chain
@@ -10,16 +10,16 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tonewheel.learning import kernels
-from tonewheel.learning.blocks import NO_FOLD, VALIDATION, Block, Blocks
+from tonewheel.learning import grids, kernels, linear
 from tonewheel.learning.boosting import fit_boosted
-from tonewheel.learning.linear import WEIGHTS_PER_PASS, fit_linear_svm, fit_logistic
+from tonewheel.learning.examples import NO_FOLD, VALIDATION, Batch, Examples, cached, total_with
 from tonewheel.learning.models import Model
 from tonewheel.learning.network import Epoch, fit_network
 from tonewheel.learning.parameters import Boosted, FeedForward, Logistic, Parameters, Svm
+from tonewheel.learning.screening import fit_screened
 from tonewheel.runtime import concurrently
 
-BATCHES_AT_ONCE = 4
+FITS_AT_ONCE = 5
 # Screening sums a gradient and a curvature for two splits per term.
 SUMS_PER_TERM_AND_CLASS = 4
 SCREENED_SUMS_PER_PASS = 9_000_000
@@ -28,59 +28,95 @@ Task = tuple[Parameters, int]
 
 
 class Fit(NamedTuple):
-    """A fitted model and its confusion counts on the held-out fold, or else the validation rows."""
+    """A fitted model and, for a network, its epochs."""
 
     model: Model
-    confusion: np.ndarray
     history: Sequence[Epoch] = ()
 
-    @property
-    def macro_f1(self) -> float:
-        """The mean F1 of the classes that occur as truth or prediction."""
-        involved = self.confusion.sum(axis=0) + self.confusion.sum(axis=1)
-        scores = 2 * np.diag(self.confusion)[involved > 0] / involved[involved > 0]
-        return float(scores.mean()) if len(scores) else 0.0
+
+def fit(examples: Examples, parameters: Parameters, held_out: int = NO_FOLD) -> Fit:
+    """Fit one model on the rows outside a fold, or on all rows."""
+    _require_rows(examples)
+    match parameters:
+        case Logistic():
+            return Fit(linear.fit_logistic(examples, parameters, held_out))
+        case Svm(kernel="linear"):
+            return Fit(linear.fit_linear_svm(examples, parameters, held_out))
+        case Svm():
+            return Fit(kernels.fit_kernel_svm(examples, parameters, held_out))
+        case Boosted(rounds_per_screening=None):
+            return Fit(fit_boosted(examples, parameters, held_out))
+        case Boosted():
+            return Fit(*fit_screened(examples, [(parameters, held_out)]))
+        case FeedForward():
+            return Fit(*fit_network(examples, parameters, held_out))
 
 
 def fit_all(
-    blocks: Blocks, candidates: Sequence[Parameters], held_out: Sequence[int] | None = None
+    examples: Examples, candidates: Sequence[Parameters], held_out: Sequence[int] = (NO_FOLD,)
 ) -> list[list[Fit]]:
-    """Fit each candidate once for each held-out fold, or without any once on all rows.
+    """Run :func:`fit` for each candidate and fold, and index the result in that order.
 
-    The result is indexed by candidate, then fold. Fits that can share Spark jobs form a batch, and
-    batches run side by side.
+    Fits run side by side, except with kernels, each of which caches dense rows of its own.
     """
-    if not blocks.row_count:
-        raise ValueError("there are no labelled rows to train on")
-    folds = held_out or [NO_FOLD]
-    tasks = [[(_canonical(candidate), fold) for fold in folds] for candidate in candidates]
-    batches = _batches(blocks, list(dict.fromkeys(task for own in tasks for task in own)))
-    runs = (partial(_fit_batch, blocks, batch) for batch in batches)
-    fitted = concurrently(blocks.table.sparkSession, runs, BATCHES_AT_ONCE)
-    fits = dict(zip(chain(*batches), chain(*fitted)))
-    return [[fits[task] for task in own] for own in tasks]
+    runs = [partial(fit, examples, candidate, fold) for candidate in candidates for fold in held_out]
+    at_once = 1 if any(map(_has_kernel, candidates)) else FITS_AT_ONCE
+    fits = iter(concurrently(examples.table.sparkSession, runs, at_once))
+    return [[next(fits) for _ in held_out] for _ in candidates]
 
 
-def score_candidates(
-    blocks: Blocks,
+def try_candidates(
+    examples: Examples,
     candidates: Sequence[Parameters],
-    held_out: Sequence[int] | None,
+    held_out: Sequence[int] = (NO_FOLD,),
     time_budget: float | None = None,
-) -> list[float]:
-    """Return each candidate's mean macro F1 on the held-out folds, or on the validation rows.
+) -> list[list[np.ndarray]]:
+    """Return each candidate's confusion counts on each held-out fold, or on the validation rows.
 
     With a ``time_budget`` in seconds, candidates start a few at a time and in order, and those
-    that have not started when it ends get no score.
+    that have not started when it ends are left out.
     """
-    started, scores = time.monotonic(), []
-    step = len(candidates) if time_budget is None else BATCHES_AT_ONCE
+    _require_rows(examples)
+    started, confusions = time.monotonic(), []
+    step = len(candidates) if time_budget is None else FITS_AT_ONCE
     for first in range(0, len(candidates), step):
-        if scores and time.monotonic() - started >= time_budget:
+        if confusions and time.monotonic() - started >= time_budget:
             break
-        for fits in fit_all(blocks, candidates[first : first + step], held_out):
-            tested = [fit.macro_f1 for fit in fits if fit.confusion.any()]
-            scores.append(float(np.mean(tested)) if tested else 0.0)
-    return scores
+        some = map(_canonical, candidates[first : first + step])
+        tasks = [[(candidate, fold) for fold in held_out] for candidate in some]
+        found = _run_trials(examples, list(dict.fromkeys(chain(*tasks))))
+        confusions += [[found[task] for task in own] for own in tasks]
+    return confusions
+
+
+def confusions_of(
+    examples: Examples, models: Sequence[Model], held_out: Sequence[int]
+) -> list[np.ndarray]:
+    """Count true against predicted classes in the rows that each model did not train on."""
+    kind, classes = type(models[0]), examples.class_count
+
+    def count(batch: Batch, shipped: list[tuple[list[np.ndarray], int]]) -> list[np.ndarray]:
+        counts = []
+        for arrays, fold in shipped:
+            model, rows = kind.from_arrays(arrays), np.flatnonzero(batch.folds == fold)
+            cells = batch.labels[rows] * classes + model.choose(model.scores(batch.matrix[rows]))
+            counts.append(np.bincount(cells, minlength=classes**2).reshape(classes, classes))
+        return counts
+
+    folds = [VALIDATION if fold == NO_FOLD else fold for fold in held_out]
+    waiting = list(zip((model.arrays() for model in models), folds))
+    step = max(1, grids.WEIGHTS_PER_PASS // sum(array.size for array in waiting[0][0]))
+    shipments = (waiting[first : first + step] for first in range(0, len(waiting), step))
+    return [*chain(*(total_with(examples.all_batches(), some, count) for some in shipments))]
+
+
+def _require_rows(examples: Examples) -> None:
+    if not examples.row_count:
+        raise ValueError("there are no labelled rows to train on")
+
+
+def _has_kernel(parameters: Parameters) -> bool:
+    return isinstance(parameters, Svm) and parameters.kernel != "linear"
 
 
 def _canonical(candidate: Parameters) -> Parameters:
@@ -90,55 +126,39 @@ def _canonical(candidate: Parameters) -> Parameters:
     return candidate
 
 
-def _batches(blocks: Blocks, tasks: list[Task]) -> list[list[Task]]:
-    sums_per_model = SUMS_PER_TERM_AND_CLASS * blocks.width * blocks.class_count
-    batches = defaultdict(list)
+def _run_trials(examples: Examples, tasks: list[Task]) -> dict[Task, np.ndarray]:
+    """Group the tasks that can share passes over the rows, and run the groups side by side."""
+    plain = grids.Space(examples.batches, examples.class_count)
+    sums_per_model = SUMS_PER_TERM_AND_CLASS * examples.width * examples.class_count
+    anchored, groups = {}, defaultdict(list)
+    fitters: dict[tuple, Callable[[list[Task]], Sequence[Model]]] = {}
     for number, task in enumerate(tasks):
         match parameters := task[0]:
             case Logistic():
-                key = ()
-            case Svm():
-                key = (parameters.kernel, parameters.gamma, parameters.landmarks, parameters.seed)
-            case Boosted():
-                key = number // max(1, SCREENED_SUMS_PER_PASS // sums_per_model)
+                key, fitter = (), partial(grids.logistic_trials, plain)
+            case Svm(kernel="linear"):
+                key, fitter = (), partial(grids.svm_trials, plain)
+            case Svm(landmarks=count, seed=seed):
+                if (count, seed) not in anchored:
+                    drawn = kernels.Landmarks.of(examples, parameters)
+                    anchored[count, seed] = drawn, cached(drawn.compared_with(examples.batches))
+                key = (parameters.kernel, parameters.gamma, count, seed)
+                fitter = partial(kernels.kernel_trials, examples, *anchored[count, seed])
+            case Boosted(rounds_per_screening=int()):
+                key = (number // max(1, SCREENED_SUMS_PER_PASS // sums_per_model),)
+                fitter = partial(fit_screened, examples)
             case _:
-                key = number
-        batches[parameters.family, key].append(task)
-    return list(batches.values())
-
-
-def _fit_batch(blocks: Blocks, tasks: list[Task]) -> list[Fit]:
-    parameters, held_out = tasks[0]
-    if isinstance(parameters, FeedForward):
-        network, history = fit_network(blocks, parameters, held_out)
-        return [_test(blocks, [network], tasks)[0]._replace(history=history)]
-    if isinstance(parameters, Svm) and parameters.kernel != "linear":
-        mapping = kernels.fit_kernel_map(blocks, parameters)
-        with kernels.mapped_blocks(blocks, mapping) as mapped:
-            fits = _test(mapped, fit_linear_svm(mapped, tasks), tasks)
-        return [fit._replace(model=kernels.with_kernel(fit.model, mapping)) for fit in fits]
-    fit_family = {Logistic: fit_logistic, Svm: fit_linear_svm, Boosted: fit_boosted}
-    return _test(blocks, fit_family[type(parameters)](blocks, tasks), tasks)
-
-
-def _test(blocks: Blocks, models: Sequence[Model], tasks: list[Task]) -> list[Fit]:
-    """Count each model's predictions for the rows that it did not train on."""
-    kind, classes = type(models[0]), blocks.class_count
-
-    def confusions(block: Block, shipped: list[tuple[list[np.ndarray], int]]) -> list[np.ndarray]:
-        counts = []
-        for arrays, fold in shipped:
-            model, rows = kind.from_arrays(arrays), np.flatnonzero(block.folds == fold)
-            cells = block.labels[rows] * classes + model.choose(model.scores(block.matrix[rows]))
-            counts.append(np.bincount(cells, minlength=classes**2).reshape(classes, classes))
-        return counts
-
-    folds = [VALIDATION if fold == NO_FOLD else fold for _, fold in tasks]
-    if set(folds) == {VALIDATION} and not blocks.validation:
-        return [Fit(model, np.zeros((classes, classes), int)) for model in models]
-    waiting = list(zip((model.arrays() for model in models), folds))
-    step = max(1, WEIGHTS_PER_PASS // sum(array.size for array in waiting[0][0]))
-    counts = []
-    for first in range(0, len(waiting), step):
-        counts += blocks.with_validation_rows().total(confusions, waiting[first : first + step])
-    return [Fit(model, confusion) for model, confusion in zip(models, counts)]
+                key, fitter = number, lambda alone: [fit(examples, *alone[0]).model]
+        groups[parameters.family, key].append(task)
+        fitters[parameters.family, key] = fitter
+
+    def run(key: tuple) -> list[np.ndarray]:
+        return confusions_of(examples, fitters[key](groups[key]), [task[1] for task in groups[key]])
+
+    try:
+        runs = (partial(run, key) for key in groups)
+        counted = concurrently(examples.table.sparkSession, runs, FITS_AT_ONCE)
+    finally:
+        for _, compared in anchored.values():
+            compared.unpersist()
+    return dict(zip(chain(*groups.values()), chain(*counted)))

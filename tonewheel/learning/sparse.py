@@ -138,6 +138,10 @@ class SparseRows:
             products[rows] += sums.reshape(len(part), len(other))
         return products
 
+    def against(self, other: "SparseRows") -> np.ndarray:
+        """Return :meth:`dot_products` with each row's squared norm as a last column."""
+        return np.column_stack([self.dot_products(other), self.squared_norms()])
+
     def to_dense(self, dtype: type = np.float64) -> np.ndarray:
         dense = np.zeros((len(self), self.width), dtype)
         dense[self.entry_rows, self.indices] = self.values

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewheel.functions.scores import SENTIMENTS
-from tonewheel.jobs import train
+from tonewheel.jobs import features, train
+from tonewheel.jobs.preprocess import preprocess_table
 from tonewheel.learning.models import KERNELS
 from tonewheel.learning.parameters import (
     PENALTIES,
@@ -19,7 +20,7 @@ from tonewheel.learning.parameters import (
     Svm,
 )
 from tonewheel.learning.selection import fit_all
-from tonewheel.learning.spaces import SEARCHES
+from tonewheel.learning.spaces import SEARCHES, Search, evenly_spaced
 from tonewheel.operators import labels, metrics, tfidf
 from tonewheel.operators.lookups import look_up
 from tonewheel.operators.profile import ALL
@@ -30,6 +31,9 @@ from tonewheel.sources.model_store import load_classifier
 
 PROBABILITIES = [f"p_{name}" for name in SENTIMENTS]
 CLASS_TALLIES = ["support", "predicted_count", "correct_count", "f1"]
+GRID_NAMES = {"trial_no": "candidate_no", "c": "c_value", "gamma": "gamma_rule", "score": "mean_f1"}
+# Each of these car segments is a fold, and all other rows form a last one.
+SEGMENT_FOLDS = ["suv", "sedan", "mpv", "crossover"]
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +84,8 @@ def train_kernel_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the grams that speak for and against each class under each of the three penalties."""
     experiment = inputs.experiment(spark, data_dir)
-    with experiment.blocks() as blocks:
-        fits = fit_all(blocks, [Logistic(penalty=penalty) for penalty in PENALTIES])
+    with experiment.examples() as examples:
+        fits = fit_all(examples, [Logistic(penalty=penalty) for penalty in PENALTIES])
     terms = pa.array(["(intercept)", *experiment.vectorizer.vocabulary["term"].to_pylist()])
     tables = []
     for penalty, (fit,) in zip(PENALTIES, fits):
@@ -143,18 +147,37 @@ def raw_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_svm_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate a grid of costs, gamma rules and kernels, and save the best model."""
-    trials = _tune(spark, data_dir, "svm")
-    return trials.toDF("candidate_no", "c_value", "gamma_rule", "kernel", "mean_f1", "is_best")
+    return _tune(spark, data_dir, "svm").withColumnsRenamed(GRID_NAMES)
 
 
 def tune_logistic_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate a grid of costs and penalties, and save the best model."""
-    trials = _tune(spark, data_dir, "logistic")
-    return trials.toDF("candidate_no", "c_value", "penalty", "mean_f1", "is_best")
+    return _tune(spark, data_dir, "logistic").withColumnsRenamed(GRID_NAMES)
+
+
+def tune_on_given_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose the logistic cost by balanced accuracy on car segments that a fit has not seen."""
+    output, steps = new_folder(spark, "search"), inputs.preprocessor(spark, data_dir)
+    place = F.nullifzero(F.array_position(F.lit(SEGMENT_FOLDS), F.lower("segment")))
+    fold = F.coalesce(place - 1, F.lit(len(SEGMENT_FOLDS)))
+    comments = inputs.raw_comments(spark, data_dir).withColumn("segment_fold", fold)
+    corpus = preprocess_table(comments, steps, output)
+    features.vectorize(corpus, output)
+    experiment = train.Experiment.with_saved_features(corpus, output, id_column="comment_id")
+    costs = {"c": evenly_spaced(5, 10, 10)}
+    search = Search(Logistic(), costs, folds="segment_fold", metric="balanced_accuracy")
+    tables = train.tune(experiment, search, f"{output}/model").tables
+    return tables["trial_folds"].join(tables["trials"], "trial_no").select(
+        F.col("trial_no").alias("candidate_no"),
+        F.col("c").alias("c_value"),
+        *("fold", "label", "support", "correct_count", "fold_score"),
+        F.col("score").alias("mean_score"),
+        "is_best",
+    )
 
 
 def tune_boosted_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validate 20 random settings of the boosted trees, and save the best model."""
+    """Cross-validate 20 random settings of boosted trees with screened splits; save the best."""
     trials = _tune(spark, data_dir, "boosted")
     return _as_int(trials, "max_depth", "rounds").withColumnRenamed("score", "mean_f1")
 
