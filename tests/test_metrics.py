@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, plan_of, rows_of
+from tonewheel.jobs.evaluate import probability_curves
 from tonewheel.operators import curves, lookups, metrics, score_logs
 from tonewheel.plans import score_logs as queries
 from tonewheel.sources.tables import read_table
@@ -85,7 +86,7 @@ def test_estimated_areas_of_the_logged_runs(spark, data_dir):
     assert_close_areas(queries.approx_curve_areas(spark, data_dir), exact)
 
 
-def test_estimated_areas_with_rare_positives_ties_and_crowded_scores(spark, monkeypatch):
+def test_estimated_areas_with_rare_positives_ties_and_crowded_scores(spark):
     log = spark.range(150_000).selectExpr(
         "id % 3 AS run", "int(rand(1) < if(id % 3 = 0, 0.002, 0.4)) AS label", "randn(2) AS noise"
     )
@@ -94,8 +95,25 @@ def test_estimated_areas_with_rare_positives_ties_and_crowded_scores(spark, monk
     log = log.withColumn("scores", shaped[F.col("run").cast("int")])
     exact = curves.curve_areas(log, ["run"])
     assert_close_areas(curves.approx_curve_areas(log, ["run"]), exact)
-    monkeypatch.setattr(curves, "MAX_EDGES", 10)
-    assert_same_rows(curves.approx_curve_areas(log, ["run"]), exact)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, lookups.MAX_BROADCAST_ROWS])
+def test_many_runs_are_still_estimated(spark, monkeypatch, broadcast_rows):
+    log = spark.range(240_000).selectExpr("id % 40 AS run", "int(rand(1) * 2) AS label")
+    log = log.withColumn("scores", F.array(*(F.randn(n) - F.col("label") for n in range(3))))
+    exact = spark.createDataFrame(curves.curve_areas(log, ["run"]).toArrow())
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.delattr(curves, "_exact_points")
+    assert_close_areas(curves.approx_curve_areas(log, ["run"]), exact)
+
+
+def test_both_curves_from_probabilities_by_hand(spark):
+    shares = [(1, 0.9), (1, 0.7), (0, 0.7 + 1e-12), (0, 0.4), (0, 0.1)]
+    rows = [(label, 1 - share, share) for label, share in shares]
+    predicted = spark.createDataFrame(rows, "label_index int, p_no double, p_yes double")
+    points = [(0.9, 1, 1, 0.5, 0, 1), (0.7, 3, 2, 1, 1 / 3, 2 / 3), (0.4, 4, 2, 1, 2 / 3, 0.5)]
+    expected = [("yes", *point, 11 / 12, 5 / 6) for point in [*points, (0.1, 5, 2, 1, 1, 0.4)]]
+    assert_same_rows(probability_curves(predicted, ["no", "yes"]).where("label = 'yes'"), expected)
 
 
 def test_plain_class_numbers_pass_through(spark):

@@ -143,3 +143,20 @@ def test_a_ragged_unknown_or_empty_release_is_refused(spark, data_dir):
         import_release(terms, units, ["boosted"])
     with pytest.raises(ValueError, match="empty"):
         import_vectorizer(terms.limit(0))
+
+
+def test_curves_of_the_published_models(spark, data_dir, tables, word_lists, release):
+    val = [row for row in tables["car_comments"] if row["split"] == "val"]
+    rows = [row for row in val if row["label"] in CLASSES]
+    processed = [word_lists.process(row["comment"]) for row in rows]
+    expected = []
+    for name in ("logistic", "fnn"):
+        shares = np.round([release.scores(name, text) for text in processed], 9)
+        for label, scores in zip(CLASSES, shares.T):
+            hits = np.array([row["label"] == label for row in rows])
+            auc = (np.sign(scores[hits, None] - scores[~hits]).mean() + 1) / 2
+            for flagged in (scores >= threshold for threshold in set(scores)):
+                counts = (int(flagged.sum()), int(hits[flagged].sum()))
+                expected.append((name, label, *counts, flagged[~hits].mean(), auc))
+    columns = ("model_name", "label", "flagged", "true_positives", "fpr", "auc")
+    assert_same_rows(scoring.evaluate_model_curves(spark, data_dir).select(*columns), expected)

@@ -3,37 +3,55 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tonewheel.operators import labels, metrics
+from tonewheel.functions.scores import class_name
+from tonewheel.operators import curves, labels, metrics
 from tonewheel.operators.classify import Classifier
 from tonewheel.operators.columns import text_and_label
 from tonewheel.operators.preprocessing import Preprocessor
+from tonewheel.runtime import materialize
 from tonewheel.sources.tables import store_all
 
+# Probabilities that agree this far are one point of a curve.
+SCORE_DECIMALS = 9
+
 
 def evaluate(
     comments: DataFrame,
     classifier: Classifier,
     output: str,
     preprocessor: Preprocessor | None = None,
+    with_curves: bool = False,
 ) -> dict[str, DataFrame]:
     """Score a table with a ``label`` and a ``comment`` or ``text``, and store the reports.
 
     Raw text needs a ``preprocessor``; without one it is taken as already processed. Rows with a
-    null or unseen label are counted in ``set_aside``.
+    null or unseen label are counted in ``set_aside``. A model with probabilities can also give
+    its ROC and precision-recall ``curves``.
     """
     rows = text_and_label(comments)
     known = labels.labelled(rows, classifier.classes)
     if preprocessor:
-        known = preprocessor.transform(known, "text")
-    tallies = {
-        "label_pairs": metrics.confusion_counts(classifier.predict(known, "text")),
-        "set_aside": labels.set_aside(rows, classifier.classes),
-    }
-    stored = store_all(tallies, output)
+        known = classifier.own_steps(preprocessor).transform(known, "text")
+    tallies = {"set_aside": labels.set_aside(rows, classifier.classes)}
+    if with_curves:
+        predicted = materialize(classifier.predict_probabilities(known, "text").drop("text"))
+        tallies["curves"] = probability_curves(predicted, classifier.classes)
+    else:
+        predicted = classifier.predict(known, "text")
+    stored = store_all(tallies | {"label_pairs": metrics.confusion_counts(predicted)}, output)
     return stored | store_reports(stored["label_pairs"], classifier.classes, output)
 
 
+def probability_curves(predicted: DataFrame, classes: Sequence[str]) -> DataFrame:
+    """Give each class's curves and areas from rows with a ``label_index`` and probabilities."""
+    scores = F.array(*(F.round(F.col(f"`p_{name}`"), SCORE_DECIMALS) for name in classes))
+    points = curves.both_curves(predicted.select("label_index", scores).toDF("label", "scores"))
+    named = points.withColumn("class_index", class_name(F.col("class_index"), classes))
+    return named.withColumnRenamed("class_index", "label")
+
+
 def store_reports(
     counts: DataFrame, classes: Sequence[str], output: str, by: Sequence[str] = ()
 ) -> dict[str, DataFrame]:

@@ -7,7 +7,6 @@ A curve is a running total over all of a class's scores. The scores are cut into
 quantiles, each slice is totalled by its own task, and the slices before it are added as an offset.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tonewheel.functions.expressions import bin_of, constant
+from tonewheel.operators.lookups import look_up
 from tonewheel.operators.ranking import slice_count, slice_offsets
-from tonewheel.runtime import collect_within, for_sketching
+from tonewheel.runtime import for_sketching, materialize
 
 QUANTILES_PER_CURVE = 2_000
-MAX_EDGES = 200_000
+EDGES_PER_LOOKUP_ROW = 40
 
 
 def roc_curve(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -54,6 +54,25 @@ def curve_areas(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _areas(_exact_points(df, by), by)
 
 
+def both_curves(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Give the points of both curves from one ranking, each with its curve's two areas."""
+    points, curve = materialize(_exact_points(df, by)), F.struct(*by, "class_index").alias("curve")
+    areas = _areas(points, by).select(curve, "auc", "average_precision")
+    flagged = F.col("true_positives") + F.col("false_positives")
+    return look_up(points.select("*", curve), areas, "curve").select(
+        *by,
+        "class_index",
+        "threshold",
+        flagged.alias("flagged"),
+        "true_positives",
+        F.try_divide("true_positives", "positives").alias("tpr"),
+        F.try_divide("false_positives", "negatives").alias("fpr"),
+        (F.col("true_positives") / flagged).alias("precision"),
+        "auc",
+        "average_precision",
+    )
+
+
 def approx_curve_areas(
     df: DataFrame, by: Sequence[str] = (), quantiles: int = QUANTILES_PER_CURVE
 ) -> DataFrame:
@@ -62,20 +81,16 @@ def approx_curve_areas(
     Scores are binned at the quantiles of each curve's positive rows. Every edge is a bin of its
     own, so ties stay exact and any other bin holds about ``1 / quantiles`` of the positives. That
     bounds the error of the ROC area by half this share, and of average precision by
-    ``2 + ln(quantiles)`` times it, however rare the positives are. Very many curves would need too
-    many edges, and are measured exactly.
+    ``2 + ln(quantiles)`` times it, however rare the positives are.
     """
     scored = _one_against_rest(df, by)
     cuts = F.percentile_approx("threshold", _levels(quantiles), 10 * quantiles)
     per_curve = for_sketching(scored.where("hit = 1")).groupBy("curve").agg(cuts.alias("edges"))
-    found = collect_within(per_curve.select(F.explode("edges")).distinct(), MAX_EDGES)
-    if found is None:
-        return curve_areas(df, by)
-    edges = sorted(found["col"].to_pylist())
-    score, passed = F.col("threshold"), F.col("passed")
-    beyond_edge = score > constant([-math.inf, *edges], "array<double>")[passed]
-    binned = scored.withColumn("passed", bin_of(score, edges)).withColumn(
-        "threshold", 2 * passed + beyond_edge.cast("int")
+    with_edges = look_up(scored, per_curve, "curve", 1 + quantiles // EDGES_PER_LOOKUP_ROW)
+    passed = F.col("passed")
+    on_edge = F.col("threshold").eqNullSafe(F.get("edges", passed - 1))
+    binned = _with_edges_passed(with_edges, quantiles + 1).withColumn(
+        "threshold", 2 * passed - on_edge.cast("int")
     )
     falling = Window.partitionBy("curve").orderBy(F.desc("threshold"))
     points = _tally(binned, "curve").select(
@@ -106,6 +121,18 @@ def _levels(steps: int) -> Column:
     return constant([step / steps for step in range(steps + 1)], "array<double>")
 
 
+def _with_edges_passed(df: DataFrame, edge_count: int) -> DataFrame:
+    """Count as ``passed`` the ``edges`` at or below each score, by binary search.
+
+    Its steps are plain projections, so they compile into the join and never copy the edges.
+    """
+    passed, df = F.col("passed"), df.withColumn("passed", F.lit(0))
+    for stride in (2**power for power in reversed(range(edge_count.bit_length()))):
+        reached = F.get("edges", passed + stride - 1) <= F.col("threshold")
+        df = df.withColumn("passed", F.when(reached, passed + stride).otherwise(passed))
+    return df
+
+
 def _tally(scored: DataFrame, *keys: str) -> DataFrame:
     return scored.groupBy(*keys, "threshold").agg(
         F.sum("hit").alias("hits"), F.sum(1 - F.col("hit")).alias("misses")

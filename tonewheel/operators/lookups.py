@@ -10,9 +10,12 @@ MAX_BROADCAST_ROWS = 100_000
 MAX_SALTS = 64
 
 
-def look_up(df: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Left-join a ``table`` with one row per ``key``: broadcast if it proves small, else salted."""
-    few = collect_within(table, MAX_BROADCAST_ROWS)
+def look_up(df: DataFrame, table: DataFrame, key: str, row_weight: int = 1) -> DataFrame:
+    """Left-join a ``table`` with one row per ``key``: broadcast if it proves small, else salted.
+
+    A row of the table counts as ``row_weight`` rows of a few hundred bytes.
+    """
+    few = collect_within(table, MAX_BROADCAST_ROWS // row_weight)
     if few is None:
         return salted_join(df, table, key, F.struct(*map(named, df.columns)), "left")
     return df.join(F.broadcast(df.sparkSession.createDataFrame(few)), key, "left")

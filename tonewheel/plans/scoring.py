@@ -1,12 +1,15 @@
 """Queries that label and evaluate text with the published models."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tonewheel.functions.scores import SENTIMENTS
 from tonewheel.jobs.evaluate import evaluate
 from tonewheel.operators import classify, columns, labels, metrics
 from tonewheel.plans import inputs
-from tonewheel.runtime import new_folder
+from tonewheel.runtime import concurrently, materialize, new_folder
 from tonewheel.sources.tables import read_texts, store
 
 
@@ -62,6 +65,20 @@ def evaluate_processed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports["confusion_matrix"].select("label", "predicted_label", "row_count")
 
 
+def evaluate_model_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the curves and areas of the models with probabilities on the raw validation comments."""
+    preprocessor, models = inputs.scoring_kit(spark, data_dir, ["logistic", "fnn"])
+    comments = inputs.raw_comments(spark, data_dir).where("split = 'val'")
+    processed = materialize(preprocessor.transform(comments.select("label", "comment"), "comment"))
+    output = new_folder(spark, "evaluation")
+
+    def curves_of(name: str) -> DataFrame:
+        reports = evaluate(processed, models[name], f"{output}/{name}", with_curves=True)
+        return reports["curves"].select(F.lit(name).alias("model_name"), "*")
+
+    return reduce(DataFrame.union, concurrently(spark, (partial(curves_of, n) for n in models)))
+
+
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all published models on the same raw test comments."""
     preprocessor, models = inputs.scoring_kit(spark, data_dir)
