@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tonewheel.operators import labels
 from tonewheel.operators.preprocessing import Preprocessor
@@ -12,6 +13,8 @@ from tonewheel.sources.csv_files import store_csv
 from tonewheel.sources.model_store import save_classes
 from tonewheel.sources.tables import store
 
+OWN_COLUMNS = 100
+
 
 def preprocess_table(
     comments: DataFrame, preprocessor: Preprocessor, output: str, column: str = "comment"
@@ -33,12 +36,15 @@ def preprocess_deliveries(
 ) -> DataFrame:
     """Turn delivered CSV files into ``processed`` CSV splits, ``classes`` and ``rejected``.
 
-    Every delivered column passes through. Returns the written records with their labels encoded by
-    the classes of the training split.
+    Every delivered column passes through: the ``OWN_COLUMNS`` commonest as columns, and any rarer
+    ones as a JSON object in ``other_columns``, so that one wide file does not widen every row.
+    Returns the written records with their labels encoded by the classes of the training split.
     """
-    columns = list(dict.fromkeys([column, "label", *deliveries.delivered_columns(files, column)]))
-    records = spread(deliveries.accepted_records(files, columns, column))
-    spark = files.sparkSession
+    spark, names = files.sparkSession, deliveries.delivered_columns(files, OWN_COLUMNS + 1, column)
+    columns = list(dict.fromkeys([column, "label", *sorted(names[:OWN_COLUMNS])]))
+    records = spread(deliveries.accepted_records(files, columns, column, len(names) > OWN_COLUMNS))
+    if deliveries.OTHER_COLUMNS in records.columns:
+        records = records.withColumn(deliveries.OTHER_COLUMNS, F.to_json(deliveries.OTHER_COLUMNS))
 
     def fit_classes() -> DataFrame:
         train = deliveries.accepted_records(files.where("split = 'train'"), ["label"], column)

@@ -12,9 +12,14 @@ from tonewheel.functions.characters import has_content
 TEXT_COLUMNS = ("comment", "text")
 
 
+def normalized_name(name: str) -> str:
+    """Trim and lowercase a column name and turn its spaces into underscores."""
+    return name.strip().lower().replace(" ", "_")
+
+
 def normalize_column_names(df: DataFrame) -> DataFrame:
-    """Trim and lowercase the column names and turn their spaces into underscores."""
-    names = [name.strip().lower().replace(" ", "_") for name in df.columns]
+    """Give every column its :func:`normalized_name`, failing if two would share one."""
+    names = list(map(normalized_name, df.columns))
     clashes = sorted({name for name in names if names.count(name) > 1})
     if clashes:
         raise ValueError(f"several columns would be named {clashes}")

@@ -1,8 +1,16 @@
-"""CSV tables of any size whose files all have the same header."""
+"""Reading and writing tables as CSV files without losing a value."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from tonewheel.functions.expressions import named
+from tonewheel.operators.columns import normalized_name
+from tonewheel.runtime import collect_bounded
+from tonewheel.sources import deliveries
+from tonewheel.sources.tables import store
+
+MAX_INFERRED_COLUMNS = 20_000
 # Quotes are doubled, backslashes are ordinary and no value is trimmed.
 DIALECT = {
     "header": True,
@@ -14,13 +22,56 @@ DIALECT = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read CSV files whose quoted fields may hold commas, quotes and line breaks.
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    set_aside_in: str | None = None,
+) -> DataFrame:
+    """Read CSV files whose quoted fields may hold commas, quotes and line breaks, all verbatim.
+
+    Each file's columns are matched by name, whatever their order, case or padding. They are strings
+    unless a schema is given. Empty and missing fields are null, ``NA`` is text, and folders named
+    ``key=value`` add a column.
 
-    Columns are strings unless a schema is given. Empty fields are null and ``NA`` is text. In files
-    whose records end with CRLF, Spark reads a quoted CRLF as LF; :mod:`.deliveries` keeps it.
+    A record with too many fields, or a file with two columns of one name, is an error. Given a
+    folder to be ``set_aside_in``, they are instead stored there as ``rejected``, with the reason.
+    A file must fit in a task's memory; for larger ones there is :func:`read_large_csv`.
     """
-    return spark.read.options(multiLine=True, **DIALECT).csv(path, schema=schema)
+    texts = spark.read.text(path, wholetext=True)
+    files = texts.select(
+        F.struct(F.col("_metadata.file_path"), *map(named, texts.columns[1:])).alias("file_id"),
+        F.lit(None).cast("string").alias("split"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("value").alias("csv_text"),
+    )
+    faults = deliveries.rejections(files, None).where("reason != 'empty'").drop("file_id", "split")
+    if set_aside_in:
+        store(faults, set_aside_in, "rejected")
+    elif fault := faults.drop("content").first():
+        raise ValueError(f"{fault.reason} in {fault.file_name}, record {fault.record_no or 0}")
+
+    if schema is None:
+        schema = _schema_of_headers(files)
+    fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    names = [normalized_name(field.name) for field in fields]
+    records = deliveries.accepted_records(files, names, None)
+    values = map(named, records.columns[len(deliveries.ORIGIN_COLUMNS) :])
+    folders = (name for name in texts.columns[1:] if normalized_name(name) not in names)
+    return records.select(
+        *(value.cast(field.dataType).alias(field.name) for value, field in zip(values, fields)),
+        *(F.col("file_id")[name].alias(name) for name in folders),
+    )
+
+
+def read_large_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Stream files of any size through Spark's own reader; a header unlike the schema is an error.
+
+    So is a record of the wrong length, as long as all columns are used. In files whose records end
+    with CRLF, that reader turns a quoted CRLF into LF.
+    """
+    reader = spark.read.options(multiLine=True, enforceSchema=False, mode="FAILFAST", **DIALECT)
+    return reader.csv(path, schema=schema)
 
 
 def store_csv(df: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
@@ -34,3 +85,11 @@ def store_csv(df: DataFrame, folder: str, name: str, *partition_by: str) -> Data
     writer.options(partitionOverwriteMode="static", lineSep="\n", **DIALECT).csv(path)
     reader = df.sparkSession.read.options(multiLine=True, lineSep="\n", **DIALECT)
     return reader.csv(path, schema=df.schema).to(df.schema.toNullable())
+
+
+def _schema_of_headers(files: DataFrame) -> StructType:
+    """Return a string field for every column of any file, in the order of their first places."""
+    columns = deliveries.scan_headers(files).groupBy("column_name")
+    firsts = columns.agg(F.min("field_no").alias("place"), F.max("raw_name").alias("name"))
+    found = collect_bounded(firsts.orderBy("place", "name"), MAX_INFERRED_COLUMNS, "columns")
+    return StructType([StructField(name, StringType()) for name in found["name"].to_pylist()])

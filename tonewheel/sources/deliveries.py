@@ -2,6 +2,7 @@
 
 A table of deliveries has one whole file per row: ``file_id``, ``split``, ``file_name`` and
 ``csv_text``. Files are independent, so nothing here shuffles and a bad file stops no other.
+Where a ``text_column`` may be ``None``, files need no text to be usable.
 """
 
 from collections.abc import Sequence
@@ -10,12 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewheel.functions import csv_text
-from tonewheel.runtime import collect_bounded
+from tonewheel.functions.expressions import constant
 
 DELIVERY_SCHEMA = "file_id bigint, split string, file_name string, csv_text string"
 ORIGIN_COLUMNS = ("file_id", "record_no", "split")
 FALLBACK_TEXT_COLUMN = "text"
-MAX_COLUMNS = 2_000
+OTHER_COLUMNS = "other_columns"
 
 
 def read_deliveries(spark: SparkSession, path: str, split: str, stream: bool = False) -> DataFrame:
@@ -77,32 +78,36 @@ def validate(files: DataFrame, text_column: str = "comment") -> DataFrame:
     )
 
 
-def delivered_columns(files: DataFrame, text_column: str = "comment") -> list[str]:
-    """Return the sorted names of all columns that usable files hold beside their text."""
+def delivered_columns(files: DataFrame, count: int, text_column: str = "comment") -> list[str]:
+    """Return the ``count`` names that the most usable files hold beside their text."""
     others = F.array_remove("names", F.col("text_source"))
     names = _with_status(files, text_column).select(
         F.explode(F.when(F.col("status") == "ok", others)).alias("name")
     )
-    found = collect_bounded(names.distinct(), MAX_COLUMNS, "different column names")
-    return sorted(found["name"].to_pylist())
+    commonest = names.groupBy("name").count().orderBy(F.desc("count"), "name")
+    return [row.name for row in commonest.take(count)]
 
 
 def accepted_records(
-    files: DataFrame, columns: Sequence[str], text_column: str = "comment"
+    files: DataFrame,
+    columns: Sequence[str],
+    text_column: str | None = "comment",
+    keep_others: bool = False,
 ) -> DataFrame:
     """Stack the records of usable files by column name, leaving out those with too many fields.
 
     Columns that a file or a short record lacks are null. A file without ``text_column`` gives its
-    ``text`` instead. A delivered column without a name, or named like one of
+    ``text`` instead. With ``keep_others``, the map ``other_columns`` holds the values of all
+    further columns. A delivered column without a name, or named like that map or one of
     :data:`ORIGIN_COLUMNS`, gets the prefix ``delivered_``.
     """
 
-    def position(name: str) -> Column:
-        source = F.col("text_source") if name == text_column else F.lit(name)
+    def position(name: Column) -> Column:
+        source = F.when(name == text_column, F.col("text_source")).otherwise(name)
         return (F.array_position("names", source) - 1).cast("int")
 
     def output_name(name: str) -> str:
-        if name and name not in ORIGIN_COLUMNS:
+        if name and name not in (*ORIGIN_COLUMNS, OTHER_COLUMNS):
             return name
         while name in columns:
             name = f"delivered_{name}"
@@ -110,12 +115,20 @@ def accepted_records(
 
     located = _with_status(files, text_column).withColumns(
         {
-            "positions": F.array(*map(position, columns)),
+            "positions": F.transform(constant(list(columns), "array<string>"), position),
             "width": F.size("names"),
             "csv_text": F.when(F.col("status") == "ok", F.col("csv_text")),
         }
     )
-    records = _records(located, "file_id", "split", "positions", "width")
+    numbered = F.transform("names", lambda name, position: F.struct(name, position))
+    others = F.map_filter(
+        F.map_from_entries(F.when(F.col("status") == "ok", numbered)),
+        lambda _, position: ~F.array_contains("positions", position),
+    )
+    located = located.withColumn("others", others)
+    records = _records(located, "file_id", "split", "positions", "width", "others")
+    values = F.transform_values("others", lambda _, position: F.get("values", position))
+    rest = F.map_filter(values, lambda _, value: value.isNotNull()).alias(OTHER_COLUMNS)
     parsed = F.array(csv_text.fields(F.col("record")))
     fitting = F.filter(parsed, lambda values: F.size(values) <= F.col("width"))
     return records.withColumn("values", F.explode(fitting)).select(
@@ -124,10 +137,11 @@ def accepted_records(
             F.get("values", F.col("positions")[number]).alias(output_name(name))
             for number, name in enumerate(columns)
         ),
+        *([rest] if keep_others else []),
     )
 
 
-def rejections(files: DataFrame, text_column: str = "comment") -> DataFrame:
+def rejections(files: DataFrame, text_column: str | None = "comment") -> DataFrame:
     """List what :func:`accepted_records` leaves out, with a ``reason`` and the text as delivered.
 
     An unusable file is one row whose ``record_no`` is null.
@@ -164,13 +178,13 @@ def _with_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def _with_status(files: DataFrame, text_column: str) -> DataFrame:
+def _with_status(files: DataFrame, text_column: str | None) -> DataFrame:
     """Add the name of the column that holds the text (``text_source``) and the ``status``."""
     candidates = F.lit([text_column, FALLBACK_TEXT_COLUMN])
     status = (
         F.when(F.col("names").isNull(), "empty")
         .when(F.size(F.array_distinct("names")) < F.size("names"), "header_clash")
-        .when(F.col("text_source").isNull(), "no_text_column")
+        .when(F.col("text_source").isNull() & (text_column is not None), "no_text_column")
         .otherwise("ok")
     )
     return (

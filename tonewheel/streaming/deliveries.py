@@ -13,24 +13,25 @@ from tonewheel.sources import deliveries
 from tonewheel.sources.tables import read_or_empty
 from tonewheel.streaming.arrivals import for_each_batch, replace_partitions
 
-CARRIED_COLUMNS = ("label", *CAR_COLUMNS)
+USUAL_COLUMNS = ("label", *CAR_COLUMNS, "like_count")
 
 
 def preprocess_arrivals(
     files: DataFrame,
     preprocessor: Preprocessor,
     output: str,
-    carried: Sequence[str] = CARRIED_COLUMNS,
+    columns: Sequence[str] = USUAL_COLUMNS,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append each new file's records to ``processed``, by split, and its faults to ``rejected``.
 
-    Text that is processed to nothing becomes null, as it does in CSV output.
+    A stream cannot know which headers will come, so all but the named ``columns`` pass through in
+    the map ``other_columns``. Text that is processed to nothing becomes null, as in CSV output.
     """
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        records = spread(deliveries.accepted_records(batch, ["comment", *carried]))
-        processed = preprocessor.transform(records, "comment").replace("", None, "comment")
+        records = deliveries.accepted_records(batch, ["comment", *columns], keep_others=True)
+        processed = preprocessor.transform(spread(records), "comment").replace("", None, "comment")
 
         def write(df: DataFrame, name: str) -> None:
             numbered = df.withColumn("batch_no", F.lit(batch_no))
@@ -46,8 +47,10 @@ def preprocess_arrivals(
 
 
 def processed_records(
-    spark: SparkSession, output: str, carried: Sequence[str] = CARRIED_COLUMNS
+    spark: SparkSession, output: str, columns: Sequence[str] = USUAL_COLUMNS
 ) -> DataFrame:
     """Return the records that :func:`preprocess_arrivals` has stored so far."""
-    strings = ", ".join(f"`{name}` string" for name in ("split", "comment", *carried))
-    return read_or_empty(spark, f"{output}/processed", f"file_id bigint, record_no int, {strings}")
+    strings = ", ".join(f"`{name}` string" for name in ("split", "comment", *columns))
+    others = f"{deliveries.OTHER_COLUMNS} map<string, string>"
+    schema = f"file_id bigint, record_no int, {strings}, {others}"
+    return read_or_empty(spark, f"{output}/processed", schema)
