@@ -1,6 +1,7 @@
 """Streams must equal their batch jobs, whatever the batches, restarts and replays."""
 
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -80,20 +81,32 @@ def test_appending_survives_a_crash(spark, data_dir, tmp_path, answers, run_with
 def test_merging_and_counting_survive_a_crash(
     spark, data_dir, tmp_path, answers, daily_counts, run_with_a_crash
 ):
-    scorer = RequestScorer(*inputs.scoring_kit(spark, data_dir), str(tmp_path), period="month")
+    scorer = RequestScorer(*inputs.scoring_kit(spark, data_dir), str(tmp_path))
     run_with_a_crash("score_requests", REQUEST_SCHEMA, requests, scorer.count_daily)
     assert_same_rows(scorer.results(spark).select(*REQUEST_RESULT_COLUMNS), set(answers))
     assert_same_rows(scorer.daily_counts(spark), daily_counts)
 
 
 def test_a_half_written_batch_is_completed(spark, data_dir, tmp_path, answers):
-    scorer = RequestScorer(*inputs.scoring_kit(spark, data_dir), str(tmp_path), period="month")
+    scorer = RequestScorer(*inputs.scoring_kit(spark, data_dir), str(tmp_path))
     batch = read_table(spark, data_dir, "score_requests")
     for delivered in (batch.limit(0), batch.where(F.col("request_id") % 2 == 0), batch):
         scorer.merge(delivered, batch_no=0)
     assert_same_rows(scorer.results(spark).select(*REQUEST_RESULT_COLUMNS), set(answers))
 
 
+def test_many_batches_read_few_files_and_still_know_the_first_request(spark, data_dir, tmp_path):
+    scorer = RequestScorer(inputs.preprocessor(spark, data_dir), {}, str(tmp_path))
+    files_read = []
+    for number in range(13):
+        ids = {0, number // 2, number}
+        rows = [(n, datetime(2025, 3, 1 + n), "svm", "xe") for n in ids]
+        files_read.append(len(scorer.stored_ids(spark, number).inputFiles()))
+        scorer.merge(spark.createDataFrame(rows, REQUEST_SCHEMA).coalesce(1), number)
+    assert files_read == [number.bit_count() for number in range(13)]
+    assert_same_rows(scorer.results(spark).select("request_id"), [(n,) for n in range(13)])
+
+
 def test_streamed_deliveries_equal_the_batch_job(spark, data_dir, tmp_path, run_with_a_crash):
     batch = files.preprocess_csv_splits(spark, data_dir).drop("label_index")
     assert_same_rows(streams.preprocess_file_stream(spark, data_dir), batch)
@@ -106,6 +119,10 @@ def test_streamed_deliveries_equal_the_batch_job(spark, data_dir, tmp_path, run_
         lambda arriving: deliveries.preprocess_arrivals(arriving, preprocessor, output),
     )
     assert_same_rows(deliveries.processed_records(spark, output).select(batch.columns), batch)
+    likes = files.union_splits(spark, data_dir).select("file_id", "record_no", "like_count")
+    stored = deliveries.processed_records(spark, output)
+    assert_same_rows(stored.select(likes.columns), likes)
+    assert {"split": "x", "": "y", "a.b`c": "z"} in [row.other_columns for row in stored.collect()]
     rejected = files.rejected_deliveries(spark, data_dir)
     assert_same_rows(spark.read.parquet(f"{output}/rejected").select(rejected.columns), rejected)
     assert len(list(Path(output).glob("processed/split=*"))) == 3

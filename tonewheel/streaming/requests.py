@@ -1,13 +1,19 @@
 """Labelling scoring requests as they arrive.
 
 Word lists and models are loaded once, by the caller. Requests may be delivered again and may come
-any time late, so repeats are found in the stored results rather than in state that a watermark
+any time late, so repeats are found among the stored ids rather than in state that a watermark
 would have to cut off.
+
+Those ids are kept apart from the results, sorted, in levels that fill like a binary counter: every
+second batch merges level 0 into level 1, every fourth merges both into level 2, and so on. The
+n-th batch thus opens at most log2(n) + 1 folders. It only ever overwrites a level whose ids are
+also in a higher one, so a crash at any point loses none.
 """
 
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tonewheel.operators.classify import REQUEST_RESULT_COLUMNS, Classifier, score_requests
 from tonewheel.operators.preprocessing import Preprocessor
 from tonewheel.runtime import core_count, spread
-from tonewheel.sources.tables import read_or_empty
+from tonewheel.sources.tables import read_or_empty, store
 from tonewheel.streaming.arrivals import for_each_batch, replace_partitions
 
 RESULT_SCHEMA = (
@@ -25,20 +31,17 @@ RESULT_SCHEMA = (
 )
 DAILY_KEYS = ("submitted_on", "model_key", "predicted_label")
 DAILY_SCHEMA = "submitted_on date, model_key string, predicted_label string, request_count bigint"
+# A batch looks up one range of ids for each day that it has requests of, up to this many.
+ID_RANGES = 32
 
 
 @dataclass(frozen=True)
 class RequestScorer:
-    """Streams requests into tables under ``output``. Each stream needs a folder of its own.
-
-    Merged results are partitioned by the ``period`` of submission: ``day``, ``week`` or ``month``.
-    A batch reads and rewrites only the periods that it has requests for.
-    """
+    """Streams requests into tables under ``output``. Each stream needs a folder of its own."""
 
     preprocessor: Preprocessor
     classifiers: Mapping[str, Classifier]
     output: str
-    period: str = "week"
 
     def append(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Add a row to :meth:`results` for every delivery, redeliveries included."""
@@ -56,41 +59,49 @@ class RequestScorer:
     def count_daily(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run :meth:`upsert` and also keep :meth:`daily_counts` current.
 
-        A batch counts only the rows that it added, and the totals are the sums of those counts.
+        A batch adds its own rows to the totals of the batch before. The totals alternate between
+        two folders, so a batch that is run again finds those unchanged.
         """
 
         def handle(batch: DataFrame, batch_no: int) -> None:
-            spark, periods = batch.sparkSession, self.merge(batch, batch_no)
-            added = self._read(spark, "results", RESULT_SCHEMA, periods, f"load={batch_no}-*")
-            counts = added.where("status = 'ok'").groupBy(*DAILY_KEYS).count()
-            own = counts.toDF(*DAILY_KEYS, "request_count").withColumn("batch_no", F.lit(batch_no))
-            self._write(own, "batch_counts", "batch_no")
-
-            so_far = self._read(spark, "batch_counts", DAILY_SCHEMA, periods)
-            totals = so_far.groupBy(*DAILY_KEYS).agg(F.sum("request_count").alias("request_count"))
-            self._write(totals, "daily_counts")
+            added = self.merge(batch, batch_no).where("status = 'ok'").groupBy(*DAILY_KEYS).count()
+            previous, own = (f"totals/turn={number % 2}" for number in (batch_no - 1, batch_no))
+            so_far = read_or_empty(batch.sparkSession, f"{self.output}/{previous}", DAILY_SCHEMA)
+            totals = so_far.union(added).groupBy(*DAILY_KEYS).sum("request_count")
+            store(store(totals.toDF(*so_far.columns), self.output, own), self.output, "daily_counts")
 
         return for_each_batch(requests, handle, self.output, interval)
 
-    def merge(self, batch: DataFrame, batch_no: int) -> list[str]:
-        """Score and store the requests that are not stored yet; return the batch's periods.
+    def merge(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        """Score and store the requests that are not stored yet, and return the batch's results.
 
-        A redelivery equals the first delivery, so there is never a row to update. Each attempt
-        writes to a folder of its own, and a repeated or half-written batch adds what is missing.
+        Batches must be numbered in order from 0. A redelivery equals the first delivery, so there
+        is never a row to update. Each attempt writes to a folder of its own, and a repeated or
+        half-written batch adds what is missing.
         """
-        spark, request_id = batch.sparkSession, F.col("request_id")
-        by_period = batch.groupBy(self._period_of("submitted_at"))
-        extents = by_period.agg(F.min(request_id), F.max(request_id)).collect()
-        if not extents:
-            return []
-        periods, lowest, highest = map(list, zip(*extents))
-        stored = self._read(spark, "results", RESULT_SCHEMA, periods).select(request_id)
-        nearby = stored.where(request_id.between(min(lowest), max(highest)))
-        fresh = batch.dropDuplicates(["request_id"]).join(nearby, "request_id", "left_anti")
+        spark, results = batch.sparkSession, f"{self.output}/results"
+
+        def own_results() -> DataFrame:
+            return read_or_empty(spark, results, RESULT_SCHEMA, f"batch_no={batch_no}")
+
+        stored = self.stored_ids(spark, batch_no).union(own_results().select("request_id"))
+        distinct = batch.dropDuplicates(["request_id"])
+        fresh = distinct.join(stored.where(_near_ids_of(batch)), "request_id", "left_anti")
         scored = self._score(fresh.repartition(core_count(spark)))
-        load = F.lit(f"{batch_no}-{uuid.uuid4().hex}")
-        self._write(scored.withColumn("load", load), "results", "load")
-        return periods
+        attempt = {"batch_no": F.lit(batch_no), "attempt": F.lit(f"a{uuid.uuid4().hex}")}
+        replace_partitions(scored.withColumns(attempt), self.output, "results", *attempt)
+
+        level = (batch_no ^ (batch_no + 1)).bit_length() - 1
+        added = own_results()
+        merged = self.stored_ids(spark, 2**level - 1).union(added.select("request_id"))
+        store(merged.orderBy("request_id"), self.output, f"ids/level={level}")
+        return added
+
+    def stored_ids(self, spark: SparkSession, batch_count: int) -> DataFrame:
+        """Return the ids in the levels that are in use after ``batch_count`` batches."""
+        levels = [str(n) for n in range(batch_count.bit_length()) if batch_count >> n & 1]
+        folders = "level={" + ",".join(levels) + "}"
+        return read_or_empty(spark, f"{self.output}/ids", "request_id bigint", folders)
 
     def results(self, spark: SparkSession) -> DataFrame:
         """Return the labelled requests stored so far."""
@@ -105,16 +116,10 @@ class RequestScorer:
         day = F.col("submitted_at").cast("date").alias("submitted_on")
         return scored.select(*REQUEST_RESULT_COLUMNS, day)
 
-    def _period_of(self, column: str) -> Column:
-        start = F.date_trunc(self.period, F.col(column).cast("date"))
-        return F.coalesce(F.date_format(start, "yyyy-MM-dd"), F.lit("undated"))
-
-    def _write(self, df: DataFrame, name: str, *within_period: str) -> None:
-        dated = df.withColumn("period", self._period_of("submitted_on"))
-        replace_partitions(dated, self.output, name, "period", *within_period)
 
-    def _read(
-        self, spark: SparkSession, name: str, schema: str, periods: list[str], within: str = ""
-    ) -> DataFrame:
-        folders = "period={" + ",".join(periods) + "}/" + within
-        return read_or_empty(spark, f"{self.output}/{name}", schema, folders)
+def _near_ids_of(batch: DataFrame) -> Column:
+    """Return a filter that Parquet can push down, and that a few late rows do not widen."""
+    request_id, day = F.col("request_id"), F.unix_date(F.col("submitted_at").cast("date"))
+    extents = batch.groupBy(F.pmod(day, ID_RANGES)).agg(F.min(request_id), F.max(request_id))
+    ranges = (request_id.between(lowest, highest) for _, lowest, highest in extents.collect())
+    return reduce(lambda either, other: either | other, ranges, F.lit(False))
