@@ -76,8 +76,13 @@ def test_neighbours_match_comparing_all_pairs(spark, data_dir, training_rows, qu
         assert list(found[row_id].values()) == pytest.approx(sorted(others, reverse=True)[:5])
 
 
-def test_small_tiles_find_the_same_neighbours(medium_points):
-    tiled, whole = (neighbours.exact_neighbours(medium_points, tile_rows=n) for n in (100, 5_000))
+def test_small_tiles_and_floors_find_the_same_neighbours(medium_points, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(neighbours, "PRODUCT_ROWS", 64)
+        tiled = neighbours.exact_neighbours(medium_points, tile_rows=100)
+    monkeypatch.setattr(neighbours, "FLOOR_MARGIN", 10)
+    monkeypatch.setattr(neighbours, "RUN_ROWS", 5_000)
+    whole = neighbours.exact_neighbours(medium_points, tile_rows=5_000)
     assert_same_rows(tiled.drop("neighbour_row_id"), whole.drop("neighbour_row_id"))
 
 
