@@ -18,7 +18,10 @@ SYMBOL = rf"[^{WORD}{SPACE}À-ỹ]"
 
 
 def compose_accents(text: Column) -> Column:
-    """Compose to Unicode NFC, inside the JVM, with the ICU library that Spark ships."""
+    """Compose to Unicode NFC, inside the JVM, with the ICU library that Spark ships.
+
+    Spark takes any reflected call for non-deterministic, so later filters do not reach the scan.
+    """
     normalizer = F.lit("com.ibm.icu.text.Normalizer")
     return F.when(text.isNotNull(), F.reflect(normalizer, F.lit("compose"), text, F.lit(False)))
 

@@ -34,7 +34,8 @@ def associated_pairs(
         .agg(F.count("*").alias("pair_count"))
     )
     total = pairs.agg(F.sum("pair_count")).scalar()
-    token_counts = pairs.groupBy("left").agg(F.sum("pair_count"))
+    # Stored apart from the joins, so that adaptive execution can split a frequent token's pairs.
+    token_counts = materialize(pairs.groupBy("left").agg(F.sum("pair_count")))
     counted = (
         pairs.where(F.col("pair_count") >= min_count)
         .join(token_counts.toDF("left", "left_count"), "left")

@@ -6,8 +6,9 @@ from pyspark.sql import types as T
 
 from tonewheel.functions.dates import is_date_text
 from tonewheel.functions.expressions import draw, named
+from tonewheel.operators.lookups import MAX_BROADCAST_ROWS
 from tonewheel.operators.profile import filled, kind_of
-from tonewheel.operators.ranking import draw_slice, slice_offsets
+from tonewheel.operators.ranking import draw_slice, slice_count, slice_offsets
 
 MIN_SAMPLE = 10
 
@@ -48,7 +49,9 @@ def detect_date_columns(
         {"draw": drawn, "slice": draw_slice(drawn, df.sparkSession)}
     )
     # One row per column and slice, however long the table is.
-    offsets = F.broadcast(slice_offsets(cells, ["column_name"], {"values": F.lit(1)}))
+    offsets = slice_offsets(cells, ["column_name"], {"values": F.lit(1)})
+    if 2 * slice_count(df.sparkSession) * len(df.columns) <= MAX_BROADCAST_ROWS:
+        offsets = F.broadcast(offsets)
     in_slice = Window.partitionBy("column_name", "slice").orderBy("draw", id_column)
     sample = (
         cells.join(offsets, ["column_name", "slice"])

@@ -127,7 +127,9 @@ class Preprocessor:
     """The whole way from a raw comment to the text that the vectorizer reads.
 
     ``segmenter`` is anything with ``transform(df, column)``, such as a
-    :class:`DictionarySegmenter` or a :class:`~tonewheel.operators.tagging.TaggerSegmenter`.
+    :class:`DictionarySegmenter` or a :class:`~tonewheel.operators.tagging.TableTagger`.
+
+    Filter rows first: Spark does not move a later filter across the composing of accents.
     """
 
     cleaner: Cleaner

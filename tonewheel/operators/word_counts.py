@@ -13,6 +13,7 @@ from tonewheel.runtime import for_sketching
 # A sketch of this size errs by less than 0.0002 of all word occurrences.
 TRACKED_WORDS = 20_000
 SKETCH_MERGERS = 64
+FILLER_BUCKETS = 65_536
 
 
 def top_words(df: DataFrame, column: str, id_column: str, count: int = 30) -> DataFrame:
@@ -41,7 +42,7 @@ def approx_top_words(
     """Estimate the most frequent words with frequent-item sketches, shuffling no words.
 
     The tasks' sketches are merged in two steps. A sketch reports only words that stand out from
-    its error; if too few do, the words are counted exactly instead.
+    its error; if too few do, any other words are as good, and a few are picked and counted.
     """
     occurrences = for_sketching(df).select(F.explode(words(F.col(column))).alias("word"))
     size = F.lit(tracked)
@@ -59,7 +60,11 @@ def approx_top_words(
     if len(leaders) == count:
         estimates = df.sparkSession.createDataFrame(leaders)
     else:
-        estimates = occurrences.groupBy("word").count()
+        buckets = occurrences.groupBy(F.pmod(F.hash("word"), FILLER_BUCKETS))
+        ends = buckets.agg(F.array_distinct(F.array(F.min("word"), F.max("word"))).alias("ends"))
+        fillers = ends.select(F.explode("ends").alias("word")).orderBy("word").take(count)
+        candidates = [*leaders.column(0).to_pylist(), *(row.word for row in fillers)]
+        estimates = occurrences.where(F.col("word").isin(candidates)).groupBy("word").count()
     estimates = estimates.toDF("word", "count_estimate")
     placed = leading(estimates, count, F.desc("count_estimate"), "word")
     return placed.select("place", "word", "count_estimate")

@@ -1,6 +1,8 @@
 """Session plumbing: the shared folder, checkpoints, bounded collects and side-by-side jobs."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -19,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, and make checkpoints go there.
 
     A cluster must name it in ``spark.checkpoint.dir``. Only a single-machine session may fall back
-    to a temporary folder.
+    to a temporary folder, which goes when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -27,6 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tonewheel-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

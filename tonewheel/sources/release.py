@@ -35,8 +35,10 @@ def import_release(
 
     Terms that are too many to send to every task stay a table, which is joined to the texts.
     """
+    wanted = terms.columns if names is None else ["term", "idf", *(f"{n}_weights" for n in names)]
+    needed = terms.select(*(column for column in terms.columns if column in wanted))
     reads = [
-        lambda: collect_within(terms, MAX_TERMS),
+        lambda: collect_within(needed, MAX_TERMS),
         lambda: collect_bounded(units, MAX_UNITS, "saved units").to_pylist(),
     ]
     term_rows, unit_rows = concurrently(terms.sparkSession, reads)
