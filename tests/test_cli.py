@@ -2,9 +2,13 @@
 
 import pytest
 import yaml
+from pyspark.sql import functions as F
 
+from tests.helpers import assert_same_rows
 from tonewheel.cli import main
+from tonewheel.functions.scores import SENTIMENTS
 from tonewheel.learning.parameters import Svm
+from tonewheel.operators.labels import labelled
 from tonewheel.sources.csv_files import read_csv, store_csv
 from tonewheel.sources.model_store import load_classifier
 from tonewheel.sources.tables import read_table
@@ -95,6 +99,40 @@ def test_jobs_on_raw_files(spark, raw, lists, home, tmp_path, capsys):
     assert "macro avg" in capsys.readouterr().out
 
 
+def test_awkward_csv_files_lose_nothing(spark, lists, tmp_path):
+    # The files are made up for the test, and the second record has a field too many.
+    (inbox := tmp_path / "inbox").mkdir()
+    (inbox / "a.csv").write_bytes(b'note,comment,label\r\n"x\r\ny",zebra,good\r\nn,a, b,bad\r\n')
+    (inbox / "b.csv").write_bytes(b"label,comment\nbad,yak\n")
+    run("preprocess", "--input", f"train={inbox}", *lists, "--output", tmp_path / "out")
+    processed = spark.read.parquet(f"{tmp_path}/out/processed").select("note", "comment", "label")
+    assert_same_rows(processed, [("x\r\ny", "zebra", "good"), (None, "yak", "bad")])
+    assert spark.read.parquet(f"{tmp_path}/out/unread/train/rejected").first().content == "n,a, b,bad"
+
+
+def test_a_model_segments_with_the_tagger_it_was_trained_with(spark, data_dir, raw, lists, home):
+    out = home / "tagged"
+    segmented = f"{data_dir}/segmented_comments.parquet"
+    run("train-segmenter", "--input", segmented, "--output", out / "tagger")
+    settings = ["--segmenter", out / "tagger", "--config", home / "config.yaml"]
+    run("all", *raw, *lists, *settings, "--output", out / "all")
+    expected = spark.read.parquet(f"{out}/all/model/predictions")
+
+    models = [*lists, "--models", f"mine={out}/all/model", "--release", data_dir]
+    run("evaluate", *raw, *models, "--name", "mine", "--split", "val", "--output", out / "report")
+    points = spark.read.parquet(f"{out}/report/curves").where("label = 'positive'")
+    shares = labelled(expected, SENTIMENTS).select(F.round("p_positive", 9)).distinct()
+    assert_same_rows(points.select("threshold"), shares)
+
+    val = read_table(spark, data_dir, "car_comments").where("split = 'val'")
+    columns = ("comment_id AS request_id", "'mine' AS model_name", "comment AS request_text")
+    val.selectExpr(*columns).write.parquet(f"{out}/requests")
+    run("score", "--input", out / "requests", *models, "--output", out / "scored")
+    answers = spark.read.parquet(f"{out}/scored/results").dropna(subset="predicted_label")
+    assert answers.select("predicted_label").exceptAll(expected.select("predicted_label")).isEmpty()
+    assert answers.count() > 100
+
+
 def test_mistakes_stop_a_job_before_it_writes(data_dir, raw, home, tmp_path):
     with pytest.raises(SystemExit, match="word lists"):
         run("preprocess", *raw, "--output", tmp_path)

@@ -11,18 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewheel.functions.scores import SENTIMENTS
-from tonewheel.jobs import evaluate, explore, features, preprocess, train
+from tonewheel.jobs import evaluate, explore, features, preprocess, segment, train
 from tonewheel.learning import spaces
 from tonewheel.learning.parameters import FAMILIES, Parameters, parameters_from
 from tonewheel.operators import classify, columns, compounds
 from tonewheel.operators.classify import Classifier
-from tonewheel.operators.preprocessing import Cleaner, Preprocessor
+from tonewheel.operators.preprocessing import Cleaner, Preprocessor, StopwordRemover
 from tonewheel.operators.tfidf import TfidfSettings
 from tonewheel.runtime import materialize, spread
 from tonewheel.sources import word_lists
 from tonewheel.sources.csv_files import read_csv
 from tonewheel.sources.deliveries import read_deliveries
-from tonewheel.sources.model_store import load_classifier
+from tonewheel.sources.model_store import load_classifier, load_tagger
 from tonewheel.sources.release import import_release
 from tonewheel.sources.tables import read_table, store
 from tonewheel.streaming.arrivals import REQUEST_SCHEMA, read_arrivals
@@ -47,9 +47,14 @@ def run_mine_compounds(spark: SparkSession, args: Arguments) -> Tables:
     return {"compound_lines": word_lists.store_compounds(found, args.output)}
 
 
+def run_train_segmenter(spark: SparkSession, args: Arguments) -> Tables:
+    """Learn a word tagger from the training split of segmented text, and save it."""
+    return _reports(segment.train_segmenter(_comments(spark, args), args.output, args.text_column))
+
+
 def run_preprocess(spark: SparkSession, args: Arguments) -> Tables:
     """Clean, segment and strip stopwords from raw comments, and write Parquet splits."""
-    comments, steps = _comments(spark, args), _preprocessor(spark, args)
+    steps, comments = _preprocessor(spark, args), _comments(spark, args)
     processed = preprocess.preprocess_table(comments, steps, args.output, args.text_column)
     return {"processed": processed}
 
@@ -112,7 +117,7 @@ def run_all(spark: SparkSession, args: Arguments) -> Tables:
 
 
 def run_evaluate(spark: SparkSession, args: Arguments) -> Tables:
-    """Measure a saved model on labelled comments."""
+    """Measure a saved model on labelled comments, with its curves if it has probabilities."""
     models = _models(spark, args)
     if args.name.lower() not in models:
         raise SystemExit(f"unknown model {args.name!r}: choose from {sorted(models)}")
@@ -120,7 +125,9 @@ def run_evaluate(spark: SparkSession, args: Arguments) -> Tables:
     comments = _comments(spark, args)
     if args.split:
         comments = comments.where(F.col("split") == args.split)
-    return _reports(evaluate.evaluate(comments, models[args.name.lower()], args.output, steps))
+    classifier = models[args.name.lower()]
+    with_curves = classifier.fitted_model().has_probabilities
+    return _reports(evaluate.evaluate(comments, classifier, args.output, steps, with_curves))
 
 
 def run_score(spark: SparkSession, args: Arguments) -> Tables:
@@ -151,6 +158,7 @@ OPTIONS = {
     "slang": {"help": "slang rules: a .txt file, or a Parquet table of lines"},
     "compounds": {"help": "the compound dictionary, likewise"},
     "stopwords": {"help": "the stopword list, likewise"},
+    "segmenter": {"help": "the output folder of 'train-segmenter', in place of --compounds"},
     "features": {"required": True, "help": "the output folder of 'vectorize'"},
     "family": {"choices": list(FAMILIES), "default": "logistic"},
     "config": {"help": "a YAML or JSON file of settings"},
@@ -165,18 +173,20 @@ OPTIONS = {
 }
 TEXT = ["text-column", "id-column"]
 WORD_LISTS = ["slang", "compounds", "stopwords"]
-MODEL = [*TEXT, "features", "family", "config"]
-SAVED = [*WORD_LISTS, "models", "release"]
+STEPS = [*WORD_LISTS, "segmenter"]
+MODEL = [*TEXT, "features", "segmenter", "family", "config"]
+SAVED = [*STEPS, "models", "release"]
 JOBS = {
     "explore": (run_explore, ["id-column"]),
     "mine-compounds": (run_mine_compounds, ["text-column", "slang"]),
-    "preprocess": (run_preprocess, [*TEXT, *WORD_LISTS]),
-    "preprocess-deliveries": (run_preprocess_deliveries, ["text-column", *WORD_LISTS]),
+    "train-segmenter": (run_train_segmenter, ["text-column"]),
+    "preprocess": (run_preprocess, [*TEXT, *STEPS]),
+    "preprocess-deliveries": (run_preprocess_deliveries, ["text-column", *STEPS]),
     "vectorize": (run_vectorize, ["text-column", "config", "approximate"]),
     "train": (run_train, [*MODEL, "oversample"]),
     "cross-validate": (run_cross_validate, MODEL),
     "tune": (run_tune, MODEL),
-    "all": (run_all, [*TEXT, *WORD_LISTS, "family", "config"]),
+    "all": (run_all, [*TEXT, *STEPS, "family", "config"]),
     "evaluate": (run_evaluate, [*SAVED, "name", "processed", "split"]),
     "score": (run_score, SAVED),
     "score-stream": (run_score_stream, [*SAVED, "interval"]),
@@ -221,9 +231,15 @@ def _lies_in(path: str, folder: str) -> bool:
 
 
 def _comments(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Read the input with normalised column names, and with row ids if the job needs them."""
+    """Read the input with normalised column names, and with row ids if the job needs them.
+
+    CSV records that fit no header are stored under ``unread`` in the output folder.
+    """
     if _split_and_path(args.input[0])[0]:
-        splits = {split: read_csv(spark, path) for split, path in _pairs(args.input).items()}
+        splits = {
+            split: read_csv(spark, path, set_aside_in=f"{args.output}/unread/{split}")
+            for split, path in _pairs(args.input).items()
+        }
         table = columns.stack_splits({s: columns.normalize_column_names(splits[s]) for s in splits})
     else:
         table = columns.normalize_column_names(spark.read.parquet(*args.input))
@@ -239,7 +255,10 @@ def _lines(spark: SparkSession, path: str | None) -> DataFrame:
 
 
 def _preprocessor(spark: SparkSession, args: Arguments) -> Preprocessor:
-    return Preprocessor.from_lines(*(_lines(spark, getattr(args, name)) for name in WORD_LISTS))
+    if not args.segmenter:
+        return Preprocessor.from_lines(*(_lines(spark, getattr(args, name)) for name in WORD_LISTS))
+    cleaner, tagger = Cleaner(_lines(spark, args.slang)), load_tagger(spark, args.segmenter)
+    return Preprocessor(cleaner, tagger, StopwordRemover(_lines(spark, args.stopwords)))
 
 
 def _config(args: Arguments) -> dict:
@@ -252,7 +271,11 @@ def _parameters(args: Arguments) -> Parameters:
 
 def _experiment(spark: SparkSession, args: Arguments) -> train.Experiment:
     return train.Experiment.with_saved_features(
-        _comments(spark, args), args.features, column=args.text_column, id_column=args.id_column
+        _comments(spark, args),
+        args.features,
+        column=args.text_column,
+        id_column=args.id_column,
+        segmenter=load_tagger(spark, args.segmenter) if args.segmenter else None,
     )
 
 
@@ -269,5 +292,5 @@ def _models(spark: SparkSession, args: Arguments) -> dict[str, Classifier]:
 
 
 def _reports(tables: Tables) -> Tables:
-    shown = ("trials", "history", "set_aside", "summary", "report", "confusion_matrix")
+    shown = ("trials", "history", "set_aside", "summary", "report", "confusion_matrix", "curves")
     return {name: tables[name] for name in shown if name in tables}
