@@ -12,7 +12,7 @@ from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD
+from pyspark import RDD, Broadcast
 
 from tonewheel.learning.examples import Batch, total_with
 from tonewheel.learning.linear import TYPICAL_CURVATURE
@@ -26,11 +26,11 @@ HINGE_SMOOTHING = 0.05
 
 
 class Space(NamedTuple):
-    """Rows to fit on. With ``bases``, holding out a fold turns the features by that fold's matrix."""
+    """The rows. ``bases`` may map each held-out fold to a matrix that turns the features."""
 
     batches: RDD
     class_count: int
-    bases: Mapping[int, np.ndarray] | None = None
+    bases: Broadcast | None = None
 
 
 class Problem(NamedTuple):
@@ -112,7 +112,7 @@ def _solve_along_paths(space: Space, problems: list[Problem], loss: Loss, output
     start between those two solutions, which leaves them a few steps.
     """
     if space.bases:
-        moments = {fold: feature_moments(space.batches, b) for fold, b in space.bases.items()}
+        moments = {fold: feature_moments(space.batches, b) for fold, b in space.bases.value.items()}
     else:
         moments = dict.fromkeys((p.held_out for p in problems), feature_moments(space.batches))
     paths = defaultdict(list)
@@ -128,7 +128,7 @@ def _solve_along_paths(space: Space, problems: list[Problem], loss: Loss, output
             between[problem] = solved[low] + np.float32(share) * (solved[high] - solved[low])
     solved |= _solve(space, between, loss, moments)
     points = np.stack([solved[problem] for problem in problems])
-    return dict(zip(problems, _plain_weights(space, problems, points, moments)))
+    return dict(zip(problems, _uncentred(problems, points, moments)))
 
 
 def _solve(space: Space, starts: Points, loss: Loss, moments: Mapping[int, Moments]) -> Points:
@@ -150,9 +150,7 @@ def _solve(space: Space, starts: Points, loss: Loss, moments: Mapping[int, Momen
     while asked:
         batch = list(islice(asked, max(1, WEIGHTS_PER_PASS // next(iter(asked.values())).size)))
         points = np.stack([asked[problem] for problem in batch])
-        weights = _plain_weights(space, batch, points, moments)
-        losses, gradients = _sum_losses(space.batches, batch, weights, loss)
-        gradients = _turned(space, batch, gradients, back=True)
+        losses, gradients = _sum_losses(space, batch, _uncentred(batch, points, moments), loss)
         for problem, point, summed, gradient in zip(batch, points, losses, gradients):
             cost = problem.parameters.c
             gradient[:, :-1] -= gradient[:, -1:] * moments[problem.held_out].means
@@ -167,44 +165,46 @@ def _solve(space: Space, starts: Points, loss: Loss, moments: Mapping[int, Momen
     return solved
 
 
-def _plain_weights(
-    space: Space, problems: list[Problem], points: np.ndarray, moments: Mapping[int, Moments]
-) -> np.ndarray:
-    """Return the weights of the stored features; the minimisers see them turned and centred."""
+def _uncentred(problems: list[Problem], points: np.ndarray, moments: Mapping) -> np.ndarray:
+    """Move the shift of centred features into the intercepts, so that rows can stay sparse."""
     weights = points.copy()
     for problem, own in zip(problems, weights):
         own[:, -1] -= np.einsum("ij,j", own[:, :-1], moments[problem.held_out].means)
-    return _turned(space, problems, weights)
+    return weights
 
 
-def _turned(space: Space, problems: list[Problem], rows: np.ndarray, back=False) -> np.ndarray:
-    if not space.bases:
-        return rows
-    rows, held_out = rows.astype(float), np.array([problem.held_out for problem in problems])
-    for fold, basis in space.bases.items():
-        own = held_out == fold
-        rows[own, :, :-1] = np.tensordot(rows[own, :, :-1], basis if back else basis.T, 1)
-    return rows
+def _turned(columns: np.ndarray, held_out: np.ndarray, bases: Mapping) -> np.ndarray:
+    """Multiply each problem's column by the matrix of its held-out fold, if there is one."""
+    turned = columns.astype(float) if bases else columns
+    for fold, basis in bases.items():
+        turned[:, held_out == fold] = basis @ columns[:, held_out == fold]
+    return turned
 
 
 def _sum_losses(
-    batches: RDD[Batch], problems: Sequence[Problem], points: np.ndarray, loss: Loss
+    space: Space, problems: Sequence[Problem], points: np.ndarray, loss: Loss
 ) -> tuple[np.ndarray, np.ndarray]:
     """Sum each problem's loss and gradient over its training rows, in one Spark job."""
-    count, outputs, _ = points.shape
+    (count, outputs, _), shared_bases = points.shape, space.bases
     held_out = np.array([problem.held_out for problem in problems])
     pairs = np.array([problem.pair for problem in problems])
 
     def sums(batch: Batch, weights: np.ndarray) -> list[np.ndarray]:
-        margins = (batch.matrix @ weights[:-1] + weights[-1]).reshape(-1, count, outputs)
-        losses, slopes = loss(batch.labels, margins.transpose(2, 0, 1).copy(), pairs)
+        bases = shared_bases.value if shared_bases else {}
+        margins = batch.matrix @ _turned(weights[:-1], held_out, bases) + weights[-1]
+        margins = margins.reshape(-1, count, outputs).transpose(2, 0, 1).copy()
+        losses, slopes = loss(batch.labels, margins, pairs)
         trains = batch.trains(held_out)
         slopes = (slopes * trains).transpose(1, 2, 0).reshape(-1, count * outputs)
-        summed = np.sum(losses * trains, axis=0, dtype=float)
-        return [summed, _transposed_times(batch.matrix, slopes), slopes.sum(axis=0, dtype=float)]
+        back = {fold: basis.T for fold, basis in bases.items()}
+        return [
+            np.sum(losses * trains, axis=0, dtype=float),
+            _turned(_transposed_times(batch.matrix, slopes), held_out, back),
+            slopes.sum(axis=0, dtype=float),
+        ]
 
     columns = np.ascontiguousarray(points.reshape(count * outputs, -1).T)
-    losses, by_feature, by_intercept = total_with(batches, columns, sums)
+    losses, by_feature, by_intercept = total_with(space.batches, columns, sums)
     gradients = np.empty_like(points).reshape(count * outputs, -1)
     gradients[:, :-1], gradients[:, -1] = by_feature.T, by_intercept
     return losses, gradients.reshape(points.shape)

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
+from pyspark import RDD, Broadcast
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
@@ -73,11 +73,12 @@ def fit_kernel_svm(examples: Examples, parameters: Svm, held_out: int) -> Kernel
     """Map the rows, let MLlib separate them, and fold the map into the weights."""
     landmarks = Landmarks.of(examples, parameters)
     mapping = _kernel_map(examples, parameters, landmarks)
-    projection = examples.batches.context.broadcast(landmarks.whitening(mapping, held_out))
+    bases = _whitenings(examples, landmarks, mapping, {held_out})
 
     @F.arrow_udf("array<float>")
     def mapped(vectors: pa.Array) -> pa.Array:
-        rows = np.float32(mapping.similarities(SparseRows.from_vectors(vectors)) @ projection.value)
+        similarities = mapping.similarities(SparseRows.from_vectors(vectors))
+        rows = np.float32(similarities @ bases.value[held_out])
         starts = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
         return pa.ListArray.from_arrays(starts, rows.ravel())
 
@@ -88,20 +89,36 @@ def fit_kernel_svm(examples: Examples, parameters: Svm, held_out: int) -> Kernel
         voting = fit_linear_svm(dense, parameters, held_out)
     finally:
         compact.unpersist()
-    return KernelVoting(mapping, PairVoting(projection.value @ voting.weights, voting.biases))
+    return _folded(mapping, bases.value[held_out], voting)
 
 
 def kernel_trials(
     examples: Examples, landmarks: Landmarks, compared: RDD[Batch], tasks: Sequence[tuple[Svm, int]]
 ) -> list[KernelVoting]:
-    """Fit a grid's trials of one kernel and gamma on the ``compared`` rows that all kernels share."""
+    """Fit the trials of one kernel and gamma on the ``compared`` rows that all kernels share."""
     mapping = _kernel_map(examples, tasks[0][0], landmarks)
-    bases = {fold: landmarks.whitening(mapping, fold) for fold in {fold for _, fold in tasks}}
+    bases = _whitenings(examples, landmarks, mapping, {fold for _, fold in tasks})
     kernel = mapping.function()
     similarities = compared.map(lambda batch: batch._replace(matrix=kernel(batch.matrix)))
     votings = svm_trials(Space(similarities, examples.class_count, bases), tasks)
-    return [KernelVoting(mapping, voting) for voting in votings]
+    return [_folded(mapping, bases.value[fold], own) for (_, fold), own in zip(tasks, votings)]
 
 
 def _kernel_map(examples: Examples, parameters: Svm, landmarks: Landmarks) -> KernelMap:
     return KernelMap(parameters.kernel, resolve_gamma(examples, parameters.gamma), landmarks.rows)
+
+
+def _whitenings(
+    examples: Examples, landmarks: Landmarks, mapping: KernelMap, held_out: set[int]
+) -> Broadcast:
+    """Decompose each fold's kernel matrix in a task of its own, and broadcast the results."""
+    context = examples.batches.context
+    folds = context.parallelize(sorted(held_out), len(held_out))
+    found = folds.map(lambda fold: (fold, landmarks.whitening(mapping, fold)))
+    return context.broadcast(found.collectAsMap())
+
+
+def _folded(mapping: KernelMap, basis: np.ndarray, voting: PairVoting) -> KernelVoting:
+    """Fold the whitening into the weights, so that they apply to plain similarities."""
+    weights = np.einsum("ij,kj->ik", basis, np.ascontiguousarray(voting.weights.T, float))
+    return KernelVoting(mapping, PairVoting(weights, voting.biases))

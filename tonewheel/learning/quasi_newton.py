@@ -29,7 +29,7 @@ def minimise(
     penalised = l1 > 0 if l1.any() else None
     point, memory = start, deque(maxlen=MEMORY)
     value, gradient = yield point
-    values = deque([value + float(l1 @ np.abs(point))], maxlen=PROGRESS_STEPS + 1)
+    values = deque([value + _dot(l1, np.abs(point))], maxlen=PROGRESS_STEPS + 1)
     step = 0.0
     for _ in range(max_evaluations - 1):
         if not step:
@@ -37,7 +37,7 @@ def minimise(
             direction = _direction(slope, scale, memory)
             if penalised is not None:
                 orthant = np.where(point != 0, point, -slope)
-            descent = float(slope @ direction)
+            descent = _dot(slope, direction)
             if descent >= 0:
                 break
             step = 1.0 if memory else min(1.0, -values[-1] / descent)
@@ -46,9 +46,9 @@ def minimise(
         if penalised is not None:
             trial *= ~penalised | (trial * orthant > 0)
         value, trial_gradient = yield trial
-        value += float(l1 @ np.abs(trial))
+        value += _dot(l1, np.abs(trial))
         moved = trial - point
-        expected = float(slope @ moved)
+        expected = _dot(slope, moved)
         if not value <= values[-1] + SUFFICIENT_DECREASE * min(expected, 0):
             step *= _backtrack(value - values[-1], expected)
             if step < SHORTEST_STEP:
@@ -58,7 +58,7 @@ def minimise(
         change = trial_gradient - gradient
         if penalised is not None:
             change *= moved != 0
-        if (curvature := float(moved @ change)) > 0:
+        if (curvature := _dot(moved, change)) > 0:
             memory.append((moved, change, curvature))
         point, gradient, step = trial, trial_gradient, 0.0
         values.append(value)
@@ -67,6 +67,11 @@ def minimise(
     return point
 
 
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """Multiply without BLAS, whose threads stall for long when tasks keep the same cores busy."""
+    return float(np.einsum("i,i", left, right))
+
+
 def _steepest_slope(point: np.ndarray, gradient: np.ndarray, l1: np.ndarray) -> np.ndarray:
     """Return the subgradient of least length: zero where the penalty holds a weight at zero."""
     at_zero = gradient - np.clip(gradient, -l1, l1)
@@ -77,14 +82,14 @@ def _direction(slope: np.ndarray, scale: np.ndarray, memory: deque) -> np.ndarra
     """Apply the remembered inverse Hessian to the downhill slope, by the two-loop recursion."""
     direction, shares = -slope, []
     for moved, change, curvature in reversed(memory):
-        shares.append(float(moved @ direction) / curvature)
+        shares.append(_dot(moved, direction) / curvature)
         direction -= shares[-1] * change
     direction *= scale
     if memory:
         _, change, curvature = memory[-1]
-        direction *= curvature / max(float(change @ (scale * change)), 1e-30)
+        direction *= curvature / max(_dot(change, scale * change), 1e-30)
     for moved, change, curvature in memory:
-        direction += (shares.pop() - float(change @ direction) / curvature) * moved
+        direction += (shares.pop() - _dot(change, direction) / curvature) * moved
     return direction
 
 
