@@ -13,6 +13,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def window(values: Column, start: Column, length: int) -> list[Column]:
+    """Return some elements of an array; inside a lambda, ``slice`` would copy all of them first."""
+    return [F.get(values, start + step) for step in range(length)]
+
+
 def constant(value: Any, data_type: str) -> Column:
     """Turn a list or dict into a single literal, where ``lit`` would build one per element."""
     return F.from_json(F.lit(json.dumps(value, ensure_ascii=False)), data_type)

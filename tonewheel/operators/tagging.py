@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewheel.functions.characters import SPACE
-from tonewheel.functions.expressions import let
+from tonewheel.functions.expressions import let, window
 from tonewheel.functions.scores import ratio
 from tonewheel.operators.columns import require_columns
 from tonewheel.runtime import collect_bounded, materialize
@@ -217,7 +217,7 @@ def _runs(syllables: Column, longest: int) -> Column:
         return F.transform(
             firsts,
             lambda _, n: F.struct(
-                n.alias("start"), F.concat_ws(" ", F.slice(own, n + 1, length)).alias("context")
+                n.alias("start"), F.concat_ws(" ", *window(own, n, length)).alias("context")
             ),
         )
 
