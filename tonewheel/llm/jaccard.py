@@ -31,6 +31,7 @@ from tonewheel.llm.shingles import shingle_sets
 from tonewheel.runtime import materialize, over_all_cores, task_count
 
 COLUMN_BLOCK_ENTRIES = 2_000_000
+BLOCK_SCHEMA = "block int, keys array<bigint>, values array<bigint>"
 # For sizing row blocks, a row counts as one more for each run of this many shingles.
 SHINGLES_PER_ROW = 2048
 TILE = ("block", "other_block")
@@ -147,40 +148,38 @@ def _last_counted_hash(threshold: Fraction) -> int:
 def _screen(texts: DataFrame, members: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Return as ``key`` the owners, or text hashes, that unshared shingles do not rule out.
 
-    The matrix is transposed in blocks of columns. A shingle that a batch holds several times
-    travels once and without an owner, so frequent shingles make no hot block.
+    The entries travel in blocks of columns, and their counts return in blocks of rows. A shingle
+    that a batch holds several times goes once and without an owner, so it makes no hot block.
     """
     last = _last_counted_hash(threshold)
     entries = (members.agg(F.sum("size")).first()[0] or 0) * (last + 2**63) // 2**64
-    block_count = max(task_count(texts.sparkSession), entries // COLUMN_BLOCK_ENTRIES)
+    tasks = task_count(texts.sparkSession)
+    block_count = max(tasks, entries // COLUMN_BLOCK_ENTRIES)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, shingles, sizes in shingle_sets(batch["text"], width):
                 counted = shingles <= last
                 owners = np.repeat(batch["owner"][rows].to_numpy(), sizes)[counted]
-                shingles, owners = _sole_owners(shingles[counted], owners)
-                blocks = shingles % block_count
-                order = np.argsort(blocks.astype(np.min_scalar_type(block_count)), kind="stable")
-                bounds = run_bounds(blocks[order])
-                columns = (lists(values[order], bounds) for values in (shingles, owners))
-                names = ["block", "shingles", "owners"]
-                yield pa.record_batch([blocks[order[bounds[:-1]]], *columns], names=names)
+                yield _in_blocks(*_sole_owners(shingles[counted], owners), block_count)
 
     def count_unshared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in groups(batches, "block"):
-            _, owners = _sole_owners(flat(block["shingles"])[0], flat(block["owners"])[0])
-            owners, counts = np.unique(owners[owners != 0], return_counts=True)
+            _, owners = _sole_owners(flat(block["keys"])[0], flat(block["values"])[0])
+            yield _in_blocks(*np.unique(owners[owners != 0], return_counts=True), block_count)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in groups(batches, "block"):
+            owners, places = np.unique(flat(block["keys"])[0], return_inverse=True)
+            counts = np.bincount(places, flat(block["values"])[0]).astype(np.int64)
             yield pa.record_batch({"owner": owners, "unshared": counts})
 
-    unshared = (
-        texts.mapInArrow(deal, "block bigint, shingles array<bigint>, owners array<bigint>")
-        .repartition("block")
-        .sortWithinPartitions("block")
-        .mapInArrow(count_unshared, "owner bigint, unshared bigint")
-        .groupBy("owner")
-        .agg(F.sum("unshared").alias("unshared"))
-    )
+    def by_block(entries: DataFrame) -> DataFrame:
+        return entries.repartitionById(tasks, "block").sortWithinPartitions("block")
+
+    columns = by_block(texts.mapInArrow(deal, BLOCK_SCHEMA))
+    rows = by_block(columns.mapInArrow(count_unshared, BLOCK_SCHEMA))
+    unshared = rows.mapInArrow(add_up, "owner bigint, unshared bigint")
     owners = members.where("size > 0").groupBy("owner")
     # Different texts with one hash have pooled their counts, which then prove nothing.
     sizes = owners.agg(F.max("size").alias("size"), (F.min("key") != F.max("key")).alias("pooled"))
@@ -189,6 +188,15 @@ def _screen(texts: DataFrame, members: DataFrame, width: int, threshold: Fractio
     return screened.select(F.col("owner").alias("key"))
 
 
+def _in_blocks(keys: np.ndarray, values: np.ndarray, block_count: int) -> pa.RecordBatch:
+    """Deal entries into blocks by their hashed keys, and return a row for each block."""
+    blocks = (keys % block_count).astype(np.min_scalar_type(block_count))
+    order = np.argsort(blocks, kind="stable")
+    bounds = run_bounds(blocks[order])
+    listed = {"keys": lists(keys[order], bounds), "values": lists(values[order], bounds)}
+    return pa.record_batch({"block": np.int32(blocks[order[bounds[:-1]]]), **listed})
+
+
 def _sole_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keep one entry of each shingle, in order, with its owner if it has only one and else 0."""
     if not len(shingles):
