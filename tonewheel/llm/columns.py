@@ -51,6 +51,16 @@ def with_fields(df: DataFrame, record: Column) -> DataFrame:
     return bound.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def per_key(df: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregate by a ``key`` that may be hot, for joining the result back to the rows.
+
+    Adaptive execution cannot split a skewed join that shares its stage with an aggregate. Grouping
+    by a struct of the key gives the small result a shuffle of its own.
+    """
+    grouped = df.groupBy(F.struct(key).alias(key)).agg(*aggregates)
+    return grouped.withColumn(key, F.col(key)[key])
+
+
 def with_match(df: DataFrame, name: str, key: Column, table: DataFrame, size: int) -> DataFrame:
     """Add as ``name`` the row of ``table`` whose unique ``key`` column matches, or else null.
 

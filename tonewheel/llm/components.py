@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonewheel.llm.columns import per_key
 from tonewheel.runtime import materialize, scratch_folder
 from tonewheel.sources.tables import store
 
@@ -73,7 +74,7 @@ def label_members(members: DataFrame, classes: DataFrame, tallies: DataFrame) ->
         .where("n_links > 0")
     )
     linked = materialize(linked)
-    smallest = linked.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    smallest = per_key(linked, "group", F.min("first_id").alias("component_id"))
     labels = linked.drop("first_id").join(smallest, "group")
     return members.join(labels, "key", "left").withColumns(
         {
@@ -105,7 +106,7 @@ def _downward(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+    return per_key(edges, "node", F.min("root").alias("lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tonewheel.functions.expressions import named
 from tonewheel.llm.batches import bounds_of, flat, groups, lists, run_bounds
-from tonewheel.llm.columns import digest_of, text_of, with_match
+from tonewheel.llm.columns import digest_of, per_key, text_of, with_match
 from tonewheel.llm.components import TALLY_SCHEMA, Tally, classes_of, label_members
 from tonewheel.llm.overlaps import overlap_counts
 from tonewheel.llm.shingles import shingle_sets
@@ -221,10 +221,10 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .where((shingle <= last) | (F.col("position") <= _spare(size, threshold)))
         .drop("position")
     )
-    counts = entries.where(shingle <= last).groupBy(shingle).count().where("count > 1")
+    counts = per_key(entries.where(shingle <= last), "shingle", F.count("*").alias("count"))
     rarity = Window.partitionBy("node").orderBy(shingle > last, F.asc_nulls_first("count"), shingle)
     return (
-        entries.join(counts, "shingle", "left")
+        entries.join(counts.where("count > 1"), "shingle", "left")
         .withColumn("rank", F.row_number().over(rarity))
         .where(F.col("rank") <= _spare(size, threshold) + 1)
         .where(F.isnotnull("count") | (shingle > last))
@@ -238,14 +238,14 @@ def _plan_tiles(prefixes: DataFrame, threshold: Fraction, block_rows: int) -> Da
     A node follows the smallest node with which it shares a prefix shingle. Near copies thus share
     blocks, and it is their few blocks that are paired, never the copies themselves.
     """
-    firsts = prefixes.groupBy("shingle").agg(F.min("node").alias("first"), F.count("*").alias("n"))
+    firsts = per_key(prefixes, "shingle", F.min("node").alias("first"), F.count("*").alias("n"))
     followers = (
         prefixes.join(firsts.where("n > 1"), "shingle")
         .groupBy("node", "size")
         .agg(F.min("first").alias("leader"))
     )
     load = F.sum(1 + F.floor(F.col("size") / SHINGLES_PER_ROW))
-    parts = followers.groupBy("leader").agg(F.ceil(load / block_rows).alias("parts"))
+    parts = per_key(followers, "leader", F.ceil(load / block_rows).alias("parts"))
     block = F.xxhash64("leader", F.pmod(F.xxhash64("node"), "parts")).alias("own_block")
     blocks = materialize(followers.join(parts, "leader").select("node", block))
 

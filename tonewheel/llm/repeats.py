@@ -32,7 +32,7 @@ from tonewheel.llm.batches import (
     slices,
     whole_groups,
 )
-from tonewheel.llm.columns import digest_of, spare_name, text_of, with_fields, with_match
+from tonewheel.llm.columns import digest_of, per_key, spare_name, text_of, with_fields, with_match
 from tonewheel.llm.suffix_sort import sort_suffixes
 from tonewheel.runtime import materialize
 
@@ -123,8 +123,7 @@ def _search(pieces: DataFrame, length: int, gram: int, tile_contexts: int) -> Da
         pieces.mapInArrow(fingerprint, "key binary, start bigint, fingerprint bigint, n bigint")
     )
     recurring = (
-        marks.groupBy("fingerprint")
-        .agg(F.sum("n").alias("n"))
+        per_key(marks, "fingerprint", F.sum("n").alias("n"))
         .where("n > 1")
         .select("fingerprint", F.ceil(F.col("n") / tile_contexts).alias("tiles"))
     )
