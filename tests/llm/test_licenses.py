@@ -34,7 +34,7 @@ def test_base_phrases_match_plain_python(spark, medium_dir, tmp_path):
         *("CC-BY", "cc cc by cc_by by", "by cc", "rights reserved all", "public license"),
         *("ALL\nrights...Reserved", "all rights reserved", "general publİc license"),
         " ".join(prose(0, 200_000)) + " General Public License; all rights reserved",
-        "cc by " * 3000,
+        "cc by " * 100_000,
         *(text for (text,) in standard),
     ]
     report = queries.license_labels(spark, as_tables(tmp_path, documents=documents(spark, texts)))

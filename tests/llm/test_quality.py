@@ -38,7 +38,7 @@ def test_measures_match_plain_python(spark, tmp_path):
         *("a a a", "a a a a", "a b c x a b c", "x\n\nx\n \n \nx\r\nx", "a b c\na b c d\nb c d"),
         *(" ".join(prose(seed, 49 + seed, vocabulary=3 + seed)) for seed in range(12)),
         " ".join(prose(0, 300_000)),
-        "same " * 20_000,
+        "same " * 300_000,
     ]
     report = queries.quality_verdicts(spark, as_tables(tmp_path, documents=documents(spark, texts)))
     expected = [(n, *plain_measures(text or "")) for n, text in enumerate(texts)]

@@ -138,11 +138,12 @@ def _verified(words: Column, place: Column, template: Column) -> Column:
         has_phrases = F.forall(template["phrases"], lambda phrase: F.contains(spaced, phrase))
         return F.when(has_phrases, F.round(covered / template["total"], 9))
 
+    around = F.transform(F.sequence(first, end - 1), lambda position: F.get(words, position))
     return F.struct(
         place["notice"].alias("notice"),
         F.greatest(place["start"], F.lit(0)).alias("start"),
         template["label"].alias("label"),
-        let(F.slice(words, first + 1, end - first), score).alias("score"),
+        let(around, score).alias("score"),
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tonewheel.functions.expressions import let
+from tonewheel.functions.expressions import let, window
 from tonewheel.llm.columns import WHITE_SPACE
 
 WINDOW_WORDS = 3
@@ -53,16 +53,13 @@ def repeated_words(text: Column, words: Column) -> Column:
     few windows left are then compared by their words.
     """
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start + 1, WINDOW_WORDS)
-
-    def hash_above_position(word: Column, start: Column) -> Column:
-        following = (F.get(words, start + step) for step in range(1, WINDOW_WORDS))
-        return F.shiftleft(F.xxhash64(word, *following), 32).bitwiseOR(start)
+    def hash_above_position(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(words, start, WINDOW_WORDS)), 32).bitwiseOR(start)
 
     def with_words(key: Column) -> Column:
         start = key.bitwiseAND(POSITION_MASK).cast("int")
-        return F.struct(F.concat_ws(" ", window(start)).alias("words"), start.alias("start"))
+        spaced = F.concat_ws(" ", *window(words, start, WINDOW_WORDS))
+        return F.struct(spaced.alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         gaps = F.transform(starts, lambda start, n: start - F.get(starts, n - 1))

@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewheel.functions.expressions import draw, let, named
+from tonewheel.functions.expressions import draw, let, named, window
 from tonewheel.llm.batches import bounds_of, byte_lengths, lists, slices
 from tonewheel.llm.columns import text_of, with_fields, words_of
 from tonewheel.llm.lexicon import LexiconAutomaton, Term
@@ -171,7 +171,7 @@ def _features(text: Column, hits: Column) -> list[Column]:
 
 def _lowest_shingle(words: Column) -> Column:
     """Return a hash that near copies are likely to share: the lowest of their word triples."""
-    return F.array_min(F.transform(words, lambda _, n: F.xxhash64(F.slice(words, n + 1, 3))))
+    return F.array_min(F.transform(words, lambda _, n: F.xxhash64(*window(words, n, 3))))
 
 
 def _mine_terms(uses: DataFrame, min_precision: float, limit: int) -> list[Term]:
