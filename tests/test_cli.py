@@ -107,7 +107,8 @@ def test_awkward_csv_files_lose_nothing(spark, lists, tmp_path):
     run("preprocess", "--input", f"train={inbox}", *lists, "--output", tmp_path / "out")
     processed = spark.read.parquet(f"{tmp_path}/out/processed").select("note", "comment", "label")
     assert_same_rows(processed, [("x\r\ny", "zebra", "good"), (None, "yak", "bad")])
-    assert spark.read.parquet(f"{tmp_path}/out/unread/train/rejected").first().content == "n,a, b,bad"
+    rejected = spark.read.parquet(f"{tmp_path}/out/unread/train/rejected")
+    assert rejected.first().content == "n,a, b,bad"
 
 
 def test_a_model_segments_with_the_tagger_it_was_trained_with(spark, data_dir, raw, lists, home):

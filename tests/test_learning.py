@@ -206,7 +206,8 @@ def test_boosting_in_turn_equals_trying_every_split(problem, examples, monkeypat
             slopes = share - (problem[1] == label) + 2j * share * (1 - share)
             slopes = np.rint(slopes * boosting.FIXED_POINT) / boosting.FIXED_POINT
             for leaf in plain_tree(matrix, edges, slopes, everything, 3, parameters):
-                margins[leaf, label] -= 0.3 * slopes[leaf].sum().real / (slopes[leaf].sum().imag + 1)
+                total = slopes[leaf].sum()
+                margins[leaf, label] -= 0.3 * total.real / (total.imag + 1)
     np.testing.assert_allclose(fit.model.scores(as_sparse(matrix)), softmax(margins), atol=1e-5)
 
 
@@ -237,7 +238,7 @@ def test_boosting_learns_interactions_and_thresholds(spark, screening):
     + [(FeedForward(max_epochs=3), 1e-4)],
     ids=["boosted", "screened", "fnn"],
 )
-def test_the_number_of_partitions_changes_no_model(spark, problem, monkeypatch, parameters, tolerance):
+def test_partitioning_changes_no_model(spark, problem, monkeypatch, parameters, tolerance):
     def scores(partition_rows):
         monkeypatch.setattr(examples_module, "MAX_PARTITION_ROWS", partition_rows)
         with packed(spark, *problem) as rows:

@@ -7,7 +7,9 @@ from tonewheel.sources import model_store
 from tonewheel.sources.tables import store
 
 
-def train_segmenter(corpus: DataFrame, output: str, column: str = "comment") -> dict[str, DataFrame]:
+def train_segmenter(
+    corpus: DataFrame, output: str, column: str = "comment"
+) -> dict[str, DataFrame]:
     """Fit a tagger on the split ``train``, save it, and try the reloaded one on val and test.
 
     Stores the ``resegmented`` rows, and the precision, recall and F1 of their joins as ``summary``.

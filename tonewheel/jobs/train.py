@@ -182,7 +182,7 @@ def tune(experiment: Experiment, search: Search, output: str) -> Trained:
     folds = _fold_numbers(search.folds, folded)
     with experiment.examples(folded, not search.folds or _stops_early(candidates)) as examples:
         counted = try_candidates(examples, candidates, folds, search.time_budget)
-        tested = [{fold: cells for fold, cells in zip(folds, own) if cells.any()} for own in counted]
+        tested = [{n: cells for n, cells in zip(folds, own) if cells.any()} for own in counted]
         scores = [sum(map(metric, own.values())) / max(len(own), 1) for own in tested]
         best = scores.index(max(scores))
         ((fit,),) = fit_all(examples, [candidates[best]])

@@ -59,7 +59,7 @@ def fit_all(
 
     Fits run side by side, except with kernels, each of which caches dense rows of its own.
     """
-    runs = [partial(fit, examples, candidate, fold) for candidate in candidates for fold in held_out]
+    runs = [partial(fit, examples, own, fold) for own in candidates for fold in held_out]
     at_once = 1 if any(map(_has_kernel, candidates)) else FITS_AT_ONCE
     fits = iter(concurrently(examples.table.sparkSession, runs, at_once))
     return [[next(fits) for _ in held_out] for _ in candidates]

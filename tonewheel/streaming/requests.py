@@ -68,7 +68,8 @@ class RequestScorer:
             previous, own = (f"totals/turn={number % 2}" for number in (batch_no - 1, batch_no))
             so_far = read_or_empty(batch.sparkSession, f"{self.output}/{previous}", DAILY_SCHEMA)
             totals = so_far.union(added).groupBy(*DAILY_KEYS).sum("request_count")
-            store(store(totals.toDF(*so_far.columns), self.output, own), self.output, "daily_counts")
+            totals = store(totals.toDF(*so_far.columns), self.output, own)
+            store(totals, self.output, "daily_counts")
 
         return for_each_batch(requests, handle, self.output, interval)
 
