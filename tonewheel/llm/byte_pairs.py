@@ -65,10 +65,14 @@ def encode(
     vocabulary: Vocabulary,
     id_column: str = "doc_id",
     column: str = "text",
+    with_decoded: bool = False,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Return ``id_column`` and ``token_ids`` for every row; there are no special tokens.
 
+    ``with_decoded`` adds as ``decoded`` what :func:`decode` would give, without sending the ids to
+    Python a second time.
+
     Null and empty texts give no ids, and a text longer than a block forms a block of its own. Ids
     are only carried along, so they may be null or repeated. Other columns are left out, and an
     empty table gives an empty one.
@@ -101,10 +105,19 @@ def encode(
         .groupBy("block")
         .agg(F.sort_array(F.collect_list(F.struct("bucket", "tokens")))["tokens"].alias("tokens"))
     )
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = _token_table(ranks.value) if with_decoded else None
+        for rows in _assemble_blocks(batches):
+            if with_decoded:
+                rows = rows.append_column("decoded", _join_tokens(rows["token_ids"], table))
+            yield rows
+
+    schema = f"id {id_type}, token_ids array<int>" + (", decoded binary" if with_decoded else "")
     return (
         blocks.drop("parcels")
         .join(encoded.hint("merge"), "block", "left")
-        .mapInArrow(_assemble_blocks, f"id {id_type}, token_ids array<int>")
+        .mapInArrow(assemble, schema)
         .withColumnRenamed("id", id_column)
     )
 
@@ -115,21 +128,11 @@ def decode(spark: SparkSession, token_ids: Column, vocabulary: Vocabulary) -> Co
     The table of token bytes has the vocabulary's size. It is broadcast and joined inside each
     batch, so the tokens of a text stay together and in order without a shuffle.
     """
-    tokens = {rank: token for token, rank in vocabulary.ranks.items()}
-    size = max(tokens) + 1
-    table = spark.sparkContext.broadcast(pa.array(map(tokens.get, range(size)), pa.binary()))
-
-    def join_tokens(ids: pa.ListArray, lengths: np.ndarray) -> pa.Array:
-        wanted = ids.flatten()
-        known = pc.and_(pc.greater_equal(wanted, 0), pc.less(wanted, size))
-        found = table.value.take(pc.if_else(known, wanted, None))
-        return pc.binary_join(lists(found, bounds_of(lengths)), b"")
+    table = spark.sparkContext.broadcast(_token_table(vocabulary.ranks))
 
     @F.arrow_udf("binary")
     def decoded(ids: pa.Array) -> pa.Array:
-        lengths = pc.list_value_length(ids).fill_null(0).to_numpy()
-        parts = [join_tokens(ids[rows], lengths[rows]) for rows in slices(lengths, STEP_BYTES)]
-        return pc.if_else(ids.is_valid(), pa.concat_arrays(parts), None)
+        return _join_tokens(ids, table.value)
 
     return decoded(token_ids)
 
@@ -159,6 +162,22 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(ends[:size]) if end]
 
 
+def _token_table(ranks: dict[bytes, int]) -> pa.Array:
+    tokens = {rank: token for token, rank in ranks.items()}
+    return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
+
+
+def _join_tokens(ids: pa.ListArray, table: pa.Array) -> pa.Array:
+    """Look each id up in the table of token bytes, and concatenate those of a row."""
+    lengths, parts = pc.list_value_length(ids).fill_null(0).to_numpy(), []
+    for rows in slices(lengths, STEP_BYTES):
+        wanted = ids[rows].flatten()
+        known = pc.and_(pc.greater_equal(wanted, 0), pc.less(wanted, len(table)))
+        found = table.take(pc.if_else(known, wanted, None))
+        parts.append(pc.binary_join(lists(found, bounds_of(lengths[rows])), b""))
+    return pc.if_else(ids.is_valid(), pa.concat_arrays(parts), None)
+
+
 def _split_block(
     block: int, rows: pa.RecordBatch, pattern: str, bucket_count: int
 ) -> pa.RecordBatch:

@@ -23,12 +23,12 @@ from tonewheel.sources.tables import read_table, read_texts
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give its token count and the digests of both forms."""
-    vocabulary, ids = recipe.vocabulary(), F.col("token_ids")
-    return byte_pairs.encode(read_texts(spark, data_dir, "documents"), vocabulary).select(
+    docs, ids = read_texts(spark, data_dir, "documents"), F.col("token_ids")
+    return byte_pairs.encode(docs, recipe.vocabulary(), with_decoded=True).select(
         "doc_id",
         F.size(ids).cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", ids.cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decode(spark, ids, vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
