@@ -184,7 +184,7 @@ def _split_block(
     """Split a block's texts into its different words and their positions.
 
     ``positions`` numbers the words by frequency, since small numbers compress best. ``places``
-    says where each of those words stands in the parcels.
+    steps from each of those words to the next one in the parcels.
     """
     word_counts, pieces, words_in = [], [], regex.compile(pattern).findall
     for part in by_bytes([rows], "text", STEP_BYTES):
@@ -214,7 +214,7 @@ def _split_block(
             "ids": lists(rows["id"], np.array([0, len(rows)])),
             "word_counts": [word_counts],
             "positions": [_pack_numbers(numbers[positions])],
-            "places": [_pack_numbers(places)],
+            "places": [_pack_numbers(np.diff(places, prepend=0) % len(places))],
             "parcels": pa.array([parcels], pa.list_(parcel_type)),
         }
     )
@@ -242,7 +242,7 @@ def _assemble_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for block in (row for batch in batches for row in batch.to_struct_array()):
         parcels = [_unpack_strings(parcel) for parcel in block["tokens"].as_py() or ()]
         tokens = pa.chunked_array(parcels, pa.binary()).combine_chunks()
-        tokens = tokens.take(_unpack_numbers(block["places"].as_py()))
+        tokens = tokens.take(np.cumsum(_unpack_numbers(block["places"].as_py())) % len(tokens))
         positions = _unpack_numbers(block["positions"].as_py())
         word_counts = block["word_counts"].values.to_numpy()
         word_bounds = bounds_of(word_counts)
@@ -255,13 +255,24 @@ def _assemble_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _pack_numbers(values: np.ndarray) -> bytes:
-    """Compress numbers with their bytes of equal significance side by side."""
-    return zstandard.compress(values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    """Compress numbers seven bits at a time, the lowest bits of all first; bit 8 announces more."""
+    planes = [len(values).to_bytes(4, "little")]
+    while len(values):
+        more = values > 127
+        planes.append((values.astype(np.uint8) | more.view(np.uint8) << 7).tobytes())
+        values = values[more] >> 7
+    return zstandard.compress(b"".join(planes), 1)
 
 
 def _unpack_numbers(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    return np.frombuffer(planes.T.tobytes(), "<u4")
+    def numbers(planes: np.ndarray, count: int) -> np.ndarray:
+        values, more = np.uint32(planes[:count] & 127), planes[:count] > 127
+        if count:
+            values[more] |= numbers(planes[count:], np.count_nonzero(more)) << 7
+        return values
+
+    data = zstandard.decompress(packed)
+    return numbers(np.frombuffer(data, np.uint8)[4:], int.from_bytes(data[:4], "little"))
 
 
 def _pack_strings(values: pa.Array) -> bytes:
