@@ -27,6 +27,13 @@ def by_bytes(
     """Cut batches so that each holds about ``limit`` bytes of a text column."""
     for batch in batches:
         yield from (batch[rows] for rows in slices(byte_lengths(batch[column]), limit))
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system; a worker outlives its task and would keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def bounds_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
@@ -80,6 +87,7 @@ def whole_groups(
         held = table[bounds[-2] :]
     if held is not None:
         yield held, np.array([0, len(held)])
+    release_memory()
 
 
 def groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:

@@ -33,6 +33,7 @@ from tonewheel.llm.batches import (
     byte_lengths,
     joined,
     lists,
+    release_memory,
     run_bounds,
     slices,
 )
@@ -186,14 +187,8 @@ def _split_block(
     ``positions`` numbers the words by frequency, since small numbers compress best. ``places``
     steps from each of those words to the next one in the parcels.
     """
-    word_counts, pieces, words_in = [], [], regex.compile(pattern).findall
-    for part in by_bytes([rows], "text", STEP_BYTES):
-        found = pa.array(map(words_in, part["text"].to_pylist()), pa.list_(pa.binary()))
-        word_counts += found.value_lengths().to_pylist()
-        pieces.append(found.flatten().dictionary_encode())
-    numbered = pa.chunked_array(pieces).combine_chunks()
-    words, positions = numbered.dictionary, numbered.indices.to_numpy()
-
+    words, positions, word_counts = _number_words(rows, pattern)
+    release_memory()
     hashes = np.fromiter(map(xxhash.xxh32_intdigest, words.to_pylist()), np.int64, len(words))
     buckets = hashes % bucket_count
     by_bucket = pc.sort_indices(
@@ -213,13 +208,24 @@ def _split_block(
             "block": [block],
             "ids": lists(rows["id"], np.array([0, len(rows)])),
             "word_counts": [word_counts],
-            "positions": [_pack_numbers(numbers[positions])],
+            "positions": [_pack_numbers(pc.take(numbers, positions).to_numpy())],
             "places": [_pack_numbers(np.diff(places, prepend=0) % len(places))],
             "parcels": pa.array([parcels], pa.list_(parcel_type)),
         }
     )
 
 
+def _number_words(rows: pa.RecordBatch, pattern: str) -> tuple[pa.Array, pa.Array, list[int]]:
+    """Return the different words, the number of the word at each position, and words per text."""
+    word_counts, pieces, words_in = [], [], regex.compile(pattern).findall
+    for part in by_bytes([rows], "text", STEP_BYTES):
+        found = pa.array(map(words_in, part["text"].to_pylist()), pa.list_(pa.binary()))
+        word_counts += found.value_lengths().to_pylist()
+        pieces.append(found.flatten().dictionary_encode())
+    numbered = pa.chunked_array(pieces).combine_chunks()
+    return numbered.dictionary, numbered.indices, word_counts
+
+
 def _encode_buckets(
     batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]
 ) -> Iterator[pa.RecordBatch]:
@@ -246,7 +252,8 @@ def _assemble_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         positions = _unpack_numbers(block["positions"].as_py())
         word_counts = block["word_counts"].values.to_numpy()
         word_bounds = bounds_of(word_counts)
-        for rows in slices(word_counts, STEP_BYTES // 4):
+        release_memory()
+        for rows in slices(word_counts, STEP_BYTES // 8):
             bounds = word_bounds[rows.start : rows.stop + 1]
             placed = tokens.take(positions[bounds[0] : bounds[-1]])
             id_bounds = bounds_of(byte_lengths(placed))[bounds - bounds[0]] // 4

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewheel.functions.expressions import draw, named
-from tonewheel.llm.batches import byte_lengths, slices
+from tonewheel.llm.batches import byte_lengths, release_memory, slices
 from tonewheel.llm.columns import text_of, with_fields
 from tonewheel.llm.personal_examples import SPANS_TYPE, spans_array
 from tonewheel.llm.personal_patterns import (
@@ -105,14 +105,15 @@ class Detector(NamedTuple):
         """
 
         @F.arrow_udf("string")
-        def redact(texts: pa.Array) -> pa.Array:
-            runs = (
-                map(_mask, texts[rows].to_pylist(), found)
-                for rows, found in self._search(texts.fill_null(""))
+        def changed(texts: pa.Array) -> pa.Array:
+            masked = (
+                _mask(own.as_py(), spans) if spans else None
+                for rows, found in self._search(texts)
+                for own, spans in zip(texts[rows], found)
             )
-            return pa.concat_arrays([pa.array(run, pa.string()) for run in runs])
+            return pa.array(masked, pa.string())
 
-        return redact(text)
+        return F.coalesce(changed(F.coalesce(text, F.lit(""))), text)
 
     def _search(self, texts: pa.Array) -> Iterator[tuple[slice, list[list[Span]]]]:
         for rows in slices(byte_lengths(texts), STEP_BYTES):
@@ -123,6 +124,7 @@ class Detector(NamedTuple):
                 spans = found[row] + _without_overlaps(proposals, found[row])
                 found[row] = sorted(spans, key=lambda span: (KINDS.index(span.kind), span.start))
             yield rows, found
+        release_memory()
 
     def _accepted(self, texts: pa.Array) -> dict[int, list[Span]]:
         """Return by row the proposals that reach their threshold, the likeliest first."""
@@ -226,9 +228,7 @@ def _without_overlaps(proposals: list[Span], trusted: list[Span]) -> list[Span]:
     return taken
 
 
-def _mask(text: str | None, spans: list[Span]) -> str | None:
-    if not spans:
-        return text
+def _mask(text: str, spans: list[Span]) -> str:
     parts, position = [], 0
     for span in _merged(spans):
         parts += [text[position : span.start], f"[{span.kind.upper()}]"]

@@ -7,9 +7,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tonewheel.llm.batches import bounds_of, byte_lengths, slices
+from tonewheel.llm.batches import bounds_of, byte_lengths, release_memory, slices
 
-STEP_BYTES = 4 * 2**20
+STEP_BYTES = 2 * 2**20
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -34,6 +34,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[slice, np.ndarra
         is_first[bounds] = True
         kept = np.flatnonzero(is_first[:-1])
         yield rows, values[kept], np.diff(np.searchsorted(kept, bounds))
+    release_memory()
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
