@@ -38,7 +38,7 @@ from tonewheel.llm.batches import (
     slices,
 )
 from tonewheel.llm.columns import text_of
-from tonewheel.runtime import materialize, over_all_cores, task_count
+from tonewheel.runtime import materialize, task_count
 
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -81,7 +81,7 @@ def encode(
     spark = docs.sparkSession
     texts = docs.select(named(id_column).alias("id"), text_of(column).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    bucket_count = max(4 * task_count(spark), docs.count() // DOCUMENTS_PER_BUCKET)
+    bucket_count = max(task_count(spark), docs.count() // DOCUMENTS_PER_BUCKET)
     ranks, pattern = spark.sparkContext.broadcast(vocabulary.ranks), vocabulary.pattern
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +97,8 @@ def encode(
         )
     )
     encoded = (
-        over_all_cores(blocks.select("block", F.inline("parcels")), "bucket")
+        blocks.select("block", F.inline("parcels"))
+        .repartitionById(task_count(spark), F.col("bucket").cast("int"))
         .sortWithinPartitions("bucket")
         .mapInArrow(
             lambda batches: _encode_buckets(batches, ranks.value),
@@ -284,7 +285,7 @@ def _unpack_numbers(packed: bytes) -> np.ndarray:
 
 def _pack_strings(values: pa.Array) -> bytes:
     lengths = _pack_numbers(byte_lengths(values))
-    return len(lengths).to_bytes(4, "little") + lengths + zstandard.compress(joined(values))
+    return len(lengths).to_bytes(4, "little") + lengths + zstandard.compress(joined(values), 9)
 
 
 def _unpack_strings(packed: bytes) -> pa.Array:
