@@ -114,7 +114,7 @@ def write_archive(
         compress, "url string, page_id bigint, digest binary, shard bigint, member binary"
     )
     files = (
-        members.repartition("shard")
+        members.repartitionById(len(boundaries.value) + 1, F.col("shard").cast("int"))
         .sortWithinPartitions("shard", "url", "page_id", "digest")
         .select("shard", "member")
         .mapInArrow(write, MANIFEST_SCHEMA)
