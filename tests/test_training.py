@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ from tonewheel.learning.parameters import Boosted, FeedForward, Logistic, Svm
 from tonewheel.learning.spaces import Search
 from tonewheel.operators.classify import Classifier
 from tonewheel.plans import features, inputs, training
+from tonewheel.runtime import concurrently
 from tonewheel.sources.model_store import load_classifier, save_classifier
 
 QUICK = [
@@ -39,6 +41,25 @@ def labelled_val(spark, medium_dir):
     return rows_of(val.where(F.col("label").isin(*CLASSES)).select("row_id", "label"))
 
 
+@pytest.fixture(scope="module")
+def trained(spark, medium_dir):
+    """The training queries' results. Each mostly waits for small jobs, so they run side by side."""
+    queries = [
+        training.train_boosted_trees,
+        training.train_kernel_svm,
+        training.cross_validate,
+        training.tune_on_given_folds,
+        training.train_on_oversampled,
+        training.raw_to_report,
+        training.train_linear_svm,
+        training.train_logistic,
+        training.train_feedforward,
+        training.train_early_stopping,
+    ]
+    runs = (partial(query, spark, medium_dir) for query in queries)
+    return dict(zip(queries, concurrently(spark, runs, at_once=4)))
+
+
 def f1_of(rows):
     return macro_f1([(row.label, row.predicted_label) for row in rows])
 
@@ -46,8 +67,8 @@ def f1_of(rows):
 @pytest.mark.parametrize(
     "query", [training.train_logistic, training.train_boosted_trees, training.train_feedforward]
 )
-def test_probabilistic_models_generalise(spark, medium_dir, labelled_val, query):
-    rows = query(spark, medium_dir).collect()
+def test_probabilistic_models_generalise(trained, labelled_val, query):
+    rows = trained[query].collect()
     assert_same_rows((row[:2] for row in rows), labelled_val)
     shares = np.array([row[3:] for row in rows])
     np.testing.assert_allclose(shares.sum(axis=1), 1)
@@ -56,21 +77,21 @@ def test_probabilistic_models_generalise(spark, medium_dir, labelled_val, query)
     assert f1_of(rows) > 0.65
 
 
-def test_the_linear_svm_generalises_and_votes(spark, medium_dir, labelled_val):
-    rows = training.train_linear_svm(spark, medium_dir).collect()
+def test_the_linear_svm_generalises_and_votes(trained, labelled_val):
+    rows = trained[training.train_linear_svm].collect()
     assert_same_rows((row[:2] for row in rows), labelled_val)
     assert all(row.predicted_label == brute_force.elect(row[3:]) for row in rows)
     assert f1_of(rows) > 0.65
 
 
-def test_kernel_models_generalise(spark, medium_dir):
-    rows = training.train_kernel_svm(spark, medium_dir).collect()
+def test_kernel_models_generalise(trained):
+    rows = trained[training.train_kernel_svm].collect()
     for kernel in ("rbf", "sigmoid"):
         assert f1_of(row for row in rows if row.kernel == kernel) > 0.55
     assert len({row.gamma for row in rows}) == 1
 
 
-def test_the_history_marks_its_best_epoch(spark, medium_dir):
+def test_the_history_marks_its_best_epoch(trained):
     history = sorted(training.train_early_stopping(spark, medium_dir).collect())
     best = min(history, key=lambda epoch: epoch.val_loss)
     assert [epoch.epoch for epoch in history] == list(range(1, min(best.epoch + 5, 20) + 1))
@@ -78,8 +99,8 @@ def test_the_history_marks_its_best_epoch(spark, medium_dir):
 
 
 @pytest.mark.parametrize("query", [training.train_on_oversampled, training.raw_to_report])
-def test_whole_chains_generalise(spark, medium_dir, query):
-    rows = query(spark, medium_dir).collect()
+def test_whole_chains_generalise(trained, query):
+    rows = trained[query].collect()
     assert sum(row.support for row in rows) == sum(row.predicted_count for row in rows)
     assert np.mean([row.f1 for row in rows]) > 0.65
 
@@ -118,8 +139,8 @@ def test_listed_weights_minimise_each_penalised_objective(spark, data_dir, table
         assert objective <= 1.02 * least_objective(matrix, truth, l1)
 
 
-def test_cross_validation_predicts_every_row_from_its_own_fold(spark, medium_dir):
-    result = training.cross_validate(spark, medium_dir)
+def test_cross_validation_predicts_every_row_from_its_own_fold(spark, medium_dir, trained):
+    result = trained[training.cross_validate]
     folds = features.stratified_folds(spark, medium_dir)
     assert_same_rows(result.select(folds.columns), folds)
     rows = result.collect()
@@ -187,7 +208,11 @@ def test_an_unfitted_classifier_is_refused(spark, experiment, tmp_path):
             {"c": [0.001, 2.0], "gamma": ["scale", "auto", 0.5], "kernel": ["linear", "rbf"]},
             3,
         ),
-        (Boosted(rounds=20, rounds_per_screening=32), {"min_gain": [1e9, 0.0], "max_depth": [2, 3]}, 3),
+        (
+            Boosted(rounds=20, rounds_per_screening=32),
+            {"min_gain": [1e9, 0.0], "max_depth": [2, 3]},
+            3,
+        ),
         (
             FeedForward(max_epochs=4),
             {"learning_rate": [1e-7, 0.02], "layer_count": [1], "width_1": [16], "width_2": [None]},
@@ -272,8 +297,8 @@ def test_own_folds_and_metric_by_hand(spark, experiment, tmp_path):
     assert (saved.score, saved.config["metric"]) == (pytest.approx(11 / 12), "balanced_accuracy")
 
 
-def test_tuning_on_held_out_car_segments(spark, medium_dir):
-    result = training.tune_on_given_folds(spark, medium_dir)
+def test_tuning_on_held_out_car_segments(spark, medium_dir, trained):
+    result = trained[training.tune_on_given_folds]
     comments = inputs.raw_comments(spark, medium_dir).where("split = 'train'").collect()
     folds = {"suv": 0, "sedan": 1, "mpv": 2, "crossover": 3}
     labelled = (row for row in comments if row.label in CLASSES)
