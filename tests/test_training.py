@@ -92,7 +92,7 @@ def test_kernel_models_generalise(trained):
 
 
 def test_the_history_marks_its_best_epoch(trained):
-    history = sorted(training.train_early_stopping(spark, medium_dir).collect())
+    history = sorted(trained[training.train_early_stopping].collect())
     best = min(history, key=lambda epoch: epoch.val_loss)
     assert [epoch.epoch for epoch in history] == list(range(1, min(best.epoch + 5, 20) + 1))
     assert [epoch for epoch in history if epoch.is_best] == [best] and best.val_loss < 0.8
