@@ -19,7 +19,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -38,10 +37,9 @@ from tonewheel.llm.batches import (
     slices,
 )
 from tonewheel.llm.columns import text_of
+from tonewheel.llm.word_splitting import SPLIT_PATTERN, splitter
 from tonewheel.runtime import materialize, task_count
 
-# The split pattern of the GPT-2 family of vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 36 * 2**20
 STEP_BYTES = 2**20
 # A task remembers one bucket's different words, so buckets grow in number with the corpus.
@@ -218,11 +216,11 @@ def _split_block(
 
 def _number_words(rows: pa.RecordBatch, pattern: str) -> tuple[pa.Array, pa.Array, list[int]]:
     """Return the different words, the number of the word at each position, and words per text."""
-    word_counts, pieces, words_in = [], [], regex.compile(pattern).findall
+    word_counts, pieces, split_words = [], [], splitter(pattern)
     for part in by_bytes([rows], "text", STEP_BYTES):
-        found = pa.array(map(words_in, part["text"].to_pylist()), pa.list_(pa.binary()))
-        word_counts += found.value_lengths().to_pylist()
-        pieces.append(found.flatten().dictionary_encode())
+        words, counts = split_words(part["text"])
+        word_counts += counts.tolist()
+        pieces.append(words.dictionary_encode())
     numbered = pa.chunked_array(pieces).combine_chunks()
     return numbered.dictionary, numbered.indices, word_counts
 
