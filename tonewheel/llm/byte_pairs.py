@@ -13,6 +13,7 @@ import base64
 import heapq
 import os
 from collections.abc import Iterator
+from itertools import groupby
 from pathlib import Path
 from typing import NamedTuple
 
@@ -37,7 +38,7 @@ from tonewheel.llm.batches import (
     slices,
 )
 from tonewheel.llm.columns import text_of
-from tonewheel.llm.word_splitting import SPLIT_PATTERN, splitter
+from tonewheel.llm.word_splitting import SPLIT_PATTERN, Splitter, splitter
 from tonewheel.runtime import materialize, task_count
 
 BLOCK_BYTES = 36 * 2**20
@@ -72,9 +73,9 @@ def encode(
     ``with_decoded`` adds as ``decoded`` what :func:`decode` would give, without sending the ids to
     Python a second time.
 
-    Null and empty texts give no ids, and a text longer than a block forms a block of its own. Ids
-    are only carried along, so they may be null or repeated. Other columns are left out, and an
-    empty table gives an empty one.
+    Null and empty texts give no ids, and a long text stays whole and ends its block. Ids are only
+    carried along, so they may be null or repeated. Other columns are left out, and an empty table
+    gives an empty one.
     """
     spark = docs.sparkSession
     texts = docs.select(named(id_column).alias("id"), text_of(column).alias("text"))
@@ -83,9 +84,9 @@ def encode(
     ranks, pattern = spark.sparkContext.broadcast(vocabulary.ranks), vocabulary.pattern
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 32
-        for block, rows in enumerate(by_bytes(batches, "text", block_bytes), first):
-            yield _split_block(block, rows, pattern, bucket_count)
+        first, split_words = TaskContext.get().partitionId() << 32, splitter(pattern)
+        for number, parts in _in_blocks(batches, block_bytes):
+            yield _split_block(first + number, parts, split_words, bucket_count)
 
     blocks = materialize(
         texts.mapInArrow(
@@ -178,15 +179,29 @@ def _join_tokens(ids: pa.ListArray, table: pa.Array) -> pa.Array:
     return pc.if_else(ids.is_valid(), pa.concat_arrays(parts), None)
 
 
+def _in_blocks(
+    batches: Iterator[pa.RecordBatch], block_bytes: int
+) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Yield each block's number and its rows in small parts, whatever size the batches have."""
+    seen = 0
+
+    def block_of(part: pa.RecordBatch) -> int:
+        nonlocal seen
+        start, seen = seen, seen + part.nbytes
+        return start // block_bytes
+
+    return groupby(by_bytes(batches, "text", min(block_bytes, STEP_BYTES)), block_of)
+
+
 def _split_block(
-    block: int, rows: pa.RecordBatch, pattern: str, bucket_count: int
+    block: int, parts: Iterator[pa.RecordBatch], split_words: Splitter, bucket_count: int
 ) -> pa.RecordBatch:
     """Split a block's texts into its different words and their positions.
 
     ``positions`` numbers the words by frequency, since small numbers compress best. ``places``
     steps from each of those words to the next one in the parcels.
     """
-    words, positions, word_counts = _number_words(rows, pattern)
+    rows, words, positions = _number_words(parts, split_words)
     release_memory()
     hashes = np.fromiter(map(xxhash.xxh32_intdigest, words.to_pylist()), np.int64, len(words))
     buckets = hashes % bucket_count
@@ -199,30 +214,35 @@ def _split_block(
         (buckets[by_bucket[start]], _pack_strings(words.take(by_bucket[start:stop])))
         for start, stop in zip(bounds, bounds[1:])
     ]
-    places = np.argsort(-np.bincount(positions)[by_bucket], kind="stable")
+    frequencies = sum(np.bincount(part, minlength=len(words)) for part in positions)
+    places = np.argsort(-frequencies[by_bucket], kind="stable")
     numbers = np.argsort(by_bucket[places]).astype(np.uint32)
     parcel_type = pa.struct({"bucket": pa.int64(), "words": pa.binary()})
     return pa.record_batch(
         {
             "block": [block],
             "ids": lists(rows["id"], np.array([0, len(rows)])),
-            "word_counts": [word_counts],
-            "positions": [_pack_numbers(pc.take(numbers, positions).to_numpy())],
+            "word_counts": lists(rows["word_count"], np.array([0, len(rows)])),
+            "positions": [_pack_numbers(np.concatenate([numbers[part] for part in positions]))],
             "places": [_pack_numbers(np.diff(places, prepend=0) % len(places))],
             "parcels": pa.array([parcels], pa.list_(parcel_type)),
         }
     )
 
 
-def _number_words(rows: pa.RecordBatch, pattern: str) -> tuple[pa.Array, pa.Array, list[int]]:
-    """Return the different words, the number of the word at each position, and words per text."""
-    word_counts, pieces, split_words = [], [], splitter(pattern)
-    for part in by_bytes([rows], "text", STEP_BYTES):
+def _number_words(
+    parts: Iterator[pa.RecordBatch], split_words: Splitter
+) -> tuple[pa.RecordBatch, pa.Array, list[np.ndarray]]:
+    """Return the rows (id, word_count), the different words, and by part the words' numbers."""
+    rows, pieces = [], []
+    for part in parts:
         words, counts = split_words(part["text"])
-        word_counts += counts.tolist()
+        # The ids are copied, since a slice would keep its whole batch of texts in memory.
+        rows.append(pa.record_batch({"id": pa.concat_arrays([part["id"]]), "word_count": counts}))
         pieces.append(words.dictionary_encode())
-    numbered = pa.chunked_array(pieces).combine_chunks()
-    return numbered.dictionary, numbered.indices, word_counts
+    pieces = pa.chunked_array(pieces).unify_dictionaries().chunks
+    positions = [piece.indices.to_numpy() for piece in pieces]
+    return pa.concat_batches(rows), pieces[0].dictionary, positions
 
 
 def _encode_buckets(
