@@ -23,6 +23,7 @@ from tonewheel.sources.tables import read_table, read_texts
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give its token count and the digests of both forms."""
+    recipe.limit_batches(spark)
     docs, ids = read_texts(spark, data_dir, "documents"), F.col("token_ids")
     return byte_pairs.encode(docs, recipe.vocabulary(), with_decoded=True).select(
         "doc_id",

@@ -8,6 +8,7 @@ from tonewheel.llm.byte_pairs import Vocabulary
 from tonewheel.llm.columns import text_of
 from tonewheel.llm.personal_examples import invented_examples
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 # Large sources are damped most, languages less and topics least.
 MIXTURE = {
@@ -23,6 +24,16 @@ TOPIC_KEYWORDS = {
 }
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session hand Python small batches from now on, unless it already names a size.
+
+    Every task holds its batch outside the heap, in the JVM and again in Python, and Spark's default
+    is sized for short rows rather than whole documents. Results do not depend on it.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def vocabulary() -> Vocabulary:
     """Load the multilingual byte-level vocabulary from ``TOKENIZER_DIR``."""
     return Vocabulary.load(VOCABULARY_FILE)
