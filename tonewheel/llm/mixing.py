@@ -4,22 +4,29 @@ Spark sums the tokens of every cell, such as one source in one language on one t
 gets a sampling rate that is a product of one factor per margin, and the factors are raked in turn
 until all margins meet their targets (Deming and Stephan, 1940). Documents are then drawn by a hash,
 so the sample is the same on any cluster and after any retry.
+
+A small table of cells is raked in memory. A large one, as when every web host is a source, takes
+the same steps as Spark joins.
 """
 
 import warnings
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import cycle
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 from tonewheel.functions.expressions import let, named, uniform
-from tonewheel.llm.columns import WHITE_SPACE, spare_name, with_match
-from tonewheel.runtime import collect_bounded
+from tonewheel.llm.columns import WHITE_SPACE, per_key, spare_name, with_match
+from tonewheel.runtime import collect_within, materialize, scratch_folder
+from tonewheel.sources.tables import store
 
-MAX_CELLS = 2_000_000
+MAX_CELLS_IN_MEMORY = 500_000
 MAX_SWEEPS = 500
 TOLERANCE = 1e-6
 # Rates above 1 only say how short of tokens a cell is; this keeps them finite.
@@ -71,7 +78,7 @@ def mix(
     The sample is expected to hold ``token_share`` of all tokens, divided among the levels of each
     column in ``targets`` as they say. No document is drawn twice. If a level has too few tokens
     for that, or the targets contradict each other, a warning gives the gap and the last margin
-    comes closest. More than ``MAX_CELLS`` combinations of levels are an error.
+    comes closest. There may be any number of levels.
 
     Null is a level like any other, and a null or negative token count is 0. Rows with equal ids,
     null included, share one draw. Columns of the added names are replaced, all others pass
@@ -80,21 +87,18 @@ def mix(
     if not 0 < token_share <= 1:
         raise ValueError("token_share must be above 0 and at most 1")
     cell = F.struct(*(named(name).alias(f"level_{n}") for n, name in enumerate(targets)))
-    sums = docs.groupBy(cell.alias("key")).agg(F.sum(F.greatest(named(tokens), F.lit(0))))
-    keys, totals = collect_bounded(sums, MAX_CELLS, "combinations of levels").columns
-    totals = totals.to_numpy().astype(float)
-
-    margins = []
-    for column, wanted in zip(keys.flatten(), targets.values()):
-        levels = column.combine_chunks().dictionary_encode(null_encoding="encode")
-        codes = levels.indices.to_numpy()
-        margins.append((codes, _shares(levels.dictionary, np.bincount(codes, totals), wanted)))
-    rates = pa.table({"key": keys, "rate": rake(totals, margins, token_share)})
+    held = F.sum(F.greatest(named(tokens), F.lit(0))).cast("double")
+    cells = materialize(docs.groupBy(cell.alias("key")).agg(held.alias("tokens")))
+    wanted = list(targets.values())
+    if (few := collect_within(cells, MAX_CELLS_IN_MEMORY)) is None:
+        rates = _rates_by_joins(cells, wanted, token_share)
+    else:
+        rates = docs.sparkSession.createDataFrame(_rates_in_memory(few, wanted, token_share))
 
     name = spare_name(docs)
     rate, drawn = F.col(name)["rate"], uniform(seed, named(id_column))
     return (
-        with_match(docs, name, cell, docs.sparkSession.createDataFrame(rates), len(rates))
+        with_match(docs, name, cell, rates, cells.count())
         .withColumns({"probability": rate, "selected": drawn < rate})
         .drop(name)
     )
@@ -120,10 +124,81 @@ def rake(
         if gap < TOLERANCE:
             break
     else:
-        warnings.warn(f"the targets cannot all be met: one is missed by {gap:.2%} of the sample")
+        _warn_of(gap)
     return np.minimum(rates, 1)
 
 
+def _rates_in_memory(cells: pa.Table, targets: Sequence[Targets], token_share: float) -> pa.Table:
+    """Return (key, rate) for the cells (key, tokens)."""
+    tokens, margins = cells["tokens"].to_numpy(), []
+    for column, wanted in zip(cells["key"].flatten(), targets):
+        levels = column.combine_chunks().dictionary_encode(null_encoding="encode")
+        codes = levels.indices.to_numpy()
+        margins.append((codes, _shares(levels.dictionary, np.bincount(codes, tokens), wanted)))
+    return pa.table({"key": cells["key"], "rate": rake(tokens, margins, token_share)})
+
+
+def _rates_by_joins(cells: DataFrame, targets: Sequence[Targets], token_share: float) -> DataFrame:
+    """Take the steps of :func:`rake` on a table, with one aggregate and one join for each."""
+    budget = token_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    cells = cells.withColumn("rate", F.lit(float(token_share)))
+    if not budget:
+        return cells.select("key", "rate")
+    margins = cells.schema["key"].dataType.names
+    capped = F.least("rate", F.lit(1.0))
+    reached = (F.sum(capped * F.col("tokens")) / budget).alias("reached")
+
+    def raked(cells: DataFrame, margin: str) -> DataFrame:
+        leveled = _with_level(cells, margin)
+        factor = F.coalesce(F.try_divide(margin, "reached"), F.signum(margin))
+        return (
+            leveled.join(per_key(leveled, "level", reached), "level")
+            .withColumn("rate", F.least(F.col("rate") * factor, F.lit(MAX_RATE)))
+            .drop("level", "reached")
+        )
+
+    def gaps(cells: DataFrame, margin: str) -> DataFrame:
+        levels = _with_level(cells, margin).groupBy("level", margin).agg(reached)
+        return levels.select(F.abs(F.col("reached") - F.col(margin)).alias("gap"))
+
+    # Each step reads only the one before it, so two tables take turns.
+    names = cycle(("even", "odd"))
+    with scratch_folder(cells.sparkSession, "raking") as folder:
+        for margin, wanted in zip(margins, targets):
+            cells = store(_with_shares(cells, margin, wanted), folder, next(names))
+        for _ in range(MAX_SWEEPS):
+            for margin in margins:
+                cells = store(raked(cells, margin), folder, next(names))
+            missed = reduce(DataFrame.union, [gaps(cells, margin) for margin in margins])
+            if (gap := missed.agg(F.max("gap")).first()[0]) < TOLERANCE:
+                break
+        else:
+            _warn_of(gap)
+        return materialize(cells.select("key", capped.alias("rate")))
+
+
+def _with_level(cells: DataFrame, margin: str) -> DataFrame:
+    """Add the cells' ``level`` of a margin, inside a struct so that null joins with null."""
+    return cells.withColumn("level", F.struct(F.col("key")[margin].alias("value")))
+
+
+def _with_shares(cells: DataFrame, margin: str, targets: Targets) -> DataFrame:
+    """Add, under the margin's name, the target share of each cell's level."""
+    leveled, held = _with_level(cells, margin), F.col("held")
+    levels = per_key(leveled, "level", F.sum("tokens").alias("held"))
+    if isinstance(targets, Tempered):
+        levels = levels.withColumn("weight", F.greatest(held, F.lit(1.0)) ** targets.exponent)
+    else:
+        schema = StructType([leveled.schema["level"]]).add("weight", DoubleType()).toNullable()
+        listed = [((level,), float(weight)) for level, weight in targets.items()]
+        levels = levels.join(cells.sparkSession.createDataFrame(listed, schema), "level", "left")
+    weight = F.coalesce(F.when(held > 0, F.col("weight")), F.lit(0.0))
+    lowest, total = levels.agg(F.min(weight), F.sum(weight)).first()
+    _check_weights(lowest, total)
+    shares = levels.select("level", (weight / total).alias(margin))
+    return leveled.join(shares, "level").drop("level")
+
+
 def _shares(levels: pa.Array, tokens: np.ndarray, targets: Targets) -> np.ndarray:
     """Return the target shares of the levels that have any tokens."""
     if isinstance(targets, Tempered):
@@ -131,6 +206,15 @@ def _shares(levels: pa.Array, tokens: np.ndarray, targets: Targets) -> np.ndarra
     else:
         weights = np.array([targets.get(level, 0) for level in levels.to_pylist()], float)
     weights = weights * (tokens > 0)
-    if (weights < 0).any() or (tokens.any() and not weights.any()):
-        raise ValueError("target weights must not be negative, and some level must have one")
+    if tokens.any():
+        _check_weights(weights.min(), weights.sum())
     return weights / (weights.sum() or 1)
+
+
+def _check_weights(lowest: float, total: float) -> None:
+    if lowest < 0 or not total:
+        raise ValueError("target weights must not be negative, and some level must have one")
+
+
+def _warn_of(gap: float) -> None:
+    warnings.warn(f"the targets cannot all be met: one is missed by {gap:.2%} of the sample")
