@@ -1,31 +1,42 @@
 """From raw documents to token ids: filter, deduplicate, redact, mix and encode.
 
 Each stage takes (spark, docs, data_dir) and works on all that the one before it kept. All but the
-last return the columns that they were given. Odd rows get the results that the operators state:
-null and blank texts leave at the first stage, and of repeated rows one passes the second.
+last return the columns that they were given, whatever their names. Every stage reads whole texts,
+however long, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewheel.llm import byte_pairs, jaccard, quality, recipe
+from tonewheel.llm.columns import fill_cores
 from tonewheel.runtime import new_folder, spread
 from tonewheel.sources.tables import read_table, store
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule."""
-    return quality.keep_good(spread(docs))
+    """Drop the documents that break a quality rule.
+
+    Null and blank texts go. Only the text is judged, so repeated rows stay or go together.
+    """
+    return quality.keep_good(fill_cores(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word shingles."""
+    """Keep one document of each group that shares four fifths of its five-word shingles.
+
+    That is the one with the smallest id, and just one even if its id is repeated or all are null.
+    Null and blank texts belong to no group and stay.
+    """
     recipe.limit_batches(spark)
     return jaccard.keep_one_per_group(spread(docs), width=5, min_similarity=0.8)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data with marks, and bring ``n_chars`` up to date."""
+    """Replace personal data with marks, and bring ``n_chars`` up to date.
+
+    Every row stays, repeated ones too. A null text stays null and has a null ``n_chars``.
+    """
     recipe.limit_batches(spark)
     redacted = recipe.personal_data_detector(spark).redacted(F.col("text"))
     docs = spread(docs).withColumn("text", redacted)
@@ -33,13 +44,20 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Sample documents to the target shares of sources, languages and topics."""
+    """Sample documents to the target shares of sources, languages and topics.
+
+    A null source or language is a level of its own, and a null text has no tokens. Rows with equal
+    ids, null included, share one draw.
+    """
     rows = spread(docs).select(F.struct("*").alias("row"), *recipe.mixture_columns())
     return recipe.draw_mixture(rows).where("selected").select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Return ``doc_id``, ``token_ids`` and ``n_tokens`` for every document."""
+    """Return ``doc_id``, ``token_ids`` and ``n_tokens`` for every document.
+
+    A null text is the empty one, without tokens. Rows with repeated or null ids keep a row each.
+    """
     recipe.limit_batches(spark)
     encoded = byte_pairs.encode(spread(docs), recipe.vocabulary())
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewheel.functions.expressions import named
+from tonewheel.runtime import core_count
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 # Rows of a few fixed-width values each: some tens of megabytes in all.
@@ -33,6 +34,17 @@ def digest_of(value: Column) -> Column:
     return F.substring(F.unhex(F.sha2(value, 256)), 1, 16)
 
 
+def fill_cores(scan: DataFrame) -> DataFrame:
+    """Deal a scan over all cores if its files hold too few row groups to keep them busy.
+
+    Only a scan of fewer files than cores is probed, and the probe reads no column.
+    """
+    cores = core_count(scan.sparkSession)
+    filled = scan.select(F.spark_partition_id()).distinct()
+    is_wide = len(scan.inputFiles()) >= cores or filled.count() >= cores
+    return scan if is_wide else scan.repartition(cores)
+
+
 def spare_name(df: DataFrame) -> str:
     """Return a column name that ``df`` does not use."""
     taken = {name.lower() for name in df.columns}

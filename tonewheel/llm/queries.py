@@ -14,7 +14,7 @@ from tonewheel.llm import (
     toxicity,
     warc,
 )
-from tonewheel.llm.columns import text_of
+from tonewheel.llm.columns import fill_cores, text_of
 from tonewheel.llm.license_notices import BASE_NOTICES
 from tonewheel.llm.personal_patterns import BASE_FINDERS
 from tonewheel.runtime import materialize, new_folder
@@ -60,7 +60,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     report = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     measures = {name: F.col(name) for name in report}
     base_failed = quality.TOO_SHORT.rejects(measures) | quality.REPETITIVE.rejects(measures)
-    judged = quality.judge(read_texts(spark, data_dir, "documents"), report=report)
+    judged = quality.judge(fill_cores(read_table(spark, data_dir, "documents")), report=report)
     return judged.select("doc_id", *report, base_failed.alias("base_failed"), "kept")
 
 
@@ -120,7 +120,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each document with its licences, and say where the three base phrases stand."""
     base = F.filter("notices", lambda match: match["notice"] < len(BASE_NOTICES))
-    return licenses.scan(read_texts(spark, data_dir, "documents")).select(
+    return licenses.scan(fill_cores(read_table(spark, data_dir, "documents"))).select(
         "doc_id",
         "n_words",
         F.size(base).cast("bigint").alias("n_base"),
