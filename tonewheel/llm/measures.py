@@ -1,6 +1,7 @@
 """Measures of a text that tell prose from junk, as expressions that need no shuffle or Python."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,15 @@ POSITION_MASK = 2**32 - 1
 Measure = Callable[[Column, Column], Column]
 
 
+def split_words(text: Column) -> Column:
+    """Return the words between ASCII white space.
+
+    The JVM splits at one literal character without its regex engine, so all become spaces first.
+    """
+    spaced = reduce(lambda own, sign: F.replace(own, F.lit(sign), F.lit(" ")), "\t\n\v\f\r", text)
+    return F.array_remove(F.split(spaced, " "), "")
+
+
 def word_count(text: Column, words: Column) -> Column:
     """Count the words."""
     return F.size(words)
@@ -32,7 +42,7 @@ def symbol_count(text: Column, words: Column) -> Column:
 
 def capital_count(text: Column, words: Column) -> Column:
     """Count the upper-case letters."""
-    return F.length(text) - F.length(F.regexp_replace(text, r"\p{Lu}+", ""))
+    return F.regexp_count(text, F.lit(r"\p{Lu}"))
 
 
 def letterless_words(text: Column, words: Column) -> Column:
@@ -49,12 +59,13 @@ def duplicate_lines(text: Column, words: Column) -> Column:
 def repeated_words(text: Column, words: Column) -> Column:
     """Count the words in three-word windows that occur more than once, first occurrences included.
 
-    Sorting numbers that hold a window's hash above its position narrows the search cheaply. The
-    few windows left are then compared by their words.
+    Most texts have no two windows of one hash, which a hash set shows without sorting. In the
+    others, sorting numbers that hold a window's hash above its position narrows the search. The few
+    windows left are then compared by their words.
     """
 
-    def hash_above_position(_: Column, start: Column) -> Column:
-        return F.shiftleft(F.xxhash64(*window(words, start, WINDOW_WORDS)), 32).bitwiseOR(start)
+    def hashed(_: Column, start: Column) -> Column:
+        return F.xxhash64(*window(words, start, WINDOW_WORDS))
 
     def with_words(key: Column) -> Column:
         start = key.bitwiseAND(POSITION_MASK).cast("int")
@@ -65,10 +76,15 @@ def repeated_words(text: Column, words: Column) -> Column:
         gaps = F.transform(starts, lambda start, n: start - F.get(starts, n - 1))
         return F.aggregate(gaps, F.lit(0), lambda n, gap: n + F.least(gap, F.lit(WINDOW_WORDS)))
 
+    def counted(hashes: Column) -> Column:
+        keys = F.transform(hashes, lambda own, start: F.shiftleft(own, 32).bitwiseOR(start))
+        suspects = F.transform(_tied(keys, lambda key: F.shiftright(key, 32)), with_words)
+        starts = F.sort_array(_tied(suspects, lambda found: found["words"])["start"])
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(let(starts, covered))
+
     first_words = F.slice(words, 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0)))
-    keys = F.transform(first_words, hash_above_position)
-    suspects = F.transform(_tied(keys, lambda key: F.shiftright(key, 32)), with_words)
-    return let(F.sort_array(_tied(suspects, lambda found: found["words"])["start"]), covered)
+    return let(F.transform(first_words, hashed), counted)
 
 
 def _tied(values: Column, lead: Callable[[Column], Column]) -> Column:

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewheel.functions.expressions import let
-from tonewheel.llm.columns import text_of, with_fields, words_of
-from tonewheel.llm.measures import MEASURES
+from tonewheel.llm.columns import text_of, with_fields
+from tonewheel.llm.measures import MEASURES, split_words
 
 # A rule that cannot be told from the cost of running a job at all is taken to cost this much.
 MIN_SECONDS = 0.005
@@ -74,7 +74,7 @@ def judge(
         measures = _measures(text, words)
         return let(F.array(*map(measures.get, report)), lambda values: verdict(words, values))
 
-    verdicts = with_fields(docs, let(words_of(text), judged))
+    verdicts = with_fields(docs, let(split_words(text), judged))
     return verdicts.withColumn("kept", F.isnull("rejected_by"))
 
 
@@ -90,7 +90,7 @@ def order_rules(texts: DataFrame, rules: Sequence[Rule], sample_size: int) -> li
     sample = (
         texts.sample(share, seed=0)
         .limit(2 * sample_size)
-        .withColumns({"row": F.monotonically_increasing_id(), "words": words_of(F.col("text"))})
+        .withColumns({"row": F.monotonically_increasing_id(), "words": split_words(F.col("text"))})
         .persist()
     )
     measures = _measures(F.col("text"), F.col("words"))
