@@ -5,7 +5,10 @@
 | ``quality`` | Rejects junk with a cascade of rules, cheapest rejections first |
 | ``jaccard`` | Groups documents whose word shingles are nearly the same |
 | ``repeats`` | Removes long byte strings that occur more than once |
+| ``periodic`` | Finds and collapses stretches in which a text loops |
+| ``spelling`` | Groups rare spellings under the frequent words one edit away |
 | ``embeddings`` | Groups vectors that point in nearly the same direction |
+| ``vector_index`` | Searches for the vectors of largest inner product |
 | ``toxicity`` | Scores abuse, however it is spelled |
 | ``personal_data`` | Finds and redacts contact details, identifiers and secrets |
 | ``licenses`` | Recognises licence notices |

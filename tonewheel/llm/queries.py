@@ -12,6 +12,7 @@ from tonewheel.llm import (
     recipe,
     repeats,
     toxicity,
+    vector_index,
     warc,
 )
 from tonewheel.llm.columns import fill_cores, text_of
@@ -130,3 +131,9 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join("licenses", ",").alias("labels"),
         F.col("license_score").alias("score"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the 20 of largest inner product for every twentieth id."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return vector_index.build_index(vectors).search(vectors.where("vec_id % 20 = 0"), count=20)
