@@ -79,6 +79,24 @@ def segment(text, compounds):
     return " ".join(words)
 
 
+def tag(text, features, transitions):
+    """Segment by the best tagging; ``features`` maps (context, offset) to weights for B and I."""
+    syllables, lowered = text.split(" "), text.lower().split(" ")
+    paths = [(0, "B")]
+    for at in range(1, len(syllables)):
+        runs = [(at + offset, offset, size) for offset in range(-2, 3) for size in (1, 2, 3)]
+        keys = [(" ".join(lowered[s : s + n]), o) for s, o, n in runs if 0 <= s <= len(lowered) - n]
+        paths = [
+            min(
+                (cost - transitions[tags[0] + own] - gain, own + tags)
+                for gain in [sum(features[key][own == "I"] for key in keys if key in features)]
+                for cost, tags in paths
+            )
+            for own in "BI"
+        ]
+    return "".join(" _"[own == "I"] + s for own, s in zip(reversed(min(paths)[1]), syllables))[1:]
+
+
 def drop_stopwords(text, stopwords):
     return " ".join(t for t in text.split(" ") if t and t.lower() not in stopwords).strip()
 
@@ -108,6 +126,20 @@ class WordLists:
         return unless_null(drop_stopwords, segmented, self.stopwords) or segmented
 
 
+class TaggedWordLists(WordLists):
+    def __init__(self, tables):
+        super().__init__(tables)
+        self.features = {
+            (row["context"], row["start_offset"]): (row["begin_weight"], row["inside_weight"])
+            for row in tables["tagger_features"]
+        }
+        pairs = tables["tagger_transitions"]
+        self.transitions = {row["from_tag"] + row["to_tag"]: row["weight"] for row in pairs}
+
+    def segmented(self, text):
+        return tag(clean(text, self.rules), self.features, self.transitions)
+
+
 def records(csv_text):
     reader = csv.reader(io.StringIO(csv_text.removeprefix("\ufeff"), newline=""))
     return [[field or None for field in record] for record in reader if record]

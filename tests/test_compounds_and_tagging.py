@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import time
 from collections import Counter
 from itertools import product
 
@@ -13,7 +14,7 @@ from tests import brute_force
 from tests.helpers import assert_same_rows, in_order, plan_of, rows_of, setting, texts
 from tonewheel.operators import compounds, tagging
 from tonewheel.operators.preprocessing import DictionarySegmenter
-from tonewheel.plans import text
+from tonewheel.plans import inputs, text
 from tonewheel.sources.word_lists import store_compounds
 
 
@@ -100,7 +101,45 @@ def test_a_learned_tagger_uses_context_and_finds_unseen_words(spark):
     plain = texts(spark, ["học sinh đi", "môn SINH học", "xe điện hóa", "xe", "", None])
     segmented = tagger.transform(plain, "text")
     assert in_order(segmented) == ["học_sinh đi", "môn SINH_học", "xe điện_hóa", "xe", "", None]
-    assert not re.search("Python|Arrow", plan_of(segmented))
+
+
+def test_tagging_is_linear_and_needs_no_shuffle_or_checkpoint(spark, data_dir):
+    tagger, phrase = inputs.tagger(spark, data_dir), "nội thất đẹp quá"
+    giant = spark.range(1).select(F.trim(F.repeat(F.lit(f"{phrase} "), 100_000)).alias("text"))
+    segmented, started = tagger.transform(giant, "text"), time.monotonic()
+    assert segmented.first().text.count("nội_thất ") == 100_000
+    assert time.monotonic() - started < 30
+    assert not re.search("Exchange|Join|ExistingRDD|BatchEvalPython", plan_of(segmented))
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 1_000])
+@pytest.mark.parametrize("seed", range(3))
+def test_of_tied_taggings_the_one_that_last_begins_a_word_wins(
+    spark, monkeypatch, broadcast_limit, seed
+):
+    monkeypatch.setattr(tagging, "MAX_BROADCAST_WEIGHTS", broadcast_limit)
+    draws = random.Random(seed)
+    rows = [(run, o, draws.randint(-1, 1)) for run in ("a", "b", "a b") for o in (-1, 0, 1)]
+    transitions = {a + b: draws.randint(-1, 1) for a in "BI" for b in "BI"}
+    plain = [None, "", *(" ".join(draws.choices(["a", "B", "c_d"], k=n)) for n in range(1, 40))]
+    table = spark.createDataFrame(rows, "context string, start_offset int, weight bigint")
+    segmented = tagging.TableTagger(table, transitions).transform(texts(spark, plain), "text")
+    features = {(run, offset): (0, weight) for run, offset, weight in rows}
+    assert in_order(segmented) == [s and brute_force.tag(s, features, transitions) for s in plain]
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, tagging.MAX_BROADCAST_WEIGHTS])
+def test_the_published_tagger_matches_plain_decoding(
+    spark, data_dir, tables, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(tagging, "MAX_BROADCAST_WEIGHTS", broadcast_limit)
+    plain = brute_force.TaggedWordLists(tables)
+    expected = [
+        (row["comment_id"], words, None if words is None else len(words.split()))
+        for row in tables["car_comments"]
+        for words in [brute_force.unless_null(plain.segmented, row["comment"])]
+    ]
+    assert_same_rows(text.segment_words_learned(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 1_000])
@@ -130,7 +169,8 @@ def test_a_table_tagger_finds_the_best_of_all_taggings(spark, monkeypatch, broad
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
         tagger = tagging.TableTagger(table, transitions)
         segmented = tagger.transform(texts(spark, map(" ".join, sentences)), "text")
-        assert ("Broadcast" in plan_of(segmented)) == bool(broadcast_limit)
+        assert ("Join" in plan_of(segmented)) != bool(broadcast_limit)
+        assert "Broadcast" not in plan_of(segmented)
         assert in_order(segmented) == list(map(best, sentences))
 
 

@@ -10,14 +10,17 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewheel.functions.characters import SPACE
 from tonewheel.functions.expressions import let, window
 from tonewheel.functions.scores import ratio
+from tonewheel.operators import viterbi
 from tonewheel.operators.columns import require_columns
-from tonewheel.runtime import collect_bounded, materialize
+from tonewheel.operators.lookups import salted_join
+from tonewheel.runtime import collect_bounded, collect_within, materialize
 
 Tagger = Callable[[str], str | Sequence[str]]
 
@@ -38,6 +41,7 @@ class TaggerSegmenter:
     """
 
     load_tagger: Callable[[], Tagger]
+    is_projection = True
 
     def transform(self, df: DataFrame, column: str) -> DataFrame:
         """Segment ``column`` without a shuffle. The tagger never sees null or empty text."""
@@ -73,23 +77,75 @@ class TableTagger:
         by_tags = {pair["from_tag"] + pair["to_tag"]: pair["weight"] for pair in pairs}
         return cls(features.select("context", "start_offset", weight), by_tags)
 
+    @property
+    def is_projection(self) -> bool:
+        """Whether the weights are few enough to be sent to the tasks."""
+        return self._held is not None
+
+    def weights_in_use(self) -> DataFrame:
+        """Return the weights as they were first read, if they were few enough to be held."""
+        spark = self.weights.sparkSession
+        return spark.createDataFrame(self._held) if self.is_projection else self.weights
+
     def transform(self, df: DataFrame, column: str) -> DataFrame:
-        """Segment single-spaced text by joining its runs of syllables to the weights."""
+        """Segment single-spaced text, in time linear in its length. Null stays null.
+
+        Up to ``MAX_BROADCAST_WEIGHTS`` weights are looked up where the row is, which needs no
+        shuffle and works on streams. More are joined to the rows, with the same result.
+        """
         require_columns(df, column)
-        size, longest = self._extent
-        weights = F.broadcast(self.weights) if size <= MAX_BROADCAST_WEIGHTS else self.weights
+        transitions = dict(self.transitions)
+        if not self.is_projection:
+
+            @F.arrow_udf("string")
+            def decode(texts: pa.Array, scores: pa.Array) -> pa.Array:
+                return viterbi.joined_at_best(texts, scores.flatten().to_numpy(), transitions)
+
+            scored = self._with_joined_scores(df, column)
+            return scored.withColumn(column, decode(column, "_scores")).drop("_scores")
+
+        index = self._index
+
+        @F.arrow_udf("string")
+        def tag(forms: pa.Array) -> pa.Array:
+            texts, lowered = forms.flatten()
+            scores = viterbi.syllable_scores(lowered, index.value)
+            return viterbi.joined_at_best(texts, scores, transitions)
+
+        def with_lowered(text: Column) -> Column:
+            return F.struct(text.alias("text"), F.lower(text).alias("lowered"))
+
+        return df.withColumn(column, tag(let(F.col(column), with_lowered)))
+
+    @cached_property
+    def _held(self) -> pa.Table | None:
+        return collect_within(self.weights, MAX_BROADCAST_WEIGHTS)
+
+    @cached_property
+    def _index(self) -> Broadcast:
+        # Plain tuples, which an executor can unpickle without a copy of this package.
+        index = list(map(tuple, viterbi.index_weights(self._held)))
+        return self.weights.sparkSession.sparkContext.broadcast(index)
+
+    def _with_joined_scores(self, df: DataFrame, column: str) -> DataFrame:
+        """Add the ``_scores`` of each row's syllables, by a join that no common word can skew."""
+        longest = self.weights.agg(F.max(F.size(F.split("context", " ")))).first()[0] or 1
         rows = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
-        syllables = rows.select("_row", F.split(F.lower(column), " ").alias("syllables"))
-        runs = syllables.select(
-            "_row", F.size("syllables").alias("size"), F.inline(_runs(F.col("syllables"), longest))
-        )
+
+        def runs_of(syllables: Column) -> Column:
+            return F.transform(
+                _runs(syllables, longest), lambda run: run.withField("size", F.size(syllables))
+            )
+
+        syllables = F.split(F.lower(F.coalesce(column, F.lit(""))), " ")
+        runs = rows.select("_row", F.inline(let(syllables, runs_of)))
         # Every syllable needs a score, so each run also adds nothing to its own first one.
         votes = F.array(
             F.struct(F.col("start").alias("place"), F.lit(0).cast("bigint").alias("score")),
             F.expr("struct(start - start_offset AS place, weight AS score)"),
         )
         scores = (
-            runs.join(weights, "context", "left")
+            salted_join(runs, self.weights, "context", F.struct("_row", "start"), "left")
             .select("_row", "size", F.inline(votes))
             .where("place >= 0 AND place < size")
             .groupBy("_row", "place")
@@ -97,38 +153,7 @@ class TableTagger:
             .groupBy("_row")
             .agg(F.sort_array(F.collect_list(F.struct("place", "score")))["score"].alias("_scores"))
         )
-        gaps = F.split(self._best_gaps(F.col("_scores")), "")
-        pieces = F.zip_with(gaps, F.split(column, " "), lambda gap, own: F.concat(gap, own))
-        text = F.substr(F.array_join(pieces, ""), F.lit(2))
-        return rows.join(scores, "_row", "left").withColumn(column, text).drop("_row", "_scores")
-
-    @cached_property
-    def _extent(self) -> tuple[int, int]:
-        """The number of weights, and the most syllables in a context."""
-        syllables = F.size(F.split("context", " "))
-        size, longest = self.weights.agg(F.count("*"), F.max(syllables)).first()
-        return size, longest or 1
-
-    def _best_gaps(self, scores: Column) -> Column:
-        """Return the sign before each syllable on the best path, by the Viterbi recursion."""
-
-        def path(weight: Column, gaps: Column) -> Column:
-            return F.struct(weight.cast("double").alias("weight"), gaps.alias("gaps"))
-
-        def extended(paths: Column, tag: str, score: Column, gap: str) -> Column:
-            begun, inside = (paths[t]["weight"] + self.transitions.get(t + tag, 0) for t in TAGS)
-            gaps = F.when(inside > begun, paths["I"]["gaps"]).otherwise(paths["B"]["gaps"])
-            return path(F.greatest(begun, inside) + score, F.concat(gaps, F.lit(gap))).alias(tag)
-
-        def step(paths: Column, score: Column) -> Column:
-            return F.struct(extended(paths, "B", F.lit(0), " "), extended(paths, "I", score, "_"))
-
-        def better(paths: Column) -> Column:
-            ends_inside = paths["I"]["weight"] > paths["B"]["weight"]
-            return F.when(ends_inside, paths["I"]["gaps"]).otherwise(paths["B"]["gaps"])
-
-        first = (path(F.lit(w), F.lit(" ")).alias(tag) for tag, w in zip(TAGS, (0, -math.inf)))
-        return F.aggregate(F.slice(scores, 2, F.size(scores)), F.struct(*first), step, better)
+        return rows.join(scores, "_row").drop("_row")
 
 
 def fit_tagger(segmented: DataFrame, column: str) -> TableTagger:

@@ -13,6 +13,7 @@ from tonewheel.operators.preprocessing import (
     Preprocessor,
     StopwordRemover,
 )
+from tonewheel.operators.tagging import TableTagger
 from tonewheel.operators.tfidf import TfidfSettings
 from tonewheel.runtime import concurrently, new_folder
 from tonewheel.sources.release import import_release
@@ -44,6 +45,12 @@ def preprocessor(spark: SparkSession, data_dir: str) -> Preprocessor:
     return Preprocessor(*concurrently(spark, loads))
 
 
+def tagger(spark: SparkSession, data_dir: str) -> TableTagger:
+    """Open the published word tagger."""
+    names = ("tagger_features", "tagger_transitions")
+    return TableTagger.from_tables(*(read_table(spark, data_dir, name) for name in names))
+
+
 def release(
     spark: SparkSession, data_dir: str, names: Sequence[str] | None = None
 ) -> dict[str, Classifier]:

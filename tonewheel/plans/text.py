@@ -63,8 +63,7 @@ def segment_words_learned(
 ) -> DataFrame:
     """Segment the cleaned comments with your tagger, or else with the one published as tables."""
     if load_tagger is None:
-        tables = (read_table(spark, data_dir, n) for n in ("tagger_features", "tagger_transitions"))
-        segmenter = tagging.TableTagger.from_tables(*tables)
+        segmenter = inputs.tagger(spark, data_dir)
     else:
         segmenter = tagging.TaggerSegmenter(load_tagger)
     segmented = segmenter.transform(text_clean(spark, data_dir), "text")
