@@ -12,9 +12,18 @@ from tonewheel.functions.characters import trim
 # A quote is special only at the start of a field. Lines that are empty match no record.
 FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
 RECORD = rf"(?:\A\ufeff)?+(?![\r\n]|\z)({FIELD}(?:,{FIELD})*+)"
+QUOTED_TAIL = r'(?:[^"]++|"")*+"'
+CLOSED_FIELD = rf'(?:"{QUOTED_TAIL}|(?!"))[^,]*+'
 ALL_THE_REST = 2**30
 
 
+def leaves_quote_open(line: Column, begins_quoted: bool) -> Column:
+    """Tell whether a quoted field goes on after a line that begins a record, or inside a field."""
+    first = f"{QUOTED_TAIL}[^,]*+" if begins_quoted else CLOSED_FIELD
+    closes = line.rlike(rf"\A{first}(?:,{CLOSED_FIELD})*+\z")
+    return F.when(line.contains('"'), ~closes).otherwise(begins_quoted)
+
+
 def header_record(csv_text: Column) -> Column:
     """Return the first record as written, or the empty string if the file has none."""
     return F.regexp_extract(csv_text, RECORD, 1)
@@ -41,6 +50,16 @@ def fields(record: Column) -> Column:
     return F.transform(_written_fields(record), unquote)
 
 
+def record_of(values: Column) -> Column:
+    """Write strings as a record, quoting only where needed. Null becomes an empty field."""
+
+    def written(value: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(value.rlike(r'[",\r\n]'), quoted).otherwise(value)
+
+    return F.array_join(F.transform(values, written), ",", "")
+
+
 def column_name(header_field: Column) -> Column:
     """Trim and lowercase a header field, and turn each of its spaces into an underscore."""
     return F.replace(F.lower(trim(F.coalesce(header_field, F.lit("")))), F.lit(" "), F.lit("_"))

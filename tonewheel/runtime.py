@@ -4,8 +4,9 @@ import atexit
 import re
 import shutil
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -13,8 +14,11 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CANCEL_INTERVAL = 0.01
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,12 +44,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Return the Hadoop file system that Spark uses for ``path``, and the full path on it."""
+    named = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = named.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files, files.makeQualified(named)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Make a folder inside the shared one for working tables, and remove it afterwards."""
     folder = new_folder(spark, purpose)
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files, path = hadoop_path(spark, folder)
     files.mkdirs(path)
     try:
         yield folder
@@ -107,6 +117,13 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> pa.Table:
     return rows
 
 
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """Hand a few rows to the JVM, so that reading them needs no Python task."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 def concurrently(
     spark: SparkSession, calls: Iterable[Callable[[], Any]], at_once: int = 6
 ) -> list[Any]:
@@ -114,3 +131,33 @@ def concurrently(
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
         return [future.result() for future in futures]
+
+
+@contextmanager
+def cancelled_after(spark: SparkSession, seconds: float) -> Iterator[None]:
+    """Cancel the block's Spark jobs once ``seconds`` have passed, and raise ``TimeoutError``.
+
+    That includes the jobs of :func:`concurrently`, and no others of the session.
+    """
+    context, tag, left = spark.sparkContext, f"deadline-{uuid.uuid4().hex}", threading.Event()
+
+    def watch() -> None:
+        pause = seconds
+        # A fit is a series of short jobs, and only a running one can be cancelled.
+        while not left.wait(pause):
+            context.cancelJobsWithTag(tag)
+            pause = CANCEL_INTERVAL
+
+    watcher = threading.Thread(target=watch, daemon=True)
+    context.addJobTag(tag)
+    watcher.start()
+    try:
+        yield
+    except Exception as error:
+        if tag in str(error):
+            raise TimeoutError(f"cancelled after {seconds:g} seconds") from error
+        raise
+    finally:
+        left.set()
+        watcher.join()
+        context.removeJobTag(tag)

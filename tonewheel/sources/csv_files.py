@@ -1,15 +1,23 @@
 """Reading and writing tables as CSV files without losing a value."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tonewheel.functions.expressions import named
+from tonewheel.functions import csv_text
+from tonewheel.functions.expressions import constant
 from tonewheel.operators.columns import normalized_name
-from tonewheel.runtime import collect_bounded
-from tonewheel.sources import deliveries
+from tonewheel.operators.lookups import look_up
+from tonewheel.runtime import collect_bounded, new_folder
+from tonewheel.sources.csv_records import scan_records
 from tonewheel.sources.tables import store
 
+HEADER_SET = "header_set"
+POSITIONS_PER_ROW = 64
 MAX_INFERRED_COLUMNS = 20_000
 # Quotes are doubled, backslashes are ordinary and no value is trimmed.
 DIALECT = {
@@ -27,51 +35,52 @@ def read_csv(
     path: str,
     schema: StructType | str | None = None,
     set_aside_in: str | None = None,
+    position: str | None = None,
+    scratch: str | None = None,
 ) -> DataFrame:
     """Read CSV files whose quoted fields may hold commas, quotes and line breaks, all verbatim.
 
-    Each file's columns are matched by name, whatever their order, case or padding. They are strings
-    unless a schema is given. Empty and missing fields are null, ``NA`` is text, and folders named
-    ``key=value`` add a column.
+    A file may have any size, and is shared among tasks. Each file's columns are matched by name,
+    whatever their order, case or padding. They are strings unless a schema is given. Empty and
+    missing fields are null, ``NA`` is text, and folders named ``key=value`` supply a column. One
+    more, named ``position``, may number each file's records from 1.
 
-    A record with too many fields, or a file with two columns of one name, is an error. Given a
-    folder to be ``set_aside_in``, they are instead stored there as ``rejected``, with the reason.
-    A file must fit in a task's memory; for larger ones there is :func:`read_large_csv`.
+    A record with too many fields or an unclosed quote, or a file with two columns of one name, is
+    an error. Given a folder to be ``set_aside_in``, they are instead stored there as ``rejected``,
+    with the reason. The result reads from working tables in ``scratch``, by default a new folder
+    inside the shared one.
     """
-    texts = spark.read.text(path, wholetext=True)
-    files = texts.select(
-        F.struct(F.col("_metadata.file_path"), *map(named, texts.columns[1:])).alias("file_id"),
-        F.lit(None).cast("string").alias("split"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("value").alias("csv_text"),
-    )
-    faults = deliveries.rejections(files, None).where("reason != 'empty'").drop("file_id", "split")
-    if set_aside_in:
-        store(faults, set_aside_in, "rejected")
-    elif fault := faults.drop("content").first():
-        raise ValueError(f"{fault.reason} in {fault.file_name}, record {fault.record_no or 0}")
-
-    if schema is None:
-        schema = _schema_of_headers(files)
+    scratch = scratch or new_folder(spark, "csv")
+    records = scan_records(spark, path, scratch)
+    header = csv_text.fields(F.col("record")).alias("header")
+    headers = store(records.headers.select("file_name", header), scratch, "headers")
+    schema = schema or _schema_of_headers(headers)
     fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
     names = [normalized_name(field.name) for field in fields]
-    records = deliveries.accepted_records(files, names, None)
-    values = map(named, records.columns[len(deliveries.ORIGIN_COLUMNS) :])
-    folders = (name for name in texts.columns[1:] if normalized_name(name) not in names)
-    return records.select(
-        *(value.cast(field.dataType).alias(field.name) for value, field in zip(values, fields)),
-        *(F.col("file_id")[name].alias(name) for name in folders),
-    )
+    if position and normalized_name(position) in names:
+        raise ValueError(f"the files already have a column {position!r}")
+
+    weight = 1 + len(names) // POSITIONS_PER_ROW
+    rows = look_up(records.rows, _layouts(headers, names), "file_name", weight)
+    if set_aside_in:
+        store(_faults(rows), set_aside_in, "rejected")
+    elif fault := _faults(rows).drop("content").first():
+        raise ValueError(f"{fault.reason} in {fault.file_name}, record {fault.record_no}")
 
+    folders = {normalized_name(name): f"folders[{n}]" for n, name in enumerate(records.folder_names)}
 
-def read_large_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Stream files of any size through Spark's own reader; a header unlike the schema is an error.
+    def value(number: int, field: StructField) -> Column:
+        place, fallback = f"positions[{number}]", folders.pop(names[number], "NULL")
+        found = F.expr(f"IF({place} < 0, {fallback}, get(`values`, {place}))")
+        return found.cast(field.dataType).alias(field.name)
 
-    So is a record of the wrong length, as long as all columns are used. In files whose records end
-    with CRLF, that reader turns a quoted CRLF into LF.
-    """
-    reader = spark.read.options(multiLine=True, enforceSchema=False, mode="FAILFAST", **DIALECT)
-    return reader.csv(path, schema=schema)
+    columns = [value(*numbered) for numbered in enumerate(fields)]
+    columns += [F.expr(source).alias(name) for name, source in folders.items()]
+    columns += [F.col("record_no").alias(position)] if position else []
+    parsed = F.array(csv_text.fields(F.col("record")))
+    fitting = F.filter(parsed, lambda values: F.size(values) <= F.col("width"))
+    body = rows.where("record_no > 0 AND is_closed AND NOT clashes")
+    return body.withColumn("values", F.explode(fitting)).select(columns)
 
 
 def store_csv(df: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
@@ -87,9 +96,65 @@ def store_csv(df: DataFrame, folder: str, name: str, *partition_by: str) -> Data
     return reader.csv(path, schema=df.schema).to(df.schema.toNullable())
 
 
-def _schema_of_headers(files: DataFrame) -> StructType:
+def store_by_header(df: DataFrame, folder: str, name: str, *partition_by: str) -> None:
+    """Write rows that bring their own arrays of ``names`` and ``values`` as CSV, without a shuffle.
+
+    Each different header gets a folder ``header_set=<digest>`` inside the partitions, so no row is
+    widened by another's columns. :func:`read_csv` reads any of the folders back.
+    """
+    keys = [*partition_by, HEADER_SET]
+    header, line = (csv_text.record_of(F.col(own)) for own in ("names", "values"))
+    lines = df.select(*partition_by, header.alias("header"), line.alias("line"))
+    digest = F.substring(F.sha2("header", 256), 1, 24)
+    lines = lines.withColumn(HEADER_SET, F.concat(F.lit("h"), digest))
+    schema = lines.select(*keys, "line", F.lit(True).alias("is_record")).schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def marked(rows: pa.Table, is_record: bool) -> list[pa.RecordBatch]:
+        columns = [*rows.columns, pa.repeat(is_record, len(rows))]
+        return pa.table(columns, schema=arrow_schema).to_batches()
+
+    def with_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add one header for each file that this task will write."""
+        started = set()
+        for rows in map(pa.table, batches):
+            groups = rows.group_by([*keys, "header"], use_threads=False).aggregate([])
+            files = list(zip(*(groups[key].to_pylist() for key in keys)))
+            yield from marked(groups.filter([file not in started for file in files]), False)
+            yield from marked(rows.select([*keys, "line"]), True)
+            started.update(files)
+
+    ordered = lines.mapInArrow(with_headers, schema).sortWithinPartitions(*keys, "is_record")
+    writer = ordered.drop("is_record").write.mode("overwrite").partitionBy(*keys)
+    writer.options(partitionOverwriteMode="static", maxRecordsPerFile=0).text(f"{folder}/{name}")
+
+
+def _schema_of_headers(headers: DataFrame) -> StructType:
     """Return a string field for every column of any file, in the order of their first places."""
-    columns = deliveries.scan_headers(files).groupBy("column_name")
-    firsts = columns.agg(F.min("field_no").alias("place"), F.max("raw_name").alias("name"))
-    found = collect_bounded(firsts.orderBy("place", "name"), MAX_INFERRED_COLUMNS, "columns")
+    columns = headers.select(F.posexplode("header")).groupBy(csv_text.column_name(F.col("col")))
+    name = F.max(F.coalesce("col", F.lit(""))).alias("name")
+    firsts = columns.agg(F.min("pos").alias("place"), name).orderBy("place", "name").select("name")
+    found = collect_bounded(firsts, MAX_INFERRED_COLUMNS, "columns; give a schema of those you need")
     return StructType([StructField(name, StringType()) for name in found["name"].to_pylist()])
+
+
+def _layouts(headers: DataFrame, names: list[str]) -> DataFrame:
+    """Give each file's ``width``, the ``positions`` of the names, and whether its own clash."""
+    wanted = constant(names, "array<string>")
+    positions = F.transform(wanted, lambda name: (F.array_position("own", name) - 1).cast("int"))
+    return headers.withColumn("own", F.transform("header", csv_text.column_name)).select(
+        "file_name",
+        F.size("own").alias("width"),
+        positions.alias("positions"),
+        (F.size(F.array_distinct("own")) < F.size("own")).alias("clashes"),
+    )
+
+
+def _faults(rows: DataFrame) -> DataFrame:
+    reason = (
+        F.when(~F.col("is_closed"), "unclosed_quote")
+        .when(F.col("clashes"), "header_clash")
+        .when(csv_text.field_count(F.col("record")) > F.col("width"), "too_many_fields")
+    )
+    judged = rows.select("file_name", "record_no", reason, "record")
+    return judged.toDF("file_name", "record_no", "reason", "content").where("reason IS NOT NULL")

@@ -1,7 +1,7 @@
 """Parquet tables and small JSON documents on any file system that Spark can reach."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from typing import Any
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tonewheel.runtime import concurrently, spread
+from tonewheel.runtime import concurrently, hadoop_path, local_table, spread
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,6 +64,34 @@ def store_rows(spark: SparkSession, rows: pa.Table, folder: str, name: str) -> D
     return store(spark.createDataFrame(rows).coalesce(1), folder, name)
 
 
+def store_records(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str, folder: str, name: str
+) -> DataFrame:
+    """Store a few tuples as a single file."""
+    return store(local_table(spark, rows, schema).coalesce(1), folder, name)
+
+
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small folder, such as a saved model, to a path that does not exist yet."""
+    files, path = hadoop_path(spark, target)
+    if files.exists(path):
+        raise FileExistsError(target)
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    copy(*hadoop_path(spark, source), files, path, False, files.getConf())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether there is a file or folder at ``path``."""
+    files, qualified = hadoop_path(spark, path)
+    return files.exists(qualified)
+
+
+def has_document(spark: SparkSession, folder: str, name: str) -> bool:
+    """Tell whether a :func:`write_document` of this name has completed."""
+    path = f"{folder}/{name}"
+    return exists(spark, path) and bool(spark.read.text(path).inputFiles())
+
+
 def write_document(spark: SparkSession, content: Mapping[str, Any], folder: str, name: str) -> None:
     """Write settings or metadata as one line of JSON."""
     line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(content)))
