@@ -2,18 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonewheel.functions.expressions import named
 from tonewheel.operators import labels
 from tonewheel.operators.preprocessing import Preprocessor
 from tonewheel.runtime import concurrently, spread
 from tonewheel.sources import deliveries
-from tonewheel.sources.csv_files import store_csv
+from tonewheel.sources.csv_files import HEADER_SET, read_csv, store_by_header
 from tonewheel.sources.model_store import save_classes
 from tonewheel.sources.tables import store
 
-OWN_COLUMNS = 100
+RESERVED_NAMES = ("", *deliveries.ORIGIN_COLUMNS, HEADER_SET)
 
 
 def preprocess_table(
@@ -32,28 +33,50 @@ def stack_deliveries(
 
 
 def preprocess_deliveries(
-    files: DataFrame, preprocessor: Preprocessor, output: str, column: str = "comment"
+    files: DataFrame,
+    preprocessor: Preprocessor,
+    output: str,
+    column: str = "comment",
+    scratch: str | None = None,
 ) -> DataFrame:
     """Turn delivered CSV files into ``processed`` CSV splits, ``classes`` and ``rejected``.
 
-    Every delivered column passes through: the ``OWN_COLUMNS`` commonest as columns, and any rarer
-    ones as a JSON object in ``other_columns``, so that one wide file does not widen every row.
-    Returns the written records with their labels encoded by the classes of the training split.
+    Every delivered column passes through under its normalised header, however many there are. A
+    split has a folder for each set of columns, so a wide file widens no other. A column with one of
+    the :data:`RESERVED_NAMES` gets the prefix ``delivered_``.
+
+    Returns the origin, text and label of the records as they read back, through ``scratch``, with
+    the labels encoded by the classes of the training split.
     """
-    spark, names = files.sparkSession, deliveries.delivered_columns(files, OWN_COLUMNS + 1, column)
-    columns = list(dict.fromkeys([column, "label", *sorted(names[:OWN_COLUMNS])]))
-    records = spread(deliveries.accepted_records(files, columns, column, len(names) > OWN_COLUMNS))
-    if deliveries.OTHER_COLUMNS in records.columns:
-        records = records.withColumn(deliveries.OTHER_COLUMNS, F.to_json(deliveries.OTHER_COLUMNS))
+    spark, known = files.sparkSession, list(dict.fromkeys([column, "label"]))
+    records = spread(deliveries.accepted_records(files, known, column, keep_others=True))
+    leading, others = ["file_id", "record_no", *known], F.col(deliveries.OTHER_COLUMNS)
+    values = F.array(*(named(name).cast("string") for name in leading))
+    rows = preprocessor.transform(records, column).select(
+        "split",
+        F.concat(F.lit(leading), F.transform(F.map_keys(others), _unreserved)).alias("names"),
+        F.concat(values, F.map_values(others)).alias("values"),
+    )
+
+    def write_and_read() -> DataFrame:
+        store_by_header(rows, output, "processed", "split")
+        schema = records.drop(deliveries.OTHER_COLUMNS).schema
+        return read_csv(spark, f"{output}/processed", schema, scratch=scratch)
 
     def fit_classes() -> DataFrame:
         train = deliveries.accepted_records(files.where("split = 'train'"), ["label"], column)
         return save_classes(spark, labels.fit_classes(train), output)
 
     steps = [
-        lambda: store_csv(preprocessor.transform(records, column), output, "processed", "split"),
+        write_and_read,
         fit_classes,
         lambda: store(deliveries.rejections(files, column), output, "rejected"),
     ]
     processed, classes, _ = concurrently(spark, steps)
     return labels.encode(processed, classes)
+
+
+def _unreserved(name: Column) -> Column:
+    """Prefix reserved names, and also those that they would then collide with."""
+    taken = name.rlike(rf"\A(?:delivered_)*(?:{'|'.join(RESERVED_NAMES)})\z")
+    return F.when(taken, F.concat(F.lit("delivered_"), name)).otherwise(name)

@@ -78,16 +78,6 @@ def validate(files: DataFrame, text_column: str = "comment") -> DataFrame:
     )
 
 
-def delivered_columns(files: DataFrame, count: int, text_column: str = "comment") -> list[str]:
-    """Return the ``count`` names that the most usable files hold beside their text."""
-    others = F.array_remove("names", F.col("text_source"))
-    names = _with_status(files, text_column).select(
-        F.explode(F.when(F.col("status") == "ok", others)).alias("name")
-    )
-    commonest = names.groupBy("name").count().orderBy(F.desc("count"), "name")
-    return [row.name for row in commonest.take(count)]
-
-
 def accepted_records(
     files: DataFrame,
     columns: Sequence[str],
@@ -97,9 +87,9 @@ def accepted_records(
     """Stack the records of usable files by column name, leaving out those with too many fields.
 
     Columns that a file or a short record lacks are null. A file without ``text_column`` gives its
-    ``text`` instead. With ``keep_others``, the map ``other_columns`` holds the values of all
-    further columns. A delivered column without a name, or named like that map or one of
-    :data:`ORIGIN_COLUMNS`, gets the prefix ``delivered_``.
+    ``text`` instead. With ``keep_others``, the map ``other_columns`` holds all further
+    columns of the record's file, in order of name. A wanted column without a name, or named like
+    that map or one of :data:`ORIGIN_COLUMNS`, gets the prefix ``delivered_``.
     """
 
     def position(name: Column) -> Column:
@@ -122,13 +112,12 @@ def accepted_records(
     )
     numbered = F.transform("names", lambda name, position: F.struct(name, position))
     others = F.map_filter(
-        F.map_from_entries(F.when(F.col("status") == "ok", numbered)),
+        F.map_from_entries(F.when(F.col("status") == "ok", F.sort_array(numbered))),
         lambda _, position: ~F.array_contains("positions", position),
     )
     located = located.withColumn("others", others)
     records = _records(located, "file_id", "split", "positions", "width", "others")
-    values = F.transform_values("others", lambda _, position: F.get("values", position))
-    rest = F.map_filter(values, lambda _, value: value.isNotNull()).alias(OTHER_COLUMNS)
+    rest = F.transform_values("others", lambda _, position: F.get("values", position))
     parsed = F.array(csv_text.fields(F.col("record")))
     fitting = F.filter(parsed, lambda values: F.size(values) <= F.col("width"))
     return records.withColumn("values", F.explode(fitting)).select(
@@ -137,7 +126,7 @@ def accepted_records(
             F.get("values", F.col("positions")[number]).alias(output_name(name))
             for number, name in enumerate(columns)
         ),
-        *([rest] if keep_others else []),
+        *([rest.alias(OTHER_COLUMNS)] if keep_others else []),
     )
 
 

@@ -31,6 +31,8 @@ def preprocess_arrivals(
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         records = deliveries.accepted_records(batch, ["comment", *columns], keep_others=True)
+        filled = F.map_filter(deliveries.OTHER_COLUMNS, lambda _, value: value.isNotNull())
+        records = records.withColumn(deliveries.OTHER_COLUMNS, filled)
         processed = preprocessor.transform(spread(records), "comment").replace("", None, "comment")
 
         def write(df: DataFrame, name: str) -> None:
