@@ -56,12 +56,9 @@ def test_frequency_limits_and_the_cap(spark, limits, terms):
     assert vectorizer.vocabulary["term"].to_pylist() == terms
 
 
-def test_an_empty_or_oversized_vocabulary_fails(spark, monkeypatch):
+def test_an_empty_vocabulary_fails(spark):
     with pytest.raises(ValueError, match="vocabulary is empty"):
         tfidf.fit_vectorizer(texts(spark, ["abc", None, ""]), "text")
-    monkeypatch.setattr(tfidf, "MAX_TERMS", 1)
-    with pytest.raises(ValueError, match="more than 1 terms"):
-        tfidf.fit_vectorizer(texts(spark, CORPUS), "text")
 
 
 @pytest.mark.parametrize(

@@ -23,17 +23,19 @@ def evaluate(
     output: str,
     preprocessor: Preprocessor | None = None,
     with_curves: bool = False,
+    is_processed: bool = False,
 ) -> dict[str, DataFrame]:
     """Score a table with a ``label`` and a ``comment`` or ``text``, and store the reports.
 
-    Raw text needs a ``preprocessor``; without one it is taken as already processed. Rows with a
-    null or unseen label are counted in ``set_aside``. A model with probabilities can also give
-    its ROC and precision-recall ``curves``.
+    A bundle prepares the text itself, unless it ``is_processed``. Any other classifier needs a
+    ``preprocessor`` for raw text, and without one takes it as processed. Rows with a null or unseen
+    label are counted in ``set_aside``. A model with probabilities can also give its ROC and
+    precision-recall ``curves``.
     """
     rows = text_and_label(comments)
     known = labels.labelled(rows, classifier.classes)
-    if preprocessor:
-        known = classifier.own_steps(preprocessor).transform(known, "text")
+    if not is_processed and (steps := classifier.preprocessor or preprocessor):
+        known = steps.transform(known, "text")
     tallies = {"set_aside": labels.set_aside(rows, classifier.classes)}
     if with_curves:
         predicted = materialize(classifier.predict_probabilities(known, "text").drop("text"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tonewheel.functions.scores import SENTIMENTS
 from tonewheel.operators import labels, oversampling, tfidf
 from tonewheel.operators.neighbours import Points
-from tonewheel.operators.tfidf import TfidfSettings, Vectorizer
+from tonewheel.operators.tfidf import AnyVectorizer, TfidfSettings
 from tonewheel.runtime import concurrently
 from tonewheel.sources.model_store import save_classes, save_vectorizer
 from tonewheel.sources.tables import store
@@ -49,16 +49,16 @@ def vectorize(
 
 
 def export_dense(
-    corpus: DataFrame, vectorizer: Vectorizer, output: str, column: str = "comment"
+    corpus: DataFrame, vectorizer: AnyVectorizer, output: str, column: str = "comment"
 ) -> DataFrame:
     """Store ``dense``: the rows with single-precision ``features`` arrays in place of the text."""
-    dense = vector_to_array(vectorizer.features(F.col(column)), "float32")
+    sparse = vectorizer.with_vectors(corpus, column, "features")
     # Readers unpack thousands of rows at once unless the row group ends first.
     options = {
         "parquet.block.row.count.limit": max(1, DENSE_VALUES_PER_GROUP // vectorizer.width),
         "parquet.enable.dictionary": False,
     }
-    exported = corpus.withColumn("features", dense).drop(column)
+    exported = sparse.withColumn("features", vector_to_array("features", "float32")).drop(column)
     return store(exported, output, "dense", options=options)
 
 

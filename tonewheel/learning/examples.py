@@ -75,13 +75,14 @@ class Examples:
         """
         row_count = rows.count()
         busy = min(core_count(rows.sparkSession), math.ceil(row_count / MIN_PARTITION_ROWS))
+        needed = rows.select(
+            F.col(column).alias("features"),
+            F.col("label_index").alias("label"),
+            F.lit(fold).alias("fold"),
+            draw(SHUFFLE_SEED, id_column).alias("draw"),
+        )
         table = (
-            rows.select(
-                features.prepare(F.col(column)).alias("features"),
-                F.col("label_index").alias("label"),
-                F.lit(fold).alias("fold"),
-                draw(SHUFFLE_SEED, id_column).alias("draw"),
-            )
+            features.with_prepared(needed, "features", "features")
             .repartition(max(2, busy, math.ceil(row_count / MAX_PARTITION_ROWS)), "draw")
             .sortWithinPartitions("draw")
             .withColumn("features", features.vectors(F.col("features")))

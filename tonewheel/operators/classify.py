@@ -19,8 +19,8 @@ from tonewheel.functions.scores import SENTIMENTS, class_name
 from tonewheel.learning.models import Model, class_pairs
 from tonewheel.learning.parameters import Parameters
 from tonewheel.operators.preprocessing import Preprocessor
-from tonewheel.operators.tagging import TableTagger
-from tonewheel.operators.tfidf import JoinedProjection, Vectorizer
+from tonewheel.operators.tfidf import JoinedProjection
+from tonewheel.operators.vectors import Features
 
 PREVIEW_LENGTH = 100
 OUTCOME = pa.struct({"index": pa.int32(), "scores": pa.list_(pa.float64())})
@@ -31,16 +31,16 @@ REQUEST_RESULT_COLUMNS = ("request_id", "model_key", "status", "predicted_label"
 class Classifier:
     """A model with all it needs to label processed text, and a record of how it was made.
 
-    ``segmenter`` is the tagger that segmented its training text, if one did.
+    With the ``preprocessor`` of its training text it is a bundle, which can label raw text alone.
     """
 
-    vectorizer: Vectorizer | JoinedProjection
+    vectorizer: Features | JoinedProjection
     model: Model | None = None
     classes: tuple[str, ...] = SENTIMENTS
     parameters: Parameters | None = None
     score: float | None = None
     config: Mapping[str, Any] = field(default_factory=dict)
-    segmenter: TableTagger | None = None
+    preprocessor: Preprocessor | None = None
 
     def __post_init__(self):
         if self.model and not self.model.fits(self.vectorizer.width, len(self.classes)):
@@ -52,9 +52,16 @@ class Classifier:
             raise ValueError("the classifier is not fitted")
         return self.model
 
-    def own_steps(self, preprocessor: Preprocessor) -> Preprocessor:
-        """Return the preprocessor with this model's tagger, if it has one, as the segmenter."""
-        return replace(preprocessor, segmenter=self.segmenter or preprocessor.segmenter)
+    def own_steps(self, fallback: Preprocessor | None = None) -> Preprocessor:
+        """Return the bundle's preprocessor. The ``fallback`` serves only a model that has none."""
+        if not (steps := self.preprocessor or fallback):
+            raise ValueError("raw text needs word lists, and this model was saved without any")
+        return steps
+
+    def predict_raw(self, df: DataFrame, column: str) -> DataFrame:
+        """Add the ``processed_text`` that a bundle makes of raw text, and :meth:`predict` it."""
+        copied = df.withColumn("processed_text", F.col(column))
+        return self.predict(self.own_steps().transform(copied, "processed_text"), "processed_text")
 
     def predict(self, df: DataFrame, column: str) -> DataFrame:
         """Add ``predicted_label`` and the model's scores. Null text is scored as a zero vector.
@@ -110,12 +117,13 @@ def predict_with_each(
 
 
 def score_requests(
-    requests: DataFrame, preprocessor: Preprocessor, classifiers: Mapping[str, Classifier]
+    requests: DataFrame, preprocessor: Preprocessor | None, classifiers: Mapping[str, Classifier]
 ) -> DataFrame:
     """Label each raw ``request_text`` with the classifier of its ``model_name``, in any case.
 
     Adds ``model_key``, ``status``, ``predicted_label`` and a ``preview`` of the text. A bad request
-    gets the status ``no_model``, ``blank_text`` or ``model_not_found`` and no label.
+    gets the status ``no_model``, ``blank_text`` or ``model_not_found`` and no label. Bundles
+    prepare the text themselves, and ``preprocessor`` does so for any other classifiers.
     """
     by_key = {name.lower(): classifier for name, classifier in classifiers.items()}
     key, text = F.col("model_key"), F.col("request_text")
@@ -131,7 +139,7 @@ def score_requests(
     keyed = requests.withColumn("model_key", F.lower("model_name"))
     checked = keyed.withColumns({"status": status, "preview": preview})
     prepared, labels = checked, []
-    for alike in _sharing("segmenter", by_key).values():
+    for alike in _sharing("preprocessor", by_key).values():
         steps = next(iter(alike.values())).own_steps(preprocessor)
         raw = F.when(accepted & key.isin(list(alike)), text)
         prepared = steps.transform(prepared.withColumn("_text", raw), "_text")

@@ -15,7 +15,7 @@ from tonewheel.functions.characters import NOTHING, one_of, one_of_array
 from tonewheel.functions.slang import SlangRule, expand_slang
 from tonewheel.functions.tokens import drop_tokens, join_runs, token_runs, tokens
 from tonewheel.operators.columns import require_columns
-from tonewheel.runtime import collect_within, concurrently, materialize
+from tonewheel.runtime import collect_within, concurrently, local_table, materialize
 from tonewheel.sources import word_lists
 
 MAX_INLINE_ENTRIES = 50_000
@@ -29,8 +29,15 @@ class WordList:
 
     def __init__(self, entries: DataFrame, inline_limit: int = MAX_INLINE_ENTRIES):
         self._table = entries.toDF("_entry")
-        rows = collect_within(self._table, inline_limit)
-        self._pattern = None if rows is None else one_of(rows["_entry"].to_pylist())
+        self._held = collect_within(self._table, inline_limit)
+        self.is_inline = self._held is not None
+        self._pattern = one_of(self._held["_entry"].to_pylist()) if self.is_inline else None
+
+    def lines(self) -> DataFrame:
+        """Return the entries as ``line_text``; those of an inline list as they were first read."""
+        spark = self._table.sparkSession
+        entries = spark.createDataFrame(self._held) if self.is_inline else self._table
+        return entries.toDF("line_text")
 
     def add_column(
         self, df: DataFrame, name: str, candidates: Column, build: Callable[[Column], Column]
@@ -40,7 +47,7 @@ class WordList:
         A list within the limit is one constant pattern. A longer one is joined to each row's
         array of ``candidates``, and the row gets a pattern of just the entries that it holds.
         """
-        if self._pattern is not None:
+        if self.is_inline:
             return df.withColumn(name, build(F.lit(self._pattern)))
         rows = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
         patterns = (
@@ -66,6 +73,16 @@ class Cleaner:
         self._first_page = self._rules.orderBy("line_no").take(page_size)
         if not self._first_page and lines.isEmpty():
             raise ValueError(f"the slang list {list_name!r} is missing")
+        self.is_projection = len(self._first_page) < page_size
+
+    def lines(self) -> DataFrame:
+        """Return the rules in use as a list named ``main``, under a line that explains them."""
+        spark, rules = self._rules.sparkSession, self._rules
+        if self.is_projection:
+            rules = local_table(spark, self._first_page, rules.schema)
+        heading = local_table(spark, [(None, "# key: expansion")], "line_no bigint, line_text string")
+        written = rules.select("line_no", F.concat_ws(": ", "slang_key", "expansion"))
+        return heading.union(written).withColumn("list_name", F.lit("main"))
 
     def expand_slang(self, df: DataFrame, column: str) -> DataFrame:
         """Apply the slang rules in order, a page of them at a time."""
@@ -93,6 +110,11 @@ class DictionarySegmenter:
 
     def __init__(self, compound_lines: DataFrame, inline_limit: int = MAX_INLINE_ENTRIES):
         self._compounds = WordList(word_lists.compounds(compound_lines), inline_limit)
+        self.is_projection = self._compounds.is_inline
+
+    def lines(self) -> DataFrame:
+        """Return the dictionary in use."""
+        return self._compounds.lines()
 
     def transform(self, df: DataFrame, column: str) -> DataFrame:
         """Segment single-spaced text, ignoring case while matching and keeping it in the result."""
@@ -107,6 +129,11 @@ class StopwordRemover:
 
     def __init__(self, stopword_lines: DataFrame, inline_limit: int = MAX_INLINE_ENTRIES):
         self._terms = WordList(word_lists.stopwords(stopword_lines).select("term"), inline_limit)
+        self.is_projection = self._terms.is_inline
+
+    def lines(self) -> DataFrame:
+        """Return the stopwords in use."""
+        return self._terms.lines()
 
     def annotate(self, df: DataFrame, column: str) -> DataFrame:
         """Remove stopwords, keeping the input where nothing would be left.
@@ -148,6 +175,12 @@ class Preprocessor:
         ]
         return cls(*concurrently(slang_lines.sparkSession, loads))
 
+    @property
+    def is_projection(self) -> bool:
+        """Whether every step works row by row, so that it can be part of a streaming plan."""
+        steps = (self.cleaner, self.segmenter, self.stopwords)
+        return all(getattr(step, "is_projection", False) for step in steps)
+
     def annotate(self, df: DataFrame, column: str) -> DataFrame:
         """Process ``column`` and add the columns of :meth:`StopwordRemover.annotate`."""
         segmented = self.segmenter.transform(self.cleaner.transform(df, column), column)

@@ -9,8 +9,10 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tonewheel.learning.sparse import SparseRows
 from tonewheel.operators.lookups import salted_join
@@ -65,20 +67,15 @@ class Vectorizer(Features):
         if not len(self.vocabulary):
             raise ValueError("the vocabulary is empty")
 
-    @classmethod
-    def from_terms(
-        cls, terms: DataFrame, settings: TfidfSettings, training_rows: int | None = None
-    ) -> "Vectorizer":
-        """Collect a table of terms, which must be neither empty nor too large."""
-        vocabulary = collect_bounded(terms, MAX_TERMS, "terms for one vectorizer")
-        return cls(vocabulary.sort_by("term"), settings, training_rows)
-
     @property
     def width(self) -> int:
         return len(self.vocabulary)
 
-    def prepare(self, column: Column) -> Column:
-        return self.settings.grams.pieces(column)
+    def numbered_terms(self, spark: SparkSession) -> DataFrame:
+        """Return the vocabulary with each term's ``term_index``."""
+        numbers = pa.array(np.arange(self.width, dtype=np.int32))
+        numbered = self.vocabulary.add_column(1, "term_index", numbers)
+        return spark.createDataFrame(numbered).coalesce(1)
 
     def matrices(self, prepared: pa.Array) -> Iterator[SparseRows]:
         terms = self.vocabulary["term"].combine_chunks().cast(pa.string())
@@ -90,12 +87,60 @@ class Vectorizer(Features):
             yield weighted.with_values(weighted.values / np.repeat(norms, counts.lengths))
 
     def with_prepared(self, df: DataFrame, column: str, name: str) -> DataFrame:
-        """Add the column ``name`` that :meth:`matrices` reads."""
-        return df.withColumn(name, self.prepare(F.col(column)))
+        return df.withColumn(name, self.settings.grams.pieces(F.col(column)))
 
     def features(self, text: Column) -> Column:
         """Turn text into sparse MLlib vectors. No known term gives a zero vector."""
-        return self.vectors(self.prepare(text))
+        return self.vectors(self.settings.grams.pieces(text))
+
+
+@dataclass(frozen=True, eq=False)
+class JoinedVectorizer(Features):
+    """A vocabulary too large to ship: a table of ``term``, ``term_index`` and ``idf``.
+
+    Each row's grams are joined to it and gathered into a sparse vector inside the JVM. The vectors
+    are those of a :class:`Vectorizer` with the same terms.
+    """
+
+    terms: DataFrame
+    width: int
+    settings: TfidfSettings = TfidfSettings()
+    training_rows: int | None = None
+    is_projection = False
+
+    def numbered_terms(self, spark: SparkSession) -> DataFrame:
+        """Return the vocabulary with each term's ``term_index``."""
+        return self.terms
+
+    def with_prepared(self, df: DataFrame, column: str, name: str) -> DataFrame:
+        rows = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
+        known = _joined_values(rows, column, "_row", self.terms, self.settings)
+        entries = F.sort_array(F.collect_list(F.struct("term_index", "value"))).alias("_entries")
+        indices, values = (F.coalesce(f"_entries.{n}", F.array()) for n in ("term_index", "value"))
+        norm = F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value))
+        scaled = F.zip_with(values, F.array_repeat(norm, F.size(values)), lambda v, n: v / n)
+        parts = (F.lit(0).cast("tinyint"), F.lit(self.width), indices, scaled)
+        vector = F.struct(*(part.alias(n) for part, n in zip(parts, VectorUDT.sqlType().names)))
+        gathered = rows.join(known.groupBy("_row").agg(entries), "_row", "left")
+        return gathered.withColumn(name, vector).drop("_row", "_entries")
+
+    def vectors(self, prepared: Column) -> Column:
+        # Parsing is the only built-in way from a struct to an MLlib vector.
+        written = F.to_json(F.struct(prepared.alias("vector")))
+        return F.from_json(written, StructType().add("vector", VectorUDT()))["vector"]
+
+    def nonzeros(self, prepared: Column) -> Column:
+        return F.size(prepared["indices"]).cast("bigint")
+
+    def matrices(self, prepared: pa.Array) -> Iterator[SparseRows]:
+        yield SparseRows.from_vectors(prepared)
+
+    def __getstate__(self) -> dict:
+        """Leave the table behind: a task only ever sees vectors that are already joined."""
+        return vars(self) | {"terms": None}
+
+
+AnyVectorizer = Vectorizer | JoinedVectorizer
 
 
 @dataclass(frozen=True, eq=False)
@@ -108,6 +153,7 @@ class JoinedProjection:
     terms: DataFrame
     width: int
     settings: TfidfSettings = TfidfSettings()
+    is_projection = False
 
     def with_prepared(self, df: DataFrame, column: str, name: str) -> DataFrame:
         """Add the column ``name`` that :meth:`matrices` reads."""
@@ -124,18 +170,30 @@ class JoinedProjection:
         yield prepared.flatten().to_numpy().reshape(len(prepared), -1)
 
 
+def open_vectorizer(
+    terms: DataFrame, settings: TfidfSettings, training_rows: int | None = None
+) -> AnyVectorizer:
+    """Collect a table of ``term`` and ``idf`` if it proves small enough, and else number it."""
+    if (few := collect_within(terms, MAX_TERMS)) is not None:
+        return Vectorizer(few.sort_by("term"), settings, training_rows)
+    term_index = F.col("position").cast("int").alias("term_index")
+    numbered = number_rows(terms, ["term"]).select("term", term_index, *terms.drop("term").columns)
+    numbered = materialize(numbered)
+    return JoinedVectorizer(numbered, numbered.count(), settings, training_rows)
+
+
 def fit_vectorizer(
     train: DataFrame, column: str, settings: TfidfSettings = TfidfSettings()
-) -> Vectorizer:
+) -> AnyVectorizer:
     """Fit on exact counts of all grams. Every row counts, with null text as empty."""
     row_count = train.count()
     terms = _choose_terms(_frequencies(train, column, settings.grams), settings, row_count)
-    return Vectorizer.from_terms(terms, settings, row_count)
+    return open_vectorizer(terms, settings, row_count)
 
 
 def fit_approx_vectorizer(
     train: DataFrame, column: str, settings: TfidfSettings = TfidfSettings()
-) -> Vectorizer:
+) -> AnyVectorizer:
     """Fit without shuffling the long tail of rare grams, at the price of a second scan.
 
     Each task keeps a Misra-Gries summary of bounded size. The leaders of the merged summaries are
@@ -152,7 +210,7 @@ def fit_approx_vectorizer(
     leaders = top_rows(summary, wanted, widespread.desc(), F.desc("total_count"), "term")
     candidates = leaders.select("term").toArrow()["term"].combine_chunks().cast(pa.string())
     exact = _frequencies(train, column, settings.grams, only=candidates)
-    return Vectorizer.from_terms(_choose_terms(exact, settings, row_count), settings, row_count)
+    return open_vectorizer(_choose_terms(exact, settings, row_count), settings, row_count)
 
 
 def fit_vocabulary_table(train: DataFrame, column: str, settings: TfidfSettings) -> DataFrame:
@@ -161,9 +219,10 @@ def fit_vocabulary_table(train: DataFrame, column: str, settings: TfidfSettings)
     return materialize(_choose_terms(frequencies, settings, train.count()))
 
 
-def weights(df: DataFrame, column: str, id_column: str, vectorizer: Vectorizer) -> DataFrame:
+def weights(df: DataFrame, column: str, id_column: str, vectorizer: AnyVectorizer) -> DataFrame:
     """List each row's non-zero weights. A zero vector is one row with ``term_index`` -1."""
-    vectors = df.select(id_column, F.unwrap_udt(vectorizer.features(F.col(column))).alias("vector"))
+    vectors = vectorizer.with_vectors(df.select(id_column, column), column, "vector")
+    vectors = vectors.withColumn("vector", F.unwrap_udt("vector"))
     entries = F.arrays_zip("vector.indices", "vector.values")
     listed = vectors.select(id_column, F.inline_outer(entries).alias("term_index", "weight"))
     return listed.fillna({"term_index": -1, "weight": 0.0})
@@ -183,9 +242,10 @@ def weights_from_table(
     return listed.fillna({"term_index": -1, "weight": 0.0})
 
 
-def matrix_stats(df: DataFrame, column: str, vectorizer: Vectorizer) -> DataFrame:
+def matrix_stats(df: DataFrame, column: str, vectorizer: AnyVectorizer) -> DataFrame:
     """Give the shape, non-zeros, zero rows and density of each split's feature matrix."""
-    rows = df.select("split", vectorizer.nonzeros(vectorizer.prepare(F.col(column))).alias("known"))
+    prepared = vectorizer.with_prepared(df.select("split", column), column, "known")
+    rows = prepared.select("split", vectorizer.nonzeros(F.col("known")).alias("known"))
     return rows.groupBy("split").agg(
         F.count("*").alias("row_count"),
         F.lit(vectorizer.width).cast("bigint").alias("term_count"),

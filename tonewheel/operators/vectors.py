@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewheel.learning.sparse import SparseRows
@@ -17,10 +17,11 @@ class Features(ABC):
     """Makes ``width`` features of a column in two steps: one in the JVM and one inside a task."""
 
     width: int
+    is_projection = True
 
     @abstractmethod
-    def prepare(self, column: Column) -> Column:
-        """Return the column that :meth:`matrices` reads."""
+    def with_prepared(self, df: DataFrame, column: str, name: str) -> DataFrame:
+        """Add the column ``name`` that :meth:`matrices` reads."""
 
     @abstractmethod
     def matrices(self, prepared: pa.Array) -> Iterator[SparseRows]:
@@ -39,6 +40,10 @@ class Features(ABC):
 
         return vectorize(prepared)
 
+    def with_vectors(self, df: DataFrame, column: str, name: str) -> DataFrame:
+        """Add the sparse MLlib vectors of ``column`` as ``name``."""
+        return self.with_prepared(df, column, name).withColumn(name, self.vectors(F.col(name)))
+
     def nonzeros(self, prepared: Column) -> Column:
         """Count each row's non-zero features."""
 
@@ -59,8 +64,8 @@ class StoredVectors(Features):
 
     width: int
 
-    def prepare(self, column: Column) -> Column:
-        return F.unwrap_udt(column)
+    def with_prepared(self, df: DataFrame, column: str, name: str) -> DataFrame:
+        return df.withColumn(name, F.unwrap_udt(column))
 
     def matrices(self, prepared: pa.Array) -> Iterator[SparseRows]:
         yield SparseRows.from_vectors(prepared)

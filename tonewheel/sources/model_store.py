@@ -1,13 +1,15 @@
 """Saving and loading label classes, vectorizers and classifiers as Parquet tables and JSON.
 
 A model folder holds ``terms`` and ``vectorizer`` (the features), and ``weights`` and ``model``.
-A tagger, on its own or beside the model that was trained on its words, is ``tagger_weights`` and
-``tagger``. Nothing is pickled, so saved models are safe to load and can be inspected with SQL.
+A bundle also holds ``steps``: the word lists and the segmenter of its training text. A tagger on its
+own is ``tagger_weights`` and ``tagger``. Nothing is pickled and no path is recorded, so a saved
+folder is safe to load, can be copied anywhere and can be inspected with SQL.
 """
 
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +18,28 @@ from pyspark.sql import DataFrame, SparkSession
 from tonewheel.learning.models import BoostedTrees, KernelVoting, Network, PairVoting
 from tonewheel.learning.parameters import parameters_from
 from tonewheel.operators.classify import Classifier
+from tonewheel.operators.preprocessing import (
+    Cleaner,
+    DictionarySegmenter,
+    Preprocessor,
+    StopwordRemover,
+)
 from tonewheel.operators.tagging import TableTagger
-from tonewheel.operators.tfidf import TfidfSettings, Vectorizer
-from tonewheel.runtime import collect_bounded, concurrently
-from tonewheel.sources.tables import read_document, store, store_rows, write_document
+from tonewheel.operators.tfidf import AnyVectorizer, JoinedProjection, TfidfSettings, open_vectorizer
+from tonewheel.operators.vectors import StoredVectors
+from tonewheel.runtime import collect_bounded, concurrently, materialize
+from tonewheel.sources.tables import has_document, read_document, store, store_rows, write_document
 
 MODEL_KINDS = {kind.__name__: kind for kind in (Network, PairVoting, KernelVoting, BoostedTrees)}
 CLASS_SCHEMA = "label string, label_index int"
 VALUES_PER_ROW = 16_384
 MAX_WEIGHT_ROWS = 8_192
+STEP_SCHEMAS = {
+    "slang_lines": "line_no bigint, list_name string, line_text string",
+    "compound_lines": "line_text string",
+    "tagger_weights": "context string, start_offset int, weight bigint",
+    "stopword_lines": "line_text string",
+}
 
 
 def save_classes(spark: SparkSession, classes: DataFrame | Sequence[str], folder: str) -> DataFrame:
@@ -40,28 +55,26 @@ def load_classes(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(CLASS_SCHEMA).parquet(f"{folder}/classes")
 
 
-def save_vectorizer(spark: SparkSession, vectorizer: Vectorizer, folder: str) -> DataFrame:
+def save_vectorizer(spark: SparkSession, vectorizer: AnyVectorizer, folder: str) -> DataFrame:
     """Save the terms, their weights and the settings; return the stored table of terms."""
-    numbers = pa.array(np.arange(vectorizer.width, dtype=np.int32))
-    terms = vectorizer.vocabulary.add_column(1, "term_index", numbers)
     summary = {
         "settings": asdict(vectorizer.settings),
         "training_rows": vectorizer.training_rows,
         "term_count": vectorizer.width,
     }
     writes = [
-        lambda: store_rows(spark, terms, folder, "terms"),
+        lambda: store(vectorizer.numbered_terms(spark), folder, "terms"),
         lambda: write_document(spark, summary, folder, "vectorizer"),
     ]
     return concurrently(spark, writes)[0]
 
 
-def load_vectorizer(spark: SparkSession, folder: str) -> Vectorizer:
+def load_vectorizer(spark: SparkSession, folder: str) -> AnyVectorizer:
     """Load the vectorizer of a features or model folder."""
     summary = read_document(spark, folder, "vectorizer")
     settings = TfidfSettings.from_config(summary["settings"])
     terms = spark.read.parquet(f"{folder}/terms").drop("term_index")
-    return Vectorizer.from_terms(terms, settings, summary["training_rows"])
+    return open_vectorizer(terms, settings, summary["training_rows"])
 
 
 def save_tagger(tagger: TableTagger, folder: str) -> None:
@@ -76,11 +89,64 @@ def load_tagger(spark: SparkSession, folder: str) -> TableTagger:
     return TableTagger(weights, read_document(spark, folder, "tagger"))
 
 
+def can_save(steps: Preprocessor) -> bool:
+    """Tell whether the segmenter is made of tables rather than of code."""
+    return isinstance(steps.segmenter, DictionarySegmenter | TableTagger)
+
+
+def save_preprocessor(spark: SparkSession, steps: Preprocessor, folder: str) -> None:
+    """Save the content of the word lists and the segmenter as ``steps``."""
+    if not can_save(steps):
+        raise ValueError("only a dictionary or a table of weights can be saved as a segmenter")
+    tables, manifest = {"slang_lines": steps.cleaner.lines()}, {}
+    if isinstance(steps.segmenter, TableTagger):
+        tables["tagger_weights"] = steps.segmenter.weights_in_use()
+        manifest["transitions"] = dict(steps.segmenter.transitions)
+    else:
+        tables["compound_lines"] = steps.segmenter.lines()
+    tables["stopword_lines"] = steps.stopwords.lines()
+
+    def save(name: str) -> int:
+        # A list that is not held in memory may be read from the very table that it replaces.
+        rows = tables[name].coalesce(1) if steps.is_projection else materialize(tables[name])
+        return store(rows, f"{folder}/steps", name).count()
+
+    sizes = concurrently(spark, (partial(save, name) for name in tables))
+    write_document(spark, manifest | {"rows": dict(zip(tables, sizes))}, folder, "steps/manifest")
+
+
+def has_preprocessor(spark: SparkSession, folder: str) -> bool:
+    """Tell whether :func:`save_preprocessor` has written to this folder."""
+    return has_document(spark, folder, "steps/manifest")
+
+
+def load_preprocessor(spark: SparkSession, folder: str) -> Preprocessor:
+    """Load what :func:`save_preprocessor` wrote, failing if any of it is missing."""
+    manifest = read_document(spark, folder, "steps/manifest")
+    builders = {
+        "slang_lines": Cleaner,
+        "compound_lines": DictionarySegmenter,
+        "tagger_weights": lambda weights: TableTagger(weights, manifest["transitions"]),
+        "stopword_lines": StopwordRemover,
+    }
+
+    def load(name: str, size: int):
+        table = spark.read.schema(STEP_SCHEMAS[name]).parquet(f"{folder}/steps/{name}")
+        if (found := table.count()) != size:
+            raise ValueError(f"{name} of {folder} has {found} of its {size} rows")
+        return builders[name](table)
+
+    loads = (partial(load, *part) for part in manifest["rows"].items())
+    return Preprocessor(*concurrently(spark, loads))
+
+
 def save_classifier(spark: SparkSession, classifier: Classifier, folder: str) -> None:
-    """Save a fitted classifier with its vectorizer, classes, parameters, score and config."""
+    """Save a fitted classifier with its steps, vectorizer, classes, parameters, score and config."""
     model, parameters = classifier.fitted_model(), classifier.parameters
-    if not isinstance(classifier.vectorizer, Vectorizer):
+    vectorizer, steps = classifier.vectorizer, classifier.preprocessor
+    if isinstance(vectorizer, JoinedProjection):
         raise ValueError("a model whose terms are joined from a table cannot be saved again")
+    reads_vectors = isinstance(vectorizer, StoredVectors)
     description = {
         "kind": type(model).__name__,
         "classes": classifier.classes,
@@ -88,26 +154,30 @@ def save_classifier(spark: SparkSession, classifier: Classifier, folder: str) ->
         "parameters": parameters and asdict(parameters),
         "score": classifier.score,
         "config": dict(classifier.config),
-        "has_tagger": classifier.segmenter is not None,
+        "vector_width": vectorizer.width if reads_vectors else None,
+        "has_steps": steps is not None,
     }
     writes = [
-        lambda: save_vectorizer(spark, classifier.vectorizer, folder),
         lambda: store_rows(spark, _weight_rows(model.arrays()), folder, "weights"),
         lambda: write_document(spark, description, folder, "model"),
     ]
-    if classifier.segmenter:
-        writes.append(lambda: save_tagger(classifier.segmenter, folder))
+    if not reads_vectors:
+        writes.append(lambda: save_vectorizer(spark, vectorizer, folder))
+    if steps:
+        writes.append(lambda: save_preprocessor(spark, steps, folder))
     concurrently(spark, writes)
 
 
 def load_classifier(spark: SparkSession, folder: str) -> Classifier:
-    """Load what :func:`save_classifier` wrote, refusing a model whose shapes do not fit."""
+    """Load what :func:`save_classifier` wrote, refusing missing parts and misfit shapes."""
+    saved = read_document(spark, folder, "model")
+    width = saved["vector_width"]
     reads = [
-        lambda: read_document(spark, folder, "model"),
-        lambda: load_vectorizer(spark, folder),
+        lambda: StoredVectors(width) if width else load_vectorizer(spark, folder),
         lambda: _arrays(spark.read.parquet(f"{folder}/weights")),
+        lambda: load_preprocessor(spark, folder) if saved["has_steps"] else None,
     ]
-    saved, vectorizer, arrays = concurrently(spark, reads)
+    vectorizer, arrays, steps = concurrently(spark, reads)
     return Classifier(
         vectorizer,
         MODEL_KINDS[saved["kind"]].from_arrays(arrays),
@@ -115,7 +185,7 @@ def load_classifier(spark: SparkSession, folder: str) -> Classifier:
         saved["family"] and parameters_from(saved["family"], saved["parameters"]),
         saved["score"],
         saved["config"],
-        load_tagger(spark, folder) if saved.get("has_tagger") else None,
+        steps,
     )
 
 

@@ -17,15 +17,22 @@ from pyspark.sql import functions as F
 
 from tonewheel.learning.models import Model, Network, PairVoting
 from tonewheel.operators.classify import Classifier
-from tonewheel.operators.tfidf import MAX_TERMS, JoinedProjection, TfidfSettings, Vectorizer
+from tonewheel.operators.tfidf import (
+    MAX_TERMS,
+    AnyVectorizer,
+    JoinedProjection,
+    TfidfSettings,
+    Vectorizer,
+    open_vectorizer,
+)
 from tonewheel.runtime import collect_bounded, collect_within, concurrently
 
 MAX_UNITS = 20_000
 
 
-def import_vectorizer(terms: DataFrame) -> Vectorizer:
+def import_vectorizer(terms: DataFrame) -> AnyVectorizer:
     """Load just the vectorizer of a release."""
-    return Vectorizer.from_terms(terms.select("term", "idf"), TfidfSettings())
+    return open_vectorizer(terms.select("term", "idf"), TfidfSettings())
 
 
 def import_release(
