@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from dataclasses import replace
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.helpers import assert_same_rows, rows_of
 from tonewheel.operators import neighbours, oversampling, tfidf
+from tonewheel.operators.bounded_products import BestPartners, upper_bounds
 from tonewheel.operators.folds import stratified_folds
 from tonewheel.operators.neighbours import Points
 from tonewheel.operators.vectors import StoredVectors
@@ -151,3 +153,22 @@ def test_balanced_classes_are_left_alone(spark):
     assert oversampling.oversample(points).where("is_synthetic").isEmpty()
     assert neighbours.exact_neighbours(points.minorities()).isEmpty()
     assert neighbours.approx_neighbours(points.minorities()).isEmpty()
+
+
+@pytest.mark.parametrize("signed", [False, True])
+def test_bounds_hold_and_spare_nearly_all_products(medium_points, signed):
+    prepared = medium_points.rows.where("NOT is_zero").toArrow()["prepared"].combine_chunks()
+    matrix = medium_points.features.matrix(prepared)
+    if signed:
+        signs = np.random.default_rng(0).choice([-1, 1], len(matrix.values), p=[0.1, 0.9])
+        matrix = matrix.with_values(matrix.values * signs)
+    exact = matrix.dot_products(matrix)
+    best = BestPartners(matrix, np.full(len(matrix), -np.inf), 5)
+    blocks = [best.block(rows) for rows in np.array_split(np.arange(len(matrix)), 2)]
+    for left, right in combinations_with_replacement(blocks, 2):
+        assert (upper_bounds(left, right) >= exact[np.ix_(left.rows, right.rows)]).all()
+        best.meet(left, right)
+    np.fill_diagonal(exact, -np.inf)
+    np.testing.assert_allclose(best.products, -np.sort(-exact)[:, :5], atol=1e-12)
+    np.testing.assert_allclose(np.take_along_axis(exact, best.partners, 1), best.products, atol=1e-12)
+    assert best.multiplied < 0.05 * exact.size
