@@ -1,21 +1,52 @@
-"""The text operators as ``pyspark.ml`` stages, for pipelines with MLlib's own estimators."""
+"""The whole way from raw text to a label as ``pyspark.ml`` stages, which mix with MLlib's own.
 
-from dataclasses import asdict
+Fitted stages are saved as tables of their content, so a saved pipeline needs no other file.
+"""
 
-import pyarrow as pa
-from pyspark.ml import Estimator, Model, Transformer
+from collections.abc import Sequence
+from dataclasses import asdict, replace
+
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.param import Param, Params
-from pyspark.ml.param.shared import HasInputCol, HasLabelCol, HasOutputCol, HasPredictionCol
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.param.shared import (
+    HasFeaturesCol,
+    HasInputCol,
+    HasLabelCol,
+    HasOutputCol,
+    HasPredictionCol,
+    HasValidationIndicatorCol,
+)
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLReadable,
+    MLWritable,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonewheel.operators import metrics
-from tonewheel.operators.preprocessing import Preprocessor
-from tonewheel.operators.tfidf import TfidfSettings, Vectorizer, fit_vectorizer
+from tonewheel.functions.scores import SENTIMENTS
+from tonewheel.learning import selection
+from tonewheel.learning.examples import VALIDATION, Examples
+from tonewheel.learning.parameters import Logistic, Parameters, parameters_from
+from tonewheel.operators import labels, metrics
+from tonewheel.operators.classify import Classifier
+from tonewheel.operators.preprocessing import (
+    Cleaner,
+    DictionarySegmenter,
+    Preprocessor,
+    StopwordRemover,
+)
+from tonewheel.operators.tfidf import TfidfSettings, fit_vectorizer
+from tonewheel.operators.vectors import StoredVectors
+from tonewheel.sources import model_store
 from tonewheel.sources.word_lists import read_lines
 
+PROCESSED, FEATURES = "processed_text", "features"
+
 
 def _param(name: str, description: str) -> Param:
     return Param(Params._dummy(), name, description)
@@ -29,31 +60,77 @@ class _Stage(DefaultParamsReadable, DefaultParamsWritable):
         self._set(**params)
 
 
-class TextPreprocessor(_Stage, Transformer, HasInputCol, HasOutputCol):
-    """Cleans, segments and strips stopwords from raw text."""
+class _ContentWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        self.instance.save_content(self.sparkSession, self.instance.content, path)
+        super().saveImpl(path)
+
+
+class _ContentReader(DefaultParamsReader):
+    def load(self, path: str) -> "_FittedStage":
+        stage = super().load(path)
+        stage.content = stage.load_content(self.sparkSession, path)
+        return stage
+
+
+class _FittedStage(Model, MLReadable, MLWritable):
+    """Holds a ``content``, which its ``save_content`` stores as tables beside the params."""
+
+    def __init__(self, content=None, **params):
+        super().__init__()
+        self.content = content
+        self._set(**params)
+
+    def write(self) -> _ContentWriter:
+        return _ContentWriter(self)
+
+    @classmethod
+    def read(cls) -> _ContentReader:
+        return _ContentReader(cls)
+
+
+class TextPreprocessorModel(_FittedStage, HasInputCol, HasOutputCol):
+    """Cleans, segments and strips stopwords from raw text, with a ``Preprocessor`` as content."""
+
+    save_content = staticmethod(model_store.save_preprocessor)
+    load_content = staticmethod(model_store.load_preprocessor)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        copied = dataset.withColumn(self.getOutputCol(), F.col(self.getInputCol()))
+        return self.content.transform(copied, self.getOutputCol())
+
+
+class TextPreprocessor(_Stage, Estimator, HasInputCol, HasOutputCol):
+    """Reads word lists into a :class:`TextPreprocessorModel`, which no longer knows their paths."""
 
     slang = _param("slang", "path of the slang rules")
     compounds = _param("compounds", "path of the compound dictionary")
+    tagger = _param("tagger", "folder of a saved tagger, which takes the dictionary's place")
     stopwords = _param("stopwords", "path of the stopword list")
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        paths = map(self.getOrDefault, (self.slang, self.compounds, self.stopwords))
-        steps = Preprocessor.from_lines(*(read_lines(dataset.sparkSession, path) for path in paths))
-        copied = dataset.withColumn(self.getOutputCol(), F.col(self.getInputCol()))
-        return steps.transform(copied, self.getOutputCol())
+    def _fit(self, dataset: DataFrame) -> TextPreprocessorModel:
+        def lines(path: Param) -> DataFrame:
+            return read_lines(dataset.sparkSession, self.getOrDefault(path))
 
+        if self.isSet(self.tagger):
+            segmenter = model_store.load_tagger(dataset.sparkSession, self.getOrDefault(self.tagger))
+        else:
+            segmenter = DictionarySegmenter(lines(self.compounds))
+        cleaner, remover = Cleaner(lines(self.slang)), StopwordRemover(lines(self.stopwords))
+        columns = {"inputCol": self.getInputCol(), "outputCol": self.getOutputCol()}
+        return TextPreprocessorModel(Preprocessor(cleaner, segmenter, remover), **columns)
 
-class TfidfModel(_Stage, Model, HasInputCol, HasOutputCol):
-    """Turns text into unit-length sparse vectors."""
 
-    settings = _param("settings", "the fields of TfidfSettings, as plain values")
-    vocabulary = _param("vocabulary", "the lists 'term' and 'idf', in code-point order")
+class TfidfModel(_FittedStage, HasInputCol, HasOutputCol):
+    """Turns text into unit-length sparse vectors, with a vectorizer as content."""
+
+    save_content = staticmethod(model_store.save_vectorizer)
+    load_content = staticmethod(model_store.load_vectorizer)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        settings = TfidfSettings.from_config(self.getOrDefault(self.settings))
-        vectorizer = Vectorizer(pa.table(self.getOrDefault(self.vocabulary)), settings)
-        text = F.col(self.getInputCol())
-        return dataset.withColumn(self.getOutputCol(), vectorizer.features(text))
+        vectors = self.content.with_vectors(dataset, self.getInputCol(), self.getOutputCol())
+        size = {"ml_attr": {"num_attrs": self.content.width}}
+        return vectors.withMetadata(self.getOutputCol(), size)
 
 
 class Tfidf(_Stage, Estimator, HasInputCol, HasOutputCol):
@@ -64,12 +141,57 @@ class Tfidf(_Stage, Estimator, HasInputCol, HasOutputCol):
     def _fit(self, dataset: DataFrame) -> TfidfModel:
         settings = TfidfSettings.from_config(self.extractParamMap().get(self.settings, {}))
         fitted = fit_vectorizer(dataset, self.getInputCol(), settings)
-        return TfidfModel(
-            inputCol=self.getInputCol(),
-            outputCol=self.getOutputCol(),
-            settings=asdict(settings),
-            vocabulary=fitted.vocabulary.select(["term", "idf"]).to_pydict(),
-        )
+        return TfidfModel(fitted, inputCol=self.getInputCol(), outputCol=self.getOutputCol())
+
+
+class SentimentModel(_FittedStage, HasFeaturesCol):
+    """Adds the columns of ``Classifier.predict``, with a classifier of vectors as content."""
+
+    save_content = staticmethod(model_store.save_classifier)
+    load_content = staticmethod(model_store.load_classifier)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.content.predict(dataset, self.getFeaturesCol())
+
+
+class SentimentClassifier(_Stage, Estimator, HasFeaturesCol, HasLabelCol, HasValidationIndicatorCol):
+    """Fits a :class:`SentimentModel` of any family on the rows whose label names a class.
+
+    Unlike MLlib's ``regParam``, the cost ``c`` weighs the summed loss, so a tuned value means the
+    same in a fold, in a pair of classes and in the refit. Rows that ``validationIndicatorCol``
+    marks are not trained on, and steer a network's early stopping.
+    """
+
+    family = _param("family", "logistic, svm, boosted or fnn")
+    c = _param("c", "the cost of a logistic or support vector model")
+    settings = _param("settings", "the family's other parameters, as plain values")
+    classes = _param("classes", "the names of the classes, in order")
+    idCol = _param("idCol", "a column of unique ids, from which all random choices are derived")
+
+    def __init__(self, **params):
+        super().__init__(**params)
+        self._setDefault(family="logistic", settings={}, classes=list(SENTIMENTS), idCol="row_id")
+
+    def _fit(self, dataset: DataFrame) -> SentimentModel:
+        given = {param.name: value for param, value in self.extractParamMap().items()}
+        cost = {"c": given["c"]} if "c" in given else {}
+        parameters = parameters_from(given["family"], given["settings"] | cost)
+        classes, column = tuple(given["classes"]), self.getFeaturesCol()
+        space = StoredVectors(_vector_width(dataset, column))
+        rows = labels.labelled(dataset.withColumn("label", F.col(self.getLabelCol())), classes)
+
+        def vectorized(some: DataFrame, fold: int = 0) -> Examples:
+            return Examples.of(some, column, given["idCol"], space, len(classes), fold)
+
+        if "validationIndicatorCol" in given:
+            validates = F.col(self.getValidationIndicatorCol()).eqNullSafe(True)
+            validation = vectorized(rows.where(validates), VALIDATION)
+            examples = replace(vectorized(rows.where(~validates)), validation=validation)
+        else:
+            examples = vectorized(rows)
+        with examples:
+            model = selection.fit(examples, parameters).model
+        return SentimentModel(Classifier(space, model, classes, parameters), featuresCol=column)
 
 
 class MacroF1Evaluator(_Stage, Evaluator, HasLabelCol, HasPredictionCol):
@@ -80,3 +202,45 @@ class MacroF1Evaluator(_Stage, Evaluator, HasLabelCol, HasPredictionCol):
         counts = metrics.confusion_counts(pairs.toDF("label", "predicted_label"))
         summary = metrics.macro_metrics(counts).first()
         return summary.macro_f1 if summary else 0.0
+
+
+def text_pipeline(
+    preprocessor: Preprocessor,
+    parameters: Parameters = Logistic(),
+    settings: TfidfSettings = TfidfSettings(),
+    column: str = "comment",
+    id_column: str = "row_id",
+    classes: Sequence[str] = SENTIMENTS,
+) -> Pipeline:
+    """Return the pipeline whose one fit leads from raw labelled text to a model of raw text."""
+    model = {"family": parameters.family, "settings": asdict(parameters), "classes": list(classes)}
+    stages = [
+        TextPreprocessorModel(preprocessor, inputCol=column, outputCol=PROCESSED),
+        Tfidf(settings=asdict(settings), inputCol=PROCESSED, outputCol=FEATURES),
+        SentimentClassifier(idCol=id_column, **model),
+    ]
+    return Pipeline(stages=stages)
+
+
+def to_bundle(fitted: PipelineModel) -> Classifier:
+    """Turn a fitted :func:`text_pipeline` into a classifier for the batch and streaming jobs."""
+    if list(map(type, fitted.stages)) != [TextPreprocessorModel, TfidfModel, SentimentModel]:
+        raise ValueError("a bundle is a preprocessor, a vectorizer and a model, in that order")
+    preprocessor, vectorizer, classifier = (stage.content for stage in fitted.stages)
+    return replace(classifier, vectorizer=vectorizer, preprocessor=preprocessor)
+
+
+def from_bundle(bundle: Classifier, column: str = "comment") -> PipelineModel:
+    """Turn a classifier that has its own preprocessor into a fitted pipeline."""
+    of_vectors = replace(bundle, vectorizer=StoredVectors(bundle.vectorizer.width), preprocessor=None)
+    stages = [
+        TextPreprocessorModel(bundle.own_steps(), inputCol=column, outputCol=PROCESSED),
+        TfidfModel(bundle.vectorizer, inputCol=PROCESSED, outputCol=FEATURES),
+        SentimentModel(of_vectors),
+    ]
+    return PipelineModel(stages)
+
+
+def _vector_width(dataset: DataFrame, column: str) -> int:
+    declared = dataset.schema[column].metadata.get("ml_attr", {}).get("num_attrs")
+    return declared or sum(len(vector) for (vector,) in dataset.select(column).take(1))
