@@ -296,13 +296,6 @@ def test_a_class_without_rows_is_never_predicted(spark, parameters):
     assert accuracy(fit.model, matrix, labels) == 1
 
 
-def test_a_time_budget_ends_the_search_but_not_its_first_trials(examples):
-    candidates = [Logistic(c=c) for c in range(1, 10)]
-    tried = try_candidates(examples, candidates, range(3), time_budget=0)
-    assert 0 < len(tried) < len(candidates)
-    assert min(criteria.macro_f1(sum(folds)) for folds in tried) > 0.4
-
-
 def test_search_metrics_by_hand():
     confusion = np.array([[3, 1, 0, 0], [0, 1, 1, 0], [0, 0, 0, 0], [0, 0, 0, 0]])
     assert {name: metric(confusion) for name, metric in criteria.METRICS.items()} == pytest.approx(

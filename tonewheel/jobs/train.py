@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from tonewheel.jobs import features
 from tonewheel.jobs.evaluate import store_reports
 from tonewheel.jobs.preprocess import preprocess_table
+from tonewheel.jobs.search import identity_of, run_trials
 from tonewheel.learning.criteria import METRICS
 from tonewheel.learning.examples import NEVER_HELD_OUT, NO_FOLD, VALIDATION, Examples
 from tonewheel.learning.network import best_epoch
 from tonewheel.learning.parameters import FeedForward, Parameters
-from tonewheel.learning.selection import Fit, fit_all, try_candidates
+from tonewheel.learning.selection import Fit, fit_all
 from tonewheel.learning.spaces import Search, apply_trial
 from tonewheel.operators import labels, metrics
 from tonewheel.operators.classify import Classifier
@@ -25,12 +26,12 @@ from tonewheel.operators.folds import stratified_folds
 from tonewheel.operators.neighbours import Points
 from tonewheel.operators.preprocessing import Preprocessor
 from tonewheel.operators.profile import also_overall
-from tonewheel.operators.tagging import TableTagger
-from tonewheel.operators.tfidf import TfidfSettings, Vectorizer
+from tonewheel.operators.tfidf import AnyVectorizer, TfidfSettings
 from tonewheel.operators.vectors import StoredVectors
 from tonewheel.runtime import collect_bounded, concurrently
 from tonewheel.sources import model_store
-from tonewheel.sources.tables import store, store_rows
+from tonewheel.sources.tables import store, store_records, store_rows
+from tonewheel.sources.trial_store import TrialStore
 
 HELD_OUT_SPLITS = ("val", "test")
 MAX_FOLDS = 100
@@ -50,16 +51,16 @@ class Trained(NamedTuple):
 class Experiment:
     """A processed corpus with ``split`` and ``label``, and the features that models see it by.
 
-    Only the labelled rows of the split ``train`` are ever fitted on. If a tagger segmented the
-    corpus, name it as ``segmenter``: it is saved with each model, which then segments alike.
+    Only the labelled rows of the split ``train`` are ever fitted on. Name the ``preprocessor`` that
+    made the corpus, and each model is saved with it, as a bundle that labels raw text.
     """
 
     corpus: DataFrame
-    vectorizer: Vectorizer
+    vectorizer: AnyVectorizer
     classes: tuple[str, ...]
     column: str = "comment"
     id_column: str = "row_id"
-    segmenter: TableTagger | None = None
+    preprocessor: Preprocessor | None = None
 
     @classmethod
     def with_saved_features(cls, corpus: DataFrame, folder: str, **others: Any) -> "Experiment":
@@ -170,45 +171,56 @@ def cross_validate(
     return {"predictions": predictions, "fold_scores": store(scores, output, "fold_scores")}
 
 
+def search_session(experiment: Experiment, search: Search, output: str) -> DataFrame:
+    """Go on with the search stored in ``output``, or begin it, and return all finished trials.
+
+    No finished trial is run again. A stored search with other data, features, space, folds, seed or
+    metric is refused.
+    """
+    stored, examples, folds = _open_search(experiment, search, output)
+    with examples:
+        run_trials(examples, search, folds, stored)
+    return stored.table()
+
+
 def tune(experiment: Experiment, search: Search, output: str) -> Trained:
-    """Run a search, refit its best trial on all training rows, report on val and test, and save it.
+    """Run a :func:`search_session`, then refit, evaluate and save the best trial of all sessions.
 
     The table ``trials`` lists every finished trial with its ``score``, the mean over the folds that
     have rows. Ties go to the earliest. ``trial_folds`` breaks that down by fold and true class.
     """
-    spark, trials, metric = experiment.corpus.sparkSession, search.trials(), METRICS[search.metric]
-    candidates = [apply_trial(search.base, trial) for trial in trials]
-    folded = experiment.folds(search.folds, search.seed) if search.folds else None
-    folds = _fold_numbers(search.folds, folded)
-    with experiment.examples(folded, not search.folds or _stops_early(candidates)) as examples:
-        counted = try_candidates(examples, candidates, folds, search.time_budget)
-        tested = [{n: cells for n, cells in zip(folds, own) if cells.any()} for own in counted]
-        scores = [sum(map(metric, own.values())) / max(len(own), 1) for own in tested]
-        best = scores.index(max(scores))
-        ((fit,),) = fit_all(examples, [candidates[best]])
-    record = (scores[best], trials[best] | {"metric": search.metric})
-    trained = _finish(experiment, candidates[best], fit, output, HELD_OUT_SPLITS, *record)
+    spark, metric = experiment.corpus.sparkSession, METRICS[search.metric]
+    stored, examples, folds = _open_search(experiment, search, output)
+    with examples:
+        run_trials(examples, search, folds, stored)
+        if not (trials := [trial for _, trial in sorted(stored.finished.items())]):
+            raise ValueError("the search's limits let no trial finish")
+        best = max(trials, key=lambda trial: trial.score)
+        winner = apply_trial(search.base, best.settings)
+        ((fit,),) = fit_all(examples, [winner])
+    record = (best.score, best.settings | {"metric": search.metric})
+    trained = _finish(experiment, winner, fit, output, HELD_OUT_SPLITS, *record)
 
     outcomes = [
-        {"trial_no": number, **trial, "score": score, "is_best": number == best}
-        for number, (trial, score) in enumerate(zip(trials, scores))
+        {"trial_no": trial.trial_no, **trial.settings, "score": trial.score, "is_best": trial is best}
+        for trial in trials
     ]
     details = [
-        (number, fold, label, int(support), int(correct), metric(cells))
-        for number, own in enumerate(tested)
-        for fold, cells in own.items()
+        (trial.trial_no, fold, label, int(support), int(correct), metric(cells))
+        for trial in trials
+        for fold, cells in zip(folds, trial.confusions)
         for label, support, correct in zip(experiment.classes, cells.sum(axis=1), np.diag(cells))
         if support
     ]
-    by_fold = spark.createDataFrame(details, TRIAL_FOLDS_SCHEMA).coalesce(1)
     tables = {
+        "finished_trials": stored.table(),
         "trials": store_rows(spark, _trial_table(outcomes), output, "trials"),
-        "trial_folds": store(by_fold, output, "trial_folds"),
+        "trial_folds": store_records(spark, details, TRIAL_FOLDS_SCHEMA, output, "trial_folds"),
     }
     return trained._replace(tables=trained.tables | tables)
 
 
-def raw_to_report(
+def train_on_raw(
     comments: DataFrame,
     preprocessor: Preprocessor,
     parameters: Parameters,
@@ -216,24 +228,52 @@ def raw_to_report(
     id_column: str,
     column: str = "comment",
     settings: TfidfSettings = TfidfSettings(),
-) -> dict[str, DataFrame]:
-    """Preprocess, fit features, train, and report on val and test with the reloaded model.
+) -> Experiment:
+    """Preprocess, fit features and train, and save all that as the bundle ``<output>/model``.
 
-    Each stage reads only what the one before it saved under ``output``.
+    Each stage reads only what the one before it saved under ``output``. A segmenter that is code
+    cannot be saved, so its model needs the same preprocessor again wherever it scores.
     """
-    others = {"column": column, "id_column": id_column}
-    if isinstance(preprocessor.segmenter, TableTagger):
-        others["segmenter"] = preprocessor.segmenter
+    steps = preprocessor if model_store.can_save(preprocessor) else None
     processed = preprocess_table(comments, preprocessor, output, column)
     features.vectorize(processed, f"{output}/features", settings, column)
-    experiment = Experiment.with_saved_features(processed, f"{output}/features", **others)
+    experiment = Experiment.with_saved_features(
+        processed, f"{output}/features", column=column, id_column=id_column, preprocessor=steps
+    )
     train(experiment, parameters, f"{output}/model")
+    return experiment
+
+
+def raw_to_report(
+    comments: DataFrame,
+    preprocessor: Preprocessor,
+    parameters: Parameters,
+    output: str,
+    id_column: str,
+    column: str = "comment",
+    settings: TfidfSettings = TfidfSettings(),
+) -> dict[str, DataFrame]:
+    """Run :func:`train_on_raw`, and report on val and test with the reloaded model."""
+    experiment = train_on_raw(comments, preprocessor, parameters, output, id_column, column, settings)
     reloaded = model_store.load_classifier(comments.sparkSession, f"{output}/model")
     tables = _predict(experiment, reloaded, f"{output}/evaluation", HELD_OUT_SPLITS)
     counts = tables["label_pairs"]
     return tables | store_reports(counts, reloaded.classes, f"{output}/evaluation", ["split"])
 
 
+def _open_search(
+    experiment: Experiment, search: Search, output: str
+) -> tuple[TrialStore, Examples, list[int]]:
+    validates = not search.folds or _stops_early([search.base])
+    used = experiment.labelled("train", "val") if validates else experiment.labelled("train")
+    own_folds = [search.folds] if isinstance(search.folds, str) else []
+    rows = used.select(experiment.id_column, experiment.column, "label", "split", *own_folds)
+    identity = identity_of(search, rows, experiment.vectorizer, experiment.classes)
+    stored = TrialStore(rows.sparkSession, output, identity)
+    folded = experiment.folds(search.folds, search.seed) if search.folds else None
+    return stored, experiment.examples(folded, validates), _fold_numbers(search.folds, folded)
+
+
 def _stops_early(candidates: Sequence[Parameters]) -> bool:
     return any(isinstance(candidate, FeedForward) for candidate in candidates)
 
@@ -282,7 +322,7 @@ def _finish(
 ) -> Trained:
     """Report on ``splits`` and save the model, by default with the macro F1 of the split val."""
     spark = experiment.corpus.sparkSession
-    record = (parameters, score, config or {}, experiment.segmenter)
+    record = (parameters, score, config or {}, experiment.preprocessor)
     classifier = Classifier(experiment.vectorizer, fit.model, experiment.classes, *record)
     tables = _predict(experiment, classifier, output, splits)
     counts = tables["label_pairs"]

@@ -1,6 +1,5 @@
 """Fitting candidates of any family, and counting their predictions on held-out rows."""
 
-import time
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -66,27 +65,13 @@ def fit_all(
 
 
 def try_candidates(
-    examples: Examples,
-    candidates: Sequence[Parameters],
-    held_out: Sequence[int] = (NO_FOLD,),
-    time_budget: float | None = None,
+    examples: Examples, candidates: Sequence[Parameters], held_out: Sequence[int] = (NO_FOLD,)
 ) -> list[list[np.ndarray]]:
-    """Return each candidate's confusion counts on each held-out fold, or on the validation rows.
-
-    With a ``time_budget`` in seconds, candidates start a few at a time and in order, and those
-    that have not started when it ends are left out.
-    """
+    """Return each candidate's confusion counts on each held-out fold, or on the validation rows."""
     _require_rows(examples)
-    started, confusions = time.monotonic(), []
-    step = len(candidates) if time_budget is None else FITS_AT_ONCE
-    for first in range(0, len(candidates), step):
-        if confusions and time.monotonic() - started >= time_budget:
-            break
-        some = map(_canonical, candidates[first : first + step])
-        tasks = [[(candidate, fold) for fold in held_out] for candidate in some]
-        found = _run_trials(examples, list(dict.fromkeys(chain(*tasks))))
-        confusions += [[found[task] for task in own] for own in tasks]
-    return confusions
+    tasks = [[(_canonical(candidate), fold) for fold in held_out] for candidate in candidates]
+    found = _run_trials(examples, list(dict.fromkeys(chain(*tasks))))
+    return [[found[task] for task in own] for own in tasks]
 
 
 def confusions_of(

@@ -1,12 +1,15 @@
 """Queries that train, validate, tune and save models."""
 
-from functools import reduce
+from dataclasses import replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonewheel import stages
 from tonewheel.functions.scores import SENTIMENTS
 from tonewheel.jobs import features, train
 from tonewheel.jobs.preprocess import preprocess_table
@@ -20,20 +23,28 @@ from tonewheel.learning.parameters import (
     Svm,
 )
 from tonewheel.learning.selection import fit_all
-from tonewheel.learning.spaces import SEARCHES, Search, evenly_spaced
+from tonewheel.learning.spaces import SEARCHES, Search, Uniform, evenly_spaced
 from tonewheel.operators import labels, metrics, tfidf
 from tonewheel.operators.lookups import look_up
+from tonewheel.operators.preprocessing import Preprocessor
 from tonewheel.operators.profile import ALL
 from tonewheel.operators.tfidf import TfidfSettings
 from tonewheel.plans import inputs
-from tonewheel.runtime import new_folder
+from tonewheel.runtime import concurrently, new_folder
 from tonewheel.sources.model_store import load_classifier
+from tonewheel.sources.tables import copy_folder
 
 PROBABILITIES = [f"p_{name}" for name in SENTIMENTS]
 CLASS_TALLIES = ["support", "predicted_count", "correct_count", "f1"]
 GRID_NAMES = {"trial_no": "candidate_no", "c": "c_value", "gamma": "gamma_rule", "score": "mean_f1"}
 # Each of these car segments is a fold, and all other rows form a last one.
 SEGMENT_FOLDS = ["suv", "sedan", "mpv", "crossover"]
+RAW_PREDICTIONS = ["comment_id", "label", "processed_text", "predicted_label", *PROBABILITIES]
+LOGISTIC_DRAWS = Search(
+    Logistic(),
+    {"c": Uniform(5, 10), "penalty": PENALTIES, "max_iterations": (500, 1_000, 1_500)},
+    trial_count=20,
+)
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +156,33 @@ def raw_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return tallies.select("split", "label", *CLASS_TALLIES)
 
 
+def score_with_saved_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a bundle with the dictionary and one with the tagger, and score raw text from copies."""
+    comments, steps = inputs.raw_comments(spark, data_dir), inputs.preprocessor(spark, data_dir)
+    comments = comments.select("comment_id", "split", "label", "comment")
+    held_out = comments.where(F.col("split").isin(*train.HELD_OUT_SPLITS))
+
+    def scored(name: str, preprocessor: Preprocessor) -> DataFrame:
+        output, rows = new_folder(spark, "bundle"), comments.where("split = 'train'")
+        train.train_on_raw(rows, preprocessor, Logistic(), output, "comment_id")
+        copy_folder(spark, f"{output}/model", f"{output}/published")
+        predicted = load_classifier(spark, f"{output}/published").predict_raw(held_out, "comment")
+        return predicted.select(F.lit(name).alias("segmenter"), *RAW_PREDICTIONS)
+
+    both = {"dictionary": steps, "tagger": replace(steps, segmenter=inputs.tagger(spark, data_dir))}
+    runs = (partial(scored, *named) for named in both.items())
+    return reduce(DataFrame.union, concurrently(spark, runs))
+
+
+def score_with_saved_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit one MLlib pipeline on raw comments, save it, and score val and test with it reloaded."""
+    comments, folder = inputs.raw_comments(spark, data_dir), new_folder(spark, "pipeline")
+    pipeline = stages.text_pipeline(inputs.preprocessor(spark, data_dir), id_column="comment_id")
+    pipeline.fit(comments.where("split = 'train'")).save(folder)
+    held_out = comments.where(F.col("split").isin(*train.HELD_OUT_SPLITS))
+    return PipelineModel.load(folder).transform(held_out).select(RAW_PREDICTIONS)
+
+
 def tune_svm_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate a grid of costs, gamma rules and kernels, and save the best model."""
     return _tune(spark, data_dir, "svm").withColumnsRenamed(GRID_NAMES)
@@ -189,6 +227,27 @@ def tune_feedforward_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_int(trials, *whole_numbers).withColumnRenamed("score", "val_f1")
 
 
+def tune_resumable_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run one search of logistic settings in three sessions, and save the best model.
+
+    The first session's time ends during its first trial, and the second stops halfway.
+    """
+    experiment = inputs.experiment(spark, data_dir, tfidf.PLAIN_COUNTS)
+    search, output = LOGISTIC_DRAWS, new_folder(spark, "search")
+    train.search_session(experiment, replace(search, time_budget=0.001), output)
+    train.search_session(experiment, replace(search, stop_at=search.trial_count // 2), output)
+    tables = train.tune(experiment, replace(search, stop_at=search.trial_count), output).tables
+    sessions = tables["finished_trials"].select("trial_no", "session_no")
+    return sessions.join(tables["trials"], "trial_no").select(
+        *sessions.columns,
+        F.col("c").alias("c_value"),
+        "penalty",
+        F.col("max_iterations").cast("int").alias("max_iter"),
+        F.col("score").alias("mean_f1"),
+        "is_best",
+    )
+
+
 def _train(spark: SparkSession, data_dir: str, parameters: Parameters) -> train.Trained:
     return train.train(inputs.experiment(spark, data_dir), parameters, new_folder(spark, "model"))
 
