@@ -1,15 +1,19 @@
 """Streams must equal their batch jobs, whatever the batches, restarts and replays."""
 
 from collections import Counter
+from contextlib import suppress
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tests.helpers import assert_same_rows, setting
 from tonewheel.operators.classify import REQUEST_RESULT_COLUMNS
+from tonewheel.operators.preprocessing import StopwordRemover
 from tonewheel.plans import files, inputs, score_logs, streams
 from tonewheel.sources.deliveries import DELIVERY_SCHEMA, read_deliveries
 from tonewheel.sources.tables import read_table
@@ -71,11 +75,59 @@ def test_days_are_utc_in_any_session_time_zone(spark, data_dir, daily_counts):
             assert_same_rows(streams.stream_daily_sentiment(spark, data_dir), daily_counts)
 
 
-def test_appending_survives_a_crash(spark, data_dir, tmp_path, answers, run_with_a_crash):
+def test_a_crashed_append_shows_no_half_batch_and_resumes(spark, data_dir, tmp_path, answers):
     scorer = RequestScorer(*inputs.scoring_kit(spark, data_dir), str(tmp_path))
     assert scorer.results(spark).isEmpty()
+    inbox = str(tmp_path / "inbox")
+    first, *later = read_table(spark, data_dir, "score_requests").randomSplit([1.0] * 3, seed=5)
+
+    def run() -> StreamingQuery:
+        query = scorer.append(read_arrivals(spark, inbox, REQUEST_SCHEMA))
+        query.awaitTermination()
+        return query
+
+    def crash_before_writing(log: Path) -> None:
+        """Run a batch whose tasks put a file in the place of a log folder, so its commit fails."""
+        aside = log.with_name(".aside")
+
+        def obstruct(batches):
+            yield from batches
+            with suppress(OSError):
+                log.rename(aside)
+                log.touch()
+
+        arriving = read_arrivals(spark, inbox, REQUEST_SCHEMA).mapInArrow(obstruct, REQUEST_SCHEMA)
+        with pytest.raises(StreamingQueryException):
+            scorer.append(arriving).awaitTermination()
+        log.unlink()
+        aside.rename(log)
+
+    first.write.parquet(inbox)
+    assert "Exchange" not in run()._jsq.explainInternal(False)
+
+    later[0].write.mode("append").parquet(inbox)
+    crash_before_writing(tmp_path / "results/_spark_metadata")
+    written = spark.read.parquet(*map(str, tmp_path.glob("results/part-*")))
+    assert written.count() > scorer.results(spark).count() == first.count()
+    run()
+
+    later[1].write.mode("append").parquet(inbox)
+    crash_before_writing(tmp_path / "checkpoint/commits")
+    run()
+    assert_same_rows(scorer.results(spark).select(*REQUEST_RESULT_COLUMNS), answers)
+
+
+def test_appending_with_joined_word_lists_survives_a_crash(
+    spark, data_dir, tmp_path, answers, run_with_a_crash
+):
+    steps, models = inputs.scoring_kit(spark, data_dir)
+    joined = StopwordRemover(read_table(spark, data_dir, "stopword_lines"), inline_limit=0)
+    scorer = RequestScorer(replace(steps, stopwords=joined), models, str(tmp_path))
     run_with_a_crash("score_requests", REQUEST_SCHEMA, requests, scorer.append)
     assert_same_rows(scorer.results(spark).select(*REQUEST_RESULT_COLUMNS), answers)
+    arriving = read_arrivals(spark, str(tmp_path / "inbox"), REQUEST_SCHEMA)
+    with pytest.raises(ValueError, match="another way"):
+        replace(scorer, preprocessor=steps).append(arriving)
 
 
 def test_merging_and_counting_survive_a_crash(

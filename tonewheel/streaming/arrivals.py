@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 REQUEST_SCHEMA = (
     "request_id bigint, submitted_at timestamp_ntz, model_name string, request_text string"
@@ -43,12 +43,24 @@ def for_each_batch(
     arrived and stops. After a failure the last batch is handled again, so ``handle`` must be
     idempotent.
     """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{output}/checkpoint").start()
+    return _start(stream.writeStream.outputMode(mode).foreachBatch(handle), output, interval)
+
+
+def append_to_table(stream: DataFrame, output: str, name: str, interval: str | None) -> StreamingQuery:
+    """Start a stream like :func:`for_each_batch` that appends to a Parquet table, exactly once.
+
+    The table has a log of committed files, so Spark's readers see each batch whole or not at all.
+    """
+    writer = stream.writeStream.format("parquet").option("path", f"{output}/{name}")
+    return _start(writer, output, interval)
 
 
 def replace_partitions(df: DataFrame, folder: str, name: str, *partition_by: str) -> None:
     """Write the partitions that ``df`` has rows for and keep the table's others."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*partition_by).parquet(f"{folder}/{name}")
+
+
+def _start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return writer.trigger(**trigger).option("checkpointLocation", f"{output}/checkpoint").start()

@@ -22,8 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tonewheel.operators.classify import REQUEST_RESULT_COLUMNS, Classifier, score_requests
 from tonewheel.operators.preprocessing import Preprocessor
 from tonewheel.runtime import core_count, spread
-from tonewheel.sources.tables import read_or_empty, store
-from tonewheel.streaming.arrivals import for_each_batch, replace_partitions
+from tonewheel.sources.tables import exists, read_or_empty, store
+from tonewheel.streaming.arrivals import append_to_table, for_each_batch, replace_partitions
 
 RESULT_SCHEMA = (
     "request_id bigint, model_key string, status string, predicted_label string, preview string, "
@@ -37,14 +37,31 @@ ID_RANGES = 32
 
 @dataclass(frozen=True)
 class RequestScorer:
-    """Streams requests into tables under ``output``. Each stream needs a folder of its own."""
+    """Streams requests into tables under ``output``. Each stream needs a folder of its own.
 
-    preprocessor: Preprocessor
+    Bundles prepare the text themselves, and ``preprocessor`` does so for any other classifiers.
+    """
+
+    preprocessor: Preprocessor | None
     classifiers: Mapping[str, Classifier]
     output: str
 
     def append(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Add a row to :meth:`results` for every delivery, redeliveries included."""
+        """Add a row to :meth:`results` for every delivery, redeliveries included.
+
+        Scoring is one streaming plan without a shuffle, written by Spark's file sink, so readers
+        never see half a batch. Only word lists or vocabularies so large that they must be joined
+        are applied batch by batch instead, and a table cannot change from one way to the other.
+        """
+        is_projection = all(
+            model.vectorizer.is_projection and model.own_steps(self.preprocessor).is_projection
+            for model in self.classifiers.values()
+        )
+        spark, table = requests.sparkSession, f"{self.output}/results"
+        if exists(spark, table) and exists(spark, f"{table}/_spark_metadata") != is_projection:
+            raise ValueError(f"{table} was begun in another way; give this stream a new folder")
+        if is_projection:
+            return append_to_table(self._score(requests), self.output, "results", interval)
 
         def handle(batch: DataFrame, batch_no: int) -> None:
             numbered = self._score(spread(batch)).withColumn("batch_no", F.lit(batch_no))
