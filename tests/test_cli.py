@@ -63,6 +63,11 @@ def test_train_evaluate_and_score(spark, data_dir, raw, lists, prepared, home, t
     saved = load_classifier(spark, str(tmp_path / "svm"))
     assert (saved.parameters, saved.config) == (Svm(c=1.5, max_iterations=10), CONFIG)
 
+    alone = ["--models", f"svm={tmp_path}/svm", "--name", "svm", "--split", "val"]
+    run("evaluate", *raw, *alone, "--segmenter", tmp_path / "absent", "--output", tmp_path / "alone")
+    summary = spark.read.parquet(f"{tmp_path}/alone/summary").first()
+    assert summary.macro_f1 == pytest.approx(saved.score)
+
     models = ["--models", f"Boosted={tmp_path}/svm", "--release", data_dir]
     chosen = [*models, "--name", "BOOSTED", "--split", "val", "--output", tmp_path / "report"]
     for source in ([*raw, *lists], ["--input", home / "corpus/processed", "--processed"]):

@@ -1,16 +1,23 @@
 """The operators inside an MLlib pipeline."""
 
+import shutil
+
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.tuning import CrossValidator
 
 from tests.brute_force import CLASSES, macro_f1
 from tests.helpers import assert_same_rows, rows_of
+from tonewheel import stages
+from tonewheel.cli import main
 from tonewheel.operators.folds import stratified_folds
 from tonewheel.operators.labels import labelled
+from tonewheel.plans import inputs
+from tonewheel.sources.model_store import save_tagger
 from tonewheel.sources.tables import read_table
-from tonewheel.stages import MacroF1Evaluator, TextPreprocessor, Tfidf
+from tonewheel.stages import MacroF1Evaluator, SentimentClassifier, TextPreprocessor, Tfidf
 
 
 def test_a_pipeline_is_tuned_saved_and_reloaded(spark, data_dir, tmp_path):
@@ -40,3 +47,70 @@ def test_a_pipeline_is_tuned_saved_and_reloaded(spark, data_dir, tmp_path):
     assert reloaded.first().features.size == 2_000
     assert_same_rows(reloaded.select(pairs.columns), pairs)
     assert evaluator.evaluate(reloaded) == pytest.approx(macro_f1(rows_of(pairs)))
+
+
+def test_a_saved_pipeline_scores_raw_text_alike_once_its_lists_are_gone(spark, data_dir, tmp_path):
+    lists, saved = tmp_path / "lists", str(tmp_path / "pipeline")
+    shutil.copytree(data_dir, lists)
+    save_tagger(inputs.tagger(spark, data_dir), str(lists))
+    paths = {"slang": f"{lists}/slang_lines.parquet", "stopwords": f"{lists}/stopword_lines.parquet"}
+    steps = [
+        TextPreprocessor(inputCol="comment", outputCol="processed_text", tagger=str(lists), **paths),
+        Tfidf(inputCol="processed_text", outputCol="features", settings={"max_terms": 2_000}),
+        SentimentClassifier(idCol="comment_id", c=5.0, settings={"max_iterations": 8}),
+    ]
+    comments = read_table(spark, data_dir, "car_comments")
+    fitted = Pipeline(stages=steps).fit(comments.where("split = 'train'"))
+    compared = ["comment_id", "processed_text", "predicted_label", "confidence"]
+    before = rows_of(fitted.transform(comments).select(compared))
+    shutil.rmtree(lists)
+    fitted.save(saved)
+
+    reloaded = PipelineModel.load(saved)
+    assert_same_rows(reloaded.transform(comments).select(compared), before)
+    bundle = stages.to_bundle(reloaded)
+    assert bundle.parameters.c == 5
+    assert_same_rows(bundle.predict_raw(comments, "comment").select(compared), before)
+    assert_same_rows(stages.from_bundle(bundle).transform(comments).select(compared), before)
+
+    asked = ("comment_id AS request_id", "'mine' AS model_name", "comment AS request_text")
+    comments.selectExpr(*asked).write.parquet(f"{tmp_path}/inbox")
+    folders = ["--input", f"{tmp_path}/inbox", "--output", f"{tmp_path}/live"]
+    main(["score-stream", *folders, "--models", f"mine={saved}", "--every-delivery"])
+    answers = spark.read.parquet(f"{tmp_path}/live/results").where("status = 'ok'")
+    labelled_ids = set(rows_of(answers.select("request_id", "predicted_label")))
+    assert len(labelled_ids) > 500 and labelled_ids <= {(row[0], row[2]) for row in before}
+
+
+@pytest.fixture(scope="module")
+def lopsided(spark):
+    """Rows of two separable classes, one of them so rare that a weak fit never predicts it."""
+    names = ["rare" if n % 5 == 0 else "usual" for n in range(60)]
+    vectors = [Vectors.dense(name == "rare", name == "usual") for name in names]
+    rows = [(n, n % 2, n >= 50, *row) for n, row in enumerate(zip(vectors, names))]
+    return spark.createDataFrame(rows, ["row_id", "fold", "validates", "features", "kind"]).cache()
+
+
+def test_cross_validation_tunes_the_cost(lopsided):
+    classifier = SentimentClassifier(labelCol="kind", classes=["rare", "usual"])
+    search = CrossValidator(
+        estimator=classifier,
+        estimatorParamMaps=[{classifier.c: c} for c in (0.001, 10.0)],
+        evaluator=MacroF1Evaluator(labelCol="kind", predictionCol="predicted_label"),
+        numFolds=2,
+        foldCol="fold",
+    ).fit(lopsided)
+    assert search.avgMetrics == pytest.approx([4 / 9, 1])
+    assert search.bestModel.content.parameters.c == 10
+
+
+@pytest.mark.parametrize(
+    "family, settings",
+    [("svm", {}), ("boosted", {"rounds": 3}), ("fnn", {"learning_rate": 0.02, "max_epochs": 3})],
+)
+def test_every_family_is_a_stage_that_can_be_saved(lopsided, tmp_path, family, settings):
+    columns = {"labelCol": "kind", "validationIndicatorCol": "validates"}
+    stage = SentimentClassifier(family=family, settings=settings, classes=["rare", "usual"], **columns)
+    stage.fit(lopsided).save(str(tmp_path / "model"))
+    predicted = stages.SentimentModel.load(str(tmp_path / "model")).transform(lopsided)
+    assert predicted.where("predicted_label = kind").count() == 60

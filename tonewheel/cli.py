@@ -2,29 +2,30 @@
 
 import argparse
 import logging
-from collections.abc import Mapping, Sequence
+import posixpath
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from pathlib import Path
 
 import yaml
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonewheel import stages
 from tonewheel.functions.scores import SENTIMENTS
-from tonewheel.jobs import evaluate, explore, features, preprocess, segment, train
+from tonewheel.jobs import evaluate, explore, features, ingest, preprocess, segment, train
 from tonewheel.learning import spaces
 from tonewheel.learning.parameters import FAMILIES, Parameters, parameters_from
 from tonewheel.operators import classify, columns, compounds
 from tonewheel.operators.classify import Classifier
 from tonewheel.operators.preprocessing import Cleaner, Preprocessor, StopwordRemover
 from tonewheel.operators.tfidf import TfidfSettings
-from tonewheel.runtime import materialize, spread
-from tonewheel.sources import word_lists
-from tonewheel.sources.csv_files import read_csv
+from tonewheel.runtime import materialize, scratch_folder, spread
+from tonewheel.sources import model_store, word_lists
 from tonewheel.sources.deliveries import read_deliveries
-from tonewheel.sources.model_store import load_classifier, load_tagger
 from tonewheel.sources.release import import_release
-from tonewheel.sources.tables import read_table, store
+from tonewheel.sources.tables import exists, read_table, store
 from tonewheel.streaming.arrivals import REQUEST_SCHEMA, read_arrivals
 from tonewheel.streaming.requests import RequestScorer
 
@@ -32,6 +33,12 @@ Arguments = argparse.Namespace
 Tables = Mapping[str, DataFrame]
 
 
+def run_ingest(spark: SparkSession, args: Arguments) -> Tables:
+    """Load CSV files of any size into a Parquet table, with each record's position."""
+    paths, types = _pairs(args.input), _pairs(args.types)
+    return {"comments": ingest.ingest_splits(spark, paths, args.output, types)}
+
+
 def run_explore(spark: SparkSession, args: Arguments) -> Tables:
     """Profile raw comments: columns, category and label counts, and the first rows."""
     comments = _comments(spark, args)
@@ -56,6 +63,7 @@ def run_preprocess(spark: SparkSession, args: Arguments) -> Tables:
     """Clean, segment and strip stopwords from raw comments, and write Parquet splits."""
     steps, comments = _preprocessor(spark, args), _comments(spark, args)
     processed = preprocess.preprocess_table(comments, steps, args.output, args.text_column)
+    model_store.save_preprocessor(spark, steps, args.output)
     return {"processed": processed}
 
 
@@ -63,8 +71,9 @@ def run_preprocess_deliveries(spark: SparkSession, args: Arguments) -> Tables:
     """Check and preprocess CSV files whose headers differ, and write CSV splits and classes."""
     folders = _pairs(args.input).items()
     files = reduce(DataFrame.union, (read_deliveries(spark, path, name) for name, path in folders))
-    steps = _preprocessor(spark, args)
-    written = preprocess.preprocess_deliveries(files, steps, args.output, args.text_column)
+    steps, column = _preprocessor(spark, args), args.text_column
+    written = preprocess.preprocess_deliveries(files, steps, args.output, column, args.scratch)
+    model_store.save_preprocessor(spark, steps, args.output)
     return {"processed": written}
 
 
@@ -121,27 +130,33 @@ def run_evaluate(spark: SparkSession, args: Arguments) -> Tables:
     models = _models(spark, args)
     if args.name.lower() not in models:
         raise SystemExit(f"unknown model {args.name!r}: choose from {sorted(models)}")
-    steps = None if args.processed else _preprocessor(spark, args)
+    classifier = models[args.name.lower()]
+    steps = None if args.processed else _fallback_steps(spark, args, [classifier])
     comments = _comments(spark, args)
     if args.split:
         comments = comments.where(F.col("split") == args.split)
-    classifier = models[args.name.lower()]
     with_curves = classifier.fitted_model().has_probabilities
-    return _reports(evaluate.evaluate(comments, classifier, args.output, steps, with_curves))
+    tables = evaluate.evaluate(comments, classifier, args.output, steps, with_curves, args.processed)
+    return _reports(tables)
 
 
 def run_score(spark: SparkSession, args: Arguments) -> Tables:
     """Label a table of requests, each with the model that it names."""
-    requests = spread(spark.read.parquet(*args.input))
-    scored = classify.score_requests(requests, _preprocessor(spark, args), _models(spark, args))
+    requests, models = spread(spark.read.parquet(*args.input)), _models(spark, args)
+    steps = _fallback_steps(spark, args, models.values())
+    scored = classify.score_requests(requests, steps, models)
     results = scored.select(*classify.REQUEST_RESULT_COLUMNS)
     return {"results": store(results, args.output, "results")}
 
 
 def run_score_stream(spark: SparkSession, args: Arguments) -> Tables:
     """Label requests as their files arrive, keeping one result per request and daily counts."""
-    scorer = RequestScorer(_preprocessor(spark, args), _models(spark, args), args.output)
+    models = _models(spark, args)
+    scorer = RequestScorer(_fallback_steps(spark, args, models.values()), models, args.output)
     arriving = read_arrivals(spark, args.input[0], REQUEST_SCHEMA)
+    if args.every_delivery:
+        scorer.append(arriving, args.interval).awaitTermination()
+        return {"results": scorer.results(spark)}
     scorer.count_daily(arriving, args.interval).awaitTermination()
     return {"daily_counts": scorer.daily_counts(spark)}
 
@@ -159,6 +174,8 @@ OPTIONS = {
     "compounds": {"help": "the compound dictionary, likewise"},
     "stopwords": {"help": "the stopword list, likewise"},
     "segmenter": {"help": "the output folder of 'train-segmenter', in place of --compounds"},
+    "steps": {"help": "the output folder of 'preprocess'; by default the one around the input"},
+    "types": {"nargs": "+", "default": [], "metavar": "COLUMN=TYPE", "help": "such as year=int"},
     "features": {"required": True, "help": "the output folder of 'vectorize'"},
     "family": {"choices": list(FAMILIES), "default": "logistic"},
     "config": {"help": "a YAML or JSON file of settings"},
@@ -169,14 +186,16 @@ OPTIONS = {
     "name": {"required": True, "help": "which of the models to use"},
     "processed": {"action": "store_true", "help": "the text is already processed"},
     "split": {"help": "use only the rows of this split"},
+    "every-delivery": {"action": "store_true", "help": "only append results, repeats included"},
     "interval": {"help": "keep running and look for files this often, such as '1 minute'"},
 }
 TEXT = ["text-column", "id-column"]
 WORD_LISTS = ["slang", "compounds", "stopwords"]
 STEPS = [*WORD_LISTS, "segmenter"]
-MODEL = [*TEXT, "features", "segmenter", "family", "config"]
+MODEL = [*TEXT, "features", "steps", "family", "config"]
 SAVED = [*STEPS, "models", "release"]
 JOBS = {
+    "ingest": (run_ingest, ["types"]),
     "explore": (run_explore, ["id-column"]),
     "mine-compounds": (run_mine_compounds, ["text-column", "slang"]),
     "train-segmenter": (run_train_segmenter, ["text-column"]),
@@ -189,7 +208,7 @@ JOBS = {
     "all": (run_all, [*TEXT, *STEPS, "family", "config"]),
     "evaluate": (run_evaluate, [*SAVED, "name", "processed", "split"]),
     "score": (run_score, SAVED),
-    "score-stream": (run_score_stream, [*SAVED, "interval"]),
+    "score-stream": (run_score_stream, [*SAVED, "interval", "every-delivery"]),
 }
 
 
@@ -209,9 +228,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tonewheel").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"tonewheel {args.job}")
     spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True).getOrCreate()
-    for name, table in JOBS[args.job][0](spark, args).items():
-        print(name)
-        table.show(truncate=40)
+    with scratch_folder(spark, args.job) as args.scratch:
+        for name, table in JOBS[args.job][0](spark, args).items():
+            print(name)
+            table.show(truncate=40)
 
 
 def _pairs(entries: Sequence[str]) -> dict[str, str]:
@@ -236,11 +256,8 @@ def _comments(spark: SparkSession, args: Arguments) -> DataFrame:
     CSV records that fit no header are stored under ``unread`` in the output folder.
     """
     if _split_and_path(args.input[0])[0]:
-        splits = {
-            split: read_csv(spark, path, set_aside_in=f"{args.output}/unread/{split}")
-            for split, path in _pairs(args.input).items()
-        }
-        table = columns.stack_splits({s: columns.normalize_column_names(splits[s]) for s in splits})
+        splits = ingest.read_splits(spark, _pairs(args.input), args.output, args.scratch)
+        table = columns.stack_splits(splits)
     else:
         table = columns.normalize_column_names(spark.read.parquet(*args.input))
     if "id_column" in args and args.id_column not in table.columns:
@@ -257,8 +274,16 @@ def _lines(spark: SparkSession, path: str | None) -> DataFrame:
 def _preprocessor(spark: SparkSession, args: Arguments) -> Preprocessor:
     if not args.segmenter:
         return Preprocessor.from_lines(*(_lines(spark, getattr(args, name)) for name in WORD_LISTS))
-    cleaner, tagger = Cleaner(_lines(spark, args.slang)), load_tagger(spark, args.segmenter)
-    return Preprocessor(cleaner, tagger, StopwordRemover(_lines(spark, args.stopwords)))
+    slang, stopwords = _lines(spark, args.slang), _lines(spark, args.stopwords)
+    tagger = model_store.load_tagger(spark, args.segmenter)
+    return Preprocessor(Cleaner(slang), tagger, StopwordRemover(stopwords))
+
+
+def _fallback_steps(
+    spark: SparkSession, args: Arguments, models: Iterable[Classifier]
+) -> Preprocessor | None:
+    """Load the word lists of the command line, if some model has none of its own."""
+    return None if all(model.preprocessor for model in models) else _preprocessor(spark, args)
 
 
 def _config(args: Arguments) -> dict:
@@ -270,12 +295,15 @@ def _parameters(args: Arguments) -> Parameters:
 
 
 def _experiment(spark: SparkSession, args: Arguments) -> train.Experiment:
+    folder = args.steps or posixpath.dirname(args.input[0].rstrip("/")) or "."
+    is_table = _split_and_path(args.input[0])[0] is None
+    has_steps = args.steps or (is_table and model_store.has_preprocessor(spark, folder))
     return train.Experiment.with_saved_features(
         _comments(spark, args),
         args.features,
         column=args.text_column,
         id_column=args.id_column,
-        segmenter=load_tagger(spark, args.segmenter) if args.segmenter else None,
+        preprocessor=model_store.load_preprocessor(spark, folder) if has_steps else None,
     )
 
 
@@ -285,7 +313,10 @@ def _models(spark: SparkSession, args: Arguments) -> dict[str, Classifier]:
         tables = (read_table(spark, args.release, name) for name in ("saved_terms", "saved_units"))
         models = import_release(*tables)
     for name, folder in _pairs(args.models).items():
-        models[name.lower()] = load_classifier(spark, folder)
+        if exists(spark, f"{folder}/stages"):
+            models[name.lower()] = stages.to_bundle(PipelineModel.load(folder))
+        else:
+            models[name.lower()] = model_store.load_classifier(spark, folder)
     if not models:
         raise SystemExit("name some models with --models or --release")
     return models
