@@ -14,7 +14,6 @@ from tonewheel.learning import examples as examples_module
 from tonewheel.learning.examples import NO_FOLD, VALIDATION, Examples
 from tonewheel.learning.models import KernelMap, Network, PairVoting
 from tonewheel.learning.parameters import Boosted, FeedForward, Logistic, Svm, parameters_from
-from tonewheel.learning.pattern_trees import grow_trees
 from tonewheel.learning.selection import fit_all, try_candidates
 from tonewheel.operators.vectors import StoredVectors
 
@@ -162,20 +161,23 @@ def test_only_the_radial_kernel_separates_rings(spark):
     assert accuracy(radial.model, matrix[400:], labels[400:]) == 1
 
 
-def test_a_tree_takes_the_best_splits_and_newton_steps():
-    cells, gradients = np.array([0b00, 0b01, 0b10, 0b11]), np.array([-4.0, -4.0, 2.0, 8.0])
-    settings = Boosted(max_depth=2, learning_rate=0.5, row_share=1, feature_share=1)
+@pytest.fixture(params=[0, boosting.MIN_SHARED_VALUES], ids=["many tasks", "one task"])
+def either_plan(request, monkeypatch):
+    monkeypatch.setattr(boosting, "MIN_SHARED_VALUES", request.param)
 
-    def outputs(parameters):
-        random = np.random.default_rng(0)
-        forest = grow_trees(cells, gradients, np.full(4, 3.0), 2, 1, parameters, random)
-        return forest.margins(as_sparse(cells[:, None] >> np.arange(2) & 1), 1)[:, 0]
 
-    stump = [4 / 7, 4 / 7, -5 / 7, -5 / 7]
-    np.testing.assert_allclose(outputs(settings), [4 / 7, 4 / 7, -1 / 4, -1])
-    for limit in ({"max_depth": 1}, {"min_gain": 3}, {"min_child_weight": 4}):
-        np.testing.assert_allclose(outputs(replace(settings, **limit)), stump)
-    assert not outputs(replace(settings, leaf_l1=20)).any()
+def test_a_tree_takes_the_best_splits_and_newton_steps(spark):
+    # Four kinds of six rows each, whose gradients for class 0 sum to -3, -3, 0 and 3.
+    kinds = np.float64(np.arange(4)[:, None] >> np.arange(2) & 1)
+    labels = np.repeat([0, 1], [15, 9])
+    settings = Boosted(max_depth=2, rounds=1, learning_rate=0.5, row_share=1, feature_share=1)
+    limits = [{}, {"max_depth": 1}, {"min_gain": 1}, {"min_child_weight": 4}, {"leaf_l1": 20}]
+    with packed(spark, kinds.repeat(6, axis=0), labels, class_count=2) as rows:
+        fits = fit_all(rows, [replace(settings, **limit) for limit in limits])
+    outputs = [fit.model.forest.margins(as_sparse(kinds), 2)[:, 0] for (fit,) in fits]
+    stump = [3 / 7, 3 / 7, -3 / 14, -3 / 14]
+    expected = [[3 / 7, 3 / 7, 0, -3 / 8], stump, stump, stump, [0] * 4]
+    np.testing.assert_allclose(outputs, expected, atol=1e-6)
 
 
 def plain_tree(matrix, edges, slopes, rows, depth, parameters):
@@ -194,9 +196,9 @@ def plain_tree(matrix, edges, slopes, rows, depth, parameters):
     return [leaf for leaves in below for leaf in leaves]
 
 
-def test_boosting_in_turn_equals_trying_every_split(problem, examples, monkeypatch):
+def test_boosting_equals_trying_every_split(problem, examples, monkeypatch, either_plan):
     monkeypatch.setattr(boosting, "ROUNDS_PER_REFRESH", 2)
-    parameters = Boosted(3, 5, 0.3, 1, 1, min_gain=0.5, overlapping_rounds=1)
+    parameters = Boosted(3, 5, 0.3, 1, 1, min_gain=0.5)
     ((fit,),) = fit_all(examples, [parameters])
     matrix, edges = np.float32(problem[0]), boosting.quantile_edges(examples, 4, NO_FOLD)
     assert np.abs(edges - [0, 0.25, 0.5, 0.75]).mean() < 0.05
@@ -214,18 +216,17 @@ def test_boosting_in_turn_equals_trying_every_split(problem, examples, monkeypat
 def test_boosting_uses_more_terms_than_a_shortlist_could_hold(spark):
     terms = np.arange(3_000) % 300
     matrix, labels = np.eye(300)[terms], terms % 3
-    parameters = Boosted(rounds=20, max_depth=8, learning_rate=0.5, overlapping_rounds=2)
+    parameters = Boosted(rounds=20, max_depth=8, learning_rate=0.5)
     with packed(spark, matrix, labels) as rows:
         ((fit,),) = fit_all(rows, [parameters])
     assert accuracy(fit.model, matrix, labels) > 0.99
 
 
-@pytest.mark.parametrize("screening", [None, 5])
-def test_boosting_learns_interactions_and_thresholds(spark, screening):
+def test_boosting_learns_interactions_and_thresholds(spark):
     random = np.random.default_rng(2)
     matrix = random.choice([0, 0.2, 0.9], size=(1_200, 30))
     labels = np.where(matrix[:, 0] > 0.5, 2, (matrix[:, 1] > 0) ^ (matrix[:, 2] > 0))
-    parameters = Boosted(rounds=45, max_depth=4, learning_rate=0.2, rounds_per_screening=screening)
+    parameters = Boosted(rounds=45, max_depth=4, learning_rate=0.2)
     with packed(spark, matrix[:900], labels[:900]) as rows:
         (first,), (short,) = fit_all(rows, [parameters, replace(parameters, rounds=7)])
     assert accuracy(first.model, matrix[900:], labels[900:]) > 0.98
@@ -234,9 +235,8 @@ def test_boosting_learns_interactions_and_thresholds(spark, screening):
 
 @pytest.mark.parametrize(
     "parameters, tolerance",
-    [(Boosted(rounds=6), 0), (Boosted(rounds=6, rounds_per_screening=3), 1e-9)]
-    + [(FeedForward(max_epochs=3), 1e-4)],
-    ids=["boosted", "screened", "fnn"],
+    [(Boosted(rounds=6), 0), (FeedForward(max_epochs=3), 1e-4)],
+    ids=["boosted", "fnn"],
 )
 def test_partitioning_changes_no_model(spark, problem, monkeypatch, parameters, tolerance):
     def scores(partition_rows):
@@ -244,7 +244,9 @@ def test_partitioning_changes_no_model(spark, problem, monkeypatch, parameters,
         with packed(spark, *problem) as rows:
             return fit_all(rows, [parameters])[0][0].model.scores(as_sparse(problem[0]))
 
-    np.testing.assert_allclose(scores(300), scores(45), rtol=0, atol=tolerance)
+    together = scores(300)
+    monkeypatch.setattr(boosting, "MIN_SHARED_VALUES", 0)
+    np.testing.assert_allclose(together, scores(45), rtol=0, atol=tolerance)
 
 
 def test_backpropagation_matches_finite_differences(problem):

@@ -57,7 +57,6 @@ def forget_executor_data(spark) -> None:
         Logistic(max_iterations=4),
         Svm(kernel="rbf", landmarks=30, max_iterations=3),
         Boosted(rounds=6, max_depth=2),
-        Boosted(rounds=3, rounds_per_screening=1),
         FeedForward(max_epochs=2, steps_per_epoch=1),
     ],
     ids=lambda parameters: parameters.family,
@@ -79,6 +78,7 @@ def test_losing_executors_after_every_pass_changes_no_weight(
         return sums
 
     undisturbed = fitted_arrays()
+    monkeypatch.setattr(boosting, "MIN_SHARED_VALUES", 0)
     monkeypatch.setattr(boosting, "ROUNDS_PER_REFRESH", 1)
     monkeypatch.setattr(Evolving, "CHANGES_PER_CHECKPOINT", 2)
     monkeypatch.setattr(RDD, "treeAggregate", run_pass_and_forget)

@@ -208,11 +208,7 @@ def test_an_unfitted_classifier_is_refused(spark, experiment, tmp_path):
             {"c": [0.001, 2.0], "gamma": ["scale", "auto", 0.5], "kernel": ["linear", "rbf"]},
             3,
         ),
-        (
-            Boosted(rounds=20, rounds_per_screening=32),
-            {"min_gain": [1e9, 0.0], "max_depth": [2, 3]},
-            3,
-        ),
+        (Boosted(rounds=20), {"min_gain": [1e9, 0.0], "max_depth": [2, 3]}, 3),
         (
             FeedForward(max_epochs=4),
             {"learning_rate": [1e-7, 0.02], "layer_count": [1], "width_1": [16], "width_2": [None]},
@@ -251,9 +247,9 @@ def test_a_search_saves_its_best_trial(spark, medium_dir, tmp_path, base, space,
             "candidate_no int, c_value double, penalty string, mean_f1 double",
         ),
         (
-            training.tune_boosted_search,
+            partial(training.tune_boosted_search, time_budget=None),
             "boosted",
-            Boosted(rounds_per_screening=800),
+            Boosted(min_child_weight=30),
             "trial_no int, max_depth int, learning_rate double, rounds int, row_share double, "
             "feature_share double, min_gain double, mean_f1 double",
         ),

@@ -3,14 +3,15 @@
 Every node chooses its split among all quantile bins of all the features drawn for its tree. Only
 the lighter child of a split is summed, since the other is its parent less that child.
 
-A level takes a pass over the rows, so the rounds overlap: each pass adds a level to the trees of
-several rounds and finishes the oldest. A tree is shaped by the gradients at its start, and its
-leaves take their Newton steps from the gradients after all earlier trees.
+Rounds run strictly in turn, each from the gradients after all earlier ones. A level of a round's
+trees takes one pass over the rows.
 
 A gradient and its curvature travel as one complex number. Both are rounded to a binary grid, which
 makes their sums exact and the trees independent of the partitioning.
 """
 
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,9 +19,12 @@ import numpy as np
 from tonewheel.learning.examples import Batch, Evolving, Examples, total
 from tonewheel.learning.models import BoostedTrees, Forest, softmax
 from tonewheel.learning.parameters import Boosted
+from tonewheel.learning.sparse import spans
 
 FIXED_POINT = 2.0**20
 ROUNDS_PER_REFRESH = 12
+# Binned values that are too few to be worth a second task: about 12 MB.
+MIN_SHARED_VALUES = 2_000_000
 # Quantiles are read from counts in this many cells, of which a quarter lie below the mean value.
 QUANTILE_CELLS = 32
 # Smaller gains are noise of the arithmetic.
@@ -28,6 +32,37 @@ MIN_GAIN = 1e-6
 
 # Cells and their sums. A cell may be listed more than once.
 Histogram = tuple[np.ndarray, np.ndarray]
+# A tree's splits, first children and values, by node. A leaf is its own child.
+Tree = tuple[list[int], list[int], list[float]]
+
+
+class Binned(NamedTuple):
+    """Training rows as cells ``term * bins + bin``, listed both by row and by cell."""
+
+    row_starts: np.ndarray
+    cells: np.ndarray
+    cell_starts: np.ndarray
+    rows: np.ndarray
+    batch: Batch
+
+    def places(self, tree: Tree, bins: int) -> np.ndarray:
+        """Return each row's leaf. A split passes its own cell and the higher ones of its term."""
+        places = np.zeros(len(self.batch.labels), np.int32)
+        for node, (split, child) in enumerate(zip(*tree[:2])):
+            if child != node:
+                beyond = split - split % bins + bins
+                passing = self.rows[self.cell_starts[split] : self.cell_starts[beyond]]
+                places[passing[places[passing] == node]] = child + 1
+                places[places == node] = child
+        return places
+
+    def after(self, rounds: list[list[Tree]], bins: int) -> "Binned":
+        """Return the rows with the trees of some rounds added to their margins."""
+        margins = self.batch.margins.copy()
+        for trees in rounds:
+            for label, tree in enumerate(trees):
+                margins[:, label] += np.take(tree[2], self.places(tree, bins))
+        return self._replace(batch=self.batch._replace(margins=margins))
 
 
 class Candidates(NamedTuple):
@@ -38,107 +73,113 @@ class Candidates(NamedTuple):
     total: complex
 
 
-class Request(NamedTuple):
-    """What a pass sums for a tree: the histograms of ``nodes``, or without any its leaves."""
-
-    round_no: int
-    label: int
-    rounds_known: int
-    nodes: list[int]
-
-
 class Sapling:
-    """A tree that is still growing. Split ``term * bins + n`` tests for a bin above ``n``."""
+    """A tree that is still growing, and the nodes whose histograms it ``wants`` next."""
 
-    def __init__(self, round_no: int, label: int, rounds_known: int, parameters: Boosted):
-        self.request = Request(round_no, label, rounds_known, [0])
-        self.parameters, self.depth = parameters, 0
-        self.splits, self.children = [0], [0]
+    def __init__(self, drawn_terms: np.ndarray, parameters: Boosted):
+        self.drawn_terms, self.parameters, self.depth = drawn_terms, parameters, 0
+        self.tree: Tree = ([0], [0], [0.0])
+        self.wants = [0]
         self.parents: list[Candidates] = []
 
-    def forest(self, values: np.ndarray | None = None) -> Forest:
-        """Return the tree as grown so far, with bin numbers for thresholds."""
-        terms, bins = np.divmod(self.splits, self.parameters.bins)
-        bins = np.where(self.children == np.arange(len(bins)), np.inf, bins)
-        values = np.zeros(len(terms)) if values is None else values
-        labels = np.array([self.request.label])
-        return Forest(labels, np.array([0]), terms, bins, np.array(self.children), values)
-
-    def add_level(self, histograms: list[Histogram], width: int) -> None:
-        """Split the deepest nodes, given the histograms that were requested."""
-        level = {}
-        for number, (node, histogram) in enumerate(zip(self.request.nodes, histograms)):
-            passing, own = _cumulated(histogram, width, self.parameters.bins)
+    def add_level(self, histograms: list[Histogram]) -> None:
+        """Split the deepest nodes, given the histograms that were wanted."""
+        level, bins = {}, self.parameters.bins
+        for number, (node, histogram) in enumerate(zip(self.wants, histograms)):
+            splits, passing, own = _cumulated(histogram, bins)
             if self.depth == 0:
-                splits = np.flatnonzero(self._drawn_splits(width) & (passing.imag > 0))
+                kept = self.drawn_terms[splits // bins]
+                self.tree[2][0] = self._leaf_value(own)
             else:
-                splits, above, whole = self.parents[number]
-                sibling = node + 1 if node % 2 else node - 1
-                level[sibling] = Candidates(splits, above - passing[splits], whole - own)
-            level[node] = Candidates(splits, passing[splits], own)
+                allowed, above, whole = self.parents[number]
+                slots = np.minimum(np.searchsorted(allowed, splits), len(allowed) - 1)
+                kept = allowed[slots] == splits
+                above[slots[kept]] -= passing[kept]
+                level[node + 1 if node % 2 else node - 1] = Candidates(allowed, above, whole - own)
+            level[node] = Candidates(splits[kept], passing[kept], own)
         self.depth += 1
-        self.request, self.parents = self.request._replace(nodes=[]), []
+        self.wants, self.parents = [], []
         for node in sorted(level):
             self._split(node, level[node])
 
-    def _drawn_splits(self, width: int) -> np.ndarray:
-        random = np.random.default_rng([self.parameters.seed, *self.request[:2]])
-        return np.repeat(random.random(width) < self.parameters.feature_share, self.parameters.bins)
-
     def _split(self, node: int, candidates: Candidates) -> None:
         (splits, passing, whole), settings = candidates, self.parameters
         # A split that leaves too little on one side here does so in every node below as well.
-        lightest = np.minimum(passing.imag, whole.imag - passing.imag)
-        allowed = np.flatnonzero(lightest >= max(settings.min_child_weight, 1 / FIXED_POINT))
+        least = max(settings.min_child_weight, 1 / FIXED_POINT)
+        allowed = np.flatnonzero((passing.imag >= least) & (passing.imag <= whole.imag - least))
         splits, passing = splits[allowed], passing[allowed]
-        gains = split_gains(passing.real, passing.imag, whole.real, whole.imag, settings)
-        if not len(gains) or gains.max() <= max(settings.min_gain, MIN_GAIN):
+        gains = _worth(passing, settings) + _worth(whole - passing, settings)
+        if not len(gains) or gains.max() - _worth(whole, settings) <= max(settings.min_gain, MIN_GAIN):
             return
-        best, first = gains.argmax(), len(self.children)
-        self.splits[node], self.children[node] = splits[best], first
-        self.splits += [0, 0]
-        self.children += [first, first + 1]
+        (chosen, children, values), best = self.tree, gains.argmax()
+        first, sides = len(children), (whole - passing[best], passing[best])
+        chosen[node], children[node] = int(splits[best]), first
+        chosen += [0, 0]
+        children += [first, first + 1]
+        values += map(self._leaf_value, sides)
         if self.depth < settings.max_depth:
-            self.request.nodes.append(first + int(2 * passing[best].imag < whole.imag))
+            self.wants.append(first + int(sides[1].imag < sides[0].imag))
             self.parents.append(Candidates(splits, passing, whole))
 
+    def _leaf_value(self, sums: complex) -> float:
+        """Return a leaf's damped Newton step."""
+        step = -_shrunk(sums.real, self.parameters) / (sums.imag + self.parameters.leaf_l2)
+        return float(_rounded(self.parameters.learning_rate * step))
+
+
+class _OnePartition:
+    """Stands in for :class:`Evolving` inside the task that has the only partition."""
+
+    def __init__(self, batches: list[Binned]):
+        self.batches = batches
+
+    def change(self, update: Callable[[Binned], Binned]) -> None:
+        self.batches = list(map(update, self.batches))
+
+    def total(self, compute: Callable[[Binned], list], add: Callable) -> list:
+        return [reduce(add, parts) for parts in zip(*map(compute, self.batches))]
+
 
 def fit_boosted(examples: Examples, parameters: Boosted, held_out: int) -> BoostedTrees:
-    """Fit on the rows outside a fold, with about one Spark job per round."""
-    width, class_count = examples.width, examples.class_count
-    edges = quantile_edges(examples, parameters.bins, held_out)
+    """Fit on the rows outside a fold, with one Spark job for each level of each round.
+
+    Where the rows are counted to fill just one small partition, those jobs would have nothing to
+    merge, so that partition's task runs them back to back. The trees are the same to the last bit.
+    """
+    width, class_count, bins = examples.width, examples.class_count, parameters.bins
+    edges = quantile_edges(examples, bins, held_out)
     shared_edges = examples.batches.context.broadcast(edges)
 
-    def binned(batch: Batch) -> Batch:
+    def binned(batch: Batch) -> Binned:
         rows = np.flatnonzero(batch.trains(held_out))
         matrix, *rest = (column[rows] for column in batch[:4])
-        bins = (matrix.values[:, None] > shared_edges.value[matrix.indices]).sum(1, np.uint8)
-        return Batch(matrix.with_values(bins), *rest, np.zeros((len(rows), class_count)))
-
-    finished: list[Forest] = []
-    growing: list[list[Sapling]] = []
-    applied = 0
-    with Evolving(examples, binned) as state:
-        while (done := len(finished)) < parameters.rounds:
-            round_no = done + len(growing)
-            if round_no < parameters.rounds and len(growing) < parameters.overlapping_rounds:
-                growing.append([Sapling(round_no, n, done, parameters) for n in range(class_count)])
-            if (oldest := growing[0][0].request.rounds_known) >= applied + ROUNDS_PER_REFRESH:
-                state.change(_adding(Forest.joined(finished[applied:oldest])))
-                applied = oldest
-
-            ripe = [] if any(tree.request.nodes for tree in growing[0]) else growing.pop(0)
-            unripe = [tree for trees in growing for tree in trees if tree.request.nodes]
-            sums = iter(_sum_requests(state, finished[applied:], applied, ripe + unripe, width))
-            if ripe:
-                finished.append(Forest.joined([_with_leaves(tree, next(sums)) for tree in ripe]))
-            for tree in unripe:
-                tree.add_level([next(sums) for _ in tree.request.nodes], width)
-
-    forest = Forest.joined(finished)
-    inner = np.isfinite(forest.thresholds)
-    forest.thresholds[inner] = edges[forest.terms[inner], forest.thresholds[inner].astype(int)]
-    return BoostedTrees(class_count, forest)
+        above = (matrix.values[:, None] > shared_edges.value[matrix.indices]).sum(axis=1)
+        cells, owners = (matrix.indices * bins + above - 1)[above > 0], matrix.entry_rows[above > 0]
+        order = np.argsort(cells, kind="stable")
+        return Binned(
+            np.searchsorted(owners, np.arange(len(rows) + 1)),
+            np.int32(cells),
+            np.int32(np.searchsorted(cells[order], np.arange(width * bins + 1))),
+            np.uint16(owners[order]),
+            Batch(None, *rest, np.zeros((len(rows), class_count))),
+        )
+
+    def boost_alone(batches: Iterator[Batch]) -> list[list[Tree]]:
+        return _boost(_OnePartition(list(map(binned, batches))), parameters, width, class_count, 1)
+
+    if total(examples.batches, lambda batch: [len(batch.matrix.values)])[0] < MIN_SHARED_VALUES:
+        rounds = examples.batches.coalesce(1).mapPartitions(boost_alone).collect()
+    else:
+        with Evolving(examples, binned) as state:
+            rounds = _boost(state, parameters, width, class_count, ROUNDS_PER_REFRESH)
+
+    def forest(label: int, tree: Tree) -> Forest:
+        splits, children, values = map(np.array, tree)
+        thresholds = np.where(children == np.arange(len(children)), np.inf, edges.take(splits))
+        return Forest(np.array([label]), np.array([0]), splits // bins, thresholds, children, values)
+
+    trees = [forest(*labelled) for trees in rounds for labelled in enumerate(trees)]
+    return BoostedTrees(class_count, Forest.joined(trees))
 
 
 def quantile_edges(examples: Examples, bins: int, held_out: int) -> np.ndarray:
@@ -167,21 +208,80 @@ def quantile_edges(examples: Examples, bins: int, held_out: int) -> np.ndarray:
     return np.float32(np.stack([np.zeros(width), *cells], axis=1) * steps[:, None])
 
 
-def split_gains(gradient, curvature, all_gradient, all_curvature, parameters: Boosted):
-    """Return how much each split lowers the penalised loss, given the sums on its passing side."""
-
-    def worth(gradients, curvatures):
-        return _shrunk(gradients, parameters) ** 2 / (curvatures + parameters.leaf_l2)
-
-    rest = (all_gradient - gradient, np.maximum(all_curvature - curvature, 0))
-    gains = worth(gradient, curvature) + worth(*rest) - worth(all_gradient, all_curvature)
-    return np.where(np.minimum(curvature, rest[1]) >= parameters.min_child_weight, gains, -np.inf)
+def _boost(
+    state: "Evolving | _OnePartition", parameters: Boosted, width: int, classes: int, refresh: int
+) -> list[list[Tree]]:
+    """Grow all rounds. The margins in ``state`` are brought up to date every ``refresh`` of them."""
+    rounds, applied, size = [], 0, width * parameters.bins + 1
+    for round_no in range(parameters.rounds):
+        if round_no - applied == refresh:
+            state.change(partial(Binned.after, rounds=rounds[applied:], bins=parameters.bins))
+            applied = round_no
+        lots = (np.random.default_rng([parameters.seed, round_no, n]) for n in range(classes))
+        saplings = [Sapling(lot.random(width) < parameters.feature_share, parameters) for lot in lots]
+        while any(sapling.wants for sapling in saplings):
+            requests = [(sapling.tree, sapling.wants) for sapling in saplings]
+            answer = partial(_histograms, requests, rounds[applied:], round_no, parameters)
+            sums = iter(state.total(answer, partial(_merged, size)))
+            for sapling in saplings:
+                sapling.add_level([next(sums) for _ in sapling.wants])
+        rounds.append([sapling.tree for sapling in saplings])
+    return rounds
+
+
+def _histograms(
+    requests: list[tuple[Tree, list[int]]],
+    recent: list[list[Tree]],
+    round_no: int,
+    parameters: Boosted,
+    binned: Binned,
+) -> list[Histogram]:
+    """Sum the wanted nodes of each class's tree. One more cell, the last, sums the node itself."""
+    batch, size = binned.after(recent, parameters.bins).batch, len(binned.cell_starts)
+    histograms = []
+    for label, (share, (tree, nodes)) in enumerate(zip(softmax(batch.margins).T, requests)):
+        slopes = _rounded(share - (batch.labels == label) + 2j * share * (1 - share))
+        drawn = batch.lots(parameters.seed, round_no, label) < parameters.row_share
+        places = np.where(drawn, binned.places(tree, parameters.bins), -1)
+        for members in (np.flatnonzero(places == node) for node in nodes):
+            starts, own = binned.row_starts[members], slopes[members]
+            lengths = binned.row_starts[members + 1] - starts
+            cells = np.append(binned.cells[spans(starts, lengths)], np.int32(size - 1))
+            histograms.append(_merged(size, (cells, np.append(own.repeat(lengths), own.sum()))))
+    return histograms
+
+
+def _merged(size: int, *histograms: Histogram) -> Histogram:
+    """List each cell once if the list has grown long, which bounds it by the number of cells."""
+    if 2 * sum(len(cells) for cells, _ in histograms) < size:
+        return tuple(map(np.concatenate, zip(*histograms)))
+    sums = np.zeros(size, complex)
+    for histogram in histograms:
+        np.add.at(sums, *histogram)
+    cells = np.append(np.flatnonzero(sums[:-1] != 0), size - 1)
+    return np.int32(cells), sums[cells]
+
+
+def _cumulated(histogram: Histogram, bins: int) -> Candidates:
+    """Return the sums over the rows that pass each split which any row passes."""
+    cells, sums = histogram
+    owners = cells // bins
+    slots = np.zeros(owners[-1] + 1, np.int32)
+    slots[owners] = 1
+    terms = np.flatnonzero(slots == 1)
+    slots[terms] = np.arange(len(terms))
+    by_term = np.zeros((len(terms), bins), complex)
+    np.add.at(by_term.reshape(-1), cells + (slots[owners] - owners) * bins, sums)
+    for number in range(bins - 1, 0, -1):
+        by_term[:, number - 1] += by_term[:, number]
+    found = np.flatnonzero(by_term[:-1] != 0)
+    splits = (terms[:-1, None] * bins + np.arange(bins)).take(found)
+    return Candidates(splits, by_term.take(found), by_term[-1, 0])
 
 
-def leaf_values(gradients: np.ndarray, curvatures: np.ndarray, parameters: Boosted) -> np.ndarray:
-    """Return the damped Newton step of each leaf."""
-    steps = -_shrunk(gradients, parameters) / (curvatures + parameters.leaf_l2)
-    return parameters.learning_rate * steps
+def _worth(sums, parameters: Boosted):
+    """Return how much a leaf with these sums lowers the penalised loss."""
+    return _shrunk(sums.real, parameters) ** 2 / (sums.imag + parameters.leaf_l2)
 
 
 def _shrunk(gradients, parameters: Boosted):
@@ -191,75 +291,3 @@ def _shrunk(gradients, parameters: Boosted):
 
 def _rounded(values: np.ndarray) -> np.ndarray:
     return np.rint(values * FIXED_POINT) / FIXED_POINT
-
-
-def _dense(histogram: Histogram, size: int) -> np.ndarray:
-    sums = np.zeros(size, complex)
-    np.add.at(sums, *histogram)
-    return sums
-
-
-def _compacted(histogram: Histogram, size: int) -> Histogram:
-    """List each cell once if the list has grown long, which bounds it by the number of cells."""
-    if 4 * len(histogram[0]) < size:
-        return histogram
-    sums = _dense(histogram, size)
-    cells = np.flatnonzero(sums != 0)
-    return cells.astype(np.int32), sums[cells]
-
-
-def _cumulated(histogram: Histogram, width: int, bins: int) -> tuple[np.ndarray, complex]:
-    """Return the sums over the rows that pass each split, and over all rows: the last cell."""
-    sums = _dense(histogram, width * bins + 1)
-    by_term = sums[:-1].reshape(width, bins)
-    for number in range(bins - 1, 0, -1):
-        by_term[:, number - 1] += by_term[:, number]
-    return sums[:-1], sums[-1]
-
-
-def _with_leaves(tree: Sapling, histogram: Histogram) -> Forest:
-    sums = _dense(histogram, len(tree.children))
-    return tree.forest(_rounded(leaf_values(sums.real, sums.imag, tree.parameters)))
-
-
-def _adding(forest: Forest):
-    def update(batch: Batch) -> Batch:
-        added = forest.margins(batch.matrix, batch.margins.shape[1])
-        return batch._replace(margins=batch.margins + added)
-
-    return update
-
-
-def _sum_requests(
-    state: Evolving, recent: list[Forest], applied: int, trees: list[Sapling], width: int
-) -> list[Histogram]:
-    """Answer the trees' requests in one job. The cached margins lack the ``recent`` rounds."""
-    forest = Forest.joined([*recent, *(tree.forest() for tree in trees)])
-    requests, settings = [tuple(tree.request) for tree in trees], trees[0].parameters
-    bins, seed, row_share = settings.bins, settings.seed, settings.row_share
-    size = max(width * bins + 1, len(forest.children))
-
-    def answer(batch: Batch) -> list[Histogram]:
-        leaves, (rows, classes) = forest.leaves(batch.matrix), batch.margins.shape
-        first = len(leaves) - len(requests)
-        steps = forest.values[leaves[:first]].reshape(first // classes, classes, rows)
-        margins = np.cumsum([batch.margins, *steps.transpose(0, 2, 1)], axis=0)
-        places, histograms = leaves[first:] - forest.roots[first:, None], []
-        for (round_no, label, rounds_known, nodes), place in zip(requests, places):
-            share = softmax(margins[rounds_known - applied if nodes else -1])[:, label]
-            slopes = _rounded(share - (batch.labels == label) + 2j * share * (1 - share))
-            drawn = batch.lots(seed, round_no, label) < row_share
-            if not nodes:
-                histograms.append((place[drawn], slopes[drawn]))
-            for members in (np.flatnonzero(drawn & (place == node)) for node in nodes):
-                part, own = batch.matrix[members], slopes[members]
-                positive = part.values > 0
-                cells = np.append((part.indices * bins + part.values - 1)[positive], width * bins)
-                sums = np.append(np.repeat(own, part.lengths)[positive], own.sum())
-                histograms.append(_compacted((cells.astype(np.int32), sums), size))
-        return histograms
-
-    def add(left: Histogram, right: Histogram) -> Histogram:
-        return _compacted(tuple(map(np.concatenate, zip(left, right))), size)
-
-    return total(state.batches, answer, add)

@@ -3,7 +3,7 @@
 import math
 import operator
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import islice
 from typing import Any, NamedTuple
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tonewheel.functions.expressions import draw
 from tonewheel.learning.sparse import SparseRows
 from tonewheel.operators.vectors import Features
-from tonewheel.runtime import core_count, shared_folder
+from tonewheel.runtime import core_count, materialize, shared_folder
 
 # Holding out NO_FOLD trains on all rows. Validation rows are marked by a fold of their own, and so
 # are rows that no fold holds out.
@@ -50,7 +50,11 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Examples:
-    """Rows of ``features``, ``label``, ``fold`` and ``draw``. ``with`` keeps them cached."""
+    """Rows of ``features``, ``label``, ``fold`` and ``draw``.
+
+    ``with`` gives them checkpointed, so that the hundreds of jobs of a fit do not each ship the plan
+    and vocabulary that made them, and a lost executor costs no vectorizing.
+    """
 
     table: DataFrame
     row_count: int
@@ -99,16 +103,19 @@ class Examples:
         """Return the training and the validation rows together."""
         return self.batches.union(self.validation.batches) if self.validation else self.batches
 
+    @cached_property
+    def _stored(self) -> "Examples":
+        validation = self.validation and self.validation._stored
+        return replace(self, table=materialize(self.table), validation=validation)
+
     def __enter__(self) -> "Examples":
-        for part in filter(None, (self, self.validation)):
-            part.table.persist()
+        for part in filter(None, (self._stored, self._stored.validation)):
             cached(part.batches)
-        return self
+        return self._stored
 
     def __exit__(self, *_) -> None:
-        for part in filter(None, (self, self.validation)):
+        for part in filter(None, (self._stored, self._stored.validation)):
             part.batches.unpersist()
-            part.table.unpersist()
 
 
 def total(
@@ -144,11 +151,15 @@ class Evolving:
 
     CHANGES_PER_CHECKPOINT = 12
 
-    def __init__(self, examples: Examples, prepare: Callable[[Batch], Batch]):
+    def __init__(self, examples: Examples, prepare: Callable[[Batch], Any]):
         shared_folder(examples.table.sparkSession)
         self.batches, self._previous, self._changes = cached(examples.batches.map(prepare)), None, 0
 
-    def change(self, update: Callable[[Batch], Batch]) -> None:
+    def total(self, compute: Callable[[Any], list], add: Callable[[Any, Any], Any]) -> list:
+        """Run :func:`total` over the current batches."""
+        return total(self.batches, compute, add)
+
+    def change(self, update: Callable[[Any], Any]) -> None:
         """Replace the batches. The next pass computes the new ones from the cached old ones."""
         if self._previous:
             self._previous.unpersist()

@@ -6,11 +6,12 @@ of landmark rows, and a linear model is then trained on all rows in that space.
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, Broadcast
+from pyspark import RDD
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
@@ -21,6 +22,10 @@ from tonewheel.learning.linear import fit_linear_svm
 from tonewheel.learning.models import KernelMap, KernelVoting, PairVoting
 from tonewheel.learning.parameters import Svm
 from tonewheel.learning.sparse import SparseRows
+from tonewheel.runtime import concurrently
+
+# MLlib caches dense rows of its own for each of these.
+FITS_AT_ONCE = 3
 
 
 class Landmarks(NamedTuple):
@@ -69,53 +74,66 @@ def resolve_gamma(examples: Examples, gamma: str | float) -> float:
     return float(gamma)
 
 
-def fit_kernel_svm(examples: Examples, parameters: Svm, held_out: int) -> KernelVoting:
-    """Map the rows, let MLlib separate them, and fold the map into the weights."""
-    landmarks = Landmarks.of(examples, parameters)
-    mapping = _kernel_map(examples, parameters, landmarks)
-    bases = _whitenings(examples, landmarks, mapping, {held_out})
+def fit_kernel_svms(examples: Examples, tasks: Sequence[tuple[Svm, int]]) -> list[KernelVoting]:
+    """Fit a model for each pair of parameters and held-out fold, all on the same landmarks.
+
+    The landmarks, gamma and the rows' products with the landmarks are computed once. Each fit maps
+    those products to its own features, lets MLlib separate them, and folds the map into the weights.
+    """
+    landmarks, spark = Landmarks.of(examples, tasks[0][0]), examples.table.sparkSession
+    gammas = {rule: resolve_gamma(examples, rule) for rule in {own.gamma for own, _ in tasks}}
+    mappings = [KernelMap(own.kernel, gammas[own.gamma], landmarks.rows) for own, _ in tasks]
+    bases = _whitenings(examples, landmarks, mappings, [fold for _, fold in tasks])
 
     @F.arrow_udf("array<float>")
-    def mapped(vectors: pa.Array) -> pa.Array:
-        similarities = mapping.similarities(SparseRows.from_vectors(vectors))
-        rows = np.float32(similarities @ bases.value[held_out])
-        starts = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
-        return pa.ListArray.from_arrays(starts, rows.ravel())
+    def compare(vectors: pa.Array) -> pa.Array:
+        return _as_lists(SparseRows.from_vectors(vectors).against(landmarks.rows))
 
-    compact = examples.table.withColumn("features", mapped(F.unwrap_udt("features"))).persist()
-    try:
-        table = compact.withColumn("features", array_to_vector("features"))
+    def fit(task: tuple[Svm, int], mapping: KernelMap, basis: np.ndarray) -> KernelVoting:
+        kernel, shared = mapping.function(), spark.sparkContext.broadcast(basis)
+
+        @F.arrow_udf("array<float>")
+        def mapped(products: pa.Array) -> pa.Array:
+            rows = products.flatten().to_numpy().reshape(len(products), -1)
+            return _as_lists(kernel(rows) @ shared.value)
+
+        table = compared.withColumn("features", array_to_vector(mapped("features")))
         dense = replace(examples, table=table, width=len(landmarks.rows))
-        voting = fit_linear_svm(dense, parameters, held_out)
+        return _folded(mapping, basis, fit_linear_svm(dense, *task, is_dense=True))
+
+    compared = examples.table.withColumn("features", compare(F.unwrap_udt("features"))).persist()
+    try:
+        compared.count()
+        fits = (partial(fit, *own) for own in zip(tasks, mappings, bases))
+        return concurrently(spark, fits, FITS_AT_ONCE)
     finally:
-        compact.unpersist()
-    return _folded(mapping, bases.value[held_out], voting)
+        compared.unpersist()
 
 
 def kernel_trials(
     examples: Examples, landmarks: Landmarks, compared: RDD[Batch], tasks: Sequence[tuple[Svm, int]]
 ) -> list[KernelVoting]:
     """Fit the trials of one kernel and gamma on the ``compared`` rows that all kernels share."""
-    mapping = _kernel_map(examples, tasks[0][0], landmarks)
-    bases = _whitenings(examples, landmarks, mapping, {fold for _, fold in tasks})
-    kernel = mapping.function()
+    parameters, folds = tasks[0][0], sorted({fold for _, fold in tasks})
+    mapping = KernelMap(parameters.kernel, resolve_gamma(examples, parameters.gamma), landmarks.rows)
+    whitenings = _whitenings(examples, landmarks, [mapping] * len(folds), folds)
+    bases, kernel = compared.context.broadcast(dict(zip(folds, whitenings))), mapping.function()
     similarities = compared.map(lambda batch: batch._replace(matrix=kernel(batch.matrix)))
     votings = svm_trials(Space(similarities, examples.class_count, bases), tasks)
     return [_folded(mapping, bases.value[fold], own) for (_, fold), own in zip(tasks, votings)]
 
 
-def _kernel_map(examples: Examples, parameters: Svm, landmarks: Landmarks) -> KernelMap:
-    return KernelMap(parameters.kernel, resolve_gamma(examples, parameters.gamma), landmarks.rows)
+def _whitenings(
+    examples: Examples, landmarks: Landmarks, mappings: Sequence[KernelMap], held_out: Sequence[int]
+) -> list[np.ndarray]:
+    """Decompose each kernel matrix in a task of its own."""
+    wanted = examples.batches.context.parallelize(range(len(mappings)), len(mappings))
+    return wanted.map(lambda n: landmarks.whitening(mappings[n], held_out[n])).collect()
 
 
-def _whitenings(
-    examples: Examples, landmarks: Landmarks, mapping: KernelMap, held_out: set[int]
-) -> Broadcast:
-    """Decompose each fold's kernel matrix in a task of its own, and broadcast the results."""
-    context = examples.batches.context
-    folds = context.parallelize(sorted(held_out), len(held_out))
-    found = folds.map(lambda fold: (fold, landmarks.whitening(mapping, fold)))
-    return context.broadcast(found.collectAsMap())
+def _as_lists(rows: np.ndarray) -> pa.Array:
+    starts = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.ListArray.from_arrays(starts, np.float32(rows).ravel())
 
 
 def _folded(mapping: KernelMap, basis: np.ndarray, voting: PairVoting) -> KernelVoting:

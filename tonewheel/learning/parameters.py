@@ -72,11 +72,7 @@ class Boosted:
 
     Each tree sees a random ``row_share`` of the rows and ``feature_share`` of the terms. A split
     must gain more than ``min_gain`` and leave ``min_child_weight`` of curvature on both sides. A
-    term's positive values fall into ``bins`` quantile bins. Up to ``overlapping_rounds`` grow at a
-    time; 1 is strictly in turn, and takes a Spark job per level rather than per round.
-
-    ``rounds_per_screening`` asks for a much faster approximation, meant for searches: that many
-    rounds then choose among only the 16 splits that screened best (see :mod:`.screening`).
+    term's positive values fall into ``bins`` quantile bins.
     """
 
     family: ClassVar[str] = "boosted"
@@ -90,15 +86,12 @@ class Boosted:
     leaf_l1: float = 0.0
     leaf_l2: float = 1.0
     bins: int = 4
-    overlapping_rounds: int = 12
-    rounds_per_screening: int | None = None
     seed: int = 42
 
     def __post_init__(self):
         _require(1 <= self.max_depth <= 16, "max_depth must lie between 1 and 16")
         _require(1 <= self.bins <= 32, "bins must lie between 1 and 32")
-        counts = (self.rounds, self.overlapping_rounds, self.rounds_per_screening)
-        _require(all(count is None or count > 0 for count in counts), "rounds must be positive")
+        _require(self.rounds > 0, "rounds must be positive")
         _require(min(self.learning_rate, self.leaf_l2) > 0, "rate and leaf_l2 must be positive")
         shares = (self.row_share, self.feature_share)
         _require(0 < min(shares) and max(shares) <= 1, "shares must lie in (0, 1]")

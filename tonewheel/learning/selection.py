@@ -4,7 +4,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
-from itertools import chain
+from itertools import chain, product
 from typing import NamedTuple
 
 import numpy as np
@@ -15,13 +15,9 @@ from tonewheel.learning.examples import NO_FOLD, VALIDATION, Batch, Examples, ca
 from tonewheel.learning.models import Model
 from tonewheel.learning.network import Epoch, fit_network
 from tonewheel.learning.parameters import Boosted, FeedForward, Logistic, Parameters, Svm
-from tonewheel.learning.screening import fit_screened
 from tonewheel.runtime import concurrently
 
 FITS_AT_ONCE = 5
-# Screening sums a gradient and a curvature for two splits per term.
-SUMS_PER_TERM_AND_CLASS = 4
-SCREENED_SUMS_PER_PASS = 9_000_000
 
 Task = tuple[Parameters, int]
 
@@ -42,11 +38,9 @@ def fit(examples: Examples, parameters: Parameters, held_out: int = NO_FOLD) ->
         case Svm(kernel="linear"):
             return Fit(linear.fit_linear_svm(examples, parameters, held_out))
         case Svm():
-            return Fit(kernels.fit_kernel_svm(examples, parameters, held_out))
-        case Boosted(rounds_per_screening=None):
-            return Fit(fit_boosted(examples, parameters, held_out))
+            return Fit(*kernels.fit_kernel_svms(examples, [(parameters, held_out)]))
         case Boosted():
-            return Fit(*fit_screened(examples, [(parameters, held_out)]))
+            return Fit(fit_boosted(examples, parameters, held_out))
         case FeedForward():
             return Fit(*fit_network(examples, parameters, held_out))
 
@@ -56,12 +50,17 @@ def fit_all(
 ) -> list[list[Fit]]:
     """Run :func:`fit` for each candidate and fold, and index the result in that order.
 
-    Fits run side by side, except with kernels, each of which caches dense rows of its own.
+    Fits run side by side, and kernels with the same landmarks share their products with them.
     """
-    runs = [partial(fit, examples, own, fold) for own in candidates for fold in held_out]
-    at_once = 1 if any(map(_has_kernel, candidates)) else FITS_AT_ONCE
-    fits = iter(concurrently(examples.table.sparkSession, runs, at_once))
-    return [[next(fits) for _ in held_out] for _ in candidates]
+    _require_rows(examples)
+    plain, anchored = [], defaultdict(list)
+    for task in product(candidates, held_out):
+        (anchored[task[0].landmarks, task[0].seed] if _has_kernel(task[0]) else plain).append(task)
+    runs = (partial(fit, examples, *task) for task in plain)
+    fits = dict(zip(plain, concurrently(examples.table.sparkSession, runs, FITS_AT_ONCE)))
+    for tasks in anchored.values():
+        fits.update(zip(tasks, map(Fit, kernels.fit_kernel_svms(examples, tasks))))
+    return [[fits[candidate, fold] for fold in held_out] for candidate in candidates]
 
 
 def try_candidates(
@@ -114,7 +113,6 @@ def _canonical(candidate: Parameters) -> Parameters:
 def _run_trials(examples: Examples, tasks: list[Task]) -> dict[Task, np.ndarray]:
     """Group the tasks that can share passes over the rows, and run the groups side by side."""
     plain = grids.Space(examples.batches, examples.class_count)
-    sums_per_model = SUMS_PER_TERM_AND_CLASS * examples.width * examples.class_count
     anchored, groups = {}, defaultdict(list)
     fitters: dict[tuple, Callable[[list[Task]], Sequence[Model]]] = {}
     for number, task in enumerate(tasks):
@@ -129,9 +127,6 @@ def _run_trials(examples: Examples, tasks: list[Task]) -> dict[Task, np.ndarray]
                     anchored[count, seed] = drawn, cached(drawn.compared_with(examples.batches))
                 key = (parameters.kernel, parameters.gamma, count, seed)
                 fitter = partial(kernels.kernel_trials, examples, *anchored[count, seed])
-            case Boosted(rounds_per_screening=int()):
-                key = (number // max(1, SCREENED_SUMS_PER_PASS // sums_per_model),)
-                fitter = partial(fit_screened, examples)
             case _:
                 key, fitter = number, lambda alone: [fit(examples, *alone[0]).model]
         groups[parameters.family, key].append(task)

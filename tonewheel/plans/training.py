@@ -185,12 +185,12 @@ def score_with_saved_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_svm_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate a grid of costs, gamma rules and kernels, and save the best model."""
-    return _tune(spark, data_dir, "svm").withColumnsRenamed(GRID_NAMES)
+    return _tune(spark, data_dir, SEARCHES["svm"]).withColumnsRenamed(GRID_NAMES)
 
 
 def tune_logistic_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate a grid of costs and penalties, and save the best model."""
-    return _tune(spark, data_dir, "logistic").withColumnsRenamed(GRID_NAMES)
+    return _tune(spark, data_dir, SEARCHES["logistic"]).withColumnsRenamed(GRID_NAMES)
 
 
 def tune_on_given_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,15 +214,20 @@ def tune_on_given_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tune_boosted_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validate 20 random settings of boosted trees with screened splits; save the best."""
-    trials = _tune(spark, data_dir, "boosted")
+def tune_boosted_search(
+    spark: SparkSession, data_dir: str, time_budget: float | None = 60
+) -> DataFrame:
+    """Cross-validate 20 random settings of boosted trees, and save the best model.
+
+    No trial starts after ``time_budget`` seconds. All 20 take 100 fits of hundreds of rounds.
+    """
+    trials = _tune(spark, data_dir, replace(SEARCHES["boosted"], time_budget=time_budget))
     return _as_int(trials, "max_depth", "rounds").withColumnRenamed("score", "mean_f1")
 
 
 def tune_feedforward_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try 20 random network shapes and rates on the validation split, and save the best model."""
-    trials = _tune(spark, data_dir, "fnn", tfidf.NETWORK_SEARCH)
+    trials = _tune(spark, data_dir, SEARCHES["fnn"], tfidf.NETWORK_SEARCH)
     whole_numbers = ("trial_no", "layer_count", "width_1", "width_2", "width_3", "width_4")
     return _as_int(trials, *whole_numbers).withColumnRenamed("score", "val_f1")
 
@@ -253,10 +258,10 @@ def _train(spark: SparkSession, data_dir: str, parameters: Parameters) -> train.
 
 
 def _tune(
-    spark: SparkSession, data_dir: str, family: str, settings: TfidfSettings = tfidf.PLAIN_COUNTS
+    spark: SparkSession, data_dir: str, search: Search, settings: TfidfSettings = tfidf.PLAIN_COUNTS
 ) -> DataFrame:
     experiment = inputs.experiment(spark, data_dir, settings)
-    tuned = train.tune(experiment, SEARCHES[family], new_folder(spark, "search"))
+    tuned = train.tune(experiment, search, new_folder(spark, "search"))
     return _as_int(tuned.tables["trials"], "trial_no")
 
 
