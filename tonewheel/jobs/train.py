@@ -177,8 +177,8 @@ def search_session(experiment: Experiment, search: Search, output: str) -> DataF
     No finished trial is run again. A stored search with other data, features, space, folds, seed or
     metric is refused.
     """
-    stored, examples, folds = _open_search(experiment, search, output)
-    with examples:
+    stored, rows, folds = _open_search(experiment, search, output)
+    with rows as examples:
         run_trials(examples, search, folds, stored)
     return stored.table()
 
@@ -190,8 +190,8 @@ def tune(experiment: Experiment, search: Search, output: str) -> Trained:
     have rows. Ties go to the earliest. ``trial_folds`` breaks that down by fold and true class.
     """
     spark, metric = experiment.corpus.sparkSession, METRICS[search.metric]
-    stored, examples, folds = _open_search(experiment, search, output)
-    with examples:
+    stored, rows, folds = _open_search(experiment, search, output)
+    with rows as examples:
         run_trials(examples, search, folds, stored)
         if not (trials := [trial for _, trial in sorted(stored.finished.items())]):
             raise ValueError("the search's limits let no trial finish")

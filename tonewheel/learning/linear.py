@@ -1,5 +1,6 @@
 """Logistic regression and support vector separators, fitted by MLlib."""
 
+import math
 from functools import partial
 
 import numpy as np
@@ -17,6 +18,8 @@ ABSENT_CLASS_BIAS = -100.0
 # Roughly the second derivative of a row's loss, averaged over rows near the optimum.
 TYPICAL_CURVATURE = 0.15
 BALLAST_VALUE = 1e9
+# About 100 MB. A pass over less is over sooner than its gradient is merged with the others.
+PARTITION_VALUES = 8_000_000
 
 
 def fit_logistic(examples: Examples, parameters: Logistic, held_out: int) -> Network:
@@ -32,16 +35,19 @@ def fit_logistic(examples: Examples, parameters: Logistic, held_out: int) -> Net
             **_solver_settings(parameters, sum(sizes.values())),
         )
         renumbered = F.array_position(F.lit(present), F.col("label")) - 1
-        fitted = estimator.fit(rows.withColumn("label", renumbered))
+        partitions = _partitions(sum(sizes.values()), _values_per_row(rows))
+        fitted = estimator.fit(rows.withColumn("label", renumbered).coalesce(partitions))
         weights[:, present] = fitted.coefficientMatrix.toArray().T
         biases[present] = fitted.interceptVector.toArray()
     return Network([weights], [biases])
 
 
-def fit_linear_svm(examples: Examples, parameters: Svm, held_out: int) -> PairVoting:
+def fit_linear_svm(
+    examples: Examples, parameters: Svm, held_out: int, is_dense: bool = False
+) -> PairVoting:
     """Fit the separators of all class pairs side by side, on the rows outside a fold."""
     rows, sizes = _training_rows(examples, held_out)
-    partitions, label = rows.rdd.getNumPartitions(), F.col("label")
+    values, label = examples.width if is_dense else _values_per_row(rows), F.col("label")
 
     def separator(lower: int, higher: int) -> np.ndarray:
         if lower not in sizes or higher not in sizes:
@@ -50,6 +56,7 @@ def fit_linear_svm(examples: Examples, parameters: Svm, held_out: int) -> PairVo
             "features", (label == lower).cast("double").alias("label"), F.lit(1.0).alias("weight")
         )
         settings = _solver_settings(parameters, sizes[lower] + sizes[higher])
+        partitions = _partitions(sizes[lower] + sizes[higher], values)
         steadied = pair.union(_ballast(examples, parameters)).coalesce(partitions)
         fitted = LinearSVC(weightCol="weight", **settings).fit(steadied)
         return np.append(fitted.coefficients.toArray(), fitted.intercept)
@@ -64,6 +71,14 @@ def _training_rows(examples: Examples, held_out: int) -> tuple[DataFrame, dict[i
     return rows, dict(rows.groupBy("label").count().collect())
 
 
+def _values_per_row(rows: DataFrame) -> float:
+    return rows.agg(F.avg(F.size(F.unwrap_udt("features")["values"]))).first()[0] or 0
+
+
+def _partitions(row_count: int, values_per_row: float) -> int:
+    return math.ceil(row_count * (1 + values_per_row) / PARTITION_VALUES)
+
+
 def _solver_settings(parameters: Logistic | Svm, row_count: int) -> dict:
     """Translate a cost on the summed loss into MLlib's penalty on the mean loss."""
     return {

@@ -19,7 +19,7 @@ from tonewheel.operators.lookups import salted_join
 from tonewheel.operators.ngrams import Grams, gram_counts
 from tonewheel.operators.ranking import number_rows, top_rows
 from tonewheel.operators.vectors import Features
-from tonewheel.runtime import collect_bounded, collect_within, for_sketching, materialize
+from tonewheel.runtime import collect_within, for_sketching, materialize
 
 # A vectorizer travels to every task. Larger vocabularies stay tables and are joined.
 MAX_TERMS = 1_000_000

@@ -189,8 +189,8 @@ class SentimentClassifier(_Stage, Estimator, HasFeaturesCol, HasLabelCol, HasVal
             examples = replace(vectorized(rows.where(~validates)), validation=validation)
         else:
             examples = vectorized(rows)
-        with examples:
-            model = selection.fit(examples, parameters).model
+        with examples as stored:
+            model = selection.fit(stored, parameters).model
         return SentimentModel(Classifier(space, model, classes, parameters), featuresCol=column)
 
 
