@@ -1,5 +1,9 @@
 """All insults and misspellings here are made up for the tests."""
 
+import math
+import random
+import re
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -85,6 +89,36 @@ def test_one_class_or_no_labels_leave_the_known_terms(spark):
         assert model == ToxicityModel(TERMS)
 
 
+def test_every_telling_word_is_learned_however_many_and_long(spark):
+    slurs = [chr(0x4E00 + n // 80) + chr(0x4E00 + n % 80) for n in range(5_200)] + ["zq" * 40]
+    texts = [" ".join(random.Random(n).sample(slurs, len(slurs))) for n in range(25)]
+    texts += [" ".join(prose(n, 9_000, 50_000)) for n in range(25)]
+    docs = documents(spark, texts)
+    model = toxicity.fit(docs, docs.selectExpr("doc_id", "int(doc_id < 25) AS toxic"))
+    assert {term.text for term in model.terms if term.weight} == set(slurs)
+
+
+def test_scores_match_comparing_every_word_with_every_term(spark):
+    model = ToxicityModel([Term("idiot", 0.9), Term("worthless", 0.5)], (4.0, -1.0), -2.0)
+    draws = random.Random(0)
+    words = ["idiot", "idot", "idioot", "idt", "wrthlss", "wrthls", "you", "not", "said", "a", "b"]
+    texts = [" ".join(draws.choices(words, k=n % 12)) for n in range(200)]
+
+    def plain_score(text):
+        evidence = sum(
+            term.weight * toxicity.EDIT_FACTOR**edits * toxicity.context_factor(text, *word.span())
+            for word in re.finditer(r"\w+", text)
+            for term in model.terms
+            for edits in [edit_distance(word[0], term.text)]
+            if edits <= sum(len(term.text) >= length for length in EDIT_LENGTHS)
+        )
+        margin = 4 * math.log1p(evidence) - min(evidence, 1) * math.log1p(len(text) / 1000) - 2
+        return 1 / (1 + math.exp(-margin))
+
+    scored = model.score(documents(spark, texts)).select("doc_id", "toxicity")
+    assert_same_rows(scored, enumerate(map(plain_score, texts)))
+
+
 def test_held_out_accuracy_and_that_held_out_labels_are_unused(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.1"
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))

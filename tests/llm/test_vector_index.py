@@ -6,7 +6,6 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, rows_of

@@ -43,7 +43,6 @@ CLOSE_QUOTE = re.compile(r"""[^"“”«»\n]*?(?:[”»]|["“'’](?!\w))""")
 NON_LETTERS = r"^\p{L}\p{M}\p{N}"
 STEM_LENGTHS = (4, 5, 6)
 MIN_STEM_WORDS = 3
-MAX_TERM_LENGTH = 40
 # A term's uses must be this much likelier under its own toxic share than under the corpus's.
 MIN_LOG_RATIO = math.log(100_000)
 # Clean uses that every term is assumed to have, so that rare terms weigh little.
@@ -84,13 +83,12 @@ def fit(
     label_column: str = "toxic",
     known_terms: Sequence[Term] = (),
     max_rows: int = 30_000,
-    max_terms: int = 5_000,
     min_precision: float = 0.8,
 ) -> ToxicityModel:
     """Learn a lexicon and its calibration from a hash sample of at most ``max_rows`` labels.
 
-    The lexicon holds ``known_terms``, at most ``max_terms`` words and stems of whose uses at least
-    ``min_precision`` are in toxic texts, and as many harmless words that would match them. Copies
+    The lexicon holds ``known_terms``, all of the sample's words and stems of whose uses at least
+    ``min_precision`` are in toxic texts, and all its harmless words that would match them. Copies
     and most near copies count once. Null labels and ids are ignored. Without both classes, the
     model is ``known_terms`` with the default calibration.
     """
@@ -109,12 +107,11 @@ def fit(
 
     uses = materialize(
         examples.select("toxic", F.explode(F.array_distinct(words)).alias("word"))
-        .where(F.length("word") <= MAX_TERM_LENGTH)
         .groupBy("word")
         .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
     )
-    terms = [*known_terms, *_mine_terms(uses, min_precision, max_terms)]
-    terms += _harmless_words(uses, terms, max_terms)
+    terms = [*known_terms, *_mine_terms(uses, min_precision)]
+    terms += _harmless_words(uses, terms)
 
     hits = find_terms(spark, F.col("text"), terms)
     features = array_to_vector(F.array(*_features(F.col("text"), hits))).alias("features")
@@ -174,7 +171,7 @@ def _lowest_shingle(words: Column) -> Column:
     return F.array_min(F.transform(words, lambda _, n: F.xxhash64(*window(words, n, 3))))
 
 
-def _mine_terms(uses: DataFrame, min_precision: float, limit: int) -> list[Term]:
+def _mine_terms(uses: DataFrame, min_precision: float) -> list[Term]:
     """Pick the words and stems whose uses lie in toxic texts far more often than by chance."""
     toxic, clean = F.col("toxic"), F.col("clean")
     toxic_uses, clean_uses = uses.agg(F.sum(toxic), F.sum(clean)).first()
@@ -197,18 +194,16 @@ def _mine_terms(uses: DataFrame, min_precision: float, limit: int) -> list[Term]
     chosen = (
         candidates.where((share >= max(min_precision, chance)) & (log_ratio >= MIN_LOG_RATIO))
         .orderBy(log_ratio.desc(), "word", "stem")
-        .limit(limit)
         .select("word", toxic / (toxic + clean + PRIOR_USES), "stem")
     )
     return [Term(*row) for row in chosen.collect()]
 
 
-def _harmless_words(uses: DataFrame, terms: Sequence[Term], limit: int) -> list[Term]:
+def _harmless_words(uses: DataFrame, terms: Sequence[Term]) -> list[Term]:
     """Pick the words that match a term but mostly occur in clean texts, and do so repeatedly."""
     harmless = (
         uses.where("clean > 1 AND clean > toxic")
         .where(F.size(find_terms(uses.sparkSession, F.col("word"), terms)) > 0)
         .orderBy(F.desc("clean"), "word")
-        .limit(limit)
     )
     return [Term(row.word, 0.0) for row in harmless.collect()]
