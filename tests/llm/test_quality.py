@@ -98,3 +98,9 @@ def test_verdicts_follow_the_labels_without_python_or_a_shuffle(spark, medium_di
     kept = labelled.where("n_words >= 50").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
     shares = dict(rows_of(kept))
     assert shares[1] > 0.98 and shares[0] < 0.02
+
+
+def test_blank_lines_do_not_hide_duplicate_ones(spark):
+    lines = [line for n in range(30) for line in (" ".join(prose(n, 12)), "Home", "Next", "Top")]
+    judged = quality.judge(documents(spark, ["\n".join(lines), "\n\n".join(lines)]))
+    assert rows_of(judged.select("rejected_by")) == [("duplicate_lines",)] * 2

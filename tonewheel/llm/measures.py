@@ -50,10 +50,14 @@ def letterless_words(text: Column, words: Column) -> Column:
     return F.size(F.filter(words, lambda word: ~word.rlike(r"\p{L}")))
 
 
+def line_count(text: Column, words: Column) -> Column:
+    """Count the lines that hold a word."""
+    return F.size(_filled_lines(text))
+
+
 def duplicate_lines(text: Column, words: Column) -> Column:
     """Count the lines that hold a word and equal an earlier line."""
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
-    return let(lines, lambda filled: F.size(filled) - F.size(F.array_distinct(filled)))
+    return let(_filled_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
 def repeated_words(text: Column, words: Column) -> Column:
@@ -87,6 +91,10 @@ def repeated_words(text: Column, words: Column) -> Column:
     return let(F.transform(first_words, hashed), counted)
 
 
+def _filled_lines(text: Column) -> Column:
+    return F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
+
+
 def _tied(values: Column, lead: Callable[[Column], Column]) -> Column:
     """Sort ``values`` and keep those whose leading part equals a neighbour's."""
 
@@ -106,7 +114,7 @@ MEASURES: dict[str, Measure] = {
     "n_symbols": symbol_count,
     "n_capitals": capital_count,
     "n_letterless_words": letterless_words,
-    "n_lines": lambda text, words: F.size(F.split(text, "\n")),
+    "n_lines": line_count,
     "n_dup_lines": duplicate_lines,
     "n_repeat_words": repeated_words,
 }

@@ -23,7 +23,7 @@ WITH texts AS MATERIALIZED (
         len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
         len(regexp_extract_all(body, '\p{Lu}')) AS n_capitals,
         len([word FOR word IN words IF NOT regexp_matches(word, '\p{L}')]) AS n_letterless,
-        len(lines) AS n_lines,
+        len(filled) AS n_lines,
         len(filled) - len(list_distinct(filled)) AS n_dup_lines,
         coalesce(n, 0) AS n_repeat_words
     FROM texts LEFT JOIN covered USING (row_no)
