@@ -67,6 +67,21 @@ def test_edits_are_tolerated_but_key_phrases_are_not_optional(spark):
     assert len(found[0].notices) == 1 and 0.6 < found[0].license_score < 1
 
 
+def test_a_licence_is_not_taken_for_one_whose_name_it_contains(spark):
+    expected = {
+        "under the GNU Lesser General Public License, version 2.1": ["gpl", "lgpl", "lgpl-2.1"],
+        "under the GNU Affero General Public License version 3": ["agpl", "agpl-3.0", "gpl"],
+        "Creative Commons Attribution-NonCommercial 4.0": ["cc-by-nc"],
+        "a Creative Commons Attribution Share Alike licence": ["cc-by-sa"],
+        "Creative Commons Attribution 4.0 International": ["cc-by"],
+        "SPDX-License-Identifier: GPL-2.0-only": ["gpl-2.0"],
+        "SPDX-License-Identifier: BSD-3-Clause": ["bsd-3-clause"],
+        "MIT License\n\nCopyright": ["mit"],
+    }
+    found = licenses.scan(documents(spark, expected)).select("text", "licenses")
+    assert dict(rows_of(found)) == expected
+
+
 def test_rarer_words_weigh_more(spark):
     docs = documents(spark, ["the the licence", "the", None])
     words = licenses.words_of(licenses.text_of("text"))

@@ -6,12 +6,14 @@ from typing import NamedTuple
 class Notice(NamedTuple):
     """A licence's usual wording, and the key phrases without which it is not that licence.
 
-    With no ``phrases``, the whole wording must stand word for word.
+    With no ``phrases``, the whole wording must stand word for word. Any of the phrases ``unless``,
+    in or next to the wording, shows that another licence is meant.
     """
 
     label: str
     wording: str
     phrases: tuple[str, ...] = ()
+    unless: tuple[str, ...] = ()
 
 
 # Phrases that name a whole family of terms.
@@ -21,42 +23,66 @@ BASE_NOTICES = (
     Notice("reserved", "all rights reserved"),
 )
 
+# The identifiers of the commonest licences in the SPDX list.
+SPDX_IDS = (
+    *("0BSD", "AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC0-1.0"),
+    *("EPL-2.0", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0"),
+    *("Unlicense", "Zlib"),
+)
+# The GNU licences: their label, name and version.
+GNU_LICENSES = (
+    ("agpl-3.0", "GNU Affero General Public License", "3"),
+    ("gpl-2.0", "GNU General Public License", "2"),
+    ("gpl-3.0", "GNU General Public License", "3"),
+    ("lgpl-2.0", "GNU Library General Public License", "2"),
+    ("lgpl-2.1", "GNU Lesser General Public License", "2.1"),
+    ("lgpl-3.0", "GNU Lesser General Public License", "3"),
+)
+GNU_VARIANTS = ("Affero General", "Lesser General", "Library General")
+# The restricted Creative Commons licences, and how their terms are written after "Attribution".
+CC_RESTRICTIONS = {
+    "cc-by-nc": ("NonCommercial", "Non-Commercial"),
+    "cc-by-nd": ("NoDerivatives", "No Derivatives", "NoDerivs"),
+    "cc-by-sa": ("ShareAlike", "Share Alike"),
+}
+
+
+def _gnu_notices(label: str, name: str, version: str) -> list[Notice]:
+    own = tuple(variant for variant in GNU_VARIANTS if variant in name)
+    phrases, unless = (*own, "general public", f"version {version}"), () if own else GNU_VARIANTS
+    wordings = (
+        f"{name}, version {version}",
+        f"under the terms of the {name} as published by the Free Software Foundation, either "
+        f"version {version} of the License",
+    )
+    return [Notice(label, wording, phrases, unless) for wording in wordings]
+
+
+def _commons_notices() -> list[Notice]:
+    name = "Creative Commons Attribution"
+    longer = [Notice(label, f"{name}-{t}") for label, own in CC_RESTRICTIONS.items() for t in own]
+    plain = Notice("cc-by", name, unless=tuple(notice.wording for notice in longer))
+    return [plain, *longer, *(Notice(label, label) for label in CC_RESTRICTIONS)]
+
+
 # The short statements and standard headers of public licences.
 NOTICES = (
     *BASE_NOTICES,
+    *(Notice(name.lower(), f"SPDX-License-Identifier: {name}") for name in SPDX_IDS),
+    *(notice for licence in GNU_LICENSES for notice in _gnu_notices(*licence)),
+    *_commons_notices(),
     Notice("agpl", "GNU Affero General Public License"),
     Notice(
         "apache-2.0", "Licensed under the Apache License, Version 2.0", ("apache license", "2.0")
     ),
-    Notice("apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
     Notice(
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met",
         ("source and binary forms", "permitted provided"),
     ),
-    Notice("cc-by", "Creative Commons Attribution"),
-    Notice("cc-by-nc", "CC BY-NC"),
-    Notice("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    Notice("cc-by-nd", "CC BY-ND"),
-    Notice("cc-by-sa", "CC BY-SA"),
-    Notice("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
     Notice("cc0-1.0", "CC0 1.0 Universal", ("cc0 1.0",)),
     Notice("gfdl", "GNU Free Documentation License"),
-    Notice("gpl-2.0", "GNU General Public License, version 2", ("general public", "version 2")),
-    Notice(
-        "gpl-2.0",
-        "under the terms of the GNU General Public License as published by the Free Software "
-        "Foundation; either version 2 of the License",
-        ("gnu general public", "version 2"),
-    ),
-    Notice("gpl-3.0", "GNU General Public License, version 3", ("general public", "version 3")),
-    Notice(
-        "gpl-3.0",
-        "under the terms of the GNU General Public License as published by the Free Software "
-        "Foundation, either version 3 of the License",
-        ("gnu general public", "version 3"),
-    ),
     Notice(
         "isc",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
@@ -64,8 +90,7 @@ NOTICES = (
         ("with or without fee", "hereby granted"),
     ),
     Notice("lgpl", "GNU Lesser General Public License"),
-    Notice("mit", "under the MIT License", ("mit license",)),
-    Notice("mit", "SPDX-License-Identifier: MIT"),
+    Notice("mit", "MIT License"),
     Notice(
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "

@@ -26,7 +26,7 @@ WORDS_PER_ANCHOR = 4
 POSTINGS_TYPE = "map<string, array<struct<notice: int, offset: int>>>"
 TEMPLATES_TYPE = (
     "array<struct<label: string, length: int, slack: int, votes: int, phrases: array<string>, "
-    "weights: array<struct<word: string, idf: double>>, total: double>>"
+    "unless: array<string>, weights: array<struct<word: string, idf: double>>, total: double>>"
 )
 
 
@@ -89,13 +89,16 @@ def _build_index(notices: Sequence[Notice], idf: Mapping[str, float]) -> tuple[d
         for offset, word in anchors:
             postings[word].append({"notice": number, "offset": offset})
         weights = [{"word": word, "idf": idf[word]} for word in dict.fromkeys(words)]
+        unless = [_split(phrase) for phrase in notice.unless]
+        slack = 1 + len(words) // WORDS_PER_ANCHOR if notice.phrases else 0
         templates.append(
             {
                 "label": notice.label,
                 "length": len(words),
-                "slack": 1 + len(words) // WORDS_PER_ANCHOR if notice.phrases else 0,
+                "slack": max([slack, *(len(phrase) - len(words) for phrase in unless)]),
                 "votes": min(2, len(anchors)),
                 "phrases": [f" {' '.join(_split(p))} " for p in notice.phrases or [notice.wording]],
+                "unless": [f" {' '.join(phrase)} " for phrase in unless],
                 "weights": weights,
                 "total": sum(weight["idf"] for weight in weights),
             }
@@ -127,7 +130,7 @@ def _agreeing_votes(words: Column, postings: Mapping[str, list], templates: Colu
 
 
 def _verified(words: Column, place: Column, template: Column) -> Column:
-    """Score the words at a place against a notice; null if a key phrase is missing."""
+    """Score the words at a place against a notice; null if its phrases rule it out."""
     first = F.greatest(place["start"] - template["slack"], F.lit(0))
     end = place["start"] + template["length"] + template["slack"]
 
@@ -136,7 +139,8 @@ def _verified(words: Column, place: Column, template: Column) -> Column:
         found = F.filter(template["weights"], lambda w: F.array_contains(window, w["word"]))
         covered = F.aggregate(found, F.lit(0.0), lambda total, w: total + w["idf"])
         has_phrases = F.forall(template["phrases"], lambda phrase: F.contains(spaced, phrase))
-        return F.when(has_phrases, F.round(covered / template["total"], 9))
+        is_other = F.exists(template["unless"], lambda phrase: F.contains(spaced, phrase))
+        return F.when(has_phrases & ~is_other, F.round(covered / template["total"], 9))
 
     around = F.transform(F.sequence(first, end - 1), lambda position: F.get(words, position))
     return F.struct(
