@@ -53,11 +53,10 @@ def classes_of(members: DataFrame) -> DataFrame:
     return materialize(classes.withColumn("node", F.monotonically_increasing_id()))
 
 
-def label_members(members: DataFrame, classes: DataFrame, tallies: DataFrame) -> DataFrame:
-    """Add ``n_links`` and ``component_id``, the smallest id in reach, to the rows (id, key).
+def label_classes(classes: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Return ``key``, ``n_links`` and ``component_id``, the smallest id in reach, of linked classes.
 
-    Rows of one class link with each other, and a null key links with nothing. ``group`` is a
-    number that the rows of one component share, and null for rows without links.
+    Rows of one class link with each other. ``group`` is a number that one component's classes share.
     """
     tallies = materialize(tallies)
     roots = connected_components(tallies.select("node", "root"))
@@ -75,7 +74,11 @@ def label_members(members: DataFrame, classes: DataFrame, tallies: DataFrame) ->
     )
     linked = materialize(linked)
     smallest = per_key(linked, "group", F.min("first_id").alias("component_id"))
-    labels = linked.drop("first_id").join(smallest, "group")
+    return linked.drop("first_id").join(smallest, "group")
+
+
+def label_members(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Give the rows (id, key) the labels of their classes. A null key links with nothing."""
     return members.join(labels, "key", "left").withColumns(
         {
             "n_links": F.coalesce("n_links", F.lit(0)),

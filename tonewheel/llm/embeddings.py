@@ -2,9 +2,10 @@
 
 On the unit sphere, a cosine of at least t is a distance of at most r = sqrt(2 - 2t). Every vector
 lives in the cell of its nearest pivot. The segment between neighbours of different cells crosses
-the plane that parts the two, so by the triangle inequality their distances to that plane sum to at
-most r, and one of them is within r / 2 of it. Each vector therefore visits the cells whose boundary
-is that near, and cells join their residents with each other and with their visitors independently.
+the plane that parts the two, so by the triangle inequality both are within r of it. Of every two
+cells one is the host, and the other's vectors visit it if they are that near the boundary. Cells
+then join their residents with each other and with their visitors independently, and no two vectors
+meet twice.
 
 How much this prunes depends on how clustered the vectors are: if they fill the sphere evenly, the
 work stays nearly quadratic. Large cells are cut into tiles, so it is always spread evenly.
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from tonewheel.functions.expressions import named
 from tonewheel.llm.batches import bounds_of, flat, groups, lists
 from tonewheel.llm.columns import digest_of
-from tonewheel.llm.components import TALLY_SCHEMA, Tally, classes_of, label_members
+from tonewheel.llm.components import TALLY_SCHEMA, Tally, classes_of, label_classes, label_members
 from tonewheel.runtime import materialize, over_all_cores
 
 STRIP_ROWS = 128
@@ -82,7 +83,7 @@ def near_duplicates(
         .sortWithinPartitions(*TILE, "own_part")
         .mapInArrow(join_tiles, TALLY_SCHEMA)
     )
-    return label_members(members, classes, tallies).select(
+    return label_members(members, label_classes(classes, tallies)).select(
         F.col("id").alias(id_column),
         "n_links",
         "component_id",
@@ -107,7 +108,7 @@ def _by_width(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, pa.Table |
 
 def _place(vectors: DataFrame, pivot_rows: pa.Table, min_cosine: float) -> DataFrame:
     """Add each vector's ``home`` cell and the cells that it ``visits``."""
-    reach = math.sqrt(max(2 - 2 * min_cosine, 0) + MARGIN) / 2
+    reach = math.sqrt(max(2 - 2 * min_cosine, 0) + MARGIN)
     by_width = {width: _unit(_scaled(rows["vector"])) for width, rows in _by_width(pivot_rows)}
     shared = vectors.sparkSession.sparkContext.broadcast(by_width)
 
@@ -116,7 +117,9 @@ def _place(vectors: DataFrame, pivot_rows: pa.Table, min_cosine: float) -> DataF
         home = cosines.argmax(axis=1)
         pivot_distances = np.sqrt(np.maximum(2 - 2 * pivots[home] @ pivots.T, 0) + MARGIN)
         near = cosines.max(axis=1, keepdims=True) - cosines <= reach * pivot_distances + MARGIN
-        near[np.arange(len(rows)), home] = False
+        # By turns the higher and the lower cell is the host, so each hosts half of the others.
+        steps = np.arange(len(pivots)) - home[:, None]
+        near &= (steps != 0) & ((steps > 0) == (steps % 2 == 1))
         visits = lists(np.nonzero(near)[1], bounds_of(near.sum(axis=1)))
         return rows.append_column("home", pa.array(home)).append_column("visits", visits)
 
@@ -146,26 +149,20 @@ def _tiles(placed: DataFrame, tile_rows: int) -> DataFrame:
     own_part = F.when(resident, F.pmod(lot, residents)).otherwise(residents + F.pmod(lot, visitors))
     last_partner = F.when(resident, residents + visitors).otherwise(residents) - 1
     return (
-        stays.withColumn("visits", F.when(resident, F.col("visits")).otherwise(F.array()))
-        .join(F.broadcast(part_counts.where(residents > 0)), ["width", "cell"])
+        stays.join(F.broadcast(part_counts.where(residents > 0)), ["width", "cell"])
         .withColumn("own_part", own_part)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
         .withColumns({"part": F.least(own, "partner"), "other_part": F.greatest(own, "partner")})
-        .select(*TILE, own, "node", "copies", "vector", "home", "visits")
+        .select(*TILE, own, "node", "copies", "vector")
     )
 
 
 def _join_tile(tile: pa.Table, min_cosine: float) -> pa.RecordBatch:
     """Link the rows of a tile's first part with those of its other part, or with each other."""
-    cell, part, other_part = (tile[name][0].as_py() for name in TILE[1:])
+    part, other_part = (tile[name][0].as_py() for name in TILE[2:])
     split = int(np.searchsorted(tile["own_part"].to_numpy(), part, "right"))
-    scaled, homes, tally = _scaled(tile["vector"]), tile["home"].to_numpy(), Tally(tile)
+    scaled, tally = _scaled(tile["vector"]), Tally(tile)
     units, squares = _unit(scaled), (scaled**2).sum(axis=1)
-    # Two vectors that visit each other's cells meet twice; only the lower cell counts them.
-    visited, visit_counts = flat(tile["visits"])
-    met_before = np.zeros((len(tile), cell + 1), bool)
-    met_before[np.repeat(np.arange(len(tile)), visit_counts), np.minimum(visited, cell)] = True
-    met_before[:, cell] = False
 
     for start in range(0, split, STRIP_ROWS):
         first = start if part == other_part else split
@@ -173,7 +170,7 @@ def _join_tile(tile: pa.Table, min_cosine: float) -> pa.RecordBatch:
         found = np.flatnonzero(cosines >= min_cosine - MARGIN)
         left, right = np.divmod(found, max(cosines.shape[1], 1))
         left, right = left + start, right + first
-        linked = (left < right) & ~met_before[left, np.minimum(homes[right], cell)]
+        linked = left < right
         close = np.flatnonzero(cosines.ravel()[found] < min_cosine + MARGIN)
         products = (scaled[left[close]] * scaled[right[close]]).sum(axis=1)
         lengths = np.sqrt(squares[left[close]] * squares[right[close]])

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tonewheel.functions.expressions import named
 from tonewheel.llm.batches import bounds_of, flat, groups, lists, run_bounds
 from tonewheel.llm.columns import digest_of, per_key, text_of, with_match
-from tonewheel.llm.components import TALLY_SCHEMA, Tally, classes_of, label_members
+from tonewheel.llm.components import TALLY_SCHEMA, Tally, classes_of, label_classes, label_members
 from tonewheel.llm.overlaps import overlap_counts
 from tonewheel.llm.shingles import shingle_sets
 from tonewheel.runtime import materialize, over_all_cores, task_count
@@ -56,7 +56,7 @@ def link_documents(
     are null. Other columns are left out, and an empty table gives an empty one.
     """
     texts = docs.select(named(id_column).alias("id"), text_of(column).alias("text"))
-    return _labelled(texts, width, min_similarity, block_rows).select(
+    return label_members(*_linked(texts, width, min_similarity, block_rows)).select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "component_id", "n_links"
     )
 
@@ -76,16 +76,18 @@ def keep_one_per_group(
     rows = docs.select(
         F.struct("*").alias("row"), named(id_column).alias("id"), text_of(column).alias("text")
     )
-    linked = _labelled(rows.drop("row"), width, min_similarity, block_rows).where("n_links > 0")
-    linked = materialize(linked.select("key", "group", "component_id").distinct())
+    _, labels = _linked(rows.drop("row"), width, min_similarity, block_rows)
+    linked = materialize(labels.select("key", "group", "component_id"))
     found = with_match(rows, "found", digest_of(F.col("text")), linked, linked.count())
     firsts = found.where("found IS NOT NULL AND id <=> found.component_id")
     chosen = firsts.groupBy("found.group").agg(F.min_by("row", "found.key").alias("row"))
     return found.where("found IS NULL").select("row.*").union(chosen.select("row.*"))
 
 
-def _labelled(texts: DataFrame, width: int, min_similarity: float, block_rows: int) -> DataFrame:
-    """Join rows (id, text), and return them as :func:`label_members` does, with their ``size``."""
+def _linked(
+    texts: DataFrame, width: int, min_similarity: float, block_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Join rows (id, text). Return them as (id, size, key), and the labels of their classes."""
     threshold = Fraction(min_similarity).limit_denominator(10**6)
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and min_similarity above 0 and at most 1")
@@ -128,7 +130,7 @@ def _labelled(texts: DataFrame, width: int, min_similarity: float, block_rows: i
         .sortWithinPartitions(*TILE, "own_block")
         .mapInArrow(multiply, TALLY_SCHEMA)
     )
-    return label_members(members, classes, tallies)
+    return members, label_classes(classes, tallies)
 
 
 def _spare(size: Column, threshold: Fraction) -> Column:
