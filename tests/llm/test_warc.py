@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PythonException
 
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, rows_of, setting
 from tests.llm.corpora import ODD_TEXTS, as_tables, prose, with_clashes
 from tonewheel.llm import queries, warc
 
@@ -94,3 +94,16 @@ def test_damage_is_noticed(spark, tmp_path):
 def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
     assert rows_of(warc.write_archive(pages(spark, []), str(tmp_path))) == []
     assert warc.read_archive(spark, str(tmp_path)).count() == 0
+
+
+def test_a_folder_means_what_it_means_to_hadoop(spark, tmp_path, monkeypatch):
+    table = pages(spark, crawl()[:9])
+    with setting(spark, "fs.viewfs.mounttable.crawls.link./mounted", tmp_path.as_uri()):
+        with setting(spark, "fs.defaultFS", "viewfs://crawls"):
+            warc.write_archive(table, "/mounted/first crawl")
+        assert warc.read_archive(spark, "viewfs://crawls/mounted/first crawl").count() == 9
+    assert list(files_in(tmp_path / "first crawl")) == ["pages-00000-00000.warc.gz"]
+
+    monkeypatch.setattr(warc, "SCHEMES", ("hdfs",))
+    with pytest.raises(ValueError, match="tasks cannot open"):
+        warc.write_archive(table, str(tmp_path / "refused"))

@@ -29,7 +29,7 @@ from tonewheel.functions.expressions import named, uniform
 from tonewheel.llm.batches import by_bytes
 from tonewheel.llm.columns import text_of, with_match
 from tonewheel.llm.warc_records import Page, info_record, page_record, read_pages
-from tonewheel.runtime import collect_bounded, materialize, over_all_cores
+from tonewheel.runtime import collect_bounded, hadoop_path, materialize, over_all_cores
 from tonewheel.sources.tables import read_or_empty
 
 MAX_SHARDS = 20_000
@@ -38,6 +38,8 @@ SAMPLES_PER_SHARD = 16
 HEADER_BYTES = 500
 STEP_BYTES = 4 * 2**20
 GZIP_CONTAINER = 31
+# The file systems that a task can open through Arrow.
+SCHEMES = ("abfs", "abfss", "file", "gs", "hdfs", "s3", "s3a", "s3n")
 MANIFEST_SCHEMA = "file string, shard bigint, records bigint, bytes bigint, sha256 string"
 PAGE_SCHEMA = pa.schema(
     {
@@ -69,8 +71,10 @@ def write_archive(
 
     Of equal payloads of at least ``min_revisit_bytes``, that with the smallest id is a response
     and the others revisit it. A shard takes about ``shard_bytes`` of pages, or more if there would
-    be over ``MAX_SHARDS``. Files stay within ``file_bytes`` unless one record is larger. All
-    executors must reach ``folder``, and one that already holds an archive is refused.
+    be over ``MAX_SHARDS``. Files stay within ``file_bytes`` unless one record is larger.
+
+    ``folder`` means what it means to Spark, default file system and mount points included. One that
+    already holds an archive, or that lies on none of the ``SCHEMES``, is refused before any work.
 
     A null text is an empty payload, and a null URL or id reads back as null. White space and
     control characters in URLs are percent-encoded. Rows that tie for the smallest id are all
@@ -80,7 +84,9 @@ def write_archive(
     spark = pages.sparkSession
     if read_or_empty(spark, f"{folder}/manifest", MANIFEST_SCHEMA).inputFiles():
         raise FileExistsError(f"{folder} already holds an archive")
-    payload = text_of(column).cast("binary")
+    files, path = hadoop_path(spark, folder)
+    files.mkdirs(path)
+    target, payload = _resolved(spark, folder), text_of(column).cast("binary")
     rows = pages.select(
         named(id_column).cast("bigint").alias("page_id"),
         named(url_column).alias("url"),
@@ -107,19 +113,19 @@ def write_archive(
         records = (row for batch in batches for row in zip(batch["shard"], batch["member"]))
         for shard, own in groupby(records, lambda row: row[0].as_py()):
             members = (member.as_py() for _, member in own)
-            written = _write_shard(folder, shard, members, file_bytes, date)
+            written = _write_shard(target, shard, members, file_bytes, date)
             yield pa.RecordBatch.from_pylist(list(written))
 
     members = _with_originals(rows, index, min_revisit_bytes).mapInArrow(
         compress, "url string, page_id bigint, digest binary, shard bigint, member binary"
     )
-    files = (
+    manifest = (
         members.repartitionById(len(boundaries.value) + 1, F.col("shard").cast("int"))
         .sortWithinPartitions("shard", "url", "page_id", "digest")
         .select("shard", "member")
         .mapInArrow(write, MANIFEST_SCHEMA)
     )
-    materialize(files).coalesce(1).write.mode("append").parquet(f"{folder}/manifest")
+    materialize(manifest).coalesce(1).write.mode("append").parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
 
 
@@ -128,12 +134,12 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
     A missing manifest or file, a wrong digest and a wrong number of records are errors.
     """
+    manifest, source = spark.read.parquet(f"{folder}/manifest"), _resolved(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in (row for batch in batches for row in batch.to_pylist()):
-            yield from _read_file(folder, entry["file"], entry["records"])
+            yield from _read_file(source, entry["file"], entry["records"])
 
-    manifest = spark.read.parquet(f"{folder}/manifest")
     return over_all_cores(manifest).mapInArrow(read, from_arrow_schema(PAGE_SCHEMA))
 
 
@@ -175,10 +181,16 @@ def _with_originals(rows: DataFrame, index: DataFrame, min_bytes: int) -> DataFr
     ).drop("found")
 
 
+def _resolved(spark: SparkSession, folder: str) -> str:
+    """Return the address at which Hadoop finds an existing folder, for tasks to open."""
+    files, path = hadoop_path(spark, folder)
+    address = files.resolvePath(path).toUri()
+    if address.getScheme() not in SCHEMES:
+        raise ValueError(f"tasks cannot open {address}: an archive must lie on one of {SCHEMES}")
+    return address.toASCIIString()
+
+
 def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    """Open a folder as Spark names it."""
-    if not re.match(r"\w+:/", folder):
-        return fs.LocalFileSystem(), folder
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
 
 
