@@ -33,14 +33,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data with marks, and bring ``n_chars`` up to date.
+    """Replace personal data with marks, and bring ``n_chars`` up to date if there is one.
 
     Every row stays, repeated ones too. A null text stays null and has a null ``n_chars``.
     """
     recipe.limit_batches(spark)
     redacted = recipe.personal_data_detector(spark).redacted(F.col("text"))
     docs = spread(docs).withColumn("text", redacted)
-    return docs.withColumn("n_chars", F.length("text").cast("bigint"))
+    length = F.length("text").cast("bigint")
+    return docs.withColumn("n_chars", length) if "n_chars" in docs.columns else docs
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
