@@ -9,7 +9,8 @@ intact, so the words that share such a half form a list of their own, and a list
 long is halved again in the same way.
 """
 
-from bisect import bisect_right
+import sys
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from os.path import commonprefix
@@ -20,13 +21,14 @@ from pyspark.sql import functions as F
 
 from tonewheel.llm.batches import whole_groups
 from tonewheel.llm.columns import ascii_lower, per_key, text_of
-from tonewheel.runtime import materialize
+from tonewheel.runtime import materialize, over_all_cores
 
 # The letters of ASCII, and the upper half of Latin-1 from its first letter on.
 LETTERS = r"A-Za-zÀ-ÿ"
 LIST_WORDS = 4_096
 # Any distance beyond one edit.
 FAR = 2
+LAST_LETTER = chr(sys.maxunicode)
 
 Band = tuple[int, int, int]
 
@@ -102,62 +104,63 @@ class SortedWords:
         self.words = sorted(words)
         self.shared = [len(commonprefix(pair)) for pair in zip(["", *self.words], self.words)]
 
-    def near(self, seeker: str) -> Iterator[str]:
-        """Yield the words that are exactly one edit from ``seeker``."""
-        rows, at = [(FAR, 0, 1 if seeker else FAR)], 0
-        while at < len(self.words):
-            word = self.words[at]
-            del rows[self.shared[at] + 1 :]
-            while len(rows) <= len(word) and min(rows[-1]) < FAR:
-                rows.append(_next_band(rows[-1], seeker, len(rows), word[len(rows) - 1]))
-            if min(rows[-1]) >= FAR:
-                hopeless = word[: len(rows) - 1]
-                at = bisect_right(self.words, hopeless, at, key=lambda own: own[: len(hopeless)])
-                continue
-            surplus = len(seeker) - len(word)
-            if abs(surplus) <= 1 and rows[-1][1 + surplus] == 1:
-                yield word
-            at += 1
+    def near(self, seeker: str, only_earlier: bool = False) -> Iterator[str]:
+        """Yield the words that are exactly one edit from ``seeker``, or those that sort before it."""
+        words, rows, at = self.words, [(FAR, 0, 1)], 0
+        end = bisect_left(words, seeker) if only_earlier else len(words)
+        while at < end:
+            word, depth = words[at], self.shared[at]
+            del rows[depth + 1 :]
+            for letter in word[depth:]:
+                band = _next_band(rows[depth], seeker, depth, letter)
+                if min(band) >= FAR:
+                    # The edit is spent, so only one of the seeker's letters here can continue.
+                    viable = (c for c in seeker[max(depth - 1, 0) : depth + 2] if c > letter)
+                    at = bisect_left(words, word[:depth] + min(viable, default=LAST_LETTER), at + 1)
+                    break
+                rows.append(band)
+                depth += 1
+            else:
+                surplus = len(seeker) - depth
+                if abs(surplus) <= 1 and rows[depth][1 + surplus] == 1:
+                    yield word
+                at += 1
 
 
 def _next_band(above: Band, seeker: str, depth: int, letter: str) -> Band:
-    """Return the distances from a prefix of ``depth`` letters to the seeker's of about that many.
+    """Return the band of a prefix that adds ``letter`` to one of ``depth`` letters.
 
-    They are to its prefixes of one letter fewer, as many, and one more.
+    A band holds the distances to the seeker's prefixes of one letter fewer, as many, and one more.
     """
-    band, beside = [], FAR
-    for length, diagonal, upper in zip(range(depth - 1, depth + 2), above, (*above[1:], FAR)):
-        replaced = diagonal + (seeker[length - 1 : length] != letter)
-        beside = min(replaced, upper + 1, beside + 1) if length <= len(seeker) else FAR
-        band.append(beside)
-    return tuple(band)
+    shorter = min(above[0] + (seeker[depth - 1 : depth] != letter), above[1] + 1)
+    even = min(above[1] + (seeker[depth : depth + 1] != letter), above[2] + 1, shorter + 1)
+    return shorter, even, min(above[2] + (seeker[depth + 1 : depth + 2] != letter), even + 1)
 
 
 def _near_pairs(words: DataFrame, list_words: int) -> DataFrame:
     """Return every two near words once, as the rows ``left`` and ``right`` of ``words``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, bounds in whole_groups(batches, "list"):
-            spelt, is_listed = table["word"].to_pylist(), table["is_listed"].to_pylist()
+        for table, bounds in whole_groups(batches, "list", "length"):
+            spelt, lengths = table["word"].to_pylist(), table["length"].to_pylist()
             left, right = [], []
             for rows in map(range, bounds, bounds[1:]):
-                listed = {spelt[row]: row for row in rows if is_listed[row]}
+                listed = {spelt[row]: row for row in rows if len(spelt[row]) == lengths[row]}
                 if not listed or len(rows) == 1:
                     continue
                 ordered = SortedWords(listed)
                 for row in rows:
-                    for word in ordered.near(spelt[row]):
-                        if (len(word), word) < (len(spelt[row]), spelt[row]):
-                            left.append(listed[word])
-                            right.append(row)
+                    for word in ordered.near(spelt[row], only_earlier=spelt[row] in listed):
+                        left.append(listed[word])
+                        right.append(row)
             if left:
                 entries = table.select(["word", "n"]).to_struct_array().combine_chunks()
                 yield pa.record_batch({"left": entries.take(left), "right": entries.take(right)})
 
     entry = words.schema.simpleString()
-    is_listed = (F.length("rest") == F.col("width")).alias("is_listed")
-    members = _short_lists(words, list_words).select("list", "word", "n", is_listed)
-    together = members.repartition("list").sortWithinPartitions("list")
+    length = (F.length("word") - F.length("rest") + F.col("width")).alias("length")
+    members = _short_lists(words, list_words).select("list", length, "word", "n")
+    together = over_all_cores(members, "list").sortWithinPartitions("list", "length")
     return together.mapInArrow(scan, f"left {entry}, right {entry}").distinct()
 
 
