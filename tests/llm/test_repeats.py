@@ -90,4 +90,4 @@ def test_the_report_matches_counting_on_the_standard_table(spark, data_root):
         (n, size := len(t.encode()), size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
         for n, t, (runs, kept) in zip(ids, texts, count_every_window(texts, 400))
     ]
-    assert_same_rows(queries.repeated_passages(spark, folder), expected)
+    assert_same_rows(queries.repeated_passages(spark, folder), [(*r, r[2] > 0) for r in expected])

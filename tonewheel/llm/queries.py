@@ -74,6 +74,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         (size - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("removed") > 0).alias("has_repeats"),
     )
 
 
