@@ -54,7 +54,8 @@ def test_the_report_reaches_its_recall_with_exact_scores(spark, data_root):
     stored = pq.read_table(folder / "embeddings.parquet")
     vectors = np.array(stored["embedding"].to_pylist(), np.float32)
     result = queries.nearest_embeddings(spark, str(folder))
-    assert result.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    assert result.columns == ["query_id", "rank", "vec_id", "score"]
+    assert [kind for _, kind in result.dtypes] == ["bigint", "int", "bigint", "double"]
     assert recall(by_query(result), plain_search(stored["vec_id"].to_numpy(), vectors)) >= 0.95
 
 
@@ -76,7 +77,8 @@ def test_clusters_need_few_lists_and_unsampled_queries_do_as_well(spark):
 def test_long_vectors_win_over_near_ones(spark):
     vectors = clustered(3_000, 30) * np.random.default_rng(1).lognormal(size=(3_000, 1))
     rows = table(spark, vectors)
-    found = by_query(build_index(rows, Layout(max_sample=500)).search(rows.where("vec_id % 20 = 0")))
+    index = build_index(rows, Layout(max_sample=500))
+    found = by_query(index.search(rows.where("vec_id % 20 = 0")))
     assert recall(found, plain_search(np.arange(3_000), vectors)) >= 0.95
 
 

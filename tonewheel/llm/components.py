@@ -54,9 +54,9 @@ def classes_of(members: DataFrame) -> DataFrame:
 
 
 def label_classes(classes: DataFrame, tallies: DataFrame) -> DataFrame:
-    """Return ``key``, ``n_links`` and ``component_id``, the smallest id in reach, of linked classes.
+    """Give the ``key`` of each linked class its ``n_links`` and ``component_id``, the least id.
 
-    Rows of one class link with each other. ``group`` is a number that one component's classes share.
+    Rows of one class link with each other. The classes of one component share a ``group``.
     """
     tallies = materialize(tallies)
     roots = connected_components(tallies.select("node", "root"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tonewheel.llm.batches import bounds_of, byte_lengths, lists, release_memory, slices
 from tonewheel.llm.columns import text_of, with_fields
 
-RESULT_SCHEMA = "runs array<struct<start: bigint, length: bigint, period: bigint>>, collapsed string"
+RUNS_TYPE = "array<struct<start: bigint, length: bigint, period: bigint>>"
 BYTES_AT_ONCE = 2**20
 UNIQUE = -1
 
@@ -57,7 +57,7 @@ def find_runs(docs: DataFrame, threshold: Threshold = Threshold(), text: str = "
     row stays, repeated ones too, and so do all columns but those of these two names.
     """
 
-    @F.arrow_udf(RESULT_SCHEMA)
+    @F.arrow_udf(f"runs {RUNS_TYPE}, collapsed string")
     def examine(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             parts = slices(byte_lengths(texts), BYTES_AT_ONCE)

@@ -105,7 +105,7 @@ class SortedWords:
         self.shared = [len(commonprefix(pair)) for pair in zip(["", *self.words], self.words)]
 
     def near(self, seeker: str, only_earlier: bool = False) -> Iterator[str]:
-        """Yield the words that are exactly one edit from ``seeker``, or those that sort before it."""
+        """Yield the words exactly one edit from ``seeker``, or those that also sort before it."""
         words, rows, at = self.words, [(FAR, 0, 1)], 0
         end = bisect_left(words, seeker) if only_earlier else len(words)
         while at < end:

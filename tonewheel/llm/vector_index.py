@@ -114,7 +114,8 @@ def build_index(vectors: DataFrame, layout: Layout = Layout()) -> "VectorIndex":
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near, distances = centroids.nearest(space.points(batch), shared.value, layout.max_copies)
+            points = space.points(batch)
+            near, distances = centroids.nearest(points, shared.value, layout.max_copies)
             posted = distances <= max(layout.boundary_ratio, 1) * distances[:, :1]
             yield batch.append_column("lists", lists(near[posted], bounds_of(posted.sum(axis=1))))
 
@@ -242,7 +243,8 @@ class _Leaders:
         """
         for start in range(0, len(ids), MEMBERS_AT_ONCE):
             names, block = (part[start : start + MEMBERS_AT_ONCE] for part in (ids, vectors))
-            rough, slack = self.vectors[seekers] @ block.T, self.slack[seekers] * np.abs(block).max()
+            rough = self.vectors[seekers] @ block.T
+            slack = self.slack[seekers] * np.abs(block).max()
             new = np.flatnonzero(np.isinf(self.floors[seekers]))
             if len(names) > self.count:
                 place = len(names) - self.count - 1
