@@ -14,6 +14,7 @@ from tests.brute_force import CLASSES, macro_f1
 from tests.helpers import assert_same_rows, in_order, lines, plan_of, rows_of, texts
 from tonewheel.jobs.evaluate import evaluate
 from tonewheel.operators.classify import REQUEST_RESULT_COLUMNS, score_requests
+from tonewheel.operators.labels import labelled
 from tonewheel.operators.preprocessing import (
     Cleaner,
     DictionarySegmenter,
@@ -45,11 +46,13 @@ def bundles(spark, data_dir, tmp_path_factory) -> Path:
 
 
 @pytest.mark.parametrize("name", PLAIN_STEPS)
-def test_a_copied_bundle_prepares_text_itself(spark, data_dir, tables, release, bundles, tmp_path, name):
-    bundle, plain = model_store.load_classifier(spark, str(bundles / name)), PLAIN_STEPS[name](tables)
-    comments = read_table(spark, data_dir, "car_comments")
+def test_a_copied_bundle_prepares_text_itself(
+    spark, data_dir, tables, release, bundles, tmp_path, name
+):
+    bundle = model_store.load_classifier(spark, str(bundles / name))
+    comments, plain = read_table(spark, data_dir, "car_comments"), PLAIN_STEPS[name](tables)
     predicted = bundle.predict_raw(comments, "comment")
-    expected = [(row["comment_id"], plain.process(row["comment"])) for row in tables["car_comments"]]
+    expected = [(r["comment_id"], plain.process(r["comment"])) for r in tables["car_comments"]]
     assert_same_rows(predicted.select("comment_id", "processed_text"), expected)
     assert "Exchange" not in plan_of(predicted) and "ExistingRDD" not in plan_of(predicted)
 
@@ -59,7 +62,7 @@ def test_a_copied_bundle_prepares_text_itself(spark, data_dir, tables, release,
     answers = score_requests(requests, other, {"logistic": bundle}).select(*REQUEST_RESULT_COLUMNS)
     assert_same_rows(answers, [release.answer(request, plain) for request in asked])
 
-    pairs = [pair for pair in rows_of(predicted.select("label", "predicted_label")) if pair[0] in CLASSES]
+    pairs = rows_of(labelled(predicted, CLASSES).select("label", "predicted_label"))
     summary = evaluate(comments, bundle, str(tmp_path), other)["summary"].first()
     assert summary.macro_f1 == pytest.approx(macro_f1(pairs))
 
@@ -85,7 +88,8 @@ def test_a_bundle_without_the_files_of_a_part_is_refused(spark, bundles, tmp_pat
 
 def test_long_and_empty_lists_can_be_saved_over_themselves(spark, tmp_path):
     slang = Cleaner(lines(spark, "a b:c: d", "ko không", "không: hông"), page_size=2)
-    steps = Preprocessor(slang, DictionarySegmenter(lines(spark, "C  D"), 0), StopwordRemover(lines(spark)))
+    joined = DictionarySegmenter(lines(spark, "C  D"), inline_limit=0)
+    steps = Preprocessor(slang, joined, StopwordRemover(lines(spark)))
     for _ in range(2):
         model_store.save_preprocessor(spark, steps, str(tmp_path))
         steps = model_store.load_preprocessor(spark, str(tmp_path))

@@ -64,7 +64,7 @@ def test_train_evaluate_and_score(spark, data_dir, raw, lists, prepared, home, t
     assert (saved.parameters, saved.config) == (Svm(c=1.5, max_iterations=10), CONFIG)
 
     alone = ["--models", f"svm={tmp_path}/svm", "--name", "svm", "--split", "val"]
-    run("evaluate", *raw, *alone, "--segmenter", tmp_path / "absent", "--output", tmp_path / "alone")
+    run("evaluate", *raw, *alone, "--segmenter", home / "absent", "--output", tmp_path / "alone")
     summary = spark.read.parquet(f"{tmp_path}/alone/summary").first()
     assert summary.macro_f1 == pytest.approx(saved.score)
 

@@ -75,7 +75,7 @@ def test_many_files_are_numbered_apart_without_any_broadcast(spark, tmp_path, mo
     for number, content in enumerate(contents):
         (tmp_path / f"day={number}").mkdir()
         (tmp_path / f"day={number}/part.csv.gz").write_bytes(gzip.compress(content.encode()))
-    expected = [(*row[:3], str(n), row[3]) for n, own in enumerate(contents) for row in numbered(own)]
+    expected = [(*r[:3], str(n), r[3]) for n, own in enumerate(contents) for r in numbered(own)]
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
         assert_same_rows(read_csv(spark, str(tmp_path), position="place"), expected)
 

@@ -1,6 +1,7 @@
 """The distributed learners, against exact solutions and on problems of known shape."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -152,6 +153,18 @@ def test_kernel_trials_agree_with_fits_and_use_no_held_out_landmark(problem, exa
     assert np.abs(margins[0] - margins[1]).mean() < 0.05
 
 
+def test_kernels_fitted_together_share_their_landmarks_and_gamma(problem, examples, monkeypatch):
+    candidates = [Svm(kernel=name, landmarks=30, max_iterations=5) for name in ("rbf", "poly")]
+    ((alone,),) = fit_all(examples, candidates[1:])
+    spies = {name: Mock(wraps=getattr(kernels, name)) for name in ("resolve_gamma", "_whitenings")}
+    for name, spy in spies.items():
+        monkeypatch.setattr(kernels, name, spy)
+    (radial,), (cubic,) = fit_all(examples, candidates)
+    assert [spy.call_count for spy in spies.values()] == [1, 1]
+    assert radial.model.mapping.landmarks is cubic.model.mapping.landmarks
+    np.testing.assert_allclose(*(fit.model.scores(as_sparse(problem[0])) for fit in (cubic, alone)))
+
+
 def test_only_the_radial_kernel_separates_rings(spark):
     angles, labels = np.random.default_rng(1).uniform(0, 7, 600), np.arange(600) % 2
     matrix = np.stack([np.cos(angles), np.sin(angles)], axis=1) * (1 + labels[:, None])

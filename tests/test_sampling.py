@@ -170,6 +170,7 @@ def test_bounds_hold_and_spare_nearly_all_products(medium_points, signed):
         best.meet(left, right)
     np.fill_diagonal(exact, -np.inf)
     np.testing.assert_allclose(best.products, -np.sort(-exact)[:, :5], atol=1e-12)
-    np.testing.assert_allclose(np.take_along_axis(exact, best.partners, 1), best.products, atol=1e-12)
+    named = np.take_along_axis(exact, best.partners, 1)
+    np.testing.assert_allclose(named, best.products, atol=1e-12)
     # Signs that cancel leave the bounds loose, and whole blocks are multiplied instead.
     assert (best.multiplied < 0.05 * exact.size) != signed

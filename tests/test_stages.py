@@ -53,9 +53,13 @@ def test_a_saved_pipeline_scores_raw_text_alike_once_its_lists_are_gone(spark, d
     lists, saved = tmp_path / "lists", str(tmp_path / "pipeline")
     shutil.copytree(data_dir, lists)
     save_tagger(inputs.tagger(spark, data_dir), str(lists))
-    paths = {"slang": f"{lists}/slang_lines.parquet", "stopwords": f"{lists}/stopword_lines.parquet"}
+    paths = {
+        "slang": f"{lists}/slang_lines.parquet",
+        "tagger": str(lists),
+        "stopwords": f"{lists}/stopword_lines.parquet",
+    }
     steps = [
-        TextPreprocessor(inputCol="comment", outputCol="processed_text", tagger=str(lists), **paths),
+        TextPreprocessor(inputCol="comment", outputCol="processed_text", **paths),
         Tfidf(inputCol="processed_text", outputCol="features", settings={"max_terms": 2_000}),
         SentimentClassifier(idCol="comment_id", c=5.0, settings={"max_iterations": 8}),
     ]
@@ -109,8 +113,8 @@ def test_cross_validation_tunes_the_cost(lopsided):
     [("svm", {}), ("boosted", {"rounds": 3}), ("fnn", {"learning_rate": 0.02, "max_epochs": 3})],
 )
 def test_every_family_is_a_stage_that_can_be_saved(lopsided, tmp_path, family, settings):
-    columns = {"labelCol": "kind", "validationIndicatorCol": "validates"}
-    stage = SentimentClassifier(family=family, settings=settings, classes=["rare", "usual"], **columns)
+    data = dict(labelCol="kind", classes=["rare", "usual"], validationIndicatorCol="validates")
+    stage = SentimentClassifier(family=family, settings=settings, **data)
     stage.fit(lopsided).save(str(tmp_path / "model"))
     predicted = stages.SentimentModel.load(str(tmp_path / "model")).transform(lopsided)
     assert predicted.where("predicted_label = kind").count() == 60

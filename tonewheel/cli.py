@@ -135,8 +135,8 @@ def run_evaluate(spark: SparkSession, args: Arguments) -> Tables:
     comments = _comments(spark, args)
     if args.split:
         comments = comments.where(F.col("split") == args.split)
-    with_curves = classifier.fitted_model().has_probabilities
-    tables = evaluate.evaluate(comments, classifier, args.output, steps, with_curves, args.processed)
+    curves = classifier.fitted_model().has_probabilities
+    tables = evaluate.evaluate(comments, classifier, args.output, steps, curves, args.processed)
     return _reports(tables)
 
 

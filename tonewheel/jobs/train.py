@@ -202,8 +202,8 @@ def tune(experiment: Experiment, search: Search, output: str) -> Trained:
     trained = _finish(experiment, winner, fit, output, HELD_OUT_SPLITS, *record)
 
     outcomes = [
-        {"trial_no": trial.trial_no, **trial.settings, "score": trial.score, "is_best": trial is best}
-        for trial in trials
+        {"trial_no": own.trial_no, **own.settings, "score": own.score, "is_best": own is best}
+        for own in trials
     ]
     details = [
         (trial.trial_no, fold, label, int(support), int(correct), metric(cells))
@@ -254,7 +254,9 @@ def raw_to_report(
     settings: TfidfSettings = TfidfSettings(),
 ) -> dict[str, DataFrame]:
     """Run :func:`train_on_raw`, and report on val and test with the reloaded model."""
-    experiment = train_on_raw(comments, preprocessor, parameters, output, id_column, column, settings)
+    experiment = train_on_raw(
+        comments, preprocessor, parameters, output, id_column, column, settings
+    )
     reloaded = model_store.load_classifier(comments.sparkSession, f"{output}/model")
     tables = _predict(experiment, reloaded, f"{output}/evaluation", HELD_OUT_SPLITS)
     counts = tables["label_pairs"]

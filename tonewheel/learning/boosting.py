@@ -109,7 +109,7 @@ class Sapling:
         allowed = np.flatnonzero((passing.imag >= least) & (passing.imag <= whole.imag - least))
         splits, passing = splits[allowed], passing[allowed]
         gains = _worth(passing, settings) + _worth(whole - passing, settings)
-        if not len(gains) or gains.max() - _worth(whole, settings) <= max(settings.min_gain, MIN_GAIN):
+        if gains.max(initial=0) - _worth(whole, settings) <= max(settings.min_gain, MIN_GAIN):
             return
         (chosen, children, values), best = self.tree, gains.argmax()
         first, sides = len(children), (whole - passing[best], passing[best])
@@ -176,7 +176,8 @@ def fit_boosted(examples: Examples, parameters: Boosted, held_out: int) -> Boost
     def forest(label: int, tree: Tree) -> Forest:
         splits, children, values = map(np.array, tree)
         thresholds = np.where(children == np.arange(len(children)), np.inf, edges.take(splits))
-        return Forest(np.array([label]), np.array([0]), splits // bins, thresholds, children, values)
+        labels, roots = np.array([label]), np.array([0])
+        return Forest(labels, roots, splits // bins, thresholds, children, values)
 
     trees = [forest(*labelled) for trees in rounds for labelled in enumerate(trees)]
     return BoostedTrees(class_count, Forest.joined(trees))
@@ -209,16 +210,17 @@ def quantile_edges(examples: Examples, bins: int, held_out: int) -> np.ndarray:
 
 
 def _boost(
-    state: "Evolving | _OnePartition", parameters: Boosted, width: int, classes: int, refresh: int
+    state: Evolving | _OnePartition, parameters: Boosted, width: int, classes: int, refresh: int
 ) -> list[list[Tree]]:
-    """Grow all rounds. The margins in ``state`` are brought up to date every ``refresh`` of them."""
+    """Grow all rounds, updating the margins in ``state`` after every ``refresh`` of them."""
     rounds, applied, size = [], 0, width * parameters.bins + 1
     for round_no in range(parameters.rounds):
         if round_no - applied == refresh:
             state.change(partial(Binned.after, rounds=rounds[applied:], bins=parameters.bins))
             applied = round_no
         lots = (np.random.default_rng([parameters.seed, round_no, n]) for n in range(classes))
-        saplings = [Sapling(lot.random(width) < parameters.feature_share, parameters) for lot in lots]
+        drawn = (lot.random(width) < parameters.feature_share for lot in lots)
+        saplings = [Sapling(terms, parameters) for terms in drawn]
         while any(sapling.wants for sapling in saplings):
             requests = [(sapling.tree, sapling.wants) for sapling in saplings]
             answer = partial(_histograms, requests, rounds[applied:], round_no, parameters)

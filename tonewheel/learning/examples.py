@@ -52,8 +52,8 @@ class Batch(NamedTuple):
 class Examples:
     """Rows of ``features``, ``label``, ``fold`` and ``draw``.
 
-    ``with`` gives them checkpointed, so that the hundreds of jobs of a fit do not each ship the plan
-    and vocabulary that made them, and a lost executor costs no vectorizing.
+    ``with`` gives them checkpointed, so that the hundreds of jobs of a fit do not each ship the
+    plan and vocabulary that made them, and a lost executor costs no vectorizing.
     """
 
     table: DataFrame

@@ -78,7 +78,7 @@ def fit_kernel_svms(examples: Examples, tasks: Sequence[tuple[Svm, int]]) -> lis
     """Fit a model for each pair of parameters and held-out fold, all on the same landmarks.
 
     The landmarks, gamma and the rows' products with the landmarks are computed once. Each fit maps
-    those products to its own features, lets MLlib separate them, and folds the map into the weights.
+    those products to its features, lets MLlib separate them, and folds the map into the weights.
     """
     landmarks, spark = Landmarks.of(examples, tasks[0][0]), examples.table.sparkSession
     gammas = {rule: resolve_gamma(examples, rule) for rule in {own.gamma for own, _ in tasks}}
@@ -115,7 +115,8 @@ def kernel_trials(
 ) -> list[KernelVoting]:
     """Fit the trials of one kernel and gamma on the ``compared`` rows that all kernels share."""
     parameters, folds = tasks[0][0], sorted({fold for _, fold in tasks})
-    mapping = KernelMap(parameters.kernel, resolve_gamma(examples, parameters.gamma), landmarks.rows)
+    gamma = resolve_gamma(examples, parameters.gamma)
+    mapping = KernelMap(parameters.kernel, gamma, landmarks.rows)
     whitenings = _whitenings(examples, landmarks, [mapping] * len(folds), folds)
     bases, kernel = compared.context.broadcast(dict(zip(folds, whitenings))), mapping.function()
     similarities = compared.map(lambda batch: batch._replace(matrix=kernel(batch.matrix)))

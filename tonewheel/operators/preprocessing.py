@@ -80,7 +80,7 @@ class Cleaner:
         spark, rules = self._rules.sparkSession, self._rules
         if self.is_projection:
             rules = local_table(spark, self._first_page, rules.schema)
-        heading = local_table(spark, [(None, "# key: expansion")], "line_no bigint, line_text string")
+        heading = local_table(spark, [(None, "# key: value")], "line_no bigint, line_text string")
         written = rules.select("line_no", F.concat_ws(": ", "slang_key", "expansion"))
         return heading.union(written).withColumn("list_name", F.lit("main"))
 

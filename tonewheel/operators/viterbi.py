@@ -52,7 +52,7 @@ def syllable_scores(lowered: pa.Array, index: list[ContextWeights]) -> np.ndarra
 
 
 def joined_at_best(texts: pa.Array, scores: np.ndarray, transitions: Mapping[str, int]) -> pa.Array:
-    """Put ``_`` before each syllable that the tagging of highest weight marks I. Null stays null."""
+    """Put ``_`` before each syllable that the best tagging marks I. Null stays null."""
     syllables, owners = _syllables(texts)
     is_first = np.diff(owners, prepend=-1) > 0
     is_inside = _best_tags(np.where(is_first, -np.inf, scores), np.roll(is_first, -1), transitions)

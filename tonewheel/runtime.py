@@ -117,7 +117,9 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> pa.Table:
     return rows
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def local_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """Hand a few rows to the JVM, so that reading them needs no Python task."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     named = [dict(zip(schema.names, row)) for row in rows]

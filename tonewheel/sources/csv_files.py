@@ -67,7 +67,7 @@ def read_csv(
     elif fault := _faults(rows).drop("content").first():
         raise ValueError(f"{fault.reason} in {fault.file_name}, record {fault.record_no}")
 
-    folders = {normalized_name(name): f"folders[{n}]" for n, name in enumerate(records.folder_names)}
+    folders = {normalized_name(key): f"folders[{n}]" for n, key in enumerate(records.folder_names)}
 
     def value(number: int, field: StructField) -> Column:
         place, fallback = f"positions[{number}]", folders.pop(names[number], "NULL")
@@ -134,7 +134,7 @@ def _schema_of_headers(headers: DataFrame) -> StructType:
     columns = headers.select(F.posexplode("header")).groupBy(csv_text.column_name(F.col("col")))
     name = F.max(F.coalesce("col", F.lit(""))).alias("name")
     firsts = columns.agg(F.min("pos").alias("place"), name).orderBy("place", "name").select("name")
-    found = collect_bounded(firsts, MAX_INFERRED_COLUMNS, "columns; give a schema of those you need")
+    found = collect_bounded(firsts, MAX_INFERRED_COLUMNS, "columns without a schema")
     return StructType([StructField(name, StringType()) for name in found["name"].to_pylist()])
 
 

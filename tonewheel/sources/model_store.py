@@ -1,8 +1,8 @@
 """Saving and loading label classes, vectorizers and classifiers as Parquet tables and JSON.
 
 A model folder holds ``terms`` and ``vectorizer`` (the features), and ``weights`` and ``model``.
-A bundle also holds ``steps``: the word lists and the segmenter of its training text. A tagger on its
-own is ``tagger_weights`` and ``tagger``. Nothing is pickled and no path is recorded, so a saved
+A bundle also holds ``steps``: the word lists and the segmenter of its training text. A tagger on
+its own is ``tagger_weights`` and ``tagger``. Nothing is pickled and no path is recorded, so a saved
 folder is safe to load, can be copied anywhere and can be inspected with SQL.
 """
 
@@ -25,7 +25,12 @@ from tonewheel.operators.preprocessing import (
     StopwordRemover,
 )
 from tonewheel.operators.tagging import TableTagger
-from tonewheel.operators.tfidf import AnyVectorizer, JoinedProjection, TfidfSettings, open_vectorizer
+from tonewheel.operators.tfidf import (
+    AnyVectorizer,
+    JoinedProjection,
+    TfidfSettings,
+    open_vectorizer,
+)
 from tonewheel.operators.vectors import StoredVectors
 from tonewheel.runtime import collect_bounded, concurrently, materialize
 from tonewheel.sources.tables import has_document, read_document, store, store_rows, write_document
@@ -141,7 +146,7 @@ def load_preprocessor(spark: SparkSession, folder: str) -> Preprocessor:
 
 
 def save_classifier(spark: SparkSession, classifier: Classifier, folder: str) -> None:
-    """Save a fitted classifier with its steps, vectorizer, classes, parameters, score and config."""
+    """Save a classifier with its steps, vectorizer, classes, parameters, score and config."""
     model, parameters = classifier.fitted_model(), classifier.parameters
     vectorizer, steps = classifier.vectorizer, classifier.preprocessor
     if isinstance(vectorizer, JoinedProjection):

@@ -109,11 +109,13 @@ class TextPreprocessor(_Stage, Estimator, HasInputCol, HasOutputCol):
     stopwords = _param("stopwords", "path of the stopword list")
 
     def _fit(self, dataset: DataFrame) -> TextPreprocessorModel:
+        spark = dataset.sparkSession
+
         def lines(path: Param) -> DataFrame:
-            return read_lines(dataset.sparkSession, self.getOrDefault(path))
+            return read_lines(spark, self.getOrDefault(path))
 
         if self.isSet(self.tagger):
-            segmenter = model_store.load_tagger(dataset.sparkSession, self.getOrDefault(self.tagger))
+            segmenter = model_store.load_tagger(spark, self.getOrDefault(self.tagger))
         else:
             segmenter = DictionarySegmenter(lines(self.compounds))
         cleaner, remover = Cleaner(lines(self.slang)), StopwordRemover(lines(self.stopwords))
@@ -154,7 +156,9 @@ class SentimentModel(_FittedStage, HasFeaturesCol):
         return self.content.predict(dataset, self.getFeaturesCol())
 
 
-class SentimentClassifier(_Stage, Estimator, HasFeaturesCol, HasLabelCol, HasValidationIndicatorCol):
+class SentimentClassifier(
+    _Stage, Estimator, HasFeaturesCol, HasLabelCol, HasValidationIndicatorCol
+):
     """Fits a :class:`SentimentModel` of any family on the rows whose label names a class.
 
     Unlike MLlib's ``regParam``, the cost ``c`` weighs the summed loss, so a tuned value means the
@@ -232,11 +236,11 @@ def to_bundle(fitted: PipelineModel) -> Classifier:
 
 def from_bundle(bundle: Classifier, column: str = "comment") -> PipelineModel:
     """Turn a classifier that has its own preprocessor into a fitted pipeline."""
-    of_vectors = replace(bundle, vectorizer=StoredVectors(bundle.vectorizer.width), preprocessor=None)
+    space = StoredVectors(bundle.vectorizer.width)
     stages = [
         TextPreprocessorModel(bundle.own_steps(), inputCol=column, outputCol=PROCESSED),
         TfidfModel(bundle.vectorizer, inputCol=PROCESSED, outputCol=FEATURES),
-        SentimentModel(of_vectors),
+        SentimentModel(replace(bundle, vectorizer=space, preprocessor=None)),
     ]
     return PipelineModel(stages)
 

@@ -46,7 +46,9 @@ def for_each_batch(
     return _start(stream.writeStream.outputMode(mode).foreachBatch(handle), output, interval)
 
 
-def append_to_table(stream: DataFrame, output: str, name: str, interval: str | None) -> StreamingQuery:
+def append_to_table(
+    stream: DataFrame, output: str, name: str, interval: str | None
+) -> StreamingQuery:
     """Start a stream like :func:`for_each_batch` that appends to a Parquet table, exactly once.
 
     The table has a log of committed files, so Spark's readers see each batch whole or not at all.
