@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpora import with_clashes
+from tests.test_runtime import forget_executor_data
 from tonewheel.llm import centroids, queries, vector_index
 from tonewheel.llm.centroids import CentroidGraph
 from tonewheel.llm.vector_index import Layout, build_index
@@ -68,7 +69,7 @@ def test_clusters_need_few_lists_and_unsampled_queries_do_as_well(spark):
     assert pruning.recall >= 0.96 and recall(found, plain_search(np.arange(12_000), vectors)) > 0.93
 
     points = np.pad(vectors[::20], [(0, 0), (0, 1)])
-    _, searched = index.graph.value.select(points, vector_index.RESERVE * 21, pruning.ratio)
+    _, searched = index.graph.select(points, vector_index.RESERVE * 21, pruning.ratio)
     assert index.list_sizes[searched].sum() < 0.05 * len(points) * len(vectors)
     copies = dict(rows_of(index.postings.groupBy(F.size("lists")).count()))
     assert sum(copies.values()) == 12_000 and min(copies) == 1 < max(copies) <= Layout.max_copies
@@ -95,6 +96,14 @@ def test_a_crowd_of_copies_spans_shards_and_ties_go_to_small_ids(spark, monkeypa
     assert {len(own) for own in narrow.values()} == {20}
 
 
+def test_a_search_survives_the_loss_of_all_executor_data(spark):
+    rows = table(spark, clustered(600, 10))
+    found = build_index(rows).search(rows.where("vec_id % 20 = 0"), ratio=1.1)
+    undisturbed = rows_of(found)
+    forget_executor_data(spark)
+    assert_same_rows(found, undisturbed)
+
+
 def test_clusters_are_balanced_however_uneven_the_density():
     points = np.vstack([clustered(4_000, 1), clustered(2_400, 2_400, seed=1)])
     fitted = centroids.balanced_centroids(points, 100, seed=0)

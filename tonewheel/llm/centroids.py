@@ -5,7 +5,7 @@ All points here have unit length, so the largest product is the smallest distanc
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -47,8 +47,7 @@ def nearest(points: np.ndarray, centroids: np.ndarray, count: int) -> tuple[np.n
     return numbers, _distances(best)
 
 
-@dataclass(frozen=True)
-class CentroidGraph:
+class CentroidGraph(NamedTuple):
     """Centroids, their ``edges``, and how many vectors are at home in each one's list."""
 
     centroids: np.ndarray

@@ -19,7 +19,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -109,8 +108,7 @@ def build_index(vectors: DataFrame, layout: Layout = Layout()) -> "VectorIndex":
     space = space._replace(radius=np.hypot.reduce(space.matrix(sample), axis=1, initial=0).max())
     list_count = min(size // layout.list_size + 1, layout.max_lists, len(sample))
     fitted = centroids.balanced_centroids(space.points(sample), list_count, layout.seed)
-    context = vectors.sparkSession.sparkContext
-    shared = context.broadcast(fitted)
+    shared = vectors.sparkSession.sparkContext.broadcast(fitted)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,8 +122,7 @@ def build_index(vectors: DataFrame, layout: Layout = Layout()) -> "VectorIndex":
     sizes = np.zeros((len(fitted), 2), np.int64)
     for number, *counts in tallies.agg(F.count("*"), F.count_if(F.col("pos") == 0)).collect():
         sizes[number] = counts
-    graph = context.broadcast(CentroidGraph.of(fitted, sizes[:, 1]))
-    return VectorIndex(postings, sizes[:, 0], graph, space)
+    return VectorIndex(postings, sizes[:, 0], CentroidGraph.of(fitted, sizes[:, 1]), space)
 
 
 @dataclass(frozen=True, eq=False)
@@ -134,7 +131,7 @@ class VectorIndex:
 
     postings: DataFrame
     list_sizes: np.ndarray
-    graph: Broadcast
+    graph: CentroidGraph
     space: Space
 
     def search(self, queries: DataFrame, count: int = 20, ratio: float | None = None) -> DataFrame:
@@ -146,7 +143,9 @@ class VectorIndex:
         an infinite one makes the search exact.
         """
         ratio = ratio or self.calibrate(queries, count).ratio
-        space, graph, sizes = self.space, self.graph, self.list_sizes
+        space, sizes = self.space, self.list_sizes
+        # Plain arrays, which an executor can unpickle without a copy of this package.
+        shared = queries.sparkSession.sparkContext.broadcast(tuple(self.graph))
         bounds, cores = bounds_of(sizes), core_count(queries.sparkSession)
         shard_size = int(min(SHARD_VALUES // space.width, bounds[-1] // cores)) + 1
 
@@ -158,8 +157,9 @@ class VectorIndex:
                 yield from _parcels(batch, False, rows, places // shard_size, posted)
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            graph = CentroidGraph(*shared.value)
             for batch in _in_parts(batches, QUERIES_AT_ONCE):
-                pairs = graph.value.select(space.points(batch, True), RESERVE * (count + 1), ratio)
+                pairs = graph.select(space.points(batch, True), RESERVE * (count + 1), ratio)
                 rows, chosen = pairs[:, sizes[pairs[1]] > 0]
                 first = bounds[chosen] // shard_size
                 spans = (bounds[chosen + 1] - 1) // shard_size - first + 1
@@ -213,7 +213,7 @@ class VectorIndex:
 
         def recall_at(ratio: float) -> float:
             searched = np.zeros((len(probes), len(self.list_sizes)), bool)
-            searched[tuple(self.graph.value.select(points, RESERVE * (count + 1), ratio))] = True
+            searched[tuple(self.graph.select(points, RESERVE * (count + 1), ratio))] = True
             hits = searched[askers.repeat(copies), posted]
             return float(np.logical_or.reduceat(hits, bounds_of(copies)[:-1]).mean())
 
