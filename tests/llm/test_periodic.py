@@ -63,7 +63,7 @@ def test_runs_start_exactly_at_both_thresholds(spark):
 
 
 def test_words_are_compared_exactly_and_never_across_texts(spark):
-    texts = ["go " * 20, "go " * 20, "go\tgo\r\n" * 12, "Go go " * 12, "go " * 30]
+    texts = ["go " * 20, "go " * 20, "go\tgo\r\n" * 12, "Go go " * 12, "go\xa0" * 30]
     (first, _), (second, _), *rest = found_in(spark, texts)
     assert first == second == []
     assert rest == [([(0, 24, 1)], "go"), ([(0, 24, 2)], "Go go"), ([], texts[-1])]
