@@ -16,7 +16,8 @@ from tonewheel.sources import csv_records
 from tonewheel.sources.csv_files import read_csv
 from tonewheel.sources.tables import store
 
-BITS = ["xe", " êm ", "🙂", "é", "NA", "\\", ",", '"', '""', "\n", "\r", "\r\n", "\n\n", "﻿"]
+BITS = ["xe", " êm ", "🙂", "e\u0301", "NA", "\\", ","]
+BITS += ['"', '""', "\n", "\r", "\r\n", "\n\n", "\ufeff"]
 
 
 def awkward_file(seed: int, size: int) -> str:
@@ -33,7 +34,7 @@ def awkward_file(seed: int, size: int) -> str:
 
     endings = draws.choices(["\r\n", "\n", "\r", "\r\n\r\n", "\n\n\n"], k=size)
     body = "".join(f"{ending}{n},{field()},{field()}" for n, ending in enumerate(endings))
-    return '﻿\r\n"The\nId", Comment ,LABEL' + body
+    return '\ufeff\r\n"The\nId", Comment ,LABEL' + body
 
 
 def numbered(content: str) -> list[tuple]:
