@@ -38,6 +38,20 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(f"{NON_SPACE}+"), 0)
 
 
+def character_class(chars: Iterable[str]) -> str:
+    """Build a class of at least one character, nested so that testing it is a binary search.
+
+    Java tries the ranges of a flat class one after the other.
+    """
+    runs = groupby(enumerate(sorted(set(map(ord, chars)))), key=lambda pair: pair[1] - pair[0])
+
+    def nested(ranges: list[list[int]]) -> str:
+        span, half = rf"[\x{{{ranges[0][0]:x}}}-\x{{{ranges[-1][-1]:x}}}]", len(ranges) // 2
+        return f"[{span}&&[{nested(ranges[:half])}{nested(ranges[half:])}]]" if half else span
+
+    return nested([[code for _, code in run] for _, run in runs])
+
+
 def one_of(entries: Iterable[str]) -> str:
     """Build a pattern that matches any of the literal ``entries``, trying longer ones first.
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tonewheel.functions.characters import BOUNDARY, NON_SPACE, SPACE, WORD
+from tonewheel.functions.composition import compose
 from tonewheel.functions.expressions import let
 
 # What each step looks for. U+00C0 to U+1EF9 spans the accented letters of Vietnamese.
@@ -17,15 +18,6 @@ NUMBER = rf"\p{{Nd}}(?<!{WORD}\p{{Nd}})[\p{{Nd}}.,]*{BOUNDARY}"
 SYMBOL = rf"[^{WORD}{SPACE}À-ỹ]"
 
 
-def compose_accents(text: Column) -> Column:
-    """Compose to Unicode NFC, inside the JVM, with the ICU library that Spark ships.
-
-    Spark takes any reflected call for non-deterministic, so later filters do not reach the scan.
-    """
-    normalizer = F.lit("com.ibm.icu.text.Normalizer")
-    return F.when(text.isNotNull(), F.reflect(normalizer, F.lit("compose"), text, F.lit(False)))
-
-
 def unify_line_breaks(text: Column) -> Column:
     """Turn CRLF and CR into LF, and a hyphen that breaks a word across lines into a space."""
     plain = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
@@ -34,7 +26,7 @@ def unify_line_breaks(text: Column) -> Column:
 
 def normalize(text: Column) -> Column:
     """Bring text to composed accents, lower case and plain line breaks."""
-    return unify_line_breaks(F.lower(compose_accents(text)))
+    return unify_line_breaks(F.lower(compose(text)))
 
 
 def strip_emails(text: Column) -> Column:

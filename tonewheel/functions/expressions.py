@@ -1,12 +1,15 @@
 """Small building blocks for column expressions."""
 
 import json
-from collections.abc import Callable, Sequence
+import zlib
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ENTRIES_PER_BUCKET = 16
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` uses it."""
@@ -23,6 +26,18 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, ensure_ascii=False)), data_type)
 
 
+def lookup(table: Mapping[str, Any], key: Column, value_type: str) -> Column:
+    """Return the key's value in a constant table, or null.
+
+    Spark searches a map entry by entry, so the table is hashed into many small ones.
+    """
+    buckets = [{} for _ in range(len(table) // ENTRIES_PER_BUCKET + 1)]
+    for entry, value in table.items():
+        buckets[zlib.crc32(entry.encode()) % len(buckets)][entry] = value
+    maps = constant(buckets, f"array<map<string, {value_type}>>")
+    return maps[(F.crc32(key) % len(buckets)).cast("int")][key]
+
+
 def named(name: str) -> Column:
     """Refer to a column by its exact name, even one that holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -156,7 +156,7 @@ class Preprocessor:
     ``segmenter`` is anything with ``transform(df, column)``, such as a
     :class:`DictionarySegmenter` or a :class:`~tonewheel.operators.tagging.TableTagger`.
 
-    Filter rows first: Spark does not move a later filter across the composing of accents.
+    While every step is a projection, later filters on other columns still reach the scan.
     """
 
     cleaner: Cleaner
