@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark import RDD
 
+from tests.helpers import forget_executor_data
 from tonewheel import runtime
 from tonewheel.learning import boosting
 from tonewheel.learning.examples import Evolving
@@ -43,14 +44,6 @@ def test_only_scans_of_few_partitions_are_spread(spark):
     assert runtime.spread(wide.coalesce(1)).rdd.getNumPartitions() == cores
 
 
-def forget_executor_data(spark) -> None:
-    """Drop every cached block and shuffle output, as losing all executors would."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    for rdd_id in spark._jsc.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(rdd_id, True)
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-
 @pytest.mark.parametrize(
     "parameters",
     [
