@@ -5,7 +5,7 @@ The order decides only what the cascade costs: rules are timed on a sample, and
 rejects most of the remaining sample per second goes next. Everything runs inside the JVM.
 """
 
-import time
+import timeit
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -18,6 +18,8 @@ from tonewheel.llm.measures import MEASURES, split_words
 
 # A rule that cannot be told from the cost of running a job at all is taken to cost this much.
 MIN_SECONDS = 0.005
+# A rule's first run also plans and compiles it, so the fastest of this many later ones counts.
+TIMED_RUNS = 2
 
 
 class Rule(NamedTuple):
@@ -96,9 +98,9 @@ def order_rules(texts: DataFrame, rules: Sequence[Rule], sample_size: int) -> li
     measures = _measures(F.col("text"), F.col("words"))
 
     def timed(rejects: Column) -> tuple[float, set[int]]:
-        started = time.perf_counter()
-        rejected = {row for (row,) in sample.where(rejects).select("row").collect()}
-        return time.perf_counter() - started, rejected
+        trial = sample.where(rejects).select("row")
+        rejected = {row for (row,) in trial.collect()}
+        return min(timeit.repeat(trial.collect, number=1, repeat=TIMED_RUNS)), rejected
 
     try:
         sample.count()
