@@ -78,14 +78,15 @@ class Trees(NamedTuple):
 class Detector(NamedTuple):
     """Boosted trees, and for each kind the probability from which a span is accepted."""
 
-    trees: Trees
+    trees: Trees | None
     thresholds: dict[str, float]
 
     def find(self, docs: DataFrame, column: str = "text") -> DataFrame:
         """Add ``personal_spans``: (kind, start, end) in code points, by kind and then by start.
 
         Trusted spans of different kinds may overlap. A proposed span stays only if it is not
-        inside a trusted one and does not overlap a likelier proposal.
+        inside a trusted one and does not overlap a likelier proposal. Of equally likely ones, that
+        of the earlier generator wins, and then the one that starts first.
 
         Null counts as the empty text, which has no spans. Each whole text is searched alone, so
         repeated rows get equal results. A column of the added name is replaced, all others pass
@@ -129,7 +130,7 @@ class Detector(NamedTuple):
     def _accepted(self, texts: pa.Array) -> dict[int, list[Span]]:
         """Return by row the proposals that reach their threshold, the likeliest first."""
         proposals, accepted = list(matches(texts, GENERATORS)), defaultdict(list)
-        if proposals:
+        if proposals and self.thresholds:
             features = np.array([features_of(*proposal[1:]) for proposal in proposals], float)
             scores = self.trees.probabilities(features)
             for number in np.argsort(-scores, kind="stable"):
@@ -152,6 +153,9 @@ def fit(
     The trees are fitted on a hash sample of at most ``max_candidates`` proposals, less those of a
     quarter of the texts. On these, each kind gets the lowest threshold from 0.5 up that reaches
     ``min_precision``. A kind that never does, or was not seen, is never accepted.
+
+    A null text is empty, and null spans mark nothing. Without both true and false proposals to
+    learn from, or without any to calibrate on, the detector finds only the trusted kinds.
     """
     spark = examples.sparkSession
 
@@ -182,10 +186,12 @@ def fit(
         .select(array_to_vector("values").alias("features"), "label")
         .repartition(TRAINING_PARTITIONS)
     )
+    rows = candidates.where(held_out).toArrow()
+    if not len(rows) or candidates.where(~held_out).select("label").distinct().count() < 2:
+        return Detector(None, {})
     booster = GBTClassifier(maxIter=rounds, maxDepth=6, stepSize=0.3, seed=42)
     trees = Trees.of(spark, booster.fit(training))
 
-    rows = candidates.where(held_out).toArrow()
     scores = trees.probabilities(np.array(rows["values"].to_pylist()))
     kinds, labels = rows["kind"].to_numpy(), rows["label"].to_numpy()
     thresholds = {
