@@ -17,13 +17,13 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from tonewheel.functions.expressions import let, named, uniform
+from tonewheel.functions.expressions import named, uniform
 from tonewheel.llm.columns import WHITE_SPACE, per_key, spare_name, with_match
-from tonewheel.runtime import collect_within, materialize, scratch_folder
+from tonewheel.runtime import collect_bounded, collect_within, materialize, scratch_folder
 from tonewheel.sources.tables import store
 
 MAX_CELLS_IN_MEMORY = 500_000
@@ -48,21 +48,50 @@ def word_tokens(text: Column) -> Column:
     return F.regexp_count(text, F.lit(f"[^{WHITE_SPACE}]+")).cast("bigint")
 
 
-def keyword_topic(text: Column, keywords: Mapping[str, Sequence[str]], default: str) -> Column:
-    """Name the topic of which the text holds the most different keywords, the first on ties."""
+def tempered_within(
+    docs: DataFrame,
+    column: str,
+    exponent: float,
+    outer: str,
+    outer_targets: Tempered,
+    tokens: str = "n_tokens",
+) -> dict[Any, float]:
+    """Return targets for a column of few levels that agree with those of an ``outer`` column.
 
-    def best(lowered: Column) -> Column:
-        ranked = (
-            F.struct(
-                sum((lowered.contains(word).cast("int") for word in words), F.lit(0)).alias("hits"),
-                F.lit(-number).alias("order"),
-                F.lit(topic).alias("topic"),
-            )
-            for number, (topic, words) in enumerate([(default, ()), *keywords.items()])
-        )
-        return F.array_max(F.array(*ranked))["topic"]
+    Where most topics belong to one language, tempering both on their own asks for two different
+    shares of the same documents. Here each language's target is divided among its topics instead,
+    in proportion to their tokens to the ``exponent``.
+    """
+    held, siblings = F.col("held"), Window.partitionBy("outer")
+    cells = docs.groupBy(named(outer).alias("outer"), named(column).alias("level"))
+    part = held**exponent / F.sum(held**exponent).over(siblings)
+    weights = (
+        cells.agg(_token_sum(tokens).alias("held"))
+        .where(held > 0)
+        .withColumn("weight", part * F.sum(held).over(siblings) ** outer_targets.exponent)
+        .groupBy("level")
+        .sum("weight")
+    )
+    levels = collect_bounded(weights, MAX_CELLS_IN_MEMORY, f"levels of {column}")
+    return dict(zip(*levels.to_pydict().values()))
 
-    return let(F.lower(text), best)
+
+class Mixture(NamedTuple):
+    """The sampling ``rates`` of the cells that the ``margins`` span, and how many there are."""
+
+    margins: Sequence[str]
+    rates: DataFrame
+    size: int
+
+    def draw(self, docs: DataFrame, id_column: str = "doc_id", seed: int = 42) -> DataFrame:
+        """Add the columns that :func:`mix` does. Rows of an unknown cell have probability 0."""
+        name = spare_name(docs)
+        rate, drawn = F.coalesce(F.col(name)["rate"], F.lit(0.0)), uniform(seed, named(id_column))
+        return (
+            with_match(docs, name, _cell(self.margins), self.rates, self.size)
+            .withColumns({"probability": rate, "selected": drawn < rate})
+            .drop(name)
+        )
 
 
 def mix(
@@ -84,24 +113,23 @@ def mix(
     null included, share one draw. Columns of the added names are replaced, all others pass
     through, and an empty table stays empty.
     """
+    return calibrate(docs, targets, token_share, tokens).draw(docs, id_column, seed)
+
+
+def calibrate(
+    docs: DataFrame, targets: Mapping[str, Targets], token_share: float, tokens: str = "n_tokens"
+) -> Mixture:
+    """Find the rates of :func:`mix`, which needs only the documents' levels and token counts."""
     if not 0 < token_share <= 1:
         raise ValueError("token_share must be above 0 and at most 1")
-    cell = F.struct(*(named(name).alias(f"level_{n}") for n, name in enumerate(targets)))
-    held = F.sum(F.greatest(named(tokens), F.lit(0))).cast("double")
-    cells = materialize(docs.groupBy(cell.alias("key")).agg(held.alias("tokens")))
+    cell, held = _cell(list(targets)).alias("key"), _token_sum(tokens).alias("tokens")
+    cells = materialize(docs.groupBy(cell).agg(held))
     wanted = list(targets.values())
     if (few := collect_within(cells, MAX_CELLS_IN_MEMORY)) is None:
         rates = _rates_by_joins(cells, wanted, token_share)
     else:
         rates = docs.sparkSession.createDataFrame(_rates_in_memory(few, wanted, token_share))
-
-    name = spare_name(docs)
-    rate, drawn = F.col(name)["rate"], uniform(seed, named(id_column))
-    return (
-        with_match(docs, name, cell, rates, cells.count())
-        .withColumns({"probability": rate, "selected": drawn < rate})
-        .drop(name)
-    )
+    return Mixture(list(targets), rates, cells.count())
 
 
 def rake(
@@ -128,6 +156,14 @@ def rake(
     return np.minimum(rates, 1)
 
 
+def _cell(margins: Sequence[str]) -> Column:
+    return F.struct(*(named(name).alias(f"level_{n}") for n, name in enumerate(margins)))
+
+
+def _token_sum(tokens: str) -> Column:
+    return F.sum(F.greatest(named(tokens), F.lit(0))).cast("double")
+
+
 def _rates_in_memory(cells: pa.Table, targets: Sequence[Targets], token_share: float) -> pa.Table:
     """Return (key, rate) for the cells (key, tokens)."""
     tokens, margins = cells["tokens"].to_numpy(), []

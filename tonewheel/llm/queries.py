@@ -18,7 +18,7 @@ from tonewheel.llm import (
 from tonewheel.llm.columns import fill_cores, text_of
 from tonewheel.llm.license_notices import BASE_NOTICES
 from tonewheel.llm.personal_patterns import BASE_FINDERS
-from tonewheel.runtime import materialize, new_folder
+from tonewheel.runtime import new_folder
 from tonewheel.sources.tables import read_table, read_texts
 
 
@@ -86,8 +86,10 @@ def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document's probability under the standard mixture, and whether it is drawn."""
-    docs = read_texts(spark, data_dir, "documents")
-    return recipe.draw_mixture(materialize(docs.select(recipe.mixture_columns())))
+    rows = recipe.summaries(read_texts(spark, data_dir, "documents"))
+    found, mixture = recipe.mixture(rows)
+    topic = found.of(F.col("profile")).alias("topic")
+    return mixture.draw(rows.select("doc_id", "source", "lang", topic, "n_tokens"))
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

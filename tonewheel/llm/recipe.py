@@ -1,27 +1,19 @@
 """The production settings that the reports and the corpus pipeline share."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewheel.llm import mixing, personal_data
+from tonewheel.llm import mixing, personal_data, topics
 from tonewheel.llm.byte_pairs import Vocabulary
 from tonewheel.llm.columns import text_of
 from tonewheel.llm.personal_examples import invented_examples
+from tonewheel.runtime import materialize
 
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
-# Large sources are damped most, languages less and topics least.
-MIXTURE = {
-    "topic": mixing.Tempered(0.95),
-    "lang": mixing.Tempered(0.8),
-    "source": mixing.Tempered(0.5),
-}
+# Large sources are damped most, languages less and the topics of a language least.
+SOURCE_TARGETS, LANGUAGE_TARGETS, TOPIC_EXPONENT = mixing.Tempered(0.5), mixing.Tempered(0.8), 0.95
 TOKEN_SHARE = 0.6
-# Documents carry no topic, so it is told from words that they contain.
-TOPIC_KEYWORDS = {
-    "legal": ("licens", "copyright", "rights reserved"),
-    "computing": ("password", "token", "software"),
-}
 
 
 def limit_batches(spark: SparkSession) -> None:
@@ -44,16 +36,21 @@ def personal_data_detector(spark: SparkSession) -> personal_data.Detector:
     return personal_data.fit(invented_examples(spark))
 
 
-def mixture_columns() -> list[Column]:
-    """Return what :func:`draw_mixture` needs to know of a document."""
+def summaries(docs: DataFrame) -> DataFrame:
+    """Store what :func:`mixture` needs to know of each document, a few hundred bytes."""
     text = text_of("text")
-    return [
-        *map(F.col, ("doc_id", "source", "lang")),
-        mixing.keyword_topic(text, TOPIC_KEYWORDS, "general").alias("topic"),
-        mixing.word_tokens(text).alias("n_tokens"),
-    ]
-
-
-def draw_mixture(rows: DataFrame) -> DataFrame:
-    """Add ``probability`` and ``selected`` to rows that hold the :func:`mixture_columns`."""
-    return mixing.mix(rows, MIXTURE, TOKEN_SHARE)
+    measures = mixing.word_tokens(text).alias("n_tokens"), topics.profile(text).alias("profile")
+    return materialize(docs.select("doc_id", "source", "lang", *measures))
+
+
+def mixture(rows: DataFrame) -> tuple[topics.Topics, mixing.Mixture]:
+    """Find the topics of the :func:`summaries`, and the rates by topic, language and source."""
+    found = topics.fit(rows)
+    placed = rows.withColumn("topic", found.of(F.col("profile"))).groupBy("topic", "lang", "source")
+    cells = materialize(placed.agg(F.sum("n_tokens").alias("n_tokens")))
+    targets = {
+        "topic": mixing.tempered_within(cells, "topic", TOPIC_EXPONENT, "lang", LANGUAGE_TARGETS),
+        "lang": LANGUAGE_TARGETS,
+        "source": SOURCE_TARGETS,
+    }
+    return found, mixing.calibrate(cells, targets, TOKEN_SHARE)
