@@ -8,7 +8,7 @@ however long, and turns an empty table into an empty one.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewheel.llm import byte_pairs, jaccard, quality, recipe
+from tonewheel.llm import byte_pairs, jaccard, quality, recipe, topics
 from tonewheel.llm.columns import fill_cores
 from tonewheel.runtime import new_folder, spread
 from tonewheel.sources.tables import read_table, store
@@ -47,11 +47,15 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Sample documents to the target shares of sources, languages and topics.
 
-    A null source or language is a level of its own, and a null text has no tokens. Rows with equal
-    ids, null included, share one draw.
+    Topics are clusters of the texts. A null source or language is a level of its own, and a null or
+    blank text has no tokens and no topic. Rows with equal ids, null included, share one draw.
     """
-    rows = spread(docs).select(F.struct("*").alias("row"), *recipe.mixture_columns())
-    return recipe.draw_mixture(rows).where("selected").select("row.*")
+    recipe.limit_batches(spark)
+    docs = spread(docs)
+    found, mixture = recipe.mixture(recipe.summaries(docs))
+    topic = found.of(topics.profile(F.col("text"))).alias("topic")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", "lang", topic)
+    return mixture.draw(rows).where("selected").select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
