@@ -1,4 +1,7 @@
+import math
+import random
 import re
+from collections import Counter
 
 from tests.helpers import assert_same_rows, plan_of, rows_of
 from tests.llm.corpora import (
@@ -13,8 +16,29 @@ from tonewheel.llm import licenses, queries
 from tonewheel.llm.license_notices import BASE_NOTICES, NOTICES
 
 
+def plain_words(text: str) -> list[str]:
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode())
+
+
+def plain_matches(words: list[str], notice, idf) -> list[tuple[int, float]]:
+    """Lay a notice over every place of a text, without an index."""
+    own, vetoes = plain_words(notice.wording), list(map(plain_words, notice.unless))
+    phrases = list(map(plain_words, notice.phrases or [notice.wording]))
+    rarest = sorted(range(len(own)), key=lambda n: -idf(own[n]))[: 2 + len(own) // 4]
+    slack = max([1 + len(own) // 4 if notice.phrases else 0, *(len(v) - len(own) for v in vetoes)])
+    placed, found = dict(enumerate(words)), []
+    for start in range(-len(own), len(words)):
+        if sum(placed.get(start + n) == own[n] for n in rarest) >= min(2, len(rarest)):
+            near = words[max(start - slack, 0) : start + len(own) + slack]
+            runs = [near[a:b] for b in range(len(near) + 1) for a in range(b)]
+            score = sum(map(idf, set(own) & set(near))) / sum(map(idf, set(own)))
+            allowed = all(p in runs for p in phrases) and not any(v in runs for v in vetoes)
+            found += [(max(start, 0), score)] if allowed and score >= 0.6 else []
+    return [hit for n, hit in enumerate(found) if not n or hit[0] - found[n - 1][0] > slack]
+
+
 def plain_base(text: str) -> tuple:
-    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode())
+    words = plain_words(text)
     phrases = {notice.label: notice.wording.split() for notice in BASE_NOTICES}
     places = [
         (start, label)
@@ -46,6 +70,31 @@ def test_base_phrases_match_plain_python(spark, medium_dir, tmp_path):
         assert 0.6 <= score <= 1 if labels else score == 0
 
 
+def test_matches_and_scores_equal_trying_every_place(spark):
+    # Damaged notices, made up for the test.
+    draws, texts = random.Random(0), []
+    for number, notice in enumerate(list(NOTICES) * 3):
+        words = notice.wording.split()
+        place = draws.randrange(len(words))
+        words[place : place + draws.randrange(2)] = prose(number, draws.randrange(2))
+        texts.append(" ".join(prose(number, number % 3) + words + prose(number, 2)))
+    split = list(map(plain_words, texts))
+    counts = Counter(word for words in split for word in set(words))
+
+    def idf(word: str) -> float:
+        return 1 + math.log((1 + len(texts)) / (1 + counts[word]))
+
+    expected = [
+        (doc_id, number, start, notice.label, score)
+        for doc_id, words in enumerate(split)
+        for number, notice in enumerate(NOTICES)
+        for start, score in plain_matches(words, notice, idf)
+    ]
+    assert any(score < 0.99 for *_, score in expected)
+    found = licenses.scan(documents(spark, texts)).selectExpr("doc_id", "inline(notices)")
+    assert_same_rows(found, expected)
+
+
 def test_every_notice_is_found_at_its_place(spark):
     found = licenses.scan(documents(spark, [f"one two three {n.wording} end" for n in NOTICES]))
     for number, matches in rows_of(found.select("doc_id", "notices")):
