@@ -78,3 +78,8 @@ def test_a_filter_after_preprocessing_reaches_the_scan(spark, data_dir, capsys):
     processed.where("split = 'val'").explain("formatted")
     plan = capsys.readouterr().out
     assert "PushedFilters: [IsNotNull(split), EqualTo(split,val)]" in plan and "Python" not in plan
+
+
+def test_composed_text_can_be_handed_to_python(spark):
+    passed = F.arrow_udf(lambda texts: texts, "string")(compose(F.col("text")))
+    assert rows_of(texts_of(spark, ["e\u0302\u0323"]).select(passed)) == [("\u1ec7",)]

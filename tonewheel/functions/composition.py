@@ -76,18 +76,23 @@ def _decomposed(cluster: Column) -> Column:
 
 def _absorb(state: Column, part: Column) -> Column:
     """Merge a part into the last base, unless a mark of no lower class stands between the two."""
-    done, base, marks, last = (state[name] for name in ("done", "base", "marks", "last_class"))
-    char, rank = part["char"], part["class"]
+    base, char = state["base"], part["char"]
+    pair = F.coalesce(_composite(F.concat(base, char)), _syllable(F.ascii(base), F.ascii(char)))
+    merged = F.when(state["last_class"] < part["class"], pair).alias("merged")
+    # Spark cannot run a Python UDF on an expression whose inner lambda uses an outer one's
+    # variables, so the step is handed all that it needs.
+    return let(F.struct(state.alias("state"), part.alias("part"), merged), _advanced)
 
-    def step(merged: Column) -> Column:
-        return (
-            F.when(merged.isNotNull(), _state(done, merged, marks, last))
-            .when(rank == 0, _state(_text_so_far(state), char, F.lit(""), F.lit(-1)))
-            .otherwise(_state(done, base, F.concat(marks, char), rank))
-        )
 
-    merged = F.coalesce(_composite(F.concat(base, char)), _syllable(F.ascii(base), F.ascii(char)))
-    return let(F.when(last < rank, merged), step)
+def _advanced(step: Column) -> Column:
+    state, merged = step["state"], step["merged"]
+    char, rank = step["part"]["char"], step["part"]["class"]
+    done, base, marks, last = (state[name] for name in ("done", "base", "marks", "last_class"))
+    return (
+        F.when(merged.isNotNull(), _state(done, merged, marks, last))
+        .when(rank == 0, _state(_text_so_far(state), char, F.lit(""), F.lit(-1)))
+        .otherwise(_state(done, base, F.concat(marks, char), rank))
+    )
 
 
 def _state(done: Column, base: Column, marks: Column, last: Column) -> Column:
