@@ -39,9 +39,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Return an unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
+    """Return an unused path inside ``parent``, by default the shared folder."""
+    return f"{parent or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -52,9 +52,9 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """Make a folder inside the shared one for working tables, and remove it afterwards."""
-    folder = new_folder(spark, purpose)
+def scratch_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> Iterator[str]:
+    """Make a :func:`new_folder` for working tables, and remove it afterwards."""
+    folder = new_folder(spark, purpose, parent)
     files, path = hadoop_path(spark, folder)
     files.mkdirs(path)
     try:

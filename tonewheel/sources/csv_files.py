@@ -14,6 +14,7 @@ from tonewheel.operators.columns import normalized_name
 from tonewheel.operators.lookups import look_up
 from tonewheel.runtime import collect_bounded, new_folder
 from tonewheel.sources.csv_records import scan_records
+from tonewheel.sources.replacing import write_table
 from tonewheel.sources.tables import store
 
 HEADER_SET = "header_set"
@@ -87,11 +88,10 @@ def store_csv(df: DataFrame, folder: str, name: str, *partition_by: str) -> Data
     """Write ``df`` as the CSV table ``name`` of an output folder and return what reads back.
 
     Every value survives, except that an empty string comes back as null. A rerun replaces that
-    table and leaves the rest of the folder alone.
+    table, keeps the earlier one under ``_replaced`` and leaves the rest of the folder alone.
     """
-    path = f"{folder}/{name}"
-    writer = df.write.mode("overwrite").partitionBy(*partition_by)
-    writer.options(partitionOverwriteMode="static", lineSep="\n", **DIALECT).csv(path)
+    writer = df.write.partitionBy(*partition_by).options(lineSep="\n", **DIALECT)
+    path = write_table(df.sparkSession, writer.csv, folder, name)
     reader = df.sparkSession.read.options(multiLine=True, lineSep="\n", **DIALECT)
     return reader.csv(path, schema=df.schema).to(df.schema.toNullable())
 
@@ -125,8 +125,8 @@ def store_by_header(df: DataFrame, folder: str, name: str, *partition_by: str) -
             started.update(files)
 
     ordered = lines.mapInArrow(with_headers, schema).sortWithinPartitions(*keys, "is_record")
-    writer = ordered.drop("is_record").write.mode("overwrite").partitionBy(*keys)
-    writer.options(partitionOverwriteMode="static", maxRecordsPerFile=0).text(f"{folder}/{name}")
+    writer = ordered.drop("is_record").write.partitionBy(*keys).option("maxRecordsPerFile", 0)
+    write_table(df.sparkSession, writer.text, folder, name)
 
 
 def _schema_of_headers(headers: DataFrame) -> StructType:

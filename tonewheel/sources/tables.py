@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tonewheel.runtime import concurrently, hadoop_path, local_table, spread
+from tonewheel.sources.replacing import write_table
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,11 +44,11 @@ def store(
 ) -> DataFrame:
     """Write ``df`` as the table ``name`` of an output folder and return the stored table.
 
-    A rerun replaces that table and leaves the rest of the folder alone.
+    A rerun replaces that table, keeps the earlier one under ``_replaced`` and leaves the rest of
+    the folder alone.
     """
-    path = f"{folder}/{name}"
-    writer = df.write.mode("overwrite").partitionBy(*partition_by)
-    writer.options(partitionOverwriteMode="static", **options or {}).parquet(path)
+    writer = df.write.partitionBy(*partition_by).options(**options or {})
+    path = write_table(df.sparkSession, writer.parquet, folder, name)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return stored.to(df.schema.toNullable()) if partition_by else stored
 
@@ -95,7 +96,7 @@ def has_document(spark: SparkSession, folder: str, name: str) -> bool:
 def write_document(spark: SparkSession, content: Mapping[str, Any], folder: str, name: str) -> None:
     """Write settings or metadata as one line of JSON."""
     line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(content)))
-    line.write.mode("overwrite").text(f"{folder}/{name}")
+    write_table(spark, line.write.text, folder, name)
 
 
 def read_document(spark: SparkSession, folder: str, name: str) -> dict[str, Any]:

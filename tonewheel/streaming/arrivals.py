@@ -57,12 +57,6 @@ def append_to_table(
     return _start(writer, output, interval)
 
 
-def replace_partitions(df: DataFrame, folder: str, name: str, *partition_by: str) -> None:
-    """Write the partitions that ``df`` has rows for and keep the table's others."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(f"{folder}/{name}")
-
-
 def _start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.trigger(**trigger).option("checkpointLocation", f"{output}/checkpoint").start()

@@ -10,8 +10,9 @@ from tonewheel.jobs.explore import CAR_COLUMNS
 from tonewheel.operators.preprocessing import Preprocessor
 from tonewheel.runtime import concurrently, spread
 from tonewheel.sources import deliveries
+from tonewheel.sources.replacing import replace_partitions
 from tonewheel.sources.tables import read_or_empty
-from tonewheel.streaming.arrivals import for_each_batch, replace_partitions
+from tonewheel.streaming.arrivals import for_each_batch
 
 USUAL_COLUMNS = ("label", *CAR_COLUMNS, "like_count")
 

@@ -12,7 +12,7 @@ also in a higher one, so a crash at any point loses none.
 
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,8 +22,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tonewheel.operators.classify import REQUEST_RESULT_COLUMNS, Classifier, score_requests
 from tonewheel.operators.preprocessing import Preprocessor
 from tonewheel.runtime import core_count, spread
-from tonewheel.sources.tables import exists, read_or_empty, store
-from tonewheel.streaming.arrivals import append_to_table, for_each_batch, replace_partitions
+from tonewheel.sources.replacing import RollingTables, replace_partitions
+from tonewheel.sources.tables import exists, read_or_empty
+from tonewheel.streaming.arrivals import append_to_table, for_each_batch
 
 RESULT_SCHEMA = (
     "request_id bigint, model_key string, status string, predicted_label string, preview string, "
@@ -45,6 +46,7 @@ class RequestScorer:
     preprocessor: Preprocessor | None
     classifiers: Mapping[str, Classifier]
     output: str
+    _tables: RollingTables = field(default_factory=RollingTables, init=False, compare=False)
 
     def append(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Add a row to :meth:`results` for every delivery, redeliveries included.
@@ -85,8 +87,8 @@ class RequestScorer:
             previous, own = (f"totals/turn={number % 2}" for number in (batch_no - 1, batch_no))
             so_far = read_or_empty(batch.sparkSession, f"{self.output}/{previous}", DAILY_SCHEMA)
             totals = so_far.union(added).groupBy(*DAILY_KEYS).sum("request_count")
-            totals = store(totals.toDF(*so_far.columns), self.output, own)
-            store(totals, self.output, "daily_counts")
+            totals = self._tables.store(totals.toDF(*so_far.columns), self.output, own)
+            self._tables.store(totals, self.output, "daily_counts")
 
         return for_each_batch(requests, handle, self.output, interval)
 
@@ -112,7 +114,7 @@ class RequestScorer:
         level = (batch_no ^ (batch_no + 1)).bit_length() - 1
         added = own_results()
         merged = self.stored_ids(spark, 2**level - 1).union(added.select("request_id"))
-        store(merged.orderBy("request_id"), self.output, f"ids/level={level}")
+        self._tables.store(merged.orderBy("request_id"), self.output, f"ids/level={level}")
         return added
 
     def stored_ids(self, spark: SparkSession, batch_count: int) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tonewheel.operators import metrics, score_logs
-from tonewheel.sources.tables import read_or_empty, store
+from tonewheel.sources.replacing import RollingTables
+from tonewheel.sources.tables import read_or_empty
 from tonewheel.streaming.arrivals import for_each_batch
 
 METRICS_SCHEMA = (
@@ -20,9 +21,10 @@ def track_metrics(
 
     The only state is one count per run and pair of classes.
     """
+    tables = RollingTables()
 
     def handle(counts: DataFrame, _: int) -> None:
-        store(metrics.macro_metrics(counts, ["run_name"]), output, "metrics")
+        tables.store(metrics.macro_metrics(counts, ["run_name"]), output, "metrics")
 
     counts = metrics.confusion_counts(score_logs.predictions(log, class_count), ["run_name"])
     return for_each_batch(counts, handle, output, interval, mode="complete")
