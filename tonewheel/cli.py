@@ -4,7 +4,6 @@ import argparse
 import logging
 import posixpath
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 from pathlib import Path
 
 import yaml
@@ -23,7 +22,7 @@ from tonewheel.operators.preprocessing import Cleaner, Preprocessor, StopwordRem
 from tonewheel.operators.tfidf import TfidfSettings
 from tonewheel.runtime import materialize, scratch_folder, spread
 from tonewheel.sources import model_store, word_lists
-from tonewheel.sources.deliveries import read_deliveries
+from tonewheel.sources.deliveries import cut_deliveries
 from tonewheel.sources.release import import_release
 from tonewheel.sources.tables import exists, read_table, store
 from tonewheel.streaming.arrivals import REQUEST_SCHEMA, read_arrivals
@@ -69,9 +68,8 @@ def run_preprocess(spark: SparkSession, args: Arguments) -> Tables:
 
 def run_preprocess_deliveries(spark: SparkSession, args: Arguments) -> Tables:
     """Check and preprocess CSV files whose headers differ, and write CSV splits and classes."""
-    folders = _pairs(args.input).items()
-    files = reduce(DataFrame.union, (read_deliveries(spark, path, name) for name, path in folders))
     steps, column = _preprocessor(spark, args), args.text_column
+    files = cut_deliveries(spark, _pairs(args.input), f"{args.scratch}/delivered")
     written = preprocess.preprocess_deliveries(files, steps, args.output, column, args.scratch)
     model_store.save_preprocessor(spark, steps, args.output)
     return {"processed": written}

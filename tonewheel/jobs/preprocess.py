@@ -25,7 +25,7 @@ def preprocess_table(
 
 
 def stack_deliveries(
-    files: DataFrame, columns: Sequence[str], output: str, column: str = "comment"
+    files: deliveries.Deliveries, columns: Sequence[str], output: str, column: str = "comment"
 ) -> DataFrame:
     """Return the usable records of delivered files, and store the rest as ``rejected``."""
     store(deliveries.rejections(files, column), output, "rejected")
@@ -33,7 +33,7 @@ def stack_deliveries(
 
 
 def preprocess_deliveries(
-    files: DataFrame,
+    files: deliveries.Deliveries,
     preprocessor: Preprocessor,
     output: str,
     column: str = "comment",
@@ -48,8 +48,9 @@ def preprocess_deliveries(
     Returns the origin, text and label of the records as they read back, through ``scratch``, with
     the labels encoded by the classes of the training split.
     """
-    spark, known = files.sparkSession, list(dict.fromkeys([column, "label"]))
+    known = list(dict.fromkeys([column, "label"]))
     records = spread(deliveries.accepted_records(files, known, column, keep_others=True))
+    spark = records.sparkSession
     leading, others = ["file_id", "record_no", *known], F.col(deliveries.OTHER_COLUMNS)
     values = F.array(*(named(name).cast("string") for name in leading))
     rows = preprocessor.transform(records, column).select(
@@ -64,7 +65,7 @@ def preprocess_deliveries(
         return read_csv(spark, f"{output}/processed", schema, scratch=scratch)
 
     def fit_classes() -> DataFrame:
-        train = deliveries.accepted_records(files.where("split = 'train'"), ["label"], column)
+        train = deliveries.accepted_records(files, ["label"], column).where("split = 'train'")
         return save_classes(spark, labels.fit_classes(train), output)
 
     steps = [

@@ -34,11 +34,13 @@ class Records(NamedTuple):
     A file's header is its record 0, and ``headers`` is a quick way to just those. ``folders`` holds
     the values of the ``folder_names`` in the file's path. A quote that is never closed makes the
     rest of the file one record, which may be too large to hold: it comes in pieces, not closed.
+    ``blank_files`` has the ``file_name`` of those with empty lines only.
     """
 
     rows: DataFrame
     headers: DataFrame
     folder_names: list[str]
+    blank_files: DataFrame
 
 
 def scan_records(spark: SparkSession, path: str, scratch: str) -> Records:
@@ -70,7 +72,9 @@ def scan_records(spark: SparkSession, path: str, scratch: str) -> Records:
         return rows.select(mended.columns).union(mended).select(*keys, record.alias("record"))
 
     headers = with_mended(whole.where("plain.records = 1")).where("record_no = 0 AND is_closed")
-    return Records(with_mended(whole), headers, texts.columns[1:])
+    files = pieces.groupBy("block.file_name").agg(F.max("plain.records").alias("records"))
+    blank_files = files.where("records = 0").select("file_name")
+    return Records(with_mended(whole), headers, texts.columns[1:], blank_files)
 
 
 def _pieces(texts: DataFrame) -> DataFrame:

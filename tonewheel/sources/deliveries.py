@@ -3,20 +3,51 @@
 A table of deliveries has one whole file per row: ``file_id``, ``split``, ``file_name`` and
 ``csv_text``. Files are independent, so nothing here shuffles and a bad file stops no other.
 Where a ``text_column`` may be ``None``, files need no text to be usable.
+
+Files that may be too large for a row are read by :func:`cut_deliveries` instead. Their headers are
+judged by the same rules, and the verdicts are joined to records that lie in many tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewheel.functions import csv_text
 from tonewheel.functions.expressions import constant
+from tonewheel.operators.lookups import look_up
+from tonewheel.runtime import concurrently
+from tonewheel.sources.csv_records import scan_records
+from tonewheel.sources.tables import store
 
 DELIVERY_SCHEMA = "file_id bigint, split string, file_name string, csv_text string"
 ORIGIN_COLUMNS = ("file_id", "record_no", "split")
 FALLBACK_TEXT_COLUMN = "text"
 OTHER_COLUMNS = "other_columns"
+HEADER_BYTES_PER_ROW = 128
+
+
+class CutFiles(NamedTuple):
+    """Deliveries of any size, cut into records.
+
+    ``headers`` is a table of deliveries whose texts end after the header, the longest of which has
+    ``header_bytes``. ``records`` has every record, from the header as number 0. In both, ``source``
+    identifies a file of a split.
+    """
+
+    headers: DataFrame
+    records: DataFrame
+    header_bytes: int
+
+    def records_with(self, files: DataFrame, *columns: str) -> DataFrame:
+        """Give each record some ``columns`` of a table that was derived from the headers."""
+        weight = 1 + self.header_bytes // HEADER_BYTES_PER_ROW
+        return look_up(self.records, files.select("source", *columns), "source", weight)
+
+
+Deliveries = DataFrame | CutFiles
 
 
 def read_deliveries(spark: SparkSession, path: str, split: str, stream: bool = False) -> DataFrame:
@@ -30,6 +61,32 @@ def read_deliveries(spark: SparkSession, path: str, split: str, stream: bool = F
     )
 
 
+def cut_deliveries(spark: SparkSession, paths: Mapping[str, str], scratch: str) -> CutFiles:
+    """Read the UTF-8 files of each split's path, with many tasks on a large one.
+
+    Files get the ids that :func:`read_deliveries` gives them. The result reads from working tables
+    in ``scratch``.
+    """
+
+    def read(number: int, split: str) -> tuple[DataFrame, DataFrame]:
+        found, path = scan_records(spark, paths[split], f"{scratch}/{number}"), F.col("file_name")
+        origin = (
+            F.struct(F.lit(number).alias("split_no"), path).alias("source"),
+            F.xxhash64(path).alias("file_id"),
+            F.lit(split).alias("split"),
+            F.substring_index(path, "/", -1).alias("file_name"),
+        )
+        headed = found.headers.select(*origin, F.col("record").alias("csv_text"))
+        blank = found.blank_files.select(*origin, F.lit(""))
+        return headed.union(blank), found.rows.select(*origin, "record_no", "record", "is_closed")
+
+    splits = concurrently(spark, (partial(read, *numbered) for numbered in enumerate(paths)))
+    headers, records = (reduce(DataFrame.union, parts) for parts in zip(*splits))
+    headers = store(headers, scratch, "headers")
+    (longest,) = headers.agg(F.max(F.octet_length("csv_text"))).first()
+    return CutFiles(headers, records, longest or 0)
+
+
 def scan_fields(files: DataFrame) -> DataFrame:
     """List every field of every record after the header, both numbered from 1."""
     records = _records(files, "file_id")
@@ -79,7 +136,7 @@ def validate(files: DataFrame, text_column: str = "comment") -> DataFrame:
 
 
 def accepted_records(
-    files: DataFrame,
+    files: Deliveries,
     columns: Sequence[str],
     text_column: str | None = "comment",
     keep_others: bool = False,
@@ -103,7 +160,8 @@ def accepted_records(
             name = f"delivered_{name}"
         return name
 
-    located = _with_status(files, text_column).withColumns(
+    is_cut = isinstance(files, CutFiles)
+    located = _with_status(files.headers if is_cut else files, text_column).withColumns(
         {
             "positions": F.transform(constant(list(columns), "array<string>"), position),
             "width": F.size("names"),
@@ -115,8 +173,12 @@ def accepted_records(
         F.map_from_entries(F.when(F.col("status") == "ok", F.sort_array(numbered))),
         lambda _, position: ~F.array_contains("positions", position),
     )
-    located = located.withColumn("others", others)
-    records = _records(located, "file_id", "split", "positions", "width", "others")
+    located, layout = located.withColumn("others", others), ("positions", "width", "others")
+    if is_cut:
+        records = files.records_with(located, "status", *layout)
+        records = records.where("status = 'ok' AND record_no > 0 AND is_closed")
+    else:
+        records = _records(located, "file_id", "split", *layout)
     rest = F.transform_values("others", lambda _, position: F.get("values", position))
     parsed = F.array(csv_text.fields(F.col("record")))
     fitting = F.filter(parsed, lambda values: F.size(values) <= F.col("width"))
@@ -130,11 +192,15 @@ def accepted_records(
     )
 
 
-def rejections(files: DataFrame, text_column: str | None = "comment") -> DataFrame:
+def rejections(files: Deliveries, text_column: str | None = "comment") -> DataFrame:
     """List what :func:`accepted_records` leaves out, with a ``reason`` and the text as delivered.
 
-    An unusable file is one row whose ``record_no`` is null.
+    An unusable file is one row whose ``record_no`` is null. Of :class:`CutFiles`, which no row
+    could hold, it is a row for each record that it has, and a quote that is never closed rejects
+    the rest of its file as ``unclosed_quote``.
     """
+    if isinstance(files, CutFiles):
+        return _rejected_records(files, text_column)
 
     def entry(record_no: Column, reason: Column, content: Column) -> Column:
         return F.struct(
@@ -157,6 +223,21 @@ def rejections(files: DataFrame, text_column: str | None = "comment") -> DataFra
     )
 
 
+def _rejected_records(files: CutFiles, text_column: str | None) -> DataFrame:
+    judged = _with_status(files.headers, text_column).withColumn("width", F.size("names"))
+    reason = (
+        F.when(~F.col("is_closed"), "unclosed_quote")
+        .when(F.col("status") != "ok", F.col("status"))
+        .when(csv_text.field_count(F.col("record")) > F.col("width"), "too_many_fields")
+    )
+    origin = ("file_id", "split", "file_name")
+    records = files.records_with(judged, "status", "width").select(
+        *origin, "record_no", reason.alias("reason"), F.col("record").alias("content")
+    )
+    empty = judged.where("status = 'empty'").select(*origin, F.lit(None), "status", "csv_text")
+    return records.where("reason IS NOT NULL").union(empty)
+
+
 def _with_headers(files: DataFrame) -> DataFrame:
     """Add the ``header`` fields and their normalised ``names``; both are null for an empty file."""
     first = F.col("header")
