@@ -49,6 +49,9 @@ class Layout:
     Centroids are fitted on at most ``max_sample`` vectors, one for every ``list_size`` vectors of
     the table but no more than ``max_lists``. A vector is also posted on the lists whose centroids
     are at most ``boundary_ratio`` times as far as its nearest, on ``max_copies`` lists in all.
+
+    The sample also holds at most ``max_sample_values`` components, so wide vectors take no more of
+    the driver's memory than narrow ones.
     """
 
     list_size: int = 64
@@ -57,6 +60,7 @@ class Layout:
     boundary_ratio: float = 1.15
     max_copies: int = 4
     seed: int = 42
+    max_sample_values: int = 2**24
 
 
 class Space(NamedTuple):
@@ -100,29 +104,16 @@ def build_index(vectors: DataFrame, layout: Layout = Layout()) -> "VectorIndex":
     """
     rows = _usable(vectors)
     size, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-    drawn = rows.where(uniform(layout.seed, "id") * size < layout.max_sample)
-    sample = drawn.orderBy("id").limit(layout.max_sample).toArrow()
+    space = Space(width or 1)
+    sample_size = min(layout.max_sample, layout.max_sample_values // space.width)
+    drawn = rows.where(uniform(layout.seed, "id") * size < sample_size)
+    sample = drawn.orderBy("id").limit(sample_size).toArrow()
     if not len(sample):
         sample = pa.table({"vector": [[1.0]]})
-    space = Space(width or 1)
     space = space._replace(radius=np.hypot.reduce(space.matrix(sample), axis=1, initial=0).max())
     list_count = min(size // layout.list_size + 1, layout.max_lists, len(sample))
     fitted = centroids.balanced_centroids(space.points(sample), list_count, layout.seed)
-    shared = vectors.sparkSession.sparkContext.broadcast(fitted)
-
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = space.points(batch)
-            near, distances = centroids.nearest(points, shared.value, layout.max_copies)
-            posted = distances <= max(layout.boundary_ratio, 1) * distances[:, :1]
-            yield batch.append_column("lists", lists(near[posted], bounds_of(posted.sum(axis=1))))
-
-    postings = materialize(rows.mapInArrow(post, f"{rows.schema.toDDL()}, lists array<int>"))
-    tallies = postings.select(F.posexplode("lists")).groupBy("col")
-    sizes = np.zeros((len(fitted), 2), np.int64)
-    for number, *counts in tallies.agg(F.count("*"), F.count_if(F.col("pos") == 0)).collect():
-        sizes[number] = counts
-    return VectorIndex(postings, sizes[:, 0], CentroidGraph.of(fitted, sizes[:, 1]), space)
+    return VectorIndex.of(materialize(_posted(rows, fitted, space, layout)), fitted, space, layout)
 
 
 @dataclass(frozen=True, eq=False)
@@ -133,6 +124,33 @@ class VectorIndex:
     list_sizes: np.ndarray
     graph: CentroidGraph
     space: Space
+    layout: Layout
+
+    @classmethod
+    def of(
+        cls, postings: DataFrame, fitted: np.ndarray, space: Space, layout: Layout
+    ) -> "VectorIndex":
+        """Count the lists of stored postings, and link their centroids."""
+        tallies = postings.select(F.posexplode("lists")).groupBy("col")
+        sizes = np.zeros((len(fitted), 2), np.int64)
+        for number, *counts in tallies.agg(F.count("*"), F.count_if(F.col("pos") == 0)).collect():
+            sizes[number] = counts
+        return cls(postings, sizes[:, 0], CentroidGraph.of(fitted, sizes[:, 1]), space, layout)
+
+    def updated(self, changes: DataFrame) -> "VectorIndex":
+        """Return an index in which the rows of ``changes`` take the place of those with their ids.
+
+        A new id is added, and one whose vector could take no part, such as a null, is removed. Only
+        the changes are posted. Centroids stay where they are, so a search remains right but prunes
+        less once the vectors have drifted from them. Wider vectors than the index's are an error.
+        """
+        rows, fitted = _usable(changes), self.graph.centroids
+        if not rows.where(F.size("vector") > self.space.width).isEmpty():
+            raise ValueError(f"the index holds vectors of at most {self.space.width} components")
+        changed = changes.select(named("vec_id").cast("bigint").alias("id")).distinct()
+        others = self.postings.join(changed, "id", "anti")
+        postings = materialize(others.union(_posted(rows, fitted, self.space, self.layout)))
+        return VectorIndex.of(postings, fitted, self.space, self.layout)
 
     def search(self, queries: DataFrame, count: int = 20, ratio: float | None = None) -> DataFrame:
         """Return ``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's best vectors.
@@ -310,6 +328,20 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return sound.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
+def _posted(rows: DataFrame, fitted: np.ndarray, space: Space, layout: Layout) -> DataFrame:
+    """Add the ``lists`` of each vector, its home first."""
+    shared = rows.sparkSession.sparkContext.broadcast(fitted)
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = space.points(batch)
+            near, distances = centroids.nearest(points, shared.value, layout.max_copies)
+            posted = distances <= max(layout.boundary_ratio, 1) * distances[:, :1]
+            yield batch.append_column("lists", lists(near[posted], bounds_of(posted.sum(axis=1))))
+
+    return rows.mapInArrow(post, f"{rows.schema.toDDL()}, lists array<int>")
+
+
 def _ranked(matches: DataFrame, count: int) -> DataFrame:
     distinct = matches.repartition("query_id").distinct()
     best = top_per_group(distinct, count, ["query_id"], F.desc("score"), "vec_id")
