@@ -1,5 +1,8 @@
 """The production settings that the reports and the corpus pipeline share."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,18 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
+@contextmanager
+def limited_batches(spark: SparkSession) -> Iterator[None]:
+    """Apply :func:`limit_batches` to a block's jobs, and leave the session as it was."""
+    is_callers = spark.conf.get(BATCH_SETTING, None) is not None
+    limit_batches(spark)
+    try:
+        yield
+    finally:
+        if not is_callers:
+            spark.conf.unset(BATCH_SETTING)
+
+
 def vocabulary() -> Vocabulary:
     """Load the multilingual byte-level vocabulary from ``TOKENIZER_DIR``."""
     return Vocabulary.load(VOCABULARY_FILE)
