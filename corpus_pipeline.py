@@ -80,6 +80,7 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all stages on ``documents``, storing each one's result in the shared folder."""
     docs, folder = read_table(spark, data_dir, "documents"), new_folder(spark, "corpus")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, data_dir), folder, name)
+    with recipe.limited_batches(spark):
+        for name, stage in STAGES:
+            docs = store(stage(spark, docs, data_dir), folder, name)
     return docs
