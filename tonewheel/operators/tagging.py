@@ -19,7 +19,7 @@ from tonewheel.functions.expressions import let, window
 from tonewheel.functions.scores import ratio
 from tonewheel.operators import viterbi
 from tonewheel.operators.columns import require_columns
-from tonewheel.operators.lookups import salted_join
+from tonewheel.operators.lookups import hot_keys, salted_join
 from tonewheel.runtime import collect_bounded, collect_within, materialize
 
 Tagger = Callable[[str], str | Sequence[str]]
@@ -144,8 +144,10 @@ class TableTagger:
             F.struct(F.col("start").alias("place"), F.lit(0).cast("bigint").alias("score")),
             F.expr("struct(start - start_offset AS place, weight AS score)"),
         )
+        hot = hot_keys(runs, "context")
         scores = (
-            salted_join(runs, self.weights, "context", F.struct("_row", "start"), "left")
+            salted_join(runs, self.weights, "context", F.struct("_row", "start"), "left", hot)
+            .repartition("_row")
             .select("_row", "size", F.inline(votes))
             .where("place >= 0 AND place < size")
             .groupBy("_row", "place")
@@ -153,7 +155,7 @@ class TableTagger:
             .groupBy("_row")
             .agg(F.sort_array(F.collect_list(F.struct("place", "score")))["score"].alias("_scores"))
         )
-        return rows.join(scores, "_row").drop("_row")
+        return rows.join(scores.hint("merge"), "_row").drop("_row")
 
 
 def fit_tagger(segmented: DataFrame, column: str) -> TableTagger:
