@@ -2,26 +2,30 @@
 
 import math
 import operator
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
-from itertools import groupby, islice
+from itertools import groupby
 from typing import Any, NamedTuple
 
 import numpy as np
-from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewheel.functions.expressions import draw
 from tonewheel.learning.sparse import SparseRows
-from tonewheel.operators.vectors import Features
+from tonewheel.operators.vectors import Features, StoredVectors
 from tonewheel.runtime import core_count, materialize, shared_folder
 
 # Holding out NO_FOLD trains on all rows. Validation rows are marked by a fold of their own, and so
 # are rows that no fold holds out.
 NO_FOLD, VALIDATION, NEVER_HELD_OUT = -1, -2, -3
 
+# MLlib's jobs start sooner, but each of its fits caches a copy of the rows at twice their size.
+MAX_MLLIB_ROWS = 50_000
 MIN_PARTITION_ROWS = 1_000
 MAX_PARTITION_ROWS = 250_000
 BATCH_ROWS = 4_096
@@ -57,11 +61,14 @@ class Batch(NamedTuple):
 class Examples:
     """Rows of ``features``, ``label``, ``fold`` and ``draw``.
 
-    ``with`` gives them checkpointed, so that the hundreds of jobs of a fit do not each ship the
-    plan and vocabulary that made them, and a lost executor costs no vectorizing.
+    ``table`` has the features as MLlib vectors, and ``source`` in the form that ``reader`` makes
+    vectors of. ``with`` gives the rows checkpointed, so that the hundreds of jobs of a fit do not
+    each ship the plan that made them. Of many rows only the compact ``source`` is written.
     """
 
     table: DataFrame
+    source: DataFrame
+    reader: Features
     row_count: int
     width: int
     class_count: int
@@ -90,19 +97,31 @@ class Examples:
             F.lit(fold).alias("fold"),
             draw(SHUFFLE_SEED, id_column).alias("draw"),
         )
-        table = (
-            features.with_prepared(needed, "features", "features")
-            .repartition(max(2, busy, math.ceil(row_count / MAX_PARTITION_ROWS)), "draw")
-            .sortWithinPartitions("draw")
-            .withColumn("features", features.vectors(F.col("features")))
-        )
-        return cls(table, row_count, features.width, class_count)
+        source = features.with_prepared(needed, "features", "features")
+        partitions = max(2, busy, math.ceil(row_count / MAX_PARTITION_ROWS))
+        source = source.repartition(partitions, "draw").sortWithinPartitions("draw")
+        table = _with_vectors(source, features)
+        return cls(table, source, features, row_count, features.width, class_count)
+
+    @property
+    def is_large(self) -> bool:
+        """Whether all linear fits should share passes over the batches, rather than use MLlib."""
+        return _many(self.row_count)
 
     @cached_property
     def batches(self) -> RDD[Batch]:
         """The same rows as arrays, a few thousand to an element."""
-        columns = (F.unwrap_udt("features"), "label", "fold", "draw")
-        return self.table.select(*columns).rdd.mapPartitions(_in_batches)
+        # As a broadcast, the vocabulary is not sent again with every pass over the cached batches.
+        shared = self.source.sparkSession.sparkContext.broadcast(cloudpickle.dumps(self.reader))
+
+        def pack(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            reader = pickle.loads(shared.value)
+            for rows in _in_batches(pieces):
+                matrix = reader.matrix(rows["features"].combine_chunks()).compact()
+                others = (rows[name].to_numpy().astype(int) for name in ("label", "fold", "draw"))
+                yield pa.record_batch({"batch": [cloudpickle.dumps(Batch(matrix, *others))]})
+
+        return self.source.mapInArrow(pack, "batch binary").rdd.map(lambda r: pickle.loads(r[0]))
 
     def all_batches(self) -> RDD[Batch]:
         """Return the training and the validation rows together."""
@@ -111,7 +130,13 @@ class Examples:
     @cached_property
     def _stored(self) -> "Examples":
         validation = self.validation and self.validation._stored
-        return replace(self, table=materialize(self.table), validation=validation)
+        if self.is_large:
+            source = materialize(self.source)
+            table, reader = _with_vectors(source, self.reader), self.reader
+        else:
+            table, reader = materialize(self.table), StoredVectors(self.width)
+            source = reader.with_prepared(table, "features", "features")
+        return replace(self, table=table, source=source, reader=reader, validation=validation)
 
     def __enter__(self) -> "Examples":
         for part in filter(None, (self._stored, self._stored.validation)):
@@ -204,10 +229,21 @@ class Evolving:
             batches.unpersist()
 
 
-def _in_batches(rows: Iterator[Row]) -> Iterator[Batch]:
-    compact = ((np.int32(v.indices), np.float32(v.values), v.size, *rest) for v, *rest in rows)
-    while some := list(islice(compact, BATCH_ROWS)):
-        indices, values, widths, *rest = zip(*some)
-        offsets = np.cumsum([0, *map(len, indices)])
-        matrix = SparseRows(offsets, np.concatenate(indices), np.concatenate(values), widths[0])
-        yield Batch(matrix, *map(np.array, rest))
+def _many(row_count: int) -> bool:
+    return row_count > MAX_MLLIB_ROWS
+
+
+def _with_vectors(source: DataFrame, reader: Features) -> DataFrame:
+    return source.withColumn("features", reader.vectors(F.col("features")))
+
+
+def _in_batches(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut rows into runs of ``BATCH_ROWS``, whatever the session's Arrow batch size."""
+    held = None
+    for piece in map(pa.table, pieces):
+        held = pa.concat_tables([held, piece]) if held else piece
+        while len(held) >= BATCH_ROWS:
+            yield held[:BATCH_ROWS]
+            held = held[BATCH_ROWS:]
+    if held:
+        yield held

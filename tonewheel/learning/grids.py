@@ -1,8 +1,8 @@
-"""The trial fits of a linear grid search, all in the same passes over the rows.
+"""Many linear fits, such as the trials of a grid search, all in the same passes over the rows.
 
-The standard grids take 150 and 2,100 fits. Each pass broadcasts the current weights of all
-unfinished ones and sums their losses and gradients, where MLlib would read the rows again for every
-candidate, fold and class pair. The trials only rank the candidates; MLlib refits the winner.
+The standard grids take 150 and 2,100 fits. Each pass broadcasts the current weights of unfinished
+ones and sums their losses and gradients, where MLlib would cache and read the rows again for every
+candidate, fold and class pair. Final models are fitted here too once the rows are many.
 """
 
 from collections import defaultdict
@@ -31,6 +31,7 @@ class Space(NamedTuple):
     batches: RDD
     class_count: int
     bases: Broadcast | None = None
+    is_large: bool = False
 
 
 class Problem(NamedTuple):
@@ -184,7 +185,14 @@ def _turned(columns: np.ndarray, held_out: np.ndarray, bases: Mapping) -> np.nda
 def _sum_losses(
     space: Space, problems: Sequence[Problem], points: np.ndarray, loss: Loss
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Sum each problem's loss and gradient over its training rows, in one Spark job."""
+    """Sum each problem's loss and gradient over its training rows, in one Spark job.
+
+    A softmax sees only differences of margins, and its gradients add up to zero. With many rows
+    it pays to leave the last class out of the products, and to derive its gradient afterwards.
+    """
+    derived = int(space.is_large and points.shape[1] > 1)
+    if derived:
+        points = points[:, :-1] - points[:, -1:]
     (count, outputs, _), shared_bases = points.shape, space.bases
     held_out = np.array([problem.held_out for problem in problems])
     pairs = np.array([problem.pair for problem in problems])
@@ -193,9 +201,10 @@ def _sum_losses(
         bases = shared_bases.value if shared_bases else {}
         margins = batch.matrix @ _turned(weights[:-1], held_out, bases) + weights[-1]
         margins = margins.reshape(-1, count, outputs).transpose(2, 0, 1).copy()
+        margins = np.concatenate([margins, np.zeros_like(margins[:derived])])
         losses, slopes = loss(batch.labels, margins, pairs)
         trains = batch.trains(held_out)
-        slopes = (slopes * trains).transpose(1, 2, 0).reshape(-1, count * outputs)
+        slopes = (slopes[:outputs] * trains).transpose(1, 2, 0).reshape(-1, count * outputs)
         back = {fold: basis.T for fold, basis in bases.items()}
         return [
             np.sum(losses * trains, axis=0, dtype=float),
@@ -205,6 +214,9 @@ def _sum_losses(
 
     columns = np.ascontiguousarray(points.reshape(count * outputs, -1).T)
     losses, by_feature, by_intercept = total_with(space.batches, columns, sums)
-    gradients = np.empty_like(points).reshape(count * outputs, -1)
+    gradients = np.empty(columns.shape[::-1], points.dtype)
     gradients[:, :-1], gradients[:, -1] = by_feature.T, by_intercept
-    return losses, gradients.reshape(points.shape)
+    gradients = gradients.reshape(points.shape)
+    if derived:
+        gradients = np.concatenate([gradients, -gradients.sum(axis=1, keepdims=True)], axis=1)
+    return losses, gradients

@@ -8,6 +8,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 NARROW_PRODUCT = 8
+# With this many entries for each of its columns, a matrix is quickest multiplied by two
+# single-precision columns at a time, as long as there are no more than these.
+PAIRED_ENTRIES, PAIRED_PRODUCT, PAIRED_TRANSPOSED_PRODUCT = 8, 24, 48
+PAIRED_RUN = 65_536
 GATHERED_VALUES = 200_000
 # A column is multiplied densely once it links this share of all pairs of rows.
 DENSE_PAIR_SHARE = 0.003
@@ -66,7 +70,8 @@ class SparseRows:
         starts = self.offsets[rows]
         lengths = self.offsets[rows + 1] - starts
         kept = spans(starts, lengths)
-        return SparseRows(_offsets(lengths), self.indices[kept], self.values[kept], self.width)
+        indices = self.indices[kept].astype(np.result_type(self.indices, np.int32), copy=False)
+        return SparseRows(_offsets(lengths), indices, self.values[kept], self.width)
 
     @property
     def lengths(self) -> np.ndarray:
@@ -79,6 +84,11 @@ class SparseRows:
     def with_values(self, values: np.ndarray) -> "SparseRows":
         return SparseRows(self.offsets, self.indices, values, self.width)
 
+    def compact(self) -> "SparseRows":
+        """Give single precision and the narrowest indices. Selecting rows widens those again."""
+        indices = self.indices.astype(np.min_scalar_type(self.width))
+        return SparseRows(self.offsets, indices, np.float32(self.values), self.width)
+
     def squared_norms(self) -> np.ndarray:
         return np.bincount(self.entry_rows, np.square(self.values, dtype=float), len(self))
 
@@ -91,6 +101,8 @@ class SparseRows:
     def __matmul__(self, dense: np.ndarray) -> np.ndarray:
         """Multiply by a dense matrix: a column at a time, or rows of equal length at a time."""
         columns = dense.shape[1]
+        if self._pairs_up(dense, PAIRED_PRODUCT):
+            return self._paired_times(dense)
         product = np.zeros((len(self), columns), np.result_type(self.values, dense))
         if columns <= NARROW_PRODUCT:
             rows = np.flatnonzero(self.lengths)
@@ -107,6 +119,8 @@ class SparseRows:
 
     def transposed_times(self, dense: np.ndarray) -> np.ndarray:
         """Multiply the transpose by a dense matrix."""
+        if self._pairs_up(dense, PAIRED_TRANSPOSED_PRODUCT):
+            return self._paired_transposed_times(dense)
         if dense.shape[1] > NARROW_PRODUCT:
             return self.transposed() @ dense
         spread = (np.repeat(column, self.lengths) * self.values for column in dense.T)
@@ -147,6 +161,41 @@ class SparseRows:
         dense[self.entry_rows, self.indices] = self.values
         return dense
 
+    def _pairs_up(self, dense: np.ndarray, max_columns: int) -> bool:
+        is_single = self.values.dtype == dense.dtype == np.float32
+        is_tall = len(self.values) >= PAIRED_ENTRIES * self.width
+        return is_single and is_tall and dense.shape[1] <= max_columns
+
+    def _paired_times(self, dense: np.ndarray) -> np.ndarray:
+        pairs = _as_pairs(dense)
+        product = np.zeros((len(self), len(pairs)), np.complex64)
+        for rows, run in self._complex_runs():
+            for number, pair in enumerate(pairs):
+                terms = pair.take(run.indices)
+                terms *= run.values
+                product[rows, number] = np.add.reduceat(terms, run.offsets[:-1])
+        return product.view(np.float32)[:, : dense.shape[1]]
+
+    def _paired_transposed_times(self, dense: np.ndarray) -> np.ndarray:
+        pairs = _as_pairs(dense)
+        product = np.zeros((len(pairs), self.width), np.complex64)
+        for rows, run in self._complex_runs():
+            for sums, pair in zip(product, pairs):
+                terms = pair[rows].repeat(run.lengths)
+                terms *= run.values
+                np.add.at(sums, run.indices, terms)
+        return product.T.copy().view(np.float32)[:, : dense.shape[1]]
+
+    def _complex_runs(self) -> Iterator[tuple[np.ndarray, "SparseRows"]]:
+        """Yield the numbers and entries of the non-empty rows, in runs that stay in cache."""
+        filled = np.flatnonzero(self.lengths)
+        cuts = np.flatnonzero(np.diff(self.offsets[filled] // PAIRED_RUN)) + 1
+        for rows in np.split(filled, cuts):
+            bounds = np.append(self.offsets[rows], self.offsets[rows[-1] + 1])
+            own = slice(bounds[0], bounds[-1])
+            entries = self.indices[own].astype(int), self.values[own].astype(np.complex64)
+            yield rows, SparseRows(bounds - bounds[0], *entries, self.width)
+
     def _rows_by_length(self, max_entries: int) -> Iterator[tuple[np.ndarray, int]]:
         """Yield groups of non-empty rows of equal length, each small enough to stay in cache."""
         order = np.argsort(self.lengths, kind="stable")
@@ -163,5 +212,12 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def _as_pairs(dense: np.ndarray) -> np.ndarray:
+    """Make a complex row of every two columns, so that one lookup serves both."""
+    even = np.zeros((len(dense), dense.shape[1] + dense.shape[1] % 2), np.float32)
+    even[:, : dense.shape[1]] = dense
+    return even.view(np.complex64).T.copy()
+
+
 def _offsets(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
