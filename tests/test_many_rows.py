@@ -55,3 +55,15 @@ def test_texts_are_checkpointed_in_place_of_their_vectors(spark, monkeypatch):
         batches = stored.batches.collect()
     assert sum(len(batch.labels) for batch in batches) == 30
     assert all((model.scores(batch.matrix).argmax(1) == batch.labels).all() for batch in batches)
+
+
+def test_stored_vectors_are_neither_shuffled_nor_written_again(spark, monkeypatch, tmp_path):
+    frame(spark, MATRIX, LABELS).coalesce(2).write.parquet(str(tmp_path / "vectors"))
+    table = spark.read.parquet(str(tmp_path / "vectors"))
+    treat_as_many(monkeypatch)
+    monkeypatch.setattr(examples_module, "materialize", None)
+    with Examples.of(table, "features", "id", StoredVectors(12), 3, is_stored=True) as rows:
+        assert "Exchange" not in plan_of(rows.source)
+        moments = grids.feature_moments(rows.batches)
+    assert moments.rows == 300
+    np.testing.assert_allclose(moments.means, MATRIX.mean(axis=0), atol=1e-6)
