@@ -67,3 +67,12 @@ def test_stored_vectors_are_neither_shuffled_nor_written_again(spark, monkeypatc
         moments = grids.feature_moments(rows.batches)
     assert moments.rows == 300
     np.testing.assert_allclose(moments.means, MATRIX.mean(axis=0), atol=1e-6)
+
+
+def test_a_kernel_fitted_on_batches_agrees_with_mllib(spark, monkeypatch):
+    candidates = [Svm(kernel="rbf", landmarks=60)]
+    few = scores_of(spark, candidates, [1])
+    treat_as_many(monkeypatch)
+    monkeypatch.setattr(kernels, "MAX_MLLIB_VALUES", 0)
+    monkeypatch.setattr(kernels, "MAPPED_ROWS", 64)
+    assert np.abs(scores_of(spark, candidates, [1]) - few).mean() < 0.05
