@@ -76,3 +76,14 @@ def test_a_kernel_fitted_on_batches_agrees_with_mllib(spark, monkeypatch):
     monkeypatch.setattr(kernels, "MAX_MLLIB_VALUES", 0)
     monkeypatch.setattr(kernels, "MAPPED_ROWS", 64)
     assert np.abs(scores_of(spark, candidates, [1]) - few).mean() < 0.05
+
+
+@pytest.mark.parametrize("columns", [1, 2, 15])
+def test_paired_products_equal_dense_ones(monkeypatch, columns):
+    monkeypatch.setattr(sparse, "PAIRED_RUN", 50)
+    dense, random = np.float32(MATRIX), np.random.default_rng(1)
+    dense[[0, 7, 8, -1]] = 0
+    matrix = as_sparse(dense).compact()
+    weights, slopes = (random.random((size, columns), np.float32) for size in (12, 300))
+    np.testing.assert_allclose(matrix @ weights, dense @ weights, rtol=1e-5)
+    np.testing.assert_allclose(matrix.transposed_times(slopes), dense.T @ slopes, rtol=1e-5)
