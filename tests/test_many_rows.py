@@ -87,3 +87,19 @@ def test_paired_products_equal_dense_ones(monkeypatch, columns):
     weights, slopes = (random.random((size, columns), np.float32) for size in (12, 300))
     np.testing.assert_allclose(matrix @ weights, dense @ weights, rtol=1e-5)
     np.testing.assert_allclose(matrix.transposed_times(slopes), dense.T @ slopes, rtol=1e-5)
+
+
+def test_only_the_minimisers_of_one_pass_are_alive(spark, monkeypatch):
+    alive, counts, minimise = weakref.WeakSet(), [], grids.minimise
+
+    def watched(*arguments):
+        alive.add(minimiser := minimise(*arguments))
+        counts.append(len(alive))
+        return minimiser
+
+    monkeypatch.setattr(grids, "minimise", watched)
+    monkeypatch.setattr(grids, "WEIGHTS_PER_PASS", 2 * 3 * 13)
+    tasks = [(Logistic(c=c, max_iterations=2), fold) for c in (1, 2, 3) for fold in range(3)]
+    with packed(spark, MATRIX, LABELS, FOLDS) as rows:
+        assert len(grids.logistic_trials(grids.Space(rows.batches, 3), tasks)) == len(counts) == 9
+    assert max(counts) == 2
