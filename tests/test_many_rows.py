@@ -103,3 +103,10 @@ def test_only_the_minimisers_of_one_pass_are_alive(spark, monkeypatch):
     with packed(spark, MATRIX, LABELS, FOLDS) as rows:
         assert len(grids.logistic_trials(grids.Space(rows.batches, 3), tasks)) == len(counts) == 9
     assert max(counts) == 2
+
+
+def test_all_folds_share_their_passes(spark, monkeypatch):
+    treat_as_many(monkeypatch)
+    monkeypatch.setattr(grids, "_sum_losses", passes := Mock(wraps=grids._sum_losses))
+    assert len(scores_of(spark, [Logistic(max_iterations=4)], range(3))) == 3
+    assert passes.call_count == 4
