@@ -110,3 +110,13 @@ def test_all_folds_share_their_passes(spark, monkeypatch):
     monkeypatch.setattr(grids, "_sum_losses", passes := Mock(wraps=grids._sum_losses))
     assert len(scores_of(spark, [Logistic(max_iterations=4)], range(3))) == 3
     assert passes.call_count == 4
+
+
+def test_given_vectors_are_shuffled_packed_and_arrive_unchanged(spark, monkeypatch):
+    few = packed(spark, MATRIX, LABELS).batches.collect()
+    treat_as_many(monkeypatch)
+    many = packed(spark, MATRIX, LABELS)
+    assert dict(many.source.dtypes)["features"] == "binary"
+    for left, right in zip(few, many.batches.collect(), strict=True):
+        np.testing.assert_array_equal(left.matrix.to_dense(), right.matrix.to_dense())
+        np.testing.assert_array_equal(left.labels, right.labels)

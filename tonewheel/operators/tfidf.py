@@ -107,6 +107,7 @@ class JoinedVectorizer(Features):
     settings: TfidfSettings = TfidfSettings()
     training_rows: int | None = None
     is_projection = False
+    prepares_vectors = True
 
     def numbered_terms(self, spark: SparkSession) -> DataFrame:
         """Return the vocabulary with each term's ``term_index``."""

@@ -18,6 +18,8 @@ class Features(ABC):
 
     width: int
     is_projection = True
+    # Whether the first step already gives whole vectors, which are many times the size of a text.
+    prepares_vectors = False
 
     @abstractmethod
     def with_prepared(self, df: DataFrame, column: str, name: str) -> DataFrame:
@@ -63,9 +65,39 @@ class StoredVectors(Features):
     """Features that are already a column of MLlib vectors."""
 
     width: int
+    prepares_vectors = True
 
     def with_prepared(self, df: DataFrame, column: str, name: str) -> DataFrame:
         return df.withColumn(name, F.unwrap_udt(column))
 
     def matrices(self, prepared: pa.Array) -> Iterator[SparseRows]:
         yield SparseRows.from_vectors(prepared)
+
+
+@dataclass(frozen=True)
+class PackedVectors(Features):
+    """Unwrapped MLlib vectors at half their size: bytes of narrow indices and single precision."""
+
+    width: int
+
+    @property
+    def _entry(self) -> np.dtype:
+        return np.dtype([("index", np.min_scalar_type(self.width)), ("value", np.float32)])
+
+    def with_prepared(self, df: DataFrame, column: str, name: str) -> DataFrame:
+        @F.arrow_udf("binary")
+        def pack(vectors: pa.Array) -> pa.Array:
+            matrix = SparseRows.from_vectors(vectors)
+            entries = np.empty(len(matrix.values), self._entry)
+            entries["index"], entries["value"] = matrix.indices, matrix.values
+            parts = (np.int32(matrix.offsets * entries.itemsize), entries.view(np.uint8))
+            buffers = [None, *map(pa.py_buffer, parts)]
+            return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
+
+        return df.withColumn(name, pack(column))
+
+    def matrices(self, prepared: pa.Array) -> Iterator[SparseRows]:
+        rows = prepared.to_pylist()
+        entries = np.frombuffer(b"".join(rows), self._entry)
+        offsets = np.cumsum([0, *map(len, rows)]) // entries.itemsize
+        yield SparseRows(offsets, entries["index"].astype(int), entries["value"].copy(), self.width)
