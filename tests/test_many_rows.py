@@ -120,3 +120,14 @@ def test_given_vectors_are_shuffled_packed_and_arrive_unchanged(spark, monkeypat
     for left, right in zip(few, many.batches.collect(), strict=True):
         np.testing.assert_array_equal(left.matrix.to_dense(), right.matrix.to_dense())
         np.testing.assert_array_equal(left.labels, right.labels)
+
+
+def test_a_separator_from_shared_passes_is_near_the_hinge_optimum(spark, monkeypatch):
+    treat_as_many(monkeypatch)
+    matrix, labels = MATRIX[LABELS != 1], LABELS[LABELS != 1]
+    with packed(spark, matrix, labels) as rows:
+        model = fit(rows, Svm()).model
+    signs, weights = 1 - labels, model.weights[:, 1]
+    hinge = np.maximum(0, 1 - signs * (matrix @ weights + model.biases[1])).sum()
+    assert Svm.c * hinge + weights @ weights / 2 <= 1.01 * hinge_optimum(matrix, signs, Svm.c)
+    assert accuracy(model, MATRIX, 1) == 0
