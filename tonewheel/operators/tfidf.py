@@ -222,6 +222,8 @@ def fit_vocabulary_table(train: DataFrame, column: str, settings: TfidfSettings)
 
 def weights(df: DataFrame, column: str, id_column: str, vectorizer: AnyVectorizer) -> DataFrame:
     """List each row's non-zero weights. A zero vector is one row with ``term_index`` -1."""
+    if not vectorizer.prepares_vectors:
+        return _weights_in_parts(df, column, id_column, vectorizer)
     vectors = vectorizer.with_vectors(df.select(id_column, column), column, "vector")
     vectors = vectors.withColumn("vector", F.unwrap_udt("vector"))
     entries = F.arrays_zip("vector.indices", "vector.values")
@@ -256,6 +258,32 @@ def matrix_stats(df: DataFrame, column: str, vectorizer: AnyVectorizer) -> DataF
     )
 
 
+def _weights_in_parts(
+    df: DataFrame, column: str, id_column: str, vectorizer: Vectorizer
+) -> DataFrame:
+    """Hand the weights over a bounded amount of text at a time, however long a batch's rows are."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, pieces = batch.columns
+            for matrix in vectorizer.matrices(pieces):
+                owners = np.arange(len(matrix)).repeat(np.maximum(matrix.lengths, 1))
+                zero_rows = matrix.offsets[:-1][matrix.lengths == 0]
+                yield pa.record_batch(
+                    {
+                        id_column: ids.take(owners),
+                        "term_index": np.insert(np.int32(matrix.indices), zero_rows, -1),
+                        "weight": np.insert(matrix.values, zero_rows, 0),
+                    }
+                )
+                ids = ids[len(matrix) :]
+
+    schema = StructType([df.schema[id_column]])
+    schema.add("term_index", "integer", nullable=False).add("weight", "double", nullable=False)
+    pieces = vectorizer.settings.grams.pieces(F.col(column)).alias("_pieces")
+    return df.select(id_column, pieces).mapInArrow(listed, schema)
+
+
 def _joined_values(
     df: DataFrame, column: str, id_column: str, terms: DataFrame, settings: TfidfSettings
 ) -> DataFrame:
