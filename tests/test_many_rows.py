@@ -131,3 +131,9 @@ def test_a_separator_from_shared_passes_is_near_the_hinge_optimum(spark, monkeyp
     hinge = np.maximum(0, 1 - signs * (matrix @ weights + model.biases[1])).sum()
     assert Svm.c * hinge + weights @ weights / 2 <= 1.01 * hinge_optimum(matrix, signs, Svm.c)
     assert accuracy(model, MATRIX, 1) == 0
+
+
+def test_more_rows_make_more_partitions_of_bounded_size(spark, monkeypatch):
+    rows = frame(spark, MATRIX[:1], LABELS[:1])
+    monkeypatch.setattr(type(rows), "count", lambda _: 12_000_000)
+    assert ", 100)" in plan_of(Examples.of(rows, "features", "id", StoredVectors(12), 3).table)

@@ -27,7 +27,7 @@ NO_FOLD, VALIDATION, NEVER_HELD_OUT = -1, -2, -3
 # MLlib's jobs start sooner, but each of its fits caches a copy of the rows at twice their size.
 MAX_MLLIB_ROWS = 50_000
 MIN_PARTITION_ROWS = 1_000
-MAX_PARTITION_ROWS = 250_000
+MAX_PARTITION_ROWS = 120_000
 BATCH_ROWS = 4_096
 MERGED_AT_ONCE = 16
 # The sums of so few partitions are not worth a stage that merges them.
