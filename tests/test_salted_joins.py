@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, plan_of, rows_of
+from tests.helpers import assert_same_rows, plan_of
 from tonewheel.operators import lookups
 
 
@@ -20,6 +20,6 @@ def test_repeating_only_the_hot_keys_changes_no_row(spark, monkeypatch):
     monkeypatch.setattr(lookups, "HOT_KEYS", 1)
     rows, table = sides(spark)
     hot = lookups.hot_keys(rows, "key")
-    assert rows_of(hot) == [(0,)]
+    assert hot == [0]
     joined = lookups.salted_join(rows, table, "key", F.col("id"), "left", hot)
     assert_same_rows(joined, rows.join(table, "key", "left"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewheel.functions.expressions import named
-from tonewheel.runtime import collect_within, local_table, shuffle_width
+from tonewheel.runtime import collect_within, shuffle_width
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_SALTS = 64
@@ -23,11 +23,10 @@ def look_up(df: DataFrame, table: DataFrame, key: str, row_weight: int = 1) -> D
     return df.join(F.broadcast(df.sparkSession.createDataFrame(few)), key, "left")
 
 
-def hot_keys(df: DataFrame, key: str) -> DataFrame:
+def hot_keys(df: DataFrame, key: str) -> list:
     """Return the commonest values of ``key``, as judged by a sample."""
     counts = df.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(key).count()
-    leaders = counts.orderBy(F.desc("count"), key).limit(HOT_KEYS).select(key)
-    return local_table(df.sparkSession, leaders.collect(), leaders.schema)
+    return [row[0] for row in counts.orderBy(F.desc("count"), key).take(HOT_KEYS)]
 
 
 def salted_join(
@@ -36,18 +35,15 @@ def salted_join(
     key: str,
     row: Column,
     how: str = "inner",
-    hot: DataFrame | None = None,
+    hot: list | None = None,
 ) -> DataFrame:
     """Join ``table``, repeating it so that a hot key spreads over many tasks by its ``row``.
 
     Given the :func:`hot_keys`, only their rows are repeated. They shape the work, not the result.
     """
-    most = F.lit(min(MAX_SALTS, shuffle_width(df.sparkSession)))
-    salts = most
+    salts = F.lit(min(MAX_SALTS, shuffle_width(df.sparkSession)))
     if hot is not None:
-        marked = F.broadcast(hot.withColumn("_salt", most))
-        df, table = (side.join(marked, key, "left") for side in (df, table))
-        salts = F.coalesce("_salt", F.lit(1))
+        salts = F.when(F.col(key).isin(hot), salts).otherwise(1)
     salted = df.withColumn("_salt", F.pmod(F.hash(row), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     # Spark's size estimates ignore explode, so without the hint it may broadcast either side.
