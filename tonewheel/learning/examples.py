@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewheel.functions.expressions import draw
+from tonewheel.learning.factored import FactoredRows, Nesting
 from tonewheel.learning.sparse import SparseRows
 from tonewheel.operators.vectors import Features, PackedVectors, StoredVectors
 from tonewheel.runtime import core_count, materialize, shared_folder
@@ -29,6 +30,8 @@ MAX_MLLIB_ROWS = 50_000
 MIN_PARTITION_ROWS = 1_000
 MAX_PARTITION_ROWS = 120_000
 BATCH_ROWS = 4_096
+# Factored rows are so much smaller that a batch or a partition takes this many times as many.
+FACTORED_GAIN = 4
 MERGED_AT_ONCE = 16
 # The sums of so few partitions are not worth a stage that merges them.
 MAX_COLLECTED_SUMS = 3
@@ -41,7 +44,7 @@ PartialSum = tuple[tuple[int, int], Any]
 class Batch(NamedTuple):
     """Some rows, as a task sees them. ``draws`` are fixed random bits for each row."""
 
-    matrix: SparseRows | np.ndarray
+    matrix: SparseRows | FactoredRows | np.ndarray
     labels: np.ndarray
     folds: np.ndarray
     draws: np.ndarray
@@ -118,13 +121,35 @@ class Examples:
     @cached_property
     def batches(self) -> RDD[Batch]:
         """The same rows as arrays, a few thousand to an element."""
+        return self._packed(lambda reader, rows: reader.matrix(rows).compact(), BATCH_ROWS)
+
+    @cached_property
+    def nesting(self) -> Nesting | None:
+        """How the features are related in :attr:`linear_batches`, if those are factored."""
+        return self.reader.nesting if self.is_large else None
+
+    @cached_property
+    def linear_batches(self) -> RDD[Batch]:
+        """The batches that linear models pass over: factored ones, given many rows of text."""
+        if not self.nesting:
+            return self.batches
+        shared = self.source.sparkSession.sparkContext.broadcast(self.nesting)
+        factored = self._packed(
+            lambda reader, rows: FactoredRows.of(reader.matrices(rows), shared.value),
+            FACTORED_GAIN * BATCH_ROWS,
+        )
+        cores = core_count(self.source.sparkSession)
+        waves = math.ceil(factored.getNumPartitions() / (FACTORED_GAIN * cores))
+        return factored.coalesce(waves * cores)
+
+    def _packed(self, matrix_of: Callable[[Features, pa.Array], Any], size: int) -> RDD[Batch]:
         # As a broadcast, the vocabulary is not sent again with every pass over the cached batches.
         shared = self.source.sparkSession.sparkContext.broadcast(cloudpickle.dumps(self.reader))
 
         def pack(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             reader = pickle.loads(shared.value)
-            for rows in _in_batches(pieces):
-                matrix = reader.matrix(rows["features"].combine_chunks()).compact()
+            for rows in _in_batches(pieces, size):
+                matrix = matrix_of(reader, rows["features"].combine_chunks())
                 others = (rows[name].to_numpy().astype(int) for name in ("label", "fold", "draw"))
                 yield pa.record_batch({"batch": [cloudpickle.dumps(Batch(matrix, *others))]})
 
@@ -148,11 +173,15 @@ class Examples:
     def __enter__(self) -> "Examples":
         for part in filter(None, (self._stored, self._stored.validation)):
             cached(part.batches)
+        if self._stored.nesting:
+            cached(self._stored.linear_batches)
         return self._stored
 
     def __exit__(self, *_) -> None:
         for part in filter(None, (self._stored, self._stored.validation)):
             part.batches.unpersist()
+        if self._stored.nesting:
+            self._stored.linear_batches.unpersist()
 
 
 def total(
@@ -244,13 +273,13 @@ def _with_vectors(source: DataFrame, reader: Features) -> DataFrame:
     return source.withColumn("features", reader.vectors(F.col("features")))
 
 
-def _in_batches(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Cut rows into runs of ``BATCH_ROWS``, whatever the session's Arrow batch size."""
+def _in_batches(pieces: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Cut rows into runs of ``size``, whatever the session's Arrow batch size."""
     held = None
     for piece in map(pa.table, pieces):
         held = pa.concat_tables([held, piece]) if held else piece
-        while len(held) >= BATCH_ROWS:
-            yield held[:BATCH_ROWS]
-            held = held[BATCH_ROWS:]
+        while len(held) >= size:
+            yield held[:size]
+            held = held[size:]
     if held:
         yield held

@@ -14,7 +14,8 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import RDD, Broadcast
 
-from tonewheel.learning.examples import Batch, total_with
+from tonewheel.learning.examples import Batch, total, total_with
+from tonewheel.learning.factored import Nesting
 from tonewheel.learning.linear import TYPICAL_CURVATURE
 from tonewheel.learning.models import Network, PairVoting, class_pairs
 from tonewheel.learning.parameters import Logistic, Svm
@@ -26,12 +27,16 @@ HINGE_SMOOTHING = 0.05
 
 
 class Space(NamedTuple):
-    """The rows. ``bases`` may map each held-out fold to a matrix that turns the features."""
+    """The rows. ``bases`` may map each held-out fold to a matrix that turns the features.
+
+    Batches of factored rows come with their ``nesting``.
+    """
 
     batches: RDD
     class_count: int
     bases: Broadcast | None = None
     is_large: bool = False
+    nesting: Nesting | None = None
 
 
 class Problem(NamedTuple):
@@ -80,7 +85,20 @@ def feature_moments(batches: RDD[Batch], basis: np.ndarray | None = None) -> Mom
         return [len(matrix), _transposed_times(matrix, ones), _transposed_times(squares, ones)]
 
     rows, *totals = total_with(batches, basis, sums)
-    return Moments(rows, *(total[:, 0] / rows for total in totals))
+    return Moments(rows, *(summed[:, 0] / rows for summed in totals))
+
+
+def _moments(space: Space) -> Moments:
+    """Summarise the features of plain or of factored rows."""
+    if not space.nesting:
+        return feature_moments(space.batches)
+
+    def sums(batch: Batch) -> list:
+        matrix, ones = batch.matrix, np.ones((len(batch.matrix), 1))
+        return [len(matrix), matrix.transposed_times(ones), matrix.squares.astype(float)]
+
+    rows, values, squares = total(space.batches, sums)
+    return Moments(rows, space.nesting.gathered(values)[:, 0] / rows, squares / rows)
 
 
 def _log_loss(labels: np.ndarray, margins: np.ndarray, _) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +133,7 @@ def _solve_along_paths(space: Space, problems: list[Problem], loss: Loss, output
     if space.bases:
         moments = {fold: feature_moments(space.batches, b) for fold, b in space.bases.value.items()}
     else:
-        moments = dict.fromkeys((p.held_out for p in problems), feature_moments(space.batches))
+        moments = dict.fromkeys((p.held_out for p in problems), _moments(space))
     paths = defaultdict(list)
     for problem in sorted(dict.fromkeys(problems), key=lambda problem: problem.parameters.c):
         paths[problem._replace(parameters=replace(problem.parameters, c=1.0))].append(problem)
@@ -223,7 +241,11 @@ def _sum_losses(
         ]
 
     columns = np.ascontiguousarray(points.reshape(count * outputs, -1).T)
+    if space.nesting:
+        columns = np.concatenate([space.nesting.spread(columns[:-1]), columns[-1:]])
     losses, by_feature, by_intercept = total_with(space.batches, columns, sums)
+    if space.nesting:
+        by_feature = space.nesting.gathered(by_feature)
     gradients = np.empty(columns.shape[::-1], points.dtype)
     gradients[:, :-1], gradients[:, -1] = by_feature.T, by_intercept
     gradients = gradients.reshape(points.shape)

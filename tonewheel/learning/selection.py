@@ -119,7 +119,8 @@ def _shares_passes(examples: Examples, parameters: Parameters) -> bool:
 
 
 def _space(examples: Examples) -> grids.Space:
-    return grids.Space(examples.batches, examples.class_count, is_large=examples.is_large)
+    rows = examples.linear_batches, examples.class_count
+    return grids.Space(*rows, is_large=examples.is_large, nesting=examples.nesting)
 
 
 def _fit_together(examples: Examples, tasks: Sequence[Task]) -> list[Fit]:

@@ -4,7 +4,7 @@ Spark expressions lowercase and split the text. The grams, about three per chara
 and counted a whole Arrow batch at a time, so they never become JVM rows and are never shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -63,6 +63,22 @@ class Grams:
             known = columns >= 0
             yield _tally(rows[known], columns[known], len(part), len(terms))
 
+    def prefixes(self, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Return, for each of sorted grams, the longest other that it starts with, and their count.
+
+        The first is a position in ``terms``, or -1.
+        """
+        parents, depths, chain = [], [], []
+        for number, term in enumerate(terms):
+            units = term.split(" ") if self.analyzer == "word" else term
+            while chain and units[: len(chain[-1][1])] != chain[-1][1]:
+                chain.pop()
+            parents.append(chain[-1][0] if chain else -1)
+            depths.append(len(chain))
+            if len(units) >= self.shortest:
+                chain.append((number, units))
+        return np.array(parents), np.array(depths, np.int16)
+
     def _cut(self, pieces: pa.ListArray) -> tuple[np.ndarray, pa.StringArray]:
         """Return the row and the text of every gram occurrence.
 

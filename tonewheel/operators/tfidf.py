@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tonewheel.learning.factored import Nesting
 from tonewheel.learning.sparse import SparseRows
 from tonewheel.operators.lookups import salted_join
 from tonewheel.operators.ngrams import Grams, gram_counts
@@ -71,6 +72,12 @@ class Vectorizer(Features):
     def width(self) -> int:
         return len(self.vocabulary)
 
+    @property
+    def nesting(self) -> Nesting | None:
+        """Relate each term to its prefixes. A term without weight would not show in its rows."""
+        terms, idf = self.vocabulary["term"].to_pylist(), self.vocabulary["idf"].to_numpy()
+        return Nesting(*self.settings.grams.prefixes(terms), idf) if idf.all() else None
+
     def numbered_terms(self, spark: SparkSession) -> DataFrame:
         """Return the vocabulary with each term's ``term_index``."""
         numbers = pa.array(np.arange(self.width, dtype=np.int32))

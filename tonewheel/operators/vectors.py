@@ -10,6 +10,7 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonewheel.learning.factored import Nesting
 from tonewheel.learning.sparse import SparseRows
 
 
@@ -20,6 +21,8 @@ class Features(ABC):
     is_projection = True
     # Whether the first step already gives whole vectors, which are many times the size of a text.
     prepares_vectors = False
+    # Which features imply which others, where that is known.
+    nesting: Nesting | None = None
 
     @abstractmethod
     def with_prepared(self, df: DataFrame, column: str, name: str) -> DataFrame:
