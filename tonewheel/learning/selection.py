@@ -84,24 +84,37 @@ def try_candidates(
 
 
 def confusions_of(
-    examples: Examples, models: Sequence[Model], held_out: Sequence[int]
+    examples: Examples, models: Sequence[Model], held_out: Sequence[int], are_linear: bool = False
 ) -> list[np.ndarray]:
-    """Count true against predicted classes in the rows that each model did not train on."""
+    """Count true against predicted classes in the rows that each model did not train on.
+
+    Linear models find the folds in the batches that they were fitted on.
+    """
     kind, classes = type(models[0]), examples.class_count
+    is_factored = bool(are_linear and examples.nesting and NO_FOLD not in held_out)
 
     def count(batch: Batch, shipped: list[tuple[list[np.ndarray], int]]) -> list[np.ndarray]:
         counts = []
         for arrays, fold in shipped:
             model, rows = kind.from_arrays(arrays), np.flatnonzero(batch.folds == fold)
-            cells = batch.labels[rows] * classes + model.choose(model.scores(batch.matrix[rows]))
+            if is_factored:
+                scores = model.scores(batch.matrix)[rows]
+            else:
+                scores = model.scores(batch.matrix[rows])
+            cells = batch.labels[rows] * classes + model.choose(scores)
             counts.append(np.bincount(cells, minlength=classes**2).reshape(classes, classes))
         return counts
 
+    def arrays_of(model: Model) -> list[np.ndarray]:
+        first, *others = model.arrays()
+        return [examples.nesting.spread(first) if is_factored else first, *others]
+
+    batches = examples.linear_batches if is_factored else examples.all_batches()
     folds = [VALIDATION if fold == NO_FOLD else fold for fold in held_out]
-    waiting = list(zip((model.arrays() for model in models), folds))
+    waiting = list(zip(map(arrays_of, models), folds))
     step = max(1, grids.WEIGHTS_PER_PASS // sum(array.size for array in waiting[0][0]))
     shipments = (waiting[first : first + step] for first in range(0, len(waiting), step))
-    return [*chain(*(total_with(examples.all_batches(), some, count) for some in shipments))]
+    return [*chain(*(total_with(batches, some, count) for some in shipments))]
 
 
 def _require_rows(examples: Examples) -> None:
@@ -113,9 +126,12 @@ def _has_kernel(parameters: Parameters) -> bool:
     return isinstance(parameters, Svm) and parameters.kernel != "linear"
 
 
+def _is_linear(parameters: Parameters) -> bool:
+    return isinstance(parameters, Logistic | Svm) and not _has_kernel(parameters)
+
+
 def _shares_passes(examples: Examples, parameters: Parameters) -> bool:
-    is_linear = isinstance(parameters, Logistic | Svm) and not _has_kernel(parameters)
-    return is_linear and examples.is_large
+    return _is_linear(parameters) and examples.is_large
 
 
 def _space(examples: Examples) -> grids.Space:
@@ -160,7 +176,8 @@ def _run_trials(examples: Examples, tasks: list[Task]) -> dict[Task, np.ndarray]
         fitters[parameters.family, key] = fitter
 
     def run(key: tuple) -> list[np.ndarray]:
-        return confusions_of(examples, fitters[key](groups[key]), [task[1] for task in groups[key]])
+        candidates, folds = zip(*groups[key])
+        return confusions_of(examples, fitters[key](groups[key]), folds, _is_linear(candidates[0]))
 
     try:
         runs = (partial(run, key) for key in groups)
