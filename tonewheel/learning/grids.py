@@ -8,18 +8,20 @@ candidate, fold and class pair. Final models are fitted here too once the rows a
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD, Broadcast
 
+from tonewheel.learning.containment import Containment
 from tonewheel.learning.examples import Batch, total, total_with
 from tonewheel.learning.factored import Nesting
 from tonewheel.learning.linear import TYPICAL_CURVATURE
 from tonewheel.learning.models import Network, PairVoting, class_pairs
 from tonewheel.learning.parameters import Logistic, Svm
-from tonewheel.learning.quasi_newton import minimise
+from tonewheel.learning.quasi_newton import Scaling, minimise
 
 WEIGHTS_PER_PASS = 2_000_000
 # The hinge's corner is rounded over this width of margin, which gives it a gradient.
@@ -29,7 +31,7 @@ HINGE_SMOOTHING = 0.05
 class Space(NamedTuple):
     """The rows. ``bases`` may map each held-out fold to a matrix that turns the features.
 
-    Batches of factored rows come with their ``nesting``.
+    Batches of factored rows come with their ``nesting``. A ``containment`` saves passes.
     """
 
     batches: RDD
@@ -37,6 +39,7 @@ class Space(NamedTuple):
     bases: Broadcast | None = None
     is_large: bool = False
     nesting: Nesting | None = None
+    containment: Containment | None = None
 
 
 class Problem(NamedTuple):
@@ -163,12 +166,11 @@ def _solve(space: Space, starts: Points, loss: Loss, moments: Mapping[int, Momen
     at_once = max(1, WEIGHTS_PER_PASS // (outputs * length))
 
     def begin(problem: Problem, start: np.ndarray) -> None:
-        settings, (rows, means, mean_squares) = problem.parameters, moments[problem.held_out]
-        spread = rows * np.append(np.abs(mean_squares - means**2), 1)
+        settings = problem.parameters
         minimisers[problem] = minimise(
             start.ravel(),
             np.resize(settings.l1_share * penalised, start.size),
-            np.resize(np.float32(1 / (1 + TYPICAL_CURVATURE * settings.c * spread)), start.size),
+            _scaling(space, settings, moments[problem.held_out], outputs),
             settings.tolerance,
             settings.max_iterations,
         )
@@ -194,6 +196,23 @@ def _solve(space: Space, starts: Points, loss: Loss, moments: Mapping[int, Momen
     return solved
 
 
+def _scaling(space: Space, settings: Logistic | Svm, moments: Moments, outputs: int) -> Scaling:
+    """Estimate the inverse Hessian. An L1 penalty holds single weights at zero, so none may mix."""
+    (rows, means, mean_squares), curvature = moments, TYPICAL_CURVATURE * settings.c
+    diagonal = 1 / (1 + curvature * (rows * np.append(np.abs(mean_squares - means**2), 1)))
+    if not space.containment or settings.l1_share:
+        return partial(np.multiply, np.tile(np.float32(diagonal), outputs))
+    solve = space.containment.inverse(curvature * rows * mean_squares)
+
+    def scale(gradient: np.ndarray) -> np.ndarray:
+        scaled = gradient.reshape(outputs, -1).copy()
+        for own in scaled:
+            own[:-1], own[-1] = solve(own[:-1]), own[-1] * diagonal[-1]
+        return scaled.ravel()
+
+    return scale
+
+
 def _uncentred(problems: list[Problem], points: np.ndarray, moments: Mapping) -> np.ndarray:
     """Move the shift of centred features into the intercepts, so that rows can stay sparse."""
     weights = points.copy()

@@ -5,7 +5,7 @@ minimisations with a single Spark job, which MLlib's optimisers cannot do.
 """
 
 from collections import deque
-from collections.abc import Generator
+from collections.abc import Callable, Generator
 
 import numpy as np
 
@@ -15,15 +15,16 @@ SUFFICIENT_DECREASE = 1e-4
 SHORTEST_STEP = 1e-6
 
 Minimiser = Generator[np.ndarray, tuple[float, np.ndarray], np.ndarray]
+Scaling = Callable[[np.ndarray], np.ndarray]
 
 
 def minimise(
-    start: np.ndarray, l1: np.ndarray, scale: np.ndarray, tolerance: float, max_evaluations: int
+    start: np.ndarray, l1: np.ndarray, scale: Scaling, tolerance: float, max_evaluations: int
 ) -> Minimiser:
     """Minimise ``f(x) + l1 @ abs(x)`` for a smooth, convex, non-negative ``f``.
 
     Yields points, is sent the value and gradient of ``f`` at each, and returns the best point.
-    ``scale`` estimates the inverse of the Hessian's diagonal. It stops once the last few steps
+    ``scale`` multiplies by an estimate of the inverse Hessian. It stops once the last few steps
     together gained less than ``tolerance`` times the objective.
     """
     penalised = l1 > 0 if l1.any() else None
@@ -78,16 +79,16 @@ def _steepest_slope(point: np.ndarray, gradient: np.ndarray, l1: np.ndarray) ->
     return np.where(point == 0, at_zero, gradient + np.copysign(l1, point))
 
 
-def _direction(slope: np.ndarray, scale: np.ndarray, memory: deque) -> np.ndarray:
+def _direction(slope: np.ndarray, scale: Scaling, memory: deque) -> np.ndarray:
     """Apply the remembered inverse Hessian to the downhill slope, by the two-loop recursion."""
     direction, shares = -slope, []
     for moved, change, curvature in reversed(memory):
         shares.append(_dot(moved, direction) / curvature)
         direction -= shares[-1] * change
-    direction *= scale
+    direction = scale(direction)
     if memory:
         _, change, curvature = memory[-1]
-        direction *= curvature / max(_dot(change, scale * change), 1e-30)
+        direction *= curvature / max(_dot(change, scale(change)), 1e-30)
     for moved, change, curvature in memory:
         direction += (shares.pop() - _dot(change, direction) / curvature) * moved
     return direction

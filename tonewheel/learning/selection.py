@@ -147,8 +147,10 @@ def _shares_passes(examples: Examples, parameters: Parameters) -> bool:
 
 
 def _space(examples: Examples) -> grids.Space:
-    rows = examples.linear_batches, examples.class_count
-    return grids.Space(*rows, is_large=examples.is_large, nesting=examples.nesting)
+    space = grids.Space(examples.linear_batches, examples.class_count, nesting=examples.nesting)
+    if examples.is_large:
+        return space._replace(is_large=True, containment=examples.reader.containment)
+    return space
 
 
 def _fit_together(examples: Examples, tasks: Sequence[Task]) -> list[Fit]:

@@ -79,6 +79,17 @@ class Grams:
                 chain.append((number, units))
         return np.array(parents), np.array(depths, np.int16)
 
+    def suffixes(self, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Return what :meth:`prefixes` does, for the other grams that each one ends with."""
+        if self.analyzer == "word":
+            mirrored = [" ".join(reversed(term.split(" "))) for term in terms]
+        else:
+            mirrored = [term[::-1] for term in terms]
+        order = sorted(range(len(terms)), key=mirrored.__getitem__)
+        parents, depths = self.prefixes([mirrored[number] for number in order])
+        places = np.argsort(order)
+        return np.append(order, -1)[parents[places]], depths[places]
+
     def _cut(self, pieces: pa.ListArray) -> tuple[np.ndarray, pa.StringArray]:
         """Return the row and the text of every gram occurrence.
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tonewheel.learning.containment import Containment
 from tonewheel.learning.factored import Nesting
 from tonewheel.learning.sparse import SparseRows
 from tonewheel.operators.lookups import salted_join
@@ -78,6 +79,13 @@ class Vectorizer(Features):
         terms, idf = self.vocabulary["term"].to_pylist(), self.vocabulary["idf"].to_numpy()
         return Nesting(*self.settings.grams.prefixes(terms), idf) if idf.all() else None
 
+    @property
+    def containment(self) -> Containment | None:
+        """Relate each term to its prefixes and to its suffixes."""
+        terms, idf = self.vocabulary["term"].to_pylist(), self.vocabulary["idf"].to_numpy()
+        forests = self.settings.grams.prefixes(terms), self.settings.grams.suffixes(terms)
+        return Containment.of(forests, idf) if idf.all() else None
+
     def numbered_terms(self, spark: SparkSession) -> DataFrame:
         """Return the vocabulary with each term's ``term_index``."""
         numbers = pa.array(np.arange(self.width, dtype=np.int32))

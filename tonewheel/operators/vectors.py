@@ -10,6 +10,7 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonewheel.learning.containment import Containment
 from tonewheel.learning.factored import Nesting
 from tonewheel.learning.sparse import SparseRows
 
@@ -23,6 +24,7 @@ class Features(ABC):
     prepares_vectors = False
     # Which features imply which others, where that is known.
     nesting: Nesting | None = None
+    containment: Containment | None = None
 
     @abstractmethod
     def with_prepared(self, df: DataFrame, column: str, name: str) -> DataFrame:
