@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewheel.functions.characters import SPACE, WORD, words
-from tonewheel.learning.sparse import SparseRows
+from tonewheel.learning.sparse import SparseRows, spans
 
 ANALYZERS = ("char", "char_wb", "word")
 TEXT_BYTES_AT_ONCE = 512 * 1024
+# A gram's number and its place in the text share one signed integer.
+KEY_BITS = 63
 
 
 @dataclass(frozen=True)
@@ -50,19 +52,28 @@ class Grams:
     def count(self, pieces: pa.ListArray) -> Iterator[tuple[SparseRows, pa.StringArray]]:
         """Yield gram counts for successive runs of rows, each with the grams of its columns."""
         for part in _in_parts(pieces):
-            rows, grams = self._cut(part)
-            coded = grams.dictionary_encode()
-            found = coded.dictionary
-            yield _tally(rows, coded.indices.to_numpy(), len(part), len(found)), found
+            found, occurrences, rows = self._cut(part)
+            columns = np.arange(len(found)).repeat(occurrences)
+            yield _tally(rows, columns, len(part), len(found)), found
 
     def count_terms(self, pieces: pa.ListArray, terms: pa.StringArray) -> Iterator[SparseRows]:
         """Yield counts of the given ``terms`` for successive runs of rows."""
         for part in _in_parts(pieces):
-            rows, grams = self._cut(part)
-            columns = pc.index_in(grams, terms).fill_null(-1).to_numpy()
+            found, occurrences, rows = self._cut(part)
+            columns = pc.index_in(found, terms).fill_null(-1).to_numpy().repeat(occurrences)
             known = columns >= 0
             yield _tally(rows[known], columns[known], len(part), len(terms))
 
+    def frequencies(
+        self, pieces: pa.ListArray
+    ) -> Iterator[tuple[pa.StringArray, np.ndarray, np.ndarray]]:
+        """Yield the grams of successive runs of rows, with the rows and the occurrences of each."""
+        for part in _in_parts(pieces):
+            found, occurrences, rows = self._cut(part)
+            firsts, is_new = occurrences.cumsum() - occurrences, _changes(rows)
+            is_new[firsts] = True
+            yield found, np.add.reduceat(is_new, firsts, dtype=np.int64), occurrences
+
     def prefixes(self, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Return, for each of sorted grams, the longest other that it starts with, and their count.
 
@@ -90,26 +101,36 @@ class Grams:
         places = np.argsort(order)
         return np.append(order, -1)[parents[places]], depths[places]
 
-    def _cut(self, pieces: pa.ListArray) -> tuple[np.ndarray, pa.StringArray]:
-        """Return the row and the text of every gram occurrence.
+    def _cut(self, pieces: pa.ListArray) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
+        """Return the different grams, their occurrences and, gram by gram, the rows of those.
 
-        Every n-th gram of n units starts where the one before it ends, so these form an Arrow
-        array over the text's own bytes. Grams that span two owners are then filtered out.
+        Occurrences are sorted as numbers whose digits are their units, so that only one of each
+        gram has to become a string. Grams that span two owners are left out.
         """
         data, starts, owners, rows = self._units(pieces)
-        found_rows, found = [rows[:0]], [pa.array([], pa.string())]
-        for length in range(self.shortest, self.longest + 1):
-            for first in range(min(length, len(owners))):
-                bounds = np.ascontiguousarray(starts[first::length], np.int32)
-                count = len(bounds) - 1
-                whole = owners[first::length][:count] == owners[first + length - 1 :: length]
-                grams = pa.StringArray.from_buffers(count, pa.py_buffer(bounds), data)
-                found.append(grams.filter(whole))
-                found_rows.append(rows[first::length][:count][whole])
-        grams = pa.concat_arrays(found)
-        if self.analyzer == "word":
-            grams = pc.ascii_rtrim(grams, " ")
-        return np.concatenate(found_rows), grams
+        found = [(pa.array([], pa.string()), rows[:0], rows[:0])]
+        if not len(owners):
+            return found[0]
+        units = _strings(data, starts).dictionary_encode()
+        digits, base, bits = units.indices.to_numpy(), len(units.dictionary), len(rows).bit_length()
+        numbers, bound, text = np.zeros(len(rows) + 1, np.int64), 1, np.frombuffer(data, np.uint8)
+        for length in range(1, min(self.longest, len(rows)) + 1):
+            numbers, bound = numbers[:-1] * base + digits[length - 1 :], bound * base
+            if bound.bit_length() + bits > KEY_BITS:
+                different, numbers = np.unique(numbers, return_inverse=True)
+                bound = len(different)
+            if length < self.shortest:
+                continue
+            places = np.flatnonzero(owners[: len(numbers)] == owners[length - 1 :])
+            keys = numbers.take(places) << bits | places
+            keys.sort()
+            places, firsts = keys & (1 << bits) - 1, np.flatnonzero(_changes(keys >> bits))
+            begins = starts[places[firsts]]
+            sizes = starts[places[firsts] + length] - begins - (self.analyzer == "word")
+            grams = _strings(text.take(spans(begins, sizes)), np.append(0, sizes.cumsum()))
+            found.append((grams, np.diff(firsts, append=len(keys)), rows.take(places)))
+        grams, *counted = zip(*found)
+        return pa.concat_arrays(grams), *map(np.concatenate, counted)
 
     def _units(self, pieces: pa.ListArray) -> tuple[pa.Buffer, np.ndarray, np.ndarray, np.ndarray]:
         """Return the text's bytes and, for each token or code point, its offset, owner and row."""
@@ -155,6 +176,18 @@ def _in_parts(pieces: pa.ListArray) -> Iterator[pa.ListArray]:
         yield from _in_parts(pieces[len(pieces) // 2 :])
 
 
+def _strings(data: pa.Buffer | np.ndarray, bounds: np.ndarray) -> pa.StringArray:
+    buffers = map(pa.py_buffer, (bounds.astype(np.int32), data))
+    return pa.StringArray.from_buffers(len(bounds) - 1, *buffers)
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Mark the first value, and each that differs from the one before it."""
+    changes = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=changes[1:])
+    return changes
+
+
 def _tally(rows: np.ndarray, columns: np.ndarray, height: int, width: int) -> SparseRows:
     cells, counts = np.unique(rows << 32 | columns, return_counts=True)
     return SparseRows.from_entries(cells >> 32, cells & 0xFFFFFFFF, counts, height, width)

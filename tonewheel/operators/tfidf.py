@@ -27,6 +27,8 @@ from tonewheel.runtime import collect_within, for_sketching, materialize
 MAX_TERMS = 1_000_000
 SUMMARY_GRAMS_PER_TERM = 16
 CANDIDATES_PER_TERM = 3
+# A task adds up its own tallies of grams whenever it holds this many, about 15 MB.
+HELD_TALLIES = 600_000
 FREQUENCY_SCHEMA = "term string, doc_freq bigint, total_count bigint"
 
 
@@ -320,15 +322,9 @@ def _frequencies(
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if only is None:
-                counted = grams.count(batch[0])
-            else:
-                counted = ((counts, only) for counts in grams.count_terms(batch[0], only))
-            for counts, terms in counted:
-                doc_freq = np.bincount(counts.indices, minlength=len(terms))
-                total = np.bincount(counts.indices, counts.values, len(terms)).astype(np.int64)
-                tallies = {"term": terms, "doc_freq": doc_freq, "total_count": total}
-                yield pa.record_batch(tallies).filter(doc_freq > 0)
+            for counted in grams.frequencies(batch[0]):
+                tallies = pa.record_batch(list(counted), ["term", "doc_freq", "total_count"])
+                yield tallies if only is None else tallies.filter(pc.is_in(tallies["term"], only))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -338,19 +334,39 @@ def _frequencies(
                 held = _thin(held, capacity)
         yield from _thin(held, capacity) if held else ()
 
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _combined(tally(batches))
+
     return (
         df.select(grams.pieces(F.col(column)).alias("pieces"))
-        .mapInArrow(summarise if capacity else tally, FREQUENCY_SCHEMA)
+        .mapInArrow(summarise if capacity else combine, FREQUENCY_SCHEMA)
         .groupBy("term")
         .agg(F.sum("doc_freq").alias("doc_freq"), F.sum("total_count").alias("total_count"))
     )
 
 
-def _thin(tallies: list[pa.RecordBatch], capacity: int) -> list[pa.RecordBatch]:
-    """Merge tallies and keep ``capacity`` of them, less the count of the first one dropped."""
+def _combined(tallies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up a task's tallies in bounded memory, so that a common gram seldom becomes a JVM row."""
+    held: list[pa.RecordBatch] = []
+    for more in tallies:
+        held.append(more)
+        if sum(map(len, held)) > HELD_TALLIES:
+            held = _summed(held).to_batches()
+            if 2 * sum(map(len, held)) > HELD_TALLIES:
+                yield from held
+                held = []
+    yield from _summed(held).to_batches() if held else ()
+
+
+def _summed(tallies: list[pa.RecordBatch]) -> pa.Table:
     sums = [("doc_freq", "sum"), ("total_count", "sum")]
     merged = pa.Table.from_batches(tallies).group_by("term", use_threads=False).aggregate(sums)
-    merged = merged.rename_columns(["term", "doc_freq", "total_count"])
+    return merged.rename_columns(["term", "doc_freq", "total_count"])
+
+
+def _thin(tallies: list[pa.RecordBatch], capacity: int) -> list[pa.RecordBatch]:
+    """Merge tallies and keep ``capacity`` of them, less the count of the first one dropped."""
+    merged = _summed(tallies)
     if len(merged) > capacity:
         ranked = merged.sort_by([("total_count", "descending"), ("term", "ascending")])
         lowered = pc.subtract(ranked["total_count"], ranked["total_count"][capacity])
