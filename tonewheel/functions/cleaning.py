@@ -16,6 +16,8 @@ SEPARATOR_RUN = r"[-~_*]{2,}+"
 REPEATED_CHARACTER = r"([^\n])\1{2,}+"
 NUMBER = rf"\p{{Nd}}(?<!{WORD}\p{{Nd}})[\p{{Nd}}.,]*{BOUNDARY}"
 SYMBOL = rf"[^{WORD}{SPACE}À-ỹ]"
+# Text without any of this is left as it is by all three steps of ``squeeze_noise``.
+NOISE = r"([^\n])\1(?:\1|(?<=[!?.]))|[-~_*][-~_*]"
 
 
 def unify_line_breaks(text: Column) -> Column:
@@ -61,7 +63,12 @@ def squeeze_repeats(text: Column) -> Column:
 
 def squeeze_noise(text: Column) -> Column:
     """Shorten repeated punctuation, remove separator runs and shorten drawn-out letters."""
-    return squeeze_repeats(strip_separators(squeeze_punctuation(text)))
+
+    def squeezed(value: Column) -> Column:
+        shortened = squeeze_repeats(strip_separators(squeeze_punctuation(value)))
+        return F.when(value.rlike(NOISE), shortened).otherwise(value)
+
+    return let(text, squeezed)
 
 
 def strip_numbers(text: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tonewheel.functions.characters import WORD, one_of
-from tonewheel.functions.expressions import constant, let
+from tonewheel.functions.expressions import constant, let, lookup
 
 ANY_TEXT = ""
 
@@ -30,7 +30,6 @@ def expand_slang(text: Column, rules: Sequence[SlangRule]) -> Column:
     triggered = _rules_by_trigger(rules)
     always = constant(triggered.pop(ANY_TEXT, []), "array<int>")
     triggers = F.lit(f"(?<!{WORD}){one_of(triggered)}(?!{WORD})")
-    rules_of = constant(triggered, "map<string, array<int>>")
     steps = constant([_step(rule) for rule in rules], "array<array<string>>")
 
     def apply(current: Column, step: Column) -> Column:
@@ -39,7 +38,7 @@ def expand_slang(text: Column, rules: Sequence[SlangRule]) -> Column:
 
     def expand(value: Column) -> Column:
         found = F.array_distinct(F.regexp_extract_all(value, triggers, 0))
-        reached = F.flatten(F.transform(found, lambda word: rules_of[word]))
+        reached = F.flatten(F.transform(found, lambda word: lookup(triggered, word, "array<int>")))
         numbers = F.sort_array(F.array_union(reached, always))
         return F.aggregate(F.transform(numbers, lambda number: steps[number]), value, apply)
 

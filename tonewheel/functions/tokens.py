@@ -45,9 +45,13 @@ def join_runs(text: Column, entries: Column, joiner: str = "_", fold_case: bool
 def drop_tokens(text: Column, entries: Column) -> Column:
     """Drop the tokens whose lower-case form is in ``entries``, keeping order, case and repeats."""
     listed = F.concat(F.lit(" "), entries, F.lit("(?![^ ])"))
+    listed_or_empty = F.concat(F.lit(" (?:"), entries, F.lit("|)(?![^ ])"))
 
     def kept(padded: Column) -> Column:
         blanked = F.split(F.regexp_replace(F.lower(padded), listed, F.lit(" ")), " ")
-        return F.zip_with(F.split(padded, " "), blanked, lambda own, left: F.when(left != "", own))
+        left = F.zip_with(F.split(padded, " "), blanked, lambda own, rest: F.when(rest != "", own))
+        # Text without capitals need not be taken apart to be matched with its lower-case form.
+        cut = F.regexp_replace(padded, listed_or_empty, F.lit(""))
+        return F.when(padded == F.lower(padded), cut).otherwise(F.array_join(left, " "))
 
-    return trim(F.array_join(let(F.concat(F.lit(" "), text), kept), " "))
+    return trim(let(F.concat(F.lit(" "), text), kept))
