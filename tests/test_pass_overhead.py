@@ -2,6 +2,8 @@
 
 import gc
 
+from tests.test_factored_rows import examples_of
+from tests.test_many_rows import treat_as_many
 from tonewheel.learning.examples import total
 
 
@@ -12,3 +14,10 @@ def test_workers_stop_searching_their_imports_for_garbage(spark):
         return [any(tracked is vars(pyspark) for tracked in gc.get_objects())]
 
     assert total(spark.sparkContext.parallelize(range(4), 4), is_searched) == [0]
+
+
+def test_factored_rows_are_not_decompressed_in_every_pass(spark, monkeypatch):
+    treat_as_many(monkeypatch)
+    with examples_of(spark) as rows:
+        level = rows.linear_batches.getStorageLevel()
+    assert level.deserialized and level.useMemory and level.useDisk
