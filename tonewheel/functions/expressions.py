@@ -16,6 +16,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def once(value: Column) -> Column:
+    """Make ``value`` a column that is evaluated once a row, however often later steps use it.
+
+    Spark copies a Python UDF, with all that feeds it, into each of its uses if another UDF follows.
+    It copies nothing across a generator, which filters on other columns still pass.
+    """
+    return F.explode(F.array(value))
+
+
 def window(values: Column, start: Column, length: int) -> list[Column]:
     """Return some elements of an array; inside a lambda, ``slice`` would copy all of them first."""
     return [F.get(values, start + step) for step in range(length)]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewheel.functions.characters import SPACE
-from tonewheel.functions.expressions import let, window
+from tonewheel.functions.expressions import let, once, window
 from tonewheel.functions.scores import ratio
 from tonewheel.operators import viterbi
 from tonewheel.operators.columns import require_columns
@@ -102,7 +102,7 @@ class TableTagger:
                 return viterbi.joined_at_best(texts, scores.flatten().to_numpy(), transitions)
 
             scored = self._with_joined_scores(df, column)
-            return scored.withColumn(column, decode(column, "_scores")).drop("_scores")
+            return scored.withColumn(column, once(decode(column, "_scores"))).drop("_scores")
 
         index = self._index
 
@@ -115,7 +115,7 @@ class TableTagger:
         def with_lowered(text: Column) -> Column:
             return F.struct(text.alias("text"), F.lower(text).alias("lowered"))
 
-        return df.withColumn(column, tag(let(F.col(column), with_lowered)))
+        return df.withColumn(column, once(tag(let(F.col(column), with_lowered))))
 
     @cached_property
     def _held(self) -> pa.Table | None:
