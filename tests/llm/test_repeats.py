@@ -4,11 +4,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpora import (
     ODD_TEXTS,
+    as_tables,
     assert_clashes_survive,
     documents,
     edited,
@@ -17,6 +19,7 @@ from tests.llm.corpora import (
 )
 from tonewheel.llm import queries, repeats
 from tonewheel.llm.suffix_sort import sort_suffixes
+from tonewheel.llm.units import Words
 
 
 def count_every_window(texts: list[str | None], length: int) -> list[tuple[list, bytes]]:
@@ -34,6 +37,25 @@ def count_every_window(texts: list[str | None], length: int) -> list[tuple[list,
     return results
 
 
+def count_every_passage(texts: list[str | None], length: int) -> list[list[tuple[int, int]]]:
+    """Return each text's runs of repeated words."""
+    split = [tuple((text or "").encode().split()) for text in texts]
+    windows = [[words[n : n + length] for n in range(len(words) - length + 1)] for words in split]
+    counts, results = Counter(window for own in windows for window in own), []
+    for words, own in zip(split, windows):
+        repeated = bytearray(len(words))
+        for start, window in enumerate(own):
+            if counts[window] > 1:
+                repeated[start : start + length] = b"x" * length
+        results.append([match.span() for match in re.finditer(b"x+", repeated)])
+    return results
+
+
+def passages_of(found) -> list[list[tuple[int, int]]]:
+    rows = sorted(rows_of(found.select("doc_id", "passages")), key=lambda row: row[0])
+    return [[(run["start"], run["end"]) for run in runs] for _, runs in rows]
+
+
 def results_of(found) -> list[tuple[list, bytes]]:
     rows = sorted(rows_of(found.select("doc_id", "removed", "kept")), key=lambda row: row[0])
     return [([(run["start"], run["end"]) for run in runs], kept) for _, runs, kept in rows]
@@ -71,6 +93,67 @@ def test_odd_tables(spark):
     assert repeats.remove_repeats(documents(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("length, tile_contexts", [(1, 8192), (8, 8192), (8, 4), (20, 3)])
+def test_passages_match_counting_every_window_of_words(spark, small_batches, length, tile_contexts):
+    draws, words, passage = random.Random(length), prose(0, 60), prose(1, length)
+    texts = [
+        *ODD_TEXTS,
+        *(" ".join(draws.choices(["ab", "ba"], k=draws.randrange(50))) for _ in range(30)),
+        *(edited(words, seed, seed % 5) for seed in range(25)),
+        *(gap.join([*prose(n, 9), *passage, str(n)]) for n, gap in enumerate(" \t\n\r\v\f", 10)),
+        *(" z" * length, "y  " * (length + 1), "u v w " * 30, "Ä ö " * length, "ä ö " * length),
+    ]
+    docs = documents(spark, texts)
+    found = repeats.remove_repeats(docs, tile_contexts=tile_contexts, min_words=length)
+    assert passages_of(found) == count_every_passage(texts, length)
+    assert results_of(found) == count_every_window(texts, 400)
+
+
+def test_passages_join_up_across_the_pieces_of_long_texts(spark, no_broadcast):
+    seam = repeats.PIECE_WORDS
+    long = prose(0, 2 * seam + 51)
+    parts = [long, long[seam - 30 : seam + 70], long[1000:1050], long[-51:]]
+    texts = [" ".join(words) for words in [*parts, long[5000:5030], long[5030:5060]]]
+    assert len(texts[0]) > repeats.PIECE_BYTES
+    texts.append("".join(long) + " few words")
+    found = repeats.remove_repeats(documents(spark, texts), min_words=51)
+    in_long = [(seam - 30, seam + 70), (2 * seam, 2 * seam + 51)]
+    assert passages_of(found) == [in_long, [(0, 100)], [], [(0, 51)], [], [], []]
+    assert results_of(found) == count_every_window(texts, 400)
+
+
+def test_passages_in_odd_tables(spark):
+    texts = ["repeated row", "repeated row", "other words", "a repeated row", None]
+    docs = with_clashes(documents(spark, texts, [1, 1, 1, None, None]))
+    found = repeats.remove_repeats(docs, min_words=2)
+    assert_same_rows(found.select("passages.start"), [([0],), ([0],), ([],), ([1],), ([],)])
+    assert_clashes_survive(found, "kept", "removed")
+    assert repeats.remove_repeats(documents(spark, []), min_words=2).count() == 0
+    assert "passages" not in repeats.remove_repeats(docs).columns
+    with pytest.raises(ValueError, match="min_words"):
+        repeats.remove_repeats(docs, min_words=0)
+
+
+def test_the_report_shows_passages_of_over_fifty_words_that_are_too_short_to_go(spark, tmp_path):
+    shared, shorter = " ".join(prose(1, 51)), " ".join(prose(2, 50))
+    assert len(shared.encode()) < 400
+    texts = [f"a {shared} b", f"c {shared} d", f"e {shorter} f", f"g {shorter} h", None]
+    folder = as_tables(tmp_path, documents=documents(spark, texts))
+    report = queries.repeated_passages(spark, folder)
+    verdicts = report.select("doc_id", "n_removed", "has_repeats")
+    assert_same_rows(verdicts, [(n, 0, n < 2) for n in range(5)])
+    assert_same_rows(report.select("doc_id", "n_passage_words"), enumerate([51, 51, 0, 0, 0]))
+
+
+def test_a_words_hash_depends_on_all_its_bytes_and_on_nothing_else():
+    words = [b"a" * before + b"b" + b"a" * after for before in range(20) for after in range(20)]
+    words += [b"\0" * size for size in range(1, 20)]
+    hashes = Words(pa.array([b" ".join(words)])).hashes().tolist()
+    assert len(set(hashes)) == len(words)
+    assert Words(pa.array(words[::-1])).hashes().tolist() == hashes[::-1]
+    assert not len(Words(pa.array([b"", b" "])).hashes())
+
+
 def test_a_hash_collision_is_noticed_and_the_sort_repeated():
     symbols = np.random.default_rng(0).integers(0, 3, (300, 20)).astype(np.int16)
     bounds = np.array([0, 1, 120, 300])
@@ -90,4 +173,6 @@ def test_the_report_matches_counting_on_the_standard_table(spark, data_root):
         (n, size := len(t.encode()), size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
         for n, t, (runs, kept) in zip(ids, texts, count_every_window(texts, 400))
     ]
-    assert_same_rows(queries.repeated_passages(spark, folder), [(*r, r[2] > 0) for r in expected])
+    words = [sum(end - start for start, end in runs) for runs in count_every_passage(texts, 51)]
+    expected = [(*r, r[2] > 0 or count > 0, count) for r, count in zip(expected, words)]
+    assert_same_rows(queries.repeated_passages(spark, folder), expected)

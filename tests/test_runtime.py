@@ -1,5 +1,7 @@
 """Where checkpoints go, and that jobs survive the loss of everything an executor holds."""
 
+import time
+from pathlib import Path
 from unittest.mock import Mock
 
 import numpy as np
@@ -37,6 +39,26 @@ def test_a_single_machine_may(monkeypatch, tmp_path):
     assert runtime.shared_folder(session_on("local[4]", {})).startswith(str(tmp_path))
 
 
+def test_a_checkpoint_can_free_its_own_shuffle_files(spark):
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder) for folder in disks.localDirsString()]
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in folders for path in folder.glob("*/shuffle_*")}
+
+    before, setting = shuffle_files(), spark.conf.get(runtime.CLEANUP_SETTING)
+    other = spark.range(10).repartition(2)
+    other.collect()
+    others = shuffle_files() - before
+    stored = runtime.materialize_and_free(spark.range(100).repartition(3))
+    deadline = time.monotonic() + 20
+    while shuffle_files() - before != others and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert others and shuffle_files() - before == others
+    assert sorted(row.id for row in stored.collect()) == list(range(100))
+    assert spark.conf.get(runtime.CLEANUP_SETTING) == setting
+
+
 def test_only_scans_of_few_partitions_are_spread(spark):
     cores = runtime.core_count(spark)
     wide = spark.range(100, numPartitions=cores + 1)

@@ -34,7 +34,7 @@ class AnchorFinder:
         self.inverse_powers *= np.uint64(BASE)
 
     def find(self, data: np.ndarray, bounds: np.ndarray) -> Anchors:
-        """Search concatenated pieces, each at least a window long; no window spans two."""
+        """Search concatenated pieces. No window spans two, so a short piece has no anchor."""
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(data * self.powers[: len(data)], out=sums[1:])
         hashes = sums[self.gram :] - sums[: -self.gram]
@@ -47,7 +47,7 @@ class AnchorFinder:
             lowest = np.minimum(lowest[:-step], lowest[step:])
             covered += step
 
-        ends = bounds[1:] - self.length + 1
+        ends = np.maximum(bounds[1:] - self.length + 1, bounds[:-1])
         changes = np.flatnonzero(lowest[1:] != lowest[:-1]) + 1
         cuts = np.unique(np.concatenate([changes, bounds[:-1], ends]))
         pieces = np.searchsorted(bounds, cuts[:-1], "right") - 1

@@ -66,15 +66,22 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove all 400-byte strings that occur twice, and sum up what each document loses."""
+    """Remove all 400-byte strings that occur twice, and sum up what each document loses.
+
+    A repeated passage of over 50 words can be too short to be removed. ``n_passage_words`` counts
+    the words of all such passages, removed or not, and ``has_repeats`` marks either kind of repeat.
+    """
+    docs = read_texts(spark, data_dir, "documents")
     size = F.octet_length(text_of("text")).cast("bigint")
-    return repeats.remove_repeats(read_texts(spark, data_dir, "documents"), 400).select(
+    words = F.aggregate("passages", F.lit(0).cast("bigint"), lambda n, run: n + run.end - run.start)
+    return repeats.remove_repeats(docs, 400, min_words=51).select(
         "doc_id",
         size.alias("n_bytes"),
         (size - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
-        (F.size("removed") > 0).alias("has_repeats"),
+        (F.size("removed") + F.size("passages") > 0).alias("has_repeats"),
+        words.alias("n_passage_words"),
     )
 
 

@@ -9,6 +9,8 @@
 A fingerprint with very many contexts is cut into tiles. Each tile settles the repeats inside it and
 passes on one of each different window, and those are searched again with every window as its own
 anchor. No task ever holds more than a tile, and nothing rests on a hash alone.
+
+The same search, with words in place of bytes, finds repeated passages of a number of words.
 """
 
 from collections import defaultdict
@@ -23,20 +25,22 @@ from pyspark.sql import functions as F
 
 from tonewheel.functions.expressions import let, named
 from tonewheel.llm.anchors import AnchorFinder, Anchors
-from tonewheel.llm.batches import (
-    bounds_of,
-    by_bytes,
-    byte_lengths,
-    joined,
-    run_bounds,
-    slices,
-    whole_groups,
+from tonewheel.llm.batches import bounds_of, by_bytes, run_bounds, slices, whole_groups
+from tonewheel.llm.columns import (
+    digest_of,
+    per_key,
+    spare_name,
+    text_of,
+    with_fields,
+    with_match,
+    words_of,
 )
-from tonewheel.llm.columns import digest_of, per_key, spare_name, text_of, with_fields, with_match
 from tonewheel.llm.suffix_sort import sort_suffixes
-from tonewheel.runtime import materialize
+from tonewheel.llm.units import Bytes, Units, Words
+from tonewheel.runtime import materialize, materialize_and_free
 
 PIECE_BYTES = 2**17
+PIECE_WORDS = 2**14
 CONTEXTS_PER_STEP = 4096
 SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
 CONTEXT_SCHEMA = (
@@ -53,6 +57,7 @@ def remove_repeats(
     id_column: str = "doc_id",
     column: str = "text",
     tile_contexts: int = 8192,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Add ``removed``, the maximal runs of repeated bytes, and ``kept``, the other bytes joined.
 
@@ -61,32 +66,50 @@ def remove_repeats(
     and they are judged on the input. Runs end exclusively and may split a character, so ``kept``
     is binary. ``tile_contexts`` shapes the work but not the result.
 
+    Many short words can repeat without filling ``min_length`` bytes. Given ``min_words``, also add
+    ``passages``: the maximal runs of words, numbered from 0, that are repeated by the same rule in
+    strings of that many words. White space between words does not count, and no more is removed.
+
     Null counts as the empty text, and long texts are searched in overlapping pieces. Repeated rows
     repeat each other; ids only spread copies over tasks and may be null or repeated. Columns of
     the added names are replaced, all others pass through, and an empty table stays empty.
     """
     if min_length < 1 or tile_contexts < 2:
         raise ValueError("min_length must be at least 1, and tile_contexts at least 2")
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be at least 1")
     text = text_of(column)
     key = digest_of(F.concat_ws(":", F.xxhash64(named(id_column)), text))
-    pieces = _pieces(docs.select(key.alias("key"), text.cast("binary").alias("data")), min_length)
+    texts = docs.select(key.alias("key"), text.cast("binary").alias("data"))
 
-    spans, gram = [], max(min_length // 4, 1)
-    while True:
-        findings = materialize(_search(pieces, min_length, gram, tile_contexts))
-        spans.append(findings.where(F.isnull("data")))
-        pieces, gram = findings.where(F.isnotnull("data")).drop("end"), min_length
-        if not pieces.count():
-            break
+    spans = _repeated_spans(_pieces(texts, min_length), Bytes, min_length, tile_contexts)
+    runs = _maximal_runs(spans, "removed")
+    if min_words is not None:
+        spans = _repeated_spans(_word_pieces(texts, min_words), Words, min_words, tile_contexts)
+        runs = runs.join(_maximal_runs(spans, "passages"), "key", "full")
 
-    runs = materialize(_maximal_runs(reduce(DataFrame.union, spans)))
-    run_count = runs.agg(F.sum(F.size("removed"))).first()[0] or 0
+    runs, kinds, no_runs = materialize(runs), runs.columns[1:], F.array().cast(SPANS_TYPE)
+    sizes = sum(F.size(F.coalesce(kind, no_runs)) for kind in kinds)
+    run_count = runs.agg(F.sum(sizes)).first()[0] or 0
     name = spare_name(docs)
-    removed = F.coalesce(F.col(name)["removed"], F.array().cast(SPANS_TYPE))
-    result = F.struct(removed.alias("removed"), _without(text, removed).alias("kept"))
+    removed, *passages = (F.coalesce(F.col(name)[kind], no_runs).alias(kind) for kind in kinds)
+    result = F.struct(removed, _without(text, removed).alias("kept"), *passages)
     return with_fields(with_match(docs, name, key, runs, run_count), result).drop(name)
 
 
+def _repeated_spans(
+    pieces: DataFrame, unit: type[Units], length: int, tile_contexts: int
+) -> DataFrame:
+    """Return rows (key, start, end) that cover the repeated windows of ``length`` units."""
+    spans, gram = [], max(length // 4, 1)
+    while True:
+        findings = materialize_and_free(_search(pieces, unit, length, gram, tile_contexts))
+        spans.append(findings.where(F.isnull("data")))
+        pieces, gram = findings.where(F.isnotnull("data")).drop("end"), length
+        if not pieces.count():
+            return reduce(DataFrame.union, spans)
+
+
 def _pieces(texts: DataFrame, length: int) -> DataFrame:
     """Cut rows (key, data) into pieces (key, start, data); each window lies in exactly one."""
     last_start = F.length("data") - length
@@ -96,18 +119,39 @@ def _pieces(texts: DataFrame, length: int) -> DataFrame:
     return cut.select("key", F.col("start").cast("bigint"), data.alias("data"))
 
 
-def _search(pieces: DataFrame, length: int, gram: int, tile_contexts: int) -> DataFrame:
-    """Return the findings of one pass over pieces, with anchors of ``gram`` bytes."""
+def _word_pieces(texts: DataFrame, length: int) -> DataFrame:
+    """Cut texts as :func:`_pieces` does, counting in words. Only long ones need to be split."""
+
+    def cut(words: Column) -> Column:
+        def piece(start: Column) -> Column:
+            data = F.array_join(F.slice(words, start + 1, PIECE_WORDS + length - 1), " ")
+            return F.struct(start.alias("start"), data.cast("binary").alias("data"))
+
+        last_start = F.greatest(F.size(words) - length, F.lit(0))
+        return F.transform(F.sequence(F.lit(0), last_start, F.lit(PIECE_WORDS)), piece)
+
+    whole = F.array(F.struct(F.lit(0).alias("start"), "data"))
+    split = let(words_of(F.col("data").cast("string")), cut)
+    pieces = F.when(F.length("data") <= PIECE_BYTES, whole).otherwise(split)
+    return texts.select("key", F.inline(pieces)).withColumn("start", F.col("start").cast("bigint"))
+
+
+def _search(
+    pieces: DataFrame, unit: type[Units], length: int, gram: int, tile_contexts: int
+) -> DataFrame:
+    """Return the findings of one pass over pieces, with anchors of ``gram`` units."""
     capacity = PIECE_BYTES + length
 
-    def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Anchors]]:
+    def anchored(
+        batches: Iterator[pa.RecordBatch],
+    ) -> Iterator[tuple[pa.RecordBatch, Units, Anchors]]:
         finder = AnchorFinder(length, gram, capacity)
         for batch in by_bytes(batches, "data", capacity):
-            bounds = bounds_of(byte_lengths(batch["data"]))
-            yield batch, finder.find(joined(batch["data"]), bounds)
+            units = unit(batch["data"])
+            yield batch, units, finder.find(units.hashes(), units.bounds)
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_count_fingerprints(*found) for found in anchored(batches))
+        return (_count_fingerprints(batch, anchors) for batch, _, anchors in anchored(batches))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_cut_contexts(*found, length) for found in anchored(batches))
@@ -117,7 +161,7 @@ def _search(pieces: DataFrame, length: int, gram: int, tile_contexts: int) -> Da
             for tiles in slices(np.diff(bounds), CONTEXTS_PER_STEP):
                 own = bounds[tiles.start : tiles.stop + 1]
                 contexts = table[own[0] : own[-1]].combine_chunks().to_batches()[0]
-                yield from _compare_contexts(contexts, own - own[0], length)
+                yield from _compare_contexts(contexts, unit(contexts["data"]), own - own[0], length)
 
     marks = materialize(
         pieces.mapInArrow(fingerprint, "key binary, start bigint, fingerprint bigint, n bigint")
@@ -151,16 +195,18 @@ def _count_fingerprints(pieces: pa.RecordBatch, anchors: Anchors) -> pa.RecordBa
     return rows.append_column("n", pa.array(np.diff(bounds)))
 
 
-def _cut_contexts(pieces: pa.RecordBatch, anchors: Anchors, length: int) -> pa.RecordBatch:
+def _cut_contexts(
+    pieces: pa.RecordBatch, units: Units, anchors: Anchors, length: int
+) -> pa.RecordBatch:
     """Cut out the contexts of the wanted anchors; equal ones share a row and list their places."""
     wanted = pieces["wanted"].flatten()
     tiles = dict(zip(*(field.to_numpy().tolist() for field in wanted.flatten())))
-    data, keys = joined(pieces["data"]).tobytes(), pieces["key"].to_pylist()
-    shifts = (pieces["start"].to_numpy() - bounds_of(byte_lengths(pieces["data"]))[:-1]).tolist()
+    keys = pieces["key"].to_pylist()
+    shifts = (pieces["start"].to_numpy() - units.bounds[:-1]).tolist()
     places = defaultdict(list)
     for piece, start, windows, position, mark in zip(*(values.tolist() for values in anchors)):
         if mark in tiles:
-            context = data[start : start + windows + length - 1]
+            context = units.cut(start, start + windows + length - 1)
             place = (keys[piece], start + shifts[piece])
             places[mark, tiles[mark], position - start, context].append(place)
     place_type = pa.list_(pa.struct({"key": pa.binary(), "start": pa.int64()}))
@@ -169,15 +215,15 @@ def _cut_contexts(pieces: pa.RecordBatch, anchors: Anchors, length: int) -> pa.R
 
 
 def _compare_contexts(
-    contexts: pa.RecordBatch, bounds: np.ndarray, length: int
+    contexts: pa.RecordBatch, units: Units, bounds: np.ndarray, length: int
 ) -> Iterator[pa.RecordBatch]:
     """Yield the findings of whole tiles of contexts.
 
     A window is named by its offset in its context. All windows of a context hold the anchor, so
     the first and the last repeated one delimit a single span.
     """
-    sizes, leads = byte_lengths(contexts["data"]), contexts["lead"].to_numpy()
-    after, before = _around_anchors(joined(contexts["data"]), sizes, leads, length)
+    sizes, leads = np.diff(units.bounds), contexts["lead"].to_numpy()
+    after, before = _around_anchors(units.codes(), sizes, leads, length)
     forward, backward = sort_suffixes(after, bounds), sort_suffixes(before, bounds)
 
     last_offsets, count = sizes - length, len(contexts)
@@ -199,18 +245,18 @@ def _compare_contexts(
     yield _findings(keys, starts, ends, pa.nulls(len(keys), pa.binary()))
 
     rows, starts, ends = _hulls(first_of_kind & (contexts["tiles"].to_numpy() > 1)[:, None], length)
-    places, data = contexts["places"].take(rows), contexts["data"].take(rows).to_pylist()
+    places, shifts = contexts["places"].take(rows), units.bounds[rows]
     keys, origins = places.values.take(places.offsets[:-1]).flatten()
-    data = pa.array([own[start:end] for own, start, end in zip(data, starts, ends)], pa.binary())
+    data = pa.array(map(units.cut, shifts + starts, shifts + ends), pa.binary())
     yield _findings(keys, origins.to_numpy() + starts, origins.to_numpy() + ends, data)
 
 
 def _around_anchors(
-    data: np.ndarray, sizes: np.ndarray, leads: np.ndarray, length: int
+    codes: np.ndarray, sizes: np.ndarray, leads: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Return each context's bytes from its anchor on, and those before it reversed; -1 pads."""
+    """Return each context's units from its anchor on, and those before it reversed; -1 pads."""
     reach = max(leads.max(), 1)
-    anchors, padded = bounds_of(sizes)[:-1] + leads, np.pad(data, (reach, length)).astype(np.int16)
+    anchors, padded = bounds_of(sizes)[:-1] + leads, np.pad(codes, (reach, length))
     after = sliding_window_view(padded, length)[anchors + reach]
     before = sliding_window_view(padded, reach)[anchors, ::-1]
     after[np.arange(length) >= (sizes - leads)[:, None]] = -1
@@ -219,7 +265,7 @@ def _around_anchors(
 
 
 def _hulls(marked: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the contexts with marked windows, and the bytes from their first to their last."""
+    """Return the contexts with marked windows, and the units from their first to their last."""
     rows = np.flatnonzero(marked.any(axis=1))
     last = marked.shape[1] - 1 - marked[rows, ::-1].argmax(axis=1)
     return rows, marked[rows].argmax(axis=1), last + length
@@ -229,8 +275,8 @@ def _findings(*columns) -> pa.RecordBatch:
     return pa.record_batch(list(columns), names=["key", "start", "end", "data"])
 
 
-def _maximal_runs(spans: DataFrame) -> DataFrame:
-    """Merge each text's spans that overlap or touch, and list them in order as ``removed``."""
+def _maximal_runs(spans: DataFrame, name: str) -> DataFrame:
+    """Merge each text's spans that overlap or touch, and list them in order as ``name``."""
     in_order = Window.partitionBy("key").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -239,7 +285,7 @@ def _maximal_runs(spans: DataFrame) -> DataFrame:
         .groupBy("key", "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(name))
     )
 
 

@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 CANCEL_INTERVAL = 0.01
 ROWS_PER_TASK = 400_000
 
@@ -71,6 +72,23 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_and_free(df: DataFrame) -> DataFrame:
+    """:func:`materialize` ``df``, and let Spark drop the shuffle files that this wrote.
+
+    They would otherwise wait for a garbage collection on the driver, so that the shuffles of
+    consecutive steps add up on disk.
+    """
+    conf = df.sparkSession.conf
+    previous = conf.get(CLEANUP_SETTING)
+    conf.set(CLEANUP_SETTING, True)
+    try:
+        # A DataFrame keeps the setting that it was made under.
+        freeing = df.select("*")
+    finally:
+        conf.set(CLEANUP_SETTING, previous)
+    return materialize(freeing)
+
+
 def core_count(spark: SparkSession) -> int:
     """Return how many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
